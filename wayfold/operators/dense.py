@@ -1,0 +1,50 @@
+"""Floyd-Warshall for tables that hold very many small graphs.
+
+A graph of a few hundred vertices fits a matrix, so a table of such graphs can be solved with one
+shuffle instead of one per step. Only graphs whose counted size is within the limit go this way.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wayfold.operators.arcs import arcs_as_edges, prepare_arcs
+from wayfold.plans.scratch import save
+
+MAX_VERTICES = 256
+
+# Matrices hold doubles, which add whole numbers exactly as long as the sums stay below this.
+_EXACT_BELOW = 2**53
+
+
+def solve_small_graphs(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The distances of the graphs that fit a matrix, and the edges of those that do not."""
+    keys = list(by) or ["graph"]
+    edges = arcs_as_edges(prepare_arcs(edges, by, allow_negative=True).df)
+    columns = edges.columns
+    if not by:
+        edges = edges.select(F.lit(True).alias("graph"), *columns)
+    ends = edges.select(*keys, "length", F.explode(F.array("edge_1", "edge_2")).alias("vertex"))
+    fits = (
+        (F.count_distinct("vertex") <= MAX_VERTICES)
+        & (F.min("length") >= 0)
+        & (F.max("length") < _EXACT_BELOW // (2 * MAX_VERTICES))
+    )
+    small = save(ends.groupBy(keys).agg(fits.alias("fits")).where("fits").select(keys)).lookup()
+
+    def floyd_warshall(graph: pa.Table) -> pa.Table:
+        both_ends = np.concatenate([graph["edge_1"].to_numpy(), graph["edge_2"].to_numpy()])
+        ids, positions = np.unique(both_ends, return_inverse=True)
+        matrix = np.full((len(ids), len(ids)), np.inf)
+        matrix[tuple(positions.reshape(2, -1))] = graph["length"].to_numpy()
+        for pivot in range(len(ids)):
+            np.minimum(matrix, np.add.outer(matrix[:, pivot], matrix[pivot]), out=matrix)
+        rows, cols = np.nonzero(np.isfinite(matrix))
+        names = [pa.repeat(graph[key][0], len(rows)) for key in keys]
+        return pa.table([*names, ids[rows], ids[cols], matrix[rows, cols]], graph.column_names).cast(graph.schema)
+
+    solved = edges.join(small, keys, "semi").groupBy(keys).applyInArrow(floyd_warshall, edges.schema)
+    return solved.select(columns), edges.join(small, keys, "anti").select(columns)
