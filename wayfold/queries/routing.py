@@ -50,7 +50,7 @@ EDGE_LOADS_SQL = sql.statement(
     sql.DISTANCES,
     sql.TRIPS,
     _ROUTES,
-    """legs AS (
+    """legs AS MATERIALIZED (
         SELECT trip_id, unnest(route[:-2]) AS edge_1, unnest(route[2:]) AS edge_2
         FROM t JOIN routes USING (edge_1, edge_2))""",
     "SELECT edge_1, edge_2, length, count(trip_id) AS n_trips FROM e LEFT JOIN legs USING (edge_1, edge_2) GROUP BY ALL",
