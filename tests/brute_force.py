@@ -216,7 +216,8 @@ def contracted_chains(edges):
     edges = [(u, v, length) for u, v, length in edges if u != v]
     forward, backward = adjacency(edges), adjacency(reverse(edges))
     junctions = {v for v in forward if len(forward[v]) != 1 or len(backward[v]) != 1}
-    junctions |= {min(ring) for ring in set(strong_components(edges).values()) if len(ring) > 1 and not ring & junctions}
+    rings = (ring for ring in set(strong_components(edges).values()) if len(ring) > 1)
+    junctions |= {min(ring) for ring in rings if not ring & junctions}
     for start in junctions:
         for first, length in forward[start].items():
             end, hops = first, 1

@@ -235,7 +235,7 @@ def test_embedding_halves_the_error_of_the_median(spark, data_dir, network_dista
 
 def test_zones_are_compact(spark, data_dir, network_edges, network_distances):
     landmarks = sorted({vertex for (vertex,) in select(data_dir, "FROM landmarks")} & {u for u, _, _ in network_edges})
-    lists = {vertex: [network_distances[landmark].get(vertex) for landmark in landmarks] for vertex in network_distances}
+    lists = {v: [network_distances[landmark].get(v) for landmark in landmarks] for v in network_distances}
     vertices, distances, zones = zip(*rows_of(models.cluster_vertices_by_distance(spark, data_dir)))
     assert dict(zip(vertices, distances)) == {vertex: row for vertex, row in lists.items() if None not in row}
     assert set(zones) <= set(range(8))

@@ -57,7 +57,8 @@ def prepare_edge_lists(
     clashes = save(names.groupBy("csv_name").count().where("count > 1"))
 
     def renamed(table: DataFrame) -> DataFrame:
-        return table.join(clashes.lookup(), "csv_name", "anti").withColumn("file_name", F.col("csv_name")).drop("csv_name")
+        unique = table.join(clashes.lookup(), "csv_name", "anti")
+        return unique.drop("file_name").withColumnRenamed("csv_name", "file_name")
 
     def clashing(table: DataFrame) -> DataFrame:
         return table.join(clashes.lookup(), "csv_name", "semi").drop("csv_name")
@@ -96,7 +97,9 @@ def generate_graphs(specs: DataFrame, seed: int, output_folder: str, plain_files
     return edges
 
 
-def generate_suite(specs: DataFrame, seed: int, input_folder: str, expected_folder: str, plain_files: bool = False) -> None:
+def generate_suite(
+    specs: DataFrame, seed: int, input_folder: str, expected_folder: str, plain_files: bool = False
+) -> None:
     """Write random graphs and their Floyd-Warshall distances, for an acceptance run to use."""
     generate_graphs(specs, seed, input_folder, plain_files)
     solve_graph_folder(specs.sparkSession, "floyd_warshall", input_folder, expected_folder, plain_files)

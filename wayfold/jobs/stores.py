@@ -11,7 +11,14 @@ from wayfold.operators.compare import improved_paths
 from wayfold.operators.edges import min_edges
 from wayfold.operators.incremental import refreshed_paths, shortened_paths
 from wayfold.operators.shortest import shortest_paths
-from wayfold.operators.updates import STATE_SCHEMA, initial_states, invalid_updates, live_edges, newer_states, with_states
+from wayfold.operators.updates import (
+    STATE_SCHEMA,
+    initial_states,
+    invalid_updates,
+    live_edges,
+    newer_states,
+    with_states,
+)
 from wayfold.plans.scratch import save, temporary_tables
 from wayfold.schema import INTEGER_EDGES, PAIR
 from wayfold.sources.keyed_table import KeyedTable

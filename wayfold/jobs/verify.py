@@ -48,17 +48,24 @@ def verify_graph_folder(
     for name, solver in solvers.items():
         mismatches, seconds = _run(solver, files.edges, expected, f"{report}/mismatches/run_name={name}")
         counts = mismatches.groupBy("file_name").agg(F.count("*").alias("n_mismatches"))
-        runs.append(sizes.join(counts, "file_name", "left").withColumns({"run_name": F.lit(name), "seconds": F.lit(seconds)}))
-    results = union_paths(*runs).fillna(0).withColumn("passed", F.col("n_mismatches") == 0)
-    results = save(results, passed=F.count_if("passed"))
+        run = {"run_name": F.lit(name), "seconds": F.lit(seconds)}
+        runs.append(sizes.join(counts, "file_name", "left").withColumns(run))
+    verdicts = union_paths(*runs).fillna(0).withColumn("passed", F.col("n_mismatches") == 0)
+    results = save(verdicts, passed=F.count_if("passed"))
     reports.publish(report)
 
-    totals = results.df.groupBy("run_name", "seconds").agg(F.count_if("passed").alias("passed"), F.count("*").alias("runs"))
-    totals.withColumn("logged_at", F.current_timestamp()).write.csv(f"{report_folder}/log", "append", header=True)
+    _append_to_log(results.df, f"{report_folder}/log")
     _log.info("%d of %d runs passed", results.stats["passed"], results.rows)
     return results.df.select("file_name", "run_name", "n_expected", "n_mismatches", "passed")
 
 
+def _append_to_log(results: DataFrame, log_folder: str) -> None:
+    totals = results.groupBy("run_name", "seconds").agg(
+        F.count_if("passed").alias("passed"), F.count("*").alias("runs"), F.current_timestamp().alias("logged_at")
+    )
+    totals.write.csv(log_folder, mode="append", header=True)
+
+
 def _run(solver: Solver, edges: DataFrame, expected: DataFrame, mismatch_path: str) -> tuple[DataFrame, float]:
     started = time.monotonic()
     with temporary_tables(edges.sparkSession):

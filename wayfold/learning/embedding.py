@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.arcs import arc_ends, prepare_arcs
-from wayfold.operators.landmarks import sweep
+from wayfold.operators.sweeps import sweep
 from wayfold.plans.scratch import save
 
 _log = logging.getLogger(__name__)
@@ -89,7 +89,8 @@ def _project(swept: DataFrame, column: str, means: dict, weights: np.ndarray, ev
     schema = f"landmark {dict(swept.dtypes)['landmark']}, mean double, weights array<double>"
     weighted = swept.join(F.broadcast(swept.sparkSession.createDataFrame(rows, schema)), "landmark")
     axes = range(weights.shape[1])
-    offsets = weighted.groupBy("vertex").agg(*(F.expr(f"sum(({column} - mean) * weights[{i}]) AS axis_{i}") for i in axes))
+    sums = [F.expr(f"sum(({column} - mean) * weights[{i}]) AS axis_{i}") for i in axes]
+    offsets = weighted.groupBy("vertex").agg(*sums)
     center = (np.fromiter(means.values(), float) @ weights).tolist()
     vector = F.array(*(F.coalesce(f"axis_{i}", F.lit(0.0)) + center[i] for i in axes))
     return everyone.join(offsets, "vertex", "left").select("vertex", vector.alias("vector"))

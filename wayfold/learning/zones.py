@@ -5,10 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.arcs import leaving, prepare_arcs, standing_starts
-from wayfold.plans import rules
+from wayfold.operators.arcs import prepare_arcs
+from wayfold.operators.sweeps import Lanes
 from wayfold.plans.scratch import save
-from wayfold.plans.search import Search
 
 
 def cluster_vertices(edges: DataFrame, landmarks: DataFrame, n_zones: int, seed: int = 0) -> DataFrame:
@@ -17,11 +16,10 @@ def cluster_vertices(edges: DataFrame, landmarks: DataFrame, n_zones: int, seed:
     Distances are listed by ascending landmark id. Landmarks without an outgoing edge are ignored.
     """
     arcs = prepare_arcs(edges)
-    usable = save(leaving(arcs.df, landmarks).select(F.col("tail").alias("vertex")).distinct())
-    labels = Search(arcs, rules.shortest(), keys=["source"]).start(standing_starts(arcs, usable.df)).labels
-    in_order = F.sort_array(F.collect_list(F.struct("source", "length")))["length"]
-    listed = labels.groupBy("vertex").agg(in_order.alias("distances"))
-    profiles = save(listed.where(F.array_size("distances") == usable.rows))
+    lanes = Lanes(arcs, landmarks.join(arcs.df, F.col("vertex") == F.col("tail"), "semi"))
+    in_order = F.sort_array(F.collect_list(F.struct("landmark", "length")))["length"]
+    listed = lanes.unpack(lanes.search()).groupBy("vertex").agg(in_order.alias("distances"))
+    profiles = save(listed.where(F.array_size("distances") == lanes.seats.rows))
     if not profiles.rows:
         return profiles.df.withColumn("zone_id", F.lit(None).cast("long"))
 

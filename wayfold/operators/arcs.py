@@ -1,7 +1,6 @@
 """Edges in the form that searches join against: ``(tail, head, weight)``, collapsed and saved."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +63,7 @@ def leaving(arcs: DataFrame, tails: DataFrame) -> DataFrame:
 
 
 def reversed_arcs(arcs: Saved) -> Saved:
-    return replace(arcs, df=arcs.df.withColumns({"tail": F.col("head"), "head": F.col("tail")}))
+    return arcs.derive(arcs.df.withColumns({"tail": F.col("head"), "head": F.col("tail")}))
 
 
 def in_both_directions(df: DataFrame) -> DataFrame:
@@ -76,8 +75,7 @@ def two_way_arcs(arcs: Saved) -> Saved:
     """The graph and its reverse as two graphs told apart by ``backward``, to be searched together."""
     backward, tail, head = F.col("backward"), F.col("tail"), F.col("head")
     ends = {"tail": F.when(backward, head).otherwise(tail), "head": F.when(backward, tail).otherwise(head)}
-    doubled = in_both_directions(arcs.df).withColumns(ends)
-    return replace(arcs, df=doubled, rows=2 * arcs.rows, size=2 * (arcs.size + 8 * arcs.rows))
+    return arcs.derive(in_both_directions(arcs.df).withColumns(ends), copies=2)
 
 
 def arc_ends(arcs: DataFrame) -> DataFrame:

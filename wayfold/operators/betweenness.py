@@ -1,5 +1,7 @@
 """Counting shortest paths, and the betweenness that follows from the counts (Brandes, 2001).
 
+For one source, every target sends ``1 / paths`` back along the arcs that lie on shortest paths. What a
+vertex receives, times its own path count, is its *dependency*: the traffic of that source through it.
 Lengths must be above 0, or a pair could have infinitely many shortest paths.
 """
 
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from wayfold.errors import InvalidEdgesError
 from wayfold.operators.arcs import arc_ends, best_connected, first_steps, labels_as_paths, prepare_arcs, reversed_arcs
 from wayfold.operators.facilities import nearest_sources
+from wayfold.operators.sweeps import Lanes
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Search
@@ -19,32 +22,43 @@ _STRATA = 16
 
 def shortest_path_counts(edges: DataFrame) -> DataFrame:
     """Every reachable pair of different vertices with its distance and ``n_shortest`` paths."""
-    counted = labels_as_paths(_count_paths(_positive_arcs(edges), None, "long"))
+    counted = labels_as_paths(_count_paths(_positive_arcs(edges), "long"))
     return counted.select(*EDGE_COLUMNS, F.col("paths").alias("n_shortest"))
 
 
 def betweenness_centrality(edges: DataFrame) -> DataFrame:
     """Per vertex, the sum over all pairs of the fraction of their shortest paths that pass through it."""
     arcs = _positive_arcs(edges)
-    return _total_per_vertex(arcs, _dependencies(arcs, None))
+    counted = _count_paths(arcs, "double")
+    arriving = counted.join(arcs.lookup(), F.col("vertex") == F.col("tail")).select(
+        "source", F.col("head").alias("vertex"), rules.longer().alias("length"), F.col("tail").alias("predecessor")
+    )
+    tight = arriving.join(counted, ["source", "vertex", "length"])
+    backward = save(tight.selectExpr("source", "vertex AS tail", "predecessor AS head", "paths", "1 AS mask"))
+    sent = backward.df.selectExpr("source", "head AS vertex", "1 / paths AS share")
+    received = _accumulate(backward, sent, "source", ["share"]).join(counted, ["source", "vertex"])
+    return _total_per_vertex(arcs, received.withColumn("dependency", F.col("share") * F.col("paths")))
 
 
 def approx_betweenness(edges: DataFrame, n_sources: int = 64, seed: int = 0) -> DataFrame:
     """An unbiased estimate of betweenness divided by ``n * (n - 1)``, from a sample of the sources.
 
     The error falls with the square root of ``n_sources`` and does not depend on the size of the graph.
-    Sources that enter the network by the same hub load it alike, so the sample is stratified by
-    nearest hub, which about halves the error.
+    Sources that enter the network by the same hub load it alike, so the sample is stratified by nearest hub.
     """
     arcs = _positive_arcs(edges)
-    hubs = best_connected(arcs.df, _STRATA)
-    population = save(nearest_sources(reversed_arcs(arcs), hubs).select("vertex", F.xxhash64("source").alias("stratum")))
+    nearest_hubs = nearest_sources(reversed_arcs(arcs), best_connected(arcs.df, _STRATA))
+    population = save(nearest_hubs.select("vertex", F.xxhash64("source").alias("stratum")))
     sample = save(_stratified_sample(population, n_sources, seed))
-    weights = sample.lookup().withColumnRenamed("vertex", "source")
+    lanes = Lanes(arcs, sample.df)
+
+    seated = lanes.seats.df.join(sample.df, F.col("landmark") == F.col("vertex"))
+    weights = seated.select("lane", *lanes.in_own_seat("stands_for", "weight"))
+    weights = save(weights.groupBy("lane").agg(*(F.max(name).alias(name) for name in lanes.columns("weight"))))
+    weighted = " + ".join(f"coalesce(weight_{seat} * paths_{seat} * share_{seat}, 0)" for seat in range(lanes.width))
     n_pairs = float(max(population.rows * (population.rows - 1), 1))
-    scaled = F.col("dependency") * F.col("stands_for") / n_pairs
-    shares = _dependencies(arcs, sample.df).join(weights, "source").withColumn("dependency", scaled)
-    return _total_per_vertex(arcs, shares)
+    flows = _flows_by_lane(arcs, lanes).join(weights.lookup(), "lane")
+    return _total_per_vertex(arcs, flows.withColumn("dependency", F.expr(weighted) / n_pairs))
 
 
 def _positive_arcs(edges: DataFrame) -> Saved:
@@ -54,31 +68,54 @@ def _positive_arcs(edges: DataFrame) -> Saved:
     return arcs
 
 
-def _count_paths(arcs: Saved, sources: DataFrame | None, count_type: str) -> DataFrame:
+def _count_paths(arcs: Saved, count_type: str) -> DataFrame:
     one = F.lit(1).cast(count_type)
-    seeds = first_steps(arcs.df, sources).where(F.col("source") != F.col("vertex"))
+    seeds = first_steps(arcs.df).where(F.col("source") != F.col("vertex"))
     search = Search(arcs, rules.shortest_counted(), keys=["source"], admit=F.col("head") != F.col("source"))
     labels = search.run(seeds.withColumns({"paths": one, "unsent": one})).labels
     return labels.select("source", "vertex", "length", "paths")
 
 
-def _dependencies(arcs: Saved, sources: DataFrame | None) -> DataFrame:
-    """Rows ``(source, vertex, dependency)``: how much of the source's traffic passes through the vertex.
+def _flows_by_lane(arcs: Saved, lanes: Lanes) -> DataFrame:
+    """Per lane and vertex, each seat's path count ``paths_i`` and the ``share_i`` that flows back to it."""
+    seats = range(lanes.width)
+    tight = save(_tight_arcs(arcs, lanes))
+    ones = [f"if(getbit(first, {i}) = 1, 1D, NULL) AS paths_{i}" for i in seats]
+    next_to_sources = tight.df.where("first != 0").selectExpr("lane", "head AS vertex", *ones)
+    counts = _accumulate(tight, next_to_sources, "lane", lanes.columns("paths"))
+
+    shares = [f"if(getbit(mask, {i}) = 1, 1 / paths_{i}, NULL) AS share_{i}" for i in seats]
+    into_targets = tight.df.join(counts.withColumnRenamed("vertex", "head"), ["lane", "head"])
+    sent = into_targets.selectExpr("lane", "tail AS vertex", *shares)
+    return _accumulate(reversed_arcs(tight), sent, "lane", lanes.columns("share")).join(counts, ["lane", "vertex"])
+
 
-    Every target sends ``1 / paths`` back along the arcs that lie on shortest paths. What a vertex
-    receives, times its own path count, is its dependency.
+def _tight_arcs(arcs: Saved, lanes: Lanes) -> DataFrame:
+    """Per lane, the arcs that lie on a shortest path from one of its sources.
+
+    For the source in seat i, bit i of ``first`` marks those that leave it, and bit i of ``mask`` the others.
     """
-    counted = _count_paths(arcs, sources, "double")
-    arriving = counted.join(arcs.lookup(), F.col("vertex") == F.col("tail")).select(
-        "source", F.col("head").alias("vertex"), rules.longer().alias("length"), F.col("tail").alias("predecessor")
+    lengths = lanes.search().drop("fresh")
+    at_tail = lengths.toDF("lane", "tail", *lanes.columns("before"))
+    at_head = lengths.withColumnRenamed("vertex", "head")
+    seats = range(lanes.width)
+    on_path = F.expr(" + ".join(f"if(try_add(before_{i}, weight) = length_{i}, {1 << i}, 0)" for i in seats))
+    at_source = F.expr(" + ".join(f"if(before_{i} = 0, {1 << i}, 0)" for i in seats))
+    return (
+        at_tail.join(arcs.lookup(), "tail")
+        .join(at_head, ["lane", "head"])
+        .withColumns({"on_path": on_path, "at_source": at_source})
+        .where("on_path != 0")
+        .selectExpr("lane", "tail", "head", "on_path & ~at_source AS mask", "on_path & at_source AS first")
     )
-    tight = arriving.join(counted, ["source", "vertex", "length"])
-    backward = save(tight.select("source", F.col("vertex").alias("tail"), F.col("predecessor").alias("head"), "paths"))
-    share = 1 / F.col("paths")
-    sent = backward.df.select("source", F.col("head").alias("vertex"), share.alias("received"), share.alias("unsent"))
-    totals = Search(backward, rules.accumulated(), keys=["source"], match=["source"]).start(sent).labels
-    dependency = F.col("received") * F.col("paths")
-    return totals.join(counted, ["source", "vertex"]).select("source", "vertex", dependency.alias("dependency"))
+
+
+def _accumulate(arcs: Saved, amounts: DataFrame, key: str, totals: list[str]) -> DataFrame:
+    """Per ``key`` and vertex: its own ``amounts`` plus those upstream, once for every path to it."""
+    rule = rules.accumulated(totals)
+    search = Search(arcs, rule, keys=[key], match=[key], admit=F.coalesce(*rule.extend.values()).isNotNull())
+    labels = search.start(amounts.withColumns({f"unsent_{name}": F.col(name) for name in totals})).labels
+    return labels.select(key, "vertex", *totals)
 
 
 def _total_per_vertex(arcs: Saved, dependencies: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType
 from wayfold.functions.lengths import exact_total
 from wayfold.operators.algebra import extend_paths
 from wayfold.operators.edges import min_edges
+from wayfold.plans.scratch import save
 from wayfold.schema import EDGE_COLUMNS, PAIR
 
 
@@ -59,7 +60,7 @@ def is_converged(paths: DataFrame, edges: DataFrame, graphs: DataFrame | None =
     The result has one row, or one per row of ``graphs``, a table of the columns that name each graph.
     """
     by = [] if graphs is None else graphs.columns
-    edges = min_edges(edges, by)
+    edges = save(min_edges(edges, by)).df
     longer = extend_paths(paths, edges, by).select(edges.columns)
     improvable = improved_paths(min_edges(edges.union(longer), by), paths, by)
     counts = improvable.groupBy(*by).agg(F.count("*").alias("n_improvable"))

@@ -1,15 +1,17 @@
 """Reachability and connected components. None of these lists pairs, so they suit connected networks."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.operators.algebra import union_paths
 from wayfold.operators.arcs import arc_ends, in_both_directions, prepare_arcs, two_way_arcs, with_end_values
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Rule, Search
 
+# Under one draw a hub first joins its lowest neighbour, and then all its other neighbours follow.
+_LEVELS_PER_DRAW = 4
+
 
 def reachable_from(arcs: Saved, starts: DataFrame) -> DataFrame:
     """The given vertices and all that they lead to."""
@@ -27,7 +29,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
     links = prepare_arcs(edges, allow_negative=True)
     levels: list[DataFrame] = []
     while links.rows or not levels:
-        levels.append(save(_lowest_neighbours(links.df, seed=len(levels))).df)
+        levels.append(save(_lowest_neighbours(links.df, seed=len(levels) // _LEVELS_PER_DRAW)).df)
         grouped = with_end_values(links.df, levels[-1]).where(F.col("tail_group") != F.col("head_group"))
         ends = F.least("tail_group", "head_group").alias("tail"), F.greatest("tail_group", "head_group").alias("head")
         contracted = save(grouped.select(*ends).distinct())
@@ -47,41 +49,41 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("vertex").agg(F.min_by("group", _draw("group", seed)).alias("group"))
 
 
-def _draw(vertex: str, seed: int):
-    return F.xxhash64(vertex, F.lit(str(seed)))
+def _draw(vertex: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(str(seed)), vertex)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Each vertex with the ``component`` of those it reaches and is reached by, and ``component_size``.
+    """Each vertex with the ``component`` of those it reaches and is reached by, and ``component_size``."""
+    arcs = prepare_arcs(edges, allow_negative=True)
+    return strong_components_of(arcs, arc_ends(arcs.df))
+
 
-    Vertices draw distinct lots, and each learns the lowest lot upstream and downstream of it. Where
-    the two are equal, the vertex shares a component with the lot's owner. Members of one component
+def strong_components_of(arcs: Saved, members: DataFrame) -> DataFrame:
+    """Only the strong components that contain one of the distinct vertices in ``members``.
+
+    Those vertices draw distinct lots, and every vertex learns the lowest lot upstream and downstream of
+    it. Where the two are equal, it shares a component with the lot's owner. Vertices of one component
     always agree on both, so arcs between vertices that disagree are cut before the next draw.
     """
-    arcs = prepare_arcs(edges, allow_negative=True)
-    everyone = save(arc_ends(arcs.df).withColumn("serial", F.monotonically_increasing_id())).df
-    settled = everyone.select("vertex", F.col("vertex").alias("group")).limit(0)
-    for seed in count():
+    members = save(members.select("vertex", F.monotonically_increasing_id().alias("serial"))).df
+    drawing, settled = members, []
+    while arcs.rows or not settled:
         # With a fixed seed xxhash64 is one-to-one on 64-bit integers, so the lots are distinct.
-        lots = everyone.join(arc_ends(arcs.df), "vertex", "semi").select("vertex", _draw("serial", seed).alias("lot"))
+        lots = drawing.select("vertex", _draw("serial", seed=len(settled)).alias("lot"))
         lowest = save(_lowest_lots(arcs, lots)).df
-        on_cycle = lowest.where(F.col("upstream") == F.col("downstream"))
-        owners = lots.select(F.col("lot").alias("upstream"), F.col("vertex").alias("group"))
-        settled = settled.union(on_cycle.join(owners, "upstream").select("vertex", "group"))
-        undecided = (
-            (F.col("tail_upstream") == F.col("head_upstream"))
-            & (F.col("tail_downstream") == F.col("head_downstream"))
-            & (F.col("tail_upstream") != F.col("tail_downstream"))
-        )
-        arcs = save(with_end_values(arcs.df, lowest).where(undecided).select("tail", "head"))
-        if not arcs.rows:
-            break
-    groups = everyone.join(settled, "vertex", "left").select("vertex", F.coalesce("group", "vertex").alias("group"))
-    return _name_and_size(save(groups).df)
+        owners = lots.toDF("group", "upstream")
+        settled.append(lowest.where("upstream = downstream").join(owners, "upstream").select("vertex", "group"))
+        undecided = with_end_values(arcs.df, lowest.where("upstream != downstream"))
+        agreeing = undecided.where("tail_upstream = head_upstream AND tail_downstream = head_downstream")
+        arcs = save(agreeing.select("tail", "head"))
+        drawing = members.join(arc_ends(arcs.df), "vertex", "semi")
+    groups = members.join(union_paths(*settled), "vertex", "full")
+    return _name_and_size(save(groups.select("vertex", F.coalesce("group", "vertex").alias("group"))).df)
 
 
 def _lowest_lots(arcs: Saved, lots: DataFrame) -> DataFrame:
-    search = Search(two_way_arcs(arcs), rules.least("lot", F.col("lot")), match=["backward"])
+    search = Search(two_way_arcs(arcs), rules.least({"lot": F.col("lot")}), match=["backward"])
     labels = search.run(in_both_directions(lots).withColumn("fresh", F.lit(True))).labels
     return labels.groupBy("vertex").agg(
         F.min(F.when(~F.col("backward"), F.col("lot"))).alias("upstream"),

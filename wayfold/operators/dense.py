@@ -20,20 +20,15 @@ MAX_VERTICES = 256
 _EXACT_BELOW = 2**53
 
 
-def solve_small_graphs(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The distances of the graphs that fit a matrix, and the edges of those that do not."""
+def solve_small_graphs(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The distances of the graphs that fit a matrix, and the edges of the others if there are any."""
     keys = list(by) or ["graph"]
     edges = arcs_as_edges(prepare_arcs(edges, by, allow_negative=True).df)
     columns = edges.columns
     if not by:
         edges = edges.select(F.lit(True).alias("graph"), *columns)
-    ends = edges.select(*keys, "length", F.explode(F.array("edge_1", "edge_2")).alias("vertex"))
-    fits = (
-        (F.count_distinct("vertex") <= MAX_VERTICES)
-        & (F.min("length") >= 0)
-        & (F.max("length") < _EXACT_BELOW // (2 * MAX_VERTICES))
-    )
-    small = save(ends.groupBy(keys).agg(fits.alias("fits")).where("fits").select(keys)).lookup()
+    graphs = save(_with_fit(edges, keys), too_large=F.count_if(~F.col("fits")))
+    small = graphs.where(F.col("fits")).lookup()
 
     def floyd_warshall(graph: pa.Table) -> pa.Table:
         both_ends = np.concatenate([graph["edge_1"].to_numpy(), graph["edge_2"].to_numpy()])
@@ -47,4 +42,12 @@ def solve_small_graphs(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame,
         return pa.table([*names, ids[rows], ids[cols], matrix[rows, cols]], graph.column_names).cast(graph.schema)
 
     solved = edges.join(small, keys, "semi").groupBy(keys).applyInArrow(floyd_warshall, edges.schema)
-    return solved.select(columns), edges.join(small, keys, "anti").select(columns)
+    others = edges.join(small, keys, "anti").select(columns) if graphs.stats["too_large"] else None
+    return save(solved.select(columns)).df, others
+
+
+def _with_fit(edges: DataFrame, keys: list[str]) -> DataFrame:
+    ends = edges.select(*keys, "length", F.explode(F.array("edge_1", "edge_2")).alias("vertex"))
+    few_vertices = F.count_distinct("vertex") <= MAX_VERTICES
+    safe_lengths = (F.min("length") >= 0) & (F.max("length") < _EXACT_BELOW // (2 * MAX_VERTICES))
+    return ends.groupBy(keys).agg((few_vertices & safe_lengths).alias("fits"))

@@ -16,11 +16,16 @@ from wayfold.operators.algebra import union_paths
 from wayfold.operators.arcs import first_steps, labels_as_paths, prepare_arcs
 from wayfold.operators.negative_cycles import refuse_negative_cycles
 from wayfold.plans import rules
+from wayfold.plans.joins import split_join
 from wayfold.plans.scratch import save
 from wayfold.plans.search import count_searches, refuse_overflow, split_finished
+from wayfold.plans.settings import sized_for
 
 _log = logging.getLogger(__name__)
 
+# A guess at the candidates per known path, used only to choose the number of tasks.
+_GROWTH = 4
+
 
 def apsp_doubling(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distance of every reachable pair. Suits graphs whose shortest paths have many edges.
@@ -34,9 +39,11 @@ def apsp_doubling(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = [*by, "source"]
     stats = {"full": F.count_if("fresh"), "too_long": F.count_if(F.isnull("length")), **count_searches(keys)}
     growing, finished = first_steps(arcs.df), []
-    disposable, hops, too_long = arcs, 1, 0
+    saved, disposable, hops, too_long, large = arcs, arcs, 1, 0, False
     while True:
-        saved = save(_double(growing, union_paths(growing, *finished), by), **stats)
+        large = large or not saved.fits_broadcast
+        doubled = _double(growing, union_paths(growing, *finished), by, large)
+        saved = save(doubled, sized_for(edges.sparkSession, _GROWTH * saved.rows), **stats)
         hops, too_long = 2 * hops, too_long + saved.stats["too_long"]
         _log.info("up to %d edges: %d paths, %d full", hops, saved.rows, saved.stats["full"])
         if disposable:
@@ -45,17 +52,24 @@ def apsp_doubling(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             break
         growing, done = split_finished(saved, keys)
         disposable = saved if done is None else None
-        finished += [] if done is None else [done]
+        if done is not None:
+            finished.append(done)
     paths = union_paths(saved.df, *finished)
     if too_long:
         refuse_overflow(paths)
     return labels_as_paths(paths)
 
 
-def _double(growing: DataFrame, known: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One step. ``fresh`` marks the full paths: two full halves that beat every other candidate."""
+def _double(growing: DataFrame, known: DataFrame, by: Sequence[str], large: bool) -> DataFrame:
+    """One step. ``fresh`` marks the full paths: two full halves that beat every other candidate.
+
+    On ``large`` tables it pays to count the rows at each middle vertex first, and to salt the hot ones.
+    """
     first = growing.where("fresh").select(*by, "source", F.col("vertex").alias("middle"), "length")
     second = known.withColumnsRenamed({"source": "middle", "length": "weight"})
-    joined = first.join(second, [*by, "middle"]).withColumn("length", rules.longer())
-    candidates = growing.withColumn("fresh", F.lit(False)).union(joined.select(growing.columns))
-    return rules.shortest().merge(candidates, [*by, "source", "vertex"]).select(growing.columns)
+    middle = [*by, "middle"]
+    joined = split_join(first, second, middle) if large else first.join(second, middle)
+    longer = joined.withColumn("length", rules.longer()).select(growing.columns)
+    candidates = growing.withColumn("fresh", F.lit(False)).union(longer)
+    pair = [F.col(name) for name in (*by, "source", "vertex")]
+    return rules.shortest().merge(candidates, pair).select(growing.columns)

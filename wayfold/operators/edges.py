@@ -30,9 +30,9 @@ def as_edges(
     vertex_type = "long" if numbered else "string"
     return df.select(
         *by,
-        df[df.columns.index(source)].cast(vertex_type).alias("edge_1"),
-        df[df.columns.index(target)].cast(vertex_type).alias("edge_2"),
-        df[df.columns.index(length)].cast("long" if _is_whole(length_type) else "double").alias("length"),
+        F.col(f"`{source}`").cast(vertex_type).alias("edge_1"),
+        F.col(f"`{target}`").cast(vertex_type).alias("edge_2"),
+        F.col(f"`{length}`").cast("long" if _is_whole(length_type) else "double").alias("length"),
     )
 
 
@@ -112,7 +112,7 @@ def vertices(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def graph_bounds(edges: DataFrame) -> DataFrame:
-    """One row to judge sizes and overflow by before a run.
+    """One row to check sizes and overflow against before a run.
 
     ``id_bound`` is the largest id plus one. Without negative ids or lengths, ``length_bound`` exceeds
     every distance, because a shortest path has at most ``id_bound`` edges of at most ``max_length``.

@@ -56,5 +56,5 @@ def place_centers(edges: DataFrame, count: int) -> DataFrame:
         unchosen = gaps.join(union_paths(*(center.df for center in centers)), "vertex", "anti")
         farthest = unchosen.orderBy(F.desc("length"), "vertex").limit(1)
         centers.append(save(farthest.select("vertex", F.col("length").alias("gap"))))
-    placed = (center.df.select(F.lit(place).cast("long").alias("place"), "*") for place, center in enumerate(centers, 1))
+    placed = [center.df.selectExpr(f"{place}L AS place", "*") for place, center in enumerate(centers, start=1)]
     return union_paths(*placed).where(F.col("place") <= count)

@@ -15,7 +15,7 @@ from wayfold.functions.lengths import add_or_fail
 from wayfold.operators.algebra import union_paths
 from wayfold.operators.arcs import arc_ends, arcs_as_edges, prepare_arcs, standing_starts, with_end_values
 from wayfold.plans import rules
-from wayfold.plans.scratch import Saved, save
+from wayfold.plans.scratch import save
 from wayfold.plans.search import Search
 from wayfold.schema import EDGE_COLUMNS, PAIR
 
@@ -63,9 +63,10 @@ def _choose_vertices(arcs: DataFrame, seed: int) -> DataFrame:
     degree = F.count("*")
     pairs = F.sum("arrives").cast("double") * (degree - F.sum("arrives"))
     jitter = F.pmod(F.xxhash64("vertex", F.lit(str(seed))), 2**20) / 2**20
-    costs = save(ends.groupBy("vertex").agg(F.when(pairs <= MAX_PAIRS_THROUGH, pairs - degree + jitter).alias("cost"))).df
+    cost = F.when(pairs <= MAX_PAIRS_THROUGH, pairs - degree + jitter)
+    costs = save(ends.groupBy("vertex").agg(cost.alias("cost"))).df
     rivals = with_end_values(arcs, costs.dropna())
-    loser = F.expr("if((tail_cost, tail) > (head_cost AS tail_cost, head AS tail), tail, head)")
+    loser = F.expr("if(tail_cost > head_cost OR (tail_cost = head_cost AND tail > head), tail, head)")
     votes = costs.select("vertex", F.isnotnull("cost").alias("light"), F.isnotnull("cost").alias("chosen"))
     votes = votes.union(rivals.select(loser, F.lit(True), F.lit(False)))
     return votes.groupBy("vertex").agg(F.bool_and("light").alias("light"), F.bool_and("chosen").alias("chosen"))
@@ -75,8 +76,8 @@ def _contract(marked: DataFrame) -> DataFrame:
     """The graph without the chosen vertices.
 
     For each pair the existing arc, the two-arc witnesses through vertices that stay and the shortcuts
-    compete in one aggregate. A shortcut must be strictly best. So must a witness, to displace anything:
-    two witnesses could otherwise each vouch for the other across arcs of length zero.
+    compete in one aggregate, and a witness wins a tie. Both arcs of a witness must be longer than zero.
+    Each is then shorter than the arc it displaces, so no two arcs can displace each other.
     """
     entering = marked.where("head_light").selectExpr(
         "tail", "head AS middle", "weight AS first", "head_chosen AS is_shortcut", "tail_chosen AS gone"
@@ -99,7 +100,7 @@ def upward_searches(hierarchy: DataFrame, requests: DataFrame) -> DataFrame:
     Origins climb and cross the core. Destinations only climb, against the direction of the edges.
     """
     backward = F.col("level_1") > F.col("level_2")
-    arcs: Saved = save(
+    arcs = save(
         hierarchy.select(
             backward.alias("backward"),
             F.when(backward, F.col("edge_2")).otherwise(F.col("edge_1")).alias("tail"),

@@ -12,18 +12,11 @@ Pruned landmark labelling finds these lists one hub after another. Here all hubs
 3. a join removes the surplus labels, those that a better-ranked hub also covers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wayfold.operators.arcs import (
-    best_connected,
-    degrees,
-    in_both_directions,
-    prepare_arcs,
-    standing_starts,
-    two_way_arcs,
-)
-from wayfold.operators.landmarks import distance_lists, sweep
+from wayfold.operators.arcs import best_connected, degrees, in_both_directions, prepare_arcs, standing_starts
+from wayfold.operators.sweeps import Lanes
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Search
@@ -35,16 +28,15 @@ _LABEL_COLUMNS = ["backward", "source", "vertex", "length"]
 def hub_labels(edges: DataFrame, n_top_hubs: int = 16) -> DataFrame:
     """The index as rows ``(vertex, direction, hub, length)``. ``n_top_hubs`` affects only the cost."""
     arcs = prepare_arcs(edges)
-    top = save(best_connected(arcs.df, n_top_hubs))
-    ranked = top.df.join(degrees(arcs.df), "vertex").orderBy(F.desc("degree"), "vertex")
-    top_hubs = [row.vertex for row in ranked.collect()]
-    if top_hubs:
-        lists = distance_lists(sweep(arcs, top.df), top_hubs, from_top="from_length", to_top="to_length")
-        profiles = save(_directed_profiles(degrees(arcs.df).join(lists, "vertex", "left"))).df
-        others = _without_covered(_local_labels(arcs, profiles, len(top_hubs)))
-        labels = _top_labels(profiles, top_hubs).unionByName(others)
+    lanes = Lanes(arcs, best_connected(arcs.df, n_top_hubs), both_ways=True)
+    top = lanes.seats.df.withColumnRenamed("landmark", "vertex")
+    if arcs.rows:
+        top_hubs = top.join(degrees(arcs.df), "vertex").orderBy(F.desc("degree"), "vertex").take(n_top_hubs)
+        profiles = save(_profiles(degrees(arcs.df), lanes.search(), top_hubs))
+        others = _without_covered(save(_local_labels(lanes.arcs, profiles, len(top_hubs))))
+        labels = _top_labels(profiles.df, [hub.vertex for hub in top_hubs]).unionByName(others)
     else:
-        labels = in_both_directions(standing_starts(arcs, top.df))
+        labels = in_both_directions(standing_starts(arcs, top))
     direction = F.when(F.col("backward"), "out").otherwise("in")
     return labels.select("vertex", direction.alias("direction"), F.col("source").alias("hub"), "length")
 
@@ -58,21 +50,26 @@ def with_indexed_distances(index: DataFrame, requests: DataFrame) -> DataFrame:
     return requests.join(save(distances).df, PAIR, "left")
 
 
-def _directed_profiles(lists: DataFrame) -> DataFrame:
-    """Each vertex's distances to and from the top hubs, as seen in the graph and in its reverse."""
+def _profiles(everyone: DataFrame, swept: DataFrame, top_hubs: list[Row]) -> DataFrame:
+    """Each vertex's distances to and from the top hubs by rank, as seen in the graph and in its reverse."""
+
+    def by_rank(direction: str) -> Column:
+        lengths = (f"min(if({direction} AND lane = {hub.lane}, length_{hub.seat}, NULL))" for hub in top_hubs)
+        return F.expr(f"array({', '.join(lengths)})")
+
+    lists = swept.groupBy("vertex").agg(by_rank("backward").alias("to_top"), by_rank("NOT backward").alias("from_top"))
     backward, to_top, from_top = F.col("backward"), F.col("to_top"), F.col("from_top")
     mirrored = {
         "to_top": F.when(backward, from_top).otherwise(to_top),
         "from_top": F.when(backward, to_top).otherwise(from_top),
     }
-    return in_both_directions(lists).withColumns(mirrored)
+    return in_both_directions(everyone.join(lists, "vertex", "left")).withColumns(mirrored)
 
 
 def _beats_top_hubs(length: Column, count: int) -> Column:
     """Whether ``length`` is below every way through the first ``count`` top hubs."""
     through = "".join(f"try_add(to_top[{rank}], from_top[{rank}]), " for rank in range(count))
-    best = F.expr(f"least({through}NULL, NULL)")
-    return best.isNull() | (length < best)
+    return F.coalesce(length < F.expr(f"least({through}NULL)"), F.lit(True))
 
 
 def _top_labels(profiles: DataFrame, top_hubs: list) -> DataFrame:
@@ -84,33 +81,40 @@ def _top_labels(profiles: DataFrame, top_hubs: list) -> DataFrame:
         f"(rank > {better} AND try_add(to_top[{better}], from_top[{better}]) <=> length)"
         for better in range(len(top_hubs))
     )
-    labels = reached.dropna(subset="length").join(F.broadcast(hubs.where("rank >= 0")), ["backward", "rank"])
+    two_rows_per_top_hub = F.broadcast(hubs.where("rank >= 0"))
+    labels = reached.dropna(subset="length").join(two_rows_per_top_hub, ["backward", "rank"])
     return labels.where(f"NOT ({matched})").select(_LABEL_COLUMNS)
 
 
-def _local_labels(arcs: Saved, profiles: DataFrame, n_top_hubs: int) -> DataFrame:
+def _local_labels(two_way_arcs: Saved, profiles: Saved, n_top_hubs: int) -> DataFrame:
     """A superset of the labels of all other hubs. The true ones among them have their exact length."""
-    heads = profiles.select("backward", F.col("vertex").alias("head"), F.col("degree").alias("head_degree"), "from_top")
-    profiled_arcs = save(two_way_arcs(arcs).df.join(heads, ["backward", "head"]))
+    heads = profiles.df.selectExpr("backward", "vertex AS head", "degree AS head_degree", "from_top")
     outranks = F.expr("degree > head_degree OR (degree = head_degree AND source < head)")
     search = Search(
-        profiled_arcs,
+        save(two_way_arcs.df.join(heads, ["backward", "head"])),
         rules.shortest(),
         keys=["source", "backward"],
         match=["backward"],
-        carry=["degree", "to_top"],
+        context=profiles.derive(profiles.df.selectExpr("vertex AS source", "backward", "degree", "to_top")),
         admit=outranks & _beats_top_hubs(rules.longer(), n_top_hubs),
     )
-    hubs = profiles.where(_beats_top_hubs(F.lit(0), n_top_hubs)).drop("from_top")
-    return search.run(standing_starts(arcs, hubs).withColumn("fresh", F.lit(True))).labels.select(_LABEL_COLUMNS)
+    hubs = profiles.df.where(_beats_top_hubs(F.lit(0), n_top_hubs)).select("backward", "vertex")
+    seeds = standing_starts(two_way_arcs, hubs).withColumn("fresh", F.lit(True))
+    return search.run(seeds).labels.select(_LABEL_COLUMNS)
 
 
-def _without_covered(labels: DataFrame) -> DataFrame:
+def _without_covered(labels: Saved) -> DataFrame:
     """Drop a label if one of its hub's own hubs offers a way to the vertex that is no longer."""
-    to_better = labels.where(F.col("source") != F.col("vertex")).selectExpr(
+    apart = labels.where(F.col("source") != F.col("vertex")).lookup()
+    to_better = apart.selectExpr(
         "NOT backward AS backward", "vertex AS source", "source AS better", "length AS to_better"
     )
-    from_better = labels.selectExpr("backward", "source AS better", "vertex", "length AS from_better")
-    detours = labels.join(to_better, ["source", "backward"]).join(from_better, ["vertex", "better", "backward"])
-    covered = detours.where(F.try_add("to_better", "from_better") <= F.col("length"))
-    return labels.join(covered, ["vertex", "source", "backward"], "anti")
+    from_better = labels.lookup().selectExpr("backward", "source AS better", "vertex", "length AS from_better")
+    covered = (
+        labels.df.join(to_better, ["source", "backward"])
+        .where("to_better <= length")
+        .join(from_better, ["vertex", "better", "backward"])
+        .where("try_add(to_better, from_better) <= length")
+    )
+    key = ["vertex", "source", "backward"]
+    return labels.df.join(save(covered.select(key).distinct()).df, key, "anti")

@@ -4,34 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.lengths import add_or_fail
-from wayfold.operators.arcs import (
-    arc_ends,
-    arcs_as_edges,
-    best_connected,
-    first_steps,
-    in_both_directions,
-    prepare_arcs,
-    standing_starts,
-    two_way_arcs,
-)
+from wayfold.operators.arcs import arc_ends, arcs_as_edges, best_connected, prepare_arcs
 from wayfold.operators.components import strong_components
-from wayfold.plans import rules
-from wayfold.plans.scratch import Saved, save
-from wayfold.plans.search import Search
-
-
-def sweep(arcs: Saved, landmarks: DataFrame, zero_to_self: bool = True) -> DataFrame:
-    """Rows ``(landmark, vertex, from_length, to_length)``. Both directions run in the same jobs."""
-    both = two_way_arcs(arcs)
-    search = Search(both, rules.shortest(), keys=["backward", "source"], match=["backward"])
-    if zero_to_self:
-        outcome = search.start(in_both_directions(standing_starts(arcs, landmarks.select("vertex"))))
-    else:
-        outcome = search.run(first_steps(both.df, landmarks))
-    return outcome.labels.groupBy(F.col("source").alias("landmark"), "vertex").agg(
-        F.min(F.when(~F.col("backward"), F.col("length"))).alias("from_length"),
-        F.min(F.when(F.col("backward"), F.col("length"))).alias("to_length"),
-    )
+from wayfold.operators.sweeps import sweep
+from wayfold.plans.scratch import save
 
 
 def landmark_distances(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
@@ -42,15 +18,6 @@ def landmark_distances(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
     return sweep(prepare_arcs(edges), landmarks, zero_to_self=False)
 
 
-def distance_lists(swept: DataFrame, landmarks: list, **columns: str) -> DataFrame:
-    """One row per vertex. Each named column becomes an array with one entry, or null, per landmark."""
-    lists = [
-        F.array(*(F.min(F.when(F.col("landmark") == landmark, F.col(column))) for landmark in landmarks)).alias(name)
-        for name, column in columns.items()
-    ]
-    return swept.groupBy("vertex").agg(*lists)
-
-
 def with_distance_bounds(edges: DataFrame, landmarks: DataFrame, requests: DataFrame) -> DataFrame:
     """Add a ``lower_bound`` and an ``upper_bound`` on each request's distance, by the triangle inequality.
 

@@ -14,7 +14,7 @@ from wayfold.errors import NegativeCycleError
 from wayfold.operators.arcs import first_steps
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
-from wayfold.plans.search import Search
+from wayfold.plans.search import STEPS_PER_SAVE, Search
 
 
 def refuse_negative_cycles(arcs: Saved, by: Sequence[str] = ()) -> None:
@@ -36,7 +36,7 @@ def _anchor_batches(arcs: Saved, by: Sequence[str]) -> Iterator[DataFrame]:
     labels = first_steps(arcs.df.where(F.col("weight") < 0))
     while True:
         search = Search(arcs, rules.shortest(), keys=[*by, "source"], match=by, admit=rules.longer() < 0)
-        outcome = search.run(labels, search.steps_per_save)
+        outcome = search.run(labels, STEPS_PER_SAVE)
         labels = outcome.labels
         anchors = save(labels.where(F.col("source") == F.col("vertex")).select(*by, "vertex"))
         if anchors.rows:

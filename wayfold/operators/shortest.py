@@ -74,7 +74,7 @@ def _edge_by_edge(
 def apsp_floyd_warshall(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distances for a table of many graphs: small ones as dense matrices, the others edge by edge."""
     small_solved, large = solve_small_graphs(edges, by)
-    return small_solved if large.isEmpty() else small_solved.unionByName(apsp_linear(large, by))
+    return small_solved if large is None else small_solved.unionByName(apsp_linear(large, by))
 
 
 STRATEGIES: dict[str, Callable[[DataFrame, Sequence[str]], DataFrame]] = {
@@ -110,6 +110,6 @@ def paths_via_pivots(edges: DataFrame, pivots: DataFrame) -> DataFrame:
 def bottleneck_paths(edges: DataFrame) -> DataFrame:
     """For every reachable pair, ``longest_leg``: the least range per edge that allows the journey."""
     arcs = prepare_arcs(edges, allow_negative=True)
-    search = Search(arcs, rules.least("length", F.greatest("length", "weight")), keys=["source"])
+    search = Search(arcs, rules.least({"length": F.greatest("length", "weight")}), keys=["source"])
     paths = labels_as_paths(search.run(first_steps(arcs.df)).labels)
     return paths.select(*PAIR, F.col("length").alias("longest_leg"))

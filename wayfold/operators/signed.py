@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from wayfold.operators.arcs import arcs_as_edges, first_steps, labels_as_paths, leaving, prepare_arcs, with_end_values
-from wayfold.operators.components import reachable_from, strong_components
+from wayfold.functions.lengths import add_or_fail
+from wayfold.operators.arcs import arcs_as_edges, first_steps, labels_as_paths, prepare_arcs, with_end_values
+from wayfold.operators.components import strong_components_of
 from wayfold.operators.edges import without_vertices
 from wayfold.operators.negative_cycles import negative_cycle_anchors
-from wayfold.functions.lengths import add_or_fail
 from wayfold.plans import rules
 from wayfold.plans.scratch import save
 from wayfold.plans.search import Search
@@ -29,7 +29,7 @@ def apsp_signed(edges: DataFrame) -> DataFrame:
 
     unbounded = F.col("length") == bottom
     moved = F.when(unbounded | (F.col("weight") == bottom), bottom).otherwise(rules.longer())
-    outcome = Search(arcs, rules.least("length", moved), keys=["source"]).run(first_steps(arcs.df))
+    outcome = Search(arcs, rules.least({"length": moved}), keys=["source"]).run(first_steps(arcs.df))
     length = F.when(~unbounded, F.col("length")).alias("length")
     return labels_as_paths(outcome.labels).select(*PAIR, length, unbounded.alias("is_unbounded"))
 
@@ -40,10 +40,7 @@ def negative_cycle_vertices(edges: DataFrame) -> DataFrame:
     anchors = negative_cycle_anchors(arcs)
     if not anchors.rows:
         return anchors.df.withColumn("component", F.col("vertex"))
-    downstream = leaving(arcs.df, reachable_from(arcs, anchors.df))
-    members = save(strong_components(arcs_as_edges(downstream))).df
-    affected = save(members.join(anchors.df, "vertex", "semi").select("component").distinct())
-    return members.join(affected.df, "component", "semi").select("vertex", "component")
+    return strong_components_of(arcs, anchors.df).drop("component_size")
 
 
 def reweight_edges(edges: DataFrame) -> DataFrame:

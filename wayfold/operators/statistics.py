@@ -4,11 +4,12 @@ Functions that take ``paths`` work on a finished distance table, so one stored t
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfold.functions.lengths import exact, exact_total
+from wayfold.functions.lengths import exact_total
 from wayfold.operators.arcs import first_steps, prepare_arcs
 from wayfold.operators.edges import undirected, vertices, with_hops, with_unit_length, without_loops
 from wayfold.operators.shortest import apsp_linear
@@ -20,9 +21,10 @@ from wayfold.plans.search import Search
 def vertex_eccentricity(paths: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vertex: how many others it reaches and is reached by, and the ``farthest`` that it reaches."""
     paths = without_loops(paths)
-    extreme = F.min(F.struct((-F.col("length")).alias("negated"), "edge_2"))
     outward = paths.groupBy(F.col("edge_1").alias("vertex")).agg(
-        F.count("*").alias("n_reached"), (-extreme["negated"]).alias("eccentricity"), extreme["edge_2"].alias("farthest")
+        F.count("*").alias("n_reached"),
+        F.max("length").alias("eccentricity"),
+        F.min_by("edge_2", F.struct(-F.col("length"), "edge_2")).alias("farthest"),
     )
     inward = paths.groupBy(F.col("edge_2").alias("vertex")).agg(F.count("*").alias("n_reached_by"))
     both = vertices(edges).join(outward, "vertex", "left").join(inward, "vertex", "left")
@@ -37,7 +39,8 @@ def closeness_centrality(paths: DataFrame, edges: DataFrame) -> DataFrame:
     comparable across components. ``harmonic`` sums the reciprocals of the distances above 0.
     """
     everyone = save(vertices(edges))
-    inward = without_loops(paths).groupBy(F.col("edge_2").alias("vertex")).agg(
+    arriving = without_loops(paths).withColumnRenamed("edge_2", "vertex")
+    inward = arriving.groupBy("vertex").agg(
         F.count("*").alias("n_reached_by"),
         F.sum(F.col("length").cast("double")).alias("total"),
         F.sum(F.try_divide(F.lit(1.0), "length")).alias("harmonic"),
@@ -50,17 +53,21 @@ def closeness_centrality(paths: DataFrame, edges: DataFrame) -> DataFrame:
 
 def graph_diameters(paths: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per graph: its size, ``diameter``, ``mean_length`` and, if some vertex reaches all others, ``radius``."""
-    per_source = without_loops(paths).groupBy(*by, "edge_1").agg(
-        F.count("*").alias("reached"), F.max("length").alias("farthest"), F.sum(F.col("length").cast("double")).alias("total")
+    paths = without_loops(paths)
+    per_source = paths.groupBy(*by, "edge_1").agg(
+        F.count("*").alias("reached"),
+        F.max("length").alias("farthest"),
+        F.sum(F.col("length").cast("double")).alias("total"),
     )
     per_graph = per_source.groupBy(*by).agg(
         F.sum("reached").alias("n_pairs"),
         F.max("farthest").alias("diameter"),
-        F.max(F.struct("reached", (-F.col("farthest")).alias("negated"))).alias("central"),
+        F.max("reached").alias("widest_reach"),
+        F.min_by("farthest", F.struct(-F.col("reached"), "farthest")).alias("radius"),
         (F.sum("total") / F.sum("reached")).alias("mean_length"),
     )
-    sizes = vertices(edges, by).groupBy(*by).agg(F.count("*").alias("n_vertices"))
-    radius = F.when(F.col("central.reached") == F.col("n_vertices") - 1, -F.col("central.negated"))
+    sizes = save(vertices(edges, by).groupBy(*by).agg(F.count("*").alias("n_vertices"))).df
+    radius = F.when(F.col("widest_reach") == F.col("n_vertices") - 1, F.col("radius"))
     described = sizes.join(per_graph, list(by), "left").fillna({"n_pairs": 0})
     return described.select(*by, "n_vertices", "n_pairs", "diameter", radius.alias("radius"), "mean_length")
 
@@ -89,17 +96,14 @@ def hop_limit_profile(edges: DataFrame) -> DataFrame:
     """
     arcs = prepare_arcs(edges)
     change = F.when(F.col("fresh"), F.col("length") - F.coalesce("before", F.lit(0)))
-    trace = {"added": F.count_if(F.isnull("before")), "change": exact_total(change)}
+    trace = {"added": F.count_if(F.col("fresh") & F.isnull("before")), "change": exact_total(change)}
     search = Search(arcs, rules.shortest_with_hops(), keys=["source"], trace=trace)
     steps = search.run(with_hops(first_steps(arcs.df))).trace
 
-    rows = [(hops, step["added"], step["change"], step["fresh"]) for hops, step in enumerate(steps, start=2)]
-    later = edges.sparkSession.createDataFrame(rows, "max_hops long, added long, change decimal(38,0), n_improved long")
-    first = arcs.df.agg(F.lit(1), F.count("*"), exact_total("weight"), F.count("weight"))
-    so_far = Window.orderBy("max_hops")
-    return later.union(first).where(F.col("n_improved") > 0).select(
-        "max_hops",
-        F.sum("added").over(so_far).alias("n_paths"),
-        exact(F.sum("change").over(so_far)).alias("total_length"),
-        "n_improved",
-    )
+    n_paths, total = arcs.df.agg(F.count("*"), exact_total("weight")).first()
+    rows = [(1, n_paths, total, n_paths)]
+    for hops, step in enumerate(steps, start=2):
+        n_paths, total = n_paths + step["added"], Decimal(int(total) + int(step["change"]))
+        rows.append((hops, n_paths, total, step["fresh"]))
+    schema = "max_hops long, n_paths long, total_length decimal(38,0), n_improved long"
+    return edges.sparkSession.createDataFrame(rows, schema).where("n_improved > 0")

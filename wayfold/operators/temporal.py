@@ -4,7 +4,7 @@ The change log is turned into arcs with a period of validity, and every distinct
 one search over the arcs valid then. No snapshot of the graph is ever built. Three kinds of hot spot
 are provided for:
 
-* a pair with very many updates is put in order hour by hour, not in one window;
+* a pair with very many updates is put in order minute by minute, not in one window;
 * the history of a vertex with many updates is cut into time slots, and a label is joined only to the
   slot of its own moment, not to every version;
 * a journey from a vertex with very many arcs is searched backwards from its destination.
@@ -13,7 +13,7 @@ are provided for:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfold.functions.times import epoch_seconds, hour_start
+from wayfold.functions.times import epoch_seconds
 from wayfold.operators.arcs import with_end_values
 from wayfold.operators.budgets import CROWDED_DEGREE
 from wayfold.operators.edges import min_edges
@@ -42,15 +42,17 @@ def with_distances_as_of(edges: DataFrame, updates: DataFrame, journeys: DataFra
 def edge_versions(edges: DataFrame, updates: DataFrame) -> DataFrame:
     """Every length that a pair has had, from ``valid_from`` until before ``valid_to``; null is open-ended."""
     changes = latest_states(valid_states(updates), per=[*PAIR, "changed_at"])
-    changes = save(changes.withColumn("hour", hour_start("changed_at"))).df
-    hours = changes.groupBy(*PAIR, "hour").agg(F.min("changed_at").alias("first"))
-    hours = save(hours.withColumn("next", F.lead("first").over(Window.partitionBy(PAIR).orderBy("hour")))).df
-
-    within_hour = F.lead("changed_at").over(Window.partitionBy(*PAIR, "hour").orderBy("changed_at"))
-    updated = changes.withColumn("following", within_hour).join(hours, [*PAIR, "hour"]).select(
-        *PAIR, "length", F.col("changed_at").alias("valid_from"), F.coalesce("following", "next").alias("valid_to")
+    changes = save(changes.withColumn("minute", F.floor(epoch_seconds("changed_at") / 60))).df
+    minutes = changes.groupBy(*PAIR, "minute").agg(F.min("changed_at").alias("first"))
+    minutes = save(minutes.withColumn("next", F.lead("first").over(Window.partitionBy(PAIR).orderBy("minute")))).df
+
+    within_minute = F.lead("changed_at").over(Window.partitionBy(*PAIR, "minute").orderBy("changed_at"))
+    updated = (
+        changes.withColumn("following", within_minute)
+        .join(minutes, [*PAIR, "minute"])
+        .selectExpr(*PAIR, "length", "changed_at AS valid_from", "coalesce(following, next) AS valid_to")
     )
-    original = min_edges(edges).join(hours.groupBy(PAIR).agg(F.min("first").alias("valid_to")), PAIR, "left")
+    original = min_edges(edges).join(minutes.groupBy(PAIR).agg(F.min("first").alias("valid_to")), PAIR, "left")
     return updated.dropna(subset="length").unionByName(original, allowMissingColumns=True)
 
 
@@ -81,16 +83,16 @@ def _slot_layouts(versions: DataFrame) -> DataFrame:
     An arc is copied into each slot that it spans. Slots are limited to one per out-degree many
     versions, so that the copies at most double the table.
     """
-    first, last = F.least("valid_from", "valid_to").alias("first"), F.greatest("valid_from", "valid_to").alias("last")
-    pairs = versions.select(*PAIR, first, last).groupBy(PAIR).agg(
-        F.count("*").alias("versions"), F.min(epoch_seconds("first")).alias("start"), F.max(epoch_seconds("last")).alias("end")
+    times = epoch_seconds("valid_from"), epoch_seconds("valid_to")
+    pairs = versions.groupBy(PAIR).agg(
+        F.count("*").alias("versions"), F.min(F.least(*times)).alias("start"), F.max(F.greatest(*times)).alias("end")
     )
     count = F.floor(F.sum("versions") / F.greatest(F.count("*"), F.lit(_VERSIONS_PER_SLOT)))
     spans = pairs.groupBy(F.col("edge_1").alias("vertex")).agg(
         count.alias("count"), F.min("start").alias("start"), F.max("end").alias("end")
     )
-    width = (F.col("end") - F.col("start") + 1) / F.col("count")
-    return spans.where(F.col("count") > 1).select("vertex", F.struct("start", width.alias("width"), "count").alias("slots"))
+    width = ((F.col("end") - F.col("start") + 1) / F.col("count")).alias("width")
+    return spans.where(F.col("count") > 1).select("vertex", F.struct("start", width, "count").alias("slots"))
 
 
 def _answer(versions: DataFrame, questions: DataFrame) -> DataFrame:
@@ -108,6 +110,7 @@ def _answer(versions: DataFrame, questions: DataFrame) -> DataFrame:
     seeds = starts.join(arcs.df, ["tail", "slot"]).where(valid).select("tail", "moment", "head", next_slot, "weight")
     seeds = seeds.toDF("source", "moment", "vertex", "slot", "length").withColumn("fresh", F.lit(True))
 
-    search = Search(arcs, rules.shortest(slot=next_slot), keys=["source", "moment"], match=["slot"], admit=valid)
+    rule = rules.shortest().also_moving(slot=next_slot)
+    search = Search(arcs, rule, keys=["source", "moment"], match=["slot"], admit=valid)
     paths = search.run(seeds).labels.selectExpr("source AS edge_1", "vertex AS edge_2", "moment", "length")
     return paths.join(questions, _QUESTION, "semi")

@@ -4,7 +4,7 @@ Every merge starts with an aggregate, so candidates are combined on the map side
 An existing label wins a tie, which is why cycles of length zero do not keep a search running.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,16 +28,16 @@ def if_moved(name: str) -> Column:
     return F.when(F.col("fresh"), F.col(name))
 
 
-def least(name: str, moved: Column, **other_moves: Column) -> Rule:
-    """Keep the least value of one column, which becomes ``moved`` across an arc."""
-    best = F.min(name)
-    aggregates = [best.alias(name), (~best.eqNullSafe(F.min(if_existing(name)))).alias("fresh")]
-    return Rule({name: moved, **other_moves}, lambda labels, cell: labels.groupBy(cell).agg(*aggregates))
+def least(moves: Mapping[str, Column]) -> Rule:
+    """Keep the least value of each column on its own. ``moves`` gives each column's value across an arc."""
+    changed = " OR ".join(f"min({name}) IS DISTINCT FROM min(if(fresh, NULL, {name}))" for name in moves)
+    aggregates = [*(F.expr(f"min({name}) AS {name}") for name in moves), F.expr(changed).alias("fresh")]
+    return Rule(moves, lambda labels, cell: labels.groupBy(cell).agg(*aggregates))
 
 
-def shortest(**other_moves: Column) -> Rule:
+def shortest() -> Rule:
     """Keep the least ``length``."""
-    return least("length", longer(), **other_moves)
+    return least({"length": longer()})
 
 
 def shortest_with_hops() -> Rule:
@@ -112,8 +112,17 @@ def shortest_counted() -> Rule:
     return Rule({"length": longer(), "paths": F.col("unsent")}, merge)
 
 
-def accumulated() -> Rule:
-    """Pass ``unsent`` amounts along an acyclic graph, adding up in ``received`` all that arrives."""
-    unsent = F.sum(if_moved("received"))
-    aggregates = [F.sum("received").alias("received"), unsent.alias("unsent"), unsent.isNotNull().alias("fresh")]
-    return Rule({"received": F.col("unsent")}, lambda labels, cell: labels.groupBy(cell).agg(*aggregates))
+def accumulated(totals: Sequence[str]) -> Rule:
+    """Pass amounts along an acyclic graph, adding up in each of the ``totals`` all that arrives.
+
+    ``unsent_<total>`` is what arrived in the last step. The i-th total crosses an arc only if bit i of
+    the arc's ``mask`` is set.
+    """
+    moves = {name: F.expr(f"if(getbit(mask, {bit}) = 1, unsent_{name}, NULL)") for bit, name in enumerate(totals)}
+    arrived = {name: f"sum(if(fresh, {name}, NULL))" for name in totals}
+    aggregates = [
+        *(F.expr(f"sum({name}) AS {name}") for name in totals),
+        *(F.expr(f"{amount} AS unsent_{name}") for name, amount in arrived.items()),
+        F.expr(f"coalesce({', '.join(arrived.values())}) IS NOT NULL AS fresh"),
+    ]
+    return Rule(moves, lambda labels, cell: labels.groupBy(cell).agg(*aggregates))

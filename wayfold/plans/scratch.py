@@ -50,6 +50,11 @@ class Saved:
         """Some of the rows. The measurements of the whole table remain valid as upper bounds."""
         return replace(self, df=self.df.where(condition))
 
+    def derive(self, df: DataFrame, copies: int = 1) -> "Saved":
+        """A projection with ``copies`` rows per saved row. Columns that it adds must be of fixed width."""
+        added = _FIELD_BYTES * max(0, len(df.columns) - len(self.df.columns))
+        return replace(self, df=df, rows=copies * self.rows, size=copies * (self.size + added * self.rows))
+
     def discard(self) -> None:
         """Remove the files. Nothing derived from ``df`` may be evaluated afterwards."""
         filesystem.remove_own(self.df.sparkSession, self.path)

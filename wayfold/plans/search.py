@@ -8,9 +8,9 @@ The search ends when nothing is fresh. This is semi-naive evaluation of Bellman-
 
 Steps are run in one of two shapes, chosen by the measured size of the arcs.
 
-*Arcs too large to broadcast.* Each step is a shuffle join and an aggregate by search and vertex, and
-is saved. No task ever holds a whole search. Adaptive execution splits the join partitions of hot
-vertices, and partial aggregation thins the candidates for a hot label before they are shuffled.
+*Arcs too large to broadcast.* The arcs are partitioned once. Each step shuffles the fresh labels to
+them, with hot vertices salted, aggregates by search and vertex, and is saved. No task ever holds a
+whole search, and partial aggregation thins the candidates for a hot label before they are shuffled.
 
 *Arcs that fit a broadcast.* A search then has at most as many vertices as there are arcs, so labels
 can safely be partitioned by search. The join and the aggregate both keep that partitioning, and
@@ -24,6 +24,7 @@ import logging
 import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
@@ -33,12 +34,17 @@ from pyspark.sql import functions as F
 
 from wayfold.errors import LengthOverflowError
 from wayfold.functions.lengths import OVERFLOW_MESSAGE
+from wayfold.plans.joins import PartitionedSide
 from wayfold.plans.scratch import Saved, row_bytes, save
-from wayfold.plans.settings import REPEATED_STEPS, SPLIT_HOT_KEYS, broadcast_limit, fixed_plan
+from wayfold.plans.settings import REPEATED_STEPS, SPLIT_HOT_KEYS, broadcast_limit, fixed_plan, sized_for
 
 _log = logging.getLogger(__name__)
 
+# How the broadcast shape batches its steps and sizes its tasks.
+STEPS_PER_SAVE = 8
+_FAR_FROM_DONE = 0.05
 _MIN_ROWS_PER_TASK = 1_000
+_MIN_ROWS_PER_SHUFFLING_TASK = 10_000
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -47,13 +53,17 @@ class Rule:
     """How labels cross an arc and how the labels of one vertex combine.
 
     ``extend`` gives the new value of each column that changes on the way. ``merge`` receives the
-    existing labels (``fresh`` false) and the moved ones (``fresh`` true) with the columns
-    to group by, and returns the surviving labels with ``fresh`` set on those that changed.
+    existing labels (``fresh`` false) and the moved ones (``fresh`` true) with the columns to group by,
+    and returns the surviving labels with ``fresh`` set on those that changed.
     """
 
     extend: Mapping[str, Column]
     merge: Callable[[DataFrame, list[Column]], DataFrame]
 
+    def also_moving(self, **moves: Column) -> "Rule":
+        """The same rule for labels whose ``match`` columns change from vertex to vertex."""
+        return Rule({**self.extend, **moves}, self.merge)
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -70,24 +80,24 @@ class Search:
 
     :param keys: the label columns that tell the searches apart, such as the source vertex.
     :param match: further columns on which a label and an arc must agree, such as a graph's name.
-    :param carry: label columns that are constant within a search, for ``admit`` to use.
+    :param context: one row per search with further columns for ``admit``. Only moving labels are
+        joined to it, so the rest stay narrow.
     :param admit: a condition over a label and an arc, without which the label may not cross.
-    :param trace: aggregates to take over the merged labels of every step.
-    :param steps_per_save: how many steps run between two saves when the arcs are broadcast.
+    :param trace: aggregates to take over the merged labels of every step. With ``keys`` they are taken
+        in the stage that writes, where Spark counts a retried task only once.
     """
 
     arcs: Saved
     rule: Rule
     keys: Sequence[str] = ()
     match: Sequence[str] = ()
-    carry: Sequence[str] = ()
+    context: Saved | None = None
     admit: Column | None = None
     trace: Mapping[str, Column] = field(default_factory=dict)
-    steps_per_save: int = 8
 
-    def start(self, candidates: DataFrame, max_steps: int | None = None) -> Outcome:
+    def start(self, candidates: DataFrame) -> Outcome:
         """Search from new labels. There may be several for the same vertex."""
-        return self.run(self.merge(candidates.withColumn("fresh", F.lit(True))), max_steps)
+        return self.run(self.merge(candidates.withColumn("fresh", F.lit(True))))
 
     def merge(self, labels: DataFrame) -> DataFrame:
         """Combine labels by the rule without moving any, to add candidates to an earlier outcome."""
@@ -97,40 +107,24 @@ class Search:
         """Go on from merged labels until none is fresh or ``max_steps`` steps have been taken."""
         if max_steps == 0:
             return Outcome(labels, False, [])
-        shape = (_BroadcastSteps if self.arcs.fits_broadcast else _ShuffledSteps)(self, labels.columns)
-        limit = math.inf if max_steps is None else max_steps
-        finished: list[DataFrame] = []
-        saved, disposable, too_long = None, None, 0
-        while True:
-            saved = shape.advance(labels, saved, limit - shape.taken)
-            too_long += saved.stats["too_long"]
-            _log.info("step %d: %d labels, %d fresh", shape.taken, saved.rows, saved.stats["fresh"])
-            if disposable:
-                disposable.discard()
-            if not saved.stats["fresh"] or shape.taken >= limit:
-                break
-            labels, done = shape.set_aside_finished(saved)
-            disposable = saved if done is None else None
-            finished += [] if done is None else [done]
-        result = reduce(DataFrame.union, [part.select(shape.columns) for part in [*finished, saved.df]])
-        if too_long:
-            refuse_overflow(result)
-        return Outcome(result, not saved.stats["fresh"], [observation.get for observation in shape.observations])
+        small = all(table.fits_broadcast for table in (self.arcs, self.context) if table)
+        with closing((_BroadcastSteps if small else _ShuffledSteps)(self, labels.columns)) as steps:
+            return steps.run(labels, math.inf if max_steps is None else max_steps)
 
     def cell(self) -> list[Column]:
         """The columns that identify one vertex of one search."""
-        return [F.col(name) for name in dict.fromkeys([*self.keys, *self.match, "vertex", *self.carry])]
+        return [F.col(name) for name in dict.fromkeys([*self.keys, *self.match, "vertex"])]
 
 
 def refuse_overflow(paths: DataFrame) -> None:
     """Fail if some pair was reached, but only by paths too long to be represented."""
-    if not paths.where(F.col("length").isNull()).isEmpty():
+    if not paths.where(F.isnull("length")).isEmpty():
         raise LengthOverflowError(OVERFLOW_MESSAGE)
 
 
 def count_searches(keys: Sequence[str]) -> dict[str, Column]:
     """The statistics that :func:`split_finished` needs of a table of labels."""
-    identity = F.xxhash64(*keys) if keys else F.lit(0)
+    identity = F.xxhash64(F.lit(0), *keys)
     running = F.when(F.col("fresh"), identity)
     return {"searches": F.approx_count_distinct(identity, 0.2), "running": F.approx_count_distinct(running, 0.2)}
 
@@ -139,59 +133,118 @@ def split_finished(labels: Saved, keys: Sequence[str]) -> tuple[DataFrame, DataF
     """The labels to go on with, and those of finished searches.
 
     Telling them apart costs a join, so nothing is split off until half of the searches have finished.
+    Searches are compared by hash. A collision only keeps a finished search around for longer.
     """
     if 2 * labels.stats["running"] > labels.stats["searches"]:
         return labels.df, None
-    running = save(labels.df.where("fresh").select(*keys).distinct()).lookup()
-    unfinished = labels.df.join(running, list(keys), "semi").select(labels.df.columns)
-    return unfinished, labels.df.join(running, list(keys), "anti").select(labels.df.columns)
+    identity = F.xxhash64(*keys)
+    running = save(labels.df.where("fresh").select(identity.alias("running")).distinct()).lookup()
+    is_running = identity == F.col("running")
+    return labels.df.join(running, is_running, "semi"), labels.df.join(running, is_running, "anti")
 
 
 class _Steps:
-    """What the two shapes share. Expressions are built once and reused by every step."""
+    """The loop that the two shapes share. Expressions are built once and reused by every step."""
 
     def __init__(self, search: Search, columns: list[str]):
         self.search = search
         self.columns = columns
-        self.taken = 0
-        self.observations: list[Observation] = []
-        self.keys = list(search.keys)
-        self.cell = search.cell()
         self.spark = search.arcs.df.sparkSession
-        self.arcs = search.arcs.df.withColumnsRenamed({name: f"arc_{name}" for name in search.match})
-        self.matching = [F.col(name) == F.col(f"arc_{name}") for name in search.match]
+        self.keys = list(search.keys)
         self.admit = F.lit(True) if search.admit is None else search.admit
         self.moves = {"vertex": F.col("head"), **search.rule.extend}
         too_long = F.isnull("length") if "length" in columns else F.lit(False)
         self.stats = {"fresh": F.count_if("fresh"), "too_long": F.count_if(too_long)}
-        self.traced = [value.alias(name) for name, value in {"fresh": self.stats["fresh"], **search.trace}.items()]
+        self._cell = search.cell()
+        self._traced = [value.alias(name) for name, value in {"fresh": self.stats["fresh"], **search.trace}.items()]
+        self._observations: list[Observation] = []
+        self._taken = 0
+
+    def run(self, labels: DataFrame, max_steps: float) -> Outcome:
+        finished: list[DataFrame] = []
+        saved, disposable, too_long = None, None, 0
+        while True:
+            saved = self.advance(labels, saved, max_steps - self._taken)
+            too_long += saved.stats["too_long"]
+            _log.info("step %d: %d labels, %d fresh", self._taken, saved.rows, saved.stats["fresh"])
+            if disposable:
+                disposable.discard()
+            if not saved.stats["fresh"] or self._taken >= max_steps:
+                break
+            labels, done = self.set_aside_finished(saved)
+            disposable = saved if done is None else None
+            if done is not None:
+                finished.append(done)
+        result = reduce(DataFrame.union, [part.select(self.columns) for part in [*finished, saved.df]])
+        if too_long:
+            refuse_overflow(result)
+        return Outcome(result, not saved.stats["fresh"], [observation.get for observation in self._observations])
+
+    def advance(self, labels: DataFrame, last: Saved | None, steps_left: float) -> Saved:
+        """Take at least one step and save the labels. ``last`` is the table that they came from."""
+        raise NotImplementedError
+
+    def set_aside_finished(self, saved: Saved) -> tuple[DataFrame, DataFrame | None]:
+        """The labels to go on with, and those of finished searches if any are split off."""
+        raise NotImplementedError
+
+    def close(self) -> None:
+        """Free whatever was kept between steps."""
 
     def finish_step(self, candidates: DataFrame) -> DataFrame:
         """Merge and observe. Observing also ends the generated stage, so all steps get the same code."""
-        self.taken += 1
-        observation = f"step_{self.taken}"
+        self._taken += 1
+        observation = f"step_{self._taken}"
         if self.search.trace:
             observation = Observation()
-            self.observations.append(observation)
-        return self.search.rule.merge(candidates, self.cell).observe(observation, *self.traced)
+            self._observations.append(observation)
+        return self.search.rule.merge(candidates, self._cell).observe(observation, *self._traced)
 
 
 class _ShuffledSteps(_Steps):
-    """One step per saved table, for arcs of any size."""
+    """One step per saved table, for arcs of any size.
+
+    A frontier that was measured to be small is broadcast against a scan of the arcs, so the arcs are
+    partitioned only when a large one first turns up.
+    """
+
+    _partitioned: PartitionedSide | None = None
 
     def advance(self, labels: DataFrame, last: Saved | None, steps_left: float) -> Saved:
-        frontier = labels.where("fresh")
-        if last and last.stats["fresh_bytes"] <= broadcast_limit(self.spark):
-            frontier = F.broadcast(frontier)
-        moved = frontier.join(self.arcs, [F.col("vertex") == F.col("tail"), *self.matching, self.admit])
-        moved = moved.withColumns(self.moves).select(self.columns)
+        source = last or self._save(labels, self.search.arcs.rows)
+        labels = labels if last else source.df
+        crossing = self._with_arcs(labels.where("fresh"), source).where(self.admit)
+        moved = crossing.withColumns(self.moves).select(self.columns)
         merged = self.finish_step(labels.withColumn("fresh", F.lit(False)).unionByName(moved))
-        fresh_bytes = F.expr(f"sum(if(fresh, {row_bytes(labels)}, 0))")
-        return save(merged.select(self.columns), fresh_bytes=fresh_bytes, **self.stats, **count_searches(self.keys))
+        saved = self._save(merged.select(self.columns), source.rows + self.search.arcs.rows)
+        if not last:
+            source.discard()
+        return saved
 
     def set_aside_finished(self, saved: Saved) -> tuple[DataFrame, DataFrame | None]:
         return split_finished(saved, self.keys)
 
+    def close(self) -> None:
+        if self._partitioned:
+            self._partitioned.release()
+
+    def _with_arcs(self, frontier: DataFrame, source: Saved) -> DataFrame:
+        on = [*self.search.match, "tail"]
+        frontier = frontier.withColumn("tail", F.col("vertex"))
+        size = source.stats["fresh_bytes"]
+        if self.search.context:
+            informed = save(frontier.join(self.search.context.lookup(), self.keys))
+            frontier, size = informed.df, informed.size
+        if size <= broadcast_limit(self.spark):
+            return F.broadcast(frontier).join(self.search.arcs.df, on)
+        self._partitioned = self._partitioned or PartitionedSide(self.search.arcs, on)
+        return self._partitioned.join(frontier)
+
+    def _save(self, labels: DataFrame, expected_rows: int) -> Saved:
+        fresh_bytes = F.expr(f"coalesce(sum(if(fresh, {row_bytes(labels)}, 0)), 0)")
+        stats = {"fresh_bytes": fresh_bytes, **self.stats, **count_searches(self.keys)}
+        return save(labels, sized_for(self.spark, expected_rows), **stats)
+
 
 class _BroadcastSteps(_Steps):
     """Several steps per saved table, for arcs that were measured to fit a broadcast.
@@ -203,32 +256,43 @@ class _BroadcastSteps(_Steps):
     def __init__(self, search: Search, columns: list[str]):
         super().__init__(search, columns)
         fresh = F.col("fresh")
+        matching = [F.col(name) == F.col(f"arc_{name}") for name in search.match]
         moves = {name: F.when(fresh, value).otherwise(F.col(name)).alias(name) for name, value in self.moves.items()}
-        stay_and_go = F.expr("explode(if(fresh, array(false, true), array(false))) AS fresh")
-        self.arcs = F.broadcast(self.arcs)
-        self.doubled = [stay_and_go if name == "fresh" else F.col(name) for name in columns]
-        self.leaving = reduce(operator.and_, self.matching, F.expr("if(fresh, vertex, NULL) = tail"))
-        self.survives = ~fresh | (F.isnotnull("head") & self.admit)
-        self.moved = [moves[name] if name in moves else F.col(name) for name in columns]
-        running = F.max(fresh).over(Window.partitionBy(self.keys)) if self.keys else F.lit(True)
-        self.running = running.alias("running")
+        self._arcs = search.arcs.lookup().withColumnsRenamed({name: f"arc_{name}" for name in search.match})
+        self._stay_and_go = F.expr("explode(if(fresh, array(false, true), array(false)))")
+        self._leaving = reduce(operator.and_, matching, F.expr("if(fresh, vertex, NULL) = tail"))
+        self._survives = ~fresh | (F.isnotnull("head") & self.admit)
+        self._moved = [moves[name] if name in moves else F.col(name) for name in columns]
+        self._running = F.max(fresh).over(Window.partitionBy(self.keys)) if self.keys else F.lit(True)
         self.stats["running"] = F.count_if("running")
 
     def advance(self, labels: DataFrame, last: Saved | None, steps_left: float) -> Saved:
         tasks = self._tasks(last.stats["running"] if last else self.search.arcs.rows)
         if self.keys:
             labels = labels.repartitionByRange(tasks, *self.keys)
-        for _ in range(min(self.search.steps_per_save, steps_left)):
-            candidates = labels.select(self.doubled).join(self.arcs, self.leaving, "left")
-            labels = self.finish_step(candidates.where(self.survives).select(self.moved))
+        for _ in range(min(self._steps(last), steps_left)):
+            candidates = labels.withColumn("fresh", self._stay_and_go).join(self._arcs, self._leaving, "left")
+            labels = self.finish_step(self._with_context(candidates).where(self._survives).select(self._moved))
         # The first job also evaluates the caller's seeds, which may need adaptive execution.
         settings = REPEATED_STEPS | (fixed_plan(tasks) if last else SPLIT_HOT_KEYS)
-        return save(labels.select(*self.columns, self.running), settings, **self.stats)
+        return save(labels.select(*self.columns, self._running.alias("running")), settings, **self.stats)
 
     def set_aside_finished(self, saved: Saved) -> tuple[DataFrame, DataFrame | None]:
         done = saved.df.where("NOT running") if saved.stats["running"] < saved.rows else None
         return saved.df.where("running").drop("running"), done
 
+    def _with_context(self, candidates: DataFrame) -> DataFrame:
+        if not self.search.context:
+            return candidates
+        context = self.search.context.lookup().withColumnsRenamed({key: f"own_{key}" for key in self.keys})
+        own_search = " AND ".join(f"if(fresh, {key}, NULL) = own_{key}" for key in self.keys)
+        return candidates.join(context, F.expr(own_search), "left")
+
+    def _steps(self, last: Saved | None) -> int:
+        """Save half as often while a good share of the labels is still changing."""
+        return STEPS_PER_SAVE * (2 if last and last.stats["fresh"] > _FAR_FROM_DONE * last.rows else 1)
+
     def _tasks(self, rows: int) -> int:
         cores = self.spark.sparkContext.defaultParallelism
-        return max(1, min(cores, rows // _MIN_ROWS_PER_TASK), rows // _MAX_ROWS_PER_TASK)
+        fewest = _MIN_ROWS_PER_TASK if self.keys else _MIN_ROWS_PER_SHUFFLING_TASK
+        return max(1, min(cores, rows // fewest), rows // _MAX_ROWS_PER_TASK)

@@ -1,5 +1,6 @@
 """The session settings that the library reads, and those it applies to its own jobs."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,6 +9,12 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.wayfold.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
+ROWS_PER_TASK = "spark.wayfold.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 8_000_000
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MAX_TASKS = 200_000
+
 # Split the join partition of a hot key even when the next operator then needs its own shuffle.
 SPLIT_HOT_KEYS = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,6 +42,22 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task should handle. A key with more is hot, and is split."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The session's number of shuffle partitions, raised if that is too few for ``rows`` rows."""
+    configured = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(configured), min(_MAX_TASKS, math.ceil(rows / rows_per_task(spark))))
+
+
+def sized_for(spark: SparkSession, rows: int) -> dict[str, str]:
+    """The settings for a job that shuffles about ``rows`` rows."""
+    return SPLIT_HOT_KEYS | {_INITIAL_PARTITIONS: str(tasks_for(spark, rows))}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the caller's values back afterwards."""

@@ -100,7 +100,8 @@ DIAMETERS_SQL = sql.statement(
         SELECT file_name, count(DISTINCT vertex) AS n_vertices
         FROM (SELECT file_name, unnest([edge_1, edge_2]) AS vertex FROM e) GROUP BY ALL)""",
     """reaches AS (
-        SELECT file_name, edge_1, count(*) AS n, max(length) AS farthest, sum(length) AS total FROM apart GROUP BY ALL)""",
+        SELECT file_name, edge_1, count(*) AS n, max(length) AS farthest, sum(length) AS total
+        FROM apart GROUP BY ALL)""",
     """SELECT file_name, n_vertices, coalesce(sum(n), 0)::BIGINT AS n_pairs, max(farthest) AS diameter,
               min(farthest) FILTER (n = n_vertices - 1) AS radius, sum(total) / sum(n) AS mean_length
        FROM sizes LEFT JOIN reaches USING (file_name) GROUP BY file_name, n_vertices""",

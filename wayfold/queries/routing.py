@@ -53,7 +53,8 @@ EDGE_LOADS_SQL = sql.statement(
     """legs AS MATERIALIZED (
         SELECT trip_id, unnest(route[:-2]) AS edge_1, unnest(route[2:]) AS edge_2
         FROM t JOIN routes USING (edge_1, edge_2))""",
-    "SELECT edge_1, edge_2, length, count(trip_id) AS n_trips FROM e LEFT JOIN legs USING (edge_1, edge_2) GROUP BY ALL",
+    """SELECT edge_1, edge_2, length, count(trip_id) AS n_trips
+       FROM e LEFT JOIN legs USING (edge_1, edge_2) GROUP BY ALL""",
 )
 
 
@@ -107,7 +108,9 @@ def redundant_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.redundant_edges(Tables(spark, data_dir).edges())
 
 
-CYCLES_SQL = sql.statement(sql.EDGES, sql.DISTANCES, "SELECT edge_1 AS vertex, length, hops FROM d WHERE edge_1 = edge_2")
+CYCLES_SQL = sql.statement(
+    sql.EDGES, sql.DISTANCES, "SELECT edge_1 AS vertex, length, hops FROM d WHERE edge_1 = edge_2"
+)
 
 
 def shortest_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from wayfold.plans.settings import SPLIT_HOT_KEYS, overridden
 from wayfold.schema import CSV_HEADER, EDGE_COLUMNS, INTEGER_EDGES
 from wayfold.sources import filesystem
 
-# RFC 4180 quoting with nothing trimmed, so that vertex names survive a round trip unchanged.
+# RFC 4180 quoting with nothing trimmed, so that vertex names are read back exactly as written.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from wayfold.functions.lines import holds_numbers, split_numbers
 from wayfold.operators.edges import with_unit_length
 from wayfold.plans.scratch import save
-from wayfold.plans.settings import SPLIT_HOT_KEYS, overridden
+from wayfold.plans.settings import SPLIT_HOT_KEYS, overridden, rows_per_task
 from wayfold.schema import CSV_HEADER, EDGE_COLUMNS, INTEGER_EDGES, PAIR
 from wayfold.sources import filesystem
 from wayfold.sources.parquet import write_table
 
-ROWS_PER_PART = 2_000_000
+# Part files are numbered with five digits. More would break the order of their names.
+_MAX_WRITERS = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,21 +65,21 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     return positioned.select("file_name", line_no.alias("line_no"), "line_text")
 
 
-def _listing(spark: SparkSession) -> dict[str, str]:
+def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List sub-folders with one task per core rather than one per folder."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files at or under ``path``. The files are opened once, however often this is used."""
-    with overridden(spark, _listing(spark)):
+    with overridden(spark, listing_settings(spark)):
         return save(number_lines(with_file_positions(spark.read.text(path, recursiveFileLookup=True)))).df
 
 
 def read_graph_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of well-formed edge or distance CSVs as one table with ``file_name``. A fault fails the job."""
     reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
-    with overridden(spark, _listing(spark)):
+    with overridden(spark, listing_settings(spark)):
         return reader.csv(folder, INTEGER_EDGES, pathGlobFilter="*.csv").select(file_name(), *EDGE_COLUMNS)
 
 
@@ -133,33 +134,35 @@ def audit_edge_files(lines: DataFrame) -> DataFrame:
     return files.select("file_name", "first_line", verdict.alias("verdict"), "n_edges", "n_blank", "n_malformed")
 
 
-def write_graph_folder(
-    paths: DataFrame, names: DataFrame, folder: str, plain_files: bool = False, rows_per_part: int = ROWS_PER_PART
-) -> None:
+def write_graph_folder(paths: DataFrame, names: DataFrame, folder: str, plain_files: bool = False) -> None:
     """Write one CSV with header for each ``file_name`` in ``names``, also for a graph without rows.
 
-    A graph of more than ``rows_per_part`` rows is salted over several tasks and part files.
+    A graph with more rows than one task should write is salted over several tasks and part files.
     ``plain_files`` renames each partition to the bare name afterwards, which costs a call per graph.
     """
     spark = paths.sparkSession
     filesystem.require_absent(spark, folder)
     target = filesystem.new_path(spark, folder, "_writing") if plain_files else folder
-    parts = F.ceil(F.count("*") / rows_per_part).alias("parts")
-    sizes = names.join(paths.groupBy("file_name").agg(parts), "file_name", "left")
-    unusual = save(sizes.where(~F.col("parts").eqNullSafe(1)), empty=F.count_if(F.isnull("parts")), parts=F.sum("parts"))
+    counted = names.join(paths.groupBy("file_name").count(), "file_name", "left").fillna({"count": 0})
+    sizes = save(counted, empty=F.count_if(F.col("count") == 0), total=F.sum("count"))
 
-    salt = F.pmod(F.xxhash64(*EDGE_COLUMNS), F.col("parts"))
-    tasks = max(spark.sparkContext.defaultParallelism, unusual.stats["parts"] or 0)
-    spread = paths.join(unusual.lookup(), "file_name", "left").repartition(tasks, "file_name", salt)
+    salt = F.pmod(F.xxhash64(*EDGE_COLUMNS), F.ceil(F.col("count") / rows_per_task(spark)))
+    tasks = _writers(spark, sizes.stats["total"] or 0)
+    spread = paths.join(sizes.lookup(), "file_name").repartition(tasks, "file_name", salt)
     with overridden(spark, SPLIT_HOT_KEYS):
         spread.select("file_name", *EDGE_COLUMNS).write.partitionBy("file_name").csv(target, header=True)
-    if unusual.stats["empty"]:
-        headers = unusual.df.where(F.isnull("parts")).select("file_name", *map(F.lit, EDGE_COLUMNS))
+    if sizes.stats["empty"]:
+        headers = sizes.df.where("count = 0").select("file_name", *map(F.lit, EDGE_COLUMNS))
         headers.write.mode("append").partitionBy("file_name").csv(target)
     if plain_files:
         _unpack_partitions(spark, target, folder)
 
 
+def _writers(spark: SparkSession, rows: int) -> int:
+    """Opening files is most of the work for small graphs, so even a few rows are spread over all cores."""
+    return max(spark.sparkContext.defaultParallelism, min(_MAX_WRITERS, rows // rows_per_task(spark)))
+
+
 def _unpack_partitions(spark: SparkSession, written: str, folder: str) -> None:
     for partition in filesystem.find(spark, written, "file_name=*"):
         parts = filesystem.find(spark, partition, "part-*")
@@ -168,12 +171,13 @@ def _unpack_partitions(spark: SparkSession, written: str, folder: str) -> None:
     filesystem.remove_own(spark, written)
 
 
-def write_lines(lines: DataFrame, folder: str, rows_per_part: int = ROWS_PER_PART) -> None:
+def write_lines(lines: DataFrame, folder: str) -> None:
     """Unpack a table of numbered lines into ``folder``, unchanged, beside whatever is there already.
 
     A long file is cut into consecutive parts, whose names sort in the order of their lines.
     """
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    ranges = lines.repartitionByRange(tasks, "file_name", F.floor(F.col("line_no") / rows_per_part))
+    spark = lines.sparkSession
+    part = F.floor(F.col("line_no") / rows_per_task(spark))
+    ranges = lines.repartitionByRange(_writers(spark, lines.count()), "file_name", part)
     ordered = ranges.sortWithinPartitions("file_name", "line_no").select("file_name", "line_text")
     ordered.write.mode("append").partitionBy("file_name").text(folder)

@@ -8,7 +8,12 @@ from wayfold.plans.settings import SPLIT_HOT_KEYS, overridden
 
 
 def write_table(df: DataFrame, path: str, settings: Mapping[str, str] = SPLIT_HOT_KEYS) -> DataFrame:
-    """Write ``df`` to the new folder ``path`` and return a scan of it."""
+    """Write ``df`` to the new folder ``path`` and return a scan of it.
+
+    Only text gets a dictionary. Sparse ids and lengths would fill one and then abandon it.
+    """
+    numbers = [name for name, kind in df.dtypes if kind in ("bigint", "double")]
+    dictionaries = {f"parquet.enable.dictionary#{name}": False for name in numbers}
     with overridden(df.sparkSession, settings):
-        df.write.parquet(path)
+        df.write.options(**dictionaries).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

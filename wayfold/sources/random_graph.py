@@ -44,7 +44,8 @@ def random_graphs(specs: DataFrame, seed: int) -> DataFrame:
     spans = valid_specs(specs).where("drop_prob < 1").withColumns({"cell": F.lit(0).cast("long"), "last": last_cell})
     for size in _SPANS:
         spans = spans.withColumn("cell", F.explode(F.sequence("cell", "last", F.lit(size).cast("long"))))
-        spans = spans.withColumn("last", F.least("last", F.col("cell") + size - 1)).repartition(tasks, "spec_id", "cell")
+        spans = spans.withColumn("last", F.least("last", F.col("cell") + size - 1))
+        spans = spans.repartition(tasks, "spec_id", "cell")
     cells = spans.withColumn("cell", F.explode(F.sequence("cell", "last"))).selectExpr(
         "*", "cell DIV (nodes * nodes) AS layer", "cell DIV nodes % nodes AS edge_1", "cell % nodes AS edge_2"
     )
@@ -59,7 +60,7 @@ def random_graph(spark: SparkSession, seed: int = 0, **spec: float) -> DataFrame
     if unknown := spec.keys() - DEFAULTS.keys():
         raise TypeError(f"unknown parameters {sorted(unknown)}")
     values = [F.lit(value).alias(name) for name, value in (DEFAULTS | spec).items()]
-    specs = spark.range(1).select(F.col("id").alias("spec_id"), *values).withColumn("nodes", F.col("nodes").cast("long"))
+    specs = spark.range(1).select(F.col("id").alias("spec_id"), *values)
     if not invalid_specs(specs).isEmpty():
         raise ValueError(f"{spec} does not describe a graph")
     return random_graphs(specs, seed).select(EDGE_COLUMNS)

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfold.operators.compare import path_summary
 from wayfold.operators.shortest import require_strategy, shortest_paths
+from wayfold.plans.settings import overridden
 from wayfold.schema import INTEGER_EDGES
-from wayfold.sources.graph_folder import number_lines, parse_edge_csvs, with_file_positions
+from wayfold.sources.graph_folder import listing_settings, number_lines, parse_edge_csvs, with_file_positions
 from wayfold.sources.parquet import write_table
 from wayfold.sources.versions import VersionedFolder
 from wayfold.streaming.sink import AVAILABLE_NOW, Trigger, start_batches
@@ -50,7 +51,10 @@ class SolvedGraphs:
         return self.spark.read.schema(_SCHEMAS[table]).parquet(*folders)
 
 
-def start_folder_watch(inbox: str, solved: SolvedGraphs, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def start_folder_watch(
+    inbox: str, solved: SolvedGraphs, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
     """Solve the edge CSVs that appear in ``inbox``. Each must appear whole, with all its parts at once."""
-    text = solved.spark.readStream.text(inbox, recursiveFileLookup=True)
-    return start_batches(with_file_positions(text), checkpoint, solved.add, trigger, on_arrival=number_lines)
+    with overridden(solved.spark, listing_settings(solved.spark)):
+        text = solved.spark.readStream.text(inbox, recursiveFileLookup=True)
+        return start_batches(with_file_positions(text), checkpoint, solved.add, trigger, on_arrival=number_lines)
