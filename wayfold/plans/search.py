@@ -267,7 +267,7 @@ class _BroadcastSteps(_Steps):
         self.stats["running"] = F.count_if("running")
 
     def advance(self, labels: DataFrame, last: Saved | None, steps_left: float) -> Saved:
-        tasks = self._tasks(last.stats["running"] if last else self.search.arcs.rows)
+        tasks = self._tasks(last)
         if self.keys:
             labels = labels.repartitionByRange(tasks, *self.keys)
         for _ in range(min(self._steps(last), steps_left)):
@@ -292,7 +292,11 @@ class _BroadcastSteps(_Steps):
         """Save half as often while a good share of the labels is still changing."""
         return STEPS_PER_SAVE * (2 if last and last.stats["fresh"] > _FAR_FROM_DONE * last.rows else 1)
 
-    def _tasks(self, rows: int) -> int:
+    def _tasks(self, last: Saved | None) -> int:
+        """Size the stage by the labels still running. The seeds have not been counted, so they get every core."""
         cores = self.spark.sparkContext.defaultParallelism
+        if not last:
+            return max(cores, self.search.arcs.rows // _MAX_ROWS_PER_TASK)
+        rows = last.stats["running"]
         fewest = _MIN_ROWS_PER_TASK if self.keys else _MIN_ROWS_PER_SHUFFLING_TASK
         return max(1, min(cores, rows // fewest), rows // _MAX_ROWS_PER_TASK)
