@@ -4,19 +4,10 @@ import random
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from wayfold.schema import INTEGER_EDGES
-
-
-def table(spark, rows, schema):
-    """A DataFrame that lives in the JVM, so that scanning it starts no Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+from wayfold.sources.literals import small_table as table
 
 
 def edge_table(spark, rows, schema=INTEGER_EDGES):

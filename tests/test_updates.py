@@ -50,6 +50,16 @@ def test_a_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     assert_rows(before, [(1, 2, 3), (2, 3, 4)])
 
 
+def test_a_few_changes_to_a_large_table_are_folded_without_rewriting_it(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), INTEGER_EDGES, PAIR, max_change_sets=1)
+    rows = [(vertex, 0, 1) for vertex in range(40)]
+    stored.replace(edge_table(spark, rows))
+    for change in [(0, 0, None), (1, 0, 5), (1, 0, 6)]:
+        stored.merge(edge_table(spark, [change]), delete_where=F.isnull("length"))
+    assert_rows(stored.read(), [(1, 0, 6), *rows[2:]])
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 1
+
+
 def test_merging_the_same_offers_twice_changes_nothing(spark, tmp_path):
     best, offered = length_table(spark, str(tmp_path)), edge_table(spark, [(1, 2, 1), (1, 3, 8), (1, 3, 4), (7, 7, 7)])
     best.replace(edge_table(spark, EDGES))

@@ -7,8 +7,6 @@ therefore changes nothing, which is what makes it safe to rerun a failed job or
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.operators.compare import improved_paths
-from wayfold.operators.edges import min_edges
 from wayfold.operators.incremental import refreshed_paths, shortened_paths
 from wayfold.operators.shortest import shortest_paths
 from wayfold.operators.updates import (
@@ -17,8 +15,10 @@ from wayfold.operators.updates import (
     invalid_updates,
     live_edges,
     newer_states,
+    winning_offers,
     with_states,
 )
+from wayfold.plans.joins import look_up
 from wayfold.plans.scratch import save, temporary_tables
 from wayfold.schema import INTEGER_EDGES, PAIR
 from wayfold.sources.keyed_table import KeyedTable
@@ -32,7 +32,8 @@ def length_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_offers(best: KeyedTable, offered: DataFrame) -> int:
     """Insert the offered pairs that are new and lower those that are beaten. Returns how many."""
-    return best.merge(improved_paths(min_edges(offered), best.read()))
+    with temporary_tables(best.spark):
+        return best.merge(winning_offers(best.read(), offered))
 
 
 class EdgeStore:
@@ -49,7 +50,8 @@ class EdgeStore:
     def apply(self, updates: DataFrame, batch_id: int | None = None) -> int:
         """Merge the valid updates and quarantine the others. Returns the number of pairs changed."""
         self.quarantine(updates, batch_id)
-        return self.states.merge(newer_states(self.states.read(), updates))
+        with temporary_tables(self.states.spark):
+            return self.states.merge(newer_states(self.states.read(), updates))
 
     def quarantine(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """File the invalid updates, only once for any one ``batch_id``."""
@@ -82,9 +84,9 @@ class DistanceStore:
         """Add edges beside the existing ones. Returns the number of pairs that are new or shorter."""
         with temporary_tables(self.spark):
             states = self.edges.states.read()
-            cheaper = save(improved_paths(min_edges(added), states)).df
+            cheaper = save(winning_offers(states, added)).df
             count = self.distances.merge(shortened_paths(self.distances.read(), live_edges(states), cheaper))
-            self.edges.states.merge(cheaper.join(states.drop("length"), PAIR, "left"))
+            self.edges.states.merge(look_up(cheaper, states.drop("length"), PAIR))
         return count
 
     def refresh(self, updates: DataFrame, batch_id: int | None = None) -> int:

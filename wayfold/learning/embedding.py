@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wayfold.operators.arcs import arc_ends, prepare_arcs
 from wayfold.operators.sweeps import sweep
 from wayfold.plans.scratch import save
+from wayfold.sources.literals import small_table
 
 _log = logging.getLogger(__name__)
 
@@ -87,7 +88,7 @@ def _project(swept: DataFrame, column: str, means: dict, weights: np.ndarray, ev
     weights = weights[: len(means)]
     rows = [(landmark, mean, row) for (landmark, mean), row in zip(means.items(), weights.tolist())]
     schema = f"landmark {dict(swept.dtypes)['landmark']}, mean double, weights array<double>"
-    weighted = swept.join(F.broadcast(swept.sparkSession.createDataFrame(rows, schema)), "landmark")
+    weighted = swept.join(F.broadcast(small_table(swept.sparkSession, rows, schema)), "landmark")
     axes = range(weights.shape[1])
     sums = [F.expr(f"sum(({column} - mean) * weights[{i}]) AS axis_{i}") for i in axes]
     offsets = weighted.groupBy("vertex").agg(*sums)

@@ -31,6 +31,10 @@ def prepare_arcs(edges: DataFrame, by: Sequence[str] = (), allow_negative: bool
     return arcs
 
 
+def edges_as_arcs(edges: DataFrame) -> DataFrame:
+    return edges.withColumnsRenamed({"edge_1": "tail", "edge_2": "head", "length": "weight"})
+
+
 def arcs_as_edges(arcs: DataFrame) -> DataFrame:
     return arcs.withColumnsRenamed({"tail": "edge_1", "head": "edge_2", "weight": "length"})
 

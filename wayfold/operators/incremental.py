@@ -4,34 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.algebra import extend_paths, paths_from, union_paths
-from wayfold.operators.arcs import first_steps, labels_as_paths, prepare_arcs, reversed_arcs
-from wayfold.operators.compare import diff_paths, improved_paths, with_old_length
+from wayfold.operators.arcs import (
+    arcs_as_edges,
+    edges_as_arcs,
+    first_steps,
+    labels_as_paths,
+    prepare_arcs,
+    reversed_arcs,
+)
+from wayfold.operators.compare import diff_paths, improved_paths
 from wayfold.operators.components import reachable_from
-from wayfold.operators.edges import min_edges, without_vertices
-from wayfold.operators.shortest import apsp_linear
+from wayfold.operators.edges import without_vertices
+from wayfold.operators.updates import winning_offers
 from wayfold.plans import rules
-from wayfold.plans.scratch import save
+from wayfold.plans.scratch import Saved, measure, save
 from wayfold.plans.search import Search
 from wayfold.schema import EDGE_COLUMNS, PAIR
 
 
-def _ending_with(distances: DataFrame, edges: DataFrame) -> DataFrame:
-    """The best path per pair that consists of a known path, or none, and then one of ``edges``."""
-    return min_edges(union_paths(edges, extend_paths(distances, edges).select(EDGE_COLUMNS)))
-
-
 def shortened_paths(distances: DataFrame, edges: DataFrame, added: DataFrame) -> DataFrame:
     """The pairs that become reachable or shorter when ``added`` joins ``edges``, with their ``old_length``.
 
-    ``distances`` is the finished table of ``edges``. The search starts from it, so only improvements travel.
+    ``distances`` is the finished table of the stored ``edges``. The search starts from it, so only
+    improvements travel.
     """
-    added = save(min_edges(added)).df
-    gains = save(improved_paths(_ending_with(distances, added), distances))
+    new_arcs = prepare_arcs(added)
+    gains = save(winning_offers(distances, _ending_with(distances, arcs_as_edges(new_arcs.df))))
     if not gains.rows:
         return gains.df
-    sources = save(gains.df.select(F.col("edge_1").alias("vertex")).distinct()).df
-    before = paths_from(distances, sources)
-    search = Search(prepare_arcs(union_paths(edges.select(EDGE_COLUMNS), added)), rules.shortest(), keys=["source"])
+    before = paths_from(distances, _sources_of(gains.df).lookup())
+    search = Search(measure(edges_as_arcs(edges).union(new_arcs.df)), rules.shortest(), keys=["source"])
     labels = before.select(*EDGE_COLUMNS, F.lit(False)).union(gains.df.select(*EDGE_COLUMNS, F.lit(True)))
     outcome = search.run(search.merge(labels.toDF("source", "vertex", "length", "fresh")))
     return improved_paths(labels_as_paths(outcome.labels), before)
@@ -40,17 +42,17 @@ def shortened_paths(distances: DataFrame, edges: DataFrame, added: DataFrame) ->
 def refreshed_paths(distances: DataFrame, edges: DataFrame, changes: DataFrame) -> DataFrame:
     """How ``distances`` differs from the table of ``edges``, in the form of :func:`diff_paths`.
 
-    ``changes`` lists the pairs whose edge differs from the one that ``distances`` was computed with:
-    ``length`` now and ``old_length`` then, null for none. A source is searched again only if one of those
-    edges lay on a shortest path of it, or would now.
+    ``edges`` is a stored table with one length of at least 0 per pair. ``changes`` lists the pairs whose
+    edge differs from the one that ``distances`` was computed with: ``length`` now and ``old_length`` then,
+    null for none. A source is searched again only if one of those edges lay on a shortest path of it, or
+    would now.
     """
     touched = changes.where(~F.col("length").eqNullSafe(F.col("old_length")))
     at_best = touched.select(*PAIR, F.least("length", "old_length").alias("length"))
-    through = with_old_length(_ending_with(distances, at_best), distances)
-    matters = through.where(F.isnull("old_length") | (F.col("length") <= F.col("old_length")))
-    sources = save(matters.select(F.col("edge_1").alias("vertex")).distinct())
-    before = paths_from(distances, sources.df)
-    return diff_paths(apsp_linear(edges, sources=sources.df) if sources.rows else before, before)
+    sources = _sources_of(winning_offers(distances, _ending_with(distances, at_best), ties_win=True))
+    before = paths_from(distances, sources.lookup())
+    after = _distances_from(measure(edges_as_arcs(edges)), sources) if sources.rows else before
+    return diff_paths(after, before)
 
 
 def distance_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -61,12 +63,8 @@ def distance_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old, new = prepare_arcs(before), prepare_arcs(after)
     both = old.df.join(new.df.withColumnRenamed("weight", "new_weight"), ["tail", "head"], "full")
     tails = both.where(~F.col("weight").eqNullSafe(F.col("new_weight"))).select(F.col("tail").alias("vertex"))
-    sources = reachable_from(reversed_arcs(old), tails)
-    expected, actual = (
-        labels_as_paths(Search(arcs, rules.shortest(), keys=["source"]).run(first_steps(arcs.df, sources)).labels)
-        for arcs in (old, new)
-    )
-    return diff_paths(actual, expected)
+    sources = measure(reachable_from(reversed_arcs(old), tails))
+    return diff_paths(_distances_from(new, sources), _distances_from(old, sources))
 
 
 def closure_impact(edges: DataFrame, closed: DataFrame) -> DataFrame:
@@ -77,3 +75,17 @@ def closure_impact(edges: DataFrame, closed: DataFrame) -> DataFrame:
     closed = save(closed.select("vertex").distinct()).df
     changes = without_vertices(distance_changes(edges, without_vertices(edges, closed)), closed)
     return changes.selectExpr(*PAIR, "expected_length AS length_before", "actual_length AS length_after")
+
+
+def _ending_with(distances: DataFrame, edges: DataFrame) -> DataFrame:
+    """The paths that consist of a known path, or none, and then one of ``edges``."""
+    return union_paths(edges, extend_paths(distances, edges).select(EDGE_COLUMNS))
+
+
+def _sources_of(paths: DataFrame) -> Saved:
+    return save(paths.select(F.col("edge_1").alias("vertex")).distinct())
+
+
+def _distances_from(arcs: Saved, sources: Saved) -> DataFrame:
+    seeds = first_steps(arcs.df).join(sources.lookup().toDF("source"), "source", "semi")
+    return labels_as_paths(Search(arcs, rules.shortest(), keys=["source"]).run(seeds).labels)

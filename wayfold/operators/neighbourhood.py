@@ -16,6 +16,7 @@ from wayfold.operators.arcs import arc_ends, prepare_arcs, reversed_arcs
 from wayfold.plans.rules import if_existing
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Outcome, Rule, Search
+from wayfold.sources.literals import small_table
 
 
 def approx_reach_counts(edges: DataFrame, max_hops: int, relative_error: float = 0.025, seed: int = 0) -> DataFrame:
@@ -40,7 +41,7 @@ def approx_hop_plot(edges: DataFrame, max_hops: int, relative_error: float = 0.0
     outcome, n_vertices = _spread_sketches(arcs, relative_error, seed, max_hops, gain=F.sum("gain"))
     gains = [step["gain"] or 0.0 for step in outcome.trace]
     rows = [(hops, n_vertices + math.fsum(gains[:hops])) for hops in range(1, max_hops + 1)]
-    return edges.sparkSession.createDataFrame(rows, "hops long, n_pairs double")
+    return small_table(edges.sparkSession, rows, "hops long, n_pairs double")
 
 
 def _spread_sketches(

@@ -16,6 +16,7 @@ from wayfold.operators.shortest import apsp_linear
 from wayfold.plans import rules
 from wayfold.plans.scratch import save
 from wayfold.plans.search import Search
+from wayfold.sources.literals import small_table
 
 
 def vertex_eccentricity(paths: DataFrame, edges: DataFrame) -> DataFrame:
@@ -106,4 +107,4 @@ def hop_limit_profile(edges: DataFrame) -> DataFrame:
         n_paths, total = n_paths + step["added"], Decimal(int(total) + int(step["change"]))
         rows.append((hops, n_paths, total, step["fresh"]))
     schema = "max_hops long, n_paths long, total_length decimal(38,0), n_improved long"
-    return edges.sparkSession.createDataFrame(rows, schema).where("n_improved > 0")
+    return small_table(edges.sparkSession, rows, schema).where("n_improved > 0")

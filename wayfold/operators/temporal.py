@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.times import epoch_seconds
-from wayfold.operators.arcs import with_end_values
+from wayfold.operators.arcs import edges_as_arcs, with_end_values
 from wayfold.operators.budgets import CROWDED_DEGREE
 from wayfold.operators.edges import min_edges
 from wayfold.operators.updates import latest_states, valid_states
@@ -24,6 +24,7 @@ from wayfold.plans.search import Search
 from wayfold.schema import PAIR
 
 _VERSIONS_PER_SLOT = 16
+_MAX_SLOTS = 2**21
 _QUESTION = [*PAIR, "moment"]
 
 
@@ -89,7 +90,7 @@ def _slot_layouts(versions: DataFrame) -> DataFrame:
     )
     count = F.floor(F.sum("versions") / F.greatest(F.count("*"), F.lit(_VERSIONS_PER_SLOT)))
     spans = pairs.groupBy(F.col("edge_1").alias("vertex")).agg(
-        count.alias("count"), F.min("start").alias("start"), F.max("end").alias("end")
+        F.least(count, F.lit(_MAX_SLOTS)).alias("count"), F.min("start").alias("start"), F.max("end").alias("end")
     )
     width = ((F.col("end") - F.col("start") + 1) / F.col("count")).alias("width")
     return spans.where(F.col("count") > 1).select("vertex", F.struct("start", width, "count").alias("slots"))
@@ -98,7 +99,7 @@ def _slot_layouts(versions: DataFrame) -> DataFrame:
 def _answer(versions: DataFrame, questions: DataFrame) -> DataFrame:
     """The questions that have an answer, with its ``length``."""
     layouts = save(_slot_layouts(versions)).df
-    arcs = versions.withColumnsRenamed({"edge_1": "tail", "edge_2": "head", "length": "weight"})
+    arcs = edges_as_arcs(versions)
     first_slot = F.when(F.isnull("valid_from"), 0).otherwise(_slot("valid_from", "tail_slots"))
     spanned = F.explode(F.sequence(first_slot, _slot("valid_to", "tail_slots")))
     arcs = save(with_end_values(arcs, layouts, "left").withColumn("slot", spanned).drop("tail_slots"))

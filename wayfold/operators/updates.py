@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.edges import min_edges, usable_edges
+from wayfold.plans.joins import look_up
 from wayfold.schema import EDGE_COLUMNS, PAIR
 
 STATE_SCHEMA = "edge_1 bigint, edge_2 bigint, length bigint, changed_at timestamp_ntz, update_id bigint"
@@ -61,10 +62,17 @@ def newer_states(stored: DataFrame, updates: DataFrame) -> DataFrame:
     ``old_length`` is the stored length, null if the pair had no edge.
     """
     before = stored.select(*PAIR, F.col("length").alias("old_length"), F.struct("changed_at", "update_id").alias("old"))
-    both = latest_states(valid_states(updates)).join(before, PAIR, "left")
+    both = look_up(latest_states(valid_states(updates)), before, PAIR)
     return both.where(F.isnull("old") | (F.struct("changed_at", "update_id") > F.col("old"))).drop("old")
 
 
+def winning_offers(stored: DataFrame, offered: DataFrame, ties_win: bool = False) -> DataFrame:
+    """The best offer of each pair that ``stored`` lacks or has longer, with the stored ``old_length``."""
+    old = F.col("old_length")
+    both = look_up(min_edges(offered), stored.select(*PAIR, F.col("length").alias("old_length")), PAIR)
+    return both.where(old.isNull() | (F.col("length") <= old if ties_win else F.col("length") < old))
+
+
 def with_states(stored: DataFrame, newer: DataFrame) -> DataFrame:
     """``stored`` with the rows of ``newer`` in place of its own."""
     return stored.join(newer, PAIR, "anti").unionByName(newer.select(stored.columns))

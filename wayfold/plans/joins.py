@@ -1,4 +1,4 @@
-"""Inner equi-joins between two large tables, where one key may hold much of either side."""
+"""Equi-joins with a large table, where one key may hold much of either side."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,14 @@ from wayfold.plans.scratch import Saved, save
 from wayfold.plans.settings import rows_per_task, tasks_for
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of a batch of rows to a stored table. If the batch is small, the table is scanned, not shuffled."""
+    batch = save(rows)
+    if batch.fits_broadcast:
+        table = table.join(batch.lookup(), list(keys), "semi")
+    return batch.df.join(table, list(keys), "left")
+
+
 def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join, cutting up every key that would give one task too many result rows.
 

@@ -33,7 +33,7 @@ class Saved:
     """A written table, with what was measured while it was written."""
 
     df: DataFrame
-    path: str
+    path: str | None
     rows: int
     size: int
     stats: dict[str, Any]
@@ -57,7 +57,8 @@ class Saved:
 
     def discard(self) -> None:
         """Remove the files. Nothing derived from ``df`` may be evaluated afterwards."""
-        filesystem.remove_own(self.df.sparkSession, self.path)
+        if self.path:
+            filesystem.remove_own(self.df.sparkSession, self.path)
 
 
 def save(df: DataFrame, settings: Mapping[str, str] = SPLIT_HOT_KEYS, /, **stats: Column) -> Saved:
@@ -72,6 +73,12 @@ def save(df: DataFrame, settings: Mapping[str, str] = SPLIT_HOT_KEYS, /, **stats
     return Saved(written, path, rows, size, measured)
 
 
+def measure(stored: DataFrame) -> Saved:
+    """Use a table that is already stored, and cheap to scan, where a saved one is needed."""
+    rows, size = stored.selectExpr("count(*)", f"sum({row_bytes(stored)})").first()
+    return Saved(stored, None, rows, size or 0, {})
+
+
 def row_bytes(df: DataFrame) -> str:
     """SQL for the uncompressed size of a row of numbers, text and arrays of numbers."""
     terms = [f"{_FIELD_BYTES * (len(df.columns) + 1)}L"]

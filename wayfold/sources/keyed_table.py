@@ -1,7 +1,6 @@
 """A Parquet table that takes upserts and deletes by key, at the cost of the changed rows only."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +12,17 @@ from wayfold.sources.versions import Version, VersionedFolder
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_FOLDED_CHANGES = "folded"
+
+# The snapshot is rewritten only once the changes amount to this share of it.
+_REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
     """A snapshot followed by change sets, each published atomically.
 
-    A reader lays the change sets over the snapshot. After ``max_change_sets`` of them they are folded
-    into a new snapshot. A table that has never been written is empty.
+    A reader lays the change sets over the snapshot. When there are more than ``max_change_sets`` they are
+    folded into one, or into a new snapshot. A table that has never been written is empty.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_change_sets: int = 8):
@@ -33,24 +36,18 @@ class KeyedTable:
         return self._folder.latest() is not None
 
     def read(self) -> DataFrame:
-        """The current rows. The result goes on showing them while later changes are merged."""
+        """The current rows. The result goes on showing them until the second snapshot from now."""
         snapshot, change_sets = self._current_versions()
-        rows = self.spark.read.schema(self.schema).parquet(*([snapshot.path] if snapshot else []))
         if not change_sets:
-            return rows
-        changes = reduce(DataFrame.union, map(self._read_changes, change_sets))
-        latest = changes
-        if len(change_sets) > 1:
-            latest = changes.groupBy(self.keys).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
-        untouched = rows.join(changes, self.keys, "anti").select(self.schema.names)
-        return untouched.union(latest.where("NOT deleted").select(self.schema.names))
+            return self._read_snapshot(snapshot)
+        changes = self._read_changes(change_sets)
+        untouched = self._read_snapshot(snapshot).join(changes, self.keys, "anti").select(self.schema.names)
+        return untouched.union(changes.where("NOT deleted").select(self.schema.names))
 
     def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows``, unique by key, as the whole table. The state before stays readable."""
+        """Publish ``rows``, unique by key, as the whole table."""
         previous, _ = self._current_versions()
-        path = self._folder.reserve(_SNAPSHOT)
-        write_table(rows.select(self._typed_columns()), path)
-        self._folder.publish(path)
+        self._publish(_SNAPSHOT, rows.select(self._typed_columns()))
         if previous:
             self._folder.discard(old for old in self._folder.versions() if old.number < previous.number)
 
@@ -60,31 +57,48 @@ class KeyedTable:
         Returns the number of changes. Without any, the table is not touched.
         """
         deleted = F.lit(False) if delete_where is None else delete_where
+        count = self._publish(_CHANGES, changes.select(*self._typed_columns(), deleted.alias("deleted")))
+        snapshot, change_sets = self._current_versions()
+        if len(change_sets) > self.max_change_sets:
+            folded = self._read_changes(change_sets)
+            if folded.count() < _REWRITE_SHARE * self._read_snapshot(snapshot).count():
+                self._publish(_FOLDED_CHANGES, folded)
+            else:
+                self.replace(self.read())
+        return count
+
+    def _publish(self, label: str, rows: DataFrame) -> int:
         written = Observation()
-        rows = changes.select(*self._typed_columns(), deleted.alias("deleted"))
-        path = self._folder.reserve(_CHANGES)
+        path = self._folder.reserve(label)
         write_table(rows.observe(written, F.count("*").alias("rows")), path)
-        count = written.get["rows"]
-        if not count:
+        if written.get["rows"] or label == _SNAPSHOT:
+            self._folder.publish(path)
+        else:
             filesystem.remove_own(self.spark, path)
-            return 0
-        self._folder.publish(path)
-        if len(self._current_versions()[1]) > self.max_change_sets:
-            self.replace(self.read())
-        return count
+        return written.get["rows"]
 
     def _current_versions(self) -> tuple[Version | None, list[Version]]:
         snapshot, change_sets = None, []
         for version in self._folder.versions():
             if version.label == _SNAPSHOT:
                 snapshot, change_sets = version, []
+            elif version.label == _FOLDED_CHANGES:
+                change_sets = [version]
             else:
                 change_sets.append(version)
         return snapshot, change_sets
 
-    def _read_changes(self, version: Version) -> DataFrame:
+    def _read_snapshot(self, snapshot: Version | None) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*([snapshot.path] if snapshot else []))
+
+    def _read_changes(self, change_sets: list[Version]) -> DataFrame:
+        """The last change of each key. Version folders are numbered, so later ones have greater paths."""
         schema = StructType(list(self.schema)).add("deleted", "boolean")
-        return self.spark.read.schema(schema).parquet(version.path).withColumn("version", F.lit(version.number))
+        changes = self.spark.read.schema(schema).parquet(*(version.path for version in change_sets))
+        if len(change_sets) == 1:
+            return changes
+        last = F.max_by(F.struct(*schema.names), "_metadata.file_path")
+        return changes.groupBy(self.keys).agg(last.alias("last")).select("last.*")
 
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]

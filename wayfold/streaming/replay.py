@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wayfold.plans.settings import overridden, rows_per_task
+
 
 def in_waves(table: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
     """Cut a whole table into about ``count`` consecutive parts by a number that is never null."""
@@ -22,7 +24,14 @@ def in_waves(table: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
 def replay(
     table: DataFrame, arrival: Column, inbox: str, start: Callable[[DataFrame], StreamingQuery], waves: int = 3
 ) -> None:
-    """Deliver ``table`` to ``inbox`` wave by wave, restarting the job from its checkpoint for each."""
+    """Deliver ``table`` to ``inbox`` wave by wave, restarting the job from its checkpoint for each.
+
+    A job's first start fixes the number of its state partitions for good, so that is sized by the table.
+    """
+    spark = table.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, table.count() // rows_per_task(spark))
     for wave in in_waves(table, arrival, waves):
         wave.write.parquet(inbox, mode="append")
-        start(table.sparkSession.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = start(spark.readStream.schema(table.schema).parquet(inbox))
+        query.awaitTermination()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayfold.operators.trips import hourly_detours
+from wayfold.plans.joins import look_up
 from wayfold.schema import PAIR
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.streaming.sink import AVAILABLE_NOW, Trigger, start_batches
@@ -27,7 +28,7 @@ def start_detour_report(
     first_deliveries = trips.where(F.isnotnull("started_at")).dropDuplicates(["trip_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        add_to_report(report, batch.join(distances.read(), PAIR, "left"), batch_id)
+        add_to_report(report, look_up(batch, distances.read(), PAIR), batch_id)
 
     return start_batches(first_deliveries, checkpoint, handle, trigger)
 
