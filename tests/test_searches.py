@@ -119,5 +119,7 @@ def test_hub_labels_follow_the_definition_and_answer_every_pair(edges, requests,
     assert_rows(hub_labels.with_indexed_distances(index, requests), exact_answers())
 
 
-def test_hierarchy_answers_every_pair(edges, requests):
-    assert_rows(hierarchy.with_hierarchy_distances(hierarchy.contraction_hierarchy(edges), requests), exact_answers())
+@pytest.mark.parametrize("core_size", [0, 8])
+def test_hierarchy_answers_every_pair(edges, requests, core_size):
+    levels = hierarchy.contraction_hierarchy(edges, core_size)
+    assert_rows(hierarchy.with_hierarchy_distances(levels, requests), exact_answers())

@@ -16,6 +16,11 @@ def add_or_fail(left: Column | str, right: Column | str) -> Column:
     return or_fail(F.try_add(left, right), OVERFLOW_MESSAGE)
 
 
+def least_sum(left: str, right: str) -> Column:
+    """Aggregate: the least sum of two lengths, failing the job only if every sum overflows."""
+    return or_fail(F.min(F.try_add(left, right)), OVERFLOW_MESSAGE)
+
+
 def add_or_null(length: str, weight: str) -> Column:
     """The length of a candidate path, or null if it is too large.
 

@@ -14,7 +14,7 @@ from wayfold.plans.scratch import Saved, save
 def prepare_arcs(edges: DataFrame, by: Sequence[str] = (), allow_negative: bool = False) -> Saved:
     """Save the cheapest arc per pair, refusing edges that would make the results meaningless.
 
-    The least weight is recorded as the statistic ``lightest``.
+    The extreme weights are recorded as the statistics ``lightest`` and ``heaviest``.
     """
     complete = F.col("edge_1").isNotNull() & F.col("edge_2").isNotNull() & F.col("length").isNotNull()
     weight = F.when(F.bool_and(complete & is_finite("length")), F.min("length"))
@@ -22,6 +22,7 @@ def prepare_arcs(edges: DataFrame, by: Sequence[str] = (), allow_negative: bool
     arcs = save(
         as_edges(edges, by=by).groupBy(*by, *ends).agg(weight.alias("weight")),
         lightest=F.coalesce(F.min("weight"), F.lit(1)),
+        heaviest=F.coalesce(F.max("weight"), F.lit(1)),
         unusable=F.count_if(F.col("weight").isNull()),
     )
     if arcs.stats["unusable"]:

@@ -6,14 +6,16 @@ is left at the end is the *core*, which forms the top level. Every pair then has
 first only climbs, then crosses the core, then only descends, so a request searches little else.
 """
 
+import itertools
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.functions.lengths import add_or_fail
+from wayfold.functions.lengths import add_or_fail, least_sum
 from wayfold.operators.algebra import union_paths
-from wayfold.operators.arcs import arc_ends, arcs_as_edges, prepare_arcs, standing_starts, with_end_values
+from wayfold.operators.arcs import arcs_as_edges, prepare_arcs, standing_starts, with_end_values
 from wayfold.plans import rules
 from wayfold.plans.scratch import save
 from wayfold.plans.search import Search
@@ -23,37 +25,39 @@ _log = logging.getLogger(__name__)
 
 # A vertex is removed, or used to witness, only if it has at most this many in-out pairs. Hubs stay in the core.
 MAX_PAIRS_THROUGH = 100
+_STALLED_SHARE = 0.03
 
 
-def contraction_hierarchy(edges: DataFrame, min_share: float = 0.01) -> DataFrame:
+def contraction_hierarchy(edges: DataFrame, core_size: int | None = None) -> DataFrame:
     """The edges and shortcuts of the hierarchy, with the levels of their ends.
 
     Columns are ``edge_1, edge_2, length, via_vertex, level_1, level_2``. ``via_vertex`` is the vertex
-    that a shortcut bridges, and null for an original edge. Loops are dropped. Contraction ends when a
-    level would remove less than ``min_share`` of the original vertices.
+    that a shortcut bridges, and null for an original edge. Loops are dropped, and so are some edges that
+    no distance needs. Contraction ends when it stalls or when ``core_size`` vertices are left, by default
+    four times the square root of their number, so that the core's share falls as the network grows.
     """
     arcs = prepare_arcs(edges).df.where(F.col("tail") != F.col("head"))
     arcs = arcs.withColumn("via_vertex", F.lit(None).cast(arcs.schema["tail"].dataType))
-    worthwhile = max(1, min_share * arc_ends(arcs).count())
-    kept, levels = [], []
-    while True:
-        roles = save(_choose_vertices(arcs, seed=len(levels)), chosen=F.count_if("chosen"))
-        _log.info("level %d: %d of %d vertices chosen", len(levels), roles.stats["chosen"], roles.rows)
-        if roles.stats["chosen"] < worthwhile:
+    kept, removed = [], []
+    for level in itertools.count():
+        roles = save(_choose_vertices(arcs, seed=level), chosen=F.count_if("chosen"))
+        _log.info("level %d: %d of %d vertices chosen", level, roles.stats["chosen"], roles.rows)
+        core_size = 4 * math.isqrt(roles.rows) if core_size is None else core_size
+        if roles.rows <= core_size or roles.stats["chosen"] < _STALLED_SHARE * roles.rows:
             break
         marked = save(with_end_values(arcs, roles.df)).df
         kept.append(marked.where("tail_chosen OR head_chosen").select(arcs.columns))
-        levels.append(roles.df.where("chosen").select("vertex", F.lit(len(levels)).cast("long").alias("level")))
+        removed.append(roles.df.where("chosen").selectExpr("vertex", f"{level}L AS level"))
         arcs = save(_contract(marked)).df
 
-    hierarchy = union_paths(arcs, *kept)
-    no_levels = arcs.select(F.col("tail").alias("vertex"), F.lit(0).cast("long").alias("level")).limit(0)
-    levelled = with_end_values(hierarchy, save(union_paths(no_levels, *levels)).df, "left")
+    core = roles.df.selectExpr("vertex", f"{level}L AS level")
+    levelled = with_end_values(union_paths(arcs, *kept), save(union_paths(core, *removed)).df, "left")
+    # A vertex whose neighbours were all removed has no level of its own, and counts as part of the core.
     return arcs_as_edges(levelled).select(
         *EDGE_COLUMNS,
         "via_vertex",
-        F.coalesce("tail_level", F.lit(len(levels))).alias("level_1"),
-        F.coalesce("head_level", F.lit(len(levels))).alias("level_2"),
+        F.coalesce("tail_level", F.lit(level)).alias("level_1"),
+        F.coalesce("head_level", F.lit(level)).alias("level_2"),
     )
 
 
@@ -120,5 +124,5 @@ def with_hierarchy_distances(hierarchy: DataFrame, requests: DataFrame) -> DataF
     ascents = spaces.where("NOT backward").selectExpr("source AS edge_1", "vertex", "length AS ascent")
     descents = spaces.where("backward").selectExpr("source AS edge_2", "vertex", "length AS descent")
     meetings = requests.select(PAIR).distinct().join(descents, "edge_2").join(ascents, ["edge_1", "vertex"])
-    distances = meetings.groupBy(PAIR).agg(F.min(F.try_add("ascent", "descent")).alias("length"))
+    distances = meetings.groupBy(PAIR).agg(least_sum("ascent", "descent").alias("length"))
     return requests.join(save(distances).df, PAIR, "left")

@@ -10,11 +10,14 @@ Pruned landmark labelling finds these lists one hub after another. Here all hubs
 2. every other vertex searches only through vertices that it outranks, and only while it beats the
    way through those few, which keeps the searches local;
 3. a join removes the surplus labels, those that a better-ranked hub also covers.
+
+While the index is built, a label's hub is its ``source``, and ``out`` labels come from ``backward`` searches.
 """
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wayfold.functions.lengths import least_sum
 from wayfold.operators.arcs import best_connected, degrees, in_both_directions, prepare_arcs, standing_starts
 from wayfold.operators.sweeps import Lanes
 from wayfold.plans import rules
@@ -46,7 +49,7 @@ def with_indexed_distances(index: DataFrame, requests: DataFrame) -> DataFrame:
     outward = index.where(F.col("direction") == "out").selectExpr("vertex AS edge_1", "hub", "length AS to_hub")
     inward = index.where(F.col("direction") == "in").selectExpr("vertex AS edge_2", "hub", "length AS from_hub")
     meetings = requests.select(PAIR).distinct().join(outward, "edge_1").join(inward, ["edge_2", "hub"])
-    distances = meetings.groupBy(PAIR).agg(F.min(F.try_add("to_hub", "from_hub")).alias("length"))
+    distances = meetings.groupBy(PAIR).agg(least_sum("to_hub", "from_hub").alias("length"))
     return requests.join(save(distances).df, PAIR, "left")
 
 

@@ -9,8 +9,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
+from wayfold.errors import LengthOverflowError
 from wayfold.functions.lengths import OVERFLOW_MESSAGE
 from wayfold.operators.arcs import first_steps, in_both_directions, standing_starts, two_way_arcs
 from wayfold.plans import rules
@@ -20,10 +20,11 @@ from wayfold.schema import LONG_MAX
 
 MAX_LANE_WIDTH = 16
 _NUMBERED_PER_TASK = 100_000
+_SATURATING_SUM = f"nvl2({{0}}, coalesce(try_add({{0}}, weight), {LONG_MAX}), NULL)"
 
 
 class Lanes:
-    """Searches from ``landmarks`` along ``arcs``, and also against them if ``both_ways``.
+    """Searches from ``landmarks`` along prepared ``arcs``, and also against them if ``both_ways``.
 
     ``seats`` has the rows ``(landmark, lane, seat)``. Lanes are made as wide as possible, except that
     with broadcast arcs a lane is a task, and there should be one for each core.
@@ -32,6 +33,8 @@ class Lanes:
     def __init__(self, arcs: Saved, landmarks: DataFrame, both_ways: bool = False):
         self.arcs = two_way_arcs(arcs) if both_ways else arcs
         self.direction = ["backward"] if both_ways else []
+        heaviest = arcs.stats["heaviest"]
+        self._may_overflow = isinstance(heaviest, int) and heaviest * (arcs.rows + 1) >= LONG_MAX
         distinct = save(landmarks.select(F.col("vertex").alias("landmark")).dropna().distinct())
         count = max(distinct.rows, 1)
         lanes = math.ceil(count / MAX_LANE_WIDTH)
@@ -55,8 +58,8 @@ class Lanes:
     def search(self, zero_to_self: bool = True) -> DataFrame:
         """Rows ``(lane, [backward,] vertex, length_0, length_1, ...)``.
 
-        Null means unreached. A length that overflows stays at the largest 64-bit value. Without
-        ``zero_to_self`` a landmark's own length is that of its shortest cycle.
+        Null means unreached, so a sum that overflows is held at the largest 64-bit value, which is an
+        error if nothing beats it. Without ``zero_to_self`` a landmark's own length is its shortest cycle.
         """
         if zero_to_self:
             first = standing_starts(self.arcs, self.seats.df.withColumnRenamed("landmark", "vertex"))
@@ -64,22 +67,20 @@ class Lanes:
         else:
             first = first_steps(self.arcs.df).join(self.seats.lookup(), F.col("source") == F.col("landmark"))
         seeds = first.select("lane", *self.direction, "vertex", *self.in_own_seat("length", "length"))
-        longer = {
-            name: F.expr(f"nvl2({name}, coalesce(try_add({name}, weight), {LONG_MAX}), NULL)")
-            for name in self.columns("length")
-        }
+        total = _SATURATING_SUM if self._may_overflow else "{0} + weight"
+        longer = {name: F.expr(total.format(name)) for name in self.columns("length")}
         search = Search(self.arcs, rules.least(longer), keys=["lane", *self.direction], match=self.direction)
-        return search.start(seeds).labels
+        labels = search.start(seeds).labels
+        saturated = F.array_contains(F.array(*longer), LONG_MAX)
+        if self._may_overflow and not labels.where(saturated).isEmpty():
+            raise LengthOverflowError(OVERFLOW_MESSAGE)
+        return labels
 
     def unpack(self, labels: DataFrame) -> DataFrame:
         """The result of :meth:`search` with one row ``(landmark, vertex, length)`` per distance."""
         lengths = self.columns("length")
         seated = labels.select("*", F.posexplode(F.array(*lengths)).alias("seat", "length")).dropna(subset="length")
-        rows = seated.join(self.seats.lookup(), ["lane", "seat"]).drop("lane", "seat", "fresh", *lengths)
-        if not isinstance(rows.schema["length"].dataType, LongType):
-            return rows
-        checked = F.when(F.col("length") == LONG_MAX, F.raise_error(OVERFLOW_MESSAGE)).otherwise(F.col("length"))
-        return rows.withColumn("length", checked)
+        return seated.join(self.seats.lookup(), ["lane", "seat"]).drop("lane", "seat", "fresh", *lengths)
 
 
 def sweep(arcs: Saved, landmarks: DataFrame, zero_to_self: bool = True) -> DataFrame:

@@ -42,7 +42,6 @@ _log = logging.getLogger(__name__)
 
 # How the broadcast shape batches its steps and sizes its tasks.
 STEPS_PER_SAVE = 8
-_FAR_FROM_DONE = 0.05
 _MIN_ROWS_PER_TASK = 1_000
 _MIN_ROWS_PER_SHUFFLING_TASK = 10_000
 _MAX_ROWS_PER_TASK = 500_000
@@ -270,7 +269,7 @@ class _BroadcastSteps(_Steps):
         tasks = self._tasks(last)
         if self.keys:
             labels = labels.repartitionByRange(tasks, *self.keys)
-        for _ in range(min(self._steps(last), steps_left)):
+        for _ in range(min(STEPS_PER_SAVE, steps_left)):
             candidates = labels.withColumn("fresh", self._stay_and_go).join(self._arcs, self._leaving, "left")
             labels = self.finish_step(self._with_context(candidates).where(self._survives).select(self._moved))
         # The first job also evaluates the caller's seeds, which may need adaptive execution.
@@ -288,10 +287,6 @@ class _BroadcastSteps(_Steps):
         own_search = " AND ".join(f"if(fresh, {key}, NULL) = own_{key}" for key in self.keys)
         return candidates.join(context, F.expr(own_search), "left")
 
-    def _steps(self, last: Saved | None) -> int:
-        """Save half as often while a good share of the labels is still changing."""
-        return STEPS_PER_SAVE * (2 if last and last.stats["fresh"] > _FAR_FROM_DONE * last.rows else 1)
-
     def _tasks(self, last: Saved | None) -> int:
         """Size the stage by the labels still running. The seeds have not been counted, so they get every core."""
         cores = self.spark.sparkContext.defaultParallelism

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.wayfold.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
+_HEAP_PER_BROADCAST_BYTE = 32
 
 ROWS_PER_TASK = "spark.wayfold.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 8_000_000
@@ -38,8 +39,12 @@ def fixed_plan(tasks: int) -> dict[str, str]:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most uncompressed bytes that the library will ask Spark to broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    """The most uncompressed bytes that the library will ask Spark to broadcast. A small heap lowers the default."""
+    configured = spark.conf.get(BROADCAST_BYTES, None)
+    if configured is not None:
+        return int(configured)
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    return min(_DEFAULT_BROADCAST_BYTES, heap // _HEAP_PER_BROADCAST_BYTE)
 
 
 def rows_per_task(spark: SparkSession) -> int:
