@@ -100,11 +100,12 @@ def test_a_refresh_that_stops_halfway_can_be_run_again(spark, tmp_path, monkeypa
     assert store.refresh(log) == 0
 
 
-def test_distances_as_of_with_a_busy_pair_and_a_crowded_origin(spark, either_shape):
+def test_distances_as_of_with_a_busy_pair_and_a_hot_origin(spark, either_shape):
     rng = random.Random(4)
     district = random_edges(seed=4, n_vertices=6, n_edges=14)
     places = [0, *brute_force.adjacency(district)]
-    edges = district + [(0, vertex, 3) for vertex in [*places[1:3], *range(1, 70)]]
+    fan_out = [(0, vertex, 3) for vertex in [*places[1:3], *range(1, 300)]]
+    edges = district + fan_out + [(vertex, places[3], vertex) for vertex in range(1, 99)]
     changed = [district[0]] * 150 + rng.choices(edges[:16], k=40)
     changes = [(at(rng.randrange(300)), n, u, v, rng.choice([None, 0, 1, 7])) for n, (u, v, _) in enumerate(changed)]
     journeys = [(n, at(rng.randrange(-20, 320)), rng.choice(places), rng.choice(places)) for n in range(400)]

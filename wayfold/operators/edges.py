@@ -93,9 +93,13 @@ def without_loops(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("edge_1") != F.col("edge_2"))
 
 
+def reversed_edges(edges: DataFrame) -> DataFrame:
+    return edges.withColumns({"edge_1": F.col("edge_2"), "edge_2": F.col("edge_1")})
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Every edge together with its reverse."""
-    return edges.unionByName(edges.withColumns({"edge_1": F.col("edge_2"), "edge_2": F.col("edge_1")}))
+    return edges.unionByName(reversed_edges(edges))
 
 
 def without_vertices(edges: DataFrame, removed: DataFrame) -> DataFrame:

@@ -4,44 +4,54 @@ The change log is turned into arcs with a period of validity, and every distinct
 one search over the arcs valid then. No snapshot of the graph is ever built. Three kinds of hot spot
 are provided for:
 
-* a pair with very many updates is put in order minute by minute, not in one window;
-* the history of a vertex with many updates is cut into time slots, and a label is joined only to the
-  slot of its own moment, not to every version;
-* a journey from a vertex with very many arcs is searched backwards from its destination.
+* A pair with very many updates is put in order minute by minute, not in one window.
+* The history of a vertex with many updates is cut into time slots, and a label is joined only to the
+  slot of its own moment, not to every version.
+* An origin that is asked about often and reaches much of the graph is searched only once, for bounds
+  that hold at all times. They rule out nearly all arcs, and its journeys are then traced back from
+  their destinations over the few that are left.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.times import epoch_seconds
-from wayfold.operators.arcs import edges_as_arcs, with_end_values
-from wayfold.operators.budgets import CROWDED_DEGREE
-from wayfold.operators.edges import min_edges
+from wayfold.operators.arcs import edges_as_arcs, leaving, with_end_values
+from wayfold.operators.edges import min_edges, reversed_edges
 from wayfold.operators.updates import latest_states, valid_states
 from wayfold.plans import rules
-from wayfold.plans.scratch import save
+from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Search
 from wayfold.schema import PAIR
 
+# An origin is hot if it exceeds both of these.
+_MANY_MOMENTS = 32
+_WIDE_REACH = 256
+
 _VERSIONS_PER_SLOT = 16
 _MAX_SLOTS = 2**21
-_QUESTION = [*PAIR, "moment"]
 
 
 def with_distances_as_of(edges: DataFrame, updates: DataFrame, journeys: DataFrame, at: str) -> DataFrame:
     """Add ``length``: each journey's distance after the updates made up to its time in column ``at``."""
     versions = save(edge_versions(edges, updates)).df
-    questions = journeys.select(*PAIR, F.col(at).alias("moment")).dropna().distinct()
-    questions = save(_with_direction(questions, versions), backward=F.count_if("backward"))
-    answers = _answer(versions, questions.df.where("NOT backward"))
-    if questions.stats["backward"]:
-        mirrored = _answer(_swap_ends(versions), _swap_ends(questions.df.where("backward")))
-        answers = answers.unionByName(_swap_ends(mirrored))
+    questions = save(journeys.select(*PAIR, F.col(at).alias("moment")).dropna().distinct()).df
+    if hot := _hot_origins(versions, questions):
+        origins, useful_pairs = hot
+        narrowed = save(reversed_edges(versions.join(useful_pairs, PAIR, "semi"))).df
+        traced_back = _answer(narrowed, reversed_edges(questions.join(origins.lookup(), "edge_1", "semi")))
+        others = _answer(versions, questions.join(origins.lookup(), "edge_1", "anti"))
+        answers = others.unionByName(reversed_edges(traced_back))
+    else:
+        answers = _answer(versions, questions)
     return journeys.join(save(answers).df.withColumnRenamed("moment", at), [*PAIR, at], "left")
 
 
 def edge_versions(edges: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every length that a pair has had, from ``valid_from`` until before ``valid_to``; null is open-ended."""
+    """Every ``length`` that a pair has had, null while it was removed.
+
+    Each holds from ``valid_from`` until just before ``valid_to``. A null time is open-ended.
+    """
     changes = latest_states(valid_states(updates), per=[*PAIR, "changed_at"])
     changes = save(changes.withColumn("minute", F.floor(epoch_seconds("changed_at") / 60))).df
     minutes = changes.groupBy(*PAIR, "minute").agg(F.min("changed_at").alias("first"))
@@ -54,35 +64,64 @@ def edge_versions(edges: DataFrame, updates: DataFrame) -> DataFrame:
         .selectExpr(*PAIR, "length", "changed_at AS valid_from", "coalesce(following, next) AS valid_to")
     )
     original = min_edges(edges).join(minutes.groupBy(PAIR).agg(F.min("first").alias("valid_to")), PAIR, "left")
-    return updated.dropna(subset="length").unionByName(original, allowMissingColumns=True)
+    return updated.unionByName(original, allowMissingColumns=True)
 
 
-def _swap_ends(df: DataFrame) -> DataFrame:
-    return df.withColumns({"edge_1": F.col("edge_2"), "edge_2": F.col("edge_1")})
+def _hot_origins(versions: DataFrame, questions: DataFrame) -> tuple[Saved, DataFrame] | None:
+    """The hot origins and the pairs that may at some moment lie on a shortest path from one, if there are any.
 
+    One search gives each vertex its ``best`` distance, with every arc at its lightest, and its ``worst``,
+    over the arcs that always exist at their heaviest. An arc is useless if its best exceeds its head's worst.
+    """
+    moments = questions.groupBy(F.col("edge_1").alias("vertex")).agg(F.count_distinct("moment").alias("moments"))
+    popular = save(moments.where(F.col("moments") > _MANY_MOMENTS))
+    if not popular.rows:
+        return None
+    always_exists = F.bool_or(F.isnull("valid_from")) & F.bool_and(F.isnotnull("length"))
+    extremes = F.min("length").alias("lightest"), F.when(always_exists, F.max("length")).alias("heaviest")
+    arcs = save(edges_as_arcs(versions.groupBy(PAIR).agg(*extremes)).dropna(subset="lightest"))
+    seeds = leaving(arcs.df, popular.df).toDF("source", "vertex", "best", "worst").withColumn("fresh", F.lit(True))
+    rule = rules.least({"best": F.try_add("best", "lightest"), "worst": F.try_add("worst", "heaviest")})
+    bounds = Search(arcs, rule, keys=["source"]).run(seeds).labels
+
+    hot = save(bounds.groupBy("source").count().where(F.col("count") > _WIDE_REACH).selectExpr("source AS edge_1"))
+    if not hot.rows:
+        return None
+    bounds = bounds.join(hot.lookup().toDF("source"), "source", "semi")
+    at_tail = bounds.selectExpr("source", "vertex AS tail", "best").union(hot.df.selectExpr("edge_1", "edge_1", "0"))
+    at_head = bounds.selectExpr("source", "vertex AS head", "worst")
+    crossings = at_tail.join(arcs.lookup(), "tail").join(at_head, ["source", "head"])
+    useful = crossings.where("worst IS NULL OR try_add(best, lightest) <= worst")
+    return hot, save(useful.selectExpr("tail AS edge_1", "head AS edge_2").distinct()).df
 
-def _with_direction(questions: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``backward``: whether the origin is crowded, and more so than the destination."""
-    ends = versions.select(PAIR).distinct().select(F.posexplode(F.array(*PAIR)).alias("end", "vertex"))
-    crowded = save(ends.groupBy("end", "vertex").count().where(F.col("count") > CROWDED_DEGREE))
-    for position, end in enumerate(PAIR):
-        counts = crowded.where(F.col("end") == position).lookup().select("vertex", "count")
-        questions = questions.join(counts.toDF(end, f"{end}_degree"), end, "left").fillna({f"{end}_degree": 0})
-    return questions.select(*_QUESTION, (F.col("edge_1_degree") > F.col("edge_2_degree")).alias("backward"))
 
+def _answer(versions: DataFrame, questions: DataFrame) -> DataFrame:
+    """The questions that have an answer, with its ``length``."""
+    versions = versions.dropna(subset="length")
+    layouts = save(_slot_layouts(versions)).df
+    first_slot = F.when(F.isnull("valid_from"), 0).otherwise(_slot("valid_from", "tail_slots"))
+    spanned = F.explode(F.sequence(first_slot, _slot("valid_to", "tail_slots")))
+    laid_out = with_end_values(edges_as_arcs(versions), layouts, "left")
+    arcs = save(laid_out.withColumn("slot", spanned).drop("tail_slots"))
 
-def _slot(moment: str, layout: str) -> Column:
-    """The slot of a moment in a vertex's layout. A vertex without a layout has the single slot 0."""
-    slots = F.col(layout)
-    position = F.floor((epoch_seconds(moment) - slots["start"]) / slots["width"])
-    return F.greatest(F.lit(0), F.least(position, slots["count"] - 1))
+    valid = F.expr("(valid_from IS NULL OR valid_from <= moment) AND (valid_to IS NULL OR moment < valid_to)")
+    next_slot = _slot("moment", "head_slots")
+    starts = questions.select(F.col("edge_1").alias("vertex"), "moment").distinct().join(layouts, "vertex", "left")
+    starts = starts.select(F.col("vertex").alias("tail"), "moment", _slot("moment", "slots").alias("slot"))
+    seeds = starts.join(arcs.df, ["tail", "slot"]).where(valid).select("tail", "moment", "head", next_slot, "weight")
+    seeds = seeds.toDF("source", "moment", "vertex", "slot", "length").withColumn("fresh", F.lit(True))
+
+    rule = rules.shortest().also_moving(slot=next_slot)
+    search = Search(arcs, rule, keys=["source", "moment"], match=["slot"], admit=valid)
+    paths = search.run(seeds).labels.selectExpr("source AS edge_1", "vertex AS edge_2", "moment", "length")
+    return paths.join(questions, [*PAIR, "moment"], "semi")
 
 
 def _slot_layouts(versions: DataFrame) -> DataFrame:
     """Equal time slots for the vertices whose arcs change often.
 
-    An arc is copied into each slot that it spans. Slots are limited to one per out-degree many
-    versions, so that the copies at most double the table.
+    An arc is copied into each slot that it spans. A vertex gets at most as many slots as it has versions
+    per successor, so that the copies at most double the table.
     """
     times = epoch_seconds("valid_from"), epoch_seconds("valid_to")
     pairs = versions.groupBy(PAIR).agg(
@@ -96,22 +135,8 @@ def _slot_layouts(versions: DataFrame) -> DataFrame:
     return spans.where(F.col("count") > 1).select("vertex", F.struct("start", width, "count").alias("slots"))
 
 
-def _answer(versions: DataFrame, questions: DataFrame) -> DataFrame:
-    """The questions that have an answer, with its ``length``."""
-    layouts = save(_slot_layouts(versions)).df
-    arcs = edges_as_arcs(versions)
-    first_slot = F.when(F.isnull("valid_from"), 0).otherwise(_slot("valid_from", "tail_slots"))
-    spanned = F.explode(F.sequence(first_slot, _slot("valid_to", "tail_slots")))
-    arcs = save(with_end_values(arcs, layouts, "left").withColumn("slot", spanned).drop("tail_slots"))
-
-    valid = F.expr("(valid_from IS NULL OR valid_from <= moment) AND (valid_to IS NULL OR moment < valid_to)")
-    next_slot = _slot("moment", "head_slots")
-    starts = questions.select(F.col("edge_1").alias("vertex"), "moment").distinct().join(layouts, "vertex", "left")
-    starts = starts.select(F.col("vertex").alias("tail"), "moment", _slot("moment", "slots").alias("slot"))
-    seeds = starts.join(arcs.df, ["tail", "slot"]).where(valid).select("tail", "moment", "head", next_slot, "weight")
-    seeds = seeds.toDF("source", "moment", "vertex", "slot", "length").withColumn("fresh", F.lit(True))
-
-    rule = rules.shortest().also_moving(slot=next_slot)
-    search = Search(arcs, rule, keys=["source", "moment"], match=["slot"], admit=valid)
-    paths = search.run(seeds).labels.selectExpr("source AS edge_1", "vertex AS edge_2", "moment", "length")
-    return paths.join(questions, _QUESTION, "semi")
+def _slot(moment: str, layout: str) -> Column:
+    """The slot of a moment in a vertex's layout: the last for a null moment, and 0 without a layout."""
+    slots = F.col(layout)
+    position = F.floor((epoch_seconds(moment) - slots["start"]) / slots["width"])
+    return F.greatest(F.lit(0), F.least(position, slots["count"] - 1))
