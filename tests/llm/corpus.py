@@ -1,6 +1,10 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+import shutil
+import zlib
+
+import pandas as pd
 
 from tests.helpers import table
 
@@ -24,6 +28,13 @@ def prose(seed, n_words, syllables=_SYLLABLES):
     return "".join(sentences).strip()
 
 
+def junk(seed):
+    """Prose spoilt in one of four ways."""
+    words = prose(seed, 150).split()
+    kinds = " | ".join(words), "### ".join(words), "!! ".join(words[:20] * 6).upper(), " ".join(sorted(words[:5] * 30))
+    return kinds[seed % 4]
+
+
 def odd_documents():
     """Nulls, empty and very long texts, several scripts, repeated rows and repeated ids."""
     twice = prose("twice", 80)
@@ -47,3 +58,13 @@ def odd_documents():
 def documents(spark, rows, schema=DOCUMENTS):
     """A table of ``rows`` with extra columns whose names clash with those of the operators."""
     return table(spark, rows, schema).selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
+
+
+def with_held_out_labels_flipped(data_dir, folder, label, n_folds, fold):
+    """A copy of the documents and labels in which the labels of one fold say the opposite."""
+    shutil.copyfile(f"{data_dir}/documents.parquet", f"{folder}/documents.parquet")
+    labels = pd.read_parquet(f"{data_dir}/labels.parquet")
+    held_out = labels["doc_id"].map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % n_folds == fold)
+    labels.loc[held_out, label] = 1 - labels.loc[held_out, label]
+    labels.to_parquet(f"{folder}/labels.parquet")
+    return str(folder)

@@ -1,12 +1,28 @@
 """The corpus operators applied to the tables of a data folder, with their results reduced to counts and digests."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.llm import quality_rules
+from wayfold.llm.capture_index import capture_histories
 from wayfold.llm.decontamination import find_contamination
+from wayfold.llm.language_id import fit_languages
+from wayfold.llm.packing import pack
+from wayfold.llm.quality_classifier import fit_quality, measure_quality
+from wayfold.llm.secret_scan import BASE_PATTERNS, fit_secret_scanner
 from wayfold.llm.simhash import near_duplicate_groups
 from wayfold.llm.suffix_dedup import remove_repeats
+from wayfold.llm.tokenization import token_pieces
+from wayfold.llm.toxicity import fit_toxicity
+from wayfold.llm.training import in_fold
+from wayfold.llm.warc import read_warc, write_warc
+from wayfold.plans.scratch import scratch_path
+
+SEQUENCE_TOKENS = 4096
+GOOD_FROM_SCORE = 0.3
+TOXIC_FROM_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +40,24 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document: counts and a digest of what the patterns find, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return docs.select("doc_id", fit_secret_scanner(docs).spans().alias("found")).select(
+        "doc_id",
+        *(_size(of_kind(kind)).alias(f"n_{kind}") for kind in BASE_PATTERNS),
+        F.sha2(listed(of_kind(*BASE_PATTERNS)), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 4-word shingles, and the smallest id it reaches by links of up to 4 bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
@@ -44,6 +78,56 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic. The labels of a third of the documents are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM_SCORE).cast("int"))
+
+
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """Documents as pieces of ids by the word-level BPE vocabulary in the folder ``TOKENIZER_DIR``."""
+    return token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=1)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence of 4,096 tokens, and the place in it, of every piece of every document."""
+    pieces = document_pieces(read_table(spark, data_dir, "documents"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and give each record with its place in its URL's history."""
+    folder = scratch_path(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    return capture_histories(read_warc(spark, folder, payloads=False)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_no"
+    )
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score ``docs`` by a model that trusts those labelled good. A fifth of them is ``held_out`` from training."""
+    measured = measure_quality(docs).withColumn("held_out", in_fold(5, 0))
+    model = fit_quality(measured.where("NOT held_out"), labels.where((F.col("quality") == 1) & ~in_fold(5, 0)))
+    scored = measured.withColumn("score", model.score())
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM_SCORE).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, learned from positive labels only."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "held_out", "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document. A third of the documents is held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    best = fit_languages(docs.where(~held_out)).predict()
+    predicted = docs.select("doc_id", held_out.alias("held_out"), best.alias("best"))
+    return predicted.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score")
+
+
 def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failed rules, and its verdicts under the base and the latest policy."""
     return quality_rules.rule_ledger(read_table(spark, data_dir, "documents")).select(
