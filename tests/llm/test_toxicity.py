@@ -1,5 +1,6 @@
 """The insults in these tests are made up for them."""
 
+import os
 import random
 
 import numpy as np
@@ -34,7 +35,7 @@ def model(spark):
 
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(0).random((3000, 4))
-    labels = ((rows[:, 0] > 0.3) ^ (rows[:, 2] > 0.6)).astype(int)
+    labels = ((rows[:, 0] > 0.3) & (rows[:, 2] > 0.6) | (rows[:, 1] > 0.8)).astype(int)
     assert np.mean((fit_trees(rows[:2000], labels[:2000]).margins(rows[2000:]) > 0) == labels[2000:]) > 0.95
 
 
@@ -48,7 +49,7 @@ def test_features_see_through_disguises_and_stay_within_their_text():
     texts = [b"well you", b"idiot", b"", b"YOU $tup1d m0r0n!!!"]
     together = toxicity_features(texts, nothing_learned)
     assert np.array_equal(together, np.vstack([toxicity_features([text], nothing_learned) for text in texts]))
-    assert together[:, 1].tolist() == [0, 1, 0, 2]
+    assert together[:, 0].tolist() == [0, 1, 0, 2]
 
 
 def test_the_lexicon_is_learned_in_spite_of_a_large_toxic_family(model):
@@ -70,9 +71,12 @@ def test_next_to_nothing_to_learn_from(spark, rows, labels, score):
     assert fit_toxicity(documents(spark, rows), table(spark, labels, LABELS)).probabilities([b"any"]).tolist() == [score]
 
 
-def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, data_dir, tmp_path):
+def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, tmp_path):
+    # In the smallest tables, two of the four languages have no toxic text to learn from.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = queries.toxicity_scores(spark, data_dir)
     judged = scored.where("held_out").join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     assert judged.selectExpr("avg(int(predicted = toxic))").first()[0] > 0.9
+    assert judged.where("toxic = 1").selectExpr("avg(predicted)").first()[0] > 0.75
     flipped = with_held_out_labels_flipped(data_dir, tmp_path, "toxic", 3, 1)
     assert_rows(queries.toxicity_scores(spark, flipped), rows_of(scored))

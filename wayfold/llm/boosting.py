@@ -8,6 +8,7 @@ from wayfold.llm.arrays import sigmoid
 
 _BINS = 32
 _RIDGE = 1.0
+_LEAST_GAIN = 3.0
 
 
 class BoostedTrees(NamedTuple):
@@ -27,8 +28,14 @@ class BoostedTrees(NamedTuple):
         return self.leaf[tree, node - n_splits].sum(axis=1)
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 3, rate: float = 0.2) -> BoostedTrees:
-    """Newton boosting of the logistic loss, with splits chosen from histograms of each feature."""
+def fit_trees(
+    rows: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 3, rate: float = 0.2
+) -> BoostedTrees:
+    """Newton boosting of the logistic loss, with splits chosen from histograms of each feature.
+
+    A split must gain more than chance would, and must give the higher values the higher margin. With few
+    labels that keeps the trees from learning accidents.
+    """
     edges = np.array([_bin_edges(column) for column in rows.T])
     bins = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)], axis=1)
     prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
@@ -73,7 +80,11 @@ def _best_splits(
         left = sums.cumsum(axis=2)
         return np.stack([left, left[:, :, -1:] - left])
 
-    gain = (left_and_right(residual) ** 2 / (left_and_right(curvature) + _RIDGE)).sum(axis=0)
+    pull = left_and_right(residual)
+    step = pull / (left_and_right(curvature) + _RIDGE)
+    gain = np.where(step[1] > step[0], (pull * step).sum(axis=0) - _LEAST_GAIN, -np.inf)
+    # Cutting after the last bin leaves the node whole.
+    gain[:, :, -1] = (pull * step)[0, :, :, -1]
     return np.divmod(gain.reshape(n_nodes, -1).argmax(axis=1), _BINS)
 
 

@@ -36,11 +36,12 @@ _LETTERS, _CAPITALS = byte_set(string.ascii_letters), byte_set(string.ascii_uppe
 _PUNCTUATION, _OUTCRIES, _STAND_INS = byte_set(string.punctuation), byte_set("!?"), byte_set("013457@$*!")
 
 _FOLDS = 4
-_STEM_BYTES = 6
+_STEM_BYTES = (5, 7)
+_PASSAGE_WORDS = 200
 _NEAR_WORDS = 5
 # Lexicon tiers, as the log-likelihood ratio by which a term is tied to toxic texts.
 _EVIDENCE_TIERS = (4.0, 6.5, 10.0, 25.0)
-_N_FEATURES = 4 * len(_EVIDENCE_TIERS) + 9
+_N_FEATURES = 4 * len(_EVIDENCE_TIERS) + 8
 
 
 class Lexicon(NamedTuple):
@@ -90,24 +91,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max
     table = map_slices(examples, measure, "doc_id long, fold int, label int, features array<double>").toArrow()
     table = table.sort_by("doc_id")
     rows, label, fold = as_matrix(table["features"], _N_FEATURES), table["label"].to_numpy(), table["fold"].to_numpy()
+    return ToxicityModel(_lexicon(terms, counts.sum(1), totals.sum(0)), *_cross_fit(rows, label, fold))
+
+
+def _cross_fit(rows: np.ndarray, label: np.ndarray, fold: np.ndarray) -> tuple[BoostedTrees, Calibration]:
     models = [fit_trees(rows[fold != left_out], label[fold != left_out]) for left_out in range(_FOLDS)]
-    margins = np.choose(fold, [model.margins(rows) for model in models])
-    return ToxicityModel(_lexicon(terms, counts.sum(1), totals.sum(0)), average(models), fit_isotonic(margins, label))
+    return average(models), fit_isotonic(np.choose(fold, [model.margins(rows) for model in models]), label)
 
 
 def toxicity_features(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
-    """Lexicon counts and densities, second-person proximity, and rates of capitals, punctuation and obfuscation."""
+    """Lexicon counts and densities, second-person proximity, and rates of capitals, punctuation and obfuscation.
+
+    Each feature is one that can only make a text more suspect.
+    """
     words = _plain_words(texts)
     hashes, n_words = words.hashes(), np.maximum(words.counts, 1)
     by_word = lexicon.weigh(hashes)
     by_word[_INSULTS.find(hashes)[0]] = _EVIDENCE_TIERS[-1]
-    by_word_or_stem = np.maximum(by_word, lexicon.weigh(words.stem_hashes(_STEM_BYTES)))
+    by_word_or_stem = np.max([by_word, *(lexicon.weigh(words.stem_hashes(size)) for size in _STEM_BYTES)], axis=0)
 
-    columns = [np.log(n_words)]
+    columns = []
     for evidence in (by_word, by_word_or_stem):
         for tier in _EVIDENCE_TIERS:
             hits = np.flatnonzero(evidence >= tier)
-            columns += [words.count_distinct(hits, hashes[hits]), words.count(hits) / n_words]
+            columns += [words.count_distinct(hits, hashes[hits]), _peak_density(words, hits)]
 
     pronouns, hits = _SECOND_PERSON.find(hashes)[0], np.flatnonzero(by_word_or_stem >= _EVIDENCE_TIERS[2])
     gaps, closeness = _gaps(words, hits, pronouns), np.zeros(len(texts))
@@ -122,6 +129,14 @@ def _plain_words(texts: list[bytes]) -> Words:
     return Words([text.translate(_DIGITS_AS_LETTERS) for text in spelled])
 
 
+def _peak_density(words: Words, hits: np.ndarray) -> np.ndarray:
+    """The hits per word in each text's densest passage, which no amount of harmless text around it can dilute."""
+    passage_ends = np.minimum(hits + _PASSAGE_WORDS, words.first[words.owner[hits] + 1])
+    peaks = np.zeros(len(words.counts), np.int64)
+    np.maximum.at(peaks, words.owner[hits], np.searchsorted(hits, passage_ends) - np.arange(len(hits)))
+    return peaks / np.clip(words.counts, 1, _PASSAGE_WORDS)
+
+
 def _gaps(words: Words, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The distance in words from each place to the nearest target in the same text, or infinity."""
     if not len(targets):
@@ -167,12 +182,8 @@ def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
     """The likeliest terms, the texts that hold each by fold and label, and all texts by fold and label."""
 
     def distinct_terms(batch: pa.RecordBatch) -> Iterator[list]:
-        words = _plain_words(batch["text"].to_pylist())
-        long = words.sizes >= _STEM_BYTES
-        terms = np.concatenate([words.hashes(), words.stem_hashes(_STEM_BYTES)[long]])
-        owner = np.concatenate([words.owner, words.owner[long]])
-        once = np.unique(mix(terms, owner.view(np.uint64)), return_index=True)[1]
-        yield [terms[once].view(np.int64), batch["cell"].take(owner[once])]
+        terms, owner = _terms(batch["text"].to_pylist())
+        yield [terms.view(np.int64), batch["cell"].take(owner)]
 
     cells = examples.select("text", (2 * F.col("fold") + F.col("label")).alias("cell"))
     by_cell = F.array(*(F.count_if(F.col("cell") == cell) for cell in range(2 * _FOLDS))).alias("counts")
@@ -183,6 +194,15 @@ def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
     return table["term"].to_numpy().view(np.uint64), counts, np.reshape(cells.agg(by_cell).first()[0], (_FOLDS, 2))
 
 
+def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words and stems of each text, with that text's number."""
+    words = _plain_words(texts)
+    terms = np.concatenate([words.hashes(), *(words.stem_hashes(size)[words.sizes >= size] for size in _STEM_BYTES)])
+    owner = np.concatenate([words.owner, *(words.owner[words.sizes >= size] for size in _STEM_BYTES)])
+    once = np.unique(mix(terms, owner.view(np.uint64)), return_index=True)[1]
+    return terms[once], owner[once]
+
+
 def _lexicon(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
     """Weigh terms by the clean and toxic texts that hold them, against the ``totals`` of both."""
     expected = counts.sum(axis=1, keepdims=True) * (totals + 0.5) / (totals.sum() + 1)
