@@ -65,7 +65,8 @@ def test_next_to_nothing_to_learn_from(spark, rows, expected):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, data_dir):
-    found = queries.language_predictions(spark, data_dir).join(queries.read_table(spark, data_dir, "documents"), "doc_id")
+    docs = queries.read_table(spark, data_dir, "documents")
+    found = queries.language_predictions(spark, data_dir).join(docs, "doc_id")
     rows = rows_of(found.dropna().select("doc_id", "held_out", "lang_pred", "lang"))
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, held_out, *_ in rows)
     assert np.mean([predicted == lang for _, held_out, predicted, lang in rows if held_out]) > 0.97

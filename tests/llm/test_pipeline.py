@@ -36,7 +36,8 @@ def test_each_stage_acts_on_its_cases_and_keeps_clean_documents(spark, folder):
         before, docs = docs, store(stage(spark, docs, folder)).df
         gone = Counter(rows_of(before.select("doc_id", "text"))) - Counter(rows_of(docs.select("doc_id", "text")))
         assert gone == Counter(cases)
-    assert rows_of(docs.where(docs.text.contains(REDACTED)).selectExpr("doc_id", "n_chars = length(text)")) == [(500, True)]
+    redacted = docs.where(docs.text.contains(REDACTED))
+    assert rows_of(redacted.selectExpr("doc_id", "n_chars = length(text)")) == [(500, True)]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert set(rows_of(packed.select("doc_id"))) == {(doc_id,) for doc_id, _ in [*CLEAN, WITH_SECRET]}
 

@@ -94,7 +94,8 @@ def test_the_tagger_adds_secrets_that_no_pattern_matches(scanner):
 def test_the_tagger_leaves_harmless_text_alone(scanner):
     texts = [prose(seed, 300) for seed in range(500, 700)]
     texts += ["Call +1 (555) 555-0100 or jo.81@mail7.example.com, host 10.20.30.40.", "The password is required."]
-    texts += ["See https://docs.example.com/en/7817.html for getUserAccountName2 in version 3.11.4.", "token = [SECRET]"]
+    texts += ["See https://docs.example.com/en/7817.html for getUserAccountName2 in version 3.11.4."]
+    texts += [f"token = {REDACTED}"]
     assert not any(scanner.scan([text.encode() for text in texts]))
 
 

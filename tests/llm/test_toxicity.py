@@ -68,7 +68,8 @@ def test_odd_documents_are_clean(spark, model):
 
 @pytest.mark.parametrize(("rows", "labels", "score"), [([], [], 0), ([(1, "a")], [], 0), ([(1, None)], [(1, 1)], 1)])
 def test_next_to_nothing_to_learn_from(spark, rows, labels, score):
-    assert fit_toxicity(documents(spark, rows), table(spark, labels, LABELS)).probabilities([b"any"]).tolist() == [score]
+    model = fit_toxicity(documents(spark, rows), table(spark, labels, LABELS))
+    assert model.probabilities([b"any"]).tolist() == [score]
 
 
 def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, tmp_path):

@@ -111,4 +111,5 @@ def test_no_pages(spark, tmp_path):
 
 
 def test_the_query_matches_brute_force(spark, data_dir):
-    assert_rows(queries.warc_capture_index(spark, data_dir).select(SUMMARY), brute_force(duck(data_dir, "FROM pages")[1]))
+    expected = brute_force(duck(data_dir, "FROM pages")[1])
+    assert_rows(queries.warc_capture_index(spark, data_dir).select(SUMMARY), expected)

@@ -65,7 +65,8 @@ def capture_histories(records: DataFrame, range_rows: int = 200_000) -> DataFram
             yield pa.record_batch({"range": ranges, "run": pa.ListArray.from_arrays(offsets_of(sizes), run)})
 
     slices = runs.mapInArrow(cut, f"range long, {runs.schema.toDDL()}")
-    schema = f"{runs.select(F.inline('run')).drop('sort_key').schema.toDDL()}, range long, position long, capture_no long"
+    columns = runs.select(F.inline("run")).drop("sort_key").schema.toDDL()
+    schema = f"{columns}, range long, position long, capture_no long"
     ranges = slices.repartition(len(splitters.value) + 1, "range").groupBy("range")
     merged = store(ranges.applyInArrow(_merge_range, schema)).df
     return _numbered_across_ranges(merged)

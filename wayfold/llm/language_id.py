@@ -84,7 +84,8 @@ class LanguageModel(NamedTuple):
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
             return undetermined
-        return F.when(_has_letter(text), text_udf(self._best, "lang string, score double", text)).otherwise(undetermined)
+        best = text_udf(self._best, "lang string, score double", text)
+        return F.when(_has_letter(text), best).otherwise(undetermined)
 
     def _best(self, texts: list[bytes]) -> list[tuple[str, float]]:
         windows, filled, counts = _windows(texts)

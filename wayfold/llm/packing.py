@@ -44,7 +44,8 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, evolution: Evolution = Evolu
     fits = F.col("length").between(1, max_tokens)
     length = F.when(fits, F.col("length").cast("int")).otherwise(F.raise_error(F.lit("a piece fits no sequence")))
     serial = F.monotonically_increasing_id().alias("serial")
-    rows = store(pieces.drop("sequence_id", "offset").select(serial, length.alias("length"), F.struct("*").alias("row")))
+    unplaced = pieces.drop("sequence_id", "offset")
+    rows = store(unplaced.select(serial, length.alias("length"), F.struct("*").alias("row")))
 
     n_shards = max(1, math.ceil(rows.rows / evolution.shard_pieces))
     shard = F.pmod(F.xxhash64("serial"), F.lit(n_shards)).alias("shard")

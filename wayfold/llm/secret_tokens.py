@@ -96,7 +96,8 @@ class Tokens:
         n_changes = np.bincount(np.searchsorted(starts, changes, "right") - 1, minlength=len(heads))
         classes = np.bitwise_or.reduceat(flags, heads)
         classes = np.where(classes & _NON_ASCII, _NON_ASCII, classes)
-        return 8 * classes + _SIZE_CLASS.take(ends - starts, mode="clip"), np.minimum(3, 7 * n_changes // (ends - starts))
+        sizes = ends - starts
+        return 8 * classes + _SIZE_CLASS.take(sizes, mode="clip"), np.minimum(3, 7 * n_changes // sizes)
 
     def _file_kinds(self) -> np.ndarray:
         """For each token, whether its text is rich in assignments, in brackets, in both or in neither."""
