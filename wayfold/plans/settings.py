@@ -1,8 +1,10 @@
 """The session settings that the library reads, and those it applies to its own jobs."""
 
 import math
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,8 @@ _DEFAULT_ROWS_PER_TASK = 8_000_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _MAX_TASKS = 200_000
 
+_turns: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
+
 # Split the join partition of a hot key even when the next operator then needs its own shuffle.
 SPLIT_HOT_KEYS = {
     "spark.sql.adaptive.enabled": "true",
@@ -77,3 +81,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def job_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """:func:`overridden` for one job of the library.
+
+    Threads that share a session, such as those of two streams, take turns. Otherwise one could run with the
+    other's settings, or restore them as if they were the caller's. Separate sessions do not wait.
+    """
+    with _turns.setdefault(spark, threading.RLock()), overridden(spark, settings):
+        yield

@@ -1,19 +1,21 @@
 """Plain Parquet tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wayfold.plans.settings import SPLIT_HOT_KEYS, overridden
+from wayfold.plans.settings import SPLIT_HOT_KEYS, job_settings
 
 
-def write_table(df: DataFrame, path: str, settings: Mapping[str, str] = SPLIT_HOT_KEYS) -> DataFrame:
+def write_table(
+    df: DataFrame, path: str, settings: Mapping[str, str] = SPLIT_HOT_KEYS, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and return a scan of it.
 
     Only text gets a dictionary. Sparse ids and lengths would fill one and then abandon it.
     """
     numbers = [name for name, kind in df.dtypes if kind in ("bigint", "double")]
     dictionaries = {f"parquet.enable.dictionary#{name}": False for name in numbers}
-    with overridden(df.sparkSession, settings):
-        df.write.options(**dictionaries).parquet(path)
+    with job_settings(df.sparkSession, settings):
+        df.write.options(**dictionaries).parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)

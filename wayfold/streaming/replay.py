@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wayfold.plans.settings import overridden, rows_per_task
+from wayfold.plans.settings import job_settings, rows_per_task
 
 
 def in_waves(table: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
@@ -32,6 +32,6 @@ def replay(
     partitions = max(spark.sparkContext.defaultParallelism, table.count() // rows_per_task(spark))
     for wave in in_waves(table, arrival, waves):
         wave.write.parquet(inbox, mode="append")
-        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        with job_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             query = start(spark.readStream.schema(table.schema).parquet(inbox))
         query.awaitTermination()

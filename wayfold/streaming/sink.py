@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wayfold.plans.scratch import scratch_path, temporary_tables
+from wayfold.plans.settings import job_settings
 
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_batches(
     stream: DataFrame,
@@ -24,6 +28,8 @@ def start_batches(
     The batch is written out once and handed over in the stream's own session. The handler can then read
     it many times without rerunning stateful operators, and with adaptive execution available.
     ``on_arrival`` is applied before that, while the rows are still in the order of their source.
+
+    State is kept in RocksDB, off the heap, unless the session names a store or the checkpoint already has one.
     """
     spark = stream.sparkSession
 
@@ -35,4 +41,5 @@ def start_batches(
             handle(spark.read.schema(batch.schema).parquet(path), batch_id)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(run).start()
+    with job_settings(spark, {STATE_STORE: spark.conf.get(STATE_STORE, ROCKS_DB)}):
+        return writer.trigger(**trigger).foreachBatch(run).start()
