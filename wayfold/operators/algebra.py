@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.lengths import add_or_fail
 from wayfold.operators.edges import min_edges
+from wayfold.plans.joins import split_join
 from wayfold.plans.scratch import save
 from wayfold.schema import EDGE_COLUMNS, PAIR
 
@@ -16,6 +17,7 @@ def concatenate_paths(first: DataFrame, second: DataFrame, by: Sequence[str] = (
     """One row per path of ``first`` and path of ``second`` that meet at ``via_vertex``, unreduced.
 
     If ``first`` has ``hops`` the result has too; rows of ``second`` without it count as one edge.
+    Both tables are read twice, first to find the vertices whose results must be spread over several tasks.
     """
     second_hops = F.col("hops") if "hops" in second.columns else F.lit(1)
     onward = second.select(
@@ -28,7 +30,7 @@ def concatenate_paths(first: DataFrame, second: DataFrame, by: Sequence[str] = (
     totals = [add_or_fail("length", "onward_length").alias("length")]
     if "hops" in first.columns:
         totals.append((F.col("hops") + F.col("onward_hops")).alias("hops"))
-    met = first.withColumnRenamed("edge_2", "via_vertex").join(onward, [*by, "via_vertex"])
+    met = split_join(first.withColumnRenamed("edge_2", "via_vertex"), onward, [*by, "via_vertex"])
     return met.select(*by, "edge_1", "via_vertex", "edge_2", *totals)
 
 

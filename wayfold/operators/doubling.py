@@ -19,12 +19,13 @@ from wayfold.plans import rules
 from wayfold.plans.joins import split_join
 from wayfold.plans.scratch import save
 from wayfold.plans.search import count_searches, refuse_overflow, split_finished
-from wayfold.plans.settings import sized_for
+from wayfold.plans.settings import broadcast_limit, rows_per_task, sized_for
 
 _log = logging.getLogger(__name__)
 
 # A guess at the candidates per known path, used only to choose the number of tasks.
 _GROWTH = 4
+_HASHED_KEY_BYTES = 16
 
 
 def apsp_doubling(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,10 +40,10 @@ def apsp_doubling(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = [*by, "source"]
     stats = {"full": F.count_if("fresh"), "too_long": F.count_if(F.isnull("length")), **count_searches(keys)}
     growing, finished = first_steps(arcs.df), []
-    saved, disposable, hops, too_long, large = arcs, arcs, 1, 0, False
+    saved, disposable, hops, too_long, n_known = arcs, arcs, 1, 0, 0
     while True:
-        large = large or not saved.fits_broadcast
-        doubled = _double(growing, union_paths(growing, *finished), by, large)
+        n_known += saved.rows
+        doubled = _double(growing, union_paths(growing, *finished), by, saved.stats.get("full", saved.rows), n_known)
         saved = save(doubled, sized_for(edges.sparkSession, _GROWTH * saved.rows), **stats)
         hops, too_long = 2 * hops, too_long + saved.stats["too_long"]
         _log.info("up to %d edges: %d paths, %d full", hops, saved.rows, saved.stats["full"])
@@ -60,15 +61,20 @@ def apsp_doubling(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return labels_as_paths(paths)
 
 
-def _double(growing: DataFrame, known: DataFrame, by: Sequence[str], large: bool) -> DataFrame:
+def _double(growing: DataFrame, known: DataFrame, by: Sequence[str], n_full: int, n_known: int) -> DataFrame:
     """One step. ``fresh`` marks the full paths: two full halves that beat every other candidate.
 
-    On ``large`` tables it pays to count the rows at each middle vertex first, and to salt the hot ones.
+    If the full paths are few, only the second halves that start where one ends are shuffled. Middle vertices
+    are counted and salted unless even all ``n_full`` times ``n_known`` pairs would suit one task.
     """
+    spark, middle = growing.sparkSession, [*by, "middle"]
     first = growing.where("fresh").select(*by, "source", F.col("vertex").alias("middle"), "length")
     second = known.withColumnsRenamed({"source": "middle", "length": "weight"})
-    middle = [*by, "middle"]
-    joined = split_join(first, second, middle) if large else first.join(second, middle)
+    if _GROWTH * n_full <= n_known and _HASHED_KEY_BYTES * n_full <= broadcast_limit(spark):
+        reached = F.broadcast(first.select(F.xxhash64(*middle).alias("reached")))
+        second = second.join(reached, F.xxhash64(*middle) == F.col("reached"), "semi")
+    may_be_hot = n_full * n_known > rows_per_task(spark)
+    joined = split_join(first, second, middle) if may_be_hot else first.join(second, middle)
     longer = joined.withColumn("length", rules.longer()).select(growing.columns)
     candidates = growing.withColumn("fresh", F.lit(False)).union(longer)
     pair = [F.col(name) for name in (*by, "source", "vertex")]

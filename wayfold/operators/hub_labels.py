@@ -21,6 +21,7 @@ from wayfold.functions.lengths import least_sum
 from wayfold.operators.arcs import best_connected, degrees, in_both_directions, prepare_arcs, standing_starts
 from wayfold.operators.sweeps import Lanes
 from wayfold.plans import rules
+from wayfold.plans.joins import split_join
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Search
 from wayfold.schema import PAIR
@@ -113,9 +114,11 @@ def _without_covered(labels: Saved) -> DataFrame:
         "NOT backward AS backward", "vertex AS source", "source AS better", "length AS to_better"
     )
     from_better = labels.lookup().selectExpr("backward", "source AS better", "vertex", "length AS from_better")
+    # A well-ranked hub is on very many lists, so the join on it is salted unless its other side is broadcast.
+    hub = ["source", "backward"]
+    onward = labels.df.join(to_better, hub) if labels.fits_broadcast else split_join(labels.df, to_better, hub)
     covered = (
-        labels.df.join(to_better, ["source", "backward"])
-        .where("to_better <= length")
+        onward.where("to_better <= length")
         .join(from_better, ["vertex", "better", "backward"])
         .where("try_add(to_better, from_better) <= length")
     )

@@ -24,12 +24,13 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     Adaptive execution judges a partition by its input, and so misses a key that is moderate on both
     sides but multiplies. Here the rows of each key are counted first.
     """
-    counts = left.groupBy(*keys).count().toDF(*keys, "n_left").join(right.groupBy(*keys).count(), list(keys))
-    cells = F.ceil(F.col("n_left").cast("double") * F.col("count") / rows_per_task(left.sparkSession))
-    balanced = F.ceil(F.sqrt(F.col("n_left") / F.col("count") * cells))
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+    cells = F.ceil(F.col("n_left").cast("double") * F.col("n_right") / rows_per_task(left.sparkSession))
+    balanced = F.ceil(F.sqrt(F.col("n_left") / F.col("n_right") * cells))
     left_parts = F.least(cells, balanced)
     grid = [left_parts.alias("left_parts"), F.ceil(cells / left_parts).alias("right_parts")]
-    hot = save(counts.where(cells > 1).select(*keys, *grid))
+    hot = _save_grids(counts.where(cells > 1).select(*keys, *grid))
     if not hot.rows:
         return left.join(right, list(keys))
     cold = _without(left, hot, keys).join(_without(right, hot, keys), list(keys))
@@ -58,7 +59,7 @@ class PartitionedSide:
     def join(self, left: DataFrame) -> DataFrame:
         counts = left.groupBy(self._keys).agg(self._parts.alias("left_parts"))
         grids = counts.join(self._heavy.lookup(), self._keys, "left").fillna({"right_parts": 1})
-        hot = save(grids.where("left_parts > 1 OR right_parts > 1"))
+        hot = _save_grids(grids.where("left_parts > 1 OR right_parts > 1"))
         if not hot.rows:
             return left.join(self._light, self._keys)
         cold = _without(left, hot, self._keys).join(self._light, self._keys)
@@ -68,6 +69,10 @@ class PartitionedSide:
         self._light.unpersist()
 
 
+def _save_grids(grids: DataFrame) -> Saved:
+    return save(grids, cells=F.sum(F.col("left_parts") * F.col("right_parts")))
+
+
 def _without(df: DataFrame, hot: Saved, keys: Sequence[str]) -> DataFrame:
     return df.join(hot.lookup(), list(keys), "anti") if hot.rows else df
 
@@ -76,14 +81,17 @@ def _join_on_grid(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: S
     """Join the keys in ``hot``, each over ``left_parts`` times ``right_parts`` tasks.
 
     A row is salted into one part of its own side and copied to every part of the other, so that any
-    two rows meet exactly once. The salt is a hash of the row, so a retried task repeats it.
+    two rows meet exactly once. The salt is a hash of the row, so a retried task repeats it. The tasks are
+    counted here, because adaptive execution would merge cells whose input is small.
     """
+    spark, cell = left.sparkSession, ["left_part", "right_part"]
+    tasks = tasks_for(spark, hot.stats["cells"] * rows_per_task(spark))
 
     def spread(df: DataFrame, own: str, other: str) -> DataFrame:
         salt = F.pmod(F.xxhash64(*df.columns), F.col(f"{own}_parts")).alias(f"{own}_part")
-        return df.join(hot.lookup(), list(keys)).select(*df.columns, salt, _every_part(other))
+        copies = df.join(hot.lookup(), list(keys)).select(*df.columns, salt, _every_part(other))
+        return copies.repartition(tasks, *keys, *cell)
 
-    cell = ["left_part", "right_part"]
     return spread(left, "left", "right").join(spread(right, "right", "left"), [*keys, *cell]).drop(*cell)
 
 

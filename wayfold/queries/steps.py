@@ -81,7 +81,10 @@ TWO_EDGE_PATHS_SQL = sql.statement(sql.SIGNED_EDGES, _TWO_EDGES, "SELECT * FROM
 
 def merge_best_with_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct edges merged with two-edge candidates, by length and then by fewer edges."""
-    direct = with_hops(spark, data_dir)
+    return _up_to_two_edges(save(with_hops(spark, data_dir)).df)
+
+
+def _up_to_two_edges(direct: DataFrame) -> DataFrame:
     return algebra.merge_best_with_hops(direct, algebra.extend_paths(direct, direct))
 
 
@@ -95,7 +98,8 @@ EXTENDED_PATHS_SQL = sql.statement(
 
 def extend_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every best path of up to two edges with one more edge appended."""
-    return algebra.extend_paths(merge_best_with_hops(spark, data_dir), min_edges(spark, data_dir))
+    direct = save(with_hops(spark, data_dir)).df
+    return algebra.extend_paths(save(_up_to_two_edges(direct)).df, direct)
 
 
 SQUARED_PATHS_SQL = sql.statement(
@@ -108,7 +112,7 @@ SQUARED_PATHS_SQL = sql.statement(
 
 def square_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two best paths of up to two edges that meet, concatenated."""
-    direct = min_edges(spark, data_dir)
+    direct = save(min_edges(spark, data_dir)).df
     return algebra.square_paths(save(algebra.relax(direct, direct)).df)
 
 
@@ -129,7 +133,7 @@ def join_through_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _after_and_before_third_edge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    direct = min_edges(spark, data_dir)
+    direct = save(min_edges(spark, data_dir)).df
     before = save(algebra.relax(direct, direct)).df
     return algebra.relax(before, direct), before
 
