@@ -11,6 +11,7 @@ Steps are run in one of two shapes, chosen by the measured size of the arcs.
 *Arcs too large to broadcast.* The arcs are partitioned once. Each step shuffles the fresh labels to
 them, with hot vertices salted, aggregates by search and vertex, and is saved. No task ever holds a
 whole search, and partial aggregation thins the candidates for a hot label before they are shuffled.
+Once the frontier is small, steps write only the labels that they touch, and leave the others in place.
 
 *Arcs that fit a broadcast.* A search then has at most as many vertices as there are arcs, so labels
 can safely be partitioned by search. The join and the aggregate both keep that partitioning, and
@@ -25,7 +26,7 @@ import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -36,7 +37,7 @@ from wayfold.errors import LengthOverflowError
 from wayfold.functions.lengths import OVERFLOW_MESSAGE
 from wayfold.plans.joins import PartitionedSide
 from wayfold.plans.scratch import Saved, row_bytes, save
-from wayfold.plans.settings import REPEATED_STEPS, SPLIT_HOT_KEYS, broadcast_limit, fixed_plan, sized_for
+from wayfold.plans.settings import REPEATED_STEPS, SPLIT_HOT_KEYS, broadcast_limit, fixed_plan, rows_per_task, sized_for
 
 _log = logging.getLogger(__name__)
 
@@ -46,6 +47,12 @@ _MIN_ROWS_PER_TASK = 1_000
 _MIN_ROWS_PER_SHUFFLING_TASK = 10_000
 _MAX_ROWS_PER_TASK = 500_000
 
+# When the shuffled shape writes only touched labels: the share of the labels that may be fresh at first, the share
+# that may be touched before all are written again, and the share of a task's rows below which nothing is gained.
+_SPARSE_FRESH = 1 / 16
+_SPARSE_TOUCHED = 1 / 4
+_SPARSE_FROM = 1 / 256
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -212,10 +219,10 @@ class _ShuffledSteps(_Steps):
     def advance(self, labels: DataFrame, last: Saved | None, steps_left: float) -> Saved:
         source = last or self._save(labels, self.search.arcs.rows)
         labels = labels if last else source.df
-        crossing = self._with_arcs(labels.where("fresh"), source).where(self.admit)
-        moved = crossing.withColumns(self.moves).select(self.columns)
-        merged = self.finish_step(labels.withColumn("fresh", F.lit(False)).unionByName(moved))
-        saved = self._save(merged.select(self.columns), source.rows + self.search.arcs.rows)
+        if self._is_sparse(source) and steps_left > 1:
+            saved = self._sparse_steps(labels, source, self._taken + steps_left)
+        else:
+            saved = self._save(self._merged(labels, self._moved(labels, source)), source.rows + self.search.arcs.rows)
         if not last:
             source.discard()
         return saved
@@ -227,6 +234,44 @@ class _ShuffledSteps(_Steps):
         if self._partitioned:
             self._partitioned.release()
 
+    def _is_sparse(self, source: Saved) -> bool:
+        """A trace is taken over all labels, so it needs full steps."""
+        large = source.rows >= _SPARSE_FROM * rows_per_task(self.spark)
+        return large and source.stats["fresh"] <= _SPARSE_FRESH * source.rows and not self.search.trace
+
+    def _sparse_steps(self, labels: DataFrame, source: Saved, last_step: float) -> Saved:
+        """Take steps that merge and write only the ``touched`` labels, and lay those over the others at the end.
+
+        Labels are picked by the hash of their cell. A collision only touches a label needlessly.
+        """
+        cell = F.xxhash64(*self._cell)
+
+        def by_cells(rows: DataFrame, table: Saved, how: str) -> DataFrame:
+            cells = table.derive(table.df.select(cell.alias("cell_hash"))).lookup()
+            return rows.join(cells, cell == F.col("cell_hash"), how)
+
+        frontier = replace(source, df=labels.where("fresh"), size=source.stats["fresh_bytes"])
+        touched = self._save(by_cells(labels, frontier, "semi"), source.stats["fresh"])
+        while True:
+            moved = save(self._moved(touched.df, touched))
+            reached = by_cells(by_cells(labels, moved, "semi"), touched, "anti")
+            merged = self._merged(touched.df.unionByName(reached), moved.df)
+            before, touched = touched, self._save(merged, touched.rows + moved.rows)
+            before.discard()
+            moved.discard()
+            if not touched.stats["fresh"] or self._taken >= last_step or touched.rows > _SPARSE_TOUCHED * source.rows:
+                break
+        whole = self._save(by_cells(labels, touched, "anti").unionByName(touched.df), source.rows)
+        touched.discard()
+        return whole
+
+    def _moved(self, labels: DataFrame, source: Saved) -> DataFrame:
+        crossing = self._with_arcs(labels.where("fresh"), source).where(self.admit)
+        return crossing.withColumns(self.moves).select(self.columns)
+
+    def _merged(self, labels: DataFrame, moved: DataFrame) -> DataFrame:
+        return self.finish_step(labels.withColumn("fresh", F.lit(False)).unionByName(moved)).select(self.columns)
+
     def _with_arcs(self, frontier: DataFrame, source: Saved) -> DataFrame:
         on = [*self.search.match, "tail"]
         frontier = frontier.withColumn("tail", F.col("vertex"))
