@@ -246,3 +246,17 @@ def distances_as_of(edges, changes, journeys):
             if length is None:
                 del graph[u][v]
         yield name, dijkstra(graph, source, zero_to_self=False).get(target)
+
+
+def is_spanner(kept, edges, stretch):
+    graph, required = adjacency(kept), {(u, v, length) for u, v, length in cheapest(edges) if u != v}
+    left_out = required - set(kept)
+    return set(kept) <= required and all(v in dijkstra(graph, u, limit=stretch * length) for u, v, length in left_out)
+
+
+def is_route(route, source, target, length, lengths):
+    """Whether ``route`` leads from source to target over edges of that total length, with no vertex twice."""
+    if route is None or length is None:
+        return route is length
+    simple = (route[0], route[-1], len(set(route))) == (source, target, len(route))
+    return simple and sum(lengths[leg] for leg in zip(route, route[1:])) == length

@@ -1,5 +1,6 @@
 """Components, negative cycles, chain contraction and spanners on small awkward graphs."""
 
+import random
 from itertools import pairwise
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import assert_rows, edge_table, random_edges, rows_of
 from wayfold.operators import chains, components, signed, spanner
+from wayfold.schema import INTEGER_EDGES
 
 SPARSE = [*random_edges(seed=1, n_vertices=60, n_edges=75), (7, 7, 1)]
 SIGNED = [edge for seed in range(12) for edge in random_edges(seed, 7, 11, lengths=range(-2, 6))]
@@ -49,23 +51,38 @@ def test_chains_rings_and_lassos_contract(spark):
     assert_rows(chains.contract_chains(edge_table(spark, rows)), brute_force.contracted_chains(rows))
 
 
-def test_a_spanner_split_by_components_is_still_the_greedy_one(spark):
-    rows = [edge for seed in range(4) for edge in random_edges(seed, 10, 60)] + path(1, 2, 3, 1, length=2**62)
-    thinned = spanner.graph_spanner(edge_table(spark, rows), block_vertices=10)
-    assert_rows(thinned, brute_force.greedy_spanner(rows, 3))
+def ring(size, length_of):
+    """Vertices with random ids, each linked to those 1 to 4 places away on both sides."""
+    ids = random.Random(size).sample(range(2**40), size)
+    return [(ids[at], ids[(at + step) % size], length_of(step)) for at in range(size) for step in range(-4, 5) if step]
 
 
-def test_the_stretch_holds_when_a_component_is_split(spark):
-    rows = random_edges(seed=5, n_vertices=40, n_edges=1500, lengths=range(1, 9))
-    kept = rows_of(spanner.graph_spanner(edge_table(spark, rows), block_vertices=30))
-    graph, cheapest = brute_force.adjacency(kept), brute_force.cheapest(rows)
-    assert set(kept) <= set(cheapest) and len(kept) < len(cheapest) / 2
-    assert all(v in brute_force.dijkstra(graph, u, limit=3 * length) for u, v, length in cheapest)
+def test_spanners_of_large_and_of_tied_graphs_are_nearly_as_thin_as_greedy_ones(spark):
+    graphs = {
+        "large ring": ring(6000, abs),
+        "large ring of ties": ring(3000, lambda _: 1),
+        "dense with ties": random_edges(seed=5, n_vertices=46, n_edges=2500, lengths=range(1, 4)),
+        "dense with one length": random_edges(seed=6, n_vertices=60, n_edges=2500, lengths=[7]),
+        "zero lengths": random_edges(seed=7, n_vertices=10, n_edges=60),
+        "huge lengths": path(1, 2, 3, 1, length=2**62),
+    }
+    rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
+    thinned = rows_of(spanner.graph_spanner(edge_table(spark, rows, f"name string, {INTEGER_EDGES}"), by=["name"]))
+    for name, edges in graphs.items():
+        kept = [row[1:] for row in thinned if row[0] == name]
+        assert brute_force.is_spanner(kept, edges, 3)
+        assert len(kept) <= 1.5 * len(list(brute_force.greedy_spanner(edges, 3)))
 
 
 @pytest.mark.parametrize(
     "operator",
-    [components.weak_components, components.strong_components, signed.reweight_edges, chains.contract_chains],
+    [
+        components.weak_components,
+        components.strong_components,
+        signed.reweight_edges,
+        chains.contract_chains,
+        spanner.graph_spanner,
+    ],
 )
 def test_no_edges_give_no_rows(spark, operator):
     assert operator(edge_table(spark, [])).isEmpty()

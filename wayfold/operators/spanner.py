@@ -1,80 +1,92 @@
-"""Thinning graphs with the greedy spanner (Althöfer et al., 1993).
+"""Thinning graphs by a batched form of the greedy spanner (Althöfer et al., 1993).
 
-Edges are taken by rising length, and one is kept only if the edges kept so far offer no walk within
-``stretch`` times its length. Each decision depends on all before it, which joins cannot express, so it
-runs in NumPy on blocks of bounded size. The union of the spanners of any blocks is a spanner of the
-whole, so the stretch holds at every size. Only the thinness suffers when a component has to be split.
+The greedy spanner takes edges by rising length and keeps one only if the edges kept so far offer no walk
+within ``stretch`` times its length. Here each step keeps a whole batch, and one budgeted search over the
+kept edges then drops every edge that has such a walk. An edge is dropped for no other reason, so the
+stretch always holds.
+
+Edges of one batch cannot displace each other. So that few of them would have, a batch holds only the next
+edges out of or into each vertex, the shortest and least contested first, and adds at most a quarter to
+what its graph has kept. The number of steps is logarithmic in the final degrees.
 """
 
+import itertools
+import logging
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfold.operators.algebra import union_paths
 from wayfold.operators.arcs import arcs_as_edges, prepare_arcs
-from wayfold.operators.components import weak_components
+from wayfold.operators.budgets import paths_within
 from wayfold.operators.edges import vertices, without_loops
-from wayfold.plans.numbering import with_row_numbers
-from wayfold.plans.scratch import save
-from wayfold.schema import PAIR
-
-
-def graph_spanner(edges: DataFrame, stretch: int = 3, by: Sequence[str] = (), block_vertices: int = 2048) -> DataFrame:
-    """A subset of the edges under which no distance grows more than ``stretch`` times. Loops are dropped.
-
-    No task holds more than ``block_vertices`` vertices.
-    """
-    edges = without_loops(arcs_as_edges(prepare_arcs(edges, by).df))
-
-    def greedy(block: pa.Table) -> pa.Table:
-        block = block.drop_columns("block").sort_by([(name, "ascending") for name in ("length", "edge_1", "edge_2")])
-        both_ends = np.concatenate([block["edge_1"].to_numpy(), block["edge_2"].to_numpy()])
-        ids, positions = np.unique(both_ends, return_inverse=True)
-        lengths = block["length"].to_pylist()
-        far = 2 * stretch * lengths[-1] + 1
-        distance = np.full((len(ids), len(ids)), far, dtype=None if 3 * far < 2**63 else object)
-        np.fill_diagonal(distance, 0)
-        kept = []
-        for tail, head, length in zip(*positions.reshape(2, -1), lengths):
-            kept.append(bool(distance[tail, head] > stretch * length))
-            if kept[-1]:
-                rows = np.flatnonzero(distance[:, tail] + length < distance[:, head])
-                through = np.add.outer(distance[rows, tail] + length, distance[head])
-                distance[rows] = np.minimum(distance[rows], through)
-        return block.filter(kept)
-
-    return _with_blocks(edges, by, block_vertices).groupBy(*by, "block").applyInArrow(greedy, edges.schema)
-
-
-def _with_blocks(edges: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
-    """Add ``block``: one per graph if the graph is within the limit, else as :func:`_split` decides."""
-    graph = F.xxhash64(F.lit(0), *by).alias("graph")
-    large = save(vertices(edges, by).groupBy(graph).count().where(F.col("count") > limit))
-    blocks = edges.withColumn("block", F.lit([0, 0]).cast("array<long>"))
-    if not large.rows:
-        return blocks
-    is_large = F.xxhash64(F.lit(0), *by) == F.col("graph")
-    split = _split(save(edges.join(large.lookup(), is_large, "semi")).df, by, limit)
-    return blocks.join(large.lookup(), is_large, "anti").unionByName(split)
-
-
-def _split(edges: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
-    """One block per weak component, or per pair of vertex groups of a component that is too large.
-
-    All edges between two groups stay together, and with them the detours that alternate between the two.
-    """
-    ids = save(vertices(edges, by).withColumn("id", F.monotonically_increasing_id())).df
-    numbered = edges
-    for end in PAIR:
-        numbered = numbered.join(ids.withColumnsRenamed({"vertex": end, "id": f"{end}_id"}), [*by, end])
-    numbered = save(numbered).df
-    members = weak_components(numbered.selectExpr("edge_1_id AS edge_1", "edge_2_id AS edge_2", "length"))
-    members = with_row_numbers(members, ["component", "vertex"], "position")
-    piece = -1 - F.expr(f"position DIV {limit // 2}")
-    group = F.when(F.col("component_size") <= limit, F.col("component")).otherwise(piece)
-    groups = save(members.select("vertex", group.alias("group"))).df
-    for end in PAIR:
-        numbered = numbered.join(groups.toDF(f"{end}_id", f"{end}_group"), f"{end}_id")
-    return numbered.select(*edges.columns, F.sort_array(F.array("edge_1_group", "edge_2_group")).alias("block"))
+from wayfold.plans.scratch import measure, save
+from wayfold.schema import EDGE_COLUMNS, LONG_MAX, PAIR
+
+_log = logging.getLogger(__name__)
+
+_GROWTH = 0.25
+_BANDS_PER_DOUBLING = 4
+# Places in a vertex's queue are told apart up to here. Spark applies such a limit before it shuffles.
+_COUNTED_PLACES = 256
+
+
+def graph_spanner(edges: DataFrame, stretch: int = 3, by: Sequence[str] = ()) -> DataFrame:
+    """A subset of the edges under which no distance grows more than ``stretch`` times. Loops are dropped."""
+    undecided = save(_numbered(without_loops(arcs_as_edges(prepare_arcs(edges, by).df)), by))
+    # The first edge out of or into a vertex has no detour over earlier edges, so the first batch is safe.
+    batches = [save(_next_in_line(undecided.df, 1).drop("contest")).df]
+    for step in itertools.count(1):
+        kept, before = union_paths(*batches), undecided
+        undecided = save(_without_detour(before.df.join(batches[-1], ["tail", "head"], "anti"), kept, stretch))
+        before.discard()
+        _log.info("step %d: %d edges undecided", step, undecided.rows)
+        if not undecided.rows:
+            return kept.select(*by, *EDGE_COLUMNS)
+        proposed = save(_next_in_line(undecided.df, math.ceil(_GROWTH * (1 + _GROWTH) ** step))).df
+        batches.append(save(_within_quota(proposed, kept)).df)
+
+
+def _numbered(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``tail`` and ``head``, vertex numbers that no two graphs share, and ``graph_hash``."""
+    ids = save(vertices(edges, by).withColumn("id", F.monotonically_increasing_id())).lookup()
+    for end, number in zip(PAIR, ("tail", "head")):
+        edges = edges.join(ids.withColumnsRenamed({"vertex": end, "id": number}), [*by, end])
+    return edges.withColumn("graph_hash", F.xxhash64(F.lit(0), *by))
+
+
+def _next_in_line(undecided: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` edges out of and into each vertex. ``contest`` is the later of an edge's two places."""
+
+    def queue(end: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(end).orderBy("length", *PAIR))
+        return undecided.withColumn("place", place).where(F.col("place") <= max(count, _COUNTED_PLACES))
+
+    contest = F.when(F.count("*") == 2, F.least(F.max("place"), F.lit(_COUNTED_PLACES))).otherwise(_COUNTED_PLACES)
+    both = queue("tail").union(queue("head")).groupBy(undecided.columns)
+    placed = both.agg(F.min("place").alias("place"), contest.alias("contest"))
+    return placed.where(F.col("place") <= count).drop("place")
+
+
+def _within_quota(proposed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The best proposals of each graph, found from a histogram so that no task has to rank a whole graph."""
+    band = F.ceil(_BANDS_PER_DOUBLING * F.log2(F.greatest("length", F.lit(1e-300))))
+    drawn = proposed.withColumns({"band": band, "draw": F.pmod(F.xxhash64(*PAIR), F.lit(2**30)) / 2**30})
+    cell = ["graph_hash", "band", "contest"]
+    cells = drawn.groupBy(cell).agg(F.count("*").alias("size"), F.min("draw").alias("least_draw"))
+    quotas = kept.groupBy("graph_hash").agg((_GROWTH * F.count("*")).alias("quota"))
+    ahead = F.sum("size").over(Window.partitionBy("graph_hash").orderBy("band", "contest")) - F.col("size")
+    shares = cells.join(quotas, "graph_hash").withColumn("share", (F.col("quota") - ahead) / F.col("size"))
+    chosen = drawn.join(shares.where("share > 0"), cell).where("draw < share OR draw = least_draw")
+    return chosen.select(kept.columns)
+
+
+def _without_detour(undecided: DataFrame, kept: DataFrame, stretch: int) -> DataFrame:
+    allowed = F.coalesce(F.try_multiply("length", F.lit(stretch)), F.lit(LONG_MAX))
+    budgets = undecided.groupBy(F.col("tail").alias("source")).agg(F.max(allowed).alias("budget"))
+    walks = paths_within(measure(kept.selectExpr("tail", "head", "length AS weight")), budgets)
+    detours = walks.selectExpr("edge_1 AS tail", "edge_2 AS head", "length AS detour")
+    both = undecided.join(detours, ["tail", "head"], "left")
+    return both.where(F.isnull("detour") | (F.col("detour") > allowed)).drop("detour")
