@@ -7,7 +7,7 @@ therefore changes nothing, which is what makes it safe to rerun a failed job or
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.operators.incremental import refreshed_paths, shortened_paths
+from wayfold.operators.incremental import affected_sources, refreshed_paths, shortened_paths
 from wayfold.operators.shortest import shortest_paths
 from wayfold.operators.updates import (
     STATE_SCHEMA,
@@ -72,7 +72,7 @@ class DistanceStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.edges = EdgeStore(spark, path)
-        self.distances = length_table(spark, f"{path}/distances")
+        self.distances = KeyedTable(spark, f"{path}/distances", INTEGER_EDGES, PAIR, bucketed=True)
 
     def build(self, edges: DataFrame, strategy: str = "linear") -> None:
         """Store ``edges`` and solve them from scratch."""
@@ -85,7 +85,8 @@ class DistanceStore:
         with temporary_tables(self.spark):
             states = self.edges.states.read()
             cheaper = save(winning_offers(states, added)).df
-            count = self.distances.merge(shortened_paths(self.distances.read(), live_edges(states), cheaper))
+            at_stake = self._distances_at_stake(states, cheaper)
+            count = self.distances.merge(shortened_paths(at_stake, live_edges(states), cheaper))
             self.edges.states.merge(look_up(cheaper, states.drop("length"), PAIR))
         return count
 
@@ -95,7 +96,14 @@ class DistanceStore:
         with temporary_tables(self.spark):
             states = self.edges.states.read()
             changes = save(newer_states(states, updates)).df
-            differences = refreshed_paths(self.distances.read(), live_edges(with_states(states, changes)), changes)
+            at_stake = self._distances_at_stake(states, changes)
+            differences = refreshed_paths(at_stake, live_edges(with_states(states, changes)), changes)
             count = self.distances.merge(differences.withColumnRenamed("actual_length", "length"), F.isnull("length"))
             self.edges.states.merge(changes)
         return count
+
+    def _distances_at_stake(self, states: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored rows that ``changes`` can affect, read once. A table of one bucket is not worth narrowing."""
+        if self.distances.n_buckets() == 1:
+            return self.distances.read()
+        return save(self.distances.read_for(affected_sources(live_edges(states), changes).lookup())).df

@@ -55,6 +55,15 @@ def refreshed_paths(distances: DataFrame, edges: DataFrame, changes: DataFrame)
     return diff_paths(after, before)
 
 
+def affected_sources(edges: DataFrame, changes: DataFrame) -> Saved:
+    """The vertices whose distances can depend on the changed pairs: those that reach one over the stored ``edges``.
+
+    The edges from before the change suffice, since a new path is an old one up to its first changed pair.
+    """
+    tails = changes.select(F.col("edge_1").alias("vertex"))
+    return measure(reachable_from(reversed_arcs(measure(edges_as_arcs(edges))), tails))
+
+
 def distance_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """:func:`diff_paths` of the distances of two edge tables, without computing either table whole.
 

@@ -1,11 +1,13 @@
 """A Parquet table that takes upserts and deletes by key, at the cost of the changed rows only."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayfold.plans.settings import rows_per_task, sized_for
 from wayfold.sources import filesystem
 from wayfold.sources.parquet import write_table
 from wayfold.sources.versions import Version, VersionedFolder
@@ -17,19 +19,35 @@ _FOLDED_CHANGES = "folded"
 # The snapshot is rewritten only once the changes amount to this share of it.
 _REWRITE_SHARE = 0.25
 
+_BUCKET = "key_bucket"
+_BUCKET_COUNT = "_BUCKETS_"
+_MAX_BUCKETS = 2**14
+
 
 class KeyedTable:
     """A snapshot followed by change sets, each published atomically.
 
     A reader lays the change sets over the snapshot. When there are more than ``max_change_sets`` they are
     folded into one, or into a new snapshot. A table that has never been written is empty.
+
+    A ``bucketed`` table's snapshot is partitioned by a hash of the first key, into parts of about one
+    task's rows, so that :meth:`read_for` can skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_change_sets: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_change_sets: int = 8,
+        bucketed: bool = False,
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
+        self.bucketed = bucketed
         self._folder = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
@@ -38,16 +56,32 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. The result goes on showing them until the second snapshot from now."""
         snapshot, change_sets = self._current_versions()
-        if not change_sets:
-            return self._read_snapshot(snapshot)
-        changes = self._read_changes(change_sets)
-        untouched = self._read_snapshot(snapshot).join(changes, self.keys, "anti").select(self.schema.names)
-        return untouched.union(changes.where("NOT deleted").select(self.schema.names))
+        return self._overlay(self._read_snapshot(snapshot), change_sets)
+
+    def n_buckets(self) -> int:
+        return self._count_buckets(self._current_versions()[0])
+
+    def read_for(self, values: DataFrame) -> DataFrame:
+        """The current rows whose first key is in the one column of ``values``. Only their buckets are scanned."""
+        snapshot, change_sets = self._current_versions()
+        wanted = values.toDF(self.keys[0]).select(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType))
+        buckets = None
+        if (count := self._count_buckets(snapshot)) > 1:
+            buckets = [bucket for (bucket,) in wanted.select(self._bucket(count)).distinct().collect()]
+        return self._overlay(self._read_snapshot(snapshot, buckets), change_sets).join(wanted, self.keys[0], "semi")
 
     def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows``, unique by key, as the whole table."""
+        """Publish ``rows``, unique by key, as the whole table. A bucketed table counts them first."""
         previous, _ = self._current_versions()
-        self._publish(_SNAPSHOT, rows.select(self._typed_columns()))
+        rows, path = rows.select(self._typed_columns()), self._folder.reserve(_SNAPSHOT)
+        count = min(_MAX_BUCKETS, math.ceil(rows.count() / rows_per_task(self.spark))) if self.bucketed else 1
+        if count > 1:
+            dealt = rows.withColumn(_BUCKET, self._bucket(count)).hint("rebalance", _BUCKET)
+            write_table(dealt, path, sized_for(self.spark, count * rows_per_task(self.spark)), [_BUCKET])
+            filesystem.touch(self.spark, f"{path}/{_BUCKET_COUNT}{count}")
+        else:
+            write_table(rows, path)
+        self._folder.publish(path)
         if previous:
             self._folder.discard(old for old in self._folder.versions() if old.number < previous.number)
 
@@ -71,7 +105,7 @@ class KeyedTable:
         written = Observation()
         path = self._folder.reserve(label)
         write_table(rows.observe(written, F.count("*").alias("rows")), path)
-        if written.get["rows"] or label == _SNAPSHOT:
+        if written.get["rows"]:
             self._folder.publish(path)
         else:
             filesystem.remove_own(self.spark, path)
@@ -88,8 +122,23 @@ class KeyedTable:
                 change_sets.append(version)
         return snapshot, change_sets
 
-    def _read_snapshot(self, snapshot: Version | None) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*([snapshot.path] if snapshot else []))
+    def _overlay(self, snapshot_rows: DataFrame, change_sets: list[Version]) -> DataFrame:
+        if not change_sets:
+            return snapshot_rows
+        changes = self._read_changes(change_sets)
+        untouched = snapshot_rows.join(changes, self.keys, "anti").select(self.schema.names)
+        return untouched.union(changes.where("NOT deleted").select(self.schema.names))
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(count))
+
+    def _count_buckets(self, snapshot: Version | None) -> int:
+        markers = filesystem.find(self.spark, snapshot.path, f"{_BUCKET_COUNT}*") if snapshot else []
+        return int(markers[0].rpartition("_")[2]) if markers else 1
+
+    def _read_snapshot(self, snapshot: Version | None, buckets: list[int] | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*([snapshot.path] if snapshot else []))
+        return (rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))).select(self.schema.names)
 
     def _read_changes(self, change_sets: list[Version]) -> DataFrame:
         """The last change of each key. Version folders are numbered, so later ones have greater paths."""
