@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_rows, edge_table, rows_of, table, vertex_table
+from wayfold import TargetMissedWarning
 from wayfold.learning.embedding import learn_embedding
 from wayfold.learning.trip_length import TripLengthModel, prediction_errors
 from wayfold.learning.zones import cluster_vertices
@@ -56,9 +57,18 @@ def test_zones_cover_only_what_every_usable_landmark_reaches(spark):
     assert zones.select("zone_id").distinct().count() == 2
 
 
+def test_zones_that_explain_too_little_come_with_a_warning(spark):
+    chain = edge_table(spark, [(vertex, vertex + 1, 1) for vertex in range(3)])
+    with pytest.warns(TargetMissedWarning, match="leave [24]0.0%"):
+        cluster_vertices(chain, vertex_table(spark, [0]), n_zones=2, target=0.1)
+
+
 def test_a_graph_smaller_than_its_vectors_is_embedded_closely(spark):
     ring = [(vertex, (vertex + 1) % 7, 10 * vertex) for vertex in range(7)]
-    rows = rows_of(learn_embedding(edge_table(spark, [*ring, *ring, (9, 9, 2)])).vectors)
+    with pytest.warns(TargetMissedWarning, match="held-out error"):
+        embedding = learn_embedding(edge_table(spark, [*ring, *ring, (9, 9, 2)]), target=0.001)
+    assert min(embedding.errors.first()) > 0
+    rows = rows_of(embedding.vectors)
     assert len(rows) == 8 and np.isfinite([row[1:] for row in rows]).all()
     vectors = {vertex: (outward, inward) for vertex, outward, inward in rows}
     errors = [np.dot(vectors[u][0], vectors[v][1]) - length for u, v, length in brute_force.all_pairs(ring) if u != v]

@@ -7,8 +7,9 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_rows, edge_table, random_edges, rows_of, table, vertex_table
-from wayfold import InvalidEdgesError
+from wayfold import InvalidEdgesError, TargetMissedWarning
 from wayfold.operators import alternatives, betweenness, budgets, facilities, hierarchy, hub_labels, landmarks, routes
+from wayfold.operators.hierarchy_routes import with_hierarchy_distances, with_hierarchy_routes
 
 # A third of the lengths are 0, so there are zero cycles and ties everywhere.
 EDGES = random_edges(seed=3, n_vertices=16, n_edges=48, lengths=range(3))
@@ -122,4 +123,12 @@ def test_hub_labels_follow_the_definition_and_answer_every_pair(edges, requests,
 @pytest.mark.parametrize("core_size", [0, 8])
 def test_hierarchy_answers_every_pair(edges, requests, core_size):
     levels = hierarchy.contraction_hierarchy(edges, core_size)
-    assert_rows(hierarchy.with_hierarchy_distances(levels, requests), exact_answers())
+    answers, lengths = with_hierarchy_routes(levels, requests), {(u, v): w for u, v, w in brute_force.cheapest(EDGES)}
+    assert_rows(answers.drop("route"), exact_answers())
+    assert all(brute_force.is_route(route, u, v, length, lengths) for u, v, route, length in rows_of(answers))
+
+
+def test_a_stalled_hierarchy_warns_and_is_still_exact(edges, requests):
+    with pytest.warns(TargetMissedWarning, match="stalled"):
+        levels = hierarchy.contraction_hierarchy(edges, core_size=2, max_pairs=1)
+    assert_rows(with_hierarchy_distances(levels, requests), exact_answers())

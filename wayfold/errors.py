@@ -11,3 +11,7 @@ class NegativeCycleError(ValueError):
 
 class LengthOverflowError(OverflowError):
     """A shortest path is too long for a 64-bit integer."""
+
+
+class TargetMissedWarning(UserWarning):
+    """A model or index is complete and usable, but not as accurate or compact as was asked for."""

@@ -6,12 +6,14 @@ the landmark-by-landmark matrix, whose size is fixed, leaves the executors.
 """
 
 import logging
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.errors import TargetMissedWarning
 from wayfold.operators.arcs import arc_ends, prepare_arcs
 from wayfold.operators.sweeps import sweep
 from wayfold.plans.scratch import save
@@ -21,7 +23,6 @@ _log = logging.getLogger(__name__)
 
 _HELD_OUT = 6
 _FIRST_LANDMARKS = 24
-_MAX_LANDMARKS = 384
 _RIDGE = 0.01
 
 
@@ -34,13 +35,26 @@ class Embedding:
     errors: DataFrame
 
 
-def learn_embedding(edges: DataFrame, dimensions: int = 16, target: float = 0.38, seed: int = 0) -> Embedding:
-    """Learn vectors, doubling the landmarks until the held-out error is ``target`` times the median's."""
+def learn_embedding(
+    edges: DataFrame,
+    dimensions: int = 16,
+    target: float = 0.38,
+    seed: int = 0,
+    max_landmarks: int = 384,
+    min_reach: float = 0.5,
+) -> Embedding:
+    """Learn vectors, doubling the landmarks until the held-out error is ``target`` times the median's.
+
+    A few vertices are never landmarks, and the errors are those of their pairs with other such vertices.
+    If ``max_landmarks`` landmarks, or all there are, miss the target, a :class:`TargetMissedWarning` says so.
+
+    :param min_reach: a landmark is used in a direction only if it reaches this share of what the best one does.
+    """
     arcs = prepare_arcs(edges)
     everyone = save(arc_ends(arcs.df)).df
-    shuffled = everyone.orderBy(F.xxhash64("vertex", F.lit(seed))).limit(_HELD_OUT + _MAX_LANDMARKS)
+    shuffled = everyone.orderBy(F.xxhash64("vertex", F.lit(seed))).limit(_HELD_OUT + max_landmarks)
     sample = [row.vertex for row in shuffled.collect()]
-    n_held_out = _HELD_OUT if len(sample) > _HELD_OUT + _FIRST_LANDMARKS else 0
+    n_held_out = min(_HELD_OUT, (len(sample) + 2) // 3)
     held_out, pool = sample[:n_held_out], sample[n_held_out:]
 
     def swept_from(landmarks: list) -> DataFrame:
@@ -49,20 +63,27 @@ def learn_embedding(edges: DataFrame, dimensions: int = 16, target: float = 0.38
     count = _FIRST_LANDMARKS
     swept = swept_from(held_out + pool[:count])
     is_held_out = F.col("landmark").isin(held_out)
+    ratio = F.max(F.try_divide("model_error", "median_error"))
+    reached = F.bool_and(F.col("model_error") <= target * F.col("median_error"))
     while True:
-        vectors = save(_fit(swept.where(~is_held_out), pool[:count], everyone, dimensions)).df
-        unseen = swept.where(is_held_out & ~F.col("vertex").isin(held_out + pool[:count]))
-        errors = save(_errors(vectors, unseen), ratio=F.max(F.try_divide("model_error", "median_error")))
+        vectors = save(_fit(swept.where(~is_held_out), pool[:count], everyone, dimensions, min_reach)).df
+        unseen = swept.where(is_held_out & ~F.col("vertex").isin(pool[:count])).where("vertex != landmark")
+        errors = save(_errors(vectors, unseen), ratio=ratio, reached=reached)
         _log.info("%d landmarks: held-out error ratio %s", count, errors.stats["ratio"])
-        if count >= len(pool) or (errors.stats["ratio"] or 0) <= target:
+        if errors.stats["reached"]:
             return Embedding(vectors, errors.df)
+        if count >= len(pool):
+            message = f"with {len(pool)} landmarks the held-out error ratio is {errors.stats['ratio']}, not {target}"
+            warnings.warn(message, TargetMissedWarning, stacklevel=2)
+            # Landmarks are scarce, so the held-out vertices join them now that they have served their purpose.
+            return Embedding(save(_fit(swept, sample, everyone, dimensions, min_reach)).df, errors.df)
         swept = swept.union(swept_from(pool[count : 2 * count]))
         count *= 2
 
 
-def _fit(swept: DataFrame, landmarks: list, everyone: DataFrame, dimensions: int) -> DataFrame:
+def _fit(swept: DataFrame, landmarks: list, everyone: DataFrame, dimensions: int, min_reach: float) -> DataFrame:
     """A distance that does not exist is replaced by its landmark's mean, which makes it neutral."""
-    origins, destinations = _mean_distances(swept, "from_length"), _mean_distances(swept, "to_length")
+    origins, destinations = (_mean_distances(swept, column, min_reach) for column in ("from_length", "to_length"))
     among = swept.where(F.col("vertex").isin(landmarks) & F.isnotnull("from_length")).collect()
     known = {(row.landmark, row.vertex): row.from_length for row in among}
     matrix = np.zeros((max(len(origins), dimensions), max(len(destinations), dimensions)))
@@ -76,11 +97,11 @@ def _fit(swept: DataFrame, landmarks: list, everyone: DataFrame, dimensions: int
     return outward.toDF("vertex", "out_vector").join(inward.toDF("vertex", "in_vector"), "vertex")
 
 
-def _mean_distances(swept: DataFrame, column: str) -> dict:
+def _mean_distances(swept: DataFrame, column: str, min_reach: float) -> dict:
     """Each landmark's mean distance, leaving out landmarks that are cut off from most of the network."""
     rows = swept.groupBy("landmark").agg(F.avg(column).alias("mean"), F.count(column).alias("reach")).collect()
     widest = max((row.reach for row in rows), default=0)
-    return {row.landmark: row.mean for row in sorted(rows) if 2 * row.reach >= widest}
+    return {row.landmark: row.mean for row in sorted(rows) if row.reach >= min_reach * widest}
 
 
 def _project(swept: DataFrame, column: str, means: dict, weights: np.ndarray, everyone: DataFrame) -> DataFrame:

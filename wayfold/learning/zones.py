@@ -1,19 +1,29 @@
 """Zones of a network: groups of vertices at similar distances from a few landmarks."""
 
+import logging
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.errors import TargetMissedWarning
 from wayfold.operators.arcs import prepare_arcs
 from wayfold.operators.sweeps import Lanes
 from wayfold.plans.scratch import save
 
+_log = logging.getLogger(__name__)
+
 
-def cluster_vertices(edges: DataFrame, landmarks: DataFrame, n_zones: int, seed: int = 0) -> DataFrame:
+def cluster_vertices(
+    edges: DataFrame, landmarks: DataFrame, n_zones: int, seed: int = 0, target: float = 0.4
+) -> DataFrame:
     """Each vertex that all landmarks reach, with its ``distances`` from them and its k-means ``zone_id``.
 
     Distances are listed by ascending landmark id. Landmarks without an outgoing edge are ignored.
+    The share of the squared deviation that remains within the zones is logged, and above ``target`` it
+    raises a :class:`TargetMissedWarning`.
     """
     arcs = prepare_arcs(edges)
     lanes = Lanes(arcs, landmarks.join(arcs.df, F.col("vertex") == F.col("tail"), "semi"))
@@ -24,5 +34,15 @@ def cluster_vertices(edges: DataFrame, landmarks: DataFrame, n_zones: int, seed:
         return profiles.df.withColumn("zone_id", F.lit(None).cast("long"))
 
     points = profiles.df.withColumn("features", array_to_vector(F.col("distances").cast("array<double>")))
-    zoned = KMeans(k=n_zones, seed=seed, maxIter=100, tol=1e-2).fit(points).transform(points)
-    return zoned.select("vertex", "distances", F.col("prediction").cast("long").alias("zone_id"))
+    model = KMeans(k=n_zones, seed=seed, maxIter=100, tol=1e-2).fit(points)
+    remaining = model.summary.trainingCost / (_squared_deviation(profiles.df) or 1.0)
+    _log.info("the zones leave %.1f%% of the squared deviation", 100 * remaining)
+    if remaining > target:
+        message = f"{n_zones} zones leave {remaining:.1%} of the squared deviation, not {target:.1%}"
+        warnings.warn(message, TargetMissedWarning, stacklevel=2)
+    return model.transform(points).select("vertex", "distances", F.col("prediction").cast("long").alias("zone_id"))
+
+
+def _squared_deviation(profiles: DataFrame) -> float:
+    axes = profiles.select(F.posexplode("distances").alias("axis", "length")).groupBy("axis")
+    return axes.agg((F.var_pop("length") * F.count("*")).alias("squares")).agg(F.sum("squares")).first()[0]

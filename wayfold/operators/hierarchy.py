@@ -9,41 +9,49 @@ first only climbs, then crosses the core, then only descends, so a request searc
 import itertools
 import logging
 import math
+import warnings
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.functions.lengths import add_or_fail, least_sum
+from wayfold.errors import TargetMissedWarning
+from wayfold.functions.lengths import add_or_fail
 from wayfold.operators.algebra import union_paths
-from wayfold.operators.arcs import arcs_as_edges, prepare_arcs, standing_starts, with_end_values
-from wayfold.plans import rules
+from wayfold.operators.arcs import arcs_as_edges, prepare_arcs, with_end_values
 from wayfold.plans.scratch import save
-from wayfold.plans.search import Search
-from wayfold.schema import EDGE_COLUMNS, PAIR
+from wayfold.schema import EDGE_COLUMNS
 
 _log = logging.getLogger(__name__)
 
-# A vertex is removed, or used to witness, only if it has at most this many in-out pairs. Hubs stay in the core.
-MAX_PAIRS_THROUGH = 100
-_STALLED_SHARE = 0.03
 
-
-def contraction_hierarchy(edges: DataFrame, core_size: int | None = None) -> DataFrame:
+def contraction_hierarchy(
+    edges: DataFrame, core_size: int | None = None, max_pairs: int = 100, min_progress: float = 0.02
+) -> DataFrame:
     """The edges and shortcuts of the hierarchy, with the levels of their ends.
 
     Columns are ``edge_1, edge_2, length, via_vertex, level_1, level_2``. ``via_vertex`` is the vertex
     that a shortcut bridges, and null for an original edge. Loops are dropped, and so are some edges that
-    no distance needs. Contraction ends when it stalls or when ``core_size`` vertices are left, by default
-    four times the square root of their number, so that the core's share falls as the network grows.
+    no distance needs.
+
+    Contraction ends when ``core_size`` vertices are left, by default four times the square root of their
+    number, so that the core's share falls as the network grows. If it stalls before, the hierarchy is still
+    exact, but searches will be wider, and a :class:`TargetMissedWarning` says so.
+
+    :param max_pairs: a vertex is removed, or used to witness, only if it has at most this many in-out pairs.
+    :param min_progress: a level that would remove a smaller share of the vertices counts as a stall.
     """
     arcs = prepare_arcs(edges).df.where(F.col("tail") != F.col("head"))
     arcs = arcs.withColumn("via_vertex", F.lit(None).cast(arcs.schema["tail"].dataType))
     kept, removed = [], []
     for level in itertools.count():
-        roles = save(_choose_vertices(arcs, seed=level), chosen=F.count_if("chosen"))
+        roles = save(_choose_vertices(arcs, max_pairs, seed=level), chosen=F.count_if("chosen"))
         _log.info("level %d: %d of %d vertices chosen", level, roles.stats["chosen"], roles.rows)
         core_size = 4 * math.isqrt(roles.rows) if core_size is None else core_size
-        if roles.rows <= core_size or roles.stats["chosen"] < _STALLED_SHARE * roles.rows:
+        if roles.rows <= core_size:
+            break
+        if roles.stats["chosen"] <= min_progress * roles.rows:
+            message = f"contraction stalled at a core of {roles.rows} vertices, not {core_size}; try more max_pairs"
+            warnings.warn(message, TargetMissedWarning, stacklevel=2)
             break
         marked = save(with_end_values(arcs, roles.df)).df
         kept.append(marked.where("tail_chosen OR head_chosen").select(arcs.columns))
@@ -61,13 +69,13 @@ def contraction_hierarchy(edges: DataFrame, core_size: int | None = None) -> Dat
     )
 
 
-def _choose_vertices(arcs: DataFrame, seed: int) -> DataFrame:
+def _choose_vertices(arcs: DataFrame, max_pairs: int, seed: int) -> DataFrame:
     """Rows ``(vertex, light, chosen)``. A chosen vertex adds fewer arcs than any neighbour would."""
     ends = arcs.select(F.posexplode(F.array("tail", "head")).alias("arrives", "vertex"))
     degree = F.count("*")
     pairs = F.sum("arrives").cast("double") * (degree - F.sum("arrives"))
     jitter = F.pmod(F.xxhash64("vertex", F.lit(str(seed))), 2**20) / 2**20
-    cost = F.when(pairs <= MAX_PAIRS_THROUGH, pairs - degree + jitter)
+    cost = F.when(pairs <= max_pairs, pairs - degree + jitter)
     costs = save(ends.groupBy("vertex").agg(cost.alias("cost"))).df
     rivals = with_end_values(arcs, costs.dropna())
     loser = F.expr("if(tail_cost > head_cost OR (tail_cost = head_cost AND tail > head), tail, head)")
@@ -96,33 +104,3 @@ def _contract(marked: DataFrame) -> DataFrame:
     offers = offers.union(staying.select("tail", "head", F.struct("weight", "via_vertex"), F.lit(None)))
     best = offers.groupBy("tail", "head").agg(F.min("arc").alias("arc"), F.min("witness").alias("witness"))
     return best.where("arc IS NOT NULL AND (witness IS NULL OR arc.weight < witness)").select("tail", "head", "arc.*")
-
-
-def upward_searches(hierarchy: DataFrame, requests: DataFrame) -> DataFrame:
-    """The search spaces ``(backward, source, vertex, length)`` of the requests' origins and destinations.
-
-    Origins climb and cross the core. Destinations only climb, against the direction of the edges.
-    """
-    backward = F.col("level_1") > F.col("level_2")
-    arcs = save(
-        hierarchy.select(
-            backward.alias("backward"),
-            F.when(backward, F.col("edge_2")).otherwise(F.col("edge_1")).alias("tail"),
-            F.when(backward, F.col("edge_1")).otherwise(F.col("edge_2")).alias("head"),
-            F.col("length").alias("weight"),
-        )
-    )
-    ends = requests.dropna(subset=PAIR).select(F.posexplode(F.array(*PAIR)).alias("end", "vertex"))
-    starts = standing_starts(arcs, ends.select((F.col("end") == 1).alias("backward"), "vertex"))
-    search = Search(arcs, rules.shortest(), keys=["source", "backward"], match=["backward"])
-    return search.start(starts).labels.drop("fresh")
-
-
-def with_hierarchy_distances(hierarchy: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add each request's exact ``length``: 0 for equal ends, null if there is no walk."""
-    spaces = upward_searches(hierarchy, requests)
-    ascents = spaces.where("NOT backward").selectExpr("source AS edge_1", "vertex", "length AS ascent")
-    descents = spaces.where("backward").selectExpr("source AS edge_2", "vertex", "length AS descent")
-    meetings = requests.select(PAIR).distinct().join(descents, "edge_2").join(ascents, ["edge_1", "vertex"])
-    distances = meetings.groupBy(PAIR).agg(least_sum("ascent", "descent").alias("length"))
-    return requests.join(save(distances).df, PAIR, "left")
