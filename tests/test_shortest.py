@@ -83,14 +83,14 @@ def test_bottleneck_prefers_many_short_legs(spark):
     assert_rows(paths, [(1, 2, 4), (2, 3, 4), (1, 3, 4)])
 
 
-@pytest.mark.parametrize("strategy", ["linear", "doubling"])
+@pytest.mark.parametrize("strategy", ["linear", "doubling", "floyd_warshall"])
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_distance_beyond_64_bits_is_an_error(spark, strategy, ansi):
     with overridden(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(wayfold.LengthOverflowError):
         wayfold.shortest_paths(edge_table(spark, [(1, 2, 2**62), (2, 3, 2**62)]), strategy)
 
 
-@pytest.mark.parametrize("strategy", ["linear", "doubling"])
+@pytest.mark.parametrize("strategy", ["linear", "doubling", "floyd_warshall"])
 def test_a_long_negative_cycle_is_an_error(spark, strategy):
     with pytest.raises(wayfold.NegativeCycleError):
         wayfold.shortest_paths(edge_table(spark, [*RING, (0, 1, -11)]), strategy)

@@ -3,12 +3,13 @@
 The names below cover the main job. Everything else is imported from its own module.
 """
 
-from wayfold.errors import InvalidEdgesError, LengthOverflowError, NegativeCycleError
+from wayfold.errors import InvalidEdgesError, LengthOverflowError, NegativeCycleError, TargetMissedWarning
 from wayfold.jobs.solve import solve_csv
 from wayfold.operators.compare import diff_paths, path_summary
 from wayfold.operators.doubling import apsp_doubling
 from wayfold.operators.edges import as_edges, min_edges, usable_edges
-from wayfold.operators.shortest import apsp_floyd_warshall, apsp_frontier, apsp_linear, shortest_paths
+from wayfold.operators.floyd_warshall import apsp_floyd_warshall
+from wayfold.operators.shortest import apsp_frontier, apsp_linear, shortest_paths
 from wayfold.plans.scratch import temporary_tables
 from wayfold.sources.edge_csv import read_edge_list, read_edges_csv, write_paths_csv
 from wayfold.sources.random_graph import random_graph
@@ -17,6 +18,7 @@ __all__ = [
     "InvalidEdgesError",
     "LengthOverflowError",
     "NegativeCycleError",
+    "TargetMissedWarning",
     "apsp_doubling",
     "apsp_floyd_warshall",
     "apsp_frontier",

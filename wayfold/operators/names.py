@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wayfold.operators.edges import vertices
 from wayfold.plans.scratch import save
@@ -14,9 +15,11 @@ def with_numbered_vertices(edges: DataFrame, operator: Callable[[DataFrame], Dat
     """Apply ``operator`` to the edges with 64-bit ids, and put the names back into its result.
 
     Names can be thousands of bytes long. This way they are shuffled at the start and at the end, not at
-    every step in between.
+    every step in between. Vertices that are numbers already stay as they are.
     """
-    ids = save(vertices(edges).withColumn("id", F.monotonically_increasing_id())).df
+    if not isinstance(edges.schema["edge_1"].dataType, StringType):
+        return operator(edges)
+    ids = save(vertices(edges).withColumn("id", F.monotonically_increasing_id())).lookup()
     return _translate(operator(_translate(edges, ids, "vertex", "id")), ids, "id", "vertex")
 
 

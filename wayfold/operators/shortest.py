@@ -9,12 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from wayfold.operators.arcs import first_steps, labels_as_paths, leaving, prepare_arcs
-from wayfold.operators.dense import solve_small_graphs
 from wayfold.operators.doubling import apsp_doubling
 from wayfold.operators.edges import as_edges, with_hops
+from wayfold.operators.floyd_warshall import apsp_floyd_warshall
 from wayfold.operators.names import with_numbered_vertices
 from wayfold.operators.negative_cycles import refuse_negative_cycles
 from wayfold.plans import rules
@@ -71,12 +70,6 @@ def _edge_by_edge(
     return labels_as_paths(outcome.labels)
 
 
-def apsp_floyd_warshall(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Distances for a table of many graphs: small ones as dense matrices, the others edge by edge."""
-    small_solved, large = solve_small_graphs(edges, by)
-    return small_solved if large is None else small_solved.unionByName(apsp_linear(large, by))
-
-
 STRATEGIES: dict[str, Callable[[DataFrame, Sequence[str]], DataFrame]] = {
     "linear": apsp_linear,
     "doubling": apsp_doubling,
@@ -97,9 +90,7 @@ def shortest_paths(edges: DataFrame, strategy: str = "linear", by: Sequence[str]
     def solve(numbered: DataFrame) -> DataFrame:
         return STRATEGIES[strategy](numbered, by).select(*by, *EDGE_COLUMNS)
 
-    edges = as_edges(edges, by=by)
-    named = isinstance(edges.schema["edge_1"].dataType, StringType)
-    return with_numbered_vertices(edges, solve) if named else solve(edges)
+    return with_numbered_vertices(as_edges(edges, by=by), solve)
 
 
 def paths_via_pivots(edges: DataFrame, pivots: DataFrame) -> DataFrame:
