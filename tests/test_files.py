@@ -5,15 +5,18 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_rows, edge_table, random_edges, rows_of, table
 from wayfold import InvalidEdgesError, cli, random_graph, read_edge_list, read_edges_csv, write_paths_csv
 from wayfold.jobs import export, folders, solve, verify
 from wayfold.jobs.resume import ResumableSolver
+from wayfold.plans.search import Search
 from wayfold.plans.settings import ROWS_PER_TASK, overridden
 from wayfold.schema import CSV_HEADER, INTEGER_EDGES, NAMED_EDGES
-from wayfold.sources import filesystem, graph_folder
+from wayfold.sources import edge_csv, filesystem, graph_folder, outputs
 
 CHAIN = [(vertex, vertex + 1, 2) for vertex in range(14)]
 
@@ -78,6 +81,24 @@ def test_names_survive_being_written_and_read(spark, tmp_path):
     assert_rows(read_edges_csv(spark, f"{tmp_path}/names.csv", NAMED_EDGES), rows)
 
 
+def test_one_large_file_of_names_is_read_by_several_tasks(spark, tmp_path):
+    rows = [(f'place "{n}", north', f" {n} ", n / 7) for n in range(2000)]
+    write_paths_csv(edge_table(spark, rows, NAMED_EDGES), f"{tmp_path}/names.csv", single_file=True)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        edges = read_edges_csv(spark, f"{tmp_path}/names.csv", NAMED_EDGES)
+        assert edges.select(F.spark_partition_id()).distinct().count() > 3
+        assert_rows(edges, rows)
+
+
+def test_every_solver_command_takes_names_and_fractions(spark, tmp_path):
+    source = write(tmp_path / "in.csv", CSV_HEADER, '"a,b",c,0.5', "c,d,0.25")
+    for command, *more in [["solve-signed"], ["resume", f"{tmp_path}/progress"]]:
+        assert cli.main([command, source, f"{tmp_path}/{command}.csv", *more, "--types", "names"]) == 0
+        assert cli.main(["export", f"{tmp_path}/{command}.csv", f"{tmp_path}/export", "--types", "names"]) == 0
+        exported = export.read_export(spark, f"{tmp_path}/export", NAMED_EDGES)
+        assert_rows(exported, [(1, "a,b", "c", 0.5), (2, "a,b", "d", 0.75), (3, "c", "d", 0.25)])
+
+
 def test_types_can_be_inferred_and_raw_lists_read(spark, tmp_path):
     assert rows_of(read_edges_csv(spark, write(tmp_path / "in.csv", CSV_HEADER, "1,2,0.5"), None)) == [(1, 2, 0.5)]
     assert rows_of(read_edge_list(spark, write(tmp_path / "in.txt", "1 2", "1 2"))) == [(1, 2, 1), (1, 2, 1)]
@@ -113,6 +134,40 @@ def test_the_state_of_an_earlier_application_is_used_but_not_removed(spark, tmp_
     assert list(progress.glob("*/*-hops2-*")) and solver.saved_paths().count() == 4
 
 
+def test_a_crash_during_the_final_write_does_not_block_the_restart(spark, tmp_path, monkeypatch):
+    def die_while_writing(_, path):
+        write(Path(urlparse(path).path) / "_temporary" / "part-0.csv", "cut off")
+        filesystem._own_paths.clear()
+        raise RuntimeError("made-up failure")
+
+    edges, progress, output = edge_table(spark, CHAIN), f"{tmp_path}/progress", f"{tmp_path}/out.csv"
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(filesystem, "_own_paths", set())
+        patch.setattr(edge_csv, "write_csv", die_while_writing)
+        ResumableSolver(edges, progress).run(output)
+    assert list(tmp_path.rglob("_temporary")) and ResumableSolver(edges, progress).run(output)
+    assert sorted(written_rows(output)) == sorted(brute_force.all_pairs(CHAIN))
+
+
+def test_replacing_an_output_hides_all_old_rows_and_removes_only_its_own_files(spark, tmp_path, monkeypatch, capsys):
+    output = f"{tmp_path}/out.csv"
+    foreign = [write(tmp_path / "out.csv" / name, CSV_HEADER, "9,9,9") for name in ("notes.csv", "_temporary/part-0")]
+
+    def run(length):
+        source = write(tmp_path / f"in{length}.csv", CSV_HEADER, f"1,2,{length}")
+        assert cli.main(["solve", "doubling", source, output, "--replace"]) == 0
+        assert rows_of(read_edges_csv(spark, output)) == [(1, 2, length)]
+        return outputs.current_output(spark, output)
+
+    of_an_earlier_application = run(1)
+    monkeypatch.setattr(filesystem, "_own_paths", set())
+    replaced, _ = run(2), run(3)
+    assert not filesystem.exists(spark, replaced)
+    assert all(filesystem.exists(spark, path) for path in [of_an_earlier_application, *foreign])
+    assert cli.main(["locate", output, "--superseded"]) == 0 and len(capsys.readouterr().out.splitlines()) == 3
+    assert cli.main(["generate", foreign[0], "--replace"]) == 2
+
+
 def test_an_export_is_sorted_and_replaces_the_one_before(spark, tmp_path):
     rows, folder = brute_force.cheapest(random_edges(1, 40, 300)), str(tmp_path)
     first = export.export_sorted_paths(edge_table(spark, rows), folder, single_file=True)
@@ -137,6 +192,52 @@ def test_a_folder_is_solved_around_its_faults(spark, tmp_path):
     assert dict(rows_of(faults)) == {"malformed_line": 4, "bad_header": 1, "not_csv": 1}
 
 
+def write_awkward_folder(folder):
+    write(folder / "x" / "g.csv", CSV_HEADER, "1,2,3")
+    write(folder / "y" / "g.csv", CSV_HEADER, "2,3,4")
+    write(folder / "_a.csv", CSV_HEADER, "1,2,3")
+    write(folder / "zero.csv")
+    write(folder / "mark.csv", f"\ufeff{CSV_HEADER}", "1,2,3")
+    write(folder / "crlf.csv", f"{CSV_HEADER}\r", "1,2,3\r")
+    write(folder / "returns.csv", CSV_HEADER, "1,2,3\r", "junk\r7,8,9", "4,5,6")
+    (folder / "no files").mkdir()
+    return str(folder)
+
+
+def test_audit_and_load_account_for_every_file_alike(spark, tmp_path):
+    source = write_awkward_folder(tmp_path / "in put")
+    rejected = {"_a.csv": "hidden_name", "zero.csv": "empty_file", "mark.csv": "bad_header", "crlf.csv": "bad_header"}
+    loaded = folders.load_graph_folder(spark, source, f"{tmp_path}/out")
+    assert_rows(loaded, [("x/g.csv", 1, 2, 3), ("y/g.csv", 2, 3, 4), ("returns.csv", 4, 5, 6)])
+    faults = spark.read.parquet(f"{tmp_path}/out.rejected").drop("line_text")
+    assert_rows(faults, [*rejected.items(), *[("returns.csv", "malformed_line")] * 2])
+
+    counts = dict.fromkeys(["x/g.csv", "y/g.csv", "mark.csv"], (1, 0, 0))
+    counts |= {"returns.csv": (1, 0, 2), "crlf.csv": (0, 0, 1), "_a.csv": (0, 0, 0), "zero.csv": (0, 0, 0)}
+    audit = graph_folder.audit_edge_files(graph_folder.read_lines(spark, source)).drop("first_line")
+    assert_rows(audit, [(name, rejected.get(name, "accepted"), *lines) for name, lines in counts.items()])
+
+
+def test_windows_text_is_accepted_on_request_and_sub_folders_stay_apart(spark, tmp_path):
+    command = ["solve-folder", "linear", write_awkward_folder(tmp_path / "in"), f"{tmp_path}/out"]
+    assert cli.main([*command, "--plain", "--windows-text"]) == 0
+    expected = [(name, 1, 2, 3) for name in ("x/g.csv", "mark.csv", "crlf.csv", "returns.csv")]
+    expected += [("y/g.csv", 2, 3, 4), ("returns.csv", 4, 5, 6)]
+    assert_rows(graph_folder.read_graph_folder(spark, f"{tmp_path}/out"), expected)
+    assert written_rows(tmp_path / "out" / "y" / "g.csv") == [(2, 3, 4)]
+
+
+def test_edge_lists_are_named_from_a_file_a_pattern_or_a_folder(spark, tmp_path):
+    for name, lines in {"x/a.txt": ["1 2"], "y/a.txt": ["3 4"], "_b.txt": ["5 6"], "zero.txt": []}.items():
+        write(tmp_path / name, *lines)
+    assert_rows(read_edge_list(spark, f"{tmp_path}/x/a.txt", per_file=True), [("a.txt", 1, 2, 1)])
+    by_pattern = read_edge_list(spark, f"{tmp_path}/*/a.txt", per_file=True)
+    assert_rows(by_pattern, [("x/a.txt", 1, 2, 1), ("y/a.txt", 3, 4, 1)])
+    files = graph_folder.parse_edge_lists(graph_folder.read_lines(spark, str(tmp_path)))
+    assert_rows(files.names, [["x/a.txt"], ["y/a.txt"], ["zero.txt"]])
+    assert_rows(files.faults, [("_b.txt", "hidden_name", None)])
+
+
 def test_a_long_file_keeps_its_first_line_across_parts(spark, tmp_path):
     lines = [("odd =%+ name.csv", n, CSV_HEADER if n == 1 else f"{n},{n},1") for n in range(400, 0, -1)]
     lines = table(spark, lines, "file_name string, line_no bigint, line_text string")
@@ -152,6 +253,8 @@ def test_a_large_graph_is_written_by_several_tasks(spark, tmp_path):
     paths = table(spark, rows, f"file_name string, {INTEGER_EDGES}")
     with overridden(spark, {ROWS_PER_TASK: "20"}):
         graph_folder.write_graph_folder(paths, paths.select("file_name").distinct(), f"{tmp_path}/out")
+        graph_folder.write_graph_folder(paths, paths.select("file_name").distinct(), f"{tmp_path}/plain", True)
+    assert (tmp_path / "plain/large.csv").is_file() and len(written_rows(tmp_path / "plain/large.csv")) == 200
     assert len(list(tmp_path.glob("out/*small.csv/part-*"))) == 1 < len(list(tmp_path.glob("out/*large.csv/part-*")))
     assert_rows(graph_folder.read_graph_folder(spark, f"{tmp_path}/out"), rows)
 
@@ -180,9 +283,38 @@ def test_verification_writes_mismatches_and_appends_to_the_log(spark, tmp_path):
     assert {(row["passed"], row["runs"]) for row in log} == {("1", "2")}
 
 
-def test_random_graphs_depend_on_the_seed_alone(spark):
+def test_verification_fails_on_what_it_could_not_check(spark, tmp_path, capsys):
+    for name, header in {"good.csv": CSV_HEADER, "broken.csv": "a,b,c", "unexpected.csv": CSV_HEADER}.items():
+        write(tmp_path / "in" / name, header)
+    for name in ("good.csv", "broken.csv", "orphan.csv"):
+        write(tmp_path / "expected" / name, CSV_HEADER)
+    arguments = [f"{tmp_path}/{name}" for name in ("in", "expected", "report")]
+    assert cli.main(["verify", *arguments, "--strategies", "doubling"]) == 1
+    assert "1 of 4 runs passed" in capsys.readouterr().out
+    unpaired = dict.fromkeys(["broken.csv", "orphan.csv"], "no_acceptable_input")
+    unpaired["unexpected.csv"] = "no_expected_file"
+    assert_rows(spark.read.parquet(f"{tmp_path}/report/*/unpaired"), unpaired.items())
+    assert_rows(spark.read.parquet(f"{tmp_path}/report/*/rejected"), [("broken.csv", "bad_header", "a,b,c")])
+
+
+def test_a_broken_search_is_caught_on_a_graph_of_hundreds_of_vertices(spark, tmp_path, monkeypatch):
+    edges = [(vertex, vertex // 2, 1) for vertex in range(2, 400)]
+    write(tmp_path / "in" / "tree.csv", CSV_HEADER, *(",".join(map(str, edge)) for edge in edges))
+    # A made-up fault: every search gives up after two steps.
+    monkeypatch.setattr(Search, "run", lambda search, labels, _=None, run=Search.run: run(search, labels, 2))
+    arguments = [f"{tmp_path}/{name}" for name in ("in", "expected", "report")]
+    expected = folders.solve_graph_folder(spark, "floyd_warshall", *arguments[:2])
+    assert_rows(expected.drop("file_name"), brute_force.all_pairs(edges))
+    results = verify.verify_graph_folder(spark, *arguments)
+    assert_rows(results.select("run_name", "passed"), [("linear", False), ("doubling", True)])
+
+
+def test_random_graphs_depend_on_the_seed_alone(spark, monkeypatch):
     rows = sorted(rows_of(random_graph(spark, seed=1, nodes=70, max_w=9)))
-    assert rows == sorted(rows_of(random_graph(spark, seed=1, nodes=70, max_w=9).coalesce(1)))
+    for tasks in (1, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", tasks)
+        graph = random_graph(spark, seed=1, nodes=70, max_w=9)
+        assert graph.rdd.getNumPartitions() == tasks and sorted(rows_of(graph)) == rows
     assert rows != sorted(rows_of(random_graph(spark, seed=2, nodes=70, max_w=9)))
     assert random_graph(spark, nodes=70, drop_prob=0, n_graphs=2).count() == 2 * 70**2
     assert random_graph(spark, drop_prob=1).isEmpty()

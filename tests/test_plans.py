@@ -1,6 +1,7 @@
 """What keeps the jobs sound on a cluster: checked broadcasts, split hot keys and careful clean-up."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 import wayfold
 from tests import brute_force
-from tests.helpers import assert_rows, edge_table, physical_plan, rows_of, table
-from wayfold.plans import scratch
+from tests.helpers import assert_rows, edge_table, physical_plan, random_edges, rows_of, table, vertex_table
+from wayfold.operators import algebra, alternatives
+from wayfold.plans import scratch, search
 from wayfold.plans.joins import PartitionedSide, split_join
-from wayfold.plans.numbering import with_row_numbers
+from wayfold.plans.numbering import with_file_row_numbers
 from wayfold.plans.settings import BROADCAST_BYTES, ROWS_PER_TASK, overridden
 from wayfold.sources import filesystem
 
@@ -79,17 +81,70 @@ def test_distances_through_a_salted_hub_are_whole(spark, no_broadcasts, strategy
         assert_rows(wayfold.shortest_paths(edge_table(spark, star), strategy), brute_force.all_pairs(star))
 
 
+@pytest.mark.parametrize("step", ["square", "extend", "pivot"])
+def test_no_task_makes_most_of_the_paths_through_a_two_sided_hub(spark, step):
+    star = edge_table(spark, [edge for leaf in range(1, 101) for edge in ((leaf, 0, 1), (0, -leaf, 1))]).coalesce(1)
+    joins = {
+        "square": lambda: algebra.square_paths(star),
+        "extend": lambda: algebra.extend_paths(star, star),
+        "pivot": lambda: algebra.join_through_pivot(star, vertex_table(spark, [0])),
+    }
+    with overridden(spark, {ROWS_PER_TASK: "500"}):
+        rows = rows_of(joins[step]().select("edge_1", "edge_2", F.spark_partition_id()))
+    assert len(rows) == len({row[:2] for row in rows}) == 100 * 100
+    assert max(Counter(task for *_, task in rows).values()) < len(rows) / 3
+
+
+def test_late_steps_write_only_the_labels_that_they_touch(spark, no_broadcasts, monkeypatch):
+    edges = [(0, leaf, 50) for leaf in range(1, 1001)]
+    edges += [(0, -1, 1), *((-n, -n - 1, 1) for n in range(1, 6)), (-6, 7, 1)]
+    written = []
+
+    def record(*arguments, **stats):
+        written.append(scratch.save(*arguments, **stats))
+        return written[-1]
+
+    monkeypatch.setattr(search, "save", record)
+    with overridden(spark, {ROWS_PER_TASK: "10000"}):
+        paths = wayfold.apsp_linear(edge_table(spark, edges), sources=vertex_table(spark, [0]))
+    assert_rows(paths, [row for row in brute_force.all_pairs(edges) if row[0] == 0])
+    assert [saved.rows for saved in written if saved.rows > 10] == [1001, 1002, 1006]
+
+
+def test_sparse_steps_give_the_same_labels_under_any_rule(spark, no_broadcasts, monkeypatch):
+    for name, share in {"_SPARSE_FROM": 0, "_SPARSE_FRESH": 1, "_SPARSE_TOUCHED": 3}.items():
+        monkeypatch.setattr(search, name, share)
+    rows = random_edges(seed=2, n_vertices=6, n_edges=16, lengths=range(1, 4))
+    edges, sources = edge_table(spark, rows), list(brute_force.adjacency(rows))
+    lengths = alternatives.k_shortest_lengths(edges, vertex_table(spark, sources), 2)
+    assert_rows(lengths, brute_force.k_shortest_lengths(rows, sources, 2))
+    best = ((u, v, *found) for u in sources for v, found in brute_force.best_routes(rows, u).items())
+    assert_rows(wayfold.apsp_frontier(edges), [(u, v, length, len(route) - 1) for u, v, length, route in best])
+
+
 def test_text_and_arrays_count_towards_the_broadcast_limit(spark):
     with overridden(spark, {BROADCAST_BYTES: "1000"}):
         for row, fits in [(("x", None), True), (("x" * 1000, None), False), ((None, [0] * 125), False)]:
             assert scratch.save(table(spark, [row], "name string, route array<bigint>")).fits_broadcast == fits
 
 
-def test_rows_are_numbered_across_many_tasks(spark):
-    values = spark.range(1000).select(F.xxhash64("id").alias("value"))
-    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = sorted(rows_of(with_row_numbers(values, ["value"], "number")))
-    assert numbered == [(number, value) for number, (value,) in enumerate(sorted(rows_of(values)), 1)]
+def test_rows_are_numbered_across_files_and_their_splits(spark, tmp_path):
+    spark.range(1, 3001, numPartitions=3).write.csv(f"{tmp_path}/numbers")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
+        numbered = with_file_row_numbers(spark.read.csv(f"{tmp_path}/numbers", "value bigint"), "number")
+    assert_rows(numbered, [(number, number) for number in range(1, 3001)])
+
+
+def test_threads_on_one_session_neither_see_nor_leave_each_others_settings(spark):
+    def count_tasks(tasks):
+        settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+        dealt = spark.range(200).repartition("id").select(F.spark_partition_id().alias("task"))
+        return scratch.save(dealt, settings, last=F.max("task")).stats["last"] + 1
+
+    before = spark.conf.getAll
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(count_tasks, range(1, 9))) == list(range(1, 9))
+    assert spark.conf.getAll == before
 
 
 def test_a_job_leaves_neither_tables_nor_settings_behind(spark, tmp_path):

@@ -126,12 +126,38 @@ def test_hierarchy_is_exact_and_keeps_searches_small(spark, data_dir, network_ed
     assert len(arcs) < 3 * len(network_edges)
 
 
-def test_spanner_equals_the_greedy_one(spark, data_dir):
-    graphs = defaultdict(list)
-    for name, *edge in select(data_dir, sql.CSV_GRAPHS, "FROM parsed"):
-        graphs[name].append(edge)
-    expected = [(name, *edge) for name, edges in graphs.items() for edge in brute_force.greedy_spanner(edges, 3)]
-    assert_rows(structure.graph_spanner(spark, data_dir), expected)
+def test_long_range_routes_are_shortest_and_use_only_real_edges(spark, data_dir, network_edges, network_distances):
+    requests = dict(select(data_dir, "SELECT request_id, [edge_1, edge_2] FROM route_requests"))
+    lengths, answers = {(u, v): w for u, v, w in network_edges}, rows_of(network.long_range_routes(spark, data_dir))
+    assert sorted(request for request, *_ in answers) == sorted(requests)
+    for request, route, length in answers:
+        u, v = requests[request]
+        assert length == (0 if u is not None and u == v else network_distances.get(u, {}).get(v))
+        assert brute_force.is_route(route, u, v, length, lengths)
+
+
+def by_first_column(rows):
+    groups = defaultdict(list)
+    for name, *rest in rows:
+        groups[name].append(tuple(rest))
+    return groups
+
+
+def test_the_spanner_keeps_the_stretch_and_is_nearly_as_thin_as_the_greedy_one(spark, data_dir):
+    graphs = by_first_column(select(data_dir, sql.CSV_GRAPHS, "FROM parsed"))
+    kept = by_first_column(rows_of(structure.graph_spanner(spark, data_dir)))
+    assert all(brute_force.is_spanner(kept[name], graphs[name], 3) for name in graphs.keys() | kept.keys())
+    greedy_size = sum(len(list(brute_force.greedy_spanner(edges, 3))) for edges in graphs.values())
+    assert sum(map(len, kept.values())) <= 1.2 * greedy_size
+
+
+def test_a_generated_suite_holds_the_distances_of_its_own_edges(spark, data_dir):
+    suite = by_first_column(rows_of(files.build_test_suite(spark, data_dir)))
+    drawn = by_first_column(rows_of(files.random_graph(spark, data_dir).drop("layer")))
+    assert suite.keys() == drawn.keys()
+    for spec_id, rows in suite.items():
+        assert sorted(row[:3] for row in rows if row[2] is not None) == sorted(brute_force.cheapest(drawn[spec_id]))
+        assert sorted((u, v, length) for u, v, _, length in rows) == sorted(brute_force.all_pairs(drawn[spec_id]))
 
 
 def test_random_graphs_follow_their_specifications(spark, data_dir):

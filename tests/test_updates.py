@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +11,11 @@ from tests import brute_force
 from tests.helpers import assert_rows, edge_table, random_edges, rows_of, table
 from wayfold.jobs.stores import DistanceStore, EdgeStore, length_table, merge_offers
 from wayfold.operators.temporal import with_distances_as_of
+from wayfold.plans.settings import ROWS_PER_TASK, overridden
 from wayfold.schema import CSV_HEADER, INTEGER_EDGES, PAIR
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.streaming import graph_files, trips, updates
+from wayfold.streaming.sink import ROCKS_DB
 
 UPDATES = "update_id bigint, changed_at timestamp_ntz, change_kind string, edge_1 bigint, edge_2 bigint, length bigint"
 TRIPS = "trip_id bigint, started_at timestamp_ntz, edge_1 bigint, edge_2 bigint"
@@ -85,6 +88,26 @@ def test_added_edges_touch_only_the_pairs_they_shorten(spark, tmp_path):
     assert_rows(store.distances.read(), expected)
 
 
+@pytest.mark.parametrize("method", ["add_edges", "refresh"])
+def test_a_one_edge_batch_reads_only_the_buckets_of_its_sources(spark, tmp_path, method):
+    edges = [edge for start in range(0, 600, 3) for edge in ((start, start + 1, 5), (start + 1, start + 2, 5))]
+    store = DistanceStore(spark, str(tmp_path))
+    with overridden(spark, {ROWS_PER_TASK: "50"}):
+        store.build(edge_table(spark, edges))
+    parts = {part: part.read_bytes() for part in tmp_path.glob("distances/*/key_bucket=*/*.parquet")}
+    unaffected = [part for part in parts if not {0, 1} & set(pd.read_parquet(part)["edge_1"])]
+    assert len(unaffected) >= 10
+
+    # Made-up damage, which fails any job that opens one of these files.
+    for part in unaffected:
+        part.write_bytes(bytes(len(parts[part])))
+    batch = table(spark, [(1, at(1), "put", 1, 2, 1)], UPDATES)
+    assert getattr(store, method)(batch) == 2
+    for part in unaffected:
+        part.write_bytes(parts[part])
+    assert_rows(store.distances.read(), brute_force.all_pairs([*edges, (1, 2, 1)]))
+
+
 @pytest.mark.parametrize("failing", ["distances", "edges"])
 def test_a_refresh_that_stops_halfway_can_be_run_again(spark, tmp_path, monkeypatch, failing):
     store = DistanceStore(spark, str(tmp_path))
@@ -131,6 +154,7 @@ def test_offers_count_once_across_a_crash_and_a_repeated_delivery(spark, tmp_pat
         run((1, at(9), "put", 1, 2, 5))
     run((1, at(9), "put", 1, 2, 5), (2, None, "put", 1, 2, 4), (3, at(0), "remove", 1, 2, 0))
     assert rows_of(cheapest.read()) == [(1, 2, 4, 2)]
+    assert ROCKS_DB in (tmp_path / "checkpoint/offsets/0").read_text()
 
 
 def test_late_trips_correct_their_hour_and_a_replay_adds_nothing(spark, tmp_path):
@@ -147,6 +171,7 @@ def test_late_trips_correct_their_hour_and_a_replay_adds_nothing(spark, tmp_path
     deliver_and_run(late, tmp_path / "inbox", start)
     assert trips.add_to_report(report, late.join(distances.read(), PAIR), batch_id=1) == 0
     assert_rows(report.read().drop("last_batch"), [(at(120), 3, 0, 1, 30), (at(9000), 1, 1, 0, 0)])
+    assert ROCKS_DB in (tmp_path / "checkpoint/offsets/0").read_text()
 
 
 def test_each_arriving_file_is_solved_once(spark, tmp_path):
@@ -161,3 +186,17 @@ def test_each_arriving_file_is_solved_once(spark, tmp_path):
     solved.add(table(spark, [("replayed.csv", 1, CSV_HEADER)], "file_name string, line_no int, line_text string"), 1)
     assert sorted(rows_of(solved.read("summaries"))) == [("a.csv", 2, 3, 14), ("c.csv", 0, 0, 0)]
     assert (solved.read("distances").count(), solved.read("rejected").count()) == (3, 2)
+
+
+def test_the_watcher_tells_sub_folders_apart_and_accounts_for_every_file(spark, tmp_path):
+    # Made-up files: two of one name, one with a byte-order mark, a hidden one and an empty one.
+    files = {"x/g.csv": f"{CSV_HEADER}\n1,2,3\n", "y/g.csv": f"{CSV_HEADER}\n2,3,4\n"}
+    files |= {"mark.csv": f"\ufeff{CSV_HEADER}\n", "_a.csv": CSV_HEADER, "zero.csv": ""}
+    for name, text in files.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(text)
+    solved = graph_files.SolvedGraphs(spark, f"{tmp_path}/solved")
+    graph_files.start_folder_watch(f"{tmp_path}/inbox", solved, f"{tmp_path}/checkpoint").awaitTermination()
+    assert_rows(solved.read("distances"), [("x/g.csv", 1, 2, 3), ("y/g.csv", 2, 3, 4)])
+    assert_rows(solved.read("rejected").drop("line_text"), [("mark.csv", "bad_header")])
+    assert_rows(solved.unhandled(f"{tmp_path}/inbox"), [["_a.csv"], ["zero.csv"]])

@@ -4,7 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.errors import LengthOverflowError
@@ -18,8 +18,16 @@ from wayfold.schema import INTEGER_EDGES, NAMED_EDGES
 from wayfold.sources import random_graph
 from wayfold.sources.edge_csv import read_edges_csv, write_csv, write_paths_csv
 from wayfold.sources.graph_folder import audit_edge_files, read_lines
+from wayfold.sources.outputs import current_output, superseded
 
 _SCHEMAS = {"integers": INTEGER_EDGES, "names": NAMED_EDGES, "infer": None}
+_OPTIONS = {
+    "strategy": {"choices": STRATEGIES},
+    "--plain": {"action": "store_true", "help": "write plain files, not folders of parts"},
+    "--replace": {"action": "store_true", "help": "publish a new version of the output, whether or not it exists"},
+    "--types": {"choices": _SCHEMAS, "default": "integers", "help": "what the vertices and lengths are"},
+    "--windows-text": {"action": "store_true", "help": "accept CRLF line ends and byte-order marks"},
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -34,52 +42,64 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
 
 
+def _input_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_edges_csv(spark, args.input, _SCHEMAS[args.types])
+
+
 def _solve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the shortest path length of every reachable pair of an edge CSV."""
-    solve.solve_csv(spark, args.strategy, args.input, args.output, _SCHEMAS[args.types], args.plain)
+    solve.solve_edges(_input_table(spark, args), args.strategy, args.output, args.plain, args.replace)
 
 
 def _solve_signed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Solve an edge CSV whose negative lengths count."""
-    solve.solve_signed_edges(read_edges_csv(spark, args.input), args.output, args.plain)
+    solve.solve_signed_edges(_input_table(spark, args), args.output, args.plain, args.replace)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Solve an edge CSV, going on from the saved progress of an earlier attempt if there is any."""
-    ResumableSolver(usable_edges(read_edges_csv(spark, args.input)), args.progress).run(args.output)
+    ResumableSolver(usable_edges(_input_table(spark, args)), args.progress).run(args.output)
 
 
 def _solve_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     """Solve every edge CSV of a folder."""
-    folders.solve_graph_folder(spark, args.strategy, args.input, args.output, args.plain)
+    folders.solve_graph_folder(
+        spark, args.strategy, args.input, args.output, args.plain, args.replace, args.windows_text
+    )
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert a space-separated edge list, or a folder of them, to edge CSVs."""
-    folders.prepare_edge_lists(spark, args.input, args.output, args.plain)
+    folders.prepare_edge_lists(spark, args.input, args.output, args.plain, args.replace, args.windows_text)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report which files of a folder would be accepted."""
-    write_csv(audit_edge_files(read_lines(spark, args.input)), args.output)
+    write_csv(audit_edge_files(read_lines(spark, args.input, args.windows_text)), args.output)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a distance CSV sorted by pair, and print where it is."""
-    print(export_sorted_paths(read_edges_csv(spark, args.input), args.folder, args.plain))
+    print(export_sorted_paths(_input_table(spark, args), args.folder, args.plain))
+
+
+def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print where the current version of an output is, or else everything in it that is no longer needed."""
+    for path in superseded(spark, args.output) if args.superseded else [current_output(spark, args.output)]:
+        print(path)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a random layered multigraph."""
-    solve.require_new_csv(spark, args.output)
     spec = {name: getattr(args, name) for name in random_graph.DEFAULTS}
-    write_paths_csv(random_graph.random_graph(spark, args.seed, **spec), args.output, args.plain)
+    with solve.csv_destination(spark, args.output, args.replace) as target:
+        write_paths_csv(random_graph.random_graph(spark, args.seed, **spec), target, args.plain)
 
 
 def _generate_suite(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write random graphs and their expected distances."""
     specs = random_graph.random_specs(spark, args.count, args.seed)
-    folders.generate_suite(specs, args.seed, args.inputs, args.expected, args.plain)
+    folders.generate_suite(specs, args.seed, args.inputs, args.expected, args.plain, args.replace)
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -94,29 +114,30 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wayfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Command, *positionals: str, plain: bool = True) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *arguments: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for positional in positionals:
-            command.add_argument(positional, choices=STRATEGIES if positional == "strategy" else None)
-        if plain:
-            command.add_argument("--plain", action="store_true", help="write plain files, not folders of parts")
+        for argument in arguments:
+            command.add_argument(argument, **_OPTIONS.get(argument, {}))
         return command
 
-    add("solve", _solve, "strategy", "input", "output").add_argument("--types", choices=_SCHEMAS, default="integers")
-    add("solve-signed", _solve_signed, "input", "output")
-    add("resume", _resume, "input", "output", "progress", plain=False)
-    add("solve-folder", _solve_folder, "strategy", "input", "output")
-    add("prepare", _prepare, "input").add_argument("output", nargs="?", help="default: <input>.prepared")
-    add("audit", _audit, "input", "output", plain=False)
-    add("export", _export, "input", "folder")
-
-    generate = add("generate", _generate, "output")
+    writing = "--plain", "--replace"
+    add("solve", _solve, "strategy", "input", "output", "--types", *writing)
+    add("solve-signed", _solve_signed, "input", "output", "--types", *writing)
+    add("resume", _resume, "input", "output", "progress", "--types")
+    add("solve-folder", _solve_folder, "strategy", "input", "output", "--windows-text", *writing)
+    prepare = add("prepare", _prepare, "input", "--windows-text", *writing)
+    prepare.add_argument("output", nargs="?", help="default: <input>.prepared")
+    add("audit", _audit, "input", "output", "--windows-text")
+    add("export", _export, "input", "folder", "--types", "--plain")
+    add("locate", _locate, "output").add_argument("--superseded", action="store_true")
+
+    generate = add("generate", _generate, "output", *writing)
     for name, value in {**random_graph.DEFAULTS, "seed": 0}.items():
         generate.add_argument(f"--{name.replace('_', '-')}", type=type(value), default=value)
-    suite = add("generate-suite", _generate_suite, "inputs", "expected")
+    suite = add("generate-suite", _generate_suite, "inputs", "expected", *writing)
     suite.add_argument("--count", type=int, default=5)
     suite.add_argument("--seed", type=int, default=0)
-    verify = add("verify", _verify, "inputs", "expected", "report", plain=False)
+    verify = add("verify", _verify, "inputs", "expected", "report")
     verify.add_argument("--strategies", nargs="+", choices=STRATEGIES, default=["linear", "doubling"])
     return parser

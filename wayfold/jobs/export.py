@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators.algebra import sort_paths
-from wayfold.sources.edge_csv import write_paths_csv
-from wayfold.sources.versions import VersionedFolder
-
-_NAME = "paths.csv"
+from wayfold.plans.numbering import with_file_row_numbers
+from wayfold.schema import INTEGER_EDGES
+from wayfold.sources.edge_csv import read_edges_csv, write_paths_csv
+from wayfold.sources.outputs import current_output, destination
 
 
 def export_sorted_paths(paths: DataFrame, folder: str, single_file: bool = False) -> str:
@@ -15,18 +15,18 @@ def export_sorted_paths(paths: DataFrame, folder: str, single_file: bool = False
     The part files, read in name order, are sorted by pair. The new export replaces the one before only
     once it is complete, so a reader never meets a mixture of the two.
     """
-    exports = VersionedFolder(paths.sparkSession, folder)
-    earlier = exports.versions()
-    version = exports.reserve("export")
-    write_paths_csv(sort_paths(paths), f"{version}/{_NAME}", single_file)
-    exports.publish(version)
-    exports.discard(earlier)
-    return f"{version}/{_NAME}"
+    with destination(paths.sparkSession, folder, replace=True) as target:
+        write_paths_csv(sort_paths(paths), target, single_file)
+    return target
 
 
 def current_export(spark: SparkSession, folder: str) -> str:
     """The location of the last complete export."""
-    latest = VersionedFolder(spark, folder).latest()
-    if latest is None:
+    if (location := current_output(spark, folder)) == folder:
         raise FileNotFoundError(f"{folder} holds no complete export")
-    return f"{latest.path}/{_NAME}"
+    return location
+
+
+def read_export(spark: SparkSession, folder: str, schema: str = INTEGER_EDGES) -> DataFrame:
+    """The current export, with each row's ``row_no`` in its files."""
+    return with_file_row_numbers(read_edges_csv(spark, current_export(spark, folder), schema), "row_no")

@@ -1,57 +1,85 @@
 """Jobs over folders of graph files. All graphs of a folder are processed together, never one by one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.lines import with_csv_extension
 from wayfold.jobs import rejected_path
+from wayfold.operators.edges import min_edges
 from wayfold.operators.shortest import require_strategy, shortest_paths
 from wayfold.plans.scratch import save
-from wayfold.schema import EDGE_COLUMNS
+from wayfold.schema import EDGE_COLUMNS, PAIR
 from wayfold.sources import filesystem
 from wayfold.sources.graph_folder import (
+    GraphFiles,
     parse_edge_csvs,
     parse_edge_lists,
     read_graph_folder,
     read_lines,
     write_graph_folder,
 )
+from wayfold.sources.outputs import destination
 from wayfold.sources.parquet import write_table
 from wayfold.sources.random_graph import invalid_specs, random_graphs, valid_specs
 
 
-def load_graph_folder(spark: SparkSession, input_folder: str, output_path: str) -> DataFrame:
+@contextmanager
+def _new_output(spark: SparkSession, path: str, replace: bool) -> Iterator[str]:
+    with destination(spark, path, replace) as target:
+        filesystem.require_absent(spark, target, rejected_path(target))
+        yield target
+
+
+def load_graph_folder(
+    spark: SparkSession, input_folder: str, output_path: str, windows_text: bool = False
+) -> DataFrame:
     """Load a folder of edge CSVs into one typed Parquet table with ``file_name``, and return it."""
     filesystem.require_absent(spark, output_path, rejected_path(output_path))
-    files = parse_edge_csvs(read_lines(spark, input_folder))
+    files = parse_edge_csvs(read_lines(spark, input_folder, windows_text))
     files.quarantine(rejected_path(output_path))
     return write_table(files.edges, output_path)
 
 
 def solve_graph_folder(
-    spark: SparkSession, strategy: str, input_folder: str, output_folder: str, plain_files: bool = False
+    spark: SparkSession,
+    strategy: str,
+    input_folder: str,
+    output_folder: str,
+    plain_files: bool = False,
+    replace: bool = False,
+    windows_text: bool = False,
 ) -> DataFrame:
     """Write the distances of every acceptable edge CSV under its own name, and return them all."""
     require_strategy(strategy)
-    filesystem.require_absent(spark, output_folder, rejected_path(output_folder))
-    files = parse_edge_csvs(read_lines(spark, input_folder))
-    paths = shortest_paths(files.edges, strategy, by=["file_name"])
-    write_graph_folder(paths, files.names, output_folder, plain_files)
-    files.quarantine(rejected_path(output_folder))
+    with _new_output(spark, output_folder, replace) as target:
+        files = parse_edge_csvs(read_lines(spark, input_folder, windows_text))
+        paths = shortest_paths(files.edges, strategy, by=["file_name"])
+        write_graph_folder(paths, files.names, target, plain_files)
+        files.quarantine(rejected_path(target))
     return paths
 
 
 def prepare_edge_lists(
-    spark: SparkSession, input_path: str, output_folder: str | None = None, plain_files: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str | None = None,
+    plain_files: bool = False,
+    replace: bool = False,
+    windows_text: bool = False,
 ) -> DataFrame:
     """Turn raw edge lists into edge CSVs of unit length, by default under ``<input>.prepared``.
 
     Each CSV is named like its input, with the extension replaced. Inputs that would get the same name are
     not merged: they are written under their own names to ``<output>.clashes``.
     """
-    output_folder = output_folder or f"{input_path.rstrip('/')}.prepared"
-    filesystem.require_absent(spark, output_folder, rejected_path(output_folder))
-    files = parse_edge_lists(read_lines(spark, input_path))
+    with _new_output(spark, output_folder or f"{input_path.rstrip('/')}.prepared", replace) as target:
+        return _write_as_csvs(parse_edge_lists(read_lines(spark, input_path, windows_text)), target, plain_files)
+
+
+def _write_as_csvs(files: GraphFiles, output_folder: str, plain_files: bool) -> DataFrame:
     csv_name = with_csv_extension("file_name").alias("csv_name")
     edges, names = files.edges.select("file_name", csv_name, *EDGE_COLUMNS), files.names.select("file_name", csv_name)
     clashes = save(names.groupBy("csv_name").count().where("count > 1"))
@@ -87,19 +115,39 @@ def solve_edge_lists(spark: SparkSession, input_path: str, output_folder: str, s
     return paths.withColumn("file_name", F.regexp_replace("file_name", r"\.csv\z", ""))
 
 
-def generate_graphs(specs: DataFrame, seed: int, output_folder: str, plain_files: bool = False) -> DataFrame:
+def generate_graphs(
+    specs: DataFrame, seed: int, output_folder: str, plain_files: bool = False, replace: bool = False
+) -> DataFrame:
     """Write ``graph_<spec_id>.csv`` with all layers for every valid specification, and return the edges."""
-    filesystem.require_absent(specs.sparkSession, output_folder, rejected_path(output_folder))
-    name = F.concat(F.lit("graph_"), "spec_id", F.lit(".csv")).alias("file_name")
-    edges = random_graphs(specs, seed)
-    write_graph_folder(edges.select(name, *EDGE_COLUMNS), valid_specs(specs).select(name), output_folder, plain_files)
-    invalid_specs(specs).write.parquet(rejected_path(output_folder))
+    edges, name = random_graphs(specs, seed), _generated_name()
+    with _new_output(specs.sparkSession, output_folder, replace) as target:
+        write_graph_folder(edges.select(name, *EDGE_COLUMNS), valid_specs(specs).select(name), target, plain_files)
+        invalid_specs(specs).write.parquet(rejected_path(target))
     return edges
 
 
 def generate_suite(
-    specs: DataFrame, seed: int, input_folder: str, expected_folder: str, plain_files: bool = False
-) -> None:
-    """Write random graphs and their Floyd-Warshall distances, for an acceptance run to use."""
-    generate_graphs(specs, seed, input_folder, plain_files)
-    solve_graph_folder(specs.sparkSession, "floyd_warshall", input_folder, expected_folder, plain_files)
+    specs: DataFrame,
+    seed: int,
+    input_folder: str,
+    expected_folder: str,
+    plain_files: bool = False,
+    replace: bool = False,
+) -> DataFrame:
+    """Write random graphs and their Floyd-Warshall distances, for an acceptance run to use.
+
+    Returns the distances by ``spec_id``, with the ``edge_length`` of each pair that has an edge.
+    """
+    spark, graph = specs.sparkSession, ["file_name"]
+    with _new_output(spark, expected_folder, replace) as target:
+        generate_graphs(specs, seed, input_folder, plain_files, replace)
+        edges = save(min_edges(read_graph_folder(spark, input_folder), graph)).df
+        paths = shortest_paths(edges, "floyd_warshall", graph)
+        write_graph_folder(paths, valid_specs(specs).select(_generated_name()), target, plain_files)
+    both = paths.join(edges.withColumnRenamed("length", "edge_length"), [*graph, *PAIR], "left")
+    spec_id = F.regexp_extract("file_name", r"-?\d+", 0).cast("long").alias("spec_id")
+    return both.select(spec_id, *PAIR, "edge_length", "length")
+
+
+def _generated_name() -> Column:
+    return F.concat(F.lit("graph_"), "spec_id", F.lit(".csv")).alias("file_name")

@@ -1,12 +1,13 @@
 """An all-pairs run that survives the end of its application."""
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.lengths import exact_total
-from wayfold.jobs.solve import require_new_csv
+from wayfold.jobs.solve import csv_destination
 from wayfold.operators.arcs import first_steps, labels_as_paths, prepare_arcs
 from wayfold.plans import rules
 from wayfold.plans.scratch import temporary_tables
@@ -14,6 +15,8 @@ from wayfold.plans.search import Search
 from wayfold.sources.edge_csv import write_paths_csv
 from wayfold.sources.versions import VersionedFolder
 
+_log = logging.getLogger(__name__)
+
 _FINISHED = "finished"
 
 
@@ -21,7 +24,8 @@ class ResumableSolver:
     """The linear strategy, with its state published under ``progress_folder`` as it goes.
 
     States are filed under a fingerprint of the edges. A new solver for the same edges continues from
-    the last complete state, and never sees a half-written one or that of another graph.
+    the last complete state, and never sees a half-written one or that of another graph. The output
+    appears only when it is complete, so a crash while writing it does not block the restart either.
     """
 
     def __init__(self, edges: DataFrame, progress_folder: str, hops_per_save: int = 8):
@@ -39,7 +43,10 @@ class ResumableSolver:
 
         With ``stop_after_hops`` the run stops once it has saved the walks of up to that many edges.
         """
-        require_new_csv(self.spark, output_path)
+        with csv_destination(self.spark, output_path) as target:
+            return self._advance(target, stop_after_hops)
+
+    def _advance(self, output_path: str, stop_after_hops: int | None) -> bool:
         hops, labels = self._saved_state()
         while stop_after_hops is None or hops < stop_after_hops:
             steps = self.hops_per_save if stop_after_hops is None else min(self.hops_per_save, stop_after_hops - hops)
@@ -72,6 +79,7 @@ class ResumableSolver:
         self._progress.discard(self._progress.versions())
         if self._progress.latest():
             self._progress.publish(self._progress.reserve(_FINISHED))
+            _log.warning("%s holds progress of an earlier application, which is no longer needed", self._progress.path)
 
 
 def _fingerprint(arcs: DataFrame) -> str:

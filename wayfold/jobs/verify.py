@@ -11,7 +11,8 @@ from wayfold.operators.algebra import union_paths
 from wayfold.operators.compare import diff_paths
 from wayfold.operators.shortest import STRATEGIES, require_strategy
 from wayfold.plans.scratch import save, temporary_tables
-from wayfold.sources.graph_folder import parse_edge_csvs, read_graph_folder, read_lines
+from wayfold.sources.graph_folder import listed_graphs, parse_edge_csvs, read_graph_folder, read_lines
+from wayfold.sources.outputs import current_output
 from wayfold.sources.parquet import write_table
 from wayfold.sources.versions import VersionedFolder
 
@@ -30,8 +31,9 @@ def verify_graph_folder(
 ) -> DataFrame:
     """One row per graph and run, telling whether it ``passed``. Inputs and expectations pair by file name.
 
-    Each call adds a version to ``report_folder`` with the mismatching pairs of every run, and appends
-    each run's time and pass count to the CSV log in ``<report_folder>/log``.
+    A graph fails every run if it lacks an acceptable input or an expected file. Each call adds a version to
+    ``report_folder`` with the ``mismatches`` of every run, those ``unpaired`` graphs and the ``rejected``
+    inputs and lines, and appends each run's time and pass count to the CSV log in ``<report_folder>/log``.
     """
     for strategy in strategies:
         require_strategy(strategy)
@@ -40,25 +42,39 @@ def verify_graph_folder(
         raise ValueError("there is nothing to verify: every strategy is switched off")
     files = parse_edge_csvs(read_lines(spark, input_folder))
     expected = save(read_graph_folder(spark, expected_folder)).df
-    sizes = files.names.join(expected.groupBy("file_name").agg(F.count("*").alias("n_expected")), "file_name", "left")
+    sizes = expected.groupBy("file_name").agg(F.count("*").alias("n_expected"))
+    graphs = save(_pair(files.names, expected_folder).join(sizes, "file_name", "left")).df
 
     reports = VersionedFolder(spark, report_folder)
     report = reports.reserve("report")
+    files.quarantine(f"{report}/rejected")
+    write_table(graphs.select("file_name", "fault").dropna(), f"{report}/unpaired")
     runs = []
     for name, solver in solvers.items():
         mismatches, seconds = _run(solver, files.edges, expected, f"{report}/mismatches/run_name={name}")
         counts = mismatches.groupBy("file_name").agg(F.count("*").alias("n_mismatches"))
         run = {"run_name": F.lit(name), "seconds": F.lit(seconds)}
-        runs.append(sizes.join(counts, "file_name", "left").withColumns(run))
-    verdicts = union_paths(*runs).fillna(0).withColumn("passed", F.col("n_mismatches") == 0)
+        runs.append(graphs.join(counts, "file_name", "left").withColumns(run))
+    verdicts = union_paths(*runs).fillna(0).withColumn("passed", (F.col("n_mismatches") == 0) & F.isnull("fault"))
     results = save(verdicts, passed=F.count_if("passed"))
     reports.publish(report)
 
     _append_to_log(results.df, f"{report_folder}/log")
     _log.info("%d of %d runs passed", results.stats["passed"], results.rows)
+    if n_rejected := files.faults.where("fault != 'malformed_line'").count():
+        _log.warning("%d input files were rejected and not solved; see %s/rejected", n_rejected, report)
     return results.df.select("file_name", "run_name", "n_expected", "n_mismatches", "passed")
 
 
+def _pair(inputs: DataFrame, expected_folder: str) -> DataFrame:
+    """Every graph that has an acceptable input or an expected file, with a ``fault`` unless it has both."""
+    listed = listed_graphs(inputs.sparkSession, current_output(inputs.sparkSession, expected_folder))
+    expected = listed.where(F.col("file_name").endswith(".csv")).distinct().withColumn("has_expected", F.lit(True))
+    both = inputs.withColumn("has_input", F.lit(True)).join(expected, "file_name", "full")
+    fault = F.when(F.isnull("has_input"), "no_acceptable_input").when(F.isnull("has_expected"), "no_expected_file")
+    return both.select("file_name", fault.alias("fault"))
+
+
 def _append_to_log(results: DataFrame, log_folder: str) -> None:
     totals = results.groupBy("run_name", "seconds").agg(
         F.count_if("passed").alias("passed"), F.count("*").alias("runs"), F.current_timestamp().alias("logged_at")

@@ -47,6 +47,12 @@ def diff_paths(actual: DataFrame, expected: DataFrame, by: Sequence[str] = ()) -
     return both.where(~found.eqNullSafe(wanted)).withColumn("status", status)
 
 
+def require_same_paths(actual: DataFrame, expected: DataFrame) -> None:
+    """Fail, with one example, if two tables disagree on any pair."""
+    if example := diff_paths(actual, expected).first():
+        raise RuntimeError(f"two distance tables disagree: {example.asDict()}")
+
+
 def path_summary(paths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The signature by which runs are compared: ``n_paths`` and ``total_length``."""
     whole = isinstance(paths.schema["length"].dataType, IntegralType)

@@ -1,21 +1,21 @@
 """Consecutive row numbers over a whole table, without moving the table into one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.plans.scratch import save
 
 
-def with_row_numbers(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
-    """Number the rows from 1 by ``order``, which must not have ties.
+def with_file_row_numbers(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 1, as they stand in its files when those are taken in name order.
 
-    The table is range-sorted and each task numbers its own rows. Only the row counts of the tasks,
-    one row each, pass through a single window.
+    Each task numbers the rows of its own splits. Only the row counts of the splits, one row each, pass
+    through a single window.
     """
-    local = {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    ordered = save(df.orderBy(order).withColumns(local)).df
-    tasks = ordered.groupBy("_task").agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.orderBy("_task"))
-    shifts = save(tasks.select("_task", (rows_so_far - F.col("last")).alias("_shift")))
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
+    rows = save(scan.withColumns({"_split": split, "_position": F.monotonically_increasing_id()})).df
+    splits = rows.groupBy("_split").agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
+    rows_so_far = F.sum("rows").over(Window.orderBy("_split"))
+    shifts = save(splits.select("_split", (rows_so_far - F.col("last")).alias("_shift")))
     number = F.col("_position") + F.col("_shift")
-    return ordered.join(shifts.lookup(), "_task").select(number.alias(name), *df.columns)
+    return rows.join(shifts.df, "_split").select(number.alias(name), *scan.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfold.jobs import export, solve
 from wayfold.jobs.resume import ResumableSolver
 from wayfold.operators import compare, shortest
-from wayfold.plans.numbering import with_row_numbers
+from wayfold.operators.edges import usable_edges
 from wayfold.plans.scratch import save
 from wayfold.queries import sql
 from wayfold.queries.tables import Tables
@@ -63,11 +63,8 @@ def apsp_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.withColumnRenamed("old_length", "length_at_stop")
 
 
-NAMED_PATHS_SQL = sql.statement(
-    sql.cheapest("e", "named_edges", "edge_1 <> '' AND edge_2 <> '' AND isfinite(length) AND length >= 0"),
-    sql.DISTANCES,
-    _LENGTHS,
-)
+_NAMED_EDGES = sql.cheapest("e", "named_edges", "edge_1 <> '' AND edge_2 <> '' AND isfinite(length) AND length >= 0")
+NAMED_PATHS_SQL = sql.statement(_NAMED_EDGES, sql.DISTANCES, _LENGTHS)
 
 
 def apsp_named_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +98,32 @@ NUMBERED_PATHS_SQL = sql.statement(
 def export_sorted_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the distances in pair order, and return them with their position in the export."""
     tables = Tables(spark, data_dir)
-    paths = shortest.apsp_linear(tables.edges())
-    export.export_sorted_paths(paths, tables.new_output("export"))
-    return with_row_numbers(paths, PAIR, "row_no")
+    folder = tables.new_output("export")
+    export.export_sorted_paths(shortest.apsp_linear(tables.edges()), folder)
+    return export.read_export(spark, folder)
+
+
+NUMBERED_NAMED_PATHS_SQL = sql.statement(
+    _NAMED_EDGES, sql.DISTANCES, "SELECT row_number() OVER (ORDER BY edge_1, edge_2) AS row_no, * FROM d"
+)
+
+
+def publish_named_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the distances of a CSV of names once a restarted run and the signed solver confirm them, with hops."""
+    tables = Tables(spark, data_dir)
+    source = tables.as_csv("named_edges")
+    resumed, folder = tables.new_output("resumed.csv"), tables.new_output("export")
+    paths = solve.solve_csv_with_hops(spark, source, tables.new_output("paths.csv"), NAMED_EDGES)
+
+    edges, progress = usable_edges(read_edges_csv(spark, source, NAMED_EDGES)), tables.new_output("progress")
+    ResumableSolver(edges, progress).run(resumed, stop_after_hops=STOP_AFTER_HOPS)
+    ResumableSolver(edges, progress).run(resumed)
+    compare.require_same_paths(read_edges_csv(spark, resumed, NAMED_EDGES), paths)
+    compare.require_same_paths(solve.solve_signed_edges(edges, tables.new_output("signed.csv")), paths)
+
+    export.export_sorted_paths(paths, folder)
+    published = export.read_export(spark, folder, NAMED_EDGES)
+    return published.join(paths.drop("length"), PAIR).select(*published.columns, "hops")
 
 
 PIVOT_PATHS_SQL = sql.statement(

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.jobs import folders, verify
+from wayfold.jobs import folders, solve, verify
 from wayfold.jobs.validate import validate_table
 from wayfold.operators import shortest
 from wayfold.operators.algebra import union_paths
+from wayfold.operators.compare import path_summary
 from wayfold.operators.edges import min_edges
 from wayfold.queries import sql
 from wayfold.queries.tables import Tables
@@ -33,8 +34,7 @@ LISTED_EDGES_SQL = sql.statement(sql.LIST_GRAPHS, "SELECT * FROM parsed")
 
 def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of raw edge lists as edges of length 1."""
-    lines = graph_folder.read_lines(spark, Tables(spark, data_dir).as_files("list_lines"))
-    return graph_folder.parse_edge_lists(lines).edges
+    return edge_csv.read_edge_list(spark, Tables(spark, data_dir).as_files("list_lines"), per_file=True)
 
 
 WRITTEN_EDGES_SQL = sql.statement(sql.SIGNED_EDGES, "SELECT * FROM e")
@@ -83,9 +83,9 @@ def solve_graph_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apsp_floyd_warshall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distances of every graph file, with the small graphs solved as dense matrices."""
+    """The distances of every graph file, by joins over blocks of pivots."""
     files = graph_folder.parse_edge_csvs(Tables(spark, data_dir).read("csv_lines"))
-    return shortest.apsp_floyd_warshall(files.edges, by=["file_name"])
+    return shortest.shortest_paths(files.edges, "floyd_warshall", by=["file_name"])
 
 
 ACCEPTANCE_SQL = sql.statement(
@@ -160,3 +160,43 @@ def random_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate and write one random layered multigraph per specification."""
     tables = Tables(spark, data_dir)
     return folders.generate_graphs(tables.read("graph_specs"), SEED, tables.new_output("graphs"))
+
+
+def build_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a folder of random graphs and a folder of their exact distances, and return those distances."""
+    tables = Tables(spark, data_dir)
+    inputs, expected = tables.new_output("inputs"), tables.new_output("expected")
+    return folders.generate_suite(tables.read("graph_specs"), SEED, inputs, expected)
+
+
+RERUN_TOTALS_SQL = sql.statement(
+    sql.EDGES,
+    sql.DISTANCES,
+    sql.cheapest("chains", "chain_edges"),
+    sql.closure("along_chains", "chains"),
+    sql.LIST_GRAPHS,
+    """totals(job_name, run_no, n_rows, total) AS (SELECT * FROM (
+        SELECT 'solve', 1, count(*), sum(length) FROM d
+        UNION ALL SELECT 'solve', 2, count(*), sum(length) FROM along_chains
+        UNION ALL SELECT 'prepare', unnest([1, 2]), count(*), sum(length) FROM parsed))""",
+    "SELECT job_name, run_no::BIGINT AS run_no, n_rows, coalesce(total, 0)::DECIMAL(38, 0) AS total_length FROM totals",
+)
+
+
+def rerun_to_same_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the solver and the converter twice to one output each, and sum up what the output holds after every run."""
+    tables = Tables(spark, data_dir)
+    paths, prepared = tables.new_output("paths.csv"), tables.new_output("prepared")
+    lists = tables.as_files("list_lines")
+
+    def summary(job_name: str, run_no: int, output: DataFrame) -> DataFrame:
+        run = F.lit(job_name).alias("job_name"), F.lit(run_no).cast("long").alias("run_no")
+        return tables.store("summary", path_summary(output).withColumnRenamed("n_paths", "n_rows").select(*run, "*"))
+
+    summaries = []
+    for run_no, name in enumerate(["graph_edges", "chain_edges"], start=1):
+        solve.solve_csv(spark, "doubling", tables.as_csv(name), paths, replace=True)
+        summaries.append(summary("solve", run_no, edge_csv.read_edges_csv(spark, paths)))
+        folders.prepare_edge_lists(spark, lists, prepared, replace=True)
+        summaries.append(summary("prepare", run_no, graph_folder.read_graph_folder(spark, prepared)))
+    return union_paths(*summaries)

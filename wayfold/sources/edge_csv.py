@@ -6,9 +6,11 @@ from pyspark.sql.types import StringType, StructType
 
 from wayfold.errors import InvalidEdgesError
 from wayfold.operators.edges import as_edges, with_unit_length
-from wayfold.plans.settings import SPLIT_HOT_KEYS, overridden
-from wayfold.schema import CSV_HEADER, EDGE_COLUMNS, INTEGER_EDGES
+from wayfold.plans.settings import SPLIT_HOT_KEYS, job_settings
+from wayfold.schema import CSV_HEADER, EDGE_COLUMNS, INTEGER_EDGES, PAIR
 from wayfold.sources import filesystem
+from wayfold.sources.graph_folder import parse_edge_lists, read_lines
+from wayfold.sources.outputs import current_output, staged
 
 # RFC 4180 quoting with nothing trimmed, so that vertex names are read back exactly as written.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -20,43 +22,49 @@ def read_edges_csv(spark: SparkSession, path: str, schema: str | None = INTEGER_
     Any header but ``edge_1,edge_2,length`` is refused: a swapped one would silently reverse every
     edge. An empty field is null, and a field of the wrong type fails the job.
     """
-    first = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).first()
+    path = current_output(spark, path)
+    lines = spark.read.text(path)
+    first = lines.where(F.col("_metadata.file_block_start") == 0).first()
     if first is None or first.value != CSV_HEADER:
         raise InvalidEdgesError(f"{path} must begin with {CSV_HEADER!r}, not {first and first.value!r}")
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    if schema is None:
-        return as_edges(reader.csv(path, inferSchema=True, multiLine=True))
-    # Names may hold line breaks. Files of numbers cannot, and so stay splittable.
-    has_names = isinstance(StructType.fromDDL(schema)["edge_1"].dataType, StringType)
-    return reader.csv(path, schema, multiLine=has_names)
+    may_have_names = schema is None or isinstance(StructType.fromDDL(schema)["edge_1"].dataType, StringType)
+    multi_line = may_have_names and _breaks_inside_quotes(lines)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
+    return reader.csv(path, schema) if schema else as_edges(reader.csv(path, inferSchema=True))
 
 
-def read_edge_list(spark: SparkSession, path: str, separator: str = " ") -> DataFrame:
-    """Read lines of source and target, without a header, as edges of length 1. A bad line fails the job."""
+def _breaks_inside_quotes(lines: DataFrame) -> bool:
+    """Whether some name holds a line break. Only then must each file be parsed whole by one task."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not lines.where(n_quotes % 2 == 1).isEmpty()
+
+
+def read_edge_list(spark: SparkSession, path: str, separator: str = " ", per_file: bool = False) -> DataFrame:
+    """Read lines of source and target, without a header, as edges of length 1. A bad line fails the job.
+
+    With ``per_file`` every file is a graph of its own, named in ``file_name``, and bad lines are left out.
+    """
+    if per_file:
+        return parse_edge_lists(read_lines(spark, path), separator).edges
     return with_unit_length(spark.read.csv(path, "edge_1 bigint, edge_2 bigint", sep=separator, mode="FAILFAST"))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write any table in parallel, as a new folder of part files with headers."""
-    with overridden(df.sparkSession, SPLIT_HOT_KEYS):
+    with job_settings(df.sparkSession, SPLIT_HOT_KEYS):
         df.write.options(**_DIALECT).csv(path)
 
 
 def write_paths_csv(paths: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write an edge or distance table to ``path``, which must not exist yet.
+    """Write an edge or distance table to ``path``, which must not exist yet and appears only when complete.
 
-    ``single_file`` makes one plain file. One task writes it, so it is meant for small tables.
+    ``single_file`` makes one plain file, sorted by pair. One task writes it, so it is meant for small tables.
     """
-    paths = paths.select(EDGE_COLUMNS)
-    if not single_file:
-        write_csv(paths, path)
-        return
-    spark = paths.sparkSession
-    filesystem.require_absent(spark, path)
-    parts = filesystem.new_path(spark, filesystem.parent_of(spark, path), "_writing")
-    try:
-        write_csv(paths.coalesce(1), parts)
-        (part,) = filesystem.find(spark, parts, "part-*")
-        filesystem.move(spark, part, path)
-    finally:
-        filesystem.remove_own(spark, parts)
+    spark, paths = paths.sparkSession, paths.select(EDGE_COLUMNS)
+    with staged(spark, path) as draft:
+        if single_file:
+            write_csv(paths.repartition(1).sortWithinPartitions(PAIR), f"{draft}.parts")
+            (part,) = filesystem.find(spark, f"{draft}.parts", "part-*")
+            filesystem.move(spark, part, draft)
+        else:
+            write_csv(paths, draft)

@@ -62,6 +62,41 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(target) or [])
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Every file at or under a path or glob pattern, including those whose names make Spark skip them."""
+    roots, entries = _glob(spark, pattern), []
+    while level := _glob(spark, pattern):
+        entries, pattern = entries + level, f"{pattern}/*"
+    parents = {entry.rpartition("/")[0] for entry in entries}
+    leaves = [entry for entry in entries if entry not in parents]
+    # Asking about each leaf is slow, and is needed only if some of them are empty folders.
+    if len(roots) == 1 and _count_files(spark, roots[0]) == len(leaves):
+        return leaves
+    return [leaf for leaf in leaves if is_file(spark, leaf)]
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The matches are fetched from the JVM as one string, rather than by several calls each."""
+    system, target = _resolve(spark, pattern)
+    matches, hadoop = system.globStatus(target), spark._jvm.org.apache.hadoop
+    if not matches:
+        return []
+    # Joining takes a list, and the gateway finds the method that makes one only for an array of plain objects.
+    paths = spark.sparkContext._gateway.new_array(spark._jvm.Object, len(matches))
+    spark._jvm.System.arraycopy(hadoop.fs.FileUtil.stat2Paths(matches), 0, paths, 0, len(matches))
+    return sorted(hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(paths)).split("\0"))
+
+
+def _count_files(spark: SparkSession, path: str) -> int:
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getFileCount()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, target = _resolve(spark, path)
+    return system.isFile(target)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     system, target = _resolve(spark, path)
     system.createNewFile(target)
@@ -71,7 +106,9 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a freshly written file its final name, which must be free."""
     require_absent(spark, destination)
     system, origin = _resolve(spark, source)
-    if not system.rename(origin, _resolve(spark, destination)[1]):
+    target = _resolve(spark, destination)[1]
+    system.mkdirs(target.getParent())
+    if not system.rename(origin, target):
         raise OSError(f"could not move {source} to {destination}")
 
 

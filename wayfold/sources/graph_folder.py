@@ -2,12 +2,16 @@
 
 A graph called ``a.csv`` may be a plain file, a folder ``a.csv/`` of part files, or a partition
 ``file_name=a.csv/``. The last is what :func:`write_graph_folder` makes, because it lets many tasks share
-one large graph. Files are read as *lines* ``(file_name, line_no, line_text)``, so that one bad file or
-line never stops the others. Only the order of ``line_no`` within a file has meaning.
+one large graph. A graph in a sub-folder is called by its path from the top, such as ``x/a.csv``.
+
+Files are read as *lines* ``(file_name, line_no, line_text)``, so that one bad file or line never stops the
+others. Only the order of ``line_no`` within a file has meaning. A row without number and text only says that
+its file exists, so that one which is empty, or which Spark skips for its name, is still accounted for.
 """
 
+import re
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +19,21 @@ from pyspark.sql import functions as F
 from wayfold.functions.lines import holds_numbers, split_numbers
 from wayfold.operators.edges import with_unit_length
 from wayfold.plans.scratch import save
-from wayfold.plans.settings import SPLIT_HOT_KEYS, overridden, rows_per_task
+from wayfold.plans.settings import SPLIT_HOT_KEYS, job_settings, rows_per_task
 from wayfold.schema import CSV_HEADER, EDGE_COLUMNS, INTEGER_EDGES, PAIR
 from wayfold.sources import filesystem
+from wayfold.sources.literals import small_table
+from wayfold.sources.outputs import current_output
 from wayfold.sources.parquet import write_table
 
 # Part files are numbered with five digits. More would break the order of their names.
 _MAX_WRITERS = 100_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zstd?)\z"
+_HIDDEN = r"(^|/)[_.]|\._COPYING_\z"
+_WRITERS_OWN_FILES = re.compile(r"(^|/)(_SUCCESS$|_temporary/|\.[^/]*\.crc$)")
+
 
 @dataclass(frozen=True)
 class GraphFiles:
@@ -37,14 +48,30 @@ class GraphFiles:
         write_table(self.faults, path)
 
 
-def file_name() -> Column:
+def top_folder(spark: SparkSession, path: str) -> str:
+    """The folder that the graphs at ``path``, which may be one file or a glob pattern, are named from."""
+    whole = filesystem.parent_of(spark, f"{path}/child")
+    fixed = re.sub(r"/[^/]*[*?\[{].*", "", whole)
+    return fixed.rpartition("/")[0] if filesystem.is_file(spark, fixed) else fixed.rstrip("/")
+
+
+def _scanned_name(top: str) -> Column:
     """For a row of a file scan, the name of the graph that it belongs to."""
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    own = F.col("_metadata.file_name")
+    prefix = F.substring_index("_metadata.file_path", "/", top.count("/") + 1)
+    return _graph_name(F.substr("_metadata.file_path", F.length(prefix) + 2))
+
+
+def _graph_name(path: Column) -> Column:
+    """The graph of a file, from its URL-encoded path below the top folder."""
+    own = F.substring_index(path, "/", -1)
+    folder = F.left(path, F.length(path) - F.length(own) - 1)
+    parent = F.substring_index(folder, "/", -1)
+    above = F.left(folder, F.length(folder) - F.length(parent))
+    partition_value = _unescape(_unescape(F.substring_index(parent, "=", -1)))
     return (
-        F.when(parent.startswith("file_name="), _unescape(_unescape(F.substring_index(parent, "=", -1))))
-        .when(parent.endswith(".csv") & own.startswith("part-"), _unescape(parent))
-        .otherwise(_unescape(own))
+        F.when(parent.startswith("file_name="), F.concat(_unescape(above), partition_value))
+        .when(parent.endswith(".csv") & own.startswith("part-"), _unescape(folder))
+        .otherwise(_unescape(path))
         .alias("file_name")
     )
 
@@ -53,10 +80,10 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def with_file_positions(text_scan: DataFrame) -> DataFrame:
+def with_file_positions(text_scan: DataFrame, top: str) -> DataFrame:
     """Tag each row of a batch or streaming text scan with its graph and the ``split`` it was read from."""
-    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
-    return text_scan.select(file_name(), split.alias("split"), F.col("value").alias("line_text"))
+    split = F.struct(F.col("_metadata.file_name").alias("part"), "_metadata.file_block_start", "_metadata.file_size")
+    return text_scan.select(_scanned_name(top), split.alias("split"), F.col("value").alias("line_text"))
 
 
 def number_lines(positioned: DataFrame) -> DataFrame:
@@ -65,31 +92,76 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     return positioned.select("file_name", line_no.alias("line_no"), "line_text")
 
 
+def with_byte_order_marks(lines: DataFrame) -> DataFrame:
+    """Put back the mark that Spark drops from the start of a file, so that saved ``lines`` are exactly as written.
+
+    Such a file is three bytes longer than its lines and their ends, of which the last may be missing.
+    """
+    first_row = F.min(F.when(F.col("line_no.split.file_block_start") == 0, F.col("line_no.row"))).alias("marked_row")
+    parts = lines.groupBy("file_name", "line_no.split.part", "line_no.split.file_size")
+    parts = parts.agg(first_row, F.sum(F.octet_length("line_text") + 1).alias("read"))
+    marked = save(parts.where(F.expr("file_size - read IN (2, 3)") & ~F.col("part").rlike(_COMPRESSED)))
+    if not marked.rows:
+        return lines
+    flagged = lines.join(marked.lookup().select("marked_row"), F.col("line_no.row") == F.col("marked_row"), "left")
+    mark = F.when(F.isnotnull("marked_row"), _BYTE_ORDER_MARK).otherwise("")
+    return flagged.withColumn("line_text", F.concat(mark, "line_text")).drop("marked_row")
+
+
+def listed_graphs(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file at or under ``path``, by the file system's own listing."""
+    top = top_folder(spark, path)
+    below_top = (file[len(top) + 1 :] for file in filesystem.list_files(spark, path))
+    files = [(quote(file, safe="/="),) for file in below_top if not _WRITERS_OWN_FILES.search(file)]
+    return small_table(spark, files, "path string").select(_graph_name(F.col("path")))
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List sub-folders with one task per core rather than one per folder."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files at or under ``path``. The files are opened once, however often this is used."""
-    with overridden(spark, listing_settings(spark)):
-        return save(number_lines(with_file_positions(spark.read.text(path, recursiveFileLookup=True)))).df
+def read_lines(spark: SparkSession, path: str, windows_text: bool = False) -> DataFrame:
+    """The lines of all files at or under ``path``. The files are opened once, however often this is used.
+
+    Only a line feed ends a line, and nothing is trimmed. With ``windows_text``, a carriage return before the
+    line feed and a byte-order mark at the start of a file are dropped.
+    """
+    path = current_output(spark, path)
+    with job_settings(spark, listing_settings(spark)):
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = number_lines(with_file_positions(text, top_folder(spark, path)))
+    if windows_text:
+        lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    lines = save(lines.unionByName(listed_graphs(spark, path), allowMissingColumns=True)).df
+    return lines if windows_text else with_byte_order_marks(lines)
 
 
 def read_graph_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of well-formed edge or distance CSVs as one table with ``file_name``. A fault fails the job."""
     reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
-    with overridden(spark, listing_settings(spark)):
-        return reader.csv(folder, INTEGER_EDGES, pathGlobFilter="*.csv").select(file_name(), *EDGE_COLUMNS)
+    folder = current_output(spark, folder)
+    with job_settings(spark, listing_settings(spark)):
+        rows = reader.csv(folder, INTEGER_EDGES, pathGlobFilter="*.csv")
+    return rows.select(_scanned_name(top_folder(spark, folder)), *EDGE_COLUMNS)
 
 
 def _is_edge_line() -> Column:
     return holds_numbers("line_text", ",", len(EDGE_COLUMNS))
 
 
+def _is_skipped(has_lines: Column) -> Column:
+    """Whether a file gave no line because of its name: Spark reads none that starts with a dot or an underscore."""
+    return ~has_lines & F.col("file_name").rlike(_HIDDEN)
+
+
 def _file_fault() -> Column:
-    wrong_name, wrong_header = ~F.col("file_name").endswith(".csv"), F.col("first_line") != CSV_HEADER
-    return F.when(wrong_name, "not_csv").when(wrong_header, "bad_header")
+    return (
+        F.when(~F.col("file_name").endswith(".csv"), "not_csv")
+        .when(_is_skipped(F.isnotnull("first_line")), "hidden_name")
+        .when(F.isnull("first_line"), "empty_file")
+        .when(F.col("first_line") != CSV_HEADER, "bad_header")
+    )
 
 
 def parse_edge_csvs(lines: DataFrame) -> GraphFiles:
@@ -106,11 +178,15 @@ def parse_edge_csvs(lines: DataFrame) -> GraphFiles:
     return GraphFiles(accepted.select("file_name"), edges, _as_faults(malformed).union(rejected))
 
 
-def parse_edge_lists(lines: DataFrame) -> GraphFiles:
-    """Accept every line of two whole numbers with one space between, as an edge of length 1."""
-    is_edge = holds_numbers("line_text", " ", len(PAIR))
-    pairs = lines.where(is_edge).select("file_name", *split_numbers("line_text", " ", PAIR))
-    return GraphFiles(lines.select("file_name").distinct(), with_unit_length(pairs), _as_faults(lines.where(~is_edge)))
+def parse_edge_lists(lines: DataFrame, separator: str = " ") -> GraphFiles:
+    """Accept every line of two whole numbers with one ``separator`` between, as an edge of length 1."""
+    is_edge = holds_numbers("line_text", separator, len(PAIR))
+    pairs = lines.where(is_edge).select("file_name", *split_numbers("line_text", separator, PAIR))
+    counts = lines.groupBy("file_name").agg(F.count("line_text").alias("n_lines"))
+    is_skipped = _is_skipped(F.col("n_lines") > 0)
+    skipped = counts.where(is_skipped).select("file_name", F.lit("hidden_name"), F.lit(None))
+    faults = _as_faults(lines.where(~is_edge)).union(skipped)
+    return GraphFiles(counts.where(~is_skipped).select("file_name"), with_unit_length(pairs), faults)
 
 
 def _as_faults(malformed: DataFrame) -> DataFrame:
@@ -122,13 +198,14 @@ def audit_edge_files(lines: DataFrame) -> DataFrame:
     kinds = lines.select("*", _is_edge_line().alias("is_edge"), (F.col("line_text") == "").alias("is_blank"))
 
     def after_first(flag: str) -> Column:
-        return F.count_if(flag) - F.min_by(flag, "line_no").cast("long")
+        return F.count_if(flag) - F.min_by(flag, "line_no").eqNullSafe(True).cast("long")
 
+    n_later_lines = F.greatest(F.count("line_text") - 1, F.lit(0))
     files = kinds.groupBy("file_name").agg(
         F.min_by("line_text", "line_no").alias("first_line"),
         after_first("is_edge").alias("n_edges"),
         after_first("is_blank").alias("n_blank"),
-        (F.count("*") - 1 - after_first("is_edge") - after_first("is_blank")).alias("n_malformed"),
+        (n_later_lines - after_first("is_edge") - after_first("is_blank")).alias("n_malformed"),
     )
     verdict = _file_fault().when(F.col("n_edges") == 0, "no_edges").otherwise("accepted")
     return files.select("file_name", "first_line", verdict.alias("verdict"), "n_edges", "n_blank", "n_malformed")
@@ -138,18 +215,22 @@ def write_graph_folder(paths: DataFrame, names: DataFrame, folder: str, plain_fi
     """Write one CSV with header for each ``file_name`` in ``names``, also for a graph without rows.
 
     A graph with more rows than one task should write is salted over several tasks and part files.
-    ``plain_files`` renames each partition to the bare name afterwards, which costs a call per graph.
+    With ``plain_files`` every graph is one file under its bare name, whatever its size. That takes one task
+    and one renaming per graph, so it is meant for folders of moderate size.
     """
     spark = paths.sparkSession
     filesystem.require_absent(spark, folder)
     target = filesystem.new_path(spark, folder, "_writing") if plain_files else folder
     counted = names.join(paths.groupBy("file_name").count(), "file_name", "left").fillna({"count": 0})
-    sizes = save(counted, empty=F.count_if(F.col("count") == 0), total=F.sum("count"))
+    sizes = save(counted, empty=F.count_if(F.col("count") == 0), total=F.sum("count"), largest=F.max("count"))
 
     salt = F.pmod(F.xxhash64(*EDGE_COLUMNS), F.ceil(F.col("count") / rows_per_task(spark)))
     tasks = _writers(spark, sizes.stats["total"] or 0)
-    spread = paths.join(sizes.lookup(), "file_name").repartition(tasks, "file_name", salt)
-    with overridden(spark, SPLIT_HOT_KEYS):
+    if plain_files or (sizes.stats["largest"] or 0) <= rows_per_task(spark):
+        spread = paths.repartition(tasks, "file_name")
+    else:
+        spread = paths.join(sizes.lookup(), "file_name").repartition(tasks, "file_name", salt)
+    with job_settings(spark, SPLIT_HOT_KEYS):
         spread.select("file_name", *EDGE_COLUMNS).write.partitionBy("file_name").csv(target, header=True)
     if sizes.stats["empty"]:
         headers = sizes.df.where("count = 0").select("file_name", *map(F.lit, EDGE_COLUMNS))
@@ -164,10 +245,10 @@ def _writers(spark: SparkSession, rows: int) -> int:
 
 
 def _unpack_partitions(spark: SparkSession, written: str, folder: str) -> None:
-    for partition in filesystem.find(spark, written, "file_name=*"):
-        parts = filesystem.find(spark, partition, "part-*")
-        name = unquote(partition.rpartition("=")[2]).replace("/", "%2F")
-        filesystem.move(spark, parts[0] if len(parts) == 1 else partition, f"{folder}/{name}")
+    for part in filesystem.find(spark, written, "file_name=*/part-*"):
+        steps = unquote(part.split("/")[-2].removeprefix("file_name=")).split("/")
+        leaves_folder = bool({"", ".", ".."} & set(steps))
+        filesystem.move(spark, part, f"{folder}/{('%2F' if leaves_folder else '/').join(steps)}")
     filesystem.remove_own(spark, written)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfold.operators.compare import path_summary
 from wayfold.operators.shortest import require_strategy, shortest_paths
-from wayfold.plans.settings import overridden
+from wayfold.plans.settings import job_settings
 from wayfold.schema import INTEGER_EDGES
-from wayfold.sources.graph_folder import listing_settings, number_lines, parse_edge_csvs, with_file_positions
+from wayfold.sources import graph_folder
 from wayfold.sources.parquet import write_table
 from wayfold.sources.versions import VersionedFolder
 from wayfold.streaming.sink import AVAILABLE_NOW, Trigger, start_batches
@@ -35,7 +35,7 @@ class SolvedGraphs:
         if self._batches.has(label):
             return
         folder = self._batches.reserve(label)
-        files = parse_edge_csvs(lines)
+        files = graph_folder.parse_edge_csvs(lines)
         paths = shortest_paths(files.edges, self.strategy, by=["file_name"])
         sizes = files.edges.groupBy("file_name").agg(F.count("*").alias("n_edges"))
         totals = path_summary(paths, by=["file_name"])
@@ -50,11 +50,21 @@ class SolvedGraphs:
         folders = [f"{batch.path}/{table}" for batch in self._batches.versions()]
         return self.spark.read.schema(_SCHEMAS[table]).parquet(*folders)
 
+    def unhandled(self, inbox: str) -> DataFrame:
+        """The files that are neither solved nor rejected: those still to come, empty ones and hidden ones."""
+        handled = self.read("summaries").select("file_name").union(self.read("rejected").select("file_name"))
+        return graph_folder.listed_graphs(self.spark, inbox).subtract(handled)
+
 
 def start_folder_watch(
     inbox: str, solved: SolvedGraphs, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Solve the edge CSVs that appear in ``inbox``. Each must appear whole, with all its parts at once."""
-    with overridden(solved.spark, listing_settings(solved.spark)):
-        text = solved.spark.readStream.text(inbox, recursiveFileLookup=True)
-        return start_batches(with_file_positions(text), checkpoint, solved.add, trigger, on_arrival=number_lines)
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        solved.add(graph_folder.with_byte_order_marks(lines), batch_id)
+
+    with job_settings(solved.spark, graph_folder.listing_settings(solved.spark)):
+        text = solved.spark.readStream.text(inbox, lineSep="\n", recursiveFileLookup=True)
+        tagged = graph_folder.with_file_positions(text, graph_folder.top_folder(solved.spark, inbox))
+        return start_batches(tagged, checkpoint, handle, trigger, on_arrival=graph_folder.number_lines)
