@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import assert_rows, duck, rows_of, table
 from tests.llm.corpus import documents, odd_documents
-from wayfold.llm import queries
+from wayfold.llm import queries, tokenization
 from wayfold.llm.grouping_ga import Island
 from wayfold.llm.packing import Evolution, assemble_sequences, pack
 from wayfold.llm.tokenization import Encoder, token_pieces
@@ -49,12 +49,14 @@ def triplets(count):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembered_words_give_the_ids_of_the_whole_text(name):
+def test_remembered_words_give_the_ids_of_the_whole_text(name, monkeypatch):
+    monkeypatch.setattr(tokenization, "_SLOT_BITS", 3)
+    monkeypatch.setattr(tokenization, "_MAX_REMEMBERED_IDS", 100)
     tokenizer, encoder = Tokenizer.from_file(vocabulary(name)), Encoder(Path(vocabulary(name)).read_text())
-    awkward = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "́", "'s", "Σ", "<|endoftext|>", "Word", "1"])
+    awkward = [" ", "\n", "\x0b", "\x1c", "\x85", "\u0301", "'s", "Σ", "<|endoftext|>", "Word", "1", ",", "x" * 22]
 
     @settings(database=None, deadline=None, max_examples=300)
-    @given(st.lists(awkward | st.text(max_size=3)).map("".join))
+    @given(st.lists(st.sampled_from(awkward) | st.text(max_size=3)).map("".join))
     def check(text):
         ids = np.frombuffer(encoder.encode([text.encode()])[0], "<u4")
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
@@ -62,6 +64,12 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
     check()
 
 
+def test_every_plain_letter_is_encoded_as_the_tokenizer_does():
+    text = " ".join(f"{letter} a{letter}{letter}b, {letter}x{letter}." for letter in map(chr, range(0x600)))
+    (ids,) = Encoder(Path(vocabulary()).read_text()).encode([text.encode()])
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(vocabulary()).encode(text).ids
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=40), st.integers(0, 99))
 def test_children_are_valid_packings_and_respect_the_lower_bound(lengths, seed):

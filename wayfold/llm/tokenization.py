@@ -1,7 +1,8 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import re
 from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wayfold.llm.arrays import offsets_of
+from wayfold.llm.arrays import LOW_BYTES, eight_bytes, mix, offsets_of, ranks_within
 from wayfold.llm.batches import map_slices, utf8
+from wayfold.llm.words import NOT_SPACE, Words
 
 ID_BYTES = 4
-_MAX_REMEMBERED_WORDS = 690_000
-_PROBE = "It's  a\ttest,\nof 12 3 words\r\n- and\x0bÉ\x0ć 漢 字 ... ! "
+_SLOT_BITS = 21
+_KEY_BYTES = 23
+_MAX_REMEMBERED_IDS = 2**24
+_LETTERS = "".join(letter for letter in map(chr, range(0x530)) if letter.isalpha() and letter.lower().isalpha())
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([.,:;!?#$%&*]*)")
+_PROBE = "It's  a\tTest,\nof 12 3 words?!\r\n- and\x0bÉté\x0c\u0301 Größe ΟΔΟΣ 漢 字 ... "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096, end_id: int = 1) -> DataFrame:
@@ -52,37 +58,91 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096, e
 class Encoder:
     """Gives the ids of texts as bytes.
 
-    A tokenizer that drops white space encodes each word independently of the others. For those, recognised
-    by a probe, a bounded number of words is remembered, which saves most of the work.
+    A tokenizer that drops white space and parts letters from punctuation encodes each word independently of
+    the others. For those, recognised by a probe, words are remembered in a table of fixed size, and new plain
+    ones go straight to the tokenizer's model. That saves most of the work. Others encode whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._by_word = self._encode_by_word([_PROBE.encode()]) == self._encode_whole([_PROBE.encode()])
+        self._forget()
+        self._as_model_input = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        added = (f" a{token.content}" for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = ["".join([_PROBE, *added]).encode()]
+        self._by_word = np.array_equal(self._encode_by_word(probe), self._encode_whole(probe))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+        return [ids.tobytes() for ids in (self._encode_by_word if self._by_word else self._encode_whole)(texts)]
 
-    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
+    def _forget(self) -> None:
+        """A slot holds a word's key and then the start and the count of its ids in the pool."""
+        self._slots = np.zeros((2**_SLOT_BITS, 4), np.uint64)
+        self._pool, self._pool_size = np.empty(_MAX_REMEMBERED_IDS, "<u4"), 0
+
+    def _encode_whole(self, texts: list[bytes]) -> list[np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-
-    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(new, self._encode_words(new)))
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        for word in list(islice(reversed(self._known), max(0, len(self._known) - _MAX_REMEMBERED_WORDS))):
-            del self._known[word]
-        return encoded
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        sizes = ID_BYTES * np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return [ids[low:high] for low, high in pairwise(offsets_of(sizes).tolist())]
+        return [np.array(encoding.ids, "<u4") for encoding in encodings]
+
+    def _encode_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+        if self._pool_size >= _MAX_REMEMBERED_IDS:
+            self._forget()
+        words = Words(texts, NOT_SPACE, fold_case=False)
+        keys = _exact_keys(words)
+        slots = (mix(*keys) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        entries = self._slots.take(slots, axis=0)
+        unknown = np.flatnonzero(_misses(entries, keys, words.sizes))
+
+        # One word per slot is remembered. Those that lose to another, or are too long, are encoded each time.
+        new = unknown[np.unique(slots[unknown], return_index=True)[1]]
+        new = new[words.sizes[new] <= _KEY_BYTES]
+        self._slots[slots[new]] = np.column_stack([*keys[:, new], self._add_to_pool(words, new)])
+        entries[unknown] = self._slots[slots[unknown]]
+        others = unknown[_misses(entries[unknown], keys[:, unknown], words.sizes[unknown])]
+        entries[others, 3] = self._add_to_pool(words, others)
+
+        starts, counts = entries[:, 3].view(np.int64) >> 32, entries[:, 3].view(np.int64) & (2**32 - 1)
+        ids = self._pool[np.repeat(starts, counts) + ranks_within(counts)]
+        return [ids[low:high] for low, high in pairwise(offsets_of(counts)[words.first])]
+
+    def _add_to_pool(self, words: Words, places: np.ndarray) -> np.ndarray:
+        """Encode some words, and return the start and count of the ids of each as one number."""
+        spans = zip(words.starts[places].tolist(), words.ends[places].tolist())
+        encoded = list(self._encode_words(words.data[low:high].decode(errors="replace") for low, high in spans))
+        counts = np.fromiter(map(len, encoded), np.int64)
+        bounds = self._pool_size + offsets_of(counts)
+        if bounds[-1] > len(self._pool):
+            self._pool = np.resize(self._pool, bounds[-1])
+        self._pool[bounds[0] : bounds[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        self._pool_size = bounds[-1]
+        return (bounds[:-1] * 2**32 + counts).view(np.uint64)
+
+    def _encode_words(self, words: Iterator[str]) -> Iterator[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                runs = plain[1].translate(self._as_model_input), plain[2]
+                yield [token.id for run in runs if run for token in tokenize(run)]
+            else:
+                yield self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _prepared(self, letter: str) -> str:
+        """What the tokenizer's normaliser and pre-tokenizer make of a letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter is not None else normal
+
+
+def _exact_keys(words: Words) -> np.ndarray:
+    """Three numbers that hold the first ``_KEY_BYTES`` bytes of each word and, in the last byte, its length."""
+    view = eight_bytes(words.data + bytes(16))
+    sizes = np.minimum(words.sizes, _KEY_BYTES)
+    keys = np.stack([view[words.starts + skip] & LOW_BYTES[np.clip(sizes - skip, 0, 8)] for skip in (0, 8, 16)])
+    keys[2] |= sizes.view(np.uint64) << np.uint64(56)
+    return keys
+
+
+def _misses(entries: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return (entries[:, 0] != keys[0]) | (entries[:, 1] != keys[1]) | (entries[:, 2] != keys[2]) | (sizes > _KEY_BYTES)

@@ -21,10 +21,11 @@ NOT_SPACE = ~byte_set(string.whitespace)
 
 
 class Words:
-    """The maximal runs of ``word_bytes`` in some texts, with A-Z in lower case, numbered across the texts."""
+    """The maximal runs of ``word_bytes`` in some texts, numbered across them. Folding puts A-Z in lower case."""
 
-    def __init__(self, texts: list[bytes], word_bytes: np.ndarray = ALPHANUMERIC):
-        self.data = b"\n".join([b"", *texts, b""]).lower()
+    def __init__(self, texts: list[bytes], word_bytes: np.ndarray = ALPHANUMERIC, fold_case: bool = True):
+        joined = b"\n".join([b"", *texts, b""])
+        self.data = joined.lower() if fold_case else joined
         inside = np.frombuffer(self.data.translate(word_bytes.tobytes()), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
