@@ -6,6 +6,7 @@ here is a built-in Spark expression, and measuring needs no shuffle.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,9 @@ POLICIES[2] = (*POLICIES[1], "symbol_heavy", "repeated_lines", "odd_word_length"
 POLICIES[3] = (*POLICIES[2], "shouting", "few_letters", "mostly_bullets", "trailing_off")
 BASE_POLICY, LATEST_POLICY = min(POLICIES), max(POLICIES)
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_SPACES = " \t\n\v\f\r"
 _PHRASE_WORDS = 3
+_PLACE_BITS = 31
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
@@ -80,41 +82,61 @@ def ablations(ledger: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
 def measure_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the counts that the rules are stated in. Lines without a word are not counted."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    parts = texts.withColumns(
-        {
-            "words": F.regexp_extract_all("text", F.lit(_WORD), 0),
-            "lines": F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != ""),
-        }
+    # Plain replacing and splitting are several times faster than a pattern that has to match every word.
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), _SPACES[1:], F.col("text"))
+    parts = texts.select(
+        "doc_id",
+        F.array_remove(F.split(spaced, " "), "").alias("words"),
+        F.length(F.replace(spaced, F.lit(" "))).alias("word_chars"),
+        F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_SPACES)) != "").alias("lines"),
+        F.array_join(F.regexp_extract_all(spaced, F.lit(r"[^a-z \p{Ll}]+"), 0), "").alias("not_lower_case"),
     )
+    parts = parts.withColumn("hashed", _sorted_phrase_hashes(F.col("words")))
+    parts = parts.withColumn("phrases", _sorted_suspects(F.col("words"), F.col("hashed")))
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": _n_characters("[#*$%&|<>]"),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": _length_without("[^#*$%&|<>]+"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _n_words_in_repeats(F.col("phrases")),
         "n_lines": F.size("lines"),
-        "n_letters": _n_characters(r"\p{L}"),
-        "n_capitals": _n_characters(r"\p{Lu}"),
+        "n_letters": F.col("word_chars") - _length_without(r"\p{L}+"),
+        "n_capitals": _length_without(r"\P{Lu}+"),
         "n_bullet_lines": F.size(F.filter("lines", lambda line: F.ltrim(line).substr(1, 2).isin("- ", "* ", "• "))),
         "n_ellipsis_lines": F.size(F.filter("lines", lambda line: line.endswith("...") | line.endswith("…"))),
     }
-    with_phrases = parts.withColumn("phrases", _sorted_phrases(F.col("words")))
-    return with_phrases.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
+    return parts.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _n_characters(character_class: str) -> Column:
-    return F.length("text") - F.length(F.regexp_replace("text", f"{character_class}+", ""))
+def _length_without(pattern: str) -> Column:
+    return F.length(F.regexp_replace("not_lower_case", pattern, ""))
 
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every window of words with its place, sorted so that equal windows are neighbours."""
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - _PHRASE_WORDS + 1, F.lit(0)))
+def _phrase_at(words: Column, place: Column) -> list[Column]:
+    return [F.get(words, place + shift) for shift in range(_PHRASE_WORDS)]
 
-    def phrase(word: Column, place: Column) -> Column:
-        following = (words[place + shift] for shift in range(1, _PHRASE_WORDS))
-        return F.struct(F.concat_ws(" ", word, *following).alias("phrase"), place.alias("place"))
 
-    return F.sort_array(F.transform(first_words, phrase))
+def _sorted_phrase_hashes(words: Column) -> Column:
+    """Every window of words as one number: its hash in the high bits and its place in the low ones."""
+
+    def entry(_: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_phrase_at(words, place)), _PLACE_BITS).bitwiseOR(place)
+
+    return F.sort_array(F.transform(F.array_repeat(F.lit(0), F.size(words) - _PHRASE_WORDS + 1), entry))
+
+
+def _sorted_suspects(words: Column, hashed: Column) -> Column:
+    """The text and place of the windows whose hash recurs, sorted so that really equal ones are neighbours."""
+
+    def hash_recurs(entry: Column, rank: Column) -> Column:
+        before, after = (F.shiftright(entry.bitwiseXOR(F.get(hashed, rank + step)), _PLACE_BITS) for step in (-1, 1))
+        return (before == 0) | (after == 0)
+
+    def spelled(entry: Column) -> Column:
+        place = entry.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_phrase_at(words, place)).alias("phrase"), place.alias("place"))
+
+    return F.sort_array(F.transform(F.filter(hashed, hash_recurs), spelled))
 
 
 def _n_words_in_repeats(phrases: Column) -> Column:
