@@ -130,11 +130,11 @@ def _plain_words(texts: list[bytes]) -> Words:
 
 
 def _peak_density(words: Words, hits: np.ndarray) -> np.ndarray:
-    """The hits per word in each text's densest passage, which no amount of harmless text around it can dilute."""
+    """The hits per word in each text's densest passage of fixed length, which no text around it can dilute."""
     passage_ends = np.minimum(hits + _PASSAGE_WORDS, words.first[words.owner[hits] + 1])
     peaks = np.zeros(len(words.counts), np.int64)
     np.maximum.at(peaks, words.owner[hits], np.searchsorted(hits, passage_ends) - np.arange(len(hits)))
-    return peaks / np.clip(words.counts, 1, _PASSAGE_WORDS)
+    return peaks / _PASSAGE_WORDS
 
 
 def _gaps(words: Words, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
