@@ -139,8 +139,11 @@ def _segment_columns(
 
 def _first_occurrences(segments: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
     """The ranges of starts, by document, at which the windows of ``segments`` occur for the first time."""
-    earliest = segments.groupBy("anchor", "text").agg(F.min(F.struct(*KEY, "start")).alias("first"))
-    distinct = store(earliest.select("anchor", "text", "first.*"))
+    # Overlapping segments are small when stored in order, and storing them frees the shuffle that they came from.
+    copied = store(segments)
+    earliest = copied.df.groupBy("anchor", "text").agg(F.min(F.struct(*KEY, "start")).alias("first"))
+    distinct = store(earliest.select("anchor", "text", "first.*"), copied.rows)
+    copied.discard()
     tasks = tasks_for(segments.sparkSession, distinct.size)
     sizes = distinct.df.groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
     crowded = store(sizes.where(F.col("size") > shard_bytes).select("anchor"), distinct.rows)
