@@ -138,15 +138,16 @@ def generate_suite(
 
     Returns the distances by ``spec_id``, with the ``edge_length`` of each pair that has an edge.
     """
-    spark, graph = specs.sparkSession, ["file_name"]
+    spark, graph = specs.sparkSession, ["spec_id"]
+    spec_id = F.regexp_extract("file_name", r"-?\d+", 0).cast("long")
     with _new_output(spark, expected_folder, replace) as target:
         generate_graphs(specs, seed, input_folder, plain_files, replace)
-        edges = save(min_edges(read_graph_folder(spark, input_folder), graph)).df
+        edges = save(min_edges(read_graph_folder(spark, input_folder).withColumn("spec_id", spec_id), graph)).df
         paths = shortest_paths(edges, "floyd_warshall", graph)
-        write_graph_folder(paths, valid_specs(specs).select(_generated_name()), target, plain_files)
+        named = paths.select(_generated_name(), *EDGE_COLUMNS)
+        write_graph_folder(named, valid_specs(specs).select(_generated_name()), target, plain_files)
     both = paths.join(edges.withColumnRenamed("length", "edge_length"), [*graph, *PAIR], "left")
-    spec_id = F.regexp_extract("file_name", r"-?\d+", 0).cast("long").alias("spec_id")
-    return both.select(spec_id, *PAIR, "edge_length", "length")
+    return both.select(*graph, *PAIR, "edge_length", "length")
 
 
 def _generated_name() -> Column:

@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.settings import rows_per_task, tasks_for
 
+# A join is dealt to a counted number of tasks if it makes this many rows, and this many times its input.
+_MANY_RESULTS = 500_000
+_MULTIPLYING = 4
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join of a batch of rows to a stored table. If the batch is small, the table is scanned, not shuffled."""
@@ -22,19 +26,25 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """Join, cutting up every key that would give one task too many result rows.
 
     Adaptive execution judges a partition by its input, and so misses a key that is moderate on both
-    sides but multiplies. Here the rows of each key are counted first.
+    sides but multiplies. Here the rows of each key are counted first. For the same reason, a join whose
+    result is many times its input gets its number of tasks from the result.
     """
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-    cells = F.ceil(F.col("n_left").cast("double") * F.col("n_right") / rows_per_task(left.sparkSession))
+    results, totals = F.col("n_left").cast("double") * F.col("n_right"), Observation()
+    counts = counts.observe(totals, F.sum(results).alias("results"), F.expr("sum(n_left + n_right) AS inputs"))
+    cells = F.ceil(results / rows_per_task(left.sparkSession))
     balanced = F.ceil(F.sqrt(F.col("n_left") / F.col("n_right") * cells))
     left_parts = F.least(cells, balanced)
     grid = [left_parts.alias("left_parts"), F.ceil(cells / left_parts).alias("right_parts")]
     hot = _save_grids(counts.where(cells > 1).select(*keys, *grid))
-    if not hot.rows:
-        return left.join(right, list(keys))
-    cold = _without(left, hot, keys).join(_without(right, hot, keys), list(keys))
-    return cold.unionByName(_join_on_grid(left, right, keys, hot))
+    cold_left, cold_right = _without(left, hot, keys), _without(right, hot, keys)
+    n_results = int(totals.get["results"] or 0)
+    if n_results > _MANY_RESULTS and n_results > _MULTIPLYING * totals.get["inputs"]:
+        tasks = tasks_for(left.sparkSession, n_results)
+        cold_left, cold_right = cold_left.repartition(tasks, *keys), cold_right.repartition(tasks, *keys)
+    cold = cold_left.join(cold_right, list(keys))
+    return cold.unionByName(_join_on_grid(left, right, keys, hot)) if hot.rows else cold
 
 
 class PartitionedSide:
