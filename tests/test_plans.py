@@ -105,7 +105,7 @@ def test_late_steps_write_only_the_labels_that_they_touch(spark, no_broadcasts,
         return written[-1]
 
     monkeypatch.setattr(search, "save", record)
-    with overridden(spark, {ROWS_PER_TASK: "10000"}):
+    with overridden(spark, {ROWS_PER_TASK: "8000"}):
         paths = wayfold.apsp_linear(edge_table(spark, edges), sources=vertex_table(spark, [0]))
     assert_rows(paths, [row for row in brute_force.all_pairs(edges) if row[0] == 0])
     assert [saved.rows for saved in written if saved.rows > 10] == [1001, 1002, 1006]

@@ -51,7 +51,7 @@ _MAX_ROWS_PER_TASK = 500_000
 # that may be touched before all are written again, and the share of a task's rows below which nothing is gained.
 _SPARSE_FRESH = 1 / 16
 _SPARSE_TOUCHED = 1 / 4
-_SPARSE_FROM = 1 / 256
+_SPARSE_FROM = 1 / 8
 
 
 @dataclass(frozen=True)
