@@ -13,7 +13,7 @@ import wayfold
 from tests import brute_force
 from tests.helpers import assert_rows, edge_table, physical_plan, random_edges, rows_of, table, vertex_table
 from wayfold.operators import algebra, alternatives
-from wayfold.plans import scratch, search
+from wayfold.plans import rules, scratch, search
 from wayfold.plans.joins import PartitionedSide, split_join
 from wayfold.plans.numbering import with_file_row_numbers
 from wayfold.plans.settings import BROADCAST_BYTES, ROWS_PER_TASK, overridden
@@ -37,6 +37,10 @@ def plans(monkeypatch):
     return seen
 
 
+def join_to_saved(left, right, keys):
+    return split_join(left, scratch.save(right), keys)
+
+
 def join_to_partitioned(left, right, keys):
     return PartitionedSide(scratch.save(right), keys).join(left)
 
@@ -55,7 +59,7 @@ def test_large_arcs_are_neither_broadcast_nor_shuffled_again(spark, plans, no_br
     assert above_cached_arcs.count("Exchange hashpartitioning(tail") == 1
 
 
-@pytest.mark.parametrize("join", [split_join, join_to_partitioned])
+@pytest.mark.parametrize("join", [split_join, join_to_saved, join_to_partitioned])
 @pytest.mark.parametrize(("n_left", "n_right"), [(3000, 1), (1, 3000), (300, 300)])
 def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, join, n_left, n_right):
     def side(hot_rows, name):
@@ -81,11 +85,12 @@ def test_distances_through_a_salted_hub_are_whole(spark, no_broadcasts, strategy
         assert_rows(wayfold.shortest_paths(edge_table(spark, star), strategy), brute_force.all_pairs(star))
 
 
-@pytest.mark.parametrize("step", ["square", "extend", "pivot"])
+@pytest.mark.parametrize("step", ["square", "square_saved", "extend", "pivot"])
 def test_no_task_makes_most_of_the_paths_through_a_two_sided_hub(spark, step):
     star = edge_table(spark, [edge for leaf in range(1, 101) for edge in ((leaf, 0, 1), (0, -leaf, 1))]).coalesce(1)
     joins = {
         "square": lambda: algebra.square_paths(star),
+        "square_saved": lambda: algebra.square_paths(scratch.save(star)),
         "extend": lambda: algebra.extend_paths(star, star),
         "pivot": lambda: algebra.join_through_pivot(star, vertex_table(spark, [0])),
     }
@@ -95,6 +100,25 @@ def test_no_task_makes_most_of_the_paths_through_a_two_sided_hub(spark, step):
     assert max(Counter(task for *_, task in rows).values()) < len(rows) / 3
 
 
+def test_no_task_doubles_most_of_the_paths_through_a_two_sided_hub(spark, either_shape, monkeypatch):
+    star = edge_table(spark, [edge for leaf in range(1, 101) for edge in ((leaf, 0, 1), (0, -leaf, 1))]).coalesce(1)
+    shortest, candidates_by_task = rules.shortest(), []
+
+    def record(candidates, pair):
+        candidates_by_task.append(Counter(rows_of(candidates.select(F.spark_partition_id()))))
+        return shortest.merge(candidates, pair)
+
+    monkeypatch.setattr(rules, "shortest", lambda: search.Rule(shortest.extend, record))
+    with overridden(spark, {ROWS_PER_TASK: "500"}):
+        assert wayfold.apsp_doubling(star).count() == candidates_by_task[0].total() == 100 * 100 + 200
+    assert max(candidates_by_task[0].values()) < candidates_by_task[0].total() / 3
+
+
+def test_small_doubling_steps_shuffle_no_candidates(spark, plans):
+    wayfold.apsp_doubling(edge_table(spark, CHAIN))
+    assert "BroadcastHashJoin" in plans[1] and plans[1].count("+- Exchange") == 1
+
+
 def test_late_steps_write_only_the_labels_that_they_touch(spark, no_broadcasts, monkeypatch):
     edges = [(0, leaf, 50) for leaf in range(1, 1001)]
     edges += [(0, -1, 1), *((-n, -n - 1, 1) for n in range(1, 6)), (-6, 7, 1)]

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from wayfold.functions.lengths import add_or_fail
 from wayfold.operators.edges import min_edges
 from wayfold.plans.joins import split_join
-from wayfold.plans.scratch import save
+from wayfold.plans.scratch import Saved, save
 from wayfold.schema import EDGE_COLUMNS, PAIR
 
 
-def concatenate_paths(first: DataFrame, second: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def concatenate_paths(first: DataFrame, second: DataFrame | Saved, by: Sequence[str] = ()) -> DataFrame:
     """One row per path of ``first`` and path of ``second`` that meet at ``via_vertex``, unreduced.
 
     If ``first`` has ``hops`` the result has too; rows of ``second`` without it count as one edge.
     Both tables are read twice, first to find the vertices whose results must be spread over several tasks.
+    If ``second`` is a saved table that fits a broadcast, both are read once.
     """
     second_hops = F.col("hops") if "hops" in second.columns else F.lit(1)
     onward = second.select(
@@ -34,21 +35,21 @@ def concatenate_paths(first: DataFrame, second: DataFrame, by: Sequence[str] = (
     return met.select(*by, "edge_1", "via_vertex", "edge_2", *totals)
 
 
-def extend_paths(paths: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def extend_paths(paths: DataFrame, edges: DataFrame | Saved, by: Sequence[str] = ()) -> DataFrame:
     """Append one edge to every path: the candidates of a linear step."""
     return concatenate_paths(paths, edges.select(*by, *EDGE_COLUMNS), by)
 
 
-def square_paths(paths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def square_paths(paths: DataFrame | Saved, by: Sequence[str] = ()) -> DataFrame:
     """Concatenate every two paths that meet: the candidates of a doubling step."""
-    return concatenate_paths(paths, paths, by)
+    return concatenate_paths(paths.df if isinstance(paths, Saved) else paths, paths, by)
 
 
 def join_through_pivot(paths: DataFrame, pivots: DataFrame) -> DataFrame:
     """The connections ``edge_1 -> pivot_vertex -> edge_2``: the candidates of a Floyd-Warshall step."""
     pivots = save(pivots.select("vertex").distinct()).lookup()
     arriving = paths.join(pivots, F.col("edge_2") == F.col("vertex"), "semi")
-    through = concatenate_paths(arriving, paths_from(paths, pivots))
+    through = concatenate_paths(arriving, save(paths_from(paths, pivots)))
     return through.withColumnRenamed("via_vertex", "pivot_vertex")
 
 
@@ -79,7 +80,7 @@ def merge_best_with_hops(best: DataFrame, candidates: DataFrame, by: Sequence[st
     return winners.select(*by, *PAIR, "winner.*")
 
 
-def relax(paths: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def relax(paths: DataFrame, edges: DataFrame | Saved, by: Sequence[str] = ()) -> DataFrame:
     """The distance table that results from allowing one more edge."""
     return merge_best(paths, extend_paths(paths, edges, by), by)
 

@@ -66,9 +66,9 @@ def is_converged(paths: DataFrame, edges: DataFrame, graphs: DataFrame | None =
     The result has one row, or one per row of ``graphs``, a table of the columns that name each graph.
     """
     by = [] if graphs is None else graphs.columns
-    edges = save(min_edges(edges, by)).df
-    longer = extend_paths(paths, edges, by).select(edges.columns)
-    improvable = improved_paths(min_edges(edges.union(longer), by), paths, by)
+    cheapest = save(min_edges(edges, by))
+    longer = extend_paths(paths, cheapest, by).select(cheapest.columns)
+    improvable = improved_paths(min_edges(cheapest.df.union(longer), by), paths, by)
     counts = improvable.groupBy(*by).agg(F.count("*").alias("n_improvable"))
     if graphs is not None:
         counts = graphs.join(counts, by, "left").fillna({"n_improvable": 0})

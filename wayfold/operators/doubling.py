@@ -17,9 +17,9 @@ from wayfold.operators.arcs import first_steps, labels_as_paths, prepare_arcs
 from wayfold.operators.negative_cycles import refuse_negative_cycles
 from wayfold.plans import rules
 from wayfold.plans.joins import split_join
-from wayfold.plans.scratch import save
+from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import count_searches, refuse_overflow, split_finished
-from wayfold.plans.settings import broadcast_limit, rows_per_task, sized_for
+from wayfold.plans.settings import broadcast_limit, sized_for, tasks_for
 
 _log = logging.getLogger(__name__)
 
@@ -40,42 +40,65 @@ def apsp_doubling(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = [*by, "source"]
     stats = {"full": F.count_if("fresh"), "too_long": F.count_if(F.isnull("length")), **count_searches(keys)}
     growing, finished = first_steps(arcs.df), []
-    saved, disposable, hops, too_long, n_known = arcs, arcs, 1, 0, 0
+    saved, disposable, hops, too_long = arcs, arcs, 1, 0
+    known = arcs.derive(growing)
     while True:
-        n_known += saved.rows
-        doubled = _double(growing, union_paths(growing, *finished), by, saved.stats.get("full", saved.rows), n_known)
+        doubled = _double(growing, known, by, saved.stats.get("full", saved.rows))
         saved = save(doubled, sized_for(edges.sparkSession, _GROWTH * saved.rows), **stats)
         hops, too_long = 2 * hops, too_long + saved.stats["too_long"]
         _log.info("up to %d edges: %d paths, %d full", hops, saved.rows, saved.stats["full"])
         if disposable:
             disposable.discard()
+        known = _together(saved, *finished)
         if not saved.stats["full"]:
             break
         growing, done = split_finished(saved, keys)
         disposable = saved if done is None else None
         if done is not None:
-            finished.append(done)
-    paths = union_paths(saved.df, *finished)
+            finished.append(saved.derive(done))
     if too_long:
-        refuse_overflow(paths)
-    return labels_as_paths(paths)
+        refuse_overflow(known.df)
+    return labels_as_paths(known.df)
 
 
-def _double(growing: DataFrame, known: DataFrame, by: Sequence[str], n_full: int, n_known: int) -> DataFrame:
+def _together(*parts: Saved) -> Saved:
+    rows, size = sum(part.rows for part in parts), sum(part.size for part in parts)
+    return Saved(union_paths(*(part.df for part in parts)), None, rows, size, {})
+
+
+def _double(growing: DataFrame, known: Saved, by: Sequence[str], n_full: int) -> DataFrame:
     """One step. ``fresh`` marks the full paths: two full halves that beat every other candidate.
 
-    If the full paths are few, only the second halves that start where one ends are shuffled. Middle vertices
-    are counted and salted unless even all ``n_full`` times ``n_known`` pairs would suit one task.
+    If the full paths are few, only the second halves that start where one ends take part in the join.
     """
-    spark, middle = growing.sparkSession, [*by, "middle"]
-    first = growing.where("fresh").select(*by, "source", F.col("vertex").alias("middle"), "length")
-    second = known.withColumnsRenamed({"source": "middle", "length": "weight"})
-    if _GROWTH * n_full <= n_known and _HASHED_KEY_BYTES * n_full <= broadcast_limit(spark):
-        reached = F.broadcast(first.select(F.xxhash64(*middle).alias("reached")))
+    middle = [*by, "middle"]
+    second = known.df.withColumnsRenamed({"source": "middle", "vertex": "head", "length": "weight", "fresh": "full"})
+    if _GROWTH * n_full <= known.rows and _HASHED_KEY_BYTES * n_full <= broadcast_limit(growing.sparkSession):
+        reached = F.broadcast(growing.where("fresh").select(F.xxhash64(*by, "vertex").alias("reached")))
         second = second.join(reached, F.xxhash64(*middle) == F.col("reached"), "semi")
-    may_be_hot = n_full * n_known > rows_per_task(spark)
-    joined = split_join(first, second, middle) if may_be_hot else first.join(second, middle)
-    longer = joined.withColumn("length", rules.longer()).select(growing.columns)
-    candidates = growing.withColumn("fresh", F.lit(False)).union(longer)
+    shape = _candidates_by_source if known.fits_broadcast else _candidates_by_middle
+    candidates = shape(growing, known.derive(second), by).select(growing.columns)
     pair = [F.col(name) for name in (*by, "source", "vertex")]
     return rules.shortest().merge(candidates, pair).select(growing.columns)
+
+
+def _candidates_by_middle(growing: DataFrame, second: Saved, by: Sequence[str]) -> DataFrame:
+    """For second halves of any size. Middle vertices are counted, and salted where their halves multiply."""
+    first = growing.where("fresh").withColumnRenamed("vertex", "middle").drop("fresh")
+    moves = {"vertex": F.col("head"), "length": rules.longer(), "fresh": F.col("full")}
+    longer = split_join(first, second.df, [*by, "middle"]).withColumns(moves)
+    return growing.withColumn("fresh", F.lit(False)).union(longer.select(growing.columns))
+
+
+def _candidates_by_source(growing: DataFrame, second: Saved, by: Sequence[str]) -> DataFrame:
+    """For second halves that fit a broadcast. A source meets each of them at most once, so no source is hot.
+
+    A full path is copied, and only the copy has a ``middle`` to join on. All candidates of a source thus arise
+    in its own task, and are merged there without a shuffle.
+    """
+    labels = growing.repartition(tasks_for(growing.sparkSession, _GROWTH * second.rows), *by, "source")
+    copies = labels.withColumn("middle", F.expr("explode(if(fresh, array(NULL, vertex), array(NULL)))"))
+    joined = copies.join(second.lookup(), [*by, "middle"], "left").where("middle IS NULL OR head IS NOT NULL")
+    length = F.when(F.isnull("middle"), F.col("length")).otherwise(rules.longer())
+    moves = {"vertex": F.coalesce("head", "vertex"), "length": length, "fresh": F.col("full").eqNullSafe(True)}
+    return joined.withColumns(moves)

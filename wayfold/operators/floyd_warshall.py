@@ -19,7 +19,7 @@ from wayfold.operators.arcs import arcs_as_edges, prepare_arcs
 from wayfold.operators.edges import min_edges
 from wayfold.operators.negative_cycles import refuse_negative_cycles
 from wayfold.plans.joins import split_join
-from wayfold.plans.scratch import save
+from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import refuse_overflow
 from wayfold.schema import PAIR
 
@@ -34,10 +34,10 @@ def apsp_floyd_warshall(edges: DataFrame, by: Sequence[str] = (), blocks: int =
     paths = arcs.derive(arcs_as_edges(arcs.df))
     for block in range(blocks):
         leaves, arrives = (F.pmod(F.xxhash64(end), F.lit(blocks)) == block for end in PAIR)
-        within = _closure(paths.df.where(leaves & arrives), by)
+        within = _closure(paths.where(leaves & arrives), by)
         entering = paths.df.where(arrives & ~leaves)
-        arriving = save(min_edges(union_paths(within, entering, _product(entering, within, by)), by))
-        through = _product(arriving.df, paths.df.where(leaves & ~arrives), by)
+        arriving = save(min_edges(union_paths(within.df, entering, _product(entering, within, by)), by))
+        through = _product(arriving.df, paths.where(leaves & ~arrives), by)
         before, paths = paths, save(min_edges(union_paths(paths.df.where(~arrives), arriving.df, through), by))
         before.discard()
         arriving.discard()
@@ -45,22 +45,22 @@ def apsp_floyd_warshall(edges: DataFrame, by: Sequence[str] = (), blocks: int =
     return paths.df
 
 
-def _closure(paths: DataFrame, by: Sequence[str]) -> DataFrame:
+def _closure(paths: Saved, by: Sequence[str]) -> Saved:
     """Square the table until no pair is added or shortened."""
     old_length = F.min(F.when(F.col("old"), F.col("length")))
     changed = ~F.bool_or("old") | ~F.min("length").eqNullSafe(old_length)
     while True:
-        candidates = _product(paths, paths, by).withColumn("old", F.lit(False))
-        both = paths.withColumn("old", F.lit(True)).unionByName(candidates)
+        candidates = _product(paths.df, paths, by).withColumn("old", F.lit(False))
+        both = paths.df.withColumn("old", F.lit(True)).unionByName(candidates)
         merged = both.groupBy(*by, *PAIR).agg(F.min("length").alias("length"), changed.alias("changed"))
         squared = save(merged, changed=F.count_if("changed"))
-        paths = squared.df.drop("changed")
+        paths = squared.select(*paths.columns)
         if not squared.stats["changed"]:
             return paths
 
 
-def _product(first: DataFrame, second: DataFrame, by: Sequence[str]) -> DataFrame:
+def _product(first: DataFrame, second: Saved, by: Sequence[str]) -> DataFrame:
     """Every path of ``first`` followed by one of ``second``. A length that is too large for 64 bits is null."""
-    onward = second.withColumnsRenamed({"edge_1": "pivot", "length": "weight"})
+    onward = second.derive(second.df.withColumnsRenamed({"edge_1": "pivot", "length": "weight"}))
     joined = split_join(first.withColumnRenamed("edge_2", "pivot"), onward, [*by, "pivot"])
     return joined.select(*by, *PAIR, add_or_null("length", "weight").alias("length"))

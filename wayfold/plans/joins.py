@@ -22,13 +22,24 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return batch.df.join(table, list(keys), "left")
 
 
-def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def split_join(left: DataFrame, right: DataFrame | Saved, keys: Sequence[str]) -> DataFrame:
     """Join, cutting up every key that would give one task too many result rows.
 
     Adaptive execution judges a partition by its input, and so misses a key that is moderate on both
     sides but multiplies. Here the rows of each key are counted first. For the same reason, a join whose
     result is many times its input gets its number of tasks from the result.
+
+    A saved ``right`` that was measured to be small needs no count. It is broadcast, and ``left`` is dealt
+    out by a hash of the whole row, which spreads every key over all tasks.
     """
+    if not isinstance(right, Saved):
+        return _counted_join(left, right, keys)
+    if right.fits_broadcast and right.rows <= rows_per_task(left.sparkSession):
+        return left.repartition(tasks_for(left.sparkSession, 0), *left.columns).join(right.lookup(), list(keys))
+    return _counted_join(left, right.df, keys)
+
+
+def _counted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
     results, totals = F.col("n_left").cast("double") * F.col("n_right"), Observation()

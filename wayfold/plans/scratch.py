@@ -42,6 +42,10 @@ class Saved:
     def fits_broadcast(self) -> bool:
         return self.size <= broadcast_limit(self.df.sparkSession)
 
+    @property
+    def columns(self) -> list[str]:
+        return self.df.columns
+
     def lookup(self) -> DataFrame:
         """The table as a join side: broadcast if its measured size allows, else shuffled."""
         return F.broadcast(self.df) if self.fits_broadcast else self.df
@@ -50,6 +54,10 @@ class Saved:
         """Some of the rows. The measurements of the whole table remain valid as upper bounds."""
         return replace(self, df=self.df.where(condition))
 
+    def select(self, *columns: Column | str) -> "Saved":
+        """Some of the columns, and further ones of fixed width."""
+        return self.derive(self.df.select(*columns))
+
     def derive(self, df: DataFrame, copies: int = 1) -> "Saved":
         """A projection with ``copies`` rows per saved row. Columns that it adds must be of fixed width."""
         added = _FIELD_BYTES * max(0, len(df.columns) - len(self.df.columns))
@@ -80,13 +88,15 @@ def measure(stored: DataFrame) -> Saved:
 
 
 def row_bytes(df: DataFrame) -> str:
-    """SQL for the uncompressed size of a row of numbers, text and arrays of numbers."""
+    """SQL for the uncompressed size of a row of numbers, text and arrays of either."""
     terms = [f"{_FIELD_BYTES * (len(df.columns) + 1)}L"]
     for field in df.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
             terms.append(f"coalesce(array_size(`{field.name}`), 0) * {_FIELD_BYTES}")
+            if isinstance(field.dataType.elementType, StringType):
+                terms.append(f"octet_length(concat_ws('', `{field.name}`))")
     return " + ".join(terms)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators import algebra, compare, edges, shortest
 from wayfold.operators.updates import offers
-from wayfold.plans.scratch import save
+from wayfold.plans.scratch import Saved, save
 from wayfold.queries import sql
 from wayfold.queries.tables import Tables
 from wayfold.schema import EDGE_COLUMNS, PAIR
@@ -81,11 +81,11 @@ TWO_EDGE_PATHS_SQL = sql.statement(sql.SIGNED_EDGES, _TWO_EDGES, "SELECT * FROM
 
 def merge_best_with_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct edges merged with two-edge candidates, by length and then by fewer edges."""
-    return _up_to_two_edges(save(with_hops(spark, data_dir)).df)
+    return _up_to_two_edges(save(with_hops(spark, data_dir)))
 
 
-def _up_to_two_edges(direct: DataFrame) -> DataFrame:
-    return algebra.merge_best_with_hops(direct, algebra.extend_paths(direct, direct))
+def _up_to_two_edges(direct: Saved) -> DataFrame:
+    return algebra.merge_best_with_hops(direct.df, algebra.extend_paths(direct.df, direct))
 
 
 EXTENDED_PATHS_SQL = sql.statement(
@@ -98,7 +98,7 @@ EXTENDED_PATHS_SQL = sql.statement(
 
 def extend_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every best path of up to two edges with one more edge appended."""
-    direct = save(with_hops(spark, data_dir)).df
+    direct = save(with_hops(spark, data_dir))
     return algebra.extend_paths(save(_up_to_two_edges(direct)).df, direct)
 
 
@@ -112,8 +112,8 @@ SQUARED_PATHS_SQL = sql.statement(
 
 def square_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two best paths of up to two edges that meet, concatenated."""
-    direct = save(min_edges(spark, data_dir)).df
-    return algebra.square_paths(save(algebra.relax(direct, direct)).df)
+    direct = save(min_edges(spark, data_dir))
+    return algebra.square_paths(save(algebra.relax(direct.df, direct)))
 
 
 PIVOT_CONNECTIONS_SQL = sql.statement(
@@ -133,8 +133,8 @@ def join_through_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _after_and_before_third_edge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    direct = save(min_edges(spark, data_dir)).df
-    before = save(algebra.relax(direct, direct)).df
+    direct = save(min_edges(spark, data_dir))
+    before = save(algebra.relax(direct.df, direct)).df
     return algebra.relax(before, direct), before
 
 
