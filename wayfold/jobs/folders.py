@@ -15,10 +15,9 @@ from wayfold.schema import EDGE_COLUMNS, PAIR
 from wayfold.sources import filesystem
 from wayfold.sources.graph_folder import (
     GraphFiles,
-    parse_edge_csvs,
-    parse_edge_lists,
+    read_edge_csvs,
+    read_edge_lists,
     read_graph_folder,
-    read_lines,
     write_graph_folder,
 )
 from wayfold.sources.outputs import destination
@@ -38,7 +37,7 @@ def load_graph_folder(
 ) -> DataFrame:
     """Load a folder of edge CSVs into one typed Parquet table with ``file_name``, and return it."""
     filesystem.require_absent(spark, output_path, rejected_path(output_path))
-    files = parse_edge_csvs(read_lines(spark, input_folder, windows_text))
+    files = read_edge_csvs(spark, input_folder, windows_text)
     files.quarantine(rejected_path(output_path))
     return write_table(files.edges, output_path)
 
@@ -55,7 +54,7 @@ def solve_graph_folder(
     """Write the distances of every acceptable edge CSV under its own name, and return them all."""
     require_strategy(strategy)
     with _new_output(spark, output_folder, replace) as target:
-        files = parse_edge_csvs(read_lines(spark, input_folder, windows_text))
+        files = read_edge_csvs(spark, input_folder, windows_text)
         paths = shortest_paths(files.edges, strategy, by=["file_name"])
         write_graph_folder(paths, files.names, target, plain_files)
         files.quarantine(rejected_path(target))
@@ -76,7 +75,7 @@ def prepare_edge_lists(
     not merged: they are written under their own names to ``<output>.clashes``.
     """
     with _new_output(spark, output_folder or f"{input_path.rstrip('/')}.prepared", replace) as target:
-        return _write_as_csvs(parse_edge_lists(read_lines(spark, input_path, windows_text)), target, plain_files)
+        return _write_as_csvs(read_edge_lists(spark, input_path, windows_text), target, plain_files)
 
 
 def _write_as_csvs(files: GraphFiles, output_folder: str, plain_files: bool) -> DataFrame:
@@ -105,7 +104,7 @@ def solve_edge_lists(spark: SparkSession, input_path: str, output_folder: str, s
     """
     require_strategy(strategy)
     filesystem.require_absent(spark, output_folder, rejected_path(output_folder))
-    files = parse_edge_lists(read_lines(spark, input_path))
+    files = read_edge_lists(spark, input_path)
     csv_name = F.concat("file_name", F.lit(".csv"))
     names = files.names.withColumn("file_name", csv_name)
     write_graph_folder(files.edges.withColumn("file_name", csv_name), names, f"{output_folder}/edges")

@@ -11,7 +11,7 @@ from wayfold.operators.algebra import union_paths
 from wayfold.operators.compare import diff_paths
 from wayfold.operators.shortest import STRATEGIES, require_strategy
 from wayfold.plans.scratch import save, temporary_tables
-from wayfold.sources.graph_folder import listed_graphs, parse_edge_csvs, read_graph_folder, read_lines
+from wayfold.sources.graph_folder import listed_graphs, read_edge_csvs, read_graph_folder
 from wayfold.sources.outputs import current_output
 from wayfold.sources.parquet import write_table
 from wayfold.sources.versions import VersionedFolder
@@ -40,7 +40,7 @@ def verify_graph_folder(
     solvers = {name: STRATEGIES[name] for name in strategies} | dict(other_solvers or {})
     if not solvers:
         raise ValueError("there is nothing to verify: every strategy is switched off")
-    files = parse_edge_csvs(read_lines(spark, input_folder))
+    files = read_edge_csvs(spark, input_folder)
     expected = save(read_graph_folder(spark, expected_folder)).df
     sizes = expected.groupBy("file_name").agg(F.count("*").alias("n_expected"))
     graphs = save(_pair(files.names, expected_folder).join(sizes, "file_name", "left")).df

@@ -9,7 +9,7 @@ from wayfold.operators.edges import as_edges, with_unit_length
 from wayfold.plans.settings import SPLIT_HOT_KEYS, job_settings
 from wayfold.schema import CSV_HEADER, EDGE_COLUMNS, INTEGER_EDGES, PAIR
 from wayfold.sources import filesystem
-from wayfold.sources.graph_folder import parse_edge_lists, read_lines
+from wayfold.sources.graph_folder import read_edge_lists
 from wayfold.sources.outputs import current_output, staged
 
 # RFC 4180 quoting with nothing trimmed, so that vertex names are read back exactly as written.
@@ -45,7 +45,7 @@ def read_edge_list(spark: SparkSession, path: str, separator: str = " ", per_fil
     With ``per_file`` every file is a graph of its own, named in ``file_name``, and bad lines are left out.
     """
     if per_file:
-        return parse_edge_lists(read_lines(spark, path), separator).edges
+        return read_edge_lists(spark, path, separator=separator).edges
     return with_unit_length(spark.read.csv(path, "edge_1 bigint, edge_2 bigint", sep=separator, mode="FAILFAST"))
 
 

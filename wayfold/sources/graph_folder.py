@@ -105,6 +105,8 @@ def with_byte_order_marks(lines: DataFrame) -> DataFrame:
         return lines
     flagged = lines.join(marked.lookup().select("marked_row"), F.col("line_no.row") == F.col("marked_row"), "left")
     mark = F.when(F.isnotnull("marked_row"), _BYTE_ORDER_MARK).otherwise("")
+    if "is_edge" in lines.columns:
+        flagged = flagged.withColumn("is_edge", F.col("is_edge") & F.isnull("marked_row"))
     return flagged.withColumn("line_text", F.concat(mark, "line_text")).drop("marked_row")
 
 
@@ -121,11 +123,12 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
-def read_lines(spark: SparkSession, path: str, windows_text: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, windows_text: bool = False, is_edge: Column | None = None) -> DataFrame:
     """The lines of all files at or under ``path``. The files are opened once, however often this is used.
 
     Only a line feed ends a line, and nothing is trimmed. With ``windows_text``, a carriage return before the
-    line feed and a byte-order mark at the start of a file are dropped.
+    line feed and a byte-order mark at the start of a file are dropped. The test ``is_edge``, if given, is
+    stored with each line under that name, so that later passes need not match the text again.
     """
     path = current_output(spark, path)
     with job_settings(spark, listing_settings(spark)):
@@ -133,10 +136,22 @@ def read_lines(spark: SparkSession, path: str, windows_text: bool = False) -> Da
     lines = number_lines(with_file_positions(text, top_folder(spark, path)))
     if windows_text:
         lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    if is_edge is not None:
+        lines = _classified(lines, is_edge)
     lines = save(lines.unionByName(listed_graphs(spark, path), allowMissingColumns=True)).df
     return lines if windows_text else with_byte_order_marks(lines)
 
 
+def read_edge_csvs(spark: SparkSession, path: str, windows_text: bool = False) -> GraphFiles:
+    """:func:`parse_edge_csvs` of the files at or under ``path``."""
+    return parse_edge_csvs(read_lines(spark, path, windows_text, _is_edge_line()))
+
+
+def read_edge_lists(spark: SparkSession, path: str, windows_text: bool = False, separator: str = " ") -> GraphFiles:
+    """:func:`parse_edge_lists` of the files at or under ``path``."""
+    return parse_edge_lists(read_lines(spark, path, windows_text, _is_pair_line(separator)), separator)
+
+
 def read_graph_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of well-formed edge or distance CSVs as one table with ``file_name``. A fault fails the job."""
     reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
@@ -150,6 +165,14 @@ def _is_edge_line() -> Column:
     return holds_numbers("line_text", ",", len(EDGE_COLUMNS))
 
 
+def _is_pair_line(separator: str) -> Column:
+    return holds_numbers("line_text", separator, len(PAIR))
+
+
+def _classified(lines: DataFrame, is_edge: Column) -> DataFrame:
+    return lines if "is_edge" in lines.columns else lines.withColumn("is_edge", is_edge)
+
+
 def _is_skipped(has_lines: Column) -> Column:
     """Whether a file gave no line because of its name: Spark reads none that starts with a dot or an underscore."""
     return ~has_lines & F.col("file_name").rlike(_HIDDEN)
@@ -166,13 +189,14 @@ def _file_fault() -> Column:
 
 def parse_edge_csvs(lines: DataFrame) -> GraphFiles:
     """Accept the files named ``.csv`` that have the exact header, and their lines of three whole numbers."""
+    lines = _classified(lines, _is_edge_line())
     heads = lines.groupBy("file_name").agg(
         F.min("line_no").alias("first_line_no"), F.min_by("line_text", "line_no").alias("first_line")
     )
     files = save(heads.withColumn("fault", _file_fault())).df
     accepted = files.where(F.isnull("fault")).select("file_name", "first_line_no")
-    numbers = lines.where(_is_edge_line()).select("file_name", *split_numbers("line_text", ",", EDGE_COLUMNS))
-    malformed = lines.where(~_is_edge_line()).join(accepted, "file_name").where("line_no != first_line_no")
+    numbers = lines.where("is_edge").select("file_name", *split_numbers("line_text", ",", EDGE_COLUMNS))
+    malformed = lines.where("NOT is_edge").join(accepted, "file_name").where("line_no != first_line_no")
     rejected = files.where(F.isnotnull("fault")).select("file_name", "fault", "first_line")
     edges = numbers.join(accepted, "file_name", "semi")
     return GraphFiles(accepted.select("file_name"), edges, _as_faults(malformed).union(rejected))
@@ -180,12 +204,12 @@ def parse_edge_csvs(lines: DataFrame) -> GraphFiles:
 
 def parse_edge_lists(lines: DataFrame, separator: str = " ") -> GraphFiles:
     """Accept every line of two whole numbers with one ``separator`` between, as an edge of length 1."""
-    is_edge = holds_numbers("line_text", separator, len(PAIR))
-    pairs = lines.where(is_edge).select("file_name", *split_numbers("line_text", separator, PAIR))
+    lines = _classified(lines, _is_pair_line(separator))
+    pairs = lines.where("is_edge").select("file_name", *split_numbers("line_text", separator, PAIR))
     counts = lines.groupBy("file_name").agg(F.count("line_text").alias("n_lines"))
     is_skipped = _is_skipped(F.col("n_lines") > 0)
     skipped = counts.where(is_skipped).select("file_name", F.lit("hidden_name"), F.lit(None))
-    faults = _as_faults(lines.where(~is_edge)).union(skipped)
+    faults = _as_faults(lines.where("NOT is_edge")).union(skipped)
     return GraphFiles(counts.where(~is_skipped).select("file_name"), with_unit_length(pairs), faults)
 
 
