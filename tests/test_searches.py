@@ -120,6 +120,23 @@ def test_hub_labels_follow_the_definition_and_answer_every_pair(edges, requests,
     assert_rows(hub_labels.with_indexed_distances(index, requests), exact_answers())
 
 
+def test_batches_of_hubs_prune_a_network_that_the_top_hubs_do_not_cover(spark, monkeypatch):
+    network = random_edges(3, 120, 400, range(0, 9))
+    expected, surplus, without_covered = list(brute_force.hub_labels(network)), [], hub_labels._without_covered
+
+    def record(labels):
+        kept = without_covered(labels)
+        surplus[-1] += labels.rows - kept.count()
+        return kept
+
+    monkeypatch.setattr(hub_labels, "_without_covered", record)
+    for local_reach in (1000, 0):
+        surplus.append(0)
+        assert_rows(hub_labels.hub_labels(edge_table(spark, network), n_top_hubs=1, local_reach=local_reach), expected)
+    at_once, in_batches = surplus
+    assert in_batches < 0.7 * at_once
+
+
 @pytest.mark.parametrize("core_size", [0, 8])
 def test_hierarchy_answers_every_pair(edges, requests, core_size):
     levels = hierarchy.contraction_hierarchy(edges, core_size)

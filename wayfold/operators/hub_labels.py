@@ -4,20 +4,25 @@ Vertices are ranked by degree. Each vertex lists the hubs it reaches (``out``) a
 (``in``) such that nothing on a shortest walk between them outranks the hub. The best-ranked vertex on
 the shortest walks from u to v is then on both u's ``out`` list and v's ``in`` list.
 
-Pruned landmark labelling finds these lists one hub after another. Here all hubs search at once:
+Pruned landmark labelling finds these lists one hub after another. Here many hubs search at once:
 
 1. the few best-ranked vertices search the whole network;
-2. every other vertex searches only through vertices that it outranks, and only while it beats the
-   way through those few, which keeps the searches local;
-3. a join removes the surplus labels, those that a better-ranked hub also covers.
+2. the others follow in batches of growing size. Each searches only through vertices that it outranks, and
+   only while it beats the way through the hubs of earlier batches, which keeps the searches local;
+3. a join removes each batch's surplus labels, those that a better-ranked hub of the same batch covers.
 
 While the index is built, a label's hub is its ``source``, and ``out`` labels come from ``backward`` searches.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wayfold.functions.lengths import least_sum
+from wayfold.operators.algebra import union_paths
 from wayfold.operators.arcs import best_connected, degrees, in_both_directions, prepare_arcs, standing_starts
 from wayfold.operators.sweeps import Lanes
 from wayfold.plans import rules
@@ -27,18 +32,26 @@ from wayfold.plans.search import Search
 from wayfold.schema import PAIR
 
 _LABEL_COLUMNS = ["backward", "source", "vertex", "length"]
+_BATCH_GROWTH = 8
+_SAMPLED_PER_CUT = 256
+
 
+def hub_labels(edges: DataFrame, n_top_hubs: int = 16, local_reach: int = 1000) -> DataFrame:
+    """The index as rows ``(vertex, direction, hub, length)``.
 
-def hub_labels(edges: DataFrame, n_top_hubs: int = 16) -> DataFrame:
-    """The index as rows ``(vertex, direction, hub, length)``. ``n_top_hubs`` affects only the cost."""
+    The parameters affect only the cost. Hubs go in batches until they write at most ``local_reach`` labels each,
+    so a network that its top hubs cover takes a single batch.
+    """
     arcs = prepare_arcs(edges)
     lanes = Lanes(arcs, best_connected(arcs.df, n_top_hubs), both_ways=True)
     top = lanes.seats.df.withColumnRenamed("landmark", "vertex")
     if arcs.rows:
         top_hubs = top.join(degrees(arcs.df), "vertex").orderBy(F.desc("degree"), "vertex").take(n_top_hubs)
         profiles = save(_profiles(degrees(arcs.df), lanes.search(), top_hubs))
-        others = _without_covered(save(_local_labels(lanes.arcs, profiles, len(top_hubs))))
-        labels = _top_labels(profiles.df, [hub.vertex for hub in top_hubs]).unionByName(others)
+        ranked = [hub.vertex for hub in top_hubs]
+        first = save(_top_labels(profiles.df, ranked), reach=F.count_if(F.col("source").isin(ranked[-1:])))
+        others = _other_labels(lanes.arcs, profiles, len(ranked), first.stats["reach"], local_reach)
+        labels = first.df.unionByName(others)
     else:
         labels = in_both_directions(standing_starts(arcs, top))
     direction = F.when(F.col("backward"), "out").otherwise("in")
@@ -90,20 +103,71 @@ def _top_labels(profiles: DataFrame, top_hubs: list) -> DataFrame:
     return labels.where(f"NOT ({matched})").select(_LABEL_COLUMNS)
 
 
-def _local_labels(two_way_arcs: Saved, profiles: Saved, n_top_hubs: int) -> DataFrame:
-    """A superset of the labels of all other hubs. The true ones among them have their exact length."""
-    heads = profiles.df.selectExpr("backward", "vertex AS head", "degree AS head_degree", "from_top")
+def _other_labels(two_way_arcs: Saved, profiles: Saved, n_top_hubs: int, reach: float, local_reach: int) -> DataFrame:
+    """The labels of all other hubs, batch by batch in the order of their ranks.
+
+    ``reach`` is the number of labels that each of the latest hubs wrote. Once that is down to ``local_reach``,
+    further pruning would cost more than it saves, and all remaining hubs form the last batch.
+    """
+    found, earlier, rank = [], F.lit(False), max(1, n_top_hubs)
+    informed, is_new = profiles, partial(_beats_top_hubs, count=n_top_hubs)
+    while True:
+        last_rank = _BATCH_GROWTH * rank
+        is_last = reach <= local_reach or last_rank >= profiles.rows // 2
+        so_far = F.lit(True) if is_last else earlier | _among_best(profiles.df, last_rank)
+        labels = save(_batch_labels(two_way_arcs, informed, so_far & ~earlier, is_new))
+        found.append(_without_covered(labels))
+        if is_last:
+            return union_paths(*found)
+        earlier, rank, reach = so_far, last_rank, labels.rows / (last_rank - rank)
+        informed = save(_with_label_lists(profiles.df, union_paths(*found)))
+        is_new = partial(_beats_earlier_hubs, n_top_hubs=n_top_hubs)
+
+
+def _among_best(profiles: DataFrame, count: int) -> Column:
+    """Whether a vertex is one of about the ``count`` best-ranked. The cut is read from a sample of bounded size."""
+    stride = math.ceil(count / _SAMPLED_PER_CUT)
+    sample = profiles.where(F.col("backward") & (F.pmod(F.xxhash64("vertex"), F.lit(stride)) == 0))
+    best = sample.select("degree", "vertex").orderBy(F.desc("degree"), "vertex").take(count // stride)
+    if not best:
+        return F.lit(False)
+    degree, vertex = best[-1]
+    return (F.col("degree") > degree) | ((F.col("degree") == degree) & (F.col("vertex") <= vertex))
+
+
+def _with_label_lists(profiles: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each vertex's ``from_hubs`` and ``to_hubs`` among ``labels``, with their lengths in the same order."""
+    lists = labels.groupBy("backward", "vertex").agg(F.collect_list(F.struct("source", "length")).alias("hubs"))
+    inward = lists.selectExpr("backward", "vertex", "hubs.source AS from_hubs", "hubs.length AS from_lengths")
+    outward = lists.selectExpr("NOT backward AS backward", "vertex", "hubs.source to_hubs", "hubs.length to_lengths")
+    return profiles.join(inward, ["backward", "vertex"], "left").join(outward, ["backward", "vertex"], "left")
+
+
+def _beats_earlier_hubs(length: Column, n_top_hubs: int) -> Column:
+    """Whether ``length`` is below every way through a top hub, or through a hub on both label lists."""
+    from_hub = "get(from_lengths, int(array_position(from_hubs, hub)) - 1)"
+    through = F.expr(f"array_min(zip_with(to_hubs, to_lengths, (hub, to_hub) -> try_add(to_hub, {from_hub})))")
+    return _beats_top_hubs(length, n_top_hubs) & F.coalesce(length < through, F.lit(True))
+
+
+def _batch_labels(
+    two_way_arcs: Saved, profiles: Saved, in_batch: Column, is_new: Callable[[Column], Column]
+) -> DataFrame:
+    """A superset of the labels of one batch of hubs. The true ones among them have their exact length."""
+    inward, outward = ([name for name in profiles.columns if name.startswith(way)] for way in ("from_", "to_"))
+    heads = profiles.df.selectExpr("backward", "vertex AS head", "degree AS head_degree", *inward)
+    hubs = profiles.where(in_batch)
     outranks = F.expr("degree > head_degree OR (degree = head_degree AND source < head)")
     search = Search(
         save(two_way_arcs.df.join(heads, ["backward", "head"])),
         rules.shortest(),
         keys=["source", "backward"],
         match=["backward"],
-        context=profiles.derive(profiles.df.selectExpr("vertex AS source", "backward", "degree", "to_top")),
-        admit=outranks & _beats_top_hubs(rules.longer(), n_top_hubs),
+        context=hubs.select(F.col("vertex").alias("source"), "backward", "degree", *outward),
+        admit=outranks & is_new(rules.longer()),
     )
-    hubs = profiles.df.where(_beats_top_hubs(F.lit(0), n_top_hubs)).select("backward", "vertex")
-    seeds = standing_starts(two_way_arcs, hubs).withColumn("fresh", F.lit(True))
+    starts = hubs.df.where(is_new(F.lit(0))).select("backward", "vertex")
+    seeds = standing_starts(two_way_arcs, starts).withColumn("fresh", F.lit(True))
     return search.run(seeds).labels.select(_LABEL_COLUMNS)
 
 
