@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from wayfold.llm import quality_rules
 from wayfold.llm.capture_index import capture_histories
 from wayfold.llm.decontamination import find_contamination
+from wayfold.llm.digests import id_list_digests
+from wayfold.llm.documents import store
 from wayfold.llm.language_id import fit_languages
+from wayfold.llm.mixing import plan_mix
 from wayfold.llm.packing import pack
+from wayfold.llm.periodic_runs import find_runs
+from wayfold.llm.prefix_sums import with_prefix_sums
+from wayfold.llm.prefix_trie import NODE, prefix_trie
 from wayfold.llm.quality_classifier import fit_quality, measure_quality
 from wayfold.llm.secret_scan import BASE_PATTERNS, fit_secret_scanner
 from wayfold.llm.simhash import near_duplicate_groups
@@ -143,6 +149,48 @@ def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's runs of at least four periods and six words: their number, the longest, and digests.
+
+    Of equally long runs the first is reported. The digests cover all runs and the collapsed text.
+    """
+    ranked = F.transform("runs", lambda run: F.struct(-run.length, run.start, run.period, run.length))
+    longest = F.array_min(ranked).cast("struct<rank: long, start: long, period: long, length: long>")
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    found = find_runs(docs, min_repeats=4, min_words=6).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        _size("runs").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix as large as the corpus, in at most three epochs.
+
+    The sources weigh 1, 2, 3, 1, 2, 3 and so on, in the order of their names with null last.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    ranked = with_prefix_sums(store(docs.select("source").distinct()), [F.asc_nulls_last("source")], rank=F.lit(1))
+    plan = plan_mix(docs, ranked.selectExpr("source", "1 + rank % 3 AS weight"), share=1.0, max_epochs=3)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "offset")
+
+
+def prefix_trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' trie with its totals, and a digest of the conversations that end there."""
+    trie = prefix_trie(turns, conv_ids)
+    grouped = trie.grouped.join(id_list_digests(trie.ends, NODE, "member"), NODE, "left")
+    tails = trie.tails.withColumn("sha256", F.when(F.col("n_ends") > 0, F.sha2(F.col("conv_id").cast("string"), 256)))
+    ends = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    totals = "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return grouped.unionByName(tails).select(*NODE, "parent_conv_id", *totals, ends)
+
+
 def _size(array: Column | str) -> Column:
     return F.size(array).cast("long")
 
