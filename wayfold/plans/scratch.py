@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wayfold.plans.settings import SPLIT_HOT_KEYS, broadcast_limit
 from wayfold.sources import filesystem
@@ -88,16 +88,25 @@ def measure(stored: DataFrame) -> Saved:
 
 
 def row_bytes(df: DataFrame) -> str:
-    """SQL for the uncompressed size of a row of numbers, text and arrays of either."""
-    terms = [f"{_FIELD_BYTES * (len(df.columns) + 1)}L"]
-    for field in df.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"coalesce(array_size(`{field.name}`), 0) * {_FIELD_BYTES}")
-            if isinstance(field.dataType.elementType, StringType):
-                terms.append(f"octet_length(concat_ws('', `{field.name}`))")
-    return " + ".join(terms)
+    """SQL for the uncompressed size of a row of numbers, text, and arrays and structs of those."""
+    variable = (term for field in df.schema for term in _variable_bytes(f"`{field.name}`", field.dataType))
+    return " + ".join([f"{_FIELD_BYTES * (len(df.columns) + 1)}L", *variable])
+
+
+def _variable_bytes(value: str, kind: DataType) -> Iterator[str]:
+    """SQL terms for what a value takes beyond its own field."""
+    if isinstance(kind, (StringType, BinaryType)):
+        yield f"coalesce(octet_length({value}), 0)"
+    elif isinstance(kind, StructType):
+        yield f"{_FIELD_BYTES * len(kind)}"
+        for field in kind:
+            yield from _variable_bytes(f"{value}.`{field.name.replace('`', '``')}`", field.dataType)
+    elif isinstance(kind, ArrayType):
+        terms = list(_variable_bytes("item", kind.elementType))
+        fixed = _FIELD_BYTES + sum(int(term) for term in terms if term.isdigit())
+        yield f"coalesce(array_size({value}), 0) * {fixed}L"
+        if varying := [term for term in terms if not term.isdigit()]:
+            yield f"coalesce(aggregate({value}, 0L, (total, item) -> total + {' + '.join(varying)}), 0)"
 
 
 def scratch_path(spark: SparkSession, prefix: str) -> str:
