@@ -9,8 +9,9 @@ from tests.helpers import assert_rows, duck, rows_of, table
 from tests.llm.corpus import documents, odd_documents, prose
 from wayfold.llm import queries
 from wayfold.llm.documents import store
-from wayfold.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
-from wayfold.llm.vantage_tree import VantageTree, bit_fields
+from wayfold.llm.simhash import drop_near_duplicates, near_duplicate_groups, sampling_plan, spanning_links
+from wayfold.llm.vantage_tree import grow_forest
+from wayfold.plans.settings import ROWS_PER_TASK, overridden
 
 
 def fingerprint(text):
@@ -52,21 +53,47 @@ def clustered_points(seed):
     return np.array(sorted(set(points)), np.uint64)
 
 
-@pytest.mark.parametrize(("planned_for", "reach"), [(1, 4), (1600, 4), (10**6, 1), (10**10, 6)])
-def test_the_tree_finds_every_close_pair(planned_for, reach):
-    points = clustered_points(reach)
-    tree = VantageTree(points, bit_fields(planned_for), leaf_size=4)
-    found = set()
-    for left, right in tree.pairs(points, points, np.zeros(len(points), np.int8), np.ones(len(points), bool), reach):
-        found |= {(min(a, b), max(a, b)) for a, b in zip(points[left].tolist(), points[right].tolist()) if a != b}
+def random_points(count):
+    return np.random.default_rng(count).integers(2**64, size=count, dtype=np.uint64)
+
+
+def leaves_visited(forest, points):
+    """For each point, the leaves of all trees that it visits, each with whether it is at home there."""
+    visited = [set() for _ in points]
+    for number, tree in enumerate(forest):
+        for visits in tree.leaves_near(points, np.ones(len(points), bool)):
+            for search, leaf, _, home in zip(*(column.tolist() for column in visits)):
+                visited[search].add((number, leaf, home))
+    return visited
+
+
+@pytest.mark.parametrize(("leaf_size", "reach"), [(2000, 4), (4, 4), (1, 4), (4, 0), (4, 1), (32, 3), (4, 6)])
+def test_the_forest_finds_every_close_pair(leaf_size, reach):
+    points, found = clustered_points(reach), set()
+    for tree in grow_forest(points, reach, leaf_size):
+        for left, right in tree.pairs(points, points, np.ones(len(points), bool), reach):
+            pairs = zip(points[left].tolist(), points[right].tolist())
+            found |= {(min(a, b), max(a, b)) for a, b in pairs if a != b}
     assert found == close_pairs(points.tolist(), reach)
 
 
 def test_triangle_bounds_prune_most_leaves():
-    points = np.unique(np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64))
-    tree = VantageTree(points, bit_fields(len(points)))
-    (visits,) = tree.leaves_near(points[::1000], np.zeros(100, np.int8), np.ones(100, bool), 4)
-    assert len(visits.node) / 100 < 0.06 * len(tree.leaf_depths)
+    points = random_points(100_000)
+    forest = list(grow_forest(points, 4))
+    assert max(map(len, leaves_visited(forest, points[::1000]))) < 0.01 * forest[0].n_leaves
+
+
+def test_shards_for_fifty_billion_fingerprints_take_few_copies_and_part_no_close_pair():
+    stride, leaf_size = sampling_plan(5 * 10**10, shard_rows=250_000, cores=8000)
+    forest = list(grow_forest(random_points(5 * 10**10 // stride), 4, leaf_size))
+    assert all(tree.n_leaves >= 200_000 for tree in forest)
+
+    rng, points = random.Random(0), random_points(2000)
+    partners = points ^ np.array([sum(1 << bit for bit in rng.sample(range(64), 4)) for _ in points], np.uint64)
+    visited = leaves_visited(forest, points)
+    assert np.mean(list(map(len, visited))) < 25 and max(map(len, visited)) <= 50
+    for mine, theirs in zip(visited, leaves_visited(forest, partners)):
+        assert any((*shard, True) in theirs or home and (*shard, False) in theirs for *shard, home in mine)
 
 
 def test_many_shards_lose_no_link_and_list_few_pairs(spark):
@@ -88,7 +115,16 @@ def test_odd_documents_and_near_copies(spark):
     assert_rows(found, [(doc_id, point - (point >> 63 << 64), first) for doc_id, point, first in brute_force(rows)])
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+def test_a_giant_group_is_shared_among_tasks(spark, no_broadcasts):
+    original = prose("original", 400)
+    rows = [(doc_id, f"{original} {doc_id % 2 * doc_id}") for doc_id in range(1200)]
+    with overridden(spark, {ROWS_PER_TASK: "100"}):
+        groups = near_duplicate_groups(documents(spark, rows))
+    copies_by_file = groups.where("doc_id % 2 = 0").groupBy("_metadata.file_name").count()
+    assert groups.where("component_id = 0").count() > 1150 and max(row[1] for row in rows_of(copies_by_file)) < 400
+
+
+def test_one_unchanged_row_of_each_group_stays(spark, either_shape):
     first, second = prose(1, 100), prose(2, 100)
     docs = documents(spark, [(5, first), (5, first), (7, first.upper()), (None, first), (5, second), (None, None)])
     kept = drop_near_duplicates(docs)

@@ -56,6 +56,23 @@ def ranks_within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(offsets_of(sizes)[:-1], sizes)
 
 
+def unite(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets of each pair in a union-find forest whose roots are the least members."""
+    while len(left):
+        left, right = roots(parent, left), roots(parent, right)
+        apart = left != right
+        left, right = np.minimum(left, right)[apart], np.maximum(left, right)[apart]
+        np.minimum.at(parent, right, left)
+
+
+def roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The root of each node in a union-find forest, whose paths are halved on the way."""
+    while (parent[nodes] != nodes).any():
+        parent[nodes] = parent[parent[nodes]]
+        nodes = parent[nodes]
+    return nodes
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm.batches import utf8
+from wayfold.llm.bloom import bloom_filter
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.settings import sized_for
 
@@ -16,6 +17,7 @@ KEY = ["doc_rank", "doc_hash"]
 KEY_SCHEMA = "doc_rank long, doc_hash long"
 
 _LAST_RANK = 2**63 - 1
+_BITS_PER_KEY = 16
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -25,26 +27,37 @@ def key_columns() -> list[Column]:
     return [F.coalesce(doc_id, F.lit(_LAST_RANK)).alias("doc_rank"), F.xxhash64(doc_id, utf8("text")).alias("doc_hash")]
 
 
-def store(df: DataFrame, shuffled_rows: int = 0) -> Saved:
+def store(df: DataFrame, shuffled_rows: int = 0, /, **stats: Column) -> Saved:
     """Write ``df`` to the shared checkpoint folder, and let Spark release the shuffle files that led to it."""
-    return save(df, sized_for(df.sparkSession, shuffled_rows) | _RELEASE_SHUFFLE_FILES)
+    return save(df, sized_for(df.sparkSession, shuffled_rows) | _RELEASE_SHUFFLE_FILES, **stats)
+
+
+def beside_texts(table: Saved) -> DataFrame:
+    """A narrow table as the hashed side of a join: the texts on the other side stay in place, or at least unsorted."""
+    return table.lookup() if table.fits_broadcast else table.df.hint("shuffle_hash")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose key is not in ``unwanted``."""
-    return _keyed(docs).join(_key_table(unwanted), KEY, "anti").select("row.*")
-
+    return _divide(docs, store(unwanted.select(KEY).distinct()))[1].select("row.*")
 
-def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``docs``, unchanged, for each key in ``wanted``."""
-    return _keyed(docs).dropDuplicates(KEY).join(_key_table(wanted), KEY).select("row.*")
 
+def one_row_each(docs: DataFrame, verdicts: DataFrame, wanted: Column) -> DataFrame:
+    """One row of ``docs``, unchanged, for each key that is ``wanted``. ``verdicts`` has a row for each of its rows."""
+    counted = verdicts.groupBy(KEY).agg(F.bool_and(wanted).alias("wanted"), F.count("*").alias("n_rows"))
+    surplus = store(counted.where("NOT wanted OR n_rows > 1").drop("n_rows"), repeated=F.count_if("wanted"))
+    kept = _divide(docs, surplus)[1]
+    if surplus.stats["repeated"]:
+        kept = kept.union(_divide(docs, store(surplus.df.where("wanted")))[0].dropDuplicates(KEY))
+    return kept.select("row.*")
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The caller's columns go into a struct, where their names cannot clash with the key's."""
-    return docs.select(*key_columns(), F.struct("*").alias("row"))
 
+def _divide(docs: DataFrame, keys: Saved) -> tuple[DataFrame, DataFrame]:
+    """The keyed rows that are among ``keys``, and the others. Their columns are in a struct, where no name can clash.
 
-def _key_table(rows: DataFrame) -> DataFrame:
-    """Distinct keys as the hashed side of a join, so that the texts on its other side need no sort."""
-    return store(rows.select(KEY).distinct()).df.hint("shuffle_hash")
+    If the keys are too many to broadcast, a Bloom filter lets most of the other rows pass by the shuffle.
+    """
+    rows = docs.select(*key_columns(), F.struct("*").alias("row"))
+    suspect = F.lit(True) if keys.fits_broadcast else bloom_filter(keys, "doc_hash", _BITS_PER_KEY).passes("doc_hash")
+    among, cleared = (rows.where(suspect).join(beside_texts(keys), KEY, how) for how in ("semi", "anti"))
+    return among, cleared.union(rows.where(~suspect))

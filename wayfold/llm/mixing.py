@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.documents import KEY, key_columns, store
 from wayfold.llm.prefix_sums import with_prefix_sums
-from wayfold.plans.scratch import Saved, save
+from wayfold.plans.scratch import Saved
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # Matches the empty string between a word and the white space after it.
@@ -76,7 +76,7 @@ def source_targets(sized: Saved, weights: DataFrame, share: float, max_epochs: i
     usable = weights.where((weight > 0) & (weight < float("inf"))).groupBy(group).agg(F.sum(weight).alias("weight"))
     sizes = sized.df.groupBy(group).agg(F.sum("size").alias("source_size"))
     total, supply = (F.zeroifnull(F.sum(size)) for size in ("source_size", F.when(weight > 0, F.col("source_size"))))
-    sources = save(sizes.join(usable, "group", "left"), total=total, supply=supply)
+    sources = store(sizes.join(usable, "group", "left"), total=total, supply=supply)
 
     limit = max_epochs * F.col("source_size")
     last_first = [(limit / weight).desc(), "group"]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wayfold.llm.count_min import count_min
 from wayfold.llm.documents import store
 from wayfold.plans.joins import split_join
-from wayfold.plans.scratch import Saved, save
+from wayfold.plans.scratch import Saved
 
 NODE = ["conv_id", "depth"]
 _MEASURES = ["n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens"]
@@ -69,7 +69,7 @@ def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, tokens: Col
         F.col("first_single").alias("n_shared"),
         F.slice(F.arrays_zip(F.col("digests").alias("digest"), "tokens"), 1, F.col("first_single")).alias("shared"),
     )
-    screened = save(screened, n_visits=F.zeroifnull(F.sum("n_shared")))
+    screened = store(screened, n_visits=F.zeroifnull(F.sum("n_shared")))
     paths.discard()
 
     visits = _visits(screened)
@@ -119,7 +119,7 @@ def _paths(turns: DataFrame, conv_ids: DataFrame | None, tokens: Column) -> Save
 
     prefixes = F.arrow_udf(chain, "digests array<binary>, hashes array<long>")("steps.digest").alias("prefixes")
     chained = gathered.select("conv_id", prefixes, F.array_prepend("steps.tokens", 0).alias("tokens"))
-    return save(chained.select("conv_id", "prefixes.*", "tokens"), n_prefixes=F.zeroifnull(F.sum(F.size("tokens"))))
+    return store(chained.select("conv_id", "prefixes.*", "tokens"), n_prefixes=F.zeroifnull(F.sum(F.size("tokens"))))
 
 
 def _visits(screened: Saved) -> Saved:

@@ -1,9 +1,9 @@
-"""Near-duplicate groups by SimHash (Charikar, 2002), with an exact search in a distributed vantage-point tree.
+"""Near-duplicate groups by SimHash (Charikar, 2002), with an exact search in distributed vantage-point trees.
 
-The top of the tree is fitted to a small sample, and its leaves are the shards. Every distinct fingerprint
-goes to its own shard, and as a guest to the shards whose boundary it is near. Each shard continues the tree
-and returns a spanning forest of the pairs it finds, never the pairs themselves. The sample affects only how
-even the shards are.
+A forest is fitted to a small sample, and its leaves are the shards. In each tree, every distinct fingerprint goes
+to its own shard, and as a guest to the shards whose boundary it is near: about twenty copies in all at 5e10
+fingerprints. Each shard is searched with a forest of its own, and returns a spanning forest of the pairs it
+finds, never the pairs themselves. The sample affects only how even the shards are.
 """
 
 from collections.abc import Iterator
@@ -15,10 +15,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.llm.arrays import roots, unite
 from wayfold.llm.batches import batch_maker, text_udf
 from wayfold.llm.documents import KEY, key_columns, one_row_each, store
-from wayfold.llm.vantage_tree import VantageTree, bit_fields
+from wayfold.llm.vantage_tree import VantageTree, grow_forest
 from wayfold.operators.components import weak_components
+from wayfold.plans.joins import split_join
 from wayfold.plans.scratch import Saved
 from wayfold.plans.settings import tasks_for
 
@@ -27,7 +29,7 @@ _VOTES_AT_ONCE = 2**15
 _SAMPLED_PER_SHARD = 64
 _MAX_SAMPLE = 2**22
 _MIN_SHARD_ROWS = 1024
-_GUESTS_PER_MEMBER = 4
+_GUESTS_PER_MEMBER = 8
 
 
 def simhash(text: Column | str = "text", shingle_words: int = 4) -> Column:
@@ -60,7 +62,8 @@ def near_duplicate_groups(
 
     Null and empty texts have fingerprint 0 and link like any other. A null id comes last, so
     ``component_id`` is null only in a group without ids. Rows with one id are grouped by their own texts,
-    and repeated rows get the same result. Other columns are ignored; an empty table gives an empty result.
+    and repeated rows get the same result. Other columns are ignored; an empty table gives an empty result. A very
+    long text is hashed whole, in about ten times its size of memory.
     """
     if shingle_words < 1 or not 0 <= max_bits < 64:
         raise ValueError("shingle_words must be positive and max_bits between 0 and 63")
@@ -70,17 +73,20 @@ def near_duplicate_groups(
 
     components = weak_components(spanning_links(distinct, max_bits, shard_rows).withColumn("length", F.lit(1)))
     linked = distinct.df.join(components.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left")
-    members = store(linked.withColumn("component", F.coalesce("component", "fingerprint")), distinct.rows).df
-    firsts = store(members.groupBy("component").agg(F.min("first").alias("first")), distinct.rows).df
-    groups = members.drop("first").join(firsts, "component")
-    return rows.df.join(groups, "fingerprint").select(
-        *rows.df.columns, F.col("first.doc_id").alias("component_id"), (document == F.col("first")).alias("is_first")
-    )
+    members = store(linked.withColumn("component", F.coalesce("component", "fingerprint")), distinct.rows)
+    firsts = store(members.df.groupBy("component").agg(F.min("first").alias("first")), distinct.rows)
+    # One group may hold much of the corpus, and so may one fingerprint.
+    groups = store(split_join(members.df.select("fingerprint", "component"), firsts, ["component"]), distinct.rows)
+    verdicts = F.col("first.doc_id").alias("component_id"), (document == F.col("first")).alias("is_first")
+    result = store(split_join(rows.df, groups, ["fingerprint"]).select(*rows.columns, *verdicts), rows.rows)
+    for table in (rows, distinct, members, firsts, groups):
+        table.discard()
+    return result.df
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row of ``docs``, with all its columns, for each group of :func:`near_duplicate_groups`: the first."""
-    return one_row_each(docs, near_duplicate_groups(docs, shingle_words, max_bits).where("is_first"))
+    return one_row_each(docs, near_duplicate_groups(docs, shingle_words, max_bits), F.col("is_first"))
 
 
 def spanning_links(distinct: Saved, max_bits: int, shard_rows: int) -> DataFrame:
@@ -89,9 +95,12 @@ def spanning_links(distinct: Saved, max_bits: int, shard_rows: int) -> DataFrame
     A task holds about ``shard_rows`` of the ``distinct`` fingerprints and a few times as many guests. A shard
     with more guests, such as one next to a large group of near copies, is searched in several parts.
     """
-    fields = bit_fields(distinct.rows)
-    top = _fit_top_of_tree(distinct, fields, shard_rows)
-    placed = store(_place(distinct.df.select("fingerprint"), top, max_bits))
+    fingerprints, cores = distinct.df.select("fingerprint"), distinct.df.sparkSession.sparkContext.defaultParallelism
+    stride, leaf_size = sampling_plan(distinct.rows, shard_rows, cores)
+    sample = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0).toArrow()
+    forest = list(grow_forest(sample["fingerprint"].to_numpy().view(np.uint64), max_bits, leaf_size))
+
+    placed = store(_place(fingerprints, forest))
     n_parts = F.floor(F.count_if(~F.col("home")) / (_GUESTS_PER_MEMBER * shard_rows)) + 1
     shards = store(placed.df.groupBy("shard").agg(n_parts.alias("n_parts")))
     every_part, own_part = F.sequence(F.lit(0), F.col("n_parts") - 1), F.pmod(F.xxhash64("fingerprint"), "n_parts")
@@ -99,63 +108,42 @@ def spanning_links(distinct: Saved, max_bits: int, shard_rows: int) -> DataFrame
     parts = placed.df.join(shards.lookup(), "shard").withColumn("part", part).drop("n_parts")
 
     def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, fields, max_bits)
+        return _search_shard(shard, max_bits)
 
     tasks = max(shards.rows, tasks_for(parts.sparkSession, placed.rows))
     groups = parts.repartition(tasks, "shard", "part").groupBy("shard", "part")
     return groups.applyInArrow(search, "edge_1 long, edge_2 long")
 
 
-def _fit_top_of_tree(distinct: Saved, fields: np.ndarray, shard_rows: int) -> VantageTree:
-    cores = distinct.df.sparkSession.sparkContext.defaultParallelism
-    shard_rows = min(shard_rows, max(_MIN_SHARD_ROWS, distinct.rows // cores))
-    stride = max(2, shard_rows // _SAMPLED_PER_SHARD, distinct.rows // _MAX_SAMPLE + 1)
-    sample = distinct.df.select("fingerprint").where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0)
-    points = sample.toArrow()["fingerprint"].to_numpy().view(np.uint64)
-    return VantageTree(points, fields, leaf_size=max(1, shard_rows // stride))
+def sampling_plan(n_fingerprints: int, shard_rows: int, cores: int) -> tuple[int, int]:
+    """Out of how many fingerprints to sample one, and how many of the sampled ones make a shard."""
+    shard_rows = min(shard_rows, max(_MIN_SHARD_ROWS, n_fingerprints // cores))
+    stride = max(2, shard_rows // _SAMPLED_PER_SHARD, n_fingerprints // _MAX_SAMPLE + 1)
+    return stride, max(1, shard_rows // stride)
 
 
-def _place(fingerprints: DataFrame, top: VantageTree, max_bits: int) -> DataFrame:
-    """Each fingerprint once for its ``home`` shard, and once for every shard that it has to search as a guest."""
-    schema = "fingerprint long, shard int, depth int, spent byte, home boolean"
+def _place(fingerprints: DataFrame, forest: list[VantageTree]) -> DataFrame:
+    """In every tree, each fingerprint once for its ``home`` shard and once for each that it searches as a guest."""
+    schema = "fingerprint long, shard int, home boolean"
     as_batch = batch_maker(schema)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        depths = np.array(top.leaf_depths)
         for batch in batches:
             points = batch["fingerprint"].to_numpy()
-            unspent, at_home = np.zeros(len(points), np.int8), np.ones(len(points), bool)
-            for search, shard, spent, home in top.leaves_near(points.view(np.uint64), unspent, at_home, max_bits):
-                yield as_batch([points[search], shard, depths[shard], spent, home])
+            for number, tree in enumerate(forest):
+                for search, leaf, _, home in tree.leaves_near(points.view(np.uint64), np.ones(len(points), bool)):
+                    yield as_batch([points[search], len(forest) * leaf + number, home])
 
     return fingerprints.mapInArrow(route, schema)
 
 
-def _search_shard(shard: pa.Table, fields: np.ndarray, max_bits: int) -> pa.Table:
+def _search_shard(shard: pa.Table, max_bits: int) -> pa.Table:
     shard = shard.sort_by("fingerprint")
-    fingerprints, spent, home = (shard[name].to_numpy() for name in ("fingerprint", "spent", "home"))
-    points, members = fingerprints.view(np.uint64), np.flatnonzero(home)
-    parent = np.arange(len(points))
-    if len(members):
-        tree = VantageTree(points[members], fields, depth=shard["depth"][0].as_py())
-        searching = np.flatnonzero(~home | (shard["part"][0].as_py() == 0))
-        for left, right in tree.pairs(points[members], points[searching], spent[searching], home[searching], max_bits):
-            _unite(parent, searching[left], members[right])
-    roots = fingerprints[_roots(parent, np.arange(len(points)))]
-    return pa.table({"edge_1": fingerprints, "edge_2": roots}).filter(fingerprints != roots)
-
-
-def _unite(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair in a union-find forest whose roots are the least members."""
-    while len(left):
-        left, right = _roots(parent, left), _roots(parent, right)
-        apart = left != right
-        left, right = np.minimum(left, right)[apart], np.maximum(left, right)[apart]
-        np.minimum.at(parent, right, left)
-
-
-def _roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    while (parent[nodes] != nodes).any():
-        parent[nodes] = parent[parent[nodes]]
-        nodes = parent[nodes]
-    return nodes
+    fingerprints, home = shard["fingerprint"].to_numpy(), shard["home"].to_numpy()
+    points, members, parent = fingerprints.view(np.uint64), np.flatnonzero(home), np.arange(len(shard))
+    searching = np.flatnonzero(~home | (shard["part"][0].as_py() == 0))
+    for tree in grow_forest(points[members], max_bits) if len(members) else ():
+        for left, right in tree.pairs(points[members], points[searching], home[searching], max_bits):
+            unite(parent, searching[left], members[right])
+    firsts = fingerprints[roots(parent, np.arange(len(points)))]
+    return pa.table({"edge_1": fingerprints, "edge_2": firsts}).filter(fingerprints != firsts)

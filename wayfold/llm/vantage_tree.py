@@ -1,9 +1,13 @@
-"""A vantage-point tree (Yianilos, 1993) for finding all close pairs among 64-bit fingerprints.
+"""A forest of vantage-point trees (Yianilos, 1993) for finding all close pairs among 64-bit fingerprints.
 
 Each node divides its fingerprints by their Hamming distance to a vantage point. Over all 64 bits those
 distances crowd around 32, and the triangle inequality would prune almost nothing. So each level measures
 the distance on its own field of bits. The fields are disjoint, and their triangle bounds therefore add up:
-a search *spends* part of its radius on each boundary that it crosses, and stops crossing when none is left.
+a search *spends* part of its reach on each boundary that it crosses, and stops crossing when none is left.
+
+The leaves that one tree has to search still grow as its depth to the power of the reach. So the bits are dealt to
+several trees. A pair within 4 bits cannot differ by 2 in the bits of the first tree, by 2 in those of the second
+and by 1 in those of the third, so searches of reach 1, 1 and 0 find it. Their leaves grow only as the depth does.
 """
 
 from collections.abc import Iterator
@@ -14,8 +18,9 @@ import numpy as np
 from wayfold.llm.arrays import mix, ranks_within
 
 LEAF_SIZE = 32
-_SEARCHES_AT_ONCE = 256
+_SEARCHES_AT_ONCE = 512
 _LEAVES_AT_ONCE = 2048
+_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
 class Visits(NamedTuple):
@@ -31,67 +36,94 @@ class Visits(NamedTuple):
         return Visits(*(column[rows] for column in self))
 
 
+class Field(NamedTuple):
+    """The bits on which one level measures distance, and what a search may have spent in all once past it."""
+
+    mask: np.uint64
+    reach: int
+
+    def distance(self, points: np.ndarray, vantage: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((points ^ vantage) & self.mask).view(np.int8)
+
+
 class _Level(NamedTuple):
     """The nodes of one depth. ``target`` is a leaf's number, or else the inner child, which the outer follows."""
 
+    field: Field
     is_leaf: np.ndarray
     target: np.ndarray
     vantage: np.ndarray
     radius: np.ndarray
 
 
-def bit_fields(n_fingerprints: int) -> np.ndarray:
-    """Disjoint masks, as wide as the depth of the tree allows. Odd widths divide random bits evenly."""
-    widest = 64 // max(1, (n_fingerprints // LEAF_SIZE).bit_length())
-    width = widest - 1 + widest % 2
-    return np.array([((2**width - 1) << low) % 2**64 for low in range(0, 64, width)], np.uint64)
+def grow_forest(points: np.ndarray, reach: int, leaf_size: int = LEAF_SIZE) -> Iterator["VantageTree"]:
+    """Trees over the distinct ``points``, in at least one of which any two fingerprints within ``reach`` bits meet.
+
+    The bits that divide the points most evenly come first. A branch that is still crowded when the tree's own bits
+    are used up, as one with many near copies is, goes on with the other bits at the full reach.
+    """
+    n_set = np.array([np.count_nonzero(points & bit) for bit in _BITS])
+    minority = np.minimum(n_set, len(points) - n_set)
+    bits = _BITS[np.argsort(-minority, kind="stable")[: np.count_nonzero(minority)]]
+    own_reaches = [1] * ((reach + 1) // 2) + [0] * ((reach + 1) % 2)
+    for number, own_reach in enumerate(own_reaches):
+        is_own = np.arange(len(bits)) % len(own_reaches) == number
+        widest = max(1, is_own.sum() // max(1, (len(points) // leaf_size).bit_length()))
+        # Odd widths divide random bits evenly.
+        fields = _fields(bits[is_own], widest - 1 + widest % 2, own_reach) + _fields(bits[~is_own], 3, reach)
+        yield VantageTree(points, fields, leaf_size)
 
 
 class VantageTree:
-    """A tree over distinct ``points``. With ``depth`` above 0 it continues a leaf of another tree."""
+    """A tree over distinct ``points``, whose levels take the ``fields`` in turn."""
 
-    def __init__(self, points: np.ndarray, fields: np.ndarray, leaf_size: int = LEAF_SIZE, depth: int = 0):
-        self._fields, self._depth, self._levels = fields, depth, []
-        self.leaf_depths: list[int] = []
-        # The first point of a node is its vantage point, so the order must not depend on the caller's.
+    def __init__(self, points: np.ndarray, fields: list[Field], leaf_size: int):
+        self._fields, self._levels, self.n_leaves = fields or [Field(np.uint64(0), 0)], [], 0
+        # The last point of a node is its vantage point, so the order must not depend on the caller's.
         points = points[np.argsort(mix(points))]
         node, n_nodes = np.zeros(len(points), np.int64), 1
         while n_nodes:
+            field = self._fields[len(self._levels) % len(self._fields)]
             is_leaf = np.bincount(node, minlength=n_nodes) <= leaf_size
-            points, node = points[~is_leaf[node]], node[~is_leaf[node]]
+            if is_leaf.any():
+                points, node = points[~is_leaf[node]], node[~is_leaf[node]]
             vantage = np.zeros(n_nodes, np.uint64)
-            vantage[~is_leaf] = points[np.unique(node, return_index=True)[1]]
-            distance = self._distance(points, vantage[node], depth)
-            within = np.bincount(65 * node + distance, minlength=65 * n_nodes).reshape(n_nodes, 65).cumsum(axis=1)
+            vantage[node] = points
+            distance, n_values = field.distance(points, vantage[node]), int(field.mask).bit_count() + 1
+            within = np.bincount(n_values * node + distance, minlength=n_values * n_nodes)
+            within = within.reshape(n_nodes, n_values).cumsum(axis=1)
             radius = np.abs(2 * within - within[:, -1:]).argmin(axis=1).astype(np.int8)
-            target = np.where(is_leaf, len(self.leaf_depths) + is_leaf.cumsum() - 1, 2 * ((~is_leaf).cumsum() - 1))
-            self._levels.append(_Level(is_leaf, target, vantage, radius))
-            self.leaf_depths += [depth] * int(is_leaf.sum())
-            node, n_nodes, depth = target[node] + (distance > radius[node]), 2 * int((~is_leaf).sum()), depth + 1
+            target = np.where(is_leaf, self.n_leaves + is_leaf.cumsum() - 1, 2 * ((~is_leaf).cumsum() - 1))
+            self._levels.append(_Level(field, is_leaf, target, vantage, radius))
+            self.n_leaves += int(is_leaf.sum())
+            node, n_nodes = target[node] + (distance > radius[node]), 2 * int((~is_leaf).sum())
 
-    def leaves_near(self, points: np.ndarray, spent: np.ndarray, home: np.ndarray, reach: int) -> Iterator[Visits]:
-        """The leaves that each point has to search for partners within ``reach`` bits.
+    def leaves_near(self, points: np.ndarray, home: np.ndarray) -> Iterator[Visits]:
+        """The leaves that each point has to search for partners.
 
-        Where a node first parts a pair, only its inner point crosses over, so each pair meets once.
+        Where a node first parts two ``home`` points, only the inner one crosses over, so that they meet once.
         """
         for low in range(0, len(points), _SEARCHES_AT_ONCE):
             search = np.arange(low, min(low + _SEARCHES_AT_ONCE, len(points)))
-            visits, arrived = Visits(search, np.zeros_like(search), spent[search], home[search]), []
-            for depth, level in enumerate(self._levels, self._depth):
+            visits, arrived = Visits(search, np.zeros_like(search), np.zeros(len(search), np.int8), home[search]), []
+            for depth, level in enumerate(self._levels):
                 at_leaf = level.is_leaf[visits.node]
                 if at_leaf.any():
                     arrived.append(visits._replace(node=level.target[visits.node]).where(at_leaf))
                     visits = visits.where(~at_leaf)
-                visits = self._step_down(points, visits, level, depth, reach)
+                if depth % len(self._fields) == 0:
+                    # A crowded branch has used every field. Bounds on the same bits do not add, so the sum starts anew.
+                    visits.spent[:] = 0
+                visits = _step_down(points, visits, level)
             yield _concatenate(arrived)
 
     def pairs(
-        self, members: np.ndarray, points: np.ndarray, spent: np.ndarray, home: np.ndarray, reach: int
+        self, members: np.ndarray, points: np.ndarray, home: np.ndarray, reach: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places in ``points`` and in ``members``, the tree's own points, that differ in at most ``reach`` bits."""
+        """Places in ``points`` and in ``members``, the tree's own points, that meet and are within ``reach`` bits."""
         slots = self._slots(members)
         occupied, contents = slots[:, 0] >= 0, members[slots]
-        for visits in self.leaves_near(points, spent, home, reach):
+        for visits in self.leaves_near(points, home):
             visits = visits.where(occupied[visits.node])
             for low in range(0, len(visits.node), _LEAVES_AT_ONCE):
                 search, leaf = visits.search[low : low + _LEAVES_AT_ONCE], visits.node[low : low + _LEAVES_AT_ONCE]
@@ -103,29 +135,28 @@ class VantageTree:
     def _slots(self, members: np.ndarray) -> np.ndarray:
         """The members of each leaf as one row of a matrix, padded with -1."""
         leaf, pending, node = np.zeros(len(members), np.int64), np.arange(len(members)), np.zeros(len(members), int)
-        for depth, level in enumerate(self._levels, self._depth):
+        for level in self._levels:
             leaf[pending] = level.target[node]
             pending, node = pending[~level.is_leaf[node]], node[~level.is_leaf[node]]
-            outside = self._distance(members[pending], level.vantage[node], depth) > level.radius[node]
+            outside = level.field.distance(members[pending], level.vantage[node]) > level.radius[node]
             node = level.target[node] + outside
-        sizes, order = np.bincount(leaf, minlength=len(self.leaf_depths)), np.argsort(leaf)
+        sizes, order = np.bincount(leaf, minlength=self.n_leaves), np.argsort(leaf)
         slots = np.full((len(sizes), sizes.max()), -1)
         slots[leaf[order], ranks_within(sizes)] = order
         return slots
 
-    def _step_down(self, points: np.ndarray, visits: Visits, level: _Level, depth: int, reach: int) -> Visits:
-        search, node, spent, home = visits
-        if depth % len(self._fields) == 0:
-            # A crowded branch has used every field. Bounds on the same bits do not add, so the sum starts anew.
-            spent = np.zeros_like(spent)
-        gap = self._distance(points[search], level.vantage[node], depth) - level.radius[node]
-        outside, inner = gap > 0, level.target[node]
-        across = Visits(search, inner + ~outside, spent + np.maximum(gap, 1 - gap), np.zeros_like(home))
-        may_cross = (across.spent <= reach) & ~(home & outside)
-        return _concatenate([Visits(search, inner + outside, spent, home), across.where(may_cross)])
-
-    def _distance(self, points: np.ndarray, vantage: np.ndarray, depth: int) -> np.ndarray:
-        return np.bitwise_count((points ^ vantage) & self._fields[depth % len(self._fields)]).view(np.int8)
+
+def _fields(bits: np.ndarray, width: int, reach: int) -> list[Field]:
+    return [Field(np.bitwise_or.reduce(bits[low : low + width]), reach) for low in range(0, len(bits), width)]
+
+
+def _step_down(points: np.ndarray, visits: Visits, level: _Level) -> Visits:
+    search, node, spent, home = visits
+    gap = level.field.distance(points[search], level.vantage[node]) - level.radius[node]
+    outside, inner = gap > 0, level.target[node]
+    across = Visits(search, inner + ~outside, spent + np.maximum(gap, 1 - gap), np.zeros_like(home))
+    may_cross = (across.spent <= level.field.reach) & ~(home & outside)
+    return _concatenate([Visits(search, inner + outside, spent, home), across.where(may_cross)])
 
 
 def _concatenate(parts: list[Visits]) -> Visits:
