@@ -6,7 +6,7 @@ from collections import defaultdict
 from tests.helpers import assert_rows, duck, table
 from tests.llm.corpus import documents, odd_documents, prose
 from wayfold.llm import queries
-from wayfold.llm.decontamination import drop_contaminated, find_contamination
+from wayfold.llm.decontamination import drop_contaminated, find_contamination, index_benchmark
 
 ITEMS = "item_id bigint, text string"
 
@@ -56,6 +56,16 @@ def test_a_tiny_vocabulary_with_tied_hashes_and_items_of_every_length(spark, eit
     assert_matches_brute_force(spark, rows, items)
 
 
+def test_items_that_share_a_prompt_do_not_multiply_the_join(spark):
+    prompt = prose("prompt", 30)
+    items = [(n, f"{prompt} q{n} {prose(-n, 12)}") for n in range(1, 2001)]
+    rows = [(n, f"{prose(f'a{n}', 20)} {prompt} {prose(f'b{n}', 20)}") for n in range(200)]
+    indexes = (index_benchmark(table(spark, items[:count], ITEMS)) for count in (1, 2000))
+    few, many = (index.shared_windows(index.marked(documents(spark, rows))).count() for index in indexes)
+    assert few <= many <= 4 * 21 * len(rows) and many < 1.1 * few
+    assert_matches_brute_force(spark, [*rows[:5], (300, items[7][1]), (301, items[8][1][len(prompt) :])], items)
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     passage, clean = prose("item", 12), prose("clean", 50)
     docs = documents(spark, [(1, clean), (1, clean), (1, passage), (None, f"{clean} {passage}"), (None, None)])

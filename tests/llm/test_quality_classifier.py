@@ -1,3 +1,7 @@
+import math
+import re
+from collections import Counter
+
 import pytest
 
 from tests.helpers import assert_rows, rows_of, table
@@ -25,6 +29,40 @@ def test_features_depend_on_their_own_text_alone():
     assert quality_features(texts).tolist() == [pytest.approx(quality_features([text])[0]) for text in texts]
 
 
+def plain_features(text):
+    raw = (text or "").encode()
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", raw.lower())
+    n_words, n_bytes, phrases = max(1, len(words)), max(1, len(raw)), list(zip(words, words[1:], words[2:]))
+    classes = rb"a-z\x80-\xff", b"A-Z", b"0-9", b".,;:'\"()-", rb"!#$%&*+/<=>?@\[\\\]^_`{|}~", b" \t", b"\n"
+    return [
+        math.log1p(len(words)),
+        math.log1p(sum(map(len, words)) / n_words),
+        sum(len(word) <= 3 for word in words) / n_words,
+        math.log1p(len(set(words))) / math.log1p(n_words),
+        sum(word == following for word, following in zip(words, words[1:])) / n_words,
+        (len(phrases) - len(set(phrases))) / n_words,
+        -sum(count / n_bytes * math.log(count / n_bytes) for count in Counter(raw).values()),
+        *(len(re.findall(b"[%b]" % members, raw)) / n_bytes for members in classes),
+    ]
+
+
+def plain_score(model, features):
+    standard = [(value - center) / spread for value, center, spread in zip(features, model.center, model.spread)]
+    deviations = [1, *(math.log(max(1, side * value)) for side in (1, -1) for value in standard)]
+    return 1 / (1 + math.exp(-math.sumprod(deviations, model.weights))) if features[0] else 0
+
+
+def test_features_and_scores_match_plain_loops(spark):
+    differing_inside = " ".join(f"abcdefgh{'x' * size}{n}stuvwxyz" for n in range(5) for size in (0, 7, 8, 30))
+    texts = [*(prose(n, 100) for n in range(60)), *map(junk, range(12)), differing_inside]
+    texts += [text for _, text in odd_documents()]
+    measured = measure_quality(documents(spark, enumerate(texts)))
+    model = fit_quality(measured, trusted(spark, range(40)))
+    for number, features, score in rows_of(measured.select("doc_id", "features", model.score())):
+        assert features == pytest.approx(plain_features(texts[number]), abs=1e-5)
+        assert score == pytest.approx(plain_score(model, plain_features(texts[number])), abs=1e-3)
+
+
 def test_odd_documents_each_get_a_score(spark):
     rows = [(n, prose(n, 100)) for n in range(50)] + odd_documents()
     measured = measure_quality(documents(spark, rows))

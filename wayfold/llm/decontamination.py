@@ -1,14 +1,19 @@
 """Finding benchmark passages in training text by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Of the k-gram hashes within every window of words, the least is kept as a fingerprint. Two texts that share
-a window therefore share a fingerprint at the same place in it. Fingerprints of both sides carry the words
-around them, are joined, and each hit is extended over the words that really are equal, so neither a hash
+a window therefore share a fingerprint within it. The fingerprints of both sides are joined, and each hit is
+extended to the few whole windows around it, which are compared by their real words. So neither a hash
 collision nor a miss is possible. Items shorter than the window are winnowed with their own length.
 
-A bitmap of the benchmark's fingerprints, of bounded size, keeps nearly all others out of the join.
+Equal windows of the benchmark form one *class*, and which items hold it is kept apart. A prompt that thousands
+of items repeat thus costs a document no more than any other passage. Items are listed only at the end, once
+for each distinct combination of item sets that some document has met.
+
+A Bloom filter of the benchmark's fingerprints keeps nearly all others out of the join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,54 +22,104 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import gram_hashes, sliding_min
 from wayfold.llm.batches import map_slices, text_udf, utf8
+from wayfold.llm.bloom import bloom_filter
 from wayfold.llm.documents import KEY, key_columns, store, without
 from wayfold.llm.words import Words
 from wayfold.plans.scratch import Saved
 
-# ``before`` holds the words that precede the k-gram, nearest first. ``onward`` starts with the k-gram.
-_MARK = "fingerprint long, span int, place int, before string, onward string"
-_BITS_PER_FINGERPRINT = 4096
-_MAX_BITMAP_BITS = 2**27
+# ``context`` holds the words of all windows around the k-gram, and begins with word number ``place`` of its text.
+_MARK = "fingerprint long, span int, place int, context string"
+_BITS_PER_FINGERPRINT = 1024
+
+
+class BenchmarkIndex(NamedTuple):
+    """The distinct ``fingerprints``, the ``classes`` with their ``item_set``, and each set's ``members``."""
+
+    fingerprints: Saved
+    classes: Saved
+    members: DataFrame
+
+    def marked(self, docs: DataFrame) -> DataFrame:
+        """Each row's id and key, its ``n_words``, and as ``marks`` the fingerprints that the benchmark may have too."""
+        spans = [row.span for row in self.fingerprints.df.select("span").distinct().collect()]
+        known = bloom_filter(self.fingerprints, "fingerprint", _BITS_PER_FINGERPRINT)
 
+        def mark(texts: list[bytes]) -> list[tuple]:
+            words = Words(texts)
+            hashes, marks = words.hashes(), [[] for _ in texts]
+            for span in spans:
+                places, fingerprints = winnow(hashes, words.owner, span)
+                passed = known.may_hold(fingerprints)
+                for owner, found in _marks(words, span, places[passed], fingerprints[passed]):
+                    marks[owner].append(found)
+            return list(zip(words.counts.tolist(), marks))
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+        found = text_udf(mark, f"n_words long, marks array<struct<{_MARK}>>").alias("found")
+        return docs.select("doc_id", *key_columns(), found).select("doc_id", *KEY, "found.*")
+
+    def shared_windows(self, marked: DataFrame) -> DataFrame:
+        """The key, ``start``, ``end`` and ``item_set`` of the windows to which hits extend. Neither join multiplies."""
+        hits = marked.select(*KEY, F.inline("marks")).join(self.fingerprints.lookup(), ["fingerprint", "span"], "semi")
+        shared = _with_windows(hits).join(self.classes.lookup(), "window")
+        return shared.select(*KEY, "start", (F.col("start") + F.col("span")).alias("end"), "item_set")
+
+
+def index_benchmark(benchmark: DataFrame, window_words: int = 10) -> BenchmarkIndex:
+    """Winnow the items (``item_id``, ``text``) and sort their windows into classes."""
+    if window_words < 1:
+        raise ValueError("window_words must be positive")
+    marks = store(_item_marks(benchmark, window_words))
+    windows = _with_windows(marks.df).groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    windows = store(windows.withColumn("item_set", _digest("items")), marks.rows).df
+    members = windows.dropDuplicates(["item_set"]).select("item_set", F.explode_outer("items").alias("item_id"))
+    fingerprints = store(marks.df.select("fingerprint", "span").distinct(), marks.rows)
+    marks.discard()
+    return BenchmarkIndex(fingerprints, store(windows.drop("items")), members)
+
+
+def find_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    summarise: Callable[[Column], Column] = lambda item_ids: item_ids,
+) -> DataFrame:
     """Find the words of each document that lie in a window of a ``benchmark`` item (``item_id``, ``text``).
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A window is
     ``window_words`` consecutive words of an item, or the whole of a shorter item.
 
     Returns one row per input row: ``doc_id``, the document's key, ``n_words``, ``hits`` (the maximal ranges
-    of hit words, as ``start`` and exclusive ``end``) and ``item_ids`` (sorted and distinct).
+    of hit words, as ``start`` and exclusive ``end``) and ``item_ids`` (sorted and distinct). ``summarise`` can put
+    something shorter in the place of that list, before it is copied to the documents that share it.
 
     Null and empty texts have no words, on either side. Null and repeated document ids are carried through.
     An item without an id causes hits but is not listed. Other columns are ignored. No documents give no
-    rows, and an empty benchmark gives no hits.
+    rows, and an empty benchmark gives no hits. A very long text is read whole, in about ten times its size of
+    memory, and in a hundred times the size of its contaminated part.
     """
-    if window_words < 1:
-        raise ValueError("window_words must be positive")
-    tests = store(_item_marks(benchmark, window_words))
-    marked = docs.select("doc_id", *key_columns(), _document_marks(tests).alias("found"))
-    marked = store(marked.select("doc_id", *KEY, "found.*")).df
-
-    item_side = tests.lookup().withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    joined = marked.select(*KEY, F.inline("marks")).join(item_side, ["fingerprint", "span"])
-    start = F.col("place") - _n_equal_words("before", "item_before")
-    end = F.col("place") + _n_equal_words("onward", "item_onward")
-    shared = joined.withColumns({"start": start, "end": end}).where(F.col("end") - F.col("start") >= F.col("span"))
-    found = shared.groupBy(KEY).agg(
-        F.collect_set(F.struct("start", "end")).alias("ranges"), F.sort_array(F.collect_set("item_id")).alias("items")
-    )
+    index = index_benchmark(benchmark, window_words)
+    marked = store(index.marked(docs))
+    ranges, item_sets = F.collect_set(F.struct("start", "end")), F.sort_array(F.collect_set("item_set"))
+    found = index.shared_windows(marked.df).groupBy(KEY).agg(ranges.alias("ranges"), item_sets.alias("item_sets"))
     places = F.flatten(F.transform("ranges", lambda hit: F.sequence(hit.start, hit.end - 1)))
-    found = found.withColumn("places", F.sort_array(F.array_distinct(places)))
-    found = store(found.select(*KEY, _as_ranges(F.col("places")).alias("hits"), "items"))
+    found = found.withColumns({"places": F.sort_array(F.array_distinct(places)), "combination": _digest("item_sets")})
+    found = store(found.withColumn("hits", _as_ranges(F.col("places"))).drop("ranges", "places"), marked.rows)
 
-    hits, item_ids = F.coalesce("hits", F.array()).alias("hits"), F.coalesce("items", F.array()).alias("item_ids")
-    return marked.join(found.df, KEY, "left").select("doc_id", *KEY, "n_words", hits, item_ids)
+    met = found.df.dropDuplicates(["combination"]).select("combination", F.explode("item_sets").alias("item_set"))
+    lists = met.join(index.members, "item_set").groupBy("combination").agg(F.collect_set("item_id").alias("items"))
+    no_items = summarise(F.array().cast(lists.schema["items"].dataType))
+    lists = store(lists.select("combination", summarise(F.sort_array("items")).alias("items")), found.rows)
+    listed = store(found.df.join(lists.lookup(), "combination").select(*KEY, "hits", "items"), found.rows)
+    found.discard()
+
+    hits, item_ids = F.coalesce("hits", F.array()).alias("hits"), F.coalesce("items", no_items).alias("item_ids")
+    return marked.df.join(listed.df, KEY, "left").select("doc_id", *KEY, "n_words", hits, item_ids)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_contamination` finds nothing."""
-    return without(docs, find_contamination(docs, benchmark, window_words).where(F.size("hits") > 0))
+    index = index_benchmark(benchmark, window_words)
+    return without(docs, index.shared_windows(store(index.marked(docs)).df))
 
 
 def winnow(hashes: np.ndarray, owner: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,9 +146,8 @@ def _marks(words: Words, span: int, places: np.ndarray, fingerprints: np.ndarray
     """Each fingerprint with its text's number, and with the words of all windows that it can stand for."""
     for place, fingerprint, owner in zip(places.tolist(), fingerprints.tolist(), words.owner[places].tolist()):
         first, last = words.first[owner : owner + 2].tolist()
-        before = words.spelled(max(first, place - span + _gram_words(span)), place)
-        onward = words.spelled(place, min(last, place + span))
-        yield owner, (fingerprint, span, place - first, b" ".join(reversed(before)), b" ".join(onward))
+        start = max(first, place - span + _gram_words(span))
+        yield owner, (fingerprint, span, start - first, b" ".join(words.spelled(start, min(last, place + span))))
 
 
 def _item_marks(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -107,40 +161,19 @@ def _item_marks(benchmark: DataFrame, window_words: int) -> DataFrame:
             yield [batch["item_id"].take(list(owners)), *zip(*marks)]
 
     items = benchmark.select("item_id", utf8("text").alias("text"))
-    return map_slices(items, mark, f"item_id {items.dtypes[0][1]}, {_MARK}").drop("place").distinct()
-
-
-def _document_marks(tests: Saved) -> Column:
-    """The number of words of ``text``, and those of its fingerprints that the benchmark may have too."""
-    spans = [row.span for row in tests.df.select("span").distinct().collect()]
-    shared_bitmap = tests.df.sparkSession.sparkContext.broadcast(_bitmap(tests))
-
-    def mark(texts: list[bytes]) -> list[tuple]:
-        words, bitmap = Words(texts), shared_bitmap.value
-        hashes, marks = words.hashes(), [[] for _ in texts]
-        for span in spans:
-            places, fingerprints = winnow(hashes, words.owner, span)
-            known = (bitmap[(fingerprints >> 6) & (len(bitmap) - 1)] >> (fingerprints & 63)) & 1 == 1
-            for owner, found in _marks(words, span, places[known], fingerprints[known]):
-                marks[owner].append(found)
-        return list(zip(words.counts.tolist(), marks))
-
-    return text_udf(mark, f"n_words long, marks array<struct<{_MARK}>>")
+    return map_slices(items, mark, f"item_id {items.dtypes[0][1]}, {_MARK}")
 
 
-def _bitmap(tests: Saved) -> np.ndarray:
-    n_cells = 1 << (min(_MAX_BITMAP_BITS - 1, _BITS_PER_FINGERPRINT * tests.rows) // 64).bit_length()
-    cell = F.shiftright("fingerprint", 6).bitwiseAND(n_cells - 1).alias("cell")
-    filled = tests.df.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63))) AS bits")).toArrow()
-    bitmap = np.zeros(n_cells, np.int64)
-    bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
+def _with_windows(marks: DataFrame) -> DataFrame:
+    """A row for each ``window`` in a mark's context, with its ``start`` in the text."""
+    shift = F.explode(F.sequence(F.lit(0), F.size("context") - F.col("span")))
+    window = F.array_join(F.slice("context", F.col("shift") + 1, F.col("span")), " ")
+    shifted = marks.withColumn("context", F.split("context", " ")).withColumn("shift", shift)
+    return shifted.withColumns({"start": F.col("place") + F.col("shift"), "window": window})
 
 
-def _n_equal_words(left: str, right: str) -> Column:
-    """How many leading words two space-joined lists have in common."""
-    equal = F.zip_with(F.split(left, " "), F.split(right, " "), lambda a, b: a.eqNullSafe(b) & (a != ""))
-    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+def _digest(array: str) -> Column:
+    return F.unhex(F.sha2(F.to_json(array), 256))
 
 
 def _as_ranges(places: Column) -> Column:

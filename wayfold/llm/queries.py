@@ -26,6 +26,7 @@ from wayfold.llm.training import in_fold
 from wayfold.llm.warc import read_warc, write_warc
 from wayfold.plans.scratch import scratch_path
 
+VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 GOOD_FROM_SCORE = 0.3
 TOXIC_FROM_SCORE = 0.7
@@ -73,13 +74,16 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 10-word window of a benchmark item, and of which items."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return find_contamination(docs, benchmark, window_words=10).select(
+
+    def summarise(item_ids: Column) -> Column:
+        listed = F.array_join(F.sort_array(item_ids.cast("array<string>")), ",")
+        return F.struct(_size(item_ids).alias("n_items"), F.sha2(listed, 256).alias("items_sha256"))
+
+    return find_contamination(docs, benchmark, window_words=10, summarise=summarise).select(
         "doc_id",
         "n_words",
         _total_length("hits").alias("n_hit"),
-        _size("item_ids").alias("n_items"),
-        F.sha2(items, 256).alias("items_sha256"),
+        "item_ids.*",
         (F.size("hits") > 0).alias("contaminated"),
     )
 
@@ -92,9 +96,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM_SCORE).cast("int"))
 
 
+def vocabulary_file() -> str:
+    """The word-level BPE vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), VOCABULARY)
+    if "TOKENIZER_DIR" not in os.environ or not os.path.isfile(path):
+        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY}")
+    return path
+
+
 def document_pieces(docs: DataFrame) -> DataFrame:
-    """Documents as pieces of ids by the word-level BPE vocabulary in the folder ``TOKENIZER_DIR``."""
-    return token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=1)
+    """Documents as pieces of ids by :func:`vocabulary_file`."""
+    return token_pieces(docs, vocabulary_file(), SEQUENCE_TOKENS, end_id=1)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

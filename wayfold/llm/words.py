@@ -5,7 +5,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-from wayfold.llm.arrays import LOW_BYTES, eight_bytes, mix, offsets_of, opens_run
+from wayfold.llm.arrays import LOW_BYTES, eight_bytes, mix, offsets_of, opens_run, ranks_within
 
 
 def byte_set(characters: str, non_ascii: bool = False) -> np.ndarray:
@@ -35,10 +35,16 @@ class Words:
         self.owner = np.repeat(np.arange(len(texts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A hash of each word's length and its first and last eight bytes. Equal words have equal hashes."""
+        """A hash of all bytes of each word. Most words are covered by their first and last eight."""
         view, mask = eight_bytes(self.data), LOW_BYTES[np.minimum(self.sizes, 8)]
         tails = np.maximum(self.starts, self.ends - 8)
-        return mix(view[self.starts] & mask, view[tails] & mask, self.sizes.view(np.uint64))
+        hashes = mix(view[self.starts] & mask, view[tails] & mask, self.sizes.view(np.uint64))
+        long = np.flatnonzero(self.sizes > 16)
+        n_between = (self.sizes[long] - 9) // 8
+        shifts = 8 * (ranks_within(n_between) + 1)
+        between = mix(view[np.repeat(self.starts[long], n_between) + shifts], shifts.view(np.uint64))
+        hashes[long] ^= np.add.reduceat(between, offsets_of(n_between)[:-1])
+        return hashes
 
     def stem_hashes(self, n_bytes: int) -> np.ndarray:
         """A hash of the first ``n_bytes`` bytes of each word, at most eight."""
