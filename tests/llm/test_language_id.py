@@ -1,12 +1,14 @@
+import math
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_documents, prose
 from wayfold.llm import queries
-from wayfold.llm.language_id import ByteNetwork, fit_languages
+from wayfold.llm.language_id import ByteNetwork, fit_languages, training_windows
 
 LABELLED = "doc_id bigint, text string, lang string"
 
@@ -40,6 +42,52 @@ def test_the_gradient_is_that_of_the_cross_entropy():
         assert (loss() - before) / 1e-8 == pytest.approx((slopes * direction).sum(), abs=1e-4)
 
 
+def plain_prediction(model, text):
+    """The network in plain loops: every filter at every place of every window."""
+    embedding, filters, filter_bias, output, output_bias = (part.tolist() for part in model.network)
+    data, votes = text.encode().lower(), [0.0] * len(model.languages)
+    for window in (data[start : start + 64] for start in range(0, len(data), 64)):
+        inputs = [value for byte in window.ljust(68, b"\0") for value in embedding[byte]]
+        patches = [inputs[8 * place : 8 * place + 40] for place in range(64)]
+        peaks = [max(math.sumprod(patch, taps) for patch in patches) for taps in zip(*filters)]
+        pooled = [max(0, peak + bias) for peak, bias in zip(peaks, filter_bias)]
+        odds = [math.exp(math.sumprod(pooled, column) + bias) for column, bias in zip(zip(*output), output_bias)]
+        votes = [vote + len(window) * value / sum(odds) for vote, value in zip(votes, odds)]
+    return model.languages[votes.index(max(votes))], max(votes) / len(data)
+
+
+def test_predictions_match_plain_loops(spark, model):
+    texts = ["t", "Tak " * 16, prose(1, 30, LANGUAGES["cc"]) + prose(2, 30, LANGUAGES["bb"]), prose(3, 25)]
+    found = predictions(model, documents(spark, enumerate(texts))).collect()
+    assert len(found) == len(texts)
+    for number, lang, score in found:
+        assert plain_prediction(model, texts[number]) == (lang, pytest.approx(score, abs=1e-4))
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, model):
+    undecided = model.network._replace(output=0 * model.network.output, output_bias=np.log([0.2, 0.4, 0.4]))
+    found = predictions(model._replace(network=undecided), documents(spark, [(1, prose(1, 50))]))
+    assert rows_of(found) == [(1, "bb", pytest.approx(0.4))]
+
+
+def test_copies_crowd_out_neither_a_language_nor_its_other_texts(spark):
+    rows = [(n, prose(n, 40, LANGUAGES[lang]), lang) for lang, size in [("aa", 300), ("cc", 20)] for n in range(size)]
+    distinct = documents(spark, rows, LABELLED).select("text", "lang")
+    copies = distinct.where(distinct.text == rows[-1][1]).selectExpr("*", "explode(sequence(1, 200000))").drop("col")
+    windows = rows_of(training_windows(distinct, 100, 2000))
+    assert_rows(training_windows(distinct.union(copies), 100, 2000), windows)
+    for _, text, _ in rows[300:]:
+        assert ("cc", text.encode()[:64]) in windows and ("cc", text.encode()[-64:]) in windows
+    assert sum(("aa", text.encode()[:64]) in windows for _, text, _ in rows) == 100 and len(windows) <= 2000
+
+
+def test_every_one_of_very_many_languages_is_sampled(spark):
+    docs = spark.range(6000).selectExpr("repeat('word ' || id, 40) AS text", "id % 1500 AS lang")
+    assert sorted(int(lang) for lang, _ in rows_of(training_windows(docs, 2000, 3000))) == sorted([*range(1500)] * 2)
+    with pytest.raises(ValueError, match="number of languages"):
+        training_windows(docs, 2000, 1499)
+
+
 def test_rare_languages_and_letter_order_are_learned(spark, model):
     rows = [(n, prose(-n, 12, LANGUAGES[lang]), lang) for n, lang in enumerate([*LANGUAGES] * 20, 1000)]
     found = predictions(model, documents(spark, [row[:2] for row in rows]))
@@ -64,9 +112,15 @@ def test_next_to_nothing_to_learn_from(spark, rows, expected):
     assert rows_of(predictions(model, documents(spark, [(7, "text")]))) == [(7, *expected)]
 
 
-def test_the_query_is_accurate_on_held_out_documents(spark, data_dir):
+def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, data_dir, tmp_path):
     docs = queries.read_table(spark, data_dir, "documents")
-    found = queries.language_predictions(spark, data_dir).join(docs, "doc_id")
-    rows = rows_of(found.dropna().select("doc_id", "held_out", "lang_pred", "lang"))
+    found = queries.language_predictions(spark, data_dir)
+    rows = rows_of(found.join(docs, "doc_id").dropna().select("doc_id", "held_out", "lang_pred", "lang"))
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, held_out, *_ in rows)
     assert np.mean([predicted == lang for _, held_out, predicted, lang in rows if held_out]) > 0.97
+
+    mislabelled = pd.read_parquet(f"{data_dir}/documents.parquet")
+    mislabelled.loc[mislabelled["doc_id"].map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1), "lang"] = "xx"
+    mislabelled.to_parquet(tmp_path / "documents.parquet")
+    expected = {row[0]: (*row[1:3], pytest.approx(row[3], abs=1e-5)) for row in rows_of(found)}
+    assert {row[0]: row[1:] for row in rows_of(queries.language_predictions(spark, str(tmp_path)))} == expected

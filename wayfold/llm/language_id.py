@@ -4,26 +4,27 @@ A text is cut into windows of fixed length. Each window passes through an embedd
 widths, a maximum over its positions and a softmax. The text's result is the mean over all its windows.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import offsets_of, ranks_within, softmax
-from wayfold.llm.batches import text_udf
-from wayfold.llm.training import Adam
+from wayfold.llm.batches import text_udf, utf8
+from wayfold.llm.documents import store
+from wayfold.llm.training import Adam, bounded_sample
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 _WINDOW_BYTES = 64
 _EMBEDDING_SIZE = 8
 _WIDTHS = (1, 2, 3, 5)
 _FILTERS_PER_WIDTH = 12
 _WINDOWS_AT_ONCE = 64
-_WINDOWS_PER_EXAMPLE = 4
 
 
 class ByteNetwork(NamedTuple):
@@ -37,7 +38,7 @@ class ByteNetwork(NamedTuple):
 
     @classmethod
     def random(cls, n_classes: int, rng: np.random.Generator) -> "ByteNetwork":
-        n_filters = len(_WIDTHS) * max(_FILTERS_PER_WIDTH, n_classes)
+        n_filters = len(_WIDTHS) * max(_FILTERS_PER_WIDTH, 6 * math.isqrt(n_classes))
         taps = _taps(n_filters)
         embedding = rng.normal(0, 0.5, (256, _EMBEDDING_SIZE))
         filters = taps * rng.normal(0, 1, taps.shape) / np.sqrt(taps.sum(axis=0))
@@ -79,7 +80,8 @@ class LanguageModel(NamedTuple):
         """A struct of the likeliest ``lang`` and its probability ``score``, from the whole text and nothing else.
 
         It is ``und`` with score 0 if the text is null or has no letter, or if no language was learned.
-        Of equally likely languages the first in alphabetical order wins.
+        Of equally likely languages the first in alphabetical order wins. A very long text takes about five times
+        its size of memory, and a little more for each language.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:
@@ -94,13 +96,12 @@ class LanguageModel(NamedTuple):
         return [(self.languages[best], score) for best, score in zip(votes.argmax(axis=1), scores.tolist())]
 
 
-def fit_languages(docs: DataFrame, docs_per_language: int = 2000, seed: int = 0) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, using a few windows of at most ``docs_per_language`` texts per language.
-
-    Rows with a null ``lang`` or without a letter teach nothing, and equal texts count once. Other columns
-    are ignored. More than ``MAX_LANGUAGES`` languages are an error.
-    """
-    examples = _examples(docs, docs_per_language).toArrow().sort_by([("lang", "ascending"), ("window", "ascending")])
+def fit_languages(
+    docs: DataFrame, docs_per_language: int = 2000, max_windows: int = 200_000, seed: int = 0
+) -> LanguageModel:
+    """Learn from ``text`` and ``lang``, on the sample of :func:`training_windows`."""
+    examples = training_windows(docs, docs_per_language, max_windows).toArrow()
+    examples = examples.sort_by([("lang", "ascending"), ("window", "ascending")])
     languages, sizes = np.unique(examples["lang"].to_numpy(), return_counts=True)
     windows = _windows(examples["window"].to_pylist())[0]
 
@@ -117,24 +118,32 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 2000, seed: int = 0)
     return LanguageModel(languages.tolist(), network)
 
 
-def _examples(docs: DataFrame, docs_per_language: int) -> DataFrame:
+def training_windows(docs: DataFrame, docs_per_language: int, max_windows: int) -> DataFrame:
+    """At most ``max_windows`` rows of ``lang`` and ``window``, from ``docs_per_language`` distinct texts of each.
+
+    Every language gets an equal share of the windows, however rare it is or however often a text was copied. A text
+    gives all its windows if its part of that share allows, and else as many as it does, spread from end to end.
+
+    Rows with a null ``lang`` or without a letter teach nothing, and other columns are ignored. With more languages
+    than ``max_windows`` some would be lost, so that is an error.
+    """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1)
-    if sizes.count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    draw = F.xxhash64("text")
-    thinned = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(draw, "count") < docs_per_language)
-    usable = thinned.distinct().where(_has_letter("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
-    chosen = usable.withColumn("rank", rank).where(F.col("rank") <= docs_per_language)
-    return chosen.select("lang", F.explode(text_udf(_spread_windows, "array<binary>")).alias("window"))
-
-
-def _spread_windows(texts: list[bytes]) -> list[list[bytes]]:
-    def starts(text: bytes) -> np.ndarray:
-        return np.unique(np.linspace(0, max(0, len(text) - _WINDOW_BYTES), _WINDOWS_PER_EXAMPLE).astype(int))
-
-    return [[text[start : start + _WINDOW_BYTES] for start in starts(text)] for text in texts]
+    share = max_windows // max(1, labelled.select("lang").distinct().count())
+    if not share:
+        raise ValueError("max_windows must be at least the number of languages")
+    chosen = store(bounded_sample(labelled.where(_has_letter("text")), min(docs_per_language, share), per=["lang"]))
+    texts = chosen.df.join(store(chosen.df.groupBy("lang").count()).lookup(), "lang").withColumn("text", utf8("text"))
+
+    last_start = F.greatest(F.length("text") - _WINDOW_BYTES, F.lit(0))
+    n_steps = F.least(F.ceil(last_start / _WINDOW_BYTES), F.floor(share / F.col("count")) - 1)
+    starts = F.transform(F.sequence(F.lit(0), n_steps), lambda step: step * last_start / F.greatest(n_steps, F.lit(1)))
+
+    def cut(whole: pa.Array, places: pa.Array) -> pa.Array:
+        rows = zip(whole.to_pylist(), places.to_pylist())
+        return pa.array([[text[at : at + _WINDOW_BYTES] for at in own] for text, own in rows], pa.list_(pa.binary()))
+
+    windows = F.arrow_udf(cut, "array<binary>")("text", starts.cast("array<int>"))
+    return texts.select("lang", F.explode(windows).alias("window"))
 
 
 def _has_letter(text: Column | str) -> Column:

@@ -4,22 +4,35 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfold.llm.documents import store
+
 
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows, chosen by their hash and so independent of partitioning.
+def bounded_sample(rows: DataFrame, max_rows: int, per: Sequence[str] = ()) -> DataFrame:
+    """The ``max_rows`` distinct rows with the least hashes, or all if they are fewer, for each value of ``per``.
 
-    The rows are thinned to about that number first, so that the limit does not gather rows from every task.
+    Neither partitioning nor copies of a row change the sample. Only hashes are shuffled to choose it. They are
+    thinned by their number of *distinct* values before they are ranked, so no task gathers a whole group. The margin
+    of ten standard deviations leaves too few with a chance below 1e-20.
     """
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(max(1, rows.count())))
-    return rows.where(draw < max_rows).distinct().orderBy(F.xxhash64(*rows.columns)).limit(max_rows)
+    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    draws = store(rows.select(F.struct(F.lit(0), *per).alias("group"), draw.alias("draw")).distinct())
+    if draws.rows <= max_rows:
+        return rows.distinct()
+    expected_rank = F.col("draw") / float(2**63) * F.col("count")
+    low = draws.df.join(store(draws.df.groupBy("group").count()).lookup(), "group")
+    low = low.where(expected_rank < max_rows + 10 * max_rows**0.5 + 100)
+    ranked = low.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("draw")))
+    chosen = store(ranked.where(F.col("rank") <= max_rows).select(F.col("draw").alias("_chosen")))
+    draws.discard()
+    return rows.join(chosen.lookup(), draw == F.col("_chosen"), "semi").distinct()
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
