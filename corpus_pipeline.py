@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.llm.decontamination import drop_contaminated
-from wayfold.llm.documents import store, without
+from wayfold.llm.documents import without
 from wayfold.llm.packing import pack
-from wayfold.llm.queries import SEQUENCE_TOKENS, document_pieces, judge_quality, read_table
+from wayfold.llm.queries import SEQUENCE_TOKENS, document_pieces, judge_quality, read_table, vocabulary_file
 from wayfold.llm.secret_scan import fit_secret_scanner
 from wayfold.llm.simhash import drop_near_duplicates
+from wayfold.plans.scratch import scratch_path, temporary_tables
+from wayfold.sources.filesystem import remove_own
+from wayfold.sources.parquet import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +58,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    A stage's working tables and its input are removed as soon as its result is written. A missing vocabulary is
+    reported before the first stage rather than in the last.
+    """
+    vocabulary_file()
     docs, previous = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with temporary_tables(spark):
+            docs = write_table(stage(spark, docs, sf_dir), path)
         if previous:
-            previous.discard()
-        docs, previous = written.df, written
+            remove_own(spark, previous)
+        previous = path
     return docs

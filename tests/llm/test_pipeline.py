@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.helpers import rows_of, table
+from tests.helpers import assert_rows, rows_of, table
 from tests.llm.corpus import documents, junk, odd_documents, prose
 from wayfold.llm.documents import store
 from wayfold.llm.secret_scan import REDACTED
@@ -42,14 +42,54 @@ def test_each_stage_acts_on_its_cases_and_keeps_clean_documents(spark, folder):
     assert set(rows_of(packed.select("doc_id"))) == {(doc_id,) for doc_id, _ in [*CLEAN, WITH_SECRET]}
 
 
-@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-@pytest.mark.parametrize("is_empty", [False, True])
-def test_every_stage_takes_odd_documents_and_empty_tables(spark, folder, name, is_empty):
-    docs = with_length(spark, [] if is_empty else CLEAN + odd_documents())
+def results_for(spark, folder, name, rows):
+    docs = with_length(spark, rows)
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
-    ids = {row.doc_id for row in result.collect()}
-    assert not ids if is_empty else ids >= {doc_id for doc_id, _ in CLEAN} | {None, 9004, 9005}
     assert name == "best_fit_packing" or result.dtypes == docs.dtypes
+    return result
+
+
+WORDLESS = [(9001, None), (9002, ""), (9003, " \t\n\r\x0b\x0c"), (None, None)]
+ODD_ROWS_DROPPED = {
+    "simhash_near_dedup": [*WORDLESS[1:], (9004, prose("twice", 80))],
+    "benchmark_decontamination": [],
+    "secret_scan": [],
+}
+
+
+@pytest.mark.parametrize("name", ODD_ROWS_DROPPED)
+def test_odd_documents_pass_unchanged_unless_they_are_copies(spark, folder, name):
+    rows = CLEAN + odd_documents()
+    expected = (Counter(rows) - Counter(ODD_ROWS_DROPPED[name])).elements()
+    kept = results_for(spark, folder, name, rows).select("doc_id", "text", "n_chars")
+    assert_rows(kept, [(doc_id, text, None if text is None else len(text)) for doc_id, text in expected])
+
+
+def test_the_quality_stage_drops_wordless_texts_and_judges_the_others_by_their_text_alone(spark, folder):
+    kept = results_for(spark, folder, "quality_classifier", CLEAN + JUNK + odd_documents()).select("doc_id", "text")
+    ordinary = [row for row in odd_documents() if row[0] in (None, 9004, 9005) and row[1]]
+    found = Counter(rows_of(kept))
+    assert Counter(CLEAN + ordinary) <= found <= Counter(CLEAN + odd_documents()) - Counter(WORDLESS)
+
+
+def test_packing_gives_an_empty_text_its_end_token_and_cuts_a_very_long_one(spark, folder):
+    packed = results_for(spark, folder, "best_fit_packing", odd_documents())
+    pieces = rows_of(packed.select("doc_id", "piece", "length"))
+    assert Counter(doc_id for doc_id, piece, _ in pieces if not piece) == Counter(row[0] for row in odd_documents())
+    assert {(9001, 0, 1), (9002, 0, 1), (None, 0, 1)} <= set(pieces)
+    *full, last = sorted(row[1:] for row in pieces if row[0] == 9006)
+    assert full == [(piece, 4096) for piece in range(last[0])] and len(full) > 10
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_an_empty_table(spark, folder, name):
+    assert not results_for(spark, folder, name, []).collect()
+
+
+def test_a_missing_vocabulary_is_reported_before_any_table_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, str(tmp_path))
 
 
 def test_the_whole_pipeline_packs_most_good_documents_and_no_junk(spark, data_dir):

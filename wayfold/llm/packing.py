@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import offsets_of
 from wayfold.llm.batches import batch_maker
-from wayfold.llm.documents import store
+from wayfold.llm.documents import beside_texts, store
 from wayfold.llm.grouping_ga import Island
 from wayfold.plans.settings import tasks_for
 
@@ -56,7 +56,7 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, evolution: Evolution = Evolu
     best = _best_packings(shards, n_shards, max_tokens, evolution).join(shards, "shard")
     sequences = F.transform("leaders", lambda leader: F.col("items")[leader].serial).alias("sequence_id")
     places = best.select(F.inline(F.arrays_zip(F.col("items.serial").alias("serial"), sequences, "offset")))
-    return rows.df.join(store(places).df.hint("shuffle_hash"), "serial").select("row.*", "sequence_id", "offset")
+    return rows.df.join(beside_texts(store(places)), "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
