@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import string
 
 import numpy as np
 import pytest
@@ -10,8 +12,8 @@ from tests.helpers import assert_rows, rows_of, table
 from tests.llm.corpus import documents, odd_documents, prose, with_held_out_labels_flipped
 from wayfold.llm import queries
 from wayfold.llm.boosting import fit_isotonic, fit_trees
-from wayfold.llm.toxicity import Lexicon, fit_toxicity, toxicity_features
-from wayfold.llm.words import Vocabulary
+from wayfold.llm.toxicity import Lexicon, fit_toxicity, learn_lexicons, toxicity_features, training_examples
+from wayfold.llm.words import Vocabulary, Words
 
 LABELS = "doc_id bigint, toxic int"
 SLURS = ["zorblat", "fnarg", "wuxquib", "grobnik"]
@@ -52,6 +54,66 @@ def test_features_see_through_disguises_and_stay_within_their_text():
     assert together[:, 0].tolist() == [0, 1, 0, 2]
 
 
+def plain_features(text, lexicon):
+    """The features word by word. Of the fixed lists, the texts of this test use only "idiot", "you" and "tu"."""
+    raw = text.encode()
+    spelled = re.sub(rb"\$(?=[a-z])", b"s", re.sub(rb"@(?=[a-z])", b"a", raw.lower()))
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", spelled.translate(bytes.maketrans(b"013457", b"oieast")))
+    by_word = [25 if word == b"idiot" else lexicon.weigh(Words([word]).hashes())[0] for word in words]
+    by_stem = [max(lexicon.weigh(Words([word]).stem_hashes(size))[0] for size in (5, 7)) for word in words]
+    by_either, n_words, features = list(map(max, by_word, by_stem)), max(1, len(words)), []
+    for evidence in (by_word, by_either):
+        for tier in (4, 6.5, 10, 25):
+            hits = [place for place, weight in enumerate(evidence) if weight >= tier]
+            densest = max((sum(hit <= other < hit + 200 for other in hits) for hit in hits), default=0)
+            features += [len({words[hit] for hit in hits}), densest / 200]
+    surplus = [max(0, float(weight) - 4) for weight in by_either]
+    features.append(max((sum(surplus[start : start + 200]) for start in range(len(words))), default=0) / 200)
+    pronouns = [place for place, word in enumerate(words) if word in (b"you", b"tu")]
+    strong = [place for place, weight in enumerate(by_either) if weight >= 10]
+    gaps = [min(abs(hit - pronoun) for pronoun in pronouns) for hit in strong if pronouns]
+    features += [len(pronouns) / n_words, sum(gap <= 5 for gap in gaps), 1 / (1 + min(gaps)) if gaps else 0]
+    features.append(len(re.findall("[A-Z]", text)) / max(1, len(re.findall("[A-Za-z]", text))))
+    marks = f"[{re.escape(string.punctuation)}]", "[!?]", "(?=[A-Za-z][013457@$*!][A-Za-z])", r"(?=([A-Za-z])\1\1)"
+    return features + [len(re.findall(pattern, text)) / n_words for pattern in marks]
+
+
+def plain_score(model, features):
+    margin = 0
+    for feature, threshold, leaf in zip(*model.trees):
+        node = 0
+        while node < len(feature):
+            node = 2 * node + (2 if features[feature[node]] > threshold[node] else 1)
+        margin += leaf[node - len(feature)]
+    return float(np.interp(margin, *model.calibration))
+
+
+def test_features_and_scores_match_plain_loops(spark, model):
+    texts = ["", "YOU 1d10t, z0rbl@ts!!! sooo f*ne é", f"you {insulting(7, 500)} fnarg you", insulting(8), prose(9, 60)]
+    features = [plain_features(text, model.lexicon) for text in texts]
+    assert toxicity_features([text.encode() for text in texts], model.lexicon) == pytest.approx(np.array(features))
+    scored = documents(spark, enumerate(texts)).select("doc_id", model.score())
+    assert_rows(scored, enumerate(plain_score(model, row) for row in features))
+
+
+def test_a_shared_footer_costs_no_row_its_weight_while_near_copies_share_one(spark):
+    texts = [insulting(n, 30 + n % 90) if n % 5 == 0 else prose(n, 30 + n % 90) for n in range(400)]
+    texts += [f"{insulting('family', 400)} {n}" for n in range(100)]
+    docs = documents(spark, enumerate(f"{text}\n{prose('footer', 300)}" for text in texts))
+    labels = table(spark, [(n, int(n % 5 == 0 or n >= 400)) for n in range(900)], LABELS)
+    examples = training_examples(docs, labels, max_rows=500)
+    assert_rows(examples.select("doc_id", "weight"), [(n, 1.0 if n < 400 else 0.01) for n in range(500)])
+    assert examples.where("doc_id >= 400").select("fold").distinct().count() == 1
+
+
+def test_terms_are_chosen_by_their_rates_and_never_by_the_fold_they_are_used_on(spark):
+    rows = [(b"leaning" * (n % 8 < 4) + b" local" * (n % 4 == 0), 1, n % 4, 1.0) for n in range(80)]
+    rows += [(b"leaning" * (n < 60), 0, n % 4, 1.0) for n in range(1200)]
+    lexicons = learn_lexicons(table(spark, rows, "text binary, label int, fold int, weight double"))
+    known = [(lexicon.weigh(Words([b"leaning local"]).hashes()) > 0).tolist() for lexicon in lexicons]
+    assert known == [[True, False]] + [[True, True]] * 4
+
+
 def test_the_lexicon_is_learned_in_spite_of_a_large_toxic_family(model):
     assert model.probabilities([insulting(n).encode() for n in range(500, 600)]).min() >= 0.7
     assert model.probabilities([prose(n, 80).encode() for n in range(600, 700)]).max() < 0.3

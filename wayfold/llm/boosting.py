@@ -29,20 +29,25 @@ class BoostedTrees(NamedTuple):
 
 
 def fit_trees(
-    rows: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 3, rate: float = 0.2
+    rows: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray | float = 1.0,
+    n_trees: int = 50,
+    depth: int = 3,
+    rate: float = 0.2,
 ) -> BoostedTrees:
-    """Newton boosting of the logistic loss, with splits chosen from histograms of each feature.
+    """Newton boosting of the weighted logistic loss, with splits chosen from histograms of each feature.
 
     A split must gain more than chance would, and must give the higher values the higher margin. With few
     labels that keeps the trees from learning accidents.
     """
     edges = np.array([_bin_edges(column) for column in rows.T])
     bins = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)], axis=1)
-    prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
+    prior = np.log((np.sum(weights * labels) + 0.5) / (np.sum(weights * (1 - labels)) + 0.5))
     margins, trees = np.full(len(labels), prior), []
     for _ in range(n_trees):
         chance = sigmoid(margins)
-        residual, curvature = labels - chance, chance * (1 - chance)
+        residual, curvature = weights * (labels - chance), weights * chance * (1 - chance)
         node, features, thresholds = np.zeros(len(labels), np.int64), [], []
         for level in range(depth):
             feature, cut = _best_splits(bins, node, 2**level, residual, curvature)
@@ -98,11 +103,12 @@ class Calibration(NamedTuple):
         return np.interp(margins, self.margins, self.chances)
 
 
-def fit_isotonic(margins: np.ndarray, labels: np.ndarray) -> Calibration:
+def fit_isotonic(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1.0) -> Calibration:
     """Pool adjacent violators. Without any labels, every margin has probability 0."""
     values, group = np.unique(margins, return_inverse=True)
     pools: list[tuple] = []
-    for value, hits, count in zip(values, np.bincount(group, labels), np.bincount(group)):
+    weights = np.broadcast_to(weights, len(labels))
+    for value, hits, count in zip(values, np.bincount(group, weights * labels), np.bincount(group, weights)):
         low = value
         while pools and pools[-1][2] * count >= hits * pools[-1][3]:
             low, _, pooled_hits, pooled_count = pools.pop()

@@ -2,6 +2,7 @@
 
 The lexicon is learned from the labels, so it covers whatever languages they do. Training is cross-fitted:
 a row's features come from a lexicon that has not seen the row, and the calibration from trees that have not.
+Near copies share a fold and one row's weight. Every word of a large toxic family would else look toxic.
 """
 
 import re
@@ -14,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.arrays import gram_hashes, mix
+from wayfold.llm.arrays import mix
 from wayfold.llm.batches import map_slices, text_udf, utf8
 from wayfold.llm.boosting import BoostedTrees, Calibration, average, fit_isotonic, fit_trees
 from wayfold.llm.documents import store
+from wayfold.llm.families import SIGNATURE_SIZE, find_families, signatures
 from wayfold.llm.training import as_matrix, bounded_sample
 from wayfold.llm.words import Vocabulary, Words, byte_counts, byte_set
+from wayfold.sources.literals import small_table
 
 # Common English insults, which count even if the labelled texts happen to lack them.
 _INSULTS = Vocabulary.of(
@@ -41,7 +44,7 @@ _PASSAGE_WORDS = 200
 _NEAR_WORDS = 5
 # Lexicon tiers, as the log-likelihood ratio by which a term is tied to toxic texts.
 _EVIDENCE_TIERS = (4.0, 6.5, 10.0, 25.0)
-_N_FEATURES = 4 * len(_EVIDENCE_TIERS) + 8
+_N_FEATURES = 4 * len(_EVIDENCE_TIERS) + 9
 
 
 class Lexicon(NamedTuple):
@@ -63,40 +66,97 @@ class ToxicityModel(NamedTuple):
     calibration: Calibration
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic, from the whole text and nothing else. Null is scored as empty."""
+        """The probability that a text is toxic, from the whole text and nothing else. Null is scored as empty.
+
+        A very long text is judged by its worst passage, and takes about twenty times its size of memory.
+        """
         return text_udf(self.probabilities, "double", text)
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         return self.calibration.apply(self.trees.margins(toxicity_features(texts, self.lexicon)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 4000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
     """Learn from at most ``max_rows`` of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    The lexicon has at most ``max_terms`` entries. Null ids and null labels teach nothing, an id with both
-    labels is toxic, and of rows with one id the least text is used. Copies and near copies count once.
-    Other columns are ignored. With only one label to learn from, every text gets that label as its score;
+    Null ids and null labels teach nothing, an id with both labels is toxic, and of rows with one id the least text
+    is used. Other columns are ignored. With only one label to learn from, every text gets that label as its score;
     with none, 0.
     """
-    examples = _examples(docs, labels, max_rows)
-    terms, counts, totals = _term_counts(examples, max_terms)
-    unseen = [_lexicon(terms, counts.sum(1) - counts[:, fold], totals.sum(0) - totals[fold]) for fold in range(_FOLDS)]
+    examples = training_examples(docs, labels, max_rows)
+    *unseen, whole = learn_lexicons(examples)
 
     def measure(batch: pa.RecordBatch) -> Iterator[list]:
         for fold in np.unique(batch["fold"]):
             rows = batch.filter(batch["fold"].to_numpy() == fold)
             features = toxicity_features(rows["text"].to_pylist(), unseen[fold])
-            yield [rows["doc_id"], rows["fold"], rows["label"], features.tolist()]
+            yield [rows["doc_id"], rows["label"], rows["weight"], rows["fold"], features.tolist()]
+
+    table = map_slices(examples, measure, "doc_id long, label int, weight double, fold int, features array<double>")
+    table = table.toArrow().sort_by("doc_id")
+    label, weight, fold = (table[name].to_numpy() for name in ("label", "weight", "fold"))
+    return ToxicityModel(whole, *_cross_fit(as_matrix(table["features"], _N_FEATURES), label, weight, fold))
+
+
+def training_examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Each sampled document's id, ``text``, ``label``, ``fold`` and ``weight``. Copies only weigh less."""
+    known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id").distinct(), "doc_id")
+    chosen = store(bounded_sample(store(known).df, max_rows))
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).join(chosen.lookup(), "doc_id")
+    texts = store(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))).df
+
+    signature = text_udf(lambda some: list(signatures(some)), "array<long>", F.col("text").cast("string"))
+    signed = texts.select("doc_id", "label", signature.alias("signature")).toArrow().sort_by("doc_id")
+    doc_id, label = signed["doc_id"].to_numpy(), signed["label"].to_numpy()
+    family = find_families(as_matrix(signed["signature"], SIGNATURE_SIZE), label)
+    weight = 1 / np.bincount(2 * family + label)[2 * family + label]
+    fold = mix(doc_id[family].view(np.uint64)) % _FOLDS
+    rows = zip(doc_id.tolist(), fold.tolist(), weight.tolist())
+    roles = small_table(docs.sparkSession, rows, "doc_id long, fold int, weight double")
+    return texts.join(F.broadcast(roles), "doc_id")
+
+
+def learn_lexicons(examples: DataFrame) -> list[Lexicon]:
+    """For each fold a lexicon from the other folds alone, and at last one from all folds.
+
+    A lexicon has every term whose rate among toxic texts exceeds that among clean ones with enough evidence.
+    """
+
+    def distinct_terms(batch: pa.RecordBatch) -> Iterator[list]:
+        terms, owner = _terms(batch["text"].to_pylist())
+        yield [terms.view(np.int64), *(batch[name].take(owner) for name in ("fold", "label", "weight"))]
+
+    masses = [
+        F.expr(f"sum(if(fold != {left_out} AND label = {label}, weight, 0)) AS {name}_{left_out}")
+        for left_out in range(_FOLDS + 1)
+        for label, name in enumerate(("clean", "toxic"))
+    ]
+    totals = np.reshape(examples.agg(*masses).fillna(0).first(), (_FOLDS + 1, 2))
+    toxic_shares = ((totals[:, 1] + 0.5) / (totals.sum(axis=1) + 1)).tolist()
+    evidence = (_evidence(F.col(f"clean_{n}"), F.col(f"toxic_{n}"), share) for n, share in enumerate(toxic_shares))
+    counted = map_slices(examples, distinct_terms, "term long, fold int, label int, weight double").groupBy("term")
+    weighed = counted.agg(*masses).select("term", F.array(*evidence).alias("evidence"))
+    table = weighed.where(F.array_max("evidence") >= _EVIDENCE_TIERS[0]).toArrow()
+    terms, views = table["term"].to_numpy().view(np.uint64), as_matrix(table["evidence"], _FOLDS + 1).T
+    return [Lexicon(Vocabulary(terms[view >= _EVIDENCE_TIERS[0]]), view[view >= _EVIDENCE_TIERS[0]]) for view in views]
+
+
+def _evidence(clean: Column, toxic: Column, toxic_share: float) -> Column:
+    """The log-likelihood ratio of a term that leans toxic and is found in more than one toxic family, else 0."""
+
+    def surprise(mass: Column, share: float) -> Column:
+        return F.when(mass > 0, mass * F.log(mass / ((clean + toxic) * share))).otherwise(0.0)
 
-    table = map_slices(examples, measure, "doc_id long, fold int, label int, features array<double>").toArrow()
-    table = table.sort_by("doc_id")
-    rows, label, fold = as_matrix(table["features"], _N_FEATURES), table["label"].to_numpy(), table["fold"].to_numpy()
-    return ToxicityModel(_lexicon(terms, counts.sum(1), totals.sum(0)), *_cross_fit(rows, label, fold))
+    leans_toxic = toxic > F.greatest(F.lit(1.5), (clean + toxic) * toxic_share)
+    return F.when(leans_toxic, surprise(clean, 1 - toxic_share) + surprise(toxic, toxic_share)).otherwise(0.0)
 
 
-def _cross_fit(rows: np.ndarray, label: np.ndarray, fold: np.ndarray) -> tuple[BoostedTrees, Calibration]:
-    models = [fit_trees(rows[fold != left_out], label[fold != left_out]) for left_out in range(_FOLDS)]
-    return average(models), fit_isotonic(np.choose(fold, [model.margins(rows) for model in models]), label)
+def _cross_fit(
+    rows: np.ndarray, label: np.ndarray, weight: np.ndarray, fold: np.ndarray
+) -> tuple[BoostedTrees, Calibration]:
+    models = [fit_trees(rows[seen], label[seen], weight[seen]) for seen in fold != np.arange(_FOLDS)[:, None]]
+    return average(models), fit_isotonic(np.choose(fold, [model.margins(rows) for model in models]), label, weight)
 
 
 def toxicity_features(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
@@ -114,7 +174,10 @@ def toxicity_features(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
     for evidence in (by_word, by_word_or_stem):
         for tier in _EVIDENCE_TIERS:
             hits = np.flatnonzero(evidence >= tier)
-            columns += [words.count_distinct(hits, hashes[hits]), _peak_density(words, hits)]
+            columns += [words.count_distinct(hits, hashes[hits]), _peak_density(words, hits, np.ones(len(hits)))]
+    # One scale for all tiers lets a few labels teach what many would have to teach tier by tier.
+    hits = np.flatnonzero(by_word_or_stem)
+    columns.append(_peak_density(words, hits, by_word_or_stem[hits] - _EVIDENCE_TIERS[0]))
 
     pronouns, hits = _SECOND_PERSON.find(hashes)[0], np.flatnonzero(by_word_or_stem >= _EVIDENCE_TIERS[2])
     gaps, closeness = _gaps(words, hits, pronouns), np.zeros(len(texts))
@@ -129,11 +192,11 @@ def _plain_words(texts: list[bytes]) -> Words:
     return Words([text.translate(_DIGITS_AS_LETTERS) for text in spelled])
 
 
-def _peak_density(words: Words, hits: np.ndarray) -> np.ndarray:
-    """The hits per word in each text's densest passage of fixed length, which no text around it can dilute."""
+def _peak_density(words: Words, hits: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight per word in each text's densest passage of fixed length, which no text around it can dilute."""
     passage_ends = np.minimum(hits + _PASSAGE_WORDS, words.first[words.owner[hits] + 1])
-    peaks = np.zeros(len(words.counts), np.int64)
-    np.maximum.at(peaks, words.owner[hits], np.searchsorted(hits, passage_ends) - np.arange(len(hits)))
+    peaks, before = np.zeros(len(words.counts)), np.append(0, np.cumsum(weights, dtype=float))
+    np.maximum.at(peaks, words.owner[hits], before[np.searchsorted(hits, passage_ends)] - before[:-1])
     return peaks / _PASSAGE_WORDS
 
 
@@ -160,40 +223,6 @@ def _style_rates(texts: list[bytes], n_words: np.ndarray) -> list[np.ndarray]:
     ]
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """Labelled texts, one per family of near copies. Every word of a large toxic family would else look toxic."""
-    known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
-    chosen = bounded_sample(known.groupBy("doc_id").agg(F.max("label").alias("label")), max_rows)
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = texts.groupBy("doc_id", "label").agg(F.min("text").cast("string").alias("text"))
-    families = texts.withColumn("family", text_udf(_least_phrase_hashes, "long")).groupBy("family", "label")
-    firsts = families.agg(F.min(F.struct("doc_id", utf8("text").alias("text"))).alias("first"))
-    fold = F.pmod(F.hash("family"), F.lit(_FOLDS)).alias("fold")
-    return store(firsts.select("first.*", "label", fold)).df
-
-
-def _least_phrase_hashes(texts: list[bytes]) -> list[int]:
-    words = Words(texts)
-    parts = np.split(words.hashes(), words.first[1:-1])
-    return [int(gram_hashes(part, min(5, len(part))).view(np.int64).min()) if len(part) else 0 for part in parts]
-
-
-def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The likeliest terms, the texts that hold each by fold and label, and all texts by fold and label."""
-
-    def distinct_terms(batch: pa.RecordBatch) -> Iterator[list]:
-        terms, owner = _terms(batch["text"].to_pylist())
-        yield [terms.view(np.int64), batch["cell"].take(owner)]
-
-    cells = examples.select("text", (2 * F.col("fold") + F.col("label")).alias("cell"))
-    by_cell = F.array(*(F.count_if(F.col("cell") == cell) for cell in range(2 * _FOLDS))).alias("counts")
-    toxic_less_clean = F.sum(2 * (F.col("cell") % 2) - 1).alias("lead")
-    counted = map_slices(cells, distinct_terms, "term long, cell int").groupBy("term").agg(by_cell, toxic_less_clean)
-    table = counted.where("lead > 0").orderBy(F.desc("lead"), "term").limit(max_terms).toArrow()
-    counts = as_matrix(table["counts"], 2 * _FOLDS).reshape(-1, _FOLDS, 2)
-    return table["term"].to_numpy().view(np.uint64), counts, np.reshape(cells.agg(by_cell).first()[0], (_FOLDS, 2))
-
-
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words and stems of each text, with that text's number."""
     words = _plain_words(texts)
@@ -201,11 +230,3 @@ def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     owner = np.concatenate([words.owner, *(words.owner[words.sizes >= size] for size in _STEM_BYTES)])
     once = np.unique(mix(terms, owner.view(np.uint64)), return_index=True)[1]
     return terms[once], owner[once]
-
-
-def _lexicon(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
-    """Weigh terms by the clean and toxic texts that hold them, against the ``totals`` of both."""
-    expected = counts.sum(axis=1, keepdims=True) * (totals + 0.5) / (totals.sum() + 1)
-    evidence = (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
-    telling = (counts[:, 1] > np.maximum(1, expected[:, 1])) & (evidence >= _EVIDENCE_TIERS[0])
-    return Lexicon(Vocabulary(terms[telling]), evidence[telling])
