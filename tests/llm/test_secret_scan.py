@@ -1,8 +1,14 @@
 """Every credential in these tests is made up for them."""
 
+import base64
 import hashlib
 import itertools
+import json
+import random
 import re
+import sysconfig
+import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,8 +17,9 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_rows, duck, rows_of
 from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.credentials import made_up_credential
 from wayfold.llm import queries
-from wayfold.llm.crf import ChainCrf, viterbi
+from wayfold.llm.crf import ChainCrf, Lattice, Message
 from wayfold.llm.secret_examples import training_texts
 from wayfold.llm.secret_scan import REDACTED, base_spans, fit_secret_scanner, train_scanner
 
@@ -53,13 +60,30 @@ def scanner():
     return train_scanner([prose(seed, 40).encode() for seed in range(300)])
 
 
+@pytest.fixture(scope="module")
+def source_files():
+    """The modules of Python's standard library: real code, from which no training example was made."""
+    return [path.read_bytes() for path in sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))]
+
+
+@pytest.mark.parametrize("block_size", [1, 3, 7])
 @pytest.mark.parametrize("length", range(1, 8))
-def test_viterbi_finds_the_best_of_all_paths(length):
+def test_decoding_in_blocks_agrees_with_listing_all_paths(length, block_size):
     rng = np.random.default_rng(length)
     emissions, transitions = rng.normal(size=(length, 3)), 2 * rng.normal(size=(3, 3))
-    paths = map(list, itertools.product(range(3), repeat=length))
-    best = max(paths, key=lambda tags: transitions[0, tags[0]] + path_score(emissions, transitions, tags))
-    assert viterbi(emissions, transitions).tolist() == best
+    paths = np.array(list(itertools.product(range(3), repeat=length)))
+    weights = np.exp([transitions[0, tags[0]] + path_score(emissions, transitions, tags) for tags in paths])
+
+    blocks = [Lattice(emissions[low : low + block_size], transitions) for low in range(0, length, block_size)]
+    from_behind, carried, decoded = [Message.indifferent(3)], Message.certain(0, 3), []
+    for block in blocks[:0:-1]:
+        from_behind.append(block.message_back(from_behind[-1]))
+    for block in blocks:
+        *results, carried = block.decode(carried, from_behind.pop())
+        decoded.append(results)
+    tags, marginals = map(np.concatenate, zip(*decoded))
+    assert tags.tolist() == paths[weights.argmax()].tolist()
+    assert marginals == pytest.approx(np.average(np.eye(3)[paths], axis=0, weights=weights))
 
 
 def test_the_gradient_is_that_of_the_likelihood():
@@ -100,7 +124,7 @@ def test_the_tagger_leaves_harmless_text_alone(scanner):
 
 
 def test_unseen_examples_are_tagged_accurately(scanner):
-    examples = list(training_texts([[(prose(seed, 30), False)] for seed in range(900, 950)], 1000, seed=99))
+    examples = list(training_texts([prose(seed, 30) for seed in range(900, 950)], 1000, seed=99))
     texts = ["".join(part for part, _ in parts) for parts in examples]
     true = {(row, part) for row, parts in enumerate(examples) for part, secret in parts if secret}
     tagged = scanner.tag([text.encode() for text in texts])
@@ -108,6 +132,51 @@ def test_unseen_examples_are_tagged_accurately(scanner):
     assert len(true & found) > 0.95 * max(len(true), len(found))
 
 
+def test_real_source_files_are_left_alone(scanner, source_files):
+    assert len(source_files) > 100
+    assert sum(bool(scanner.tag([source])[0]) for source in source_files) <= 0.02 * len(source_files)
+
+
+def test_credentials_planted_in_real_source_files_are_found_exactly(scanner, source_files):
+    planted, found = set(), set()
+    for seed, source in enumerate(source_files * 2):
+        lines, (line, value) = source.split(b"\n")[:300], made_up_credential(seed)
+        lines.insert(random.Random(seed).randrange(len(lines)), line.replace("{}", value).encode())
+        text = b"\n".join(lines)
+        planted.add((seed, value.encode()))
+        found |= {(seed, text[span.start : span.end]) for span in scanner.tag([text])[0]}
+    assert len(planted & found) >= 0.9 * len(planted) and len(planted & found) >= 0.97 * len(found)
+
+
+def test_a_higher_confidence_only_takes_spans_away(scanner):
+    texts = ["".join(part for part, _ in parts).encode() for parts in training_texts([], 600, seed=5)]
+    tagged = (scanner._replace(min_confidence=confidence).tag(texts) for confidence in (0, 0.8, 0.999))
+    every, confident, certain = ({(row, span) for row, spans in enumerate(some) for span in spans} for some in tagged)
+    assert every > confident > certain > set()
+
+
+@pytest.mark.parametrize("block_bytes", [997, 20_000])
+def test_blocks_of_any_size_give_the_spans_of_the_whole_text(scanner, block_bytes):
+    examples = ["".join(part for part, _ in parts).encode() for parts in training_texts([prose(1, 30)], 200, seed=7)]
+    endless = base64.b64encode(random.Random(0).randbytes(9000))
+    one_word = re.sub(b"[+/]", b"", endless)
+    text = b"".join([b" " * 3000, *examples[:99], b"key: ", one_word, b"\n", *examples[99:], endless])
+    whole = scanner._replace(block_bytes=len(text)).tag([text])
+    assert len(whole[0]) > 100 and sum(span.end - span.start > 10_000 for span in whole[0]) == 2
+    assert scanner._replace(block_bytes=block_bytes).tag([b"before", text, b""]) == [[], *whole, []]
+
+
+def test_memory_does_not_grow_with_the_tokens_of_a_very_long_text(scanner):
+    value = UNPATTERNED["Authorization: Bearer {}"]
+    records = [{"id": n, "tags": ["a", n % 7], "username": "x"} for n in range(90_000)]
+    text = json.dumps([*records, {"signingKey": value}]).encode()
+    tracemalloc.start()
+    (spans,), peak = scanner.scan([text]), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [text[span.start : span.end].decode() for span in spans] == [value]
+    assert peak < 30e6 + 3 * len(text)
+
+
 def test_odd_documents_keep_every_base_span(spark):
     rows = [*enumerate(PATTERNED), *odd_documents(), (99, f"{prose(3, 60_000)} {PATTERNED[0]}")]
     docs = documents(spark, rows)
@@ -127,6 +196,15 @@ def test_no_documents(spark):
     assert rows_of(docs.select(fit_secret_scanner(docs).spans())) == []
 
 
+def test_the_query_adds_a_span_that_only_the_tagger_finds(spark, tmp_path):
+    frame, value = next(iter(UNPATTERNED.items()))
+    text = f"{PATTERNED[0]}\n{frame.format(value)}"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    base = ",".join("{kind}:{start}:{end}".format(**span) for span in brute_force(text))
+    digest, spans = hashlib.sha256(base.encode()).hexdigest(), f"{base},tagged:{text.index(value)}:{len(text)}"
+    assert_rows(queries.secret_scan(spark, str(tmp_path)), [(1, 1, 1, 1, digest, spans)])
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
     expected = []
     for doc_id, text in duck(data_dir, "SELECT doc_id, text FROM documents")[1]:

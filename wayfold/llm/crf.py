@@ -1,5 +1,6 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) over categorical features."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -52,26 +53,84 @@ def fit_crf(features: np.ndarray, tags: np.ndarray, n_features: int, n_steps: in
     return model
 
 
-def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best tags of a sequence that follows a token of tag 0.
+class Message(NamedTuple):
+    """What the tokens on one side of a cut say of each tag there: their ``best`` score and their ``total`` weight."""
 
-    The Viterbi recursion is a product of matrices under (max, +). It is multiplied out pairwise and traced
-    back by halves, so any length takes a logarithmic number of array operations.
+    best: np.ndarray
+    total: np.ndarray
+
+    @classmethod
+    def certain(cls, tag: int, n_tags: int) -> "Message":
+        return cls(np.where(np.arange(n_tags) == tag, 0.0, -np.inf), np.eye(n_tags)[tag])
+
+    @classmethod
+    def indifferent(cls, n_tags: int) -> "Message":
+        return cls(np.zeros(n_tags), np.ones(n_tags))
+
+
+class Lattice:
+    """One block of at least one token, out of a sequence of any length.
+
+    A backward pass over the blocks hands :meth:`message_back` to each from the one after it. A forward pass then
+    decodes them in turn. The result is that of the whole sequence, yet only one block is in memory at a time.
+
+    Viterbi's recursion is a product of matrices under (max, +), and forward-backward one under (+, x). Both are
+    multiplied out pairwise and traced back by halves, in a logarithmic number of array operations.
     """
-    levels = [transitions[:, :, None] + np.ascontiguousarray(emissions.T)]
+
+    def __init__(self, emissions: np.ndarray, transitions: np.ndarray):
+        scores = np.ascontiguousarray(emissions.T, np.float64)
+        self._best = _products(transitions[:, :, None] + scores, lambda a, b: (a[:, :, None] + b).max(axis=1))
+        weights = np.exp(transitions[:, :, None]) * np.exp(scores - scores.max(axis=0))
+        self._total = _products(weights, lambda a, b: _normalised(np.einsum("ijn,jkn->ikn", a, b), axis=(0, 1)))
+
+    def message_back(self, after: Message) -> Message:
+        """What this block and all after it say of the tag before it."""
+        best, total = self._best[-1][:, :, 0], self._total[-1][:, :, 0]
+        return Message((best + after.best).max(axis=1), _normalised(total @ after.total))
+
+    def decode(self, before: Message, after: Message) -> tuple[np.ndarray, np.ndarray, Message]:
+        """The tags on the best path, ``marginals[token, tag]`` over all paths, and the message for the next block."""
+        first = before.best.argmax()
+        last = (self._best[-1][first, :, 0] + after.best).argmax()
+        tags = _fill_in(self._best, np.array([first, last]), _best_between)
+
+        reached = _normalised(before.total @ self._total[-1][:, :, 0])
+        ends = np.array([[before.total, reached], [self.message_back(after).total, after.total]])
+        forward, backward = _fill_in(self._total, ends.transpose(0, 2, 1), _weights_between)
+        onward = Message.certain(last, len(reached))._replace(total=reached)
+        return tags, _normalised(forward * backward, axis=0).T, onward
+
+
+def _products(steps: np.ndarray, multiply: Callable) -> list[np.ndarray]:
+    """The matrices ``steps[:, :, n]``, the products of their pairs, those of pairs of pairs, and so on up to one."""
+    levels = [steps]
     while (length := levels[-1].shape[2]) > 1:
-        first, second = levels[-1][:, :, : length - 1 : 2], levels[-1][:, :, 1::2]
-        paired = (np.ascontiguousarray(first)[:, :, None] + np.ascontiguousarray(second)).max(axis=1)
-        levels.append(np.concatenate([paired, levels[-1][:, :, length - length % 2 :]], axis=2))
-
-    tags = np.array([0, levels.pop()[0, :, 0].argmax()])
-    for steps in reversed(levels):
-        pair = np.arange(steps.shape[2] // 2)
-        middle = (steps[tags[pair], :, 2 * pair] + steps[:, tags[pair + 1], 2 * pair + 1].T).argmax(axis=1)
-        finer = np.full(steps.shape[2] + 1, tags[-1])
-        finer[::2], finer[2 * pair + 1] = tags[: len(pair) + 1], middle
-        tags = finer
-    return tags[1:]
+        halves = map(np.ascontiguousarray, (levels[-1][:, :, : length - 1 : 2], levels[-1][:, :, 1::2]))
+        levels.append(np.concatenate([multiply(*halves), levels[-1][:, :, length - length % 2 :]], axis=2))
+    return levels
+
+
+def _fill_in(levels: list[np.ndarray], known: np.ndarray, between: Callable) -> np.ndarray:
+    """The value after every step, from the two ``known`` before and after all of them."""
+    for steps in reversed(levels[:-1]):
+        length, n_pairs = steps.shape[2], steps.shape[2] // 2
+        finer = np.empty((*known.shape[:-1], length + 1), known.dtype)
+        finer[..., -1], finer[..., ::2] = known[..., -1], known[..., : n_pairs + 1]
+        first, second = steps[:, :, : length - 1 : 2], steps[:, :, 1::2]
+        finer[..., 1:length:2] = between(known[..., :n_pairs], first, second, known[..., 1 : n_pairs + 1])
+        known = finer
+    return known[..., 1:]
+
+
+def _best_between(left: np.ndarray, first: np.ndarray, second: np.ndarray, right: np.ndarray) -> np.ndarray:
+    pair = np.arange(len(left))
+    return (first[left, :, pair] + second[:, right, pair].T).argmax(axis=1)
+
+
+def _weights_between(left: np.ndarray, first: np.ndarray, second: np.ndarray, right: np.ndarray) -> np.ndarray:
+    both = [np.einsum("in,ijn->jn", left[0], first), np.einsum("ijn,jn->in", second, right[1])]
+    return _normalised(np.stack(both), axis=1)
 
 
 def _normalised(weights: np.ndarray, axis: int | tuple = -1) -> np.ndarray:

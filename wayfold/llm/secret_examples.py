@@ -1,7 +1,8 @@
 """Training text for the secret tagger.
 
 Nobody can share a corpus of real credentials. So random ones, and harmless strings that look like them, are
-set between passages of the corpus that is to be scanned. Every value here is generated and opens nothing.
+set between passages of the corpus that is to be scanned, and between lines of code. Every value here is
+generated and opens nothing.
 """
 
 import base64
@@ -10,123 +11,140 @@ import string
 import uuid
 from collections.abc import Iterator
 
-from wayfold.llm.secret_tokens import HARMLESS_CUES, SECRET_CUES
+from wayfold.llm.code_examples import PLAIN_WORDS, code_line, draw, identifier
+from wayfold.llm.secret_tokens import HARMLESS_CUES, STRONG_CUES, WEAK_CUES
 
 # A text as its parts in order, each with whether it is a secret.
 Parts = list[tuple[str, bool]]
 
-_STATEMENTS = [
+_QUOTED_STATEMENTS = [
     '{name} = "{value}"',
     "{name} = '{value}';",
+    "self.{name} = b'{value}'",
+    '"{name}": "{value}",',
+    "{name}: '{value}'",
+    "connect({name}='{value}')",
+    'settings["{name}"] = "{value}"',
+]
+_STATEMENTS = [
+    *_QUOTED_STATEMENTS,
     "{name} = {value}",
     "{name}={value}",
     "export {name}={value}",
     "{name}: {value}",
-    '"{name}": "{value}",',
-    "connect({name}='{value}')",
     "--{name} {value}",
     "{name} {value}",
+    '"{name} {value}"',
+    "/items?{name}={value}&page=2",
     "the {name} is {value}",
     "my {name} was {value}.",
     "set the {name} to {value},",
 ]
-_PLAIN_WORDS = (
-    "access account admin api application authentication client configuration database default expired false header "
-    "host internationalization invalid missing name none path port private region request required server service "
-    "session the timeout true user value with"
-).split()
 _ALPHANUMERIC = string.ascii_letters + string.digits
 
 
-def training_texts(passages: list[Parts], count: int, seed: int) -> Iterator[Parts]:
-    """``count`` texts, half of them prose around a few statements and half like settings files."""
+def training_texts(passages: list[str], count: int, seed: int) -> Iterator[Parts]:
+    """``count`` texts, in turn like settings files, like prose around a few statements, and like programs.
+
+    No passage is used twice, so that a few of them cannot outweigh the generated examples.
+    """
     rng = random.Random(seed)
+    unused = rng.sample(passages, len(passages))
     for number in range(count):
         parts: Parts = []
-        for _ in range(rng.randint(1, 3) if number % 2 else rng.randint(1, 8)):
-            if number % 2:
-                filler = [(" ".join(rng.choices(_PLAIN_WORDS + SECRET_CUES + HARMLESS_CUES, k=12)), False)]
-                parts += [*(rng.choice(passages) if passages and rng.random() < 0.8 else filler), (" ", False)]
-            statement = _secret_statement(rng) if rng.random() < 0.4 else [(_harmless_statement(rng), False)]
-            parts += [*statement, (rng.choice("  \n") if number % 2 else "\n", False)]
+        is_prose, is_code = number % 3 == 1, number % 3 == 2
+        for _ in range(rng.randint(1, 2 if is_prose else 8)):
+            if is_prose:
+                filler = " ".join(rng.choices(PLAIN_WORDS + 2 * (STRONG_CUES + WEAK_CUES + HARMLESS_CUES), k=12))
+                parts.append(((unused.pop() if unused and rng.random() < 0.8 else filler) + " ", False))
+            if rng.random() < (0.1 if is_code else 0.35):
+                parts += _secret_statement(rng, _QUOTED_STATEMENTS if is_code and rng.random() < 0.8 else _STATEMENTS)
+            else:
+                parts.append((code_line(rng) if is_code or rng.random() < 0.3 else _harmless_statement(rng), False))
+            parts.append((rng.choice("  \n") if is_prose else "\n", False))
         yield parts
 
 
-def _secret_statement(rng: random.Random) -> Parts:
-    draw = rng.random()
-    if draw < 0.25:
+def _secret_statement(rng: random.Random, statements: list[str]) -> Parts:
+    choice = rng.random()
+    if choice < 0.22:
         frame, value = rng.choice(["{value}", "{value}", '"{value}"', "{value}.", "({value})"]), _telltale_secret(rng)
-    elif draw < 0.35:
-        frame = f"{_word(rng)}://{_word(rng)}:{{value}}@{_word(rng)}.example.com/{_word(rng)}"
-        value = rng.choice([_password(rng), _draw(rng, _ALPHANUMERIC, 8, 24)])
+    elif choice < 0.3:
+        frame, value = rng.choice(statements).replace("{name}", identifier(rng)), _telltale_secret(rng)
+    elif choice < 0.4:
+        scheme, user, host, path = rng.choices(PLAIN_WORDS, k=4)
+        frame = f"{scheme}://{user}:{{value}}@{host}.example.com/{path}"
+        value = rng.choice([_password(rng), draw(rng, _ALPHANUMERIC, 8, 24)])
+    elif choice < 0.62:
+        frame, value = rng.choice(statements).replace("{name}", _name(rng, STRONG_CUES)), _password(rng)
     else:
-        frame = rng.choice(_STATEMENTS).replace("{name}", _name(rng, SECRET_CUES))
-        value = rng.choice([_telltale_secret(rng), _identifier(rng), _password(rng), _draw(rng, _ALPHANUMERIC, 10, 24)])
+        frame = rng.choice(statements).replace("{name}", _name(rng, STRONG_CUES + 2 * WEAK_CUES))
+        one_case = draw(rng, rng.choice([string.ascii_lowercase, string.ascii_uppercase]) + string.digits, 16, 40)
+        value = rng.choice([_telltale_secret(rng), _checksum_or_key(rng), one_case, draw(rng, _ALPHANUMERIC, 12, 40)])
     before, after = frame.split("{value}")
     return [(before, False), (value, True), (after, False)]
 
 
 def _harmless_statement(rng: random.Random) -> str:
-    draw = rng.random()
-    if draw < 0.4:
-        return _everyday_value(rng) if draw < 0.33 else _identifier(rng)
-    if draw < 0.6:
-        name, value = _name(rng, HARMLESS_CUES), rng.choice([_identifier(rng), _draw(rng, _ALPHANUMERIC, 8, 44)])
-    elif draw < 0.75:
-        name, value = _name(rng, SECRET_CUES), rng.choice([_word(rng), _word(rng).title(), f"[{_word(rng).upper()}]"])
+    choice, word = rng.random(), rng.choice(PLAIN_WORDS)
+    if choice < 0.4:
+        return _everyday_value(rng) if choice < 0.3 else rng.choice(["{}", '"{}"']).format(_checksum_or_key(rng))
+    if choice < 0.6:
+        name, value = _name(rng, HARMLESS_CUES), rng.choice([_checksum_or_key(rng), draw(rng, _ALPHANUMERIC, 8, 44)])
+    elif choice < 0.75:
+        name, value = _name(rng, STRONG_CUES + WEAK_CUES), rng.choice([word, word.title(), f"[{word.upper()}]"])
     else:
-        name, value = _name(rng, _PLAIN_WORDS), _everyday_value(rng)
+        name, value = _name(rng, PLAIN_WORDS), _everyday_value(rng) if choice < 0.95 else _checksum_or_key(rng)
     return rng.choice(_STATEMENTS).format(name=name, value=value)
 
 
 def _telltale_secret(rng: random.Random) -> str:
     """A credential that is recognisable without any word announcing it."""
-    prefix = "".join(_draw(rng, string.ascii_lowercase, 2, 5) + rng.choice("_-") for _ in range(rng.randint(1, 2)))
-    signed_claims = "eyJ" + ".".join(_draw(rng, _ALPHANUMERIC + "_-", 16, 60) for _ in range(3))
-    encoded = base64.b64encode(rng.randbytes(rng.randint(24, 48))).decode()
-    return rng.choice([prefix + _draw(rng, _ALPHANUMERIC, 22, 48), signed_claims, encoded])
+    labels = [draw(rng, string.ascii_lowercase, 2, 5) for _ in range(rng.randint(1, 2))]
+    numbers = [draw(rng, string.digits, 6, 13) for _ in range(rng.choice([0, 0, 0, 1, 2]))]
+    prefixed = rng.choice("_-").join([*labels, *numbers, draw(rng, _ALPHANUMERIC, 22, 48)])
+    signed_claims = "eyJ" + ".".join(draw(rng, _ALPHANUMERIC + "_-", 16, 60) for _ in range(3))
+    encoded = rng.choice([base64.b64encode, base64.urlsafe_b64encode])(rng.randbytes(rng.randint(24, 48))).decode()
+    return rng.choice([prefixed, signed_claims, encoded])
 
 
-def _identifier(rng: random.Random) -> str:
+def _checksum_or_key(rng: random.Random) -> str:
     """A value that may be a credential or a checksum. Only its context tells."""
-    digits = _draw(rng, "0123456789abcdef", 16, 64)
+    digits = draw(rng, "0123456789abcdef", 16, 64)
     return rng.choice([digits, digits.upper(), str(uuid.UUID(bytes=rng.randbytes(16)))])
 
 
 def _password(rng: random.Random) -> str:
-    stem = _draw(rng, string.ascii_lowercase, 5, 10)
-    ending = rng.choice(["", "", "", rng.choice("!#$%&*_-") + _draw(rng, _ALPHANUMERIC, 1, 5)])
-    return rng.choice([stem, stem.title()]) + _draw(rng, string.digits, 1, 4) + ending
+    """A word with digits after it, as people choose them, or random characters, as programs do."""
+    sounds = ["bcdfghklmnprstvw", "aeiou", ["", "", "n", "r"]] * 5
+    stem, sign = "".join(map(rng.choice, sounds))[: rng.randint(6, 10)], rng.choice("!#$%&*?@_-")
+    ending = rng.choice(["", "", "", sign, sign + draw(rng, _ALPHANUMERIC, 1, 5)])
+    chosen = rng.choice([stem, stem.title()]) + draw(rng, string.digits, 2, 4) + ending
+    return rng.choice([chosen, chosen, draw(rng, _ALPHANUMERIC, 5, 10) + sign + draw(rng, _ALPHANUMERIC, 4, 10)])
 
 
 def _everyday_value(rng: random.Random) -> str:
     def number(shortest: int, longest: int) -> str:
-        return _draw(rng, string.digits, shortest, longest)
-
-    words = rng.choices(_PLAIN_WORDS, k=rng.randint(1, 5))
-    return rng.choice(
-        [
-            number(1, 19),
-            ".".join(number(1, 3) for _ in range(rng.randint(2, 4))),
-            f"+{number(1, 2)} ({number(3, 3)}) {number(3, 3)}-{number(4, 4)}",
-            f"{number(4, 4)}-{number(2, 2)}-{number(2, 2)}T{number(2, 2)}:{number(2, 2)}:{number(2, 2)}Z",
-            f"{rng.choice([words[0], words[0].title()])}.{number(1, 3)}@{_word(rng)}{number(0, 2)}.example.org",
-            f"https://{_word(rng)}{number(0, 2)}.example.com/{'/'.join(words).title()}/{number(1, 6)}.html",
-            words[0] + "".join(map(str.title, words[1:])) + number(0, 2),
-            rng.choice("_-/.").join(words) + number(0, 3),
-            "_".join(words).upper(),
-        ]
-    )
+        return draw(rng, string.digits, shortest, longest)
+
+    def page_id() -> str:
+        return rng.choice([_checksum_or_key(rng), draw(rng, _ALPHANUMERIC, 6, 14)])
+
+    first, *words = rng.choices(PLAIN_WORDS, k=rng.randint(2, 6))
+    site = f"https://{first}{number(0, 2)}.example.com/{'/'.join(words)}"
+    makers = [
+        lambda: number(1, 19),
+        lambda: ".".join(number(1, 3) for _ in range(rng.randint(2, 4))),
+        lambda: f"+{number(1, 2)} ({number(3, 3)}) {number(3, 3)}-{number(4, 4)}",
+        lambda: f"{number(4, 4)}-{number(2, 2)}-{number(2, 2)}T{number(2, 2)}:{number(2, 2)}:{number(2, 2)}Z",
+        lambda: f"{rng.choice([first, first.title()])}.{number(1, 3)}@{words[0]}{number(0, 2)}.example.org",
+        lambda: f"{rng.choice([site, site.title()])}/{number(1, 6)}.html",
+        lambda: site + rng.choice(["/", "?id=", "#"]) + page_id(),
+        lambda: identifier(rng) + number(0, 3),
+    ]
+    return rng.choice(makers)()
 
 
 def _name(rng: random.Random, endings: list[str]) -> str:
-    name = rng.choice(["", "", _word(rng) + rng.choice("_-. ")]) + rng.choice(endings)
-    return rng.choice([name, name, name.upper(), name.title()])
-
-
-def _word(rng: random.Random) -> str:
-    return rng.choice(_PLAIN_WORDS)
-
-
-def _draw(rng: random.Random, alphabet: str, shortest: int, longest: int) -> str:
-    return "".join(rng.choices(alphabet, k=rng.randint(shortest, longest)))
+    ending = rng.choice(endings)
+    return identifier(rng, ending) if rng.random() < 0.8 else rng.choice(PLAIN_WORDS) + rng.choice("-. ") + ending

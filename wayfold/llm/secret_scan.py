@@ -3,11 +3,14 @@
 Three patterns give the *base* spans. A conditional random field tags every token as the beginning, the
 inside or the outside of a secret, and adds what the patterns miss: bearer tokens, passwords in connection
 strings, bare keys. It never takes a base span away.
+
+Redaction destroys text, so the tagger is cautious. It is trained against source code that only resembles
+credentials, and a span on its best path counts only if the marginals over all paths are confident of it too.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm.batches import text_udf
-from wayfold.llm.crf import ChainCrf, fit_crf, viterbi
+from wayfold.llm.crf import ChainCrf, Lattice, Message, fit_crf
 from wayfold.llm.secret_examples import Parts, training_texts
-from wayfold.llm.secret_tokens import N_FEATURES, Tokens
+from wayfold.llm.secret_tokens import MIN_SECRET_BYTES, N_FEATURES, Stream, Tokens
 from wayfold.llm.training import bounded_sample
 
 # Each base kind's pattern, whose last group is the secret, and the fewest characters that the secret must have.
@@ -32,9 +35,9 @@ TAGGED = "tagged"
 REDACTED = "[SECRET]"
 
 _KINDS = [*BASE_PATTERNS, TAGGED]
-_OUTSIDE, _BEGIN, _INSIDE = range(3)
-_PASSAGE_CHARS = 300
-_TRAINING_TEXTS = 6000
+_N_TAGS = 3
+_OUTSIDE, _BEGIN, _INSIDE = range(_N_TAGS)
+_EXAMPLES_PER_STEP = 15
 
 
 class Span(NamedTuple):
@@ -44,9 +47,15 @@ class Span(NamedTuple):
 
 
 class SecretScanner(NamedTuple):
-    """Scans whole texts of any length, each by itself. Ids and other columns play no part."""
+    """Scans whole texts, each by itself. Ids and other columns play no part.
+
+    A tagged span is kept if its bytes are secret with a mean probability of ``min_confidence``. A very long text is
+    decoded in blocks of ``block_bytes``, so beyond a few copies of it the memory does not grow.
+    """
 
     tagger: ChainCrf
+    min_confidence: float = 0.8
+    block_bytes: int = 2**17
 
     def spans(self, text: Column | str = "text") -> Column:
         """The ``kind``, ``start`` and exclusive ``end`` of every secret, in code points.
@@ -78,39 +87,86 @@ class SecretScanner(NamedTuple):
         return found
 
     def tag(self, texts: list[bytes]) -> list[list[Span]]:
-        """What the tagger alone finds in each text, in bytes. A secret never includes a line break."""
-        tokens = Tokens(texts)
-        emissions = self.tagger.emissions(tokens.features())
-        emissions[tokens.line_breaks, _BEGIN:] = -np.inf
-        tags = viterbi(emissions, self.tagger.transitions)
-        secret = tags != _OUTSIDE
-        starts = tokens.starts[secret & ((tags == _BEGIN) | ~np.roll(secret, 1))]
-        ends = tokens.ends[secret & (np.roll(tags, -1) != _INSIDE)]
-        owners = np.searchsorted(tokens.text_starts, starts, "right") - 1
-        found, shifts = [[] for _ in texts], tokens.text_starts[owners]
-        for owner, start, end in zip(owners, (starts - shifts).tolist(), (ends - shifts).tolist()):
-            found[owner].append(Span(TAGGED, start, end))
+        """What the tagger alone finds in each text, in bytes. A secret has no white space, quote or bracket in it."""
+        found = []
+        for is_long, some in groupby(texts, lambda text: len(text) > self.block_bytes):
+            # Short texts share one block, and a long one has its own, so no text's blocks depend on its neighbours.
+            for stream in map(Stream, ([text] for text in some) if is_long else [list(some)]):
+                found += self._tag_stream(stream, self.block_bytes if is_long else len(stream.data))
         return found
 
+    def _tag_stream(self, stream: Stream, block_bytes: int) -> list[list[Span]]:
+        spans, found = [], [[] for _ in stream.text_starts]
+        for continues, start, end, mass in self._decode(stream, block_bytes):
+            if continues and spans and spans[-1][1] == start:
+                start, _, earlier = spans.pop()
+                mass += earlier
+            spans.append((start, end, mass))
+        for start, end, mass in spans:
+            if end - start >= MIN_SECRET_BYTES and mass >= self.min_confidence * (end - start):
+                owner = stream.text_starts.searchsorted(start, "right") - 1
+                found[owner].append(Span(TAGGED, *(at - int(stream.text_starts[owner]) for at in (start, end))))
+        return found
+
+    def _decode(self, stream: Stream, block_bytes: int) -> Iterator[tuple[bool, int, int, float]]:
+        """Each block's secret stretches: whether one opens with an inside tag, its bounds and expected secret bytes."""
+
+        def lattices(lows: range) -> Iterator[tuple[int, Tokens, Lattice]]:
+            for low in lows:
+                if len((tokens := stream.tokens(low, low + block_bytes)).starts):
+                    emissions = self.tagger.emissions(tokens.features)
+                    emissions[~tokens.eligible, _BEGIN:] = -np.inf
+                    yield low, tokens, Lattice(emissions, self.tagger.transitions)
+
+        lows, from_behind = range(0, len(stream.data), block_bytes), [Message.indifferent(_N_TAGS)]
+        for _, _, lattice in lattices(lows[:0:-1]):
+            from_behind.append(lattice.message_back(from_behind[-1]))
+        carried = Message.certain(_OUTSIDE, _N_TAGS)
+        for low, tokens, lattice in lattices(lows):
+            if low:
+                from_behind.pop()
+            tags, marginals, carried = lattice.decode(carried, from_behind[-1])
+            secret = np.flatnonzero(tags != _OUTSIDE)
+            starts, ends, inside = tokens.starts[secret], tokens.ends[secret], tags[secret] == _INSIDE
+            masses = np.append(0, np.cumsum((ends - starts) * (1 - marginals[secret, _OUTSIDE])))
+            heads = np.flatnonzero(~inside | (starts != np.roll(ends, 1)))
+            for head, stop in pairwise([*heads.tolist(), len(secret)]):
+                yield inside[head], int(starts[head]), int(ends[stop - 1]), masses[stop] - masses[head]
+
+
+def fit_secret_scanner(
+    docs: DataFrame, max_passages: int = 4000, passage_chars: int = 300, n_examples: int = 9000, seed: int = 0
+) -> SecretScanner:
+    """Train the tagger on ``n_examples`` generated texts, whose background is a sample of the corpus.
+
+    The sample has ``passage_chars`` characters from somewhere in each of at most ``max_passages`` texts. Null texts
+    and other columns are ignored, and copies count once. Without any text, as for an empty table, the tagger learns
+    from generated examples alone.
+    """
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - passage_chars, F.lit(1))).cast("int")
+    sample = bounded_sample(docs.select("text").dropna(), max_passages)
+    passages = {row[0].encode() for row in sample.select(F.substring("text", start, passage_chars)).collect()}
+    return train_scanner(sorted(passages), n_examples, seed)
+
 
-def fit_secret_scanner(docs: DataFrame, max_passages: int = 4000, seed: int = 0) -> SecretScanner:
-    """Train the tagger, with a short passage from each of at most ``max_passages`` texts as its background.
+def train_scanner(passages: list[bytes], n_examples: int = 9000, seed: int = 0) -> SecretScanner:
+    """Train on generated statements among ``passages``, which teach what is harmless in this corpus.
 
-    Null texts and other columns are ignored, and copies count once. Without any text, as for an empty
-    table, the tagger learns from generated examples alone.
+    Their own credentials must not. So what the patterns find is cut out of them first, and so is what a tagger that
+    has seen only generated text is sure of.
     """
-    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))).cast("int")
-    sample = bounded_sample(docs.select(F.substring("text", start, _PASSAGE_CHARS).alias("passage")), max_passages)
-    return train_scanner([row.passage.encode() for row in sample.collect() if row.passage], seed)
-
-
-def train_scanner(passages: list[bytes], seed: int = 0) -> SecretScanner:
-    """Train on generated statements among ``passages``, whose own assignments and access keys are secrets too."""
-    sure = ([span for span in spans if span.kind != "hex"] for spans in base_spans(passages))
-    background = [[(part.decode(), secret) for part, secret in parts] for parts in map(_divide, passages, sure)]
-    examples = list(training_texts(background, _TRAINING_TEXTS, seed))
-    tokens = Tokens(["".join(part for part, _ in parts).encode() for parts in examples])
-    model = fit_crf(np.array(tokens.features(), np.int16), _true_tags(tokens, examples), N_FEATURES, seed=seed)
+    unbiased = _train([], n_examples // 3, seed)._replace(min_confidence=0.95)
+    sure = ([span for span in spans if span.kind != "hex"] for spans in unbiased.scan(passages))
+    background = [b" ".join(part for part, secret in parts if not secret) for parts in map(_divide, passages, sure)]
+    return _train([passage.decode() for passage in background], n_examples, seed)
+
+
+def _train(background: list[str], n_examples: int, seed: int) -> SecretScanner:
+    examples = list(training_texts(background, n_examples, seed))
+    stream = Stream(["".join(part for part, _ in parts).encode() for parts in examples])
+    tokens = stream.tokens(0, len(stream.data))
+    tags = _true_tags(tokens, stream.text_starts, examples) * tokens.eligible
+    model = fit_crf(np.array(tokens.features, np.int32), tags, N_FEATURES, n_examples // _EXAMPLES_PER_STEP, seed)
     # Scores relative to the outside tag give the same paths, and their sums stay small however long the text.
     weights, transitions = model.weights - model.weights[:, :1], model.transitions - model.transitions[0, 0]
     return SecretScanner(ChainCrf(weights, transitions))
@@ -126,9 +182,9 @@ def base_spans(texts: list[bytes]) -> list[list[Span]]:
     return found
 
 
-def _true_tags(tokens: Tokens, examples: list[Parts]) -> np.ndarray:
+def _true_tags(tokens: Tokens, text_starts: np.ndarray, examples: list[Parts]) -> np.ndarray:
     tags = np.full(len(tokens.starts), _OUTSIDE)
-    for text_start, parts in zip(tokens.text_starts, examples):
+    for text_start, parts in zip(text_starts, examples):
         bounds = accumulate((len(part.encode()) for part, _ in parts), initial=text_start)
         for (first, stop), (_, secret) in zip(pairwise(np.searchsorted(tokens.starts, list(bounds))), parts):
             if secret and first < stop:

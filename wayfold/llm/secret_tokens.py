@@ -1,22 +1,31 @@
 """The tokens that the secret tagger labels, and their features.
 
 A token is a run of letters and digits, one other visible character, or a line break. Tokens that are joined
-by the signs found inside keys form a *chunk*, such as a whole base64 string.
+by the signs found inside keys form a *chunk*, such as a whole base64 string or a dotted name.
+
+A token is *eligible* to be secret if it lies in an unbroken stretch that is long enough for one. Every path
+through any other token has the outside tag there, so of several such tokens in a row only one is listed.
 """
 
+import re
 import string
+from typing import NamedTuple
 
 import numpy as np
 
-from wayfold.llm.arrays import offsets_of
+from wayfold.llm.arrays import LOW_BYTES, eight_bytes, mix, offsets_of
 from wayfold.llm.words import ALPHANUMERIC, Vocabulary, Words, byte_set
 
-# Words that announce a credential, words that announce a harmless identifier, and words that link either to it.
-SECRET_CUES = "apikey auth bearer credential credentials key pass passphrase passwd password pwd secret token".split()
+MIN_SECRET_BYTES = 8
+
+# Words that announce a credential, that may announce one, and that announce a harmless identifier.
+STRONG_CUES = "apikey bearer credential credentials passphrase passwd password pwd secret".split()
+WEAK_CUES = "auth authorization basic key pass token".split()
 HARMLESS_CUES = "build checksum commit digest etag hash id md5 order revision sha1 sha256 uuid version".split()
-_LINKS = "is was to".split()
-_CUES = Vocabulary.of(SECRET_CUES + HARMLESS_CUES + _LINKS)
-_CUE_KINDS = np.repeat([1, 2, 3], [len(SECRET_CUES), len(HARMLESS_CUES), len(_LINKS)])
+_LINK_WORDS = "b is r to was".split()
+_STRONG, _WEAK, _HARMLESS, _LINK = range(1, 5)
+_CUE_LISTS = STRONG_CUES, WEAK_CUES, HARMLESS_CUES, _LINK_WORDS
+_CUE_KINDS = np.repeat([_STRONG, _WEAK, _HARMLESS, _LINK], list(map(len, _CUE_LISTS)))
 
 _LOWER, _UPPER, _DIGIT, _BEYOND_HEX, _NON_ASCII = 1, 2, 4, 8, 16
 _CASES = _LOWER | _UPPER | _DIGIT
@@ -28,83 +37,166 @@ _BYTE_FLAGS = (
     + _NON_ASCII * byte_set("", non_ascii=True)
 ).astype(np.uint8)
 _SIGNS = ~(ALPHANUMERIC | byte_set(" \t\v\f\r"))
-_JOINERS, _ASSIGNERS, _BRACKETS = byte_set("+/_.-"), byte_set("=:"), byte_set("{}[]();")
-_SIZE_CLASS = np.searchsorted([2, 5, 8, 12, 16, 24, 32], np.arange(33), "right").astype(np.int16)
+_IN_CHUNKS, _IN_SECRETS = ALPHANUMERIC | byte_set("+/_.-"), ALPHANUMERIC | byte_set("+/_.-=!#$%&*?@^~")
+_LINK_SIGNS, _VOWELS = byte_set("=:>]\"'`"), byte_set("aeiouAEIOU")
+# What can stand right beside a chunk. Anything else is one more kind, and white space is kind 0.
+_BESIDE = ["\"'`", ":", "@", "=", "([", "\\%$&#?", ",;)]}", "\n"]
+_QUOTE, _COLON, _AT = 1, 2, 3
+_BESIDE_KINDS = np.select([byte_set(signs) for signs in _BESIDE], [*range(1, len(_BESIDE)), 0], len(_BESIDE))
+_SIZE_CLASS = np.searchsorted([2, 5, 8, 12, 16, 24, 32], np.arange(33), "right")
+_REST_OF_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]*")
 
 _NEIGHBOURS = (-3, -2, -1, 1, 2)
-_CUE_REACH = 4
+_CUE_REACH = 6
 # So many line breaks part two texts that no feature of one can see the other.
 _SEPARATOR = b"\n" * _CUE_REACH
-_TEMPLATE_VALUES = 2**11
-N_FEATURES = (len(_NEIGHBOURS) + 5) * _TEMPLATE_VALUES
+# How far features see beyond a block. Only a chunk longer than this is measured in parts.
+_MARGIN_BYTES = 4096
+_TEMPLATE_VALUES = 2**12
+N_FEATURES = (len(_NEIGHBOURS) + 9) * _TEMPLATE_VALUES
+
+
+def _ending_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Enough of a hash to tell cue words apart: the length and the last eight bytes."""
+    last_bytes = eight_bytes(data)[np.maximum(starts, ends - 8)] & LOW_BYTES[np.minimum(ends - starts, 8)]
+    return mix(last_bytes, (ends - starts).view(np.uint64))
+
+
+_CUE_WORDS = Words([cue.encode() for cues in _CUE_LISTS for cue in cues])
+_CUES = Vocabulary(_ending_hashes(_CUE_WORDS.data, _CUE_WORDS.starts, _CUE_WORDS.ends))
+
+
+class Tokens(NamedTuple):
+    """``features`` has, for each template, one feature number per token."""
 
+    starts: np.ndarray
+    ends: np.ndarray
+    eligible: np.ndarray
+    features: list[np.ndarray]
 
-class Tokens:
-    """The tokens of some texts. Positions count bytes in the joined texts, which begin at ``text_starts``."""
+
+class Stream:
+    """Some texts joined into ``data``, where they begin at ``text_starts``."""
 
     def __init__(self, texts: list[bytes]):
-        self._data = _SEPARATOR.join([b"", *texts, b""])
+        self.data = _SEPARATOR.join([b"", *texts, b""])
         self.text_starts = len(_SEPARATOR) + offsets_of([len(text) + len(_SEPARATOR) for text in texts])[:-1]
-        self._words = Words([self._data[1:]])
+        self._file_kinds = np.array([2 * _is_rich_in(text, b"=:") + _is_rich_in(text, b"{}[]();") for text in texts])
+
+    def tokens(self, low: int, high: int) -> Tokens:
+        """The listed tokens that start from byte ``low`` up to ``high``."""
+        begin, end = max(0, low - _MARGIN_BYTES), high + _MARGIN_BYTES
+        block, shift = _Block(_SEPARATOR + self.data[begin:end] + _SEPARATOR), begin - len(_SEPARATOR)
+        starts = block.starts + shift
+        listed = np.flatnonzero((block.eligible | np.roll(block.eligible, 1)) & (starts >= low) & (starts < high))
+        starts, ends = starts[listed], block.ends[listed] + shift
+        if len(ends) and ends[-1] == end:
+            ends[-1] = _REST_OF_WORD.match(self.data, end).end()
+        file_kinds = self._file_kinds[self.text_starts.searchsorted(starts, "right") - 1]
+        return Tokens(starts, ends, block.eligible[listed], block.features(listed, file_kinds))
+
+
+def _is_rich_in(text: bytes, signs: bytes) -> bool:
+    return 60 * (len(text) - len(text.translate(None, signs))) > len(text)
+
+
+class _Block:
+    """All tokens of some bytes that begin and end with a separator."""
+
+    def __init__(self, data: bytes):
+        self._data, words = data, Words([data[1:]])
         opens = self._translated(_SIGNS).copy()
-        opens[self._words.starts] = True
+        opens[words.starts] = True
         self.starts = np.flatnonzero(opens)
-        self._initial = np.frombuffer(self._data, np.uint8)[self.starts]
-        self._word_places = np.flatnonzero(ALPHANUMERIC[self._initial])
+        self._initial = np.frombuffer(data, np.uint8)[self.starts]
+        word_places = np.flatnonzero(ALPHANUMERIC[self._initial])
         self.ends = self.starts + 1
-        self.ends[self._word_places] = self._words.ends
-        self.line_breaks = np.flatnonzero(self._initial == ord("\n"))
-
-    def features(self) -> list[np.ndarray]:
-        """For each template, one feature number per token: shape, neighbours, chunk, cue and kind of file."""
-        byte_flags = self._translated(_BYTE_FLAGS)
-        flags = np.bitwise_or.reduceat(byte_flags, self.starts).astype(np.int16)
-        size = _SIZE_CLASS.take(self.ends - self.starts, mode="clip")
-        sign, is_word = self._initial.astype(np.int16), flags > 0
-        glued = self.starts == np.roll(self.ends, 1)
-        cue = np.zeros(len(flags), np.int16)
-        places, entries = _CUES.find(self._words.hashes())
-        cue[self._word_places[places]] = _CUE_KINDS[entries]
-
-        shape = np.where(is_word, 128 + 8 * flags + size, sign)
-        outline = np.where(is_word, 128 + np.where(cue > 0, 32 + cue, 4 * (flags & _CASES) + size // 2), sign)
-
-        joins = is_word | _JOINERS[self._initial]
-        opens_chunk = ~(glued & joins & np.roll(joins, 1))
-        heads, chunk = np.flatnonzero(opens_chunk), np.cumsum(opens_chunk) - 1
-        form, mixing = self._chunk_forms(heads, flags, byte_flags)
-        announced = np.zeros(len(heads), np.int16)
-        for distance in range(_CUE_REACH, 0, -1):
-            nearer = cue[heads - distance] % 3
-            announced = np.where(nearer > 0, nearer, announced)
+        self.ends[word_places] = words.ends
+        self._glued = self.starts == np.roll(self.ends, 1)
+        self._byte_flags = self._translated(_BYTE_FLAGS)
+
+        heads, lasts, stretch = self._joined(_IN_SECRETS)
+        self.eligible = (self.ends[lasts] - self.starts[heads] >= MIN_SECRET_BYTES)[stretch]
+        # A cue may also be the last part of a name in camel case.
+        humps = 1 + np.flatnonzero(self._byte_flags[:-1] & self._byte_flags[1:] // _UPPER & _LOWER)
+        last_parts = words.starts.copy()
+        np.maximum.at(last_parts, words.starts.searchsorted(humps) - 1, humps)
+        places, entries = _CUES.find(_ending_hashes(words.data, last_parts, words.ends))
+        self._cues = _LINK * _LINK_SIGNS[self._initial]
+        self._cues[word_places[places]] = _CUE_KINDS[entries]
+
+    def features(self, listed: np.ndarray, file_kinds: np.ndarray) -> list[np.ndarray]:
+        """A token's shape and neighbours, and its chunk's looks together with its setting and the kind of file."""
+        flags = np.bitwise_or.reduceat(self._byte_flags, self.starts).astype(np.int64)
+        size, is_word = _SIZE_CLASS.take(self.ends - self.starts, mode="clip"), flags > 0
+        shape = np.where(is_word, 128 + 8 * flags + size, self._initial)[listed]
+        outline = np.where(self._cues > 0, 32 + self._cues, 4 * (flags & _CASES) + size // 2)
+        outline = np.where(is_word, 128 + outline, self._initial)
+
+        heads, lasts, chunk = self._joined(_IN_CHUNKS)
+        classes = np.bitwise_or.reduceat(flags, heads)[chunk[listed]]
+        longest = np.maximum.reduceat(size, heads)[chunk[listed]]
+        head, last = heads[chunk[listed]], lasts[chunk[listed]]
+        start, end = self.starts[head], self.ends[last]
+        classes, length = np.minimum(classes, _NON_ASCII), _SIZE_CLASS.take(end - start, mode="clip")
+        texture, announced = self._textures(start, end), self._announcements(head)
+        before = _BESIDE_KINDS[self._initial[head - 1]] * self._glued[head]
+        after = _BESIDE_KINDS[self._initial.take(last + 1, mode="clip")] * self._glued.take(last + 1, mode="clip")
+        # Nine settings: each announcement with and without quotes, and the place of a password in a URL.
+        setting = np.where((before == _COLON) & (after == _AT), 8, 2 * announced + (before == _QUOTE))
+        one_word_with_digits = (last == head) & (classes & _DIGIT > 0)
+        make_up = np.where(one_word_with_digits, 8, np.minimum(last - head, 7))
 
         templates = [
-            4 * shape + 2 * glued + np.roll(glued, -1),
-            np.zeros_like(shape),
-            *(np.roll(outline, -offset) for offset in _NEIGHBOURS),
-            2 * (4 * form + mixing)[chunk] + opens_chunk,
-            2 * (4 * form + announced)[chunk] + opens_chunk,
-            4 * form[chunk] + self._file_kinds(),
+            4 * shape + 2 * self._glued[listed] + self._glued.take(listed + 1, mode="clip"),
+            self.eligible[listed] + 2 * (listed == head) + 4 * (listed == last),
+            *(outline.take(listed + offset, mode="clip") for offset in _NEIGHBOURS),
+            2 * (8 * classes + length) + (listed == head),
+            9 * (8 * classes + length) + setting,
+            4 * (8 * classes + length) + file_kinds,
+            17 * texture + classes,
+            9 * (8 * texture + longest) + setting,
+            4 * (9 * before + after) + announced,
+            9 * (8 * make_up + longest) + setting,
         ]
         return [values + number * _TEMPLATE_VALUES for number, values in enumerate(templates)]
 
-    def _chunk_forms(self, heads: np.ndarray, flags: np.ndarray, byte_flags: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each chunk's character classes and length as one number, and how often it changes class, from 0 to 3."""
-        starts, ends = self.starts[heads], self.ends[np.roll(heads, -1) - 1]
-        cases = byte_flags & _CASES
-        changes = np.flatnonzero((cases[1:] != cases[:-1]) & (cases[1:] > 0) & (cases[:-1] > 0))
-        n_changes = np.bincount(np.searchsorted(starts, changes, "right") - 1, minlength=len(heads))
-        classes = np.bitwise_or.reduceat(flags, heads)
-        classes = np.where(classes & _NON_ASCII, _NON_ASCII, classes)
-        sizes = ends - starts
-        return 8 * classes + _SIZE_CLASS.take(sizes, mode="clip"), np.minimum(3, 7 * n_changes // sizes)
-
-    def _file_kinds(self) -> np.ndarray:
-        """For each token, whether its text is rich in assignments, in brackets, in both or in neither."""
-        firsts = np.searchsorted(self.starts, self.text_starts - len(_SEPARATOR))
-        sizes = np.diff(firsts, append=len(self.starts))
-        settings, code = (15 * np.add.reduceat(kind[self._initial], firsts) > sizes for kind in (_ASSIGNERS, _BRACKETS))
-        return np.repeat((2 * settings + code).astype(np.int16), sizes)
+    def _joined(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first and the last token of each stretch of adjoining ``members``, and each token's stretch."""
+        joins = members[self._initial]
+        opens = ~(self._glued & joins & np.roll(joins, 1))
+        heads = np.flatnonzero(opens)
+        return heads, np.append(heads[1:], len(opens)) - 1, np.cumsum(opens) - 1
+
+    def _textures(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """How random each stretch of bytes looks, as a number below 50.
+
+        It tells how often the case changes, how often digits meet letters, and how scarce vowels are. Hexadecimal
+        literals have a number of their own, and so have alphabets, counts and rulers.
+        """
+        data, cases = np.frombuffer(self._data, np.uint8), self._byte_flags & _CASES
+        letters = cases & (_LOWER | _UPPER) > 0
+        digit_edges = (cases[:-1] | cases[1:]) > _DIGIT
+        humps = (cases[:-1] == _LOWER) & (cases[1:] == _UPPER)
+
+        def count(marks: np.ndarray) -> np.ndarray:
+            totals = np.cumsum(marks, dtype=np.int32)
+            return totals[end - 1 - (len(data) - len(marks))] - totals[start - 1]
+
+        n_edges, size = count(digit_edges), end - start
+        mixing = np.minimum(3, 10 * (count(humps) + n_edges) // size)
+        vowels = np.clip(10 * count(self._translated(_VOWELS)) // np.maximum(1, count(letters)) - 1, 0, 2)
+        regular = 2 * count(data[1:] - data[:-1] <= 1) >= size
+        literal = (data[start] == ord("0")) & (data.take(start + 1, mode="clip") | 0x20 == ord("x"))
+        return np.select([literal, regular], [48, 49], 12 * mixing + 3 * np.minimum(3, (n_edges + 1) // 2) + vowels)
+
+    def _announcements(self, head: np.ndarray) -> np.ndarray:
+        """The kind of the cue that precedes each token with only links, such as ``":`` or ``is``, in between."""
+        announced = self._cues[head - 1]
+        for distance in range(2, _CUE_REACH + 1):
+            linked = np.flatnonzero(announced == _LINK)
+            announced[linked] = self._cues[head[linked] - distance]
+        return announced % _LINK
 
     def _translated(self, table: np.ndarray) -> np.ndarray:
         return np.frombuffer(self._data.translate(table.tobytes()), table.dtype)
