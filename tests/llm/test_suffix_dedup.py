@@ -1,14 +1,14 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from tests.helpers import assert_rows, duck, rows_of
+from tests.helpers import assert_rows, duck, rows_of, table
 from tests.llm.corpus import documents, odd_documents, prose
 from wayfold.llm import queries
-from wayfold.llm.difference_cover import suffix_array
+from wayfold.llm.block_arrays import HALO, Layout
+from wayfold.llm.difference_cover import sort_suffixes
 from wayfold.llm.suffix_dedup import remove_repeats
 
 
@@ -31,31 +31,46 @@ def brute_force(rows, window):
     return [results[row] for row in rows]
 
 
-@settings(database=None, deadline=None, max_examples=300)
-@given(st.one_of(st.binary(max_size=60), st.text("ab\0", max_size=200).map(str.encode)))
-def test_suffixes_are_sorted(text):
-    assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+@pytest.mark.parametrize(("length", "depth", "block_size"), [(1, 5, 3), (2998, 100, 99), (3000, 13, 48), (41, 36, 3)])
+def test_suffixes_are_sorted_by_a_recursion_that_spans_tasks(spark, length, depth, block_size):
+    rng, symbols = random.Random(length), [7] * (length // 3)
+    while len(symbols) < length:
+        start = rng.randrange(len(symbols) + 1)
+        symbols += [*symbols[start : start + rng.randrange(150)], rng.choice([1, 7, 2**40])]
+    symbols, layout = symbols[:length], Layout(length, 2**40, block_size)
+    padded = np.array(symbols + [0] * HALO, layout.value_type)
+    blocks = [padded[low : low + block_size + HALO].tobytes() for low in range(0, length, block_size)]
+
+    def listed(number, records):
+        yield [[number], [records["position"].tolist()]]
+
+    blocks = table(spark, enumerate(blocks), "block long, values binary")
+    ranges = sorted(rows_of(sort_suffixes(blocks, layout, depth, listed, "range long, starts array<long>").df))
+    starts = [start for _, some in ranges for start in some]
+    prefixes = [symbols[start : start + depth] for start in starts]
+    assert sorted(starts) == list(range(length)) and prefixes == sorted(prefixes)
+    assert max(len(some) for _, some in ranges) <= 4 * block_size
 
 
 def test_odd_documents_and_planted_passages(spark):
     passage = prose("passage", 60)
     rows = [(doc_id, f"{prose(doc_id, 30)} {passage} {prose(-doc_id - 99, 30)}") for doc_id in range(20)]
     rows += [(30, passage[:99]), (31, passage[:100]), (32, passage[:50]), (33, passage[50:]), *odd_documents()]
-    assert_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 100))
+    assert_rows(remove_repeats(documents(spark, rows), task_suffixes=700), brute_force(rows, 100))
 
 
 @pytest.mark.parametrize("window", [1, 13])
 def test_overlapping_repeats_in_a_tiny_alphabet(spark, window):
     rng = random.Random(window)
     rows = [(doc_id, "".join(rng.choices("aaab", k=rng.randrange(300)))) for doc_id in range(40)]
-    assert_rows(remove_repeats(documents(spark, rows), window), brute_force(rows, window))
+    assert_rows(remove_repeats(documents(spark, rows), window, task_suffixes=500), brute_force(rows, window))
 
 
-def test_crowded_anchors_are_split_without_changing_the_result(spark):
+def test_a_crowded_anchor_and_its_equal_windows_span_many_tasks(spark):
     rng = random.Random(1)
     noise = ["".join(rng.choices("xy", k=20)) for _ in range(400)]
     rows = [(doc_id, f"{noise[doc_id]}shared line{noise[-doc_id]}") for doc_id in range(200)] + [(200, "q" * 900)]
-    assert_rows(remove_repeats(documents(spark, rows), 16, shard_bytes=200), brute_force(rows, 16))
+    assert_rows(remove_repeats(documents(spark, rows), 16, task_suffixes=60), brute_force(rows, 16))
 
 
 def test_of_two_texts_with_one_id_exactly_one_keeps_a_shared_passage(spark):

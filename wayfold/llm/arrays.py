@@ -23,6 +23,12 @@ def eight_bytes(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
 
 
+def substring_hashes(data: bytes, size: int) -> np.ndarray:
+    """The hash of every ``size`` consecutive bytes."""
+    numbers, count = mix(eight_bytes(data) & LOW_BYTES[min(size, 8)]), len(data) - size + 1
+    return mix(*(numbers[shift : shift + count] for shift in [*range(0, size - 8, 8), max(0, size - 8)]))
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of every ``size`` consecutive hashes."""
     count = max(0, len(hashes) - size + 1)

@@ -1,70 +1,275 @@
-"""Suffix sorting with the difference cover {1, 2} modulo 3 (Kärkkäinen, Sanders and Burkhardt, 2006)."""
+"""Suffix sorting across tasks with the difference cover {1, 2} modulo 3 (Kärkkäinen, Sanders and Burkhardt, 2006).
 
-import numpy as np
+1. The triples at the *sampled* positions, those not divisible by 3, are range-sorted. Each range numbers its
+   distinct triples, and prefix sums over the ranges turn those numbers into *names*.
+2. The string of names, two thirds as long, is sorted by the same algorithm. That ranks the sampled suffixes.
+3. The remaining suffixes are merged in. One or two symbols on, both suffixes of any comparison are sampled ones.
 
-from wayfold.llm.arrays import LOW_BYTES, eight_bytes, opens_run
+Each step is a shuffle, and no task holds more than one block or one range. Suffixes are ordered only to a given
+``depth``, which each level of the recursion divides by three, so there are few levels however long the text.
+"""
 
-# Three names of a text this long still fit one 64-bit sort key.
-MAX_TEXT_BYTES = 2**21
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-def suffix_array(text: bytes) -> np.ndarray:
-    """The starts of the suffixes of ``text``, in lexicographic order."""
-    if len(text) > MAX_TEXT_BYTES:
-        raise ValueError(f"a shard may hold at most {MAX_TEXT_BYTES} bytes")
-    return _sort_suffixes(np.frombuffer(text, np.uint8).astype(np.int64) + 1)
+from wayfold.llm.arrays import mix, opens_run
+from wayfold.llm.block_arrays import (
+    HALO,
+    PARCELS,
+    Layout,
+    as_records,
+    map_blocks,
+    map_targets,
+    narrowest_type,
+    parcels,
+    unpacked,
+)
+from wayfold.llm.documents import store
+from wayfold.plans.scratch import Saved
 
+_SAMPLED_PER_RANGE = 32
+# Entries that a range has numbered from 1, and one row without a target that says how far it got, and on which keys.
+_NUMBERED = f"{PARCELS}, range long, summary struct<count: long, first: binary, last: binary>"
 
-def shares_prefix(text: bytes, suffixes: np.ndarray, n_bytes: int) -> np.ndarray:
-    """Whether each suffix has the same first ``n_bytes`` bytes as the one listed before it."""
-    view, mask = eight_bytes(text), LOW_BYTES[min(n_bytes, 8)]
-    alike = np.arange(1, len(suffixes))
-    for shift in [*range(0, n_bytes - 8, 8), max(0, n_bytes - 8)]:
-        alike = alike[(view[suffixes[alike] + shift] ^ view[suffixes[alike - 1] + shift]) & mask == 0]
-    shared = np.zeros(len(suffixes), bool)
-    shared[alike] = True
-    return shared
+Consumer = Callable[[int, np.ndarray], Iterable[list]]
 
 
-def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """The suffix array of a sequence of positive numbers."""
-    n = len(symbols)
-    if n < 2:
-        return np.arange(n)
-    symbols = np.concatenate([symbols, [0, 0, 0]])
-    base = int(symbols.max()) + 1
-    pairs = symbols[:-1] * base + symbols[1:]
+class Selection(NamedTuple):
+    """Which suffixes to sort. ``of_block`` takes a block's row and gives their offsets, then the ``carried`` fields."""
 
-    # Position n is sampled too if it is 1 modulo 3, so that the first half always ends in a unique triple.
-    sample = np.concatenate([np.arange(1, n + 1, 3), np.arange(2, n, 3)])
-    triples = pairs[sample] * base + symbols[sample + 2]
-    order = np.argsort(triples)
-    sorted_names = np.cumsum(opens_run(triples[order]))
-    if sorted_names[-1] < len(sample):
-        names = np.empty_like(sorted_names)
-        names[order] = sorted_names
-        order = _sort_suffixes(names)
-    sample = sample[order]
-    return _merge_remaining(symbols, pairs, sample[sample < n], n)
+    of_block: Callable[[dict], list[np.ndarray]]
+    carried: tuple[tuple[str, type], ...] = ()
 
 
-def _merge_remaining(symbols: np.ndarray, pairs: np.ndarray, sample: np.ndarray, n: int) -> np.ndarray:
-    """Place the suffixes at multiples of 3 among the sorted sample.
+def sort_suffixes(
+    symbols: DataFrame, layout: Layout, depth: int, consume: Consumer, schema: str, chosen: Selection | None = None
+) -> Saved:
+    """Sort the suffixes of an array of positive ``symbols`` (``block``, ``values``) by their first ``depth`` symbols.
 
-    One or two symbols on, both suffixes of any comparison are sampled ones, whose ranks decide it.
+    ``consume`` gets the number of each range of the suffix array and its records in order, each with its ``position``.
+    It yields lists of the columns in ``schema``, which are stored. Suffixes that are equal to that depth come in any
+    order. The block size must be divisible by three.
     """
-    rank = np.zeros(n + 2, np.int64)
-    rank[sample] = np.arange(1, len(sample) + 1)
-    after_one = symbols[:n] * (len(sample) + 1) + rank[1:-1]
-    after_two = pairs[:n] * (len(sample) + 1) + rank[2:]
-
-    remaining = 3 * np.argsort(after_one[::3])
-    at_one = sample % 3 == 1
-    places = np.arange(len(remaining))
-    places += np.searchsorted(after_one[sample.compress(at_one)], after_one[remaining])
-    places += np.searchsorted(after_two[sample.compress(~at_one)], after_two[remaining])
-
-    merged = np.full(n, -1)
-    merged[places] = remaining
-    merged[np.flatnonzero(merged < 0)] = sample
+    chosen = chosen or Selection(lambda row: [layout.offsets(row["block"])])
+    if depth <= HALO + 1:
+        return _sort_by_symbols(symbols, layout, depth, chosen, consume, schema)
+    rank_layout, ranked = _with_sample_ranks(symbols, layout, depth)
+    merged = store(_merge(ranked.df, layout, rank_layout, chosen, consume, schema))
+    ranked.discard()
     return merged
+
+
+def _with_sample_ranks(symbols: DataFrame, layout: Layout, depth: int) -> tuple[Layout, Saved]:
+    """Add ``ranks``, from 1 at the sampled positions and 0 elsewhere."""
+    n_first = (layout.length + 2) // 3
+    rank_layout = layout._replace(largest=n_first + layout.length // 3)
+
+    def rank(number: int, records: np.ndarray) -> Iterator[list]:
+        place = records["position"].astype(np.int64)
+        positions = np.where(place < n_first, 3 * place + 1, 3 * (place - n_first) + 2)
+        return _numbered(number, rank_layout.entries(positions, np.arange(1, len(place) + 1)), len(place))
+
+    name_layout, names = _name_triples(symbols, layout, n_first, rank_layout.largest)
+    entries = sort_suffixes(names.df, name_layout, -(-depth // 3), rank, _NUMBERED)
+    names.discard()
+    ranks = _assemble(entries.df, rank_layout, _prefix_sums(entries)).withColumnRenamed("values", "ranks")
+    ranked = store(symbols.join(ranks.hint("shuffle_hash"), "block"), layout.length)
+    entries.discard()
+    return rank_layout, ranked
+
+
+def _name_triples(symbols: DataFrame, layout: Layout, n_first: int, n_sampled: int) -> tuple[Layout, Saved]:
+    """The names of the triples at the ``n_first`` positions that are 1 modulo 3, and then of those that are 2."""
+    base = layout.largest + 1
+    name_layout = Layout(n_sampled, base**3 if base**3 < 2**32 else n_sampled, layout.block_size)
+
+    def sampled(row: dict) -> list[np.ndarray]:
+        # The position after the end is sampled too if it is 1 modulo 3, so that the first half ends in a unique triple.
+        offsets = layout._replace(length=layout.length + (layout.length % 3 == 1)).offsets(row["block"])
+        return [np.delete(offsets, np.s_[::3])]
+
+    def named(positions: np.ndarray, names: np.ndarray) -> list:
+        third, residue = np.divmod(positions.astype(np.int64), 3)
+        return name_layout.entries(third + n_first * (residue - 1), names)
+
+    def pack(row: dict) -> list:
+        (at,), values = sampled(row), np.frombuffer(row["values"], layout.value_type).astype(np.int64)
+        triples = (values[at] * base + values[at + 1]) * base + values[at + 2]
+        return named(row["block"] * layout.block_size + at, triples + 1)
+
+    def name(number: int, records: np.ndarray) -> Iterator[list]:
+        triples = [records[field] for field in records.dtype.names[:3]]
+        names = np.cumsum(opens_run(triples[0]) | opens_run(triples[1]) | opens_run(triples[2]))
+        first, last = _search_keys(column[[0, -1]] for column in triples).tolist()
+        return _numbered(number, named(records["position"], names), int(names[-1]), first, last)
+
+    if base**3 < 2**32:
+        # A triple of bytes, read as a number, is its own name.
+        return name_layout, store(_assemble(map_blocks(symbols, pack).selectExpr("*", "0 AS range"), name_layout, [0]))
+    entries = _sort_by_symbols(symbols, layout, 3, Selection(sampled), name, _NUMBERED)
+    names = store(_assemble(entries.df, name_layout, _prefix_sums(entries)))
+    entries.discard()
+    return name_layout, names
+
+
+def _sort_by_symbols(
+    symbols: DataFrame, layout: Layout, width: int, chosen: Selection, consume: Consumer, schema: str
+) -> Saved:
+    """A range sort on the first ``width`` symbols.
+
+    Splitters end in a hash of the position. So a frequent key spans ranges, here and in the merges that use its ranks.
+    """
+    keys = [f"symbol_{shift}" for shift in range(width)]
+    fields = [*((key, layout.value_type) for key in keys), ("position", narrowest_type(layout.length)), *chosen.carried]
+    record_type, per_range = np.dtype(fields), min(_SAMPLED_PER_RANGE, layout.block_size)
+
+    def records_of(row: dict) -> np.ndarray:
+        (at, *carried), values = chosen.of_block(row), np.frombuffer(row["values"], layout.value_type)
+        leading = (values[shift:][at] for shift in range(width))
+        return as_records(record_type, [*leading, row["block"] * layout.block_size + at, *carried])
+
+    def keys_of(records: np.ndarray) -> np.ndarray:
+        tie_breaker = mix(mix(records["position"].astype(np.uint64))).view(np.int64)
+        return _search_keys([*(records[key] for key in keys), tie_breaker])
+
+    def sample(row: dict) -> list:
+        records, rng = records_of(row), np.random.default_rng(row["block"])
+        return [[0], [records[rng.random(len(records)) < per_range / layout.block_size].tobytes()]]
+
+    drawn = np.sort(keys_of(unpacked(map_blocks(symbols, sample).toArrow()["records"], record_type)))
+    splitters = symbols.sparkSession.sparkContext.broadcast(drawn[per_range::per_range])
+
+    def deal(row: dict) -> list:
+        records = records_of(row)
+        return parcels(splitters.value.searchsorted(keys_of(records)), records)
+
+    def sort(number: int, received: pa.Table) -> Iterable[list]:
+        records = unpacked(received["records"], record_type)
+        return consume(number, records.take(np.argsort(_sort_key(records[key] for key in keys))))
+
+    return store(map_targets(map_blocks(symbols, deal), layout, sort, schema))
+
+
+def _merge(
+    ranked: DataFrame, layout: Layout, rank_layout: Layout, chosen: Selection, consume: Consumer, schema: str
+) -> DataFrame:
+    """Cut the sorted sample into equal ranges, and send each other suffix to the range whose first suffix it follows.
+
+    A record has the suffix's first two symbols, and the ranks at the two sampled positions among its first three.
+    """
+    symbol_type, rank_type, per_range = layout.value_type, rank_layout.value_type, 2 * layout.block_size // 3
+    fields = [("first", symbol_type), ("second", symbol_type), ("near_rank", rank_type), ("far_rank", rank_type)]
+    fields.append(("position", narrowest_type(layout.length)))
+    splitter_type, record_type = np.dtype(fields), np.dtype([*fields, *chosen.carried])
+
+    def columns_of(row: dict, at: np.ndarray) -> list[np.ndarray]:
+        values, ranks = np.frombuffer(row["values"], symbol_type), np.frombuffer(row["ranks"], rank_type)
+        residue = at % 3
+        near, far = ranks[at + (residue == 0)], ranks[at + 2 - (residue == 1)]
+        return [values[at], values[1:][at], near, far, row["block"] * layout.block_size + at]
+
+    def range_heads(row: dict) -> list:
+        ranks = np.frombuffer(row["ranks"], rank_type)[: len(layout.offsets(row["block"]))].astype(np.int64)
+        at = np.flatnonzero((ranks > 0) & (ranks % per_range == 0))
+        return [[0], [as_records(splitter_type, columns_of(row, at)).tobytes()]]
+
+    heads = unpacked(map_blocks(ranked, range_heads).toArrow()["records"], splitter_type)
+    heads = heads[np.argsort(heads["near_rank"])]
+    splitters = ranked.sparkSession.sparkContext.broadcast(
+        [_search_keys(_deciding(heads[heads["position"] % 3 == residue], residue, sampled=True)) for residue in (1, 2)]
+    )
+
+    def deal(row: dict) -> list:
+        at, *carried = chosen.of_block(row)
+        records, remaining = as_records(record_type, [*columns_of(row, at), *carried]), np.flatnonzero(at % 3 == 0)
+        target, others = records["near_rank"].astype(np.int64) // per_range, records.take(remaining)
+        target[remaining] = sum(
+            keys.searchsorted(_search_keys(_deciding(others, residue, sampled=False)))
+            for residue, keys in enumerate(splitters.value, start=1)
+        )
+        return parcels(target, records)
+
+    def merge(number: int, received: pa.Table) -> Iterable[list]:
+        return consume(number, _merged(unpacked(received["records"], record_type)))
+
+    return map_targets(map_blocks(ranked, deal), layout, merge, schema)
+
+
+def _merged(records: np.ndarray) -> np.ndarray:
+    is_sampled = records["position"] % 3 > 0
+    sample, remaining = records.compress(is_sampled), records.compress(~is_sampled)
+    sample = sample.take(np.argsort(sample["near_rank"]))
+    remaining = remaining.take(np.argsort(_sort_key(_deciding(remaining, 1, sampled=False))))
+    n_before = np.zeros(len(remaining), np.int64)
+    for residue in (1, 2):
+        rivals = sample.compress(sample["position"] % 3 == residue)
+        both = zip(_deciding(rivals, residue, sampled=True), _deciding(remaining, residue, sampled=False))
+        keys = _sort_key(map(np.concatenate, both))
+        n_before += keys[: len(rivals)].searchsorted(keys[len(rivals) :])
+    # Comparisons may disagree among suffixes that are equal to the depth asked for. Any order of those will do.
+    places = np.maximum.accumulate(n_before) + np.arange(len(remaining))
+    order = np.full(len(records), -1)
+    order[places] = np.arange(len(remaining))
+    order[order < 0] = np.arange(len(remaining), len(records))
+    return np.concatenate([remaining.view(np.uint8), sample.view(np.uint8)]).view(records.dtype).take(order)
+
+
+def _deciding(records: np.ndarray, residue: int, sampled: bool) -> list[np.ndarray]:
+    """The columns that order a remaining suffix against a sampled one whose position is ``residue`` modulo 3."""
+    if residue == 1:
+        return [records["first"], records["far_rank" if sampled else "near_rank"]]
+    return [records["first"], records["second"], records["far_rank"]]
+
+
+def _numbered(
+    number: int, entries: list, count: int, first: bytes | None = None, last: bytes | None = None
+) -> Iterator[list]:
+    yield [*entries, np.full(len(entries[0]), number), [None] * len(entries[0])]
+    yield [[None], [None], [number], [(count, first, last)]]
+
+
+def _prefix_sums(entries: Saved) -> np.ndarray:
+    """What to add to the numbers of each range. A key that continues from the range before keeps its number."""
+    summaries = sorted(entries.df.where("target IS NULL").select("range", "summary.*").collect())
+    shifts, total, open_key = np.zeros(summaries[-1].range + 1, np.int64), 0, None
+    for number, count, first, last in summaries:
+        shifts[number] = total - (first is not None and first == open_key)
+        total, open_key = shifts[number] + count, last
+    return shifts
+
+
+def _assemble(entries: DataFrame, layout: Layout, shifts: Iterable[int]) -> DataFrame:
+    """The array whose values are those of the entries, each raised by the shift of the ``range`` that it came from."""
+    shared = entries.sparkSession.sparkContext.broadcast(np.asarray(shifts))
+
+    def fill(block: int, received: pa.Table) -> Iterator[list]:
+        records = unpacked(received["records"], layout.entry_type)
+        counts = pc.binary_length(received["records"]).to_numpy() // records.itemsize
+        values = np.zeros(len(layout.offsets(block)) + HALO, layout.value_type)
+        values[records["offset"]] = records["value"] + np.repeat(shared.value[received["range"].to_numpy()], counts)
+        yield [[block], [values.tobytes()]]
+
+    return map_targets(entries.select("target", "records", "range").dropna(), layout, fill, "block long, values binary")
+
+
+def _sort_key(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """One number per row that orders the rows as their columns do. It is renumbered whenever it would overflow."""
+    first, *others = columns
+    key = first.astype(np.int64) - (int(first.min()) if len(first) else 0)
+    for column in others:
+        base = int(column.max(initial=0)) + 1
+        if (int(key.max(initial=0)) + 1) * base >= 2**63:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * base + column
+    return key
+
+
+def _search_keys(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """The rows as byte strings in the same order. Unlike a :func:`_sort_key`, they mean the same in every task."""
+    table = np.stack(list(columns), axis=1, dtype=">i8")
+    return table.view(f"S{8 * table.shape[1]}").ravel()

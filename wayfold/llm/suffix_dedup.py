@@ -1,20 +1,19 @@
-"""Removing repeated passages with a sharded suffix array.
+"""Removing repeated passages with a distributed suffix array.
 
 A *window* is the first ``min_bytes`` bytes of a suffix. Its *anchor* is the least hash among its substrings
 of a fixed length, so equal windows have equal anchors. Consecutive windows mostly share their anchor, and
-travel together as one *segment* of text.
-
-1. Anchors are counted. A window whose anchor occurs once is unique, and its suffix need not be sorted.
-2. The other suffixes are dealt to shards by anchor. Of equal segments only the earliest is sent, and an
-   anchor with too much text for one shard is replaced by longer ones.
-3. Each shard sorts its suffixes by the difference-cover algorithm and compares adjacent prefixes, which
-   gives the first occurrence of every window.
-4. Every dealt window that is not a first occurrence is cut from its document.
-
-Hashes only decide where a suffix is sorted. Whether two windows are equal is decided on their bytes.
+form one *segment* of text. Anchors only spare the suffix array what it would merely confirm:
+
+1. A window whose anchor occurs once is unique.
+2. Of equal segments only the earliest can hold a first occurrence, so a group of copies is sorted once. If no
+   other segment has its anchor, all its windows are first occurrences.
+3. The remaining segments are *contested*. They are laid end to end in corpus order, their suffixes are sorted across
+   tasks by the difference-cover algorithm, and adjacent prefixes are compared.
+4. Every window with a repeated anchor that is not a first occurrence is cut from its document.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,43 +22,44 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.arrays import LOW_BYTES, eight_bytes, mix, offsets_of, opens_run, ranks_within, sliding_min
-from wayfold.llm.batches import batch_maker, map_slices, utf8
-from wayfold.llm.difference_cover import MAX_TEXT_BYTES, shares_prefix, suffix_array
-from wayfold.llm.documents import KEY, KEY_SCHEMA, key_columns, store
-from wayfold.plans.settings import tasks_for
+from wayfold.llm.arrays import offsets_of, opens_run, ranks_within, sliding_min, substring_hashes
+from wayfold.llm.batches import map_slices, utf8
+from wayfold.llm.documents import KEY, KEY_SCHEMA, beside_texts, key_columns, store
+from wayfold.llm.first_windows import first_windows
+from wayfold.plans.scratch import Saved
 
-_SEGMENTS = f"{KEY_SCHEMA}, anchor long, start int, text binary"
+_SEGMENTS = f"{KEY_SCHEMA}, anchor long, start int, recurs boolean, text binary"
 _MAX_SEGMENT_WINDOWS = 256
 _HASHED_AT_ONCE = 2**15
-_SORTED_AT_ONCE = 2**16
+# One suffix array spans at most about so many tasks, which bounds its splitters. Further anchors get further arrays.
+_MAX_RANGES = 2**17
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = MAX_TEXT_BYTES // 2) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, task_suffixes: int = 2**20) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before it in the same document. Strings never cross
-    documents and are judged on the input. No anchor brings more than ``shard_bytes`` bytes to one shard.
+    documents and are judged on the input. A task sorts about ``task_suffixes`` suffixes at a time.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``removed`` (the maximal removed byte ranges, as
     ``start`` and exclusive ``end``) and ``kept`` (the other bytes; a cut may fall inside a character).
 
     A null text is empty, and texts shorter than ``min_bytes`` stay whole. Null ids come last. Repeated rows
     are one document and get the same result; different texts with one id are ordered by their hash. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. A very long text is hashed in blocks and sorted
+    across tasks; one task needs about ten times the size of its repeated part.
     """
-    if min_bytes < 1 or not 0 < shard_bytes <= MAX_TEXT_BYTES // 2:
-        raise ValueError(f"min_bytes must be positive and shard_bytes between 1 and {MAX_TEXT_BYTES // 2}")
+    if min_bytes < 1 or task_suffixes < 3:
+        raise ValueError("min_bytes must be positive and task_suffixes at least 3")
     texts = docs.select(F.col("doc_id").cast("long"), *key_columns(), utf8("text").alias("text"))
     anchor_bytes = min(32, (min_bytes + 1) // 2)
 
-    dealt = _segments_with_repeated_anchors(texts.drop("doc_id"), min_bytes, anchor_bytes).hint("shuffle_hash")
-    segments = map_slices(texts.join(dealt, KEY), _copy_out_segments, _SEGMENTS)
-    firsts = _first_occurrences(segments, min_bytes, anchor_bytes, shard_bytes)
-    firsts = store(firsts.groupBy(KEY).agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias("firsts"))).df
+    dealt = _segments_with_repeated_anchors(texts.drop("doc_id"), min_bytes, anchor_bytes)
+    segments = map_slices(texts.join(beside_texts(dealt), KEY), _copy_out_segments, _SEGMENTS)
+    firsts = _first_occurrences(segments, min_bytes, task_suffixes)
 
     bounds = F.flatten(F.transform("segments", lambda segment: F.array(segment.start, segment.stop))).alias("dealt")
-    ranges = dealt.join(firsts, KEY, "left").select(*KEY, bounds, F.coalesce("firsts", F.array()).alias("firsts"))
+    ranges = dealt.df.join(firsts, KEY, "left").select(*KEY, bounds, F.coalesce("firsts", F.array()).alias("firsts"))
     return map_slices(
         texts.join(ranges.hint("shuffle_hash"), KEY, "left").drop(*KEY),
         lambda batch: [_cut_documents(batch, min_bytes)],
@@ -83,7 +83,7 @@ def _find_segments(texts: list[bytes], window: int, anchor_bytes: int) -> Iterat
     limits = np.maximum(offsets[:-1], offsets[1:] - window + 1)
     edges = np.concatenate([offsets, limits])
     for low in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
-        hashes = _substring_hashes(data[low : low + _HASHED_AT_ONCE + window - 1], anchor_bytes)
+        hashes = substring_hashes(data[low : low + _HASHED_AT_ONCE + window - 1], anchor_bytes)
         anchors = sliding_min(hashes, window - anchor_bytes + 1)
         opens = opens_run(anchors)
         opens[edges[(edges >= low) & (edges < low + len(anchors))] - low] = True
@@ -101,12 +101,7 @@ def _find_segments(texts: list[bytes], window: int, anchor_bytes: int) -> Iterat
         yield _Segments(*(column[inside_text] for column in found))
 
 
-def _substring_hashes(data: bytes, size: int) -> np.ndarray:
-    numbers, count = eight_bytes(data) & LOW_BYTES[min(size, 8)], len(data) - size + 1
-    return mix(*(numbers[shift : shift + count] for shift in [*range(0, size - 8, 8), max(0, size - 8)]))
-
-
-def _segments_with_repeated_anchors(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _segments_with_repeated_anchors(texts: DataFrame, window: int, anchor_bytes: int) -> Saved:
     """For each document that has any, the list of ``segments`` whose anchor occurs more than once."""
 
     def locate(batch: pa.RecordBatch) -> Iterator[list]:
@@ -117,92 +112,41 @@ def _segments_with_repeated_anchors(texts: DataFrame, window: int, anchor_bytes:
     occurrences = F.sum(1 + F.col("recurs").cast("int")).alias("occurrences")
     repeated = located.df.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
     chosen = located.df.join(store(repeated, located.rows).df.hint("shuffle_hash"), "anchor", "semi")
-    segment = F.struct("anchor", "start", "stop", (F.col("stop") + window - 1).alias("end"))
+    segment = F.struct("anchor", "start", "stop", "recurs", (F.col("stop") + window - 1).alias("end"))
     listed = store(chosen.groupBy(KEY).agg(F.collect_set(segment).alias("segments")), located.rows)
     located.discard()
-    return listed.df
+    return listed
 
 
 def _copy_out_segments(batch: pa.RecordBatch) -> Iterator[list]:
     segments = batch["segments"].flatten()
     owner = np.repeat(np.arange(len(batch)), batch["segments"].value_lengths())
-    yield _segment_columns(batch, owner, *(segments.field(name).to_numpy() for name in ("anchor", "start", "end")))
-
-
-def _segment_columns(
-    batch: pa.RecordBatch, owner: np.ndarray, anchor: np.ndarray, start: np.ndarray, end: np.ndarray
-) -> list:
-    texts = batch["text"].to_pylist()
-    pieces = [texts[row][low:high] for row, low, high in zip(owner.tolist(), start.tolist(), end.tolist())]
-    return [*(batch[name].take(owner) for name in KEY), anchor, start, pieces]
+    texts, starts, ends = (column.to_pylist() for column in (batch["text"], *map(segments.field, ("start", "end"))))
+    pieces = [texts[row][start:end] for row, start, end in zip(owner.tolist(), starts, ends)]
+    yield [*(batch[name].take(owner) for name in KEY), *map(segments.field, ("anchor", "start", "recurs")), pieces]
 
 
-def _first_occurrences(segments: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
-    """The ranges of starts, by document, at which the windows of ``segments`` occur for the first time."""
+def _first_occurrences(segments: DataFrame, window: int, task_suffixes: int) -> DataFrame:
+    """By document, the ranges of starts at which windows occur for the first time, as alternating bounds ``firsts``."""
     # Overlapping segments are small when stored in order, and storing them frees the shuffle that they came from.
     copied = store(segments)
-    earliest = copied.df.groupBy("anchor", "text").agg(F.min(F.struct(*KEY, "start")).alias("first"))
+    earliest = copied.df.groupBy("anchor", "text").agg(F.min(F.struct(*KEY, "start", "recurs")).alias("first"))
     distinct = store(earliest.select("anchor", "text", "first.*"), copied.rows)
     copied.discard()
-    tasks = tasks_for(segments.sparkSession, distinct.size)
-    sizes = distinct.df.groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
-    crowded = store(sizes.where(F.col("size") > shard_bytes).select("anchor"), distinct.rows)
-    if not crowded.rows or anchor_bytes == window:
-        return _search_shards(distinct.df, window, tasks)
-
-    longer = (anchor_bytes + window + 1) // 2
-
-    def cut_again(batch: pa.RecordBatch) -> Iterator[list]:
-        for found in _find_segments(batch["text"].to_pylist(), window, longer):
-            *keys, start, pieces = _segment_columns(batch, *found[:3], found.stop + window - 1)
-            yield [*keys, start + batch["start"].to_numpy()[found.owner], pieces]
-
-    finer = map_slices(distinct.df.join(crowded.lookup(), "anchor", "semi"), cut_again, _SEGMENTS)
-    others = _search_shards(distinct.df.join(crowded.lookup(), "anchor", "anti"), window, tasks)
-    return others.unionByName(_first_occurrences(finer, window, longer, shard_bytes))
-
-
-def _search_shards(segments: DataFrame, window: int, tasks: int) -> DataFrame:
-    schema = f"{KEY_SCHEMA}, start int, stop int"
-    as_batch = batch_maker(schema)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
-            yield as_batch(_search_shard(shard, window))
-
-    return segments.repartition(tasks, "anchor").sortWithinPartitions("anchor").mapInArrow(search, schema)
-
-
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup segments that are sorted by anchor into small shards, never parting those of one anchor."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        heads = np.flatnonzero(opens_run(rows["anchor"].to_numpy()))
-        bytes_before = offsets_of(pc.binary_length(rows["text"]).to_numpy())[heads]
-        cuts = heads[opens_run(bytes_before // _SORTED_AT_ONCE)].tolist()
-        yield from (rows[start:stop] for start, stop in zip(cuts, cuts[1:]))
-        unfinished = [rows[cuts[-1] :]]
-    yield from unfinished
-
-
-def _search_shard(shard: pa.RecordBatch, window: int) -> list:
-    # With the segments in corpus order, the least position among equal windows is the earliest of them.
-    shard = shard.sort_by([(name, "ascending") for name in (*KEY, "start")])
-    text = b"".join(shard["text"].to_pylist())
-    sizes = pc.binary_length(shard["text"]).to_numpy()
-    offsets = offsets_of(sizes)
-    has_window = np.arange(len(text)) + window <= np.repeat(offsets[1:], sizes)
-
-    suffixes = suffix_array(text)
-    suffixes = suffixes.compress(has_window[suffixes])
-    firsts = np.sort(np.minimum.reduceat(suffixes, np.flatnonzero(~shares_prefix(text, suffixes, window))))
-
-    owner = np.repeat(np.arange(len(shard)), sizes)[firsts]
-    heads = np.flatnonzero(opens_run(firsts - np.arange(len(firsts))) | opens_run(owner))
-    owner = owner[heads]
-    start = firsts[heads] - offsets[owner] + shard["start"].to_numpy()[owner]
-    return [*(shard[name].take(owner) for name in KEY), start, start + np.diff(heads, append=len(firsts))]
+    rivals = distinct.df.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("n")).where("n > 1")
+    anchors = beside_texts(store(rivals.select("anchor"), distinct.rows))
+    stop = (F.col("start") + F.length("text") - window + 1).alias("stop")
+    located = distinct.df.select("anchor", *KEY, "start", stop)
+    uncontested = store(located.join(anchors, "anchor", "anti"), distinct.rows)
+    contested = store(distinct.df.join(anchors, "anchor", "semi"), distinct.rows)
+    distinct.discard()
+
+    n_arrays = -(-contested.size // (_MAX_RANGES * task_suffixes))
+    parts = (contested.where(F.pmod(F.xxhash64("anchor"), F.lit(n_arrays)) == number) for number in range(n_arrays))
+    found = (first_windows(part, window, task_suffixes) for part in parts)
+    firsts = reduce(DataFrame.union, found, uncontested.df.drop("anchor"))
+    bounds = F.flatten(F.collect_list(F.array("start", "stop"))).alias("firsts")
+    return store(firsts.groupBy(KEY).agg(bounds), uncontested.rows + contested.rows).df
 
 
 def _cut_documents(batch: pa.RecordBatch, window: int) -> list:
