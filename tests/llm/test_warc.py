@@ -3,8 +3,11 @@
 import base64
 import gzip
 import hashlib
+import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from itertools import batched, chain
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +16,7 @@ from hypothesis import strategies as st
 from tests.helpers import assert_rows, duck, rows_of, table
 from tests.llm.corpus import documents, prose
 from wayfold.llm import queries
-from wayfold.llm.capture_index import capture_histories, merge_runs, url_key
+from wayfold.llm.capture_index import capture_histories, merge_pages, merge_runs, url_key
 from wayfold.llm.warc import UNKNOWN_URL, read_warc, write_warc
 
 PAGES = "page_id bigint, url string, html string"
@@ -42,8 +45,26 @@ def brute_force(pages, min_bytes=0):
 @settings(database=None, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted)))
 def test_the_loser_tree_merges_stably(runs):
-    expected = sorted((key, run, place) for run, keys in enumerate(runs) for place, key in enumerate(keys))
-    assert list(merge_runs(runs)) == [entry[1:] for entry in expected]
+    runs = [[(key, run, place) for place, key in enumerate(keys)] for run, keys in enumerate(runs)]
+    assert list(merge_runs(runs, itemgetter(0))) == sorted(chain(*runs))
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 30), max_size=60).map(sorted), min_size=1), st.integers(1, 5))
+def test_merging_pages_holds_one_page_for_each_run(runs, page_size):
+    pages = sorted((page for run in runs for page in batched(run, page_size)), key=itemgetter(0, -1))
+    n_read, merged = 0, []
+
+    def read():
+        nonlocal n_read
+        for page in pages:
+            n_read += len(page)
+            yield page
+
+    for key in merge_pages(read(), len(runs), int):
+        assert n_read - len(merged) <= len(runs) * page_size
+        merged.append(key)
+    assert merged == sorted(chain(*runs))
 
 
 @pytest.mark.parametrize("min_bytes", [0, 4])
@@ -105,6 +126,27 @@ def test_histories_are_ordered_and_numbered_across_many_ranges(spark, tmp_path):
     assert_rows(index.select("position", "url_key", "date", "page_id", "capture_no"), expected)
 
 
+def test_many_more_runs_than_the_fan_in_give_the_order_of_whole_keys(spark):
+    url = "'http://long.example/' || repeat('x', 600) || (id * 7919 % 2003)"
+    records = spark.range(0, 9000, numPartitions=11).selectExpr(
+        "id AS page_id", f"{url} AS url", "'2025' AS date", "'a' AS archive", "id AS offset", "1 AS key", "2 AS range"
+    )
+    index = capture_histories(records, range_rows=1500, fan_in=3)
+    expected = sorted(range(9000), key=lambda page_id: (str(page_id * 7919 % 2003), page_id))
+    assert_rows(index.where("key = 1 AND range = 2").select("position", "page_id"), enumerate(expected))
+
+
+def test_the_query_numbers_repeated_urls_and_payloads(spark, tmp_path):
+    rng, long_path = random.Random(0), "p" * 700
+    pages = [(n, f"http://www.site.example/{long_path}{rng.choice('abcdef')}", str(n % 5)) for n in range(90)]
+    table(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    ordered, seen, expected = sorted(pages, key=itemgetter(1, 0)), Counter(), []
+    for position, ((_, url, _), summary) in enumerate(zip(ordered, brute_force(ordered))):
+        seen[url] += 1
+        expected.append((*summary, f"example,site)/{long_path}{url[-1]}", position, seen[url]))
+    assert_rows(queries.warc_capture_index(spark, str(tmp_path)), expected)
+
+
 def test_no_pages(spark, tmp_path):
     assert write_warc(table(spark, [], PAGES), f"{tmp_path}/warc").isEmpty()
     assert rows_of(capture_histories(read_warc(spark, f"{tmp_path}/warc"))) == []

@@ -1,37 +1,41 @@
-"""The capture history of every URL, by an external merge of sorted runs.
+"""The capture history of every URL, by an external merge of sorted runs (Knuth, volume 3).
 
-Tasks sort the captures they read into short runs, which are stored. Sampled keys divide the key space into
-ranges of bounded size, every run is cut at those keys, and each range merges its slices with a loser tree
-(Knuth, volume 3). Keys end in the place of the record, so one URL's history can span many ranges.
+Each task sorts the captures that it reads into one *run*, which is stored in *pages*. A pass merges the runs in
+groups of bounded fan-in, and passes follow until one run is left. Sampled keys cut each group's merge into ranges,
+one for each task. A task streams its pages through a loser tree and holds one page for each run, however large its
+range is. Keys end in the place of the record, so one URL's history can span many ranges.
 """
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.arrays import offsets_of, opens_run, ranks_within
+from wayfold.llm.arrays import offsets_of
+from wayfold.llm.batches import batch_maker
 from wayfold.llm.documents import store
+from wayfold.plans.scratch import Saved, measure
 from wayfold.sources.literals import small_table
 
 _URL = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
-_MAX_KEY_CHARS = 512
-_MAX_RANGES = 2**15
+_PAGE_ROWS = 256
 _SAMPLED_PER_RANGE = 16
+# A sample that would be larger is thinned. Ranges then get less even or longer, which costs time but no memory.
+_SAMPLE_BYTES = 2**27
 
 
 def url_key(url: Column | str) -> Column:
     """The sort-friendly form of a URL: ``http://www.Example.com:80/a?y=1&x=2#top`` gives ``com,example)/a?x=2&y=1``.
 
-    A very long key is shortened to its beginning and a digest of the whole.
+    Nothing is cut off, however long the URL.
     """
     host, port, path, query = (F.regexp_extract(F.lower(url), _URL, group) for group in range(1, 5))
-    key = F.concat(
+    return F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),
         F.regexp_replace(port, "^:(80|443)$", ""),
         F.lit(")/"),
@@ -39,113 +43,147 @@ def url_key(url: Column | str) -> Column:
         F.regexp_replace(F.array_join(F.sort_array(F.split(query, "&")), "&"), "^(?=.)", "?"),
     )
 
-    def shortened(whole: Column) -> Column:
-        digest = F.when(F.length(whole) > _MAX_KEY_CHARS, F.sha2(whole, 256))
-        return F.concat_ws("#", F.substring(whole, 1, _MAX_KEY_CHARS), digest)
 
-    return F.transform(F.array(key), shortened)[0]
-
-
-def capture_histories(records: DataFrame, range_rows: int = 200_000) -> DataFrame:
+def capture_histories(records: DataFrame, range_rows: int = 200_000, fan_in: int = 64) -> DataFrame:
     """Order the rows of ``read_warc`` by URL key and date. Payloads are left out.
 
     Adds ``url_key``, ``position`` (in the whole index, from 0) and ``capture_no`` (in the URL's history, from
     1), replacing columns of those names. Ties go by page id, nulls last, and then by place in the archives,
     so repeated pages are separate captures. An empty collection gives an empty index.
-    """
-    captures = records.drop("payload", "position", "capture_no", "range").withColumn("url_key", url_key("url"))
-    captures = captures.withColumn("sort_key", _sort_key())
-    runs = store(captures.mapInArrow(_sorted_runs, f"run array<struct<{captures.schema.toDDL()}>>")).df
-    splitters = runs.sparkSession.sparkContext.broadcast(_splitters(runs, range_rows))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in (run.values for batch in batches for run in batch["run"]):
-            numbers = (bisect_right(splitters.value, key) for key in run.field("sort_key").to_pylist())
-            ranges, sizes = zip(*((number, len(list(members))) for number, members in groupby(numbers)))
-            yield pa.record_batch({"range": ranges, "run": pa.ListArray.from_arrays(offsets_of(sizes), run)})
-
-    slices = runs.mapInArrow(cut, f"range long, {runs.schema.toDDL()}")
-    columns = runs.select(F.inline("run")).drop("sort_key").schema.toDDL()
-    schema = f"{columns}, range long, position long, capture_no long"
-    ranges = slices.repartition(len(splitters.value) + 1, "range").groupBy("range")
-    merged = store(ranges.applyInArrow(_merge_range, schema)).df
-    return _numbered_across_ranges(merged)
 
-
-def merge_runs(runs: Sequence[Sequence]) -> Iterator[tuple[int, int]]:
-    """The run and place of every key in sorted order, by a loser tree. Equal keys keep the order of their runs.
+    A task merges about ``range_rows`` captures from at most ``fan_in`` runs. Neither changes the result.
+    """
+    if range_rows < 1 or fan_in < 2:
+        raise ValueError("range_rows must be positive and fan_in at least 2")
+    captures = records.drop("payload", "position", "capture_no").withColumn("url_key", url_key("url"))
+    numbers = (F.lit(None).cast("long").alias(name) for name in ("position", "capture_no"))
+    runs = _sorted_runs(captures.select(_sort_key().alias("key"), F.struct("*").alias("capture"), *numbers))
+    splitters, n_runs = _splitters(runs, range_rows), runs.stats["n_runs"]
+    while True:
+        n_runs, merged = max(1, math.ceil(n_runs / fan_in)), runs
+        runs = store(_merge_pass(merged.df, n_runs, splitters[n_runs - 1 :: n_runs], fan_in))
+        merged.discard()
+        if n_runs == 1:
+            return _numbered_across_ranges(runs.df.select("range", F.inline("page")))
+
+
+def merge_runs[T](runs: Sequence[Iterable[T]], key: Callable[[T], object]) -> Iterator[T]:
+    """The items of sorted runs in sorted order, by a loser tree. Equal keys keep the order of their runs.
 
     Each inner node holds the loser of the match played there, so the successor of a winner needs only one
-    comparison on each level of its way up.
+    comparison on each level of its way up. No run is read further than its first item not yet given.
     """
+    readers, end = [iter(run) for run in runs], object()
 
-    def head(run: int, place: int) -> tuple:
-        exhausted = place == len(runs[run])
-        return exhausted, None if exhausted else runs[run][place], run, place
+    def head(run: int) -> tuple:
+        item = next(readers[run], end)
+        return (True, None, run) if item is end else (False, key(item), run, item)
 
     if not runs:
         return
-    winners = [None] * len(runs) + [head(run, 0) for run in range(len(runs))]
+    winners = [None] * len(runs) + [head(run) for run in range(len(runs))]
     losers = [None] * len(runs)
     for node in range(len(runs) - 1, 0, -1):
         winners[node], losers[node] = sorted(winners[2 * node : 2 * node + 2])
     winner = winners[1]
     while not winner[0]:
-        run, place = winner[2:]
-        yield run, place
-        winner, node = head(run, place + 1), (len(runs) + run) // 2
+        run, item = winner[2:]
+        yield item
+        winner, node = head(run), (len(runs) + run) // 2
         while node:
             if losers[node] < winner:
                 losers[node], winner = winner, losers[node]
             node //= 2
 
 
+def merge_pages[T](pages: Iterator[Iterable[T]], fan_in: int, key: Callable[[T], object]) -> Iterator[T]:
+    """Merge the pages of at most ``fan_in`` runs, which come in the order of their first and then their last key.
+
+    A leaf of the tree that has used up its page takes the next, from whichever run. No page can be needed before it is
+    taken: it would overlap all those that are open, and only pages of different runs overlap.
+    """
+    return merge_runs([chain.from_iterable(pages) for _ in range(fan_in)], key)
+
+
 def _sort_key() -> Column:
     """One string that sorts like its parts, since none of them holds a space or anything below it."""
     page = F.coalesce(F.lpad(F.hex(F.col("page_id").bitwiseXOR(-(2**63))), 16, "0"), F.lit("~"))
     return F.concat_ws(" ", "url_key", "date", page, "archive", F.lpad(F.hex("offset"), 12, "0"))
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        run = batch.sort_by("sort_key").to_struct_array()
-        yield pa.record_batch({"run": pa.ListArray.from_arrays([0, len(run)], run)})
+def _sorted_runs(entries: DataFrame) -> Saved:
+    """Each partition as a ``run`` of ``page`` rows. Spark's sort spills, so a partition may be of any size."""
 
+    def paginate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = [*range(0, len(batch), _PAGE_ROWS), len(batch)]
+            yield pa.record_batch({"page": pa.ListArray.from_arrays(bounds, batch.to_struct_array())})
 
-def _splitters(runs: DataFrame, range_rows: int) -> list[str]:
-    keys = runs.select(F.explode("run.sort_key").alias("key"))
-    n_keys = keys.count()
-    n_ranges = min(_MAX_RANGES, max(runs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_keys / range_rows)))
-    stride = max(2, math.ceil(n_keys / (n_ranges * _SAMPLED_PER_RANGE)))
+    pages = entries.sortWithinPartitions("key").mapInArrow(paginate, f"page array<struct<{entries.schema.toDDL()}>>")
+    key_bytes = F.octet_length(F.array_join("page.key", ""))
+    totals = {"n_runs": F.max("run") + 1, "n_keys": F.sum(F.size("page")), "key_bytes": F.sum(key_bytes)}
+    stats = {name: F.zeroifnull(total) for name, total in totals.items()}
+    return store(pages.withColumn("run", F.spark_partition_id()), **stats)
+
+
+def _splitters(runs: Saved, range_rows: int) -> list[str]:
+    n_keys, cores = runs.stats["n_keys"], runs.df.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(cores, math.ceil(n_keys / range_rows))
+    stride = max(2, n_keys // (n_ranges * _SAMPLED_PER_RANGE), math.ceil(runs.stats["key_bytes"] / _SAMPLE_BYTES))
+    keys = runs.df.select(F.explode("page.key").alias("key"))
     sample = keys.where(F.pmod(F.xxhash64("key"), F.lit(stride)) == 0).toArrow().sort_by("key")["key"]
     return sample[:: max(1, len(sample) // n_ranges)].to_pylist()[1:]
 
 
-def _merge_range(slices: pa.Table) -> pa.Table:
-    runs = slices["run"].combine_chunks()
-    captures, starts = runs.flatten(), offsets_of(runs.value_lengths()).tolist()
-    keys = captures.field("sort_key").to_pylist()
-    order = merge_runs([keys[low:high] for low, high in zip(starts, starts[1:])])
-    merged = pa.Table.from_struct_array(captures.take([starts[run] + place for run, place in order]))
-    histories = np.diff(np.flatnonzero(opens_run(merged["url_key"].to_numpy())), append=len(merged))
-    return (
-        merged.drop_columns("sort_key")
-        .append_column("range", pa.repeat(slices["range"][0], len(merged)))
-        .append_column("position", pa.array(np.arange(len(merged))))
-        .append_column("capture_no", pa.array(ranks_within(histories) + 1))
-    )
+def _merge_pass(runs: DataFrame, n_merged: int, splitters: list[str], fan_in: int) -> DataFrame:
+    """Merge the runs into ``n_merged`` longer ones. Runs far apart go together, so each group has all keys."""
+    schema = f"run int, range int, {runs.select('page').schema.toDDL()}"
+    shared, as_batch = runs.sparkSession.sparkContext.broadcast(splitters), batch_maker(schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [
+                (run % n_merged, number, len(list(members)))
+                for run, page in zip(batch["run"].to_pylist(), batch["page"])
+                for number, members in groupby(bisect_right(shared.value, key) for key in _keys(page))
+            ]
+            *places, sizes = zip(*parts)
+            yield as_batch([*places, pa.ListArray.from_arrays(offsets_of(sizes), batch["page"].flatten())])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for (run, number), group in groupby(rows, itemgetter(0, 1)):
+            entries = merge_pages((page.as_py() for *_, page in group), fan_in, itemgetter("key"))
+            for page in batched(_numbered(entries), _PAGE_ROWS):
+                yield as_batch([[run.as_py()], [number.as_py()], [page]])
+
+    tasks = n_merged * (len(splitters) + 1)
+    ranges = runs.select("run", "page").mapInArrow(cut, schema).repartition(tasks, "run", "range")
+    first_key, last_key = (F.element_at("page", place)["key"] for place in (1, -1))
+    return ranges.sortWithinPartitions("run", "range", first_key, last_key).mapInArrow(merge, schema)
+
+
+def _keys(page: pa.ListScalar) -> list[str]:
+    return page.values.field("key").to_pylist()
+
+
+def _numbered(entries: Iterator[dict]) -> Iterator[dict]:
+    histories = groupby(entries, lambda entry: entry["capture"]["url_key"])
+    counted = chain.from_iterable(enumerate(history, start=1) for _, history in histories)
+    for position, (capture_no, entry) in enumerate(counted):
+        yield entry | {"position": position, "capture_no": capture_no}
 
 
 def _numbered_across_ranges(merged: DataFrame) -> DataFrame:
     """Continue each range's numbers from those before it. This takes one row per range, and no shuffle of captures."""
-    lasts = merged.groupBy("range").agg(F.max(F.struct("position", "url_key", "capture_no")).alias("last"))
+    url = F.unhex(F.sha2("capture.url_key", 256))
+    lasts = merged.groupBy("range").agg(F.max(F.struct("position", url, "capture_no")).alias("last"))
     carried, rows_before, open_url, open_count = [], 0, None, 0
     for number, (position, last_url, count) in sorted(lasts.collect()):
-        carried.append((number, (rows_before, open_url, open_count)))
+        carried.append((number, rows_before, open_url, open_count))
         rows_before += position + 1
         open_url, open_count = last_url, count + (open_count if last_url == open_url else 0)
-    before = small_table(merged.sparkSession, carried, "range long, before struct<rows: long, url: string, n: long>")
-    earlier = before["before"]
-    continued = F.when(F.col("url_key") == earlier.url, earlier.n).otherwise(0)
-    numbers = {"position": F.col("position") + earlier.rows, "capture_no": F.col("capture_no") + continued}
-    return merged.join(F.broadcast(before), "range").withColumns(numbers).drop("range").drop(earlier)
+    before = small_table(merged.sparkSession, carried, "range int, rows_before long, open_url binary, open_count long")
+    position = (F.col("position") + F.col("rows_before")).alias("position")
+    capture_no = F.col("capture_no") + F.when(url == F.col("open_url"), F.col("open_count")).otherwise(0)
+    return merged.join(measure(before).lookup(), "range").select("capture.*", position, capture_no.alias("capture_no"))

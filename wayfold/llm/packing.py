@@ -39,7 +39,8 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, evolution: Evolution = Evolu
 
     Offsets are gapless from 0, and sequence ids are distinct but not consecutive. Every row is placed once,
     repeated or not. Other columns are carried along, except that these two are replaced. A length that is
-    null or not between 1 and ``max_tokens`` is an error, and an empty table gives an empty result.
+    null or not between 1 and ``max_tokens`` is an error, and an empty table gives an empty result. A very long
+    text is only many pieces here, which are spread over the shards.
     """
     fits = F.col("length").between(1, max_tokens)
     length = F.when(fits, F.col("length").cast("int")).otherwise(F.raise_error(F.lit("a piece fits no sequence")))

@@ -50,6 +50,7 @@ def write_warc(
     Null html is empty, a null or empty url is ``UNKNOWN_URL`` and a missing time ``UNKNOWN_DATE``. Spaces,
     control and non-ASCII characters in urls are percent-encoded. Null ids come last, and rows that tie for
     the smallest id are all responses. Other columns are ignored; an empty table gives an empty collection.
+    A very long page is one record like any other, and takes a few times its size of memory to write or read.
     """
     filesystem.require_absent(pages.sparkSession, folder)
     payload = utf8("html")
