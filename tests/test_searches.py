@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.helpers import assert_rows, edge_table, random_edges, rows_of, table, vertex_table
 from wayfold import InvalidEdgesError, TargetMissedWarning
 from wayfold.operators import alternatives, betweenness, budgets, facilities, hierarchy, hub_labels, landmarks, routes
-from wayfold.operators.hierarchy_routes import with_hierarchy_distances, with_hierarchy_routes
+from wayfold.operators.hierarchy_routes import search_hierarchy, with_hierarchy_distances, with_hierarchy_routes
 
 # A third of the lengths are 0, so there are zero cycles and ties everywhere.
 EDGES = random_edges(seed=3, n_vertices=16, n_edges=48, lengths=range(3))
@@ -147,5 +147,42 @@ def test_hierarchy_answers_every_pair(edges, requests, core_size):
 
 def test_a_stalled_hierarchy_warns_and_is_still_exact(edges, requests):
     with pytest.warns(TargetMissedWarning, match="stalled"):
-        levels = hierarchy.contraction_hierarchy(edges, core_size=2, max_pairs=1)
+        levels = hierarchy.contraction_hierarchy(edges, core_size=2, min_progress=0.5)
     assert_rows(with_hierarchy_distances(levels, requests), exact_answers())
+
+
+def dense_ring(size):
+    """Every vertex has twelve neighbours, and so more in-out pairs than contraction allows at first."""
+    steps = [step for step in range(-6, 7) if step]
+    return [(u, (u + step) % size, 3 + (7 * u + step) % 5 + abs(step)) for u in range(size) for step in steps]
+
+
+def assert_shortest_routes(levels, network, pairs):
+    graph, lengths = brute_force.adjacency(network), {(u, v): w for u, v, w in network}
+    answers = with_hierarchy_routes(levels, table(levels.sparkSession, pairs, "edge_1 bigint, edge_2 bigint"))
+    assert_rows(answers.drop("route"), [(u, v, brute_force.dijkstra(graph, u).get(v)) for u, v in pairs])
+    assert all(brute_force.is_route(route, u, v, length, lengths) for u, v, route, length in rows_of(answers))
+
+
+@pytest.mark.filterwarnings("error::wayfold.errors.TargetMissedWarning")
+def test_a_dense_network_is_contracted_to_its_core_size(spark):
+    levels = hierarchy.contraction_hierarchy(edge_table(spark, dense_ring(100)))
+    assert 0 < levels.where("level_1 = level_2").select("edge_1").distinct().count() <= 40
+    assert_shortest_routes(levels, dense_ring(100), [(u, u * 37 % 100) for u in range(100)])
+
+
+def uncontracted(spark, network):
+    return edge_table(spark, network).selectExpr("*", "bigint(NULL) AS via_vertex", "0 AS level_1", "0 AS level_2")
+
+
+def test_near_requests_label_a_small_share_of_a_large_core(spark, either_shape):
+    network, pairs = dense_ring(600), [(u, u + 1 + u % 9) for u in range(0, 580, 2)]
+    found = search_hierarchy(uncontracted(spark, network), table(spark, pairs, "edge_1 bigint, edge_2 bigint"))
+    graph = brute_force.adjacency(network)
+    assert_rows(found.best.drop("entry", "exit"), [(u, v, brute_force.dijkstra(graph, u)[v]) for u, v in pairs])
+    assert found.crossings.count() < 0.05 * 600 * len(pairs)
+
+
+def test_a_first_bound_does_not_hide_a_shorter_walk_of_many_edges(spark):
+    network = [*((u, u + 1, 1) for u in range(20)), (0, 20, 21), (0, 9, 9), (21, 22, 1)]
+    assert_shortest_routes(uncontracted(spark, network), network, [(0, 20), (0, 9), (0, 1), (3, 22), (20, 0)])

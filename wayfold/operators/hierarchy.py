@@ -6,7 +6,6 @@ is left at the end is the *core*, which forms the top level. Every pair then has
 first only climbs, then crosses the core, then only descends, so a request searches little else.
 """
 
-import itertools
 import logging
 import math
 import warnings
@@ -19,10 +18,13 @@ from wayfold.functions.lengths import add_or_fail
 from wayfold.operators.algebra import union_paths
 from wayfold.operators.arcs import arcs_as_edges, prepare_arcs, with_end_values
 from wayfold.plans.scratch import save
+from wayfold.plans.settings import rows_per_task
 from wayfold.schema import EDGE_COLUMNS
 
 _log = logging.getLogger(__name__)
 
+_PAIRS_GROWTH = 4
+
 
 def contraction_hierarchy(
     edges: DataFrame, core_size: int | None = None, max_pairs: int = 100, min_progress: float = 0.02
@@ -34,23 +36,30 @@ def contraction_hierarchy(
     no distance needs.
 
     Contraction ends when ``core_size`` vertices are left, by default four times the square root of their
-    number, so that the core's share falls as the network grows. If it stalls before, the hierarchy is still
-    exact, but searches will be wider, and a :class:`TargetMissedWarning` says so.
+    number, so that the core's share falls as the network grows. If it stalls before, busier vertices are let in.
+    If that does not help either, what is left is close to a clique, which contraction would not make easier to
+    search. The hierarchy is then still exact, and a :class:`TargetMissedWarning` tells of the larger core.
 
-    :param max_pairs: a vertex is removed, or used to witness, only if it has at most this many in-out pairs.
+    :param max_pairs: at first, a vertex is removed or used to witness only if it has at most this many in-out
+        pairs. Each stall raises the limit, up to the rows that one task should handle.
     :param min_progress: a level that would remove a smaller share of the vertices counts as a stall.
     """
     arcs = prepare_arcs(edges).df.where(F.col("tail") != F.col("head"))
     arcs = arcs.withColumn("via_vertex", F.lit(None).cast(arcs.schema["tail"].dataType))
     kept, removed = [], []
-    for level in itertools.count():
-        roles = save(_choose_vertices(arcs, max_pairs, seed=level), chosen=F.count_if("chosen"))
+    while True:
+        level = len(removed)
+        counts = {"chosen": F.count_if("chosen"), "heavy": F.count_if(~F.col("light"))}
+        roles = save(_choose_vertices(arcs, max_pairs, seed=level), **counts)
         _log.info("level %d: %d of %d vertices chosen", level, roles.stats["chosen"], roles.rows)
         core_size = 4 * math.isqrt(roles.rows) if core_size is None else core_size
         if roles.rows <= core_size:
             break
         if roles.stats["chosen"] <= min_progress * roles.rows:
-            message = f"contraction stalled at a core of {roles.rows} vertices, not {core_size}; try more max_pairs"
+            if roles.stats["heavy"] and max_pairs < rows_per_task(edges.sparkSession):
+                max_pairs = min(_PAIRS_GROWTH * max(1, max_pairs), rows_per_task(edges.sparkSession))
+                continue
+            message = f"contraction stalled at a core of {roles.rows} vertices, not {core_size}"
             warnings.warn(message, TargetMissedWarning, stacklevel=2)
             break
         marked = save(with_end_values(arcs, roles.df)).df

@@ -1,9 +1,13 @@
 """Answering requests from a stored contraction hierarchy, and from nothing else.
 
-Origins climb and destinations climb against the edges, each only as far as the core. The core is crossed
-once for every vertex at which some origin enters it, however many requests share that entry.
+Origins climb and destinations climb against the edges, each only as far as the core. The core is searched once from
+every vertex at which some origin enters it, however many requests share that entry, and only as far as could still
+improve one of them. Labels hold a length and a parent. Requests are decided on lengths alone, and only each winner's
+route is spelled out.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,55 +16,85 @@ from wayfold.operators.algebra import union_paths
 from wayfold.operators.arcs import edges_as_arcs, standing_starts
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
-from wayfold.plans.search import Search
+from wayfold.plans.search import Rule, Search
 from wayfold.schema import EDGE_COLUMNS, PAIR
 
+_FIRST_CORE_STEPS = 2
 _SPLITS_PER_SAVE = 4
 
 
+class Meetings(NamedTuple):
+    """What the searches for some requests found.
+
+    ``best`` has, for each distinct pair with a walk, its ``length``, the ``entry`` to which the origin climbs and the
+    ``exit`` from which the way down begins. ``climbs`` and ``crossings`` are the labels below and within the core.
+    """
+
+    best: DataFrame
+    climbs: DataFrame
+    crossings: DataFrame
+
+
 def with_hierarchy_distances(hierarchy: DataFrame, requests: DataFrame) -> DataFrame:
     """Add each request's exact ``length``: 0 for equal ends, null if an end is null or there is no walk."""
-    return requests.join(_best_walks(hierarchy, requests).drop("route"), PAIR, "left")
+    return requests.join(search_hierarchy(hierarchy, requests).best.select(*PAIR, "length"), PAIR, "left")
 
 
 def with_hierarchy_routes(hierarchy: DataFrame, requests: DataFrame) -> DataFrame:
     """Also add ``route``: the vertices of a shortest walk over the network's own edges, none of them twice."""
-    walks = _best_walks(hierarchy, requests)
-    heads = F.sort_array(F.collect_list(F.struct("leg", "half", "head")))["head"]
-    spelled = _original_edges(walks, hierarchy).groupBy(PAIR).agg(heads.alias("heads"))
+    found = search_hierarchy(hierarchy, requests)
+    heads = F.sort_array(F.collect_list(F.struct("place", "head")))["head"]
+    spelled = _original_edges(found, hierarchy).groupBy(PAIR).agg(heads.alias("heads"))
     route = F.aggregate(F.coalesce("heads", F.array()), F.array("edge_1"), _visit).alias("route")
-    return requests.join(save(walks.join(spelled, PAIR, "left").select(*PAIR, route, "length")).df, PAIR, "left")
+    return requests.join(save(found.best.join(spelled, PAIR, "left").select(*PAIR, route, "length")).df, PAIR, "left")
 
 
-def _visit(route: Column, vertex: Column) -> Column:
-    """Go on to a vertex. If it was visited before, the walk since then was a cycle of length 0 and is left out."""
-    earlier = F.array_position(route, vertex).cast("int")
-    return F.when(earlier > 0, F.slice(route, 1, earlier)).otherwise(F.array_append(route, vertex))
+def search_hierarchy(hierarchy: DataFrame, requests: DataFrame) -> Meetings:
+    """Climb from both ends of every request, and cross the core in batches of steps that double in size.
 
-
-def _best_walks(hierarchy: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each distinct pair with a walk, its ``length`` and a ``route`` over the hierarchy's arcs."""
+    After each batch the requests' best lengths so far limit the next. So near requests label a small part of the
+    core even if it is large. Only a request without any walk has to search all that it can reach.
+    """
     pairs = save(requests.select(PAIR).dropna().distinct()).df
     climbs = _climbs(hierarchy, pairs)
-    ascents = climbs.where("NOT backward").selectExpr("source AS edge_1", "vertex AS entry", "length AS up", "route")
-    descents = climbs.where("backward").selectExpr(
-        "source AS edge_2", "vertex AS exit", "length AS down", "reverse(route) AS way_down"
-    )
+    ascents = climbs.where("NOT backward").selectExpr("source AS edge_1", "vertex AS entry", "length AS up")
+    descents = climbs.where("backward").selectExpr("source AS edge_2", "vertex AS exit", "length AS down")
+    below_core = pairs.join(ascents, "edge_1").join(descents.withColumn("entry", F.col("exit")), ["edge_2", "entry"])
+    best = _shortest(below_core.withColumn("length", F.try_add("up", "down")))
+
     core = save(edges_as_arcs(hierarchy.where("level_1 = level_2").select(EDGE_COLUMNS)))
+    exits = save(descents.join(core.df, F.col("exit") == F.col("head"), "semi")).df
     entries = ascents.join(core.df, F.col("entry") == F.col("tail"), "semi")
-    exits = descents.join(core.df, F.col("exit") == F.col("head"), "semi")
-    crossings = _routes_from(core, entries.selectExpr("entry AS vertex"), []).selectExpr(
-        "source AS entry", "vertex AS exit", "length AS across", "route AS way_across"
-    )
-
-    below_core = pairs.join(ascents, "edge_1").join(descents.withColumnRenamed("exit", "entry"), ["edge_2", "entry"])
-    over_core = pairs.join(entries, "edge_1").join(exits, "edge_2").join(crossings, ["entry", "exit"])
-    over_core = over_core.withColumns({"up": F.try_add("up", "across"), "route": _continued("route", "way_across")})
-    length = F.try_add("up", "down")
-    walk = F.when(length.isNotNull(), F.struct(length.alias("length"), _continued("route", "way_down").alias("route")))
-    offers = union_paths(*(meetings.select(*PAIR, walk.alias("walk")) for meetings in (below_core, over_core)))
-    best = offers.groupBy(PAIR).agg(or_fail(F.min("walk"), OVERFLOW_MESSAGE).alias("walk"))
-    return save(best.select(*PAIR, "walk.*")).df
+    entering = save(pairs.join(exits, "edge_2", "semi").join(entries, "edge_1")).df
+    crossings = _starts(core, entering.selectExpr("entry AS vertex").distinct()).withColumn("fresh", F.lit(True))
+    could_improve = F.isnull("limit") | (rules.longer() < F.col("limit"))
+    steps, waiting, converged = _FIRST_CORE_STEPS, entering, False
+    while not converged:
+        search = Search(core, _with_parents(), keys=["source"], context=_limits(waiting, best.df), admit=could_improve)
+        outcome = search.run(crossings, steps)
+        crossings, converged, steps = outcome.labels, outcome.converged, 2 * steps
+        across = crossings.selectExpr("source AS entry", "vertex AS exit", "length AS across")
+        offers = waiting.join(exits, "edge_2").join(across, ["entry", "exit"])
+        offers = offers.withColumn("length", F.try_add(F.try_add("up", "across"), "down"))
+        before, best = best, _shortest(best.df, offers)
+        before.discard()
+        waiting = entering.join(crossings.where("fresh"), F.col("entry") == F.col("source"), "semi")
+    return Meetings(best.df.withColumn("length", or_fail("length", OVERFLOW_MESSAGE)), climbs, crossings)
+
+
+def _shortest(*offers: DataFrame) -> Saved:
+    """The best offer for each pair. Its length is null if all of them overflow."""
+    meeting = F.when(F.isnotnull("length"), F.struct("length", "entry", "exit")).alias("meeting")
+    merged = union_paths(*(some.select(*PAIR, meeting) for some in offers))
+    return save(merged.groupBy(PAIR).agg(F.min("meeting").alias("meeting")).select(*PAIR, "meeting.*"))
+
+
+def _limits(entering: DataFrame, best: DataFrame) -> Saved:
+    """For each entry, the length from which on a crossing helps no request. It is null while one has no walk yet."""
+    slack = F.col("length") - F.col("up")
+    limit = F.when(F.bool_and(slack.isNotNull()), F.max(slack)).alias("limit")
+    bounds = entering.join(best.select(*PAIR, "length"), PAIR, "left")
+    return save(bounds.groupBy(F.col("entry").alias("source")).agg(limit))
 
 
 def _climbs(hierarchy: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -71,35 +105,61 @@ def _climbs(hierarchy: DataFrame, pairs: DataFrame) -> DataFrame:
         F.when(backward, F.col("edge_1")).otherwise(F.col("edge_2")).alias("head"),
         F.col("length").alias("weight"),
     )
-    ends = pairs.select(F.posexplode(F.array(*PAIR)).alias("end", "vertex"))
-    return _routes_from(save(rising), ends.select((F.col("end") == 1).alias("backward"), "vertex"), ["backward"])
+    arcs, ends = save(rising), pairs.select(F.posexplode(F.array(*PAIR)).alias("end", "vertex"))
+    starts = _starts(arcs, ends.select((F.col("end") == 1).alias("backward"), "vertex"))
+    return Search(arcs, _with_parents(), keys=["source", "backward"], match=["backward"]).start(starts).labels
 
 
-def _routes_from(arcs: Saved, sources: DataFrame, match: list[str]) -> DataFrame:
-    starts = standing_starts(arcs, sources).withColumns({"hops": F.lit(0), "route": F.array("vertex")})
-    rule = rules.shortest_then({"hops": F.col("hops") + 1, "route": F.array_append("route", F.col("head"))})
-    return Search(arcs, rule, keys=["source", *match], match=match).start(starts).labels
+def _starts(arcs: Saved, sources: DataFrame) -> DataFrame:
+    return standing_starts(arcs, sources).withColumns({"hops": F.lit(0), "parent": F.col("vertex")})
 
 
-def _continued(route: str, onward: str) -> Column:
-    return F.concat(route, F.slice(onward, 2, F.size(onward)))
+def _with_parents() -> Rule:
+    """Counting hops keeps parents from pointing around a cycle of length 0."""
+    return rules.shortest_then({"hops": F.col("hops") + 1, "parent": F.col("tail")})
 
 
-def _original_edges(walks: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """The walks edge by edge, in the order of ``leg`` and ``half``. Shortcuts are halved until none is left."""
-    bridged = hierarchy.dropna(subset="via_vertex").selectExpr("edge_1 AS tail", "edge_2 AS head", "via_vertex")
-    shortcuts = save(bridged).lookup()
-    stops = walks.select(*PAIR, "route", F.posexplode("route").alias("leg", "head")).where("leg > 0")
-    legs = stops.selectExpr(*PAIR, "leg", "'' AS half", "get(route, leg - 1) AS tail", "head")
-    legs, finished = legs.join(shortcuts, ["tail", "head"], "left"), []
-    halves = """inline(if(via_vertex IS NULL, array(struct(half, tail, head)), array(
-        struct(half || '0' AS half, tail, via_vertex AS head),
-        struct(half || '1' AS half, via_vertex AS tail, head))))"""
+def _visit(route: Column, vertex: Column) -> Column:
+    """Go on to a vertex. If it was visited before, the walk since then was a cycle of length 0 and is left out."""
+    earlier = F.array_position(route, vertex).cast("int")
+    return F.when(earlier > 0, F.slice(route, 1, earlier)).otherwise(F.array_append(route, vertex))
+
+
+def _original_edges(found: Meetings, hierarchy: DataFrame) -> DataFrame:
+    """The best walks edge by edge, in the order of ``place``.
+
+    A walk is three legs at first: up, across and down. A label splits its leg at its parent, into a shorter leg and
+    one arc. A shortcut then splits its arc at the vertex that it bridges.
+    """
+    thirds = "stack(3, '0', edge_1, entry, '1', entry, exit, '2', exit, edge_2) AS (place, tail, head)"
+    labels = union_paths(found.climbs, found.crossings.withColumn("backward", F.lit(False)))
+    parents = labels.where("hops > 1").selectExpr(
+        "if(backward, vertex, source) AS tail",
+        "if(backward, source, vertex) AS head",
+        "parent AS via_vertex",
+        "NOT backward AS first_open",
+        "backward AS second_open",
+    )
+    shortcuts = hierarchy.dropna(subset="via_vertex").selectExpr(
+        "edge_1 AS tail", "edge_2 AS head", "via_vertex", "true AS first_open", "true AS second_open"
+    )
+    ends = {name: F.col(name).cast(found.best.schema["entry"].dataType) for name in PAIR}
+    legs = found.best.withColumns(ends).selectExpr(*PAIR, thirds).where("tail != head")
+    return _split_fully(_split_fully(legs, parents), shortcuts)
+
+
+def _split_fully(legs: DataFrame, splits: DataFrame) -> DataFrame:
+    """Halve each leg that ``splits`` lists, and again each half that is said to be open, until none is listed."""
+    splits = save(splits.withColumn("open", F.lit(True))).lookup()
+    legs, finished = legs.withColumn("open", F.lit(True)).join(splits, ["tail", "head", "open"], "left"), []
+    halves = """inline(if(via_vertex IS NULL, array(struct(place, tail, head, false AS open)), array(
+        struct(place || '0' AS place, tail, via_vertex AS head, first_open AS open),
+        struct(place || '1' AS place, via_vertex AS tail, head, second_open AS open))))"""
     while True:
         for _ in range(_SPLITS_PER_SAVE):
-            legs = legs.selectExpr(*PAIR, "leg", halves).join(shortcuts, ["tail", "head"], "left")
-        split = save(legs, shortcuts=F.count("via_vertex"))
-        finished.append(split.df.where("via_vertex IS NULL"))
-        if not split.stats["shortcuts"]:
+            legs = legs.selectExpr(*PAIR, halves).join(splits, ["tail", "head", "open"], "left")
+        split = save(legs, unfinished=F.count("via_vertex"))
+        finished.append(split.df.where("via_vertex IS NULL").select(*PAIR, "place", "tail", "head"))
+        if not split.stats["unfinished"]:
             return union_paths(*finished)
         legs = split.df.where("via_vertex IS NOT NULL")
