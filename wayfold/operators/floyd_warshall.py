@@ -39,21 +39,24 @@ def apsp_floyd_warshall(edges: DataFrame, by: Sequence[str] = (), blocks: int =
         arriving = save(min_edges(union_paths(within.df, entering, _product(entering, within, by)), by))
         through = _product(arriving.df, paths.where(leaves & ~arrives), by)
         before, paths = paths, save(min_edges(union_paths(paths.df.where(~arrives), arriving.df, through), by))
-        before.discard()
-        arriving.discard()
+        for table in (before, within, arriving):
+            table.discard()
     refuse_overflow(paths.df)
     return paths.df
 
 
 def _closure(paths: Saved, by: Sequence[str]) -> Saved:
-    """Square the table until no pair is added or shortened."""
+    """Square the table until no pair is added or shortened. Only the last square is kept."""
     old_length = F.min(F.when(F.col("old"), F.col("length")))
     changed = ~F.bool_or("old") | ~F.min("length").eqNullSafe(old_length)
+    squared = None
     while True:
         candidates = _product(paths.df, paths, by).withColumn("old", F.lit(False))
         both = paths.df.withColumn("old", F.lit(True)).unionByName(candidates)
         merged = both.groupBy(*by, *PAIR).agg(F.min("length").alias("length"), changed.alias("changed"))
-        squared = save(merged, changed=F.count_if("changed"))
+        before, squared = squared, save(merged, changed=F.count_if("changed"))
+        if before:
+            before.discard()
         paths = squared.select(*paths.columns)
         if not squared.stats["changed"]:
             return paths
