@@ -75,10 +75,10 @@ def near_duplicate_groups(
     linked = distinct.df.join(components.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left")
     members = store(linked.withColumn("component", F.coalesce("component", "fingerprint")), distinct.rows)
     firsts = store(members.df.groupBy("component").agg(F.min("first").alias("first")), distinct.rows)
-    # One group may hold much of the corpus, and so may one fingerprint.
-    groups = store(split_join(members.df.select("fingerprint", "component"), firsts, ["component"]), distinct.rows)
+    # One group may hold much of the corpus, and so may one fingerprint. Both joins count their keys and salt those.
+    groups = store(split_join(members.df.select("fingerprint", "component"), firsts.df, ["component"]), distinct.rows)
     verdicts = F.col("first.doc_id").alias("component_id"), (document == F.col("first")).alias("is_first")
-    result = store(split_join(rows.df, groups, ["fingerprint"]).select(*rows.columns, *verdicts), rows.rows)
+    result = store(split_join(rows.df, groups.df, ["fingerprint"]).select(*rows.columns, *verdicts), rows.rows)
     for table in (rows, distinct, members, firsts, groups):
         table.discard()
     return result.df
