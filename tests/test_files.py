@@ -151,7 +151,7 @@ def test_a_crash_during_the_final_write_does_not_block_the_restart(spark, tmp_pa
 
 def test_replacing_an_output_hides_all_old_rows_and_removes_only_its_own_files(spark, tmp_path, monkeypatch, capsys):
     output = f"{tmp_path}/out.csv"
-    foreign = [write(tmp_path / "out.csv" / name, CSV_HEADER, "9,9,9") for name in ("notes.csv", "_temporary/part-0")]
+    foreign = [write(tmp_path / "out.csv" / name, CSV_HEADER, "9,9,9") for name in ("_notes.csv", "_temporary/part-0")]
 
     def run(length):
         source = write(tmp_path / f"in{length}.csv", CSV_HEADER, f"1,2,{length}")
@@ -166,6 +166,8 @@ def test_replacing_an_output_hides_all_old_rows_and_removes_only_its_own_files(s
     assert all(filesystem.exists(spark, path) for path in [of_an_earlier_application, *foreign])
     assert cli.main(["locate", output, "--superseded"]) == 0 and len(capsys.readouterr().out.splitlines()) == 3
     assert cli.main(["generate", foreign[0], "--replace"]) == 2
+    write(tmp_path / "out.csv" / "showing.csv", CSV_HEADER, "9,9,9")
+    assert cli.main(["generate", output, "--replace"]) == 2
 
 
 def test_an_export_is_sorted_and_replaces_the_one_before(spark, tmp_path):

@@ -18,13 +18,18 @@ from wayfold.schema import INTEGER_EDGES, NAMED_EDGES
 from wayfold.sources import random_graph
 from wayfold.sources.edge_csv import read_edges_csv, write_csv, write_paths_csv
 from wayfold.sources.graph_folder import audit_edge_files, read_lines
-from wayfold.sources.outputs import current_output, superseded
+from wayfold.sources.outputs import VERSIONS, current_output, superseded
 
 _SCHEMAS = {"integers": INTEGER_EDGES, "names": NAMED_EDGES, "infer": None}
 _OPTIONS = {
     "strategy": {"choices": STRATEGIES},
     "--plain": {"action": "store_true", "help": "write plain files, not folders of parts"},
-    "--replace": {"action": "store_true", "help": "publish a new version of the output, whether or not it exists"},
+    "--replace": {
+        "action": "store_const",
+        "const": VERSIONS,
+        "default": False,
+        "help": "keep the output as a folder of versions, and publish a new one",
+    },
     "--types": {"choices": _SCHEMAS, "default": "integers", "help": "what the vertices and lengths are"},
     "--windows-text": {"action": "store_true", "help": "accept CRLF line ends and byte-order marks"},
 }
@@ -92,7 +97,7 @@ def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a random layered multigraph."""
     spec = {name: getattr(args, name) for name in random_graph.DEFAULTS}
-    with solve.csv_destination(spark, args.output, args.replace) as target:
+    with solve.csv_destination(spark, args.output, args.replace, args.plain) as target:
         write_paths_csv(random_graph.random_graph(spark, args.seed, **spec), target, args.plain)
 
 

@@ -1,7 +1,7 @@
 """Jobs from files to files, and the upkeep of stored tables.
 
-A job never overwrites or removes a path it was given: an output that already exists is refused before
-any work starts. With ``replace`` the job publishes a new version of the output instead; see
+An output that already exists is refused before any work starts. With ``replace`` a job overwrites what its own
+application wrote there, or publishes a new version; it never removes a path that it was given. See
 :mod:`wayfold.sources.outputs`. Input that cannot be used is written beside the output, to ``<output>.rejected``.
 """
 

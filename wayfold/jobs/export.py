@@ -6,7 +6,7 @@ from wayfold.operators.algebra import sort_paths
 from wayfold.plans.numbering import with_file_row_numbers
 from wayfold.schema import INTEGER_EDGES
 from wayfold.sources.edge_csv import read_edges_csv, write_paths_csv
-from wayfold.sources.outputs import current_output, destination
+from wayfold.sources.outputs import VERSIONS, current_output, destination
 
 
 def export_sorted_paths(paths: DataFrame, folder: str, single_file: bool = False) -> str:
@@ -15,9 +15,9 @@ def export_sorted_paths(paths: DataFrame, folder: str, single_file: bool = False
     The part files, read in name order, are sorted by pair. The new export replaces the one before only
     once it is complete, so a reader never meets a mixture of the two.
     """
-    with destination(paths.sparkSession, folder, replace=True) as target:
+    with destination(paths.sparkSession, folder, VERSIONS) as target:
         write_paths_csv(sort_paths(paths), target, single_file)
-    return target
+    return current_output(paths.sparkSession, folder)
 
 
 def current_export(spark: SparkSession, folder: str) -> str:

@@ -20,15 +20,15 @@ from wayfold.sources.graph_folder import (
     read_graph_folder,
     write_graph_folder,
 )
-from wayfold.sources.outputs import destination
+from wayfold.sources.outputs import Replace, destination
 from wayfold.sources.parquet import write_table
 from wayfold.sources.random_graph import invalid_specs, random_graphs, valid_specs
 
 
 @contextmanager
-def _new_output(spark: SparkSession, path: str, replace: bool) -> Iterator[str]:
+def _new_output(spark: SparkSession, path: str, replace: Replace) -> Iterator[str]:
     with destination(spark, path, replace) as target:
-        filesystem.require_absent(spark, target, rejected_path(target))
+        filesystem.require_absent(spark, rejected_path(target))
         yield target
 
 
@@ -48,7 +48,7 @@ def solve_graph_folder(
     input_folder: str,
     output_folder: str,
     plain_files: bool = False,
-    replace: bool = False,
+    replace: Replace = False,
     windows_text: bool = False,
 ) -> DataFrame:
     """Write the distances of every acceptable edge CSV under its own name, and return them all."""
@@ -66,7 +66,7 @@ def prepare_edge_lists(
     input_path: str,
     output_folder: str | None = None,
     plain_files: bool = False,
-    replace: bool = False,
+    replace: Replace = False,
     windows_text: bool = False,
 ) -> DataFrame:
     """Turn raw edge lists into edge CSVs of unit length, by default under ``<input>.prepared``.
@@ -115,7 +115,7 @@ def solve_edge_lists(spark: SparkSession, input_path: str, output_folder: str, s
 
 
 def generate_graphs(
-    specs: DataFrame, seed: int, output_folder: str, plain_files: bool = False, replace: bool = False
+    specs: DataFrame, seed: int, output_folder: str, plain_files: bool = False, replace: Replace = False
 ) -> DataFrame:
     """Write ``graph_<spec_id>.csv`` with all layers for every valid specification, and return the edges."""
     edges, name = random_graphs(specs, seed), _generated_name()
@@ -131,7 +131,7 @@ def generate_suite(
     input_folder: str,
     expected_folder: str,
     plain_files: bool = False,
-    replace: bool = False,
+    replace: Replace = False,
 ) -> DataFrame:
     """Write random graphs and their Floyd-Warshall distances, for an acceptance run to use.
 

@@ -10,9 +10,10 @@ from wayfold.jobs.validate import validate_table
 from wayfold.operators import shortest
 from wayfold.operators.algebra import union_paths
 from wayfold.operators.compare import path_summary
-from wayfold.operators.edges import min_edges
+from wayfold.operators.edges import min_edges, without_vertices
 from wayfold.queries import sql
 from wayfold.queries.tables import Tables
+from wayfold.schema import INTEGER_EDGES
 from wayfold.sources import edge_csv, graph_folder
 
 SEED = 7
@@ -196,7 +197,32 @@ def rerun_to_same_output(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = []
     for run_no, name in enumerate(["graph_edges", "chain_edges"], start=1):
         solve.solve_csv(spark, "doubling", tables.as_csv(name), paths, replace=True)
-        summaries.append(summary("solve", run_no, edge_csv.read_edges_csv(spark, paths)))
+        summaries.append(summary("solve", run_no, spark.read.csv(paths, INTEGER_EDGES, header=True)))
         folders.prepare_edge_lists(spark, lists, prepared, replace=True)
-        summaries.append(summary("prepare", run_no, graph_folder.read_graph_folder(spark, prepared)))
+        summaries.append(summary("prepare", run_no, spark.read.csv(prepared, INTEGER_EDGES, header=True)))
     return union_paths(*summaries)
+
+
+OVERWRITTEN_PATHS_SQL = sql.statement(
+    sql.EDGES,
+    f"closed AS (SELECT vertex FROM {sql.vertex_set('closed')} WHERE vertex IS NOT NULL)",
+    "still_open AS (SELECT * FROM e WHERE edge_1 NOT IN (FROM closed) AND edge_2 NOT IN (FROM closed))",
+    sql.closure("later", "still_open"),
+    "SELECT unnest(['file', 'folder']) AS layout, edge_1, edge_2, length FROM later",
+)
+
+
+def overwrite_plain_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solve the graph, then solve it without its closed vertices onto the same CSV, and read that as any tool would.
+
+    This is done for both ``layout`` values: one plain file, and a folder of parts.
+    """
+    tables = Tables(spark, data_dir)
+    still_open = without_vertices(tables.edges(), tables.vertex_set("closed"))
+    found = []
+    for layout in ("file", "folder"):
+        path, single_file = tables.new_output("paths.csv"), layout == "file"
+        solve.solve_edges(tables.edges(), "linear", path, single_file)
+        solve.solve_edges(still_open, "linear", path, single_file, replace=True)
+        found.append(spark.read.csv(path, INTEGER_EDGES, header=True).select(F.lit(layout).alias("layout"), "*"))
+    return union_paths(*found)

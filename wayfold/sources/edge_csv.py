@@ -10,7 +10,7 @@ from wayfold.plans.settings import SPLIT_HOT_KEYS, job_settings
 from wayfold.schema import CSV_HEADER, EDGE_COLUMNS, INTEGER_EDGES, PAIR
 from wayfold.sources import filesystem
 from wayfold.sources.graph_folder import read_edge_lists
-from wayfold.sources.outputs import current_output, staged
+from wayfold.sources.outputs import Replace, current_output, destination, staged
 
 # RFC 4180 quoting with nothing trimmed, so that vertex names are read back exactly as written.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -55,13 +55,14 @@ def write_csv(df: DataFrame, path: str) -> None:
         df.write.options(**_DIALECT).csv(path)
 
 
-def write_paths_csv(paths: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write an edge or distance table to ``path``, which must not exist yet and appears only when complete.
+def write_paths_csv(paths: DataFrame, path: str, single_file: bool = False, replace: Replace = False) -> None:
+    """Write an edge or distance table to ``path``, where it appears only when complete.
 
+    The path must be unused, unless ``replace`` allows otherwise; see :mod:`wayfold.sources.outputs`.
     ``single_file`` makes one plain file, sorted by pair. One task writes it, so it is meant for small tables.
     """
     spark, paths = paths.sparkSession, paths.select(EDGE_COLUMNS)
-    with staged(spark, path) as draft:
+    with destination(spark, path, replace, single_file) as target, staged(spark, target) as draft:
         if single_file:
             write_csv(paths.repartition(1).sortWithinPartitions(PAIR), f"{draft}.parts")
             (part,) = filesystem.find(spark, f"{draft}.parts", "part-*")

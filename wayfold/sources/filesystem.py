@@ -1,6 +1,7 @@
 """Folder operations through the session's Hadoop file system, so they work wherever Spark can write.
 
-The only paths that can be removed are those that :func:`new_path` handed out in this process.
+Nothing can be removed or overwritten but what this process has made: the paths that :func:`new_path` handed out,
+and the contents of outputs that it has written. An output's own path, which a caller chose, is never removed.
 """
 
 import re
@@ -9,6 +10,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _own_paths: set[str] = set()
+_own_outputs: dict[str, tuple[int, ...]] = {}
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -112,5 +114,59 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
+def record_as_written(spark: SparkSession, *paths: str) -> None:
+    """Remember the state of those of ``paths`` that exist. They must have been absent before this process wrote."""
+    for path in paths:
+        if state := _state(spark, path):
+            _own_outputs[_resolve(spark, path)[1].toString()] = state
+
+
+def require_replaceable(spark: SparkSession, path: str, by_file: bool) -> None:
+    """Fail unless ``path`` is absent, or is as this process left it and of the kind that is to replace it."""
+    if not (state := _state(spark, path)):
+        return
+    if state != _own_outputs.get(_resolve(spark, path)[1].toString()):
+        raise FileExistsError(f"{path} holds what this application did not write; remove it or choose another output")
+    if is_file(spark, path) != by_file:
+        raise FileExistsError(f"{path} cannot change between a single file and a folder")
+
+
+def replace_own(spark: SparkSession, draft: str, path: str) -> None:
+    """Give ``path`` the contents of the finished ``draft``, or none if there is no draft.
+
+    This is not atomic, but old and new rows never show together: a folder is emptied before it is filled.
+    """
+    by_file = is_file(spark, draft)
+    require_replaceable(spark, path, by_file)
+    system, target = _resolve(spark, path)
+    if not system.exists(target):
+        if exists(spark, draft):
+            move(spark, draft, path)
+            record_as_written(spark, path)
+        return
+    try:
+        if by_file:
+            copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+            copy(system, _resolve(spark, draft)[1], system, target, False, True, system.getConf())
+        else:
+            # In name order Spark's success marker precedes the data. So it is the first to go and the last to come.
+            for entry in find(spark, path, "*"):
+                if not system.delete(_resolve(spark, entry)[1], True):
+                    raise OSError(f"could not remove {entry}")
+            for entry in reversed(find(spark, draft, "*")):
+                move(spark, entry, f"{path}/{entry.rpartition('/')[2]}")
+    finally:
+        record_as_written(spark, path)
+
+
+def _state(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """A few numbers that change when anything at or under ``path`` is added, removed or resized, if it exists."""
+    system, target = _resolve(spark, path)
+    if not system.exists(target):
+        return ()
+    summary, modified = system.getContentSummary(target), system.getFileStatus(target).getModificationTime()
+    return summary.getFileCount(), summary.getDirectoryCount(), summary.getLength(), modified
+
+
 def parent_of(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].getParent().toString()

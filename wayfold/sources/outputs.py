@@ -1,13 +1,22 @@
 """Outputs that appear whole, and outputs that a later run can replace.
 
-A replaceable output is a folder of versions, of which the library's readers see only the last complete one.
-A run removes the older versions that it wrote itself. Those of other runs, finished or not, stay where they
-are without effect; :func:`superseded` lists them for whoever owns the folder.
+A job's ``replace`` is one of three things.
+
+* ``False``: the output must not exist.
+* ``True``: the output is plain CSV, and any reader finds only the new rows there. The library destroys nothing that
+  it did not write itself, so an existing output must come from this application and be as it was left. Any other is
+  refused before the work starts. The old rows stay until the new ones are completely written.
+* ``VERSIONS``: a new output is a folder of versions, which later applications can replace too. The library's readers
+  see only the last complete version. A run removes the older versions that it wrote itself. Those of other runs,
+  finished or not, stay where they are without effect; :func:`superseded` lists them for whoever owns the folder.
+
+An output that exists stays of its kind, plain or versioned, whichever way it is replaced.
 """
 
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Literal
 
 from pyspark.sql import SparkSession
 
@@ -16,30 +25,63 @@ from wayfold.sources.versions import VersionedFolder
 
 _log = logging.getLogger(__name__)
 
+VERSIONS = "versions"
+Replace = bool | Literal["versions"]
+
 _LABEL = "output"
 _CONTENT = "result.csv"
+# The endings of an output's own name and of the reports that jobs write beside it.
+_ENDINGS = ("", ".rejected", ".unbounded", ".clashes")
 
 
 @contextmanager
 def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a fresh path to write to, and give it the unused name ``path`` once the block has succeeded."""
     filesystem.require_absent(spark, path)
-    folder = filesystem.new_path(spark, filesystem.parent_of(spark, path), "_writing")
-    try:
-        yield f"{folder}/{_CONTENT}"
-        filesystem.move(spark, f"{folder}/{_CONTENT}", path)
-    finally:
-        filesystem.remove_own(spark, folder)
+    with _draft(spark, path) as draft:
+        yield draft
+        filesystem.move(spark, draft, path)
 
 
 @contextmanager
-def destination(spark: SparkSession, path: str, replace: bool) -> Iterator[str]:
-    """Yield where to write: ``path`` itself, or with ``replace`` a new version that is published at the end."""
+def destination(spark: SparkSession, path: str, replace: Replace, single_file: bool = False) -> Iterator[str]:
+    """Yield an unused path to write to. Once the block has succeeded, what was written is the output at ``path``."""
+    path = path.rstrip("/")
     if not replace:
+        absent = [path + ending for ending in _ENDINGS if not filesystem.exists(spark, path + ending)]
+        filesystem.require_absent(spark, path)
         yield path
-        return
-    if filesystem.is_file(spark, path):
-        raise FileExistsError(f"{path} already exists as a plain file, which cannot take versions")
+        filesystem.record_as_written(spark, *absent)
+    elif _takes_versions(spark, path, replace):
+        with _next_version(spark, path) as target:
+            yield target
+    else:
+        with _in_place(spark, path, single_file) as target:
+            yield target
+
+
+def current_output(spark: SparkSession, path: str) -> str:
+    """Where the rows of ``path`` are: its last complete version if it is a folder of versions, else itself."""
+    latest = VersionedFolder(spark, path).latest()
+    return f"{latest.path}/{_CONTENT}" if latest and latest.label == _LABEL else path
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """Everything in a folder of versions but the current one."""
+    current = current_output(spark, path)
+    entries = filesystem.find(spark, path, "*") if current != path else []
+    return [entry for entry in entries if f"{entry}/{_CONTENT}" != current]
+
+
+def _takes_versions(spark: SparkSession, path: str, replace: Replace) -> bool:
+    """A version must never go where an ordinary reader would still find other rows."""
+    if replace != VERSIONS and current_output(spark, path) == path:
+        return False
+    return not filesystem.is_file(spark, path) and not filesystem.find(spark, path, "{part-*,file_name=*,[^._]*.csv}")
+
+
+@contextmanager
+def _next_version(spark: SparkSession, path: str) -> Iterator[str]:
     versions = VersionedFolder(spark, path)
     earlier = [version for version in versions.versions() if version.label == _LABEL]
     version = versions.reserve(_LABEL)
@@ -50,14 +92,20 @@ def destination(spark: SparkSession, path: str, replace: bool) -> Iterator[str]:
         _log.warning("%s also holds %d entries from elsewhere that are no part of its current output", path, len(stale))
 
 
-def current_output(spark: SparkSession, path: str) -> str:
-    """Where the rows of ``path`` are: its last complete version if it is a replaceable output, else itself."""
-    latest = VersionedFolder(spark, path).latest()
-    return f"{latest.path}/{_CONTENT}" if latest and latest.label == _LABEL else path
+@contextmanager
+def _in_place(spark: SparkSession, path: str, single_file: bool) -> Iterator[str]:
+    for ending in _ENDINGS:
+        filesystem.require_replaceable(spark, path + ending, by_file=single_file and not ending)
+    with _draft(spark, path) as draft:
+        yield draft
+        for ending in _ENDINGS:
+            filesystem.replace_own(spark, draft + ending, path + ending)
 
 
-def superseded(spark: SparkSession, path: str) -> list[str]:
-    """Everything in a replaceable output but its current version."""
-    current = current_output(spark, path)
-    entries = filesystem.find(spark, path, "*") if current != path else []
-    return [entry for entry in entries if f"{entry}/{_CONTENT}" != current]
+@contextmanager
+def _draft(spark: SparkSession, path: str) -> Iterator[str]:
+    folder = filesystem.new_path(spark, filesystem.parent_of(spark, path), "_writing")
+    try:
+        yield f"{folder}/{_CONTENT}"
+    finally:
+        filesystem.remove_own(spark, folder)
