@@ -94,8 +94,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Null and repeated document ids are carried through.
     An item without an id causes hits but is not listed. Other columns are ignored. No documents give no
-    rows, and an empty benchmark gives no hits. A very long text is read whole, in about ten times its size of
-    memory, and in a hundred times the size of its contaminated part.
+    rows, and an empty benchmark gives no hits. A very long text is read whole, in about fifteen times its size of
+    memory, and all its hits are gathered in one task.
     """
     index = index_benchmark(benchmark, window_words)
     marked = store(index.marked(docs))

@@ -80,7 +80,7 @@ class LanguageModel(NamedTuple):
         """A struct of the likeliest ``lang`` and its probability ``score``, from the whole text and nothing else.
 
         It is ``und`` with score 0 if the text is null or has no letter, or if no language was learned.
-        Of equally likely languages the first in alphabetical order wins. A very long text takes about five times
+        Of equally likely languages the first in alphabetical order wins. A very long text takes about ten times
         its size of memory, and a little more for each language.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))

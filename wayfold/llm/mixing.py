@@ -44,7 +44,7 @@ def plan_mix(
     weights add up, and a source without a positive, finite weight gives nothing. If the others cannot fill the
     mix, it is smaller. Null ids are carried through, and repeated rows count as often as they occur. The result
     depends on ``seed`` but not on partitioning. Other columns are ignored, and an empty table gives no rows. A
-    very long text is counted whole, in about ten times its size of memory.
+    very long text is counted whole, by one task that holds its words at once.
     """
     if not share >= 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be positive")

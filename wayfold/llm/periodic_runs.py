@@ -39,7 +39,7 @@ def periodic_runs(text: Column | str = "text", min_repeats: int = 4, min_words:
     words that lie in no run beyond its first period.
 
     Null and empty texts have no words and no runs, and collapse to the empty string. A text of any length is
-    searched whole; its task needs about 250 bytes for each of its words.
+    searched whole; its task needs about 200 bytes for each of its words.
     """
     if min_repeats < 2:
         raise ValueError("min_repeats must be at least 2")

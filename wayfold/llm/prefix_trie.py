@@ -59,7 +59,7 @@ def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, tokens: Col
     A null role or text is empty. Turns are ordered by ``turn``, nulls first and ties by digest, and repeated rows
     are turns of their own. Rows without a ``conv_id`` belong to no conversation. Other columns are ignored. Without
     any conversation there is no node, not even a root. Texts of any length are hashed whole where they are read,
-    and a conversation then takes some 300 bytes a turn in one task.
+    and one task then holds a conversation's digests, two for each turn.
     """
     paths = _paths(turns, conv_ids, F.length("text") if tokens is None else tokens)
     sketch = count_min(paths.df, "hashes", paths.stats["n_prefixes"])

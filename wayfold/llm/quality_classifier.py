@@ -65,7 +65,8 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     """Store ``doc_id``, the document's key and the ``features`` of its whole text, for fitting and for scoring.
 
     There is one row per input row, whether its id is null or repeated. A null text is empty. Other columns
-    are ignored, and an empty table gives an empty result.
+    are ignored, and an empty table gives an empty result. A very long text takes about fifteen times its size of
+    memory. Its length is a feature like the others, so it counts against it only as far as the labels teach.
     """
     features = text_udf(lambda texts: quality_features(texts).tolist(), "array<float>")
     return store(docs.select("doc_id", *key_columns(), features.alias("features"))).df

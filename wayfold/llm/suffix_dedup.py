@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, task_suffixes: int = 2
     A null text is empty, and texts shorter than ``min_bytes`` stay whole. Null ids come last. Repeated rows
     are one document and get the same result; different texts with one id are ordered by their hash. Other
     columns are ignored, and an empty table gives an empty result. A very long text is hashed in blocks and sorted
-    across tasks; one task needs about ten times the size of its repeated part.
+    across tasks. One task holds the text itself, and the overlapping segments of its repeated part.
     """
     if min_bytes < 1 or task_suffixes < 3:
         raise ValueError("min_bytes must be positive and task_suffixes at least 3")

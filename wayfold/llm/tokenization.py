@@ -32,7 +32,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096, e
     unsigned 32-bit numbers).
 
     A null or empty text is the single id ``end_id``. Every row is encoded, whether its id is null or
-    repeated. Other columns are ignored, and an empty table gives no pieces.
+    repeated. Other columns are ignored, and an empty table gives no pieces. A very long text is encoded whole by one
+    task, which holds its words and their ids at once.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
