@@ -3,6 +3,8 @@
 import random
 from itertools import pairwise
 
+from collections import defaultdict
+
 import pytest
 
 from tests import brute_force
@@ -74,6 +76,27 @@ def test_spanners_of_large_and_of_tied_graphs_are_nearly_as_thin_as_greedy_ones(
         assert len(kept) <= 1.5 * len(list(brute_force.greedy_spanner(edges, 3)))
 
 
+def greedy_of_one_length(pairs, kept=()):
+    """The pairs that the greedy spanner of stretch 3 adds to ``kept`` if all edges are equally long."""
+    after, before, added = defaultdict(set), defaultdict(set), []
+    for number, (u, v) in enumerate([*kept, *pairs]):
+        if number < len(kept) or all(after[step].isdisjoint(before[v] | {v}) for step in after[u] | {u}):
+            after[u].add(v)
+            before[v].add(u)
+            added.append((u, v))
+    return added[len(kept) :]
+
+
+def test_spanners_of_large_dense_graphs_with_one_length_stay_thin(spark):
+    graphs = {size: random_edges(size, size, n_edges, lengths=[7]) for size, n_edges in [(200, 30_000), (900, 90_000)]}
+    rows = [(size, *edge) for size, edges in graphs.items() for edge in edges]
+    thinned = rows_of(spanner.graph_spanner(edge_table(spark, rows, f"graph int, {INTEGER_EDGES}"), by=["graph"]))
+    for size, edges in graphs.items():
+        pairs, kept = sorted({(u, v) for u, v, _ in edges if u != v}), [row[1:3] for row in thinned if row[0] == size]
+        assert set(kept) <= set(pairs) and not greedy_of_one_length(pairs, kept)
+        assert len(kept) <= 1.5 * len(greedy_of_one_length(pairs))
+
+
 @pytest.mark.parametrize(
     "operator",
     [
