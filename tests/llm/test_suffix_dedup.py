@@ -7,8 +7,9 @@ import pytest
 from tests.helpers import assert_rows, duck, rows_of, table
 from tests.llm.corpus import documents, odd_documents, prose
 from wayfold.llm import queries
-from wayfold.llm.block_arrays import HALO, Layout
+from wayfold.llm.block_arrays import BLOCKS, HALO, Layout
 from wayfold.llm.difference_cover import sort_suffixes
+from wayfold.llm.documents import store
 from wayfold.llm.suffix_dedup import remove_repeats
 
 
@@ -39,16 +40,20 @@ def test_suffixes_are_sorted_by_a_recursion_that_spans_tasks(spark, length, dept
         symbols += [*symbols[start : start + rng.randrange(150)], rng.choice([1, 7, 2**40])]
     symbols, layout = symbols[:length], Layout(length, 2**40, block_size)
     padded = np.array(symbols + [0] * HALO, layout.value_type)
-    blocks = [padded[low : low + block_size + HALO].tobytes() for low in range(0, length, block_size)]
+    marks = [start < length / 2 or rng.random() < 0.1 for start in range(length)]
+    blocks = [
+        (block, padded[low:][: block_size + HALO].tobytes(), np.packbits(marks[low:][:block_size]).tobytes())
+        for block, low in enumerate(range(0, length, block_size))
+    ]
 
     def listed(number, records):
         yield [[number], [records["position"].tolist()]]
 
-    blocks = table(spark, enumerate(blocks), "block long, values binary")
+    blocks = store(table(spark, blocks, BLOCKS))
     ranges = sorted(rows_of(sort_suffixes(blocks, layout, depth, listed, "range long, starts array<long>").df))
     starts = [start for _, some in ranges for start in some]
     prefixes = [symbols[start : start + depth] for start in starts]
-    assert sorted(starts) == list(range(length)) and prefixes == sorted(prefixes)
+    assert sorted(starts) == np.flatnonzero(marks).tolist() and prefixes == sorted(prefixes)
     assert max(len(some) for _, some in ranges) <= 4 * block_size
 
 

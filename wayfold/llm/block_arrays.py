@@ -1,7 +1,8 @@
 """Arrays of numbers that span many tasks, and moving their elements between tasks.
 
-An array is a table with one row per ``block``. Elements travel as *records* of a NumPy type, and those that one
-task sends to one target are packed into a single row, so Spark shuffles bytes rather than billions of tiny rows.
+An array is a table with one row per ``block``, which has its ``values`` and one bit for each in ``marks``. Elements
+travel as *records* of a NumPy type. Those that one task sends to one target are packed into a single row, so Spark
+shuffles bytes rather than billions of tiny rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,6 +18,7 @@ from wayfold.plans.settings import tasks_for
 
 # Each block also holds so many values of the next one, or zeros at the end of the array.
 HALO = 3
+BLOCKS = "block long, values binary, marks binary"
 PARCELS = "target long, records binary"
 
 
@@ -33,20 +35,23 @@ class Layout(NamedTuple):
 
     @property
     def entry_type(self) -> np.dtype:
-        return np.dtype([("offset", np.uint32), ("value", self.value_type)])
+        return np.dtype([("slot", np.uint32), ("value", self.value_type)])
 
-    def offsets(self, block: int) -> np.ndarray:
-        """The offsets in a block that lie within the array."""
-        return np.arange(min(self.block_size, self.length - block * self.block_size))
+    def size_of(self, block: int) -> int:
+        return min(self.block_size, self.length - block * self.block_size)
 
-    def entries(self, positions: np.ndarray, values: np.ndarray) -> list:
-        """Parcels that put ``values`` at ``positions``, each addressed to its block."""
-        block, offset = np.divmod(positions, self.block_size)
-        copied = np.flatnonzero((offset < HALO) & (block > 0))
-        columns = np.append(offset, offset[copied] + self.block_size), np.append(values, values[copied])
+    def entries(self, positions: np.ndarray, values: np.ndarray, marked: np.ndarray | bool = False) -> list:
+        """Parcels that put ``values`` at ``positions``, each addressed to its block. A mark is a slot's lowest bit."""
+        block, slot = np.divmod(2 * positions + marked, 2 * self.block_size)
+        copied = np.flatnonzero((slot < 2 * HALO) & (block > 0))
+        columns = np.append(slot, slot[copied] + 2 * self.block_size), np.append(values, values[copied])
         return parcels(np.append(block, block[copied] - 1), as_records(self.entry_type, columns))
 
 
+def marked_offsets(row: dict) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(row["marks"], np.uint8)).view(bool))
+
+
 def narrowest_type(largest: int) -> np.dtype:
     return np.min_scalar_type(largest) if largest < 2**32 else np.dtype(np.int64)
 
@@ -88,5 +93,10 @@ def map_targets(
     def per_target(received: pa.Table) -> pa.Table:
         return pa.Table.from_batches(map(as_batch, compute(received["target"][0].as_py(), received)))
 
+    return by_key(rows, layout, "target").groupBy("target").applyInArrow(per_target, schema)
+
+
+def by_key(rows: DataFrame, layout: Layout, key: str) -> DataFrame:
+    """The rows dealt to as many tasks as suit an array of this layout."""
     tasks = min(layout.length // layout.block_size + 1, tasks_for(rows.sparkSession, layout.length))
-    return rows.repartition(tasks, "target").groupBy("target").applyInArrow(per_target, schema)
+    return rows.repartition(tasks, key)

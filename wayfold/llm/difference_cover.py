@@ -7,9 +7,11 @@
 
 Each step is a shuffle, and no task holds more than one block or one range. Suffixes are ordered only to a given
 ``depth``, which each level of the recursion divides by three, so there are few levels however long the text.
+Only *marked* suffixes are sorted, and each level marks for the next those sampled ones whose ranks it will read.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +21,15 @@ from pyspark.sql import DataFrame
 
 from wayfold.llm.arrays import mix, opens_run
 from wayfold.llm.block_arrays import (
+    BLOCKS,
     HALO,
     PARCELS,
     Layout,
     as_records,
+    by_key,
     map_blocks,
     map_targets,
+    marked_offsets,
     narrowest_type,
     parcels,
     unpacked,
@@ -39,33 +44,38 @@ _NUMBERED = f"{PARCELS}, range long, summary struct<count: long, first: binary,
 Consumer = Callable[[int, np.ndarray], Iterable[list]]
 
 
-class Selection(NamedTuple):
-    """Which suffixes to sort. ``of_block`` takes a block's row and gives their offsets, then the ``carried`` fields."""
+class Cargo(NamedTuple):
+    """Further ``fields`` of each record. ``load`` takes a block's row and some offsets, and gives their columns."""
 
-    of_block: Callable[[dict], list[np.ndarray]]
-    carried: tuple[tuple[str, type], ...] = ()
+    fields: tuple[tuple[str, type], ...] = ()
+    load: Callable[[dict, np.ndarray], list[np.ndarray]] = lambda row, offsets: []
 
 
 def sort_suffixes(
-    symbols: DataFrame, layout: Layout, depth: int, consume: Consumer, schema: str, chosen: Selection | None = None
+    symbols: Saved, layout: Layout, depth: int, consume: Consumer, schema: str, cargo: Cargo = Cargo()
 ) -> Saved:
-    """Sort the suffixes of an array of positive ``symbols`` (``block``, ``values``) by their first ``depth`` symbols.
+    """Sort the marked suffixes of an array of positive ``symbols`` by their first ``depth`` symbols, and discard it.
 
     ``consume`` gets the number of each range of the suffix array and its records in order, each with its ``position``.
     It yields lists of the columns in ``schema``, which are stored. Suffixes that are equal to that depth come in any
     order. The block size must be divisible by three.
     """
-    chosen = chosen or Selection(lambda row: [layout.offsets(row["block"])])
     if depth <= HALO + 1:
-        return _sort_by_symbols(symbols, layout, depth, chosen, consume, schema)
+        ranges = _sort_by_symbols(symbols.df, layout, depth, marked_offsets, cargo, consume, schema)
+        return _store_instead(ranges, symbols)
     rank_layout, ranked = _with_sample_ranks(symbols, layout, depth)
-    merged = store(_merge(ranked.df, layout, rank_layout, chosen, consume, schema))
-    ranked.discard()
-    return merged
+    return _store_instead(_merge(ranked.df, layout, rank_layout, cargo, consume, schema), ranked)
 
 
-def _with_sample_ranks(symbols: DataFrame, layout: Layout, depth: int) -> tuple[Layout, Saved]:
-    """Add ``ranks``, from 1 at the sampled positions and 0 elsewhere."""
+def _store_instead(result: DataFrame, *inputs: Saved) -> Saved:
+    stored = store(result)
+    for table in inputs:
+        table.discard()
+    return stored
+
+
+def _with_sample_ranks(symbols: Saved, layout: Layout, depth: int) -> tuple[Layout, Saved]:
+    """Add ``ranks``: from 1 at the sampled positions up to two after a marked one, and 0 elsewhere."""
     n_first = (layout.length + 2) // 3
     rank_layout = layout._replace(largest=n_first + layout.length // 3)
 
@@ -74,123 +84,143 @@ def _with_sample_ranks(symbols: DataFrame, layout: Layout, depth: int) -> tuple[
         positions = np.where(place < n_first, 3 * place + 1, 3 * (place - n_first) + 2)
         return _numbered(number, rank_layout.entries(positions, np.arange(1, len(place) + 1)), len(place))
 
-    name_layout, names = _name_triples(symbols, layout, n_first, rank_layout.largest)
-    entries = sort_suffixes(names.df, name_layout, -(-depth // 3), rank, _NUMBERED)
-    names.discard()
-    ranks = _assemble(entries.df, rank_layout, _prefix_sums(entries)).withColumnRenamed("values", "ranks")
-    ranked = store(symbols.join(ranks.hint("shuffle_hash"), "block"), layout.length)
-    entries.discard()
-    return rank_layout, ranked
+    name_layout, names = _name_triples(symbols.df, layout, n_first, rank_layout.largest)
+    entries = sort_suffixes(names, name_layout, -(-depth // 3), rank, _NUMBERED)
+    ranks = _store_instead(_assemble(entries.df, rank_layout, _prefix_sums(entries)), entries)
+    beside = by_key(ranks.df.selectExpr("block", "values AS ranks"), layout, "block").hint("shuffle_hash")
+    return rank_layout, _store_instead(by_key(symbols.df, layout, "block").join(beside, "block"), symbols, ranks)
 
 
 def _name_triples(symbols: DataFrame, layout: Layout, n_first: int, n_sampled: int) -> tuple[Layout, Saved]:
     """The names of the triples at the ``n_first`` positions that are 1 modulo 3, and then of those that are 2."""
     base = layout.largest + 1
     name_layout = Layout(n_sampled, base**3 if base**3 < 2**32 else n_sampled, layout.block_size)
+    # The position after the end is sampled too if it is 1 modulo 3, so that the first half ends in a unique triple.
+    padded = layout._replace(length=layout.length + (layout.length % 3 == 1))
+
+    def sampled(row: dict) -> np.ndarray:
+        return np.delete(np.arange(padded.size_of(row["block"])), np.s_[::3])
 
-    def sampled(row: dict) -> list[np.ndarray]:
-        # The position after the end is sampled too if it is 1 modulo 3, so that the first half ends in a unique triple.
-        offsets = layout._replace(length=layout.length + (layout.length % 3 == 1)).offsets(row["block"])
-        return [np.delete(offsets, np.s_[::3])]
+    def needed(row: dict, at: np.ndarray) -> list[np.ndarray]:
+        # The block before is out of sight, so its last two positions count as marked.
+        marks = np.unpackbits(np.frombuffer(b"\xff" + row["marks"] + b"\0", np.uint8)).view(bool)
+        return [(marks[8:] | marks[7:-1] | marks[6:-2])[at]]
 
-    def named(positions: np.ndarray, names: np.ndarray) -> list:
+    def named(positions: np.ndarray, names: np.ndarray, marked: np.ndarray) -> list:
         third, residue = np.divmod(positions.astype(np.int64), 3)
-        return name_layout.entries(third + n_first * (residue - 1), names)
+        return name_layout.entries(third + n_first * (residue - 1), names, marked)
 
     def pack(row: dict) -> list:
-        (at,), values = sampled(row), np.frombuffer(row["values"], layout.value_type).astype(np.int64)
-        triples = (values[at] * base + values[at + 1]) * base + values[at + 2]
-        return named(row["block"] * layout.block_size + at, triples + 1)
+        at, values = sampled(row), np.frombuffer(row["values"], layout.value_type).astype(np.uint32)
+        triples = (values[:-2] * base + values[1:-1]) * base + values[2:]
+        return named(row["block"] * layout.block_size + at, triples[at] + 1, *needed(row, at))
 
     def name(number: int, records: np.ndarray) -> Iterator[list]:
         triples = [records[field] for field in records.dtype.names[:3]]
         names = np.cumsum(opens_run(triples[0]) | opens_run(triples[1]) | opens_run(triples[2]))
         first, last = _search_keys(column[[0, -1]] for column in triples).tolist()
-        return _numbered(number, named(records["position"], names), int(names[-1]), first, last)
+        return _numbered(number, named(records["position"], names, records["needed"]), int(names[-1]), first, last)
 
     if base**3 < 2**32:
         # A triple of bytes, read as a number, is its own name.
         return name_layout, store(_assemble(map_blocks(symbols, pack).selectExpr("*", "0 AS range"), name_layout, [0]))
-    entries = _sort_by_symbols(symbols, layout, 3, Selection(sampled), name, _NUMBERED)
-    names = store(_assemble(entries.df, name_layout, _prefix_sums(entries)))
-    entries.discard()
-    return name_layout, names
+    entries = store(_sort_by_symbols(symbols, layout, 3, sampled, Cargo((("needed", bool),), needed), name, _NUMBERED))
+    return name_layout, _store_instead(_assemble(entries.df, name_layout, _prefix_sums(entries)), entries)
 
 
 def _sort_by_symbols(
-    symbols: DataFrame, layout: Layout, width: int, chosen: Selection, consume: Consumer, schema: str
-) -> Saved:
+    symbols: DataFrame,
+    layout: Layout,
+    width: int,
+    offsets_in: Callable[[dict], np.ndarray],
+    cargo: Cargo,
+    consume: Consumer,
+    schema: str,
+) -> DataFrame:
     """A range sort on the first ``width`` symbols.
 
     Splitters end in a hash of the position. So a frequent key spans ranges, here and in the merges that use its ranks.
     """
     keys = [f"symbol_{shift}" for shift in range(width)]
-    fields = [*((key, layout.value_type) for key in keys), ("position", narrowest_type(layout.length)), *chosen.carried]
-    record_type, per_range = np.dtype(fields), min(_SAMPLED_PER_RANGE, layout.block_size)
+    fields = [*((key, layout.value_type) for key in keys), ("position", narrowest_type(layout.length)), *cargo.fields]
+    record_type = np.dtype(fields)
 
-    def records_of(row: dict) -> np.ndarray:
-        (at, *carried), values = chosen.of_block(row), np.frombuffer(row["values"], layout.value_type)
-        leading = (values[shift:][at] for shift in range(width))
-        return as_records(record_type, [*leading, row["block"] * layout.block_size + at, *carried])
+    def records_at(row: dict, at: np.ndarray) -> np.ndarray:
+        leading = (np.frombuffer(row["values"], layout.value_type)[shift:][at] for shift in range(width))
+        return as_records(record_type, [*leading, row["block"] * layout.block_size + at, *cargo.load(row, at)])
 
     def keys_of(records: np.ndarray) -> np.ndarray:
         tie_breaker = mix(mix(records["position"].astype(np.uint64))).view(np.int64)
         return _search_keys([*(records[key] for key in keys), tie_breaker])
 
-    def sample(row: dict) -> list:
-        records, rng = records_of(row), np.random.default_rng(row["block"])
-        return [[0], [records[rng.random(len(records)) < per_range / layout.block_size].tobytes()]]
-
-    drawn = np.sort(keys_of(unpacked(map_blocks(symbols, sample).toArrow()["records"], record_type)))
-    splitters = symbols.sparkSession.sparkContext.broadcast(drawn[per_range::per_range])
+    heads = _range_heads(symbols, layout.block_size, offsets_in, records_at, record_type, keys_of)
+    splitters = symbols.sparkSession.sparkContext.broadcast((np.append(heads[keys[0]], 2**62), keys_of(heads)))
 
     def deal(row: dict) -> list:
-        records = records_of(row)
-        return parcels(splitters.value.searchsorted(keys_of(records)), records)
+        records, (first_symbols, whole_keys) = records_at(row, offsets_in(row)), splitters.value
+        target = first_symbols.searchsorted(records[keys[0]])
+        tied = np.flatnonzero(first_symbols[target] == records[keys[0]])
+        target[tied] = whole_keys.searchsorted(keys_of(records.take(tied)))
+        return parcels(target, records)
 
     def sort(number: int, received: pa.Table) -> Iterable[list]:
         records = unpacked(received["records"], record_type)
         return consume(number, records.take(np.argsort(_sort_key(records[key] for key in keys))))
 
-    return store(map_targets(map_blocks(symbols, deal), layout, sort, schema))
+    return map_targets(map_blocks(symbols, deal), layout, sort, schema)
+
+
+def _range_heads(
+    blocks: DataFrame,
+    range_size: int,
+    offsets_in: Callable[[dict], np.ndarray],
+    records_at: Callable[[dict, np.ndarray], np.ndarray],
+    record_type: np.dtype,
+    keys_of: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Records that, by a random sample, cut all the records at the given offsets into ranges of ``range_size``."""
+    per_range = min(_SAMPLED_PER_RANGE, range_size)
+
+    def draw(row: dict) -> list:
+        at, rng = offsets_in(row), np.random.default_rng(row["block"])
+        return [[0], [records_at(row, rng.choice(at, rng.binomial(len(at), per_range / range_size), False)).tobytes()]]
+
+    drawn = unpacked(map_blocks(blocks, draw).toArrow()["records"], record_type)
+    return drawn[np.argsort(keys_of(drawn))[per_range::per_range]]
 
 
 def _merge(
-    ranked: DataFrame, layout: Layout, rank_layout: Layout, chosen: Selection, consume: Consumer, schema: str
+    ranked: DataFrame, layout: Layout, rank_layout: Layout, cargo: Cargo, consume: Consumer, schema: str
 ) -> DataFrame:
-    """Cut the sorted sample into equal ranges, and send each other suffix to the range whose first suffix it follows.
+    """Cut the sorted sample into ranges, and send each other suffix to the range whose first suffix it follows.
 
     A record has the suffix's first two symbols, and the ranks at the two sampled positions among its first three.
     """
-    symbol_type, rank_type, per_range = layout.value_type, rank_layout.value_type, 2 * layout.block_size // 3
+    symbol_type, rank_type = layout.value_type, rank_layout.value_type
     fields = [("first", symbol_type), ("second", symbol_type), ("near_rank", rank_type), ("far_rank", rank_type)]
-    fields.append(("position", narrowest_type(layout.length)))
-    splitter_type, record_type = np.dtype(fields), np.dtype([*fields, *chosen.carried])
+    record_type = np.dtype([*fields, ("position", narrowest_type(layout.length)), *cargo.fields])
 
-    def columns_of(row: dict, at: np.ndarray) -> list[np.ndarray]:
+    def records_at(row: dict, at: np.ndarray) -> np.ndarray:
         values, ranks = np.frombuffer(row["values"], symbol_type), np.frombuffer(row["ranks"], rank_type)
-        residue = at % 3
+        residue, positions = at % 3, row["block"] * layout.block_size + at
         near, far = ranks[at + (residue == 0)], ranks[at + 2 - (residue == 1)]
-        return [values[at], values[1:][at], near, far, row["block"] * layout.block_size + at]
+        return as_records(record_type, [values[at], values[1:][at], near, far, positions, *cargo.load(row, at)])
 
-    def range_heads(row: dict) -> list:
-        ranks = np.frombuffer(row["ranks"], rank_type)[: len(layout.offsets(row["block"]))].astype(np.int64)
-        at = np.flatnonzero((ranks > 0) & (ranks % per_range == 0))
-        return [[0], [as_records(splitter_type, columns_of(row, at)).tobytes()]]
+    def sampled(row: dict) -> np.ndarray:
+        at = marked_offsets(row)
+        return at[at % 3 > 0]
 
-    heads = unpacked(map_blocks(ranked, range_heads).toArrow()["records"], splitter_type)
-    heads = heads[np.argsort(heads["near_rank"])]
-    splitters = ranked.sparkSession.sparkContext.broadcast(
-        [_search_keys(_deciding(heads[heads["position"] % 3 == residue], residue, sampled=True)) for residue in (1, 2)]
-    )
+    heads = _range_heads(ranked, 2 * layout.block_size // 3, sampled, records_at, record_type, itemgetter("near_rank"))
+    by_residue = [_search_keys(_deciding(heads[heads["position"] % 3 == n], n, sampled=True)) for n in (1, 2)]
+    splitters = ranked.sparkSession.sparkContext.broadcast((heads["near_rank"].copy(), by_residue))
 
     def deal(row: dict) -> list:
-        at, *carried = chosen.of_block(row)
-        records, remaining = as_records(record_type, [*columns_of(row, at), *carried]), np.flatnonzero(at % 3 == 0)
-        target, others = records["near_rank"].astype(np.int64) // per_range, records.take(remaining)
+        at, (head_ranks, head_keys) = marked_offsets(row), splitters.value
+        records, remaining = records_at(row, at), np.flatnonzero(at % 3 == 0)
+        target, others = head_ranks.searchsorted(records["near_rank"], "right"), records.take(remaining)
         target[remaining] = sum(
             keys.searchsorted(_search_keys(_deciding(others, residue, sampled=False)))
-            for residue, keys in enumerate(splitters.value, start=1)
+            for residue, keys in enumerate(head_keys, start=1)
         )
         return parcels(target, records)
 
@@ -250,11 +280,13 @@ def _assemble(entries: DataFrame, layout: Layout, shifts: Iterable[int]) -> Data
     def fill(block: int, received: pa.Table) -> Iterator[list]:
         records = unpacked(received["records"], layout.entry_type)
         counts = pc.binary_length(received["records"]).to_numpy() // records.itemsize
-        values = np.zeros(len(layout.offsets(block)) + HALO, layout.value_type)
-        values[records["offset"]] = records["value"] + np.repeat(shared.value[received["range"].to_numpy()], counts)
-        yield [[block], [values.tobytes()]]
+        values, marks = (np.zeros(layout.size_of(block) + HALO, kind) for kind in (layout.value_type, bool))
+        offsets = (records["slot"] >> 1).astype(np.intp)
+        values[offsets] = records["value"] + np.repeat(shared.value[received["range"].to_numpy()], counts)
+        marks[offsets] = records["slot"] & 1
+        yield [[block], [values.tobytes()], [np.packbits(marks[:-HALO]).tobytes()]]
 
-    return map_targets(entries.select("target", "records", "range").dropna(), layout, fill, "block long, values binary")
+    return map_targets(entries.select("target", "records", "range").dropna(), layout, fill, BLOCKS)
 
 
 def _sort_key(columns: Iterable[np.ndarray]) -> np.ndarray:
@@ -265,7 +297,8 @@ def _sort_key(columns: Iterable[np.ndarray]) -> np.ndarray:
         base = int(column.max(initial=0)) + 1
         if (int(key.max(initial=0)) + 1) * base >= 2**63:
             key = np.unique(key, return_inverse=True)[1]
-        key = key * base + column
+        key *= base
+        key += column
     return key
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import opens_run, substring_hashes
 from wayfold.llm.batches import map_slices
-from wayfold.llm.block_arrays import HALO, PARCELS, Layout, map_targets, parcels, unpacked
-from wayfold.llm.difference_cover import Selection, sort_suffixes
+from wayfold.llm.block_arrays import BLOCKS, HALO, PARCELS, Layout, map_targets, parcels, unpacked
+from wayfold.llm.difference_cover import Cargo, sort_suffixes
 from wayfold.llm.documents import KEY, KEY_SCHEMA, store
 from wayfold.llm.prefix_sums import with_prefix_sums
 from wayfold.plans.scratch import Saved
@@ -28,8 +28,10 @@ def first_windows(segments: Saved, window: int, task_suffixes: int) -> DataFrame
 
     ``segments`` has a document's key, a ``start`` in it and the ``text`` from there. No two have a window's start in
     common. They are laid end to end in the order of key and start, so the least position is the first occurrence.
+    Their table is discarded.
     """
     passages = store(_joined_into_passages(segments.df, window), segments.rows)
+    segments.discard()
     # Gaps of varying size keep passages of one length from all lying alike modulo 3, which would make ranges uneven.
     size = F.length("text") + F.pmod(F.xxhash64(*KEY, "start"), F.lit(3))
     placed = with_prefix_sums(passages, [*KEY, "start"], position=size)
@@ -40,9 +42,9 @@ def first_windows(segments: Saved, window: int, task_suffixes: int) -> DataFrame
 
     layout = Layout(placed.stats["length"], largest=256, block_size=task_suffixes // 3 * 3)
     blocks = store(_text_blocks(placed.df, layout, window))
-    firsts = _least_of_equal_neighbours(blocks.df, layout, window)
-    blocks.discard()
-    return _in_documents(firsts, placed.df, layout)
+    origins = store(_with_blocks(placed.df, layout, reach=0).drop("text")).df
+    placed.discard()
+    return _in_documents(_least_of_equal_neighbours(blocks, layout, window), origins, layout)
 
 
 def _joined_into_passages(segments: DataFrame, window: int) -> DataFrame:
@@ -72,11 +74,11 @@ def _with_blocks(placed: DataFrame, layout: Layout, reach: int) -> DataFrame:
 
 
 def _text_blocks(placed: DataFrame, layout: Layout, window: int) -> DataFrame:
-    """The text as symbols, far enough beyond each block for its last window, and the bits of the window starts."""
+    """The text as symbols, far enough beyond each block for its last window, with the window starts marked."""
     reach = max(HALO, window - 1)
 
     def lay_out(block: int, passages: pa.Table) -> Iterator[list]:
-        size = len(layout.offsets(block))
+        size = layout.size_of(block)
         data, has_window = np.zeros(size + reach, np.uint8), np.zeros(size, bool)
         for position, text in zip(passages["position"].to_pylist(), passages["text"].to_pylist()):
             at = position - block * layout.block_size
@@ -87,16 +89,15 @@ def _text_blocks(placed: DataFrame, layout: Layout, window: int) -> DataFrame:
         symbols[layout.length - block * layout.block_size :] = 0
         yield [[block], [symbols.tobytes()], [np.packbits(has_window).tobytes()]]
 
-    return map_targets(_with_blocks(placed, layout, reach), layout, lay_out, "block long, values binary, starts binary")
+    return map_targets(_with_blocks(placed, layout, reach), layout, lay_out, BLOCKS)
 
 
-def _least_of_equal_neighbours(blocks: DataFrame, layout: Layout, window: int) -> DataFrame:
+def _least_of_equal_neighbours(blocks: Saved, layout: Layout, window: int) -> DataFrame:
     """The least position of each run of equal windows, addressed to its block: in ``records``, or as an ``edge``."""
 
-    def windows(row: dict) -> list[np.ndarray]:
-        at = np.flatnonzero(np.unpackbits(np.frombuffer(row["starts"], np.uint8)))
+    def prefixes(row: dict, at: np.ndarray) -> list[np.ndarray]:
         data = (np.frombuffer(row["values"], layout.value_type) - 1).astype(np.uint8).tobytes()
-        return [at, substring_hashes(data, window)[at]]
+        return [substring_hashes(data, window)[at]]
 
     def compare(_: int, suffixes: np.ndarray) -> Iterator[list]:
         heads = np.flatnonzero(opens_run(suffixes["prefix"]))
@@ -107,14 +108,14 @@ def _least_of_equal_neighbours(blocks: DataFrame, layout: Layout, window: int) -
         # The first and the last run may continue in other ranges.
         yield [[None] * 2, [None] * 2, suffixes["prefix"][[0, -1]].view(np.int64), least[[0, -1]]]
 
-    chosen = Selection(windows, (("prefix", np.uint64),))
-    found = sort_suffixes(blocks, layout, window, compare, f"{PARCELS}, prefix long, edge long", chosen).df
+    cargo = Cargo((("prefix", np.uint64),), prefixes)
+    found = sort_suffixes(blocks, layout, window, compare, f"{PARCELS}, prefix long, edge long", cargo).df
     edges = found.dropna(subset="prefix").groupBy("prefix").agg(F.min("edge").alias("edge"))
     edges = edges.selectExpr(f"edge div {layout.block_size} AS target", "edge")
     return found.dropna(subset="target").select("target", "records").unionByName(edges, allowMissingColumns=True)
 
 
-def _in_documents(firsts: DataFrame, placed: DataFrame, layout: Layout) -> DataFrame:
+def _in_documents(firsts: DataFrame, origins: DataFrame, layout: Layout) -> DataFrame:
     def locate(block: int, received: pa.Table) -> Iterator[list]:
         offsets = unpacked(received["records"].drop_null(), np.uint32).astype(np.int64)
         found = np.sort(np.append(offsets + block * layout.block_size, received["edge"].drop_null().to_numpy()))
@@ -125,5 +126,4 @@ def _in_documents(firsts: DataFrame, placed: DataFrame, layout: Layout) -> DataF
         start = start + found[heads] - position
         yield [*keys, start, start + np.diff(heads, append=len(found))]
 
-    passages = _with_blocks(placed, layout, reach=0).drop("text")
-    return map_targets(firsts.unionByName(passages, allowMissingColumns=True), layout, locate, _RANGES)
+    return map_targets(firsts.unionByName(origins, allowMissingColumns=True), layout, locate, _RANGES)

@@ -32,10 +32,10 @@ _SEGMENTS = f"{KEY_SCHEMA}, anchor long, start int, recurs boolean, text binary"
 _MAX_SEGMENT_WINDOWS = 256
 _HASHED_AT_ONCE = 2**15
 # One suffix array spans at most about so many tasks, which bounds its splitters. Further anchors get further arrays.
-_MAX_RANGES = 2**17
+_MAX_RANGES = 2**18
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, task_suffixes: int = 2**20) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, task_suffixes: int = 2**19) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before it in the same document. Strings never cross
@@ -55,11 +55,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, task_suffixes: int = 2
     anchor_bytes = min(32, (min_bytes + 1) // 2)
 
     dealt = _segments_with_repeated_anchors(texts.drop("doc_id"), min_bytes, anchor_bytes)
-    segments = map_slices(texts.join(beside_texts(dealt), KEY), _copy_out_segments, _SEGMENTS)
-    firsts = _first_occurrences(segments, min_bytes, task_suffixes)
-
+    # Overlapping segments are small when stored in order, and storing them frees the shuffle that they came from.
+    copied = store(map_slices(texts.join(beside_texts(dealt), KEY), _copy_out_segments, _SEGMENTS))
     bounds = F.flatten(F.transform("segments", lambda segment: F.array(segment.start, segment.stop))).alias("dealt")
-    ranges = dealt.df.join(firsts, KEY, "left").select(*KEY, bounds, F.coalesce("firsts", F.array()).alias("firsts"))
+    ranges = store(dealt.df.select(*KEY, bounds)).df
+    dealt.discard()
+
+    firsts = _first_occurrences(copied, min_bytes, task_suffixes)
+    ranges = ranges.join(firsts, KEY, "left").withColumn("firsts", F.coalesce("firsts", F.array()))
     return map_slices(
         texts.join(ranges.hint("shuffle_hash"), KEY, "left").drop(*KEY),
         lambda batch: [_cut_documents(batch, min_bytes)],
@@ -126,27 +129,28 @@ def _copy_out_segments(batch: pa.RecordBatch) -> Iterator[list]:
     yield [*(batch[name].take(owner) for name in KEY), *map(segments.field, ("anchor", "start", "recurs")), pieces]
 
 
-def _first_occurrences(segments: DataFrame, window: int, task_suffixes: int) -> DataFrame:
+def _first_occurrences(copied: Saved, window: int, task_suffixes: int) -> DataFrame:
     """By document, the ranges of starts at which windows occur for the first time, as alternating bounds ``firsts``."""
-    # Overlapping segments are small when stored in order, and storing them frees the shuffle that they came from.
-    copied = store(segments)
     earliest = copied.df.groupBy("anchor", "text").agg(F.min(F.struct(*KEY, "start", "recurs")).alias("first"))
     distinct = store(earliest.select("anchor", "text", "first.*"), copied.rows)
     copied.discard()
-    rivals = distinct.df.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("n")).where("n > 1")
-    anchors = beside_texts(store(rivals.select("anchor"), distinct.rows))
+    totals = F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"), F.sum(F.length("text")).alias("n_bytes")
+    rivals = distinct.df.groupBy("anchor").agg(*totals).where("occurrences > 1").drop("occurrences")
+    rivals = store(rivals, distinct.rows, n_bytes=F.zeroifnull(F.sum("n_bytes")))
+    anchors = beside_texts(rivals.select("anchor"))
     stop = (F.col("start") + F.length("text") - window + 1).alias("stop")
     located = distinct.df.select("anchor", *KEY, "start", stop)
-    uncontested = store(located.join(anchors, "anchor", "anti"), distinct.rows)
-    contested = store(distinct.df.join(anchors, "anchor", "semi"), distinct.rows)
+    uncontested = store(located.join(anchors, "anchor", "anti").drop("anchor"), distinct.rows)
+    contested = distinct.df.join(anchors, "anchor", "semi")
+    n_arrays = -(-rivals.stats["n_bytes"] // (_MAX_RANGES * task_suffixes))
+    own_anchors = (F.pmod(F.xxhash64("anchor"), F.lit(n_arrays)) == number for number in range(n_arrays))
+    parts = [store(contested.where(own), distinct.rows) for own in own_anchors]
     distinct.discard()
 
-    n_arrays = -(-contested.size // (_MAX_RANGES * task_suffixes))
-    parts = (contested.where(F.pmod(F.xxhash64("anchor"), F.lit(n_arrays)) == number) for number in range(n_arrays))
     found = (first_windows(part, window, task_suffixes) for part in parts)
-    firsts = reduce(DataFrame.union, found, uncontested.df.drop("anchor"))
+    firsts = reduce(DataFrame.union, found, uncontested.df)
     bounds = F.flatten(F.collect_list(F.array("start", "stop"))).alias("firsts")
-    return store(firsts.groupBy(KEY).agg(bounds), uncontested.rows + contested.rows).df
+    return store(firsts.groupBy(KEY).agg(bounds), distinct.rows).df
 
 
 def _cut_documents(batch: pa.RecordBatch, window: int) -> list:
