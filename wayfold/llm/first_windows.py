@@ -26,9 +26,8 @@ _RANGES = f"{KEY_SCHEMA}, start int, stop int"
 def first_windows(segments: Saved, window: int, task_suffixes: int) -> DataFrame:
     """The document keys and the ranges from ``start`` to ``stop`` at which windows occur for the first time.
 
-    ``segments`` has a document's key, a ``start`` in it and the ``text`` from there. No two have a window's start in
-    common. They are laid end to end in the order of key and start, so the least position is the first occurrence.
-    Their table is discarded.
+    ``segments`` has a document's key, a ``start`` in it and the ``text`` from there. They are laid end to end in the
+    order of key and start, so the least position is the first occurrence. Their table is discarded.
     """
     passages = store(_joined_into_passages(segments.df, window), segments.rows)
     segments.discard()
