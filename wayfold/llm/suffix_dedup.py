@@ -6,13 +6,14 @@ form one *segment* of text. Anchors only spare the suffix array what it would me
 
 1. A window whose anchor occurs once is unique.
 2. Of equal segments only the earliest can hold a first occurrence, so a group of copies is sorted once. If no
-   other segment has its anchor, all its windows are first occurrences.
+   other segment has its anchor, all its windows are first occurrences. The others are cut by longer anchors into
+   shorter segments, which are judged in the same way once more.
 3. The remaining segments are *contested*. They are laid end to end in corpus order, their suffixes are sorted across
    tasks by the difference-cover algorithm, and adjacent prefixes are compared.
 4. Every window with a repeated anchor that is not a first occurrence is cut from its document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -112,9 +113,7 @@ def _segments_with_repeated_anchors(texts: DataFrame, window: int, anchor_bytes:
             yield [*(batch[name].take(found.owner) for name in KEY), *found[1:]]
 
     located = store(map_slices(texts, locate, f"{KEY_SCHEMA}, anchor long, start int, stop int, recurs boolean"))
-    occurrences = F.sum(1 + F.col("recurs").cast("int")).alias("occurrences")
-    repeated = located.df.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
-    chosen = located.df.join(store(repeated, located.rows).df.hint("shuffle_hash"), "anchor", "semi")
+    chosen = located.df.join(_repeated_anchors(located).df.hint("shuffle_hash"), "anchor", "semi")
     segment = F.struct("anchor", "start", "stop", "recurs", (F.col("stop") + window - 1).alias("end"))
     listed = store(chosen.groupBy(KEY).agg(F.collect_set(segment).alias("segments")), located.rows)
     located.discard()
@@ -124,33 +123,59 @@ def _segments_with_repeated_anchors(texts: DataFrame, window: int, anchor_bytes:
 def _copy_out_segments(batch: pa.RecordBatch) -> Iterator[list]:
     segments = batch["segments"].flatten()
     owner = np.repeat(np.arange(len(batch)), batch["segments"].value_lengths())
-    texts, starts, ends = (column.to_pylist() for column in (batch["text"], *map(segments.field, ("start", "end"))))
-    pieces = [texts[row][start:end] for row, start, end in zip(owner.tolist(), starts, ends)]
+    pieces = _slices(batch["text"], owner, segments.field("start").to_numpy(), segments.field("end").to_numpy())
     yield [*(batch[name].take(owner) for name in KEY), *map(segments.field, ("anchor", "start", "recurs")), pieces]
 
 
-def _first_occurrences(copied: Saved, window: int, task_suffixes: int) -> DataFrame:
+def _slices(column: pa.Array, owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+    texts = column.to_pylist()
+    return [texts[row][low:high] for row, low, high in zip(owner.tolist(), start.tolist(), end.tolist())]
+
+
+def _first_occurrences(segments: Saved, window: int, task_suffixes: int) -> DataFrame:
     """By document, the ranges of starts at which windows occur for the first time, as alternating bounds ``firsts``."""
-    earliest = copied.df.groupBy("anchor", "text").agg(F.min(F.struct(*KEY, "start", "recurs")).alias("first"))
-    distinct = store(earliest.select("anchor", "text", "first.*"), copied.rows)
-    copied.discard()
-    totals = F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"), F.sum(F.length("text")).alias("n_bytes")
-    rivals = distinct.df.groupBy("anchor").agg(*totals).where("occurrences > 1").drop("occurrences")
-    rivals = store(rivals, distinct.rows, n_bytes=F.zeroifnull(F.sum("n_bytes")))
-    anchors = beside_texts(rivals.select("anchor"))
+
+    def cut_finer(batch: pa.RecordBatch) -> Iterator[list]:
+        blocks = _find_segments(batch["text"].to_pylist(), window, anchor_bytes=window - window // 3)
+        owner, anchor, start, stop, recurs = map(np.concatenate, zip(*blocks))
+        pieces = _slices(batch["text"], owner, start, stop + window - 1)
+        *keys, shift = (batch[name].to_numpy()[owner] for name in (*KEY, "start"))
+        yield [*keys, anchor, shift + start, recurs, pieces]
+
+    settled, finer = _contest(segments, window, lambda contested: map_slices(contested, cut_finer, _SEGMENTS))
+    settled_later, contested = _contest(finer, window, lambda contested: contested)
+    found = (first_windows(part, window, task_suffixes) for part in _by_anchor(contested, _MAX_RANGES * task_suffixes))
+    firsts = reduce(DataFrame.union, found, settled.union(settled_later))
+    bounds = F.flatten(F.collect_list(F.array("start", "stop"))).alias("firsts")
+    return store(firsts.groupBy(KEY).agg(bounds), segments.rows + finer.rows).df
+
+
+def _contest(segments: Saved, window: int, pass_on: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Saved]:
+    """Keep the earliest of equal segments. Give the ranges of those alone with their anchor, and pass on the others."""
+    earliest = segments.df.groupBy("anchor", "text").agg(F.min(F.struct(*KEY, "start", "recurs")).alias("first"))
+    distinct = store(earliest.select("anchor", "text", "first.*"), segments.rows)
+    segments.discard()
+    anchors = beside_texts(_repeated_anchors(distinct))
     stop = (F.col("start") + F.length("text") - window + 1).alias("stop")
     located = distinct.df.select("anchor", *KEY, "start", stop)
-    uncontested = store(located.join(anchors, "anchor", "anti").drop("anchor"), distinct.rows)
-    contested = distinct.df.join(anchors, "anchor", "semi")
-    n_arrays = -(-rivals.stats["n_bytes"] // (_MAX_RANGES * task_suffixes))
-    own_anchors = (F.pmod(F.xxhash64("anchor"), F.lit(n_arrays)) == number for number in range(n_arrays))
-    parts = [store(contested.where(own), distinct.rows) for own in own_anchors]
+    settled = store(located.join(anchors, "anchor", "anti").drop("anchor"), distinct.rows)
+    passed_on = store(pass_on(distinct.df.join(anchors, "anchor", "semi")), distinct.rows)
     distinct.discard()
+    return settled.df, passed_on
 
-    found = (first_windows(part, window, task_suffixes) for part in parts)
-    firsts = reduce(DataFrame.union, found, uncontested.df)
-    bounds = F.flatten(F.collect_list(F.array("start", "stop"))).alias("firsts")
-    return store(firsts.groupBy(KEY).agg(bounds), distinct.rows).df
+
+def _repeated_anchors(segments: Saved) -> Saved:
+    occurrences = F.sum(1 + F.col("recurs").cast("int")).alias("occurrences")
+    repeated = segments.df.groupBy("anchor").agg(occurrences).where("occurrences > 1")
+    return store(repeated.select("anchor"), segments.rows)
+
+
+def _by_anchor(segments: Saved, max_bytes: int) -> Iterator[Saved]:
+    """The segments in parts of about ``max_bytes`` at most. Equal windows are in the same part."""
+    n_parts = -(-segments.size // max_bytes)
+    for number in range(n_parts):
+        own = F.pmod(F.xxhash64("anchor"), F.lit(n_parts)) == number
+        yield segments if n_parts == 1 else store(segments.df.where(own))
 
 
 def _cut_documents(batch: pa.RecordBatch, window: int) -> list:
