@@ -123,6 +123,12 @@ def test_the_tagger_leaves_harmless_text_alone(scanner):
     assert not any(scanner.scan([text.encode() for text in texts]))
 
 
+def test_plain_words_stay_however_sure_the_tagger_is(scanner):
+    eager = scanner._replace(tagger=scanner.tagger._replace(weights=scanner.tagger.weights + [0, 3, 3]))
+    text = "Thorlysh STRENGTHS!! größtenteils ---------- Thorlysh77".encode()
+    assert [text[span.start : span.end] for span in eager.tag([text])[0]] == [b"Thorlysh77"]
+
+
 def test_unseen_examples_are_tagged_accurately(scanner):
     examples = list(training_texts([prose(seed, 30) for seed in range(900, 950)], 1000, seed=99))
     texts = ["".join(part for part, _ in parts) for parts in examples]

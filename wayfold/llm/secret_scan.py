@@ -38,6 +38,8 @@ _KINDS = [*BASE_PATTERNS, TAGGED]
 _N_TAGS = 3
 _OUTSIDE, _BEGIN, _INSIDE = range(_N_TAGS)
 _EXAMPLES_PER_STEP = 15
+# Unusual neighbours can make the tagger sure of an ordinary word, though it was never shown one as a secret.
+_PLAIN_WORD = re.compile(rb"\W*+(?:[A-Z]?[a-z\x80-\xff]*+|[A-Z\x80-\xff]*+)\W*+")
 
 
 class Span(NamedTuple):
@@ -49,8 +51,8 @@ class Span(NamedTuple):
 class SecretScanner(NamedTuple):
     """Scans whole texts, each by itself. Ids and other columns play no part.
 
-    A tagged span is kept if its bytes are secret with a mean probability of ``min_confidence``. A very long text is
-    decoded in blocks of ``block_bytes``, so beyond a few copies of it the memory does not grow.
+    A tagged span is kept if its bytes are secret with a mean probability of ``min_confidence``, unless it is a plain
+    word. A very long text is decoded in blocks of ``block_bytes``, so beyond a few copies of it memory does not grow.
     """
 
     tagger: ChainCrf
@@ -103,7 +105,8 @@ class SecretScanner(NamedTuple):
                 mass += earlier
             spans.append((start, end, mass))
         for start, end, mass in spans:
-            if end - start >= MIN_SECRET_BYTES and mass >= self.min_confidence * (end - start):
+            could_be_secret = end - start >= MIN_SECRET_BYTES and not _PLAIN_WORD.fullmatch(stream.data, start, end)
+            if could_be_secret and mass >= self.min_confidence * (end - start):
                 owner = stream.text_starts.searchsorted(start, "right") - 1
                 found[owner].append(Span(TAGGED, *(at - int(stream.text_starts[owner]) for at in (start, end))))
         return found
