@@ -9,6 +9,7 @@ from wayfold.operators.edges import as_edges, with_unit_length
 from wayfold.plans.settings import SPLIT_HOT_KEYS, job_settings
 from wayfold.schema import CSV_HEADER, EDGE_COLUMNS, INTEGER_EDGES, PAIR
 from wayfold.sources import filesystem
+from wayfold.sources.csv_records import ends_inside_quotes, read_records
 from wayfold.sources.graph_folder import read_edge_lists
 from wayfold.sources.outputs import Replace, current_output, destination, staged
 
@@ -20,7 +21,8 @@ def read_edges_csv(spark: SparkSession, path: str, schema: str | None = INTEGER_
     """Read an edge or distance table. With ``schema=None`` the types are inferred, in an extra pass.
 
     Any header but ``edge_1,edge_2,length`` is refused: a swapped one would silently reverse every
-    edge. An empty field is null, and a field of the wrong type fails the job.
+    edge. An empty field is null, and a field of the wrong type fails the job. A large file is shared
+    among tasks even if names hold line breaks; see :mod:`wayfold.sources.csv_records`.
     """
     path = current_output(spark, path)
     lines = spark.read.text(path)
@@ -28,15 +30,20 @@ def read_edges_csv(spark: SparkSession, path: str, schema: str | None = INTEGER_
     if first is None or first.value != CSV_HEADER:
         raise InvalidEdgesError(f"{path} must begin with {CSV_HEADER!r}, not {first and first.value!r}")
     may_have_names = schema is None or isinstance(StructType.fromDDL(schema)["edge_1"].dataType, StringType)
-    multi_line = may_have_names and _breaks_inside_quotes(lines)
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
+    if may_have_names and not lines.where(ends_inside_quotes(F.col("value"))).isEmpty():
+        return _parse_records(read_records(spark, path, CSV_HEADER), schema)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema) if schema else as_edges(reader.csv(path, inferSchema=True))
 
 
-def _breaks_inside_quotes(lines: DataFrame) -> bool:
-    """Whether some name holds a line break. Only then must each file be parsed whole by one task."""
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not lines.where(n_quotes % 2 == 1).isEmpty()
+def _parse_records(records: DataFrame, schema: str | None) -> DataFrame:
+    """Some name holds a line break, so vertices are text and only the type of the lengths is left to infer."""
+    options = {name: str(value) for name, value in _DIALECT.items()} | {"mode": "FAILFAST", "multiLine": "true"}
+    if schema is None:
+        length = F.from_csv("value", "edge_1 string, edge_2 string, length string", options)["length"]
+        is_whole = records.where(length.isNotNull() & length.try_cast("bigint").isNull()).isEmpty()
+        schema = f"edge_1 string, edge_2 string, length {'bigint' if is_whole else 'double'}"
+    return records.select(F.from_csv("value", schema, options).alias("edge")).select("edge.*")
 
 
 def read_edge_list(spark: SparkSession, path: str, separator: str = " ", per_file: bool = False) -> DataFrame:
