@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, rows_of, table
+from tests.helpers import assert_rows, table
 from wayfold.errors import InvalidEdgesError
 from wayfold.plans.numbering import with_file_row_numbers
 from wayfold.plans.settings import overridden
@@ -56,6 +56,13 @@ def test_records_that_span_splits_keep_their_text_and_order(spark, either_shape,
     assert_rows(with_file_row_numbers(edges, "row_no"), [(n, *row) for n, row in enumerate(first + second, start=1)])
 
 
+def test_a_file_that_fits_one_task_is_read_in_place(spark, tmp_path):
+    rows = awkward_rows(4, 200)
+    edges = read_edges_csv(spark, write(tmp_path / "in.csv", as_csv(rows, "\n")), NAMED_EDGES)
+    assert edges.inputFiles() == [(tmp_path / "in.csv").as_uri()]
+    assert_rows(edges, rows)
+
+
 @pytest.mark.parametrize(("length", "kind"), [(3, "bigint"), (0.5, "double")])
 def test_stray_quotes_blank_lines_and_inferred_lengths(spark, tmp_path, length, kind):
     source = write(tmp_path / "in.csv", f'{CSV_HEADER}\n5" pipe,007,1\n\n"two\n\nlines",,{length}\nc,6" pipe,\n')
@@ -73,7 +80,7 @@ def test_stray_quotes_blank_lines_and_inferred_lengths(spark, tmp_path, length,
     ],
 )
 def test_a_broken_file_is_refused(spark, tmp_path, text, error, message):
-    write(tmp_path / "in.csv/part-0.csv", as_csv([("two\nlines", "b", 1)] * 9, "\n"))
+    write(tmp_path / "in.csv/part-0.csv", as_csv([("two\nlines", "b", 1)] * 200, "\n"))
     write(tmp_path / "in.csv/part-1.csv", text)
-    with pytest.raises(error, match=message):
+    with overridden(spark, SMALL_SPLITS), pytest.raises(error, match=message):
         read_edges_csv(spark, f"{tmp_path}/in.csv", NAMED_EDGES).collect()

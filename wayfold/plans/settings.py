@@ -56,6 +56,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """The most bytes of a splittable file that Spark gives one task."""
+    configured = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(configured)
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """The session's number of shuffle partitions, raised if that is too few for ``rows`` rows."""
     configured = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")

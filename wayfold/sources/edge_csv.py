@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructType
 
 from wayfold.errors import InvalidEdgesError
 from wayfold.operators.edges import as_edges, with_unit_length
-from wayfold.plans.settings import SPLIT_HOT_KEYS, job_settings
+from wayfold.plans.settings import SPLIT_HOT_KEYS, bytes_per_task, job_settings
 from wayfold.schema import CSV_HEADER, EDGE_COLUMNS, INTEGER_EDGES, PAIR
 from wayfold.sources import filesystem
 from wayfold.sources.csv_records import ends_inside_quotes, read_records
@@ -30,12 +30,18 @@ def read_edges_csv(spark: SparkSession, path: str, schema: str | None = INTEGER_
     if first is None or first.value != CSV_HEADER:
         raise InvalidEdgesError(f"{path} must begin with {CSV_HEADER!r}, not {first and first.value!r}")
     may_have_names = schema is None or isinstance(StructType.fromDDL(schema)["edge_1"].dataType, StringType)
-    if may_have_names and not lines.where(ends_inside_quotes(F.col("value"))).isEmpty():
+    multi_line = may_have_names and not lines.where(ends_inside_quotes(F.col("value"))).isEmpty()
+    if multi_line and (schema is None or _has_large_file(lines)):
         return _parse_records(read_records(spark, path, CSV_HEADER), schema)
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
     return reader.csv(path, schema) if schema else as_edges(reader.csv(path, inferSchema=True))
 
 
+def _has_large_file(lines: DataFrame) -> bool:
+    """Whether some file is too large for Spark's own multi-line reader, which gives each to one task."""
+    return not lines.where(F.col("_metadata.file_size") > bytes_per_task(lines.sparkSession)).isEmpty()
+
+
 def _parse_records(records: DataFrame, schema: str | None) -> DataFrame:
     """Some name holds a line break, so vertices are text and only the type of the lengths is left to infer."""
     options = {name: str(value) for name, value in _DIALECT.items()} | {"mode": "FAILFAST", "multiLine": "true"}
