@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from tests.helpers import assert_rows, duck, physical_plan, rows_of
 from tests.llm.corpus import documents, odd_documents, prose
 from wayfold.llm import queries
-from wayfold.llm.periodic_runs import find_runs
+from wayfold.llm.periodic_runs import _describe, find_runs
 from wayfold.llm.recompression import Grammar
 
 
@@ -120,6 +121,18 @@ def test_very_long_runs_and_very_long_periods(spark):
     )
 
 
+def test_a_very_long_text_takes_under_a_hundred_bytes_a_word():
+    words = np.random.default_rng(0).zipf(1.2, 500_000) % 30_000
+    text = " ".join(map(str, words.tolist())).encode()
+    tracemalloc.start()
+    try:
+        (found,) = _describe([text], min_repeats=4, min_words=6)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["n_words"].as_py() == len(words) and peak < 100 * len(words)
+
+
 def test_no_documents_and_no_shuffle(spark):
     assert rows_of(find_runs(documents(spark, []))) == []
     plan = physical_plan(queries.periodic_run_report(documents(spark, [(1, prose(1, 9))])))

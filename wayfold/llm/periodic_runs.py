@@ -39,7 +39,7 @@ def periodic_runs(text: Column | str = "text", min_repeats: int = 4, min_words:
     words that lie in no run beyond its first period.
 
     Null and empty texts have no words and no runs, and collapse to the empty string. A text of any length is
-    searched whole; its task needs about 200 bytes for each of its words.
+    searched whole; its task needs about 100 bytes for each of its words.
     """
     if min_repeats < 2:
         raise ValueError("min_repeats must be at least 2")
@@ -56,26 +56,33 @@ def find_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> Data
 
 
 def _describe(texts: list[bytes], min_repeats: int, min_words: int) -> pa.StructArray:
-    """All texts of a slice share one grammar, in which a symbol of its own fences each text from the next."""
-    parts = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-    is_word = pc.greater(pc.binary_length(parts.flatten()), 0)
-    words, owner = parts.flatten().filter(is_word), parts.value_parent_indices().filter(is_word).to_numpy()
-    counts = np.bincount(owner, minlength=len(texts))
-    fences, places = offsets_of(counts + 1), np.arange(len(words)) + owner + 1
-    symbols = np.empty(fences[-1] + 1, np.int32)
-    symbols[fences] = np.arange(len(fences))
-    symbols[places] = len(fences) + words.dictionary_encode().indices.to_numpy()
-
+    symbols, fences, vocabulary = _fenced_symbols(texts)
     runs = _search(symbols, fences, min_repeats, min_words)
     starts = runs.start - fences[np.searchsorted(fences, runs.start) - 1] - 1
     described = pa.StructArray.from_arrays([starts, runs.end - runs.start, runs.period], ["start", "length", "period"])
     listed = pa.ListArray.from_arrays(runs.start.searchsorted(fences), described)
 
-    entering, leaving = (np.bincount(edge, minlength=len(symbols)) for edge in (runs.start + runs.period, runs.end))
-    kept = np.cumsum(entering - leaving)[places] == 0
-    n_kept = np.bincount(owner[kept], minlength=len(texts))
-    collapsed = pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_kept), words.filter(kept)), " ")
-    return pa.StructArray.from_arrays([counts, listed, collapsed], ["n_words", "runs", "collapsed"])
+    changes = np.zeros(len(symbols), np.int32)
+    np.add.at(changes, runs.start + runs.period, 1)
+    np.subtract.at(changes, runs.end, 1)
+    kept = symbols[np.cumsum(changes, out=changes) == 0]
+    is_word = kept >= len(fences)
+    offsets = np.flatnonzero(~is_word) - np.arange(len(fences))
+    collapsed = pc.binary_join(pa.ListArray.from_arrays(offsets, vocabulary.take(kept[is_word] - len(fences))), " ")
+    return pa.StructArray.from_arrays([np.diff(fences) - 1, listed, collapsed], ["n_words", "runs", "collapsed"])
+
+
+def _fenced_symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The texts as one sequence for one grammar, the places of the fences around them, and their distinct words.
+
+    Each fence is a symbol of its own, and the words are numbered after the fences.
+    """
+    parts = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
+    words, words_before = parts.flatten().filter(is_word).dictionary_encode(), offsets_of(is_word)[parts.offsets]
+    fence_symbols = np.arange(len(texts) + 1)
+    symbols = np.insert(words.indices.to_numpy() + len(fence_symbols), words_before, fence_symbols)
+    return symbols, words_before + fence_symbols, words.dictionary
 
 
 def _search(symbols: np.ndarray, fences: np.ndarray, min_repeats: int, min_words: int) -> Runs:
@@ -83,6 +90,10 @@ def _search(symbols: np.ndarray, fences: np.ndarray, min_repeats: int, min_words
     for place, period in _harmonic_grid(fences, min_repeats, min_words):
         matching = np.flatnonzero(symbols[place] == symbols[place + period])
         place, period = place[matching], period[matching]
+        if max(min_words, min_repeats) > 2:
+            # Such a run has at least two matching places in a row.
+            before, after = (symbols[place + step] == symbols[place + period + step] for step in (-1, 1))
+            place, period = place[before | after], period[before | after]
         start = place + 1 - grammar.extensions(place, place + period, -1)
         end = place + period + grammar.extensions(place, place + period, 1)
         long_enough = end - start >= np.maximum(min_words, min_repeats * period)

@@ -14,28 +14,31 @@ from wayfold.llm.arrays import opens_run
 
 
 class Level(NamedTuple):
-    """One compression step. Phrase ``parent[i]`` holds symbol ``i``, and begins at its entry in ``bounds``.
+    """One compression step. It cuts ``symbols`` into phrases, each of which begins at its entry in ``bounds``.
 
     Symbol ``first_rule + n`` stands for ``rules[n]``: a symbol, and its count or the symbol that follows it.
     """
 
     is_block: bool
     symbols: np.ndarray
-    parent: np.ndarray
     bounds: np.ndarray
     first_rule: int
     rules: np.ndarray
 
+    def parent(self, cursors: np.ndarray) -> np.ndarray:
+        """The phrase that holds each place."""
+        return self.bounds.searchsorted(cursors.astype(self.bounds.dtype), "right") - 1
+
     def entrance(self, phrase: np.ndarray, step: int) -> np.ndarray:
         """The first symbol of each phrase when reading in the direction of ``step``."""
         return self.bounds[phrase] if step > 0 else self.bounds[phrase + 1] - 1
 
-    def skip(self, cursors: np.ndarray, step: int) -> np.ndarray:
+    def skip(self, cursors: np.ndarray, phrases: np.ndarray, step: int) -> np.ndarray:
         """How far each pair of cursors can move at once: over one equal symbol, or the shorter of two blocks."""
         equal = self.symbols[cursors[0]] == self.symbols[cursors[1]]
         if not self.is_block:
             return step * equal
-        return step * equal * (np.abs(self.entrance(self.parent[cursors], -step) - cursors).min(axis=0) + 1)
+        return step * equal * (np.abs(self.entrance(phrases, -step) - cursors).min(axis=0) + 1)
 
 
 class Grammar:
@@ -65,14 +68,15 @@ class Grammar:
         for level in self.levels:
             if not cursors.size:
                 break
-            midway = (cursors != level.entrance(level.parent[cursors], step)).any(axis=0)
-            cursors = cursors + midway * level.skip(cursors, step)
+            phrases = level.parent(cursors)
+            midway = (cursors != level.entrance(phrases, step)).any(axis=0)
+            cursors = cursors + midway * level.skip(cursors, phrases, step)
             climbing = np.flatnonzero(level.symbols[cursors[0]] == level.symbols[cursors[1]])
             parted.append((level, cursors, climbing))
-            cursors = level.parent[cursors[:, climbing]]
+            cursors = level.parent(cursors[:, climbing])
         for level, waiting, climbing in reversed(parted):
-            cursors = level.entrance(cursors, step)
-            waiting[:, climbing] = cursors + level.skip(cursors, step)
+            entered = level.entrance(cursors, step)
+            waiting[:, climbing] = entered + level.skip(entered, cursors, step)
             cursors = waiting
         return step * (cursors[0] - first)
 
@@ -87,7 +91,6 @@ class Grammar:
         rules, names = np.unique(sides.view(np.uint64).ravel(), return_inverse=True)
         above[long] = self._n_symbols + names
 
-        parent, rules = np.cumsum(opens_phrase, dtype=np.int32) - 1, rules.view(np.uint32).reshape(-1, 2)
-        self.levels.append(Level(is_block, symbols, parent, bounds, self._n_symbols, rules))
+        self.levels.append(Level(is_block, symbols, bounds, self._n_symbols, rules.view(np.uint32).reshape(-1, 2)))
         self._n_symbols += len(rules)
         return above
