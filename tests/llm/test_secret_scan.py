@@ -41,9 +41,9 @@ UNPATTERNED = {
 }
 
 
-def brute_force(text):
+def brute_force(text, whole_matches=False):
     found = [
-        {"kind": kind, "start": match.start(group), "end": match.end(group)}
+        {"kind": kind, "start": match.start(0 if whole_matches else group), "end": match.end(group)}
         for kind, pattern, group, shortest in BASE
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -206,7 +206,7 @@ def test_the_query_adds_a_span_that_only_the_tagger_finds(spark, tmp_path):
     frame, value = next(iter(UNPATTERNED.items()))
     text = f"{PATTERNED[0]}\n{frame.format(value)}"
     documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
-    base = ",".join("{kind}:{start}:{end}".format(**span) for span in brute_force(text))
+    base = ",".join("{kind}:{start}:{end}".format(**span) for span in brute_force(text, whole_matches=True))
     digest, spans = hashlib.sha256(base.encode()).hexdigest(), f"{base},tagged:{text.index(value)}:{len(text)}"
     assert_rows(queries.secret_scan(spark, str(tmp_path)), [(1, 1, 1, 1, digest, spans)])
 
@@ -214,7 +214,15 @@ def test_the_query_adds_a_span_that_only_the_tagger_finds(spark, tmp_path):
 def test_the_query_matches_brute_force(spark, data_dir):
     expected = []
     for doc_id, text in duck(data_dir, "SELECT doc_id, text FROM documents")[1]:
-        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in brute_force(text))
+        listed = ",".join("{kind}:{start}:{end}".format(**span) for span in brute_force(text, whole_matches=True))
         counts = (listed.count(kind) for kind, *_ in BASE)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert_rows(queries.secret_scan(spark, data_dir), expected)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = ['é Token = "0123456789abcdef"', "password = elevenchars", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    digest, empty = (hashlib.sha256(listed).hexdigest() for listed in (b"assign:2:27,hex:11:27", b""))
+    expected = [(0, 1, 0, 1, digest), (1, 0, 0, 0, empty), (2, 0, 0, 0, empty)]
+    assert_rows(queries.secret_scan(spark, str(tmp_path)).drop("spans"), expected)

@@ -59,15 +59,15 @@ class SecretScanner(NamedTuple):
     min_confidence: float = 0.8
     block_bytes: int = 2**17
 
-    def spans(self, text: Column | str = "text") -> Column:
+    def spans(self, text: Column | str = "text", whole_matches: bool = False) -> Column:
         """The ``kind``, ``start`` and exclusive ``end`` of every secret, in code points.
 
         Spans are ordered by start, and then by kind: assign, access, hex, tagged. Those of different kinds
-        may overlap. A null or empty text has none.
+        may overlap. A null or empty text has none. For ``whole_matches`` see :func:`base_spans`.
         """
 
         def locate(texts: list[bytes]) -> list[list[Span]]:
-            return [_in_code_points(text, spans) for text, spans in zip(texts, self.scan(texts))]
+            return [_in_code_points(text, spans) for text, spans in zip(texts, self.scan(texts, whole_matches))]
 
         return text_udf(locate, "array<struct<kind: string, start: long, end: long>>", text)
 
@@ -80,9 +80,9 @@ class SecretScanner(NamedTuple):
 
         return F.when(F.isnotnull(text), text_udf(redact, "binary", text).cast("string"))
 
-    def scan(self, texts: list[bytes]) -> list[list[Span]]:
+    def scan(self, texts: list[bytes], whole_matches: bool = False) -> list[list[Span]]:
         """The base spans of each text, and the tagged ones that lie within none of them, in bytes."""
-        found = base_spans(texts)
+        found = base_spans(texts, whole_matches)
         for spans, tagged in zip(found, self.tag(texts)):
             spans += list(_not_within(tagged, spans))
             spans.sort(key=lambda span: (span.start, _KINDS.index(span.kind)))
@@ -175,13 +175,19 @@ def _train(background: list[str], n_examples: int, seed: int) -> SecretScanner:
     return SecretScanner(ChainCrf(weights, transitions))
 
 
-def base_spans(texts: list[bytes]) -> list[list[Span]]:
-    """Each kind's leftmost non-overlapping matches that are long enough, in bytes."""
+def base_spans(texts: list[bytes], whole_matches: bool = False) -> list[list[Span]]:
+    """Each kind's leftmost non-overlapping matches whose secret is long enough, in bytes.
+
+    A span is the secret alone, which is what redaction removes. With ``whole_matches`` it is all that the pattern
+    matched, so an assignment starts at its name.
+    """
     found, column = [[] for _ in texts], pa.array(texts, pa.binary())
     for kind, (pattern, shortest) in BASE_PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
-            spans = (Span(kind, *match.span(match.lastindex)) for match in re.finditer(pattern.encode(), texts[row]))
-            found[row] += [span for span in spans if span.end - span.start >= shortest]
+            for match in re.finditer(pattern.encode(), texts[row]):
+                start, end = match.span(match.lastindex)
+                if end - start >= shortest:
+                    found[row].append(Span(kind, match.start() if whole_matches else start, end))
     return found
 
 
