@@ -20,27 +20,36 @@ def reachable_from(arcs: Saved, starts: DataFrame) -> DataFrame:
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
-    """Each vertex with its ``component`` (the smallest id in it) and ``component_size``, directions ignored.
+    """Each vertex with its ``component`` (the smallest id in it) and ``component_size``, directions ignored."""
+    arcs = prepare_arcs(edges, allow_negative=True)
+    groups = save(linked_groups(arcs.df))
+    arcs.discard()
+    return _name_and_size(groups.df)
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Each ``tail`` and ``head`` as a ``vertex``, with one member of its weak component as its ``group``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex joins the member of its
     neighbourhood that hashes lowest, and the groups become the vertices of a smaller graph. The graph
     shrinks by a constant factor each time, however deep it is, and a hub needs only a partial minimum.
     """
-    links = prepare_arcs(edges, allow_negative=True)
     levels: list[DataFrame] = []
-    while links.rows or not levels:
-        levels.append(save(_lowest_neighbours(links.df, seed=len(levels) // _LEVELS_PER_DRAW)).df)
-        grouped = with_end_values(links.df, levels[-1]).where(F.col("tail_group") != F.col("head_group"))
+    contracted = None
+    while not contracted or contracted.rows:
+        levels.append(save(_lowest_neighbours(links, seed=len(levels) // _LEVELS_PER_DRAW)).df)
+        grouped = with_end_values(links, levels[-1]).where(F.col("tail_group") != F.col("head_group"))
         ends = F.least("tail_group", "head_group").alias("tail"), F.greatest("tail_group", "head_group").alias("head")
-        contracted = save(grouped.select(*ends).distinct())
-        links.discard()
-        links = contracted
+        before, contracted = contracted, save(grouped.select(*ends).distinct())
+        if before:
+            before.discard()
+        links = contracted.df
 
     groups = levels.pop()
     for level in reversed(levels):
         above = groups.select(F.col("vertex").alias("group"), F.col("group").alias("top"))
         groups = level.join(above, "group", "left").select("vertex", F.coalesce("top", "group").alias("group"))
-    return _name_and_size(save(groups).df)
+    return groups
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:

@@ -3,6 +3,7 @@
 The vertices are dealt into a few blocks by hash. After the step for a block, the table holds the shortest
 walks that change edges only in the blocks so far. A step closes the paths within its block by squaring,
 extends the paths that arrive at the block by those, and joins the result to the paths that leave it.
+The small regions of a large table need no joins: each is a matrix in one task.
 
 This shares neither loop nor merge rule with the frontier search, so each is a check on the other. Its work
 is cubic in the size of a strong component, which suits many small graphs rather than one large network.
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.lengths import add_or_null
 from wayfold.operators.algebra import union_paths
-from wayfold.operators.arcs import arcs_as_edges, prepare_arcs
+from wayfold.operators.arcs import arcs_as_edges, labels_as_paths, prepare_arcs
 from wayfold.operators.edges import min_edges
+from wayfold.operators.matrices import by_pivots, distances_by_region
 from wayfold.operators.negative_cycles import refuse_negative_cycles
 from wayfold.plans.joins import split_join
 from wayfold.plans.scratch import Saved, save
@@ -31,6 +33,10 @@ def apsp_floyd_warshall(edges: DataFrame, by: Sequence[str] = (), blocks: int =
     arcs = prepare_arcs(edges, by, allow_negative=True)
     if arcs.stats["lightest"] < 0:
         refuse_negative_cycles(arcs, by)
+    return labels_as_paths(distances_by_region(arcs, by, by_pivots, lambda rest: _by_blocks(rest, by, blocks)))
+
+
+def _by_blocks(arcs: Saved, by: Sequence[str], blocks: int) -> DataFrame:
     paths = arcs.derive(arcs_as_edges(arcs.df))
     for block in range(blocks):
         leaves, arrives = (F.pmod(F.xxhash64(end), F.lit(blocks)) == block for end in PAIR)
@@ -42,7 +48,7 @@ def apsp_floyd_warshall(edges: DataFrame, by: Sequence[str] = (), blocks: int =
         for table in (before, within, arriving):
             table.discard()
     refuse_overflow(paths.df)
-    return paths.df
+    return paths.df.withColumnsRenamed({"edge_1": "source", "edge_2": "vertex"})
 
 
 def _closure(paths: Saved, by: Sequence[str]) -> Saved:
