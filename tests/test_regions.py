@@ -50,3 +50,18 @@ def test_a_suite_of_small_graphs_is_solved_within_tasks(spark, tmp_path, within_
         own = [row[1:] for row in rows if row[0] == spec_id]
         expected = brute_force.all_pairs([(u, v, edge) for u, v, edge, _ in own if edge is not None])
         assert sorted((u, v, length) for u, v, _, length in own) == sorted(expected)
+
+
+def test_routes_break_ties_across_regions_and_the_rest(spark, monkeypatch):
+    edges = [*districts(), *((vertex, vertex // 4, 1) for vertex in range(1, 14)), (ORIGIN, 0, 1), (0, -4, 5)]
+    shuffled, advance = set(), search._ShuffledSteps.advance
+
+    def record(steps, *more):
+        shuffled.add(steps.search.arcs.rows)
+        return advance(steps, *more)
+
+    monkeypatch.setattr(search._ShuffledSteps, "advance", record)
+    best = {u: brute_force.best_routes(edges, u) for u in brute_force.adjacency(edges)}
+    expected = [(u, v, way[1], length, len(way) - 1) for u in best for v, (length, way) in best[u].items() if u != v]
+    assert_rows(routes.routing_table(edge_table(spark, edges)), expected)
+    assert max(shuffled, default=0) <= 15 + len(BEHIND_SINK)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.arcs import first_steps, labels_as_paths, prepare_arcs
 from wayfold.operators.edges import min_edges, with_hops, without_loops
+from wayfold.operators.everywhere import search_everywhere
 from wayfold.plans import rules
 from wayfold.plans.search import Search
 from wayfold.schema import PAIR
@@ -19,9 +20,12 @@ def _search_carrying(
 ) -> DataFrame:
     """Shortest paths whose labels carry one more column, which also breaks the last ties."""
     arcs = prepare_arcs(edges)
-    seeds = with_hops(first_steps(arcs.df, sources)).withColumn(name, initial)
-    rule = rules.shortest_then({"hops": F.col("hops") + 1, name: moved})
-    return labels_as_paths(Search(arcs, rule, keys=["source"]).run(seeds).labels)
+    search = Search(arcs, rules.shortest_then({"hops": F.col("hops") + 1, name: moved}), keys=["source"])
+
+    def seeds(first: DataFrame) -> DataFrame:
+        return with_hops(first_steps(first, sources)).withColumn(name, initial)
+
+    return labels_as_paths(search_everywhere(search, seeds) if sources is None else search.run(seeds(arcs.df)).labels)
 
 
 def routing_table(edges: DataFrame) -> DataFrame:
