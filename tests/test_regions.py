@@ -52,6 +52,24 @@ def test_a_suite_of_small_graphs_is_solved_within_tasks(spark, tmp_path, within_
         assert sorted((u, v, length) for u, v, _, length in own) == sorted(expected)
 
 
+def test_the_linear_strategy_finishes_small_regions_within_tasks(spark, within_tasks):
+    assert_rows(wayfold.apsp_linear(edge_table(spark, districts())), brute_force.all_pairs(districts()))
+
+
+def test_regions_take_names_fractions_and_a_hop_limit(spark, within_tasks):
+    rows = [("g", "a", "b", 0.5), ("g", "b", "c", 0.25), ("g", "c", "d", 0.0), ("h", "d", "a", 1.0)]
+    edges = table(spark, rows, "name string, edge_1 string, edge_2 string, length double")
+    expected = [*rows, ("g", "a", "c", 0.75), ("g", "b", "d", 0.25)]
+    assert_rows(wayfold.apsp_linear(edges, by=["name"], max_hops=2), expected)
+
+
+def test_bottlenecks_are_found_within_tasks(spark, within_tasks):
+    legs = {}
+    for limit in range(5, -1, -1):
+        legs |= {(u, v): limit for u, v, _ in brute_force.all_pairs([e for e in districts() if e[2] <= limit])}
+    assert_rows(shortest.bottleneck_paths(edge_table(spark, districts())), [(*pair, legs[pair]) for pair in legs])
+
+
 def test_routes_break_ties_across_regions_and_the_rest(spark, monkeypatch):
     edges = [*districts(), *((vertex, vertex // 4, 1) for vertex in range(1, 14)), (ORIGIN, 0, 1), (0, -4, 5)]
     shuffled, advance = set(), search._ShuffledSteps.advance

@@ -6,19 +6,23 @@ allowed; a negative cycle raises :class:`~wayfold.errors.NegativeCycleError`.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.arcs import first_steps, labels_as_paths, leaving, prepare_arcs
 from wayfold.operators.doubling import apsp_doubling
 from wayfold.operators.edges import as_edges, with_hops
+from wayfold.operators.everywhere import search_everywhere
 from wayfold.operators.floyd_warshall import apsp_floyd_warshall
+from wayfold.operators.matrices import distances_by_region, edge_by_edge, fits_matrices
 from wayfold.operators.names import with_numbered_vertices
 from wayfold.operators.negative_cycles import refuse_negative_cycles
 from wayfold.plans import rules
-from wayfold.plans.scratch import save
-from wayfold.plans.search import Search
+from wayfold.plans.scratch import Saved, save
+from wayfold.plans.search import Rule, Search
 from wayfold.schema import EDGE_COLUMNS, PAIR
 
 
@@ -66,8 +70,27 @@ def _edge_by_edge(
         refuse_negative_cycles(onward, by)
     rule = rules.shortest_with_hops() if count_hops else rules.shortest()
     search = Search(onward, rule, keys=[*by, "source"], match=by)
-    outcome = search.run(with_hops(seeds) if count_hops else seeds, None if max_hops is None else max_hops - 1)
-    return labels_as_paths(outcome.labels)
+    max_steps = None if max_hops is None else max_hops - 1
+    if sources is not None or pivots is not None:
+        return labels_as_paths(search.run(with_hops(seeds) if count_hops else seeds, max_steps).labels)
+    if not count_hops:
+        return labels_as_paths(_least_everywhere(arcs, by, rule, np.add, max_steps))
+    fewest_hops = rules.shortest_then({"hops": F.col("hops") + 1})
+    return labels_as_paths(search_everywhere(search, lambda own: with_hops(first_steps(own)), max_steps, fewest_hops))
+
+
+def _least_everywhere(
+    arcs: Saved, by: Sequence[str], rule: Rule, combine: np.ufunc, max_steps: int | None = None
+) -> DataFrame:
+    """The least ``length`` of all pairs. ``combine`` extends a length by a weight as ``rule`` does."""
+
+    def search(some: Saved) -> Search:
+        return Search(some, rule, keys=[*by, "source"], match=by)
+
+    if not fits_matrices(arcs):
+        return search_everywhere(search(arcs), max_steps=max_steps)
+    close = partial(edge_by_edge, max_steps=max_steps, combine=combine)
+    return distances_by_region(arcs, by, close, lambda rest: search(rest).run(first_steps(rest.df), max_steps).labels)
 
 
 STRATEGIES: dict[str, Callable[[DataFrame, Sequence[str]], DataFrame]] = {
@@ -101,6 +124,6 @@ def paths_via_pivots(edges: DataFrame, pivots: DataFrame) -> DataFrame:
 def bottleneck_paths(edges: DataFrame) -> DataFrame:
     """For every reachable pair, ``longest_leg``: the least range per edge that allows the journey."""
     arcs = prepare_arcs(edges, allow_negative=True)
-    search = Search(arcs, rules.least({"length": F.greatest("length", "weight")}), keys=["source"])
-    paths = labels_as_paths(search.run(first_steps(arcs.df)).labels)
+    rule = rules.least({"length": F.greatest("length", "weight")})
+    paths = labels_as_paths(_least_everywhere(arcs, (), rule, np.maximum))
     return paths.select(*PAIR, F.col("length").alias("longest_leg"))
