@@ -41,6 +41,11 @@ def within_tasks(monkeypatch):
         monkeypatch.setattr(owner, name, lambda *_: pytest.fail("a step was shuffled"))
 
 
+def test_doubling_finishes_small_regions_within_tasks(spark, within_tasks):
+    edges = [*districts(), *((vertex, (vertex + 1) % 11, vertex % 3) for vertex in range(11))]
+    assert_rows(wayfold.apsp_doubling(edge_table(spark, edges)), brute_force.all_pairs(edges))
+
+
 def test_a_suite_of_small_graphs_is_solved_within_tasks(spark, tmp_path, within_tasks):
     schema = "spec_id bigint, nodes bigint, drop_prob double, max_w bigint, n_graphs bigint"
     specs = table(spark, [(1, 5, 0.6, 9, 2), (2, 4, 0.5, 9, 1), (3, 1, 0.0, 1, 1), (4, 3, 1.0, 1, 1)], schema)

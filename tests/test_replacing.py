@@ -8,6 +8,7 @@ from tests.helpers import assert_rows, edge_table, table
 from tests.test_files import write, written_rows
 from wayfold import write_paths_csv
 from wayfold.jobs import folders, solve
+from wayfold.plans.settings import overridden
 from wayfold.schema import CSV_HEADER, INTEGER_EDGES
 from wayfold.sources import filesystem
 from wayfold.sources.outputs import VERSIONS
@@ -93,3 +94,14 @@ def test_generating_again_overwrites_the_plain_files(spark, tmp_path):
     folders.generate_graphs(table(spark, [(1, 5, 0.0, 9, 1), (2, 5, 0.0, 9, 1)], SPECS), 0, output, plain_files=True)
     folders.generate_graphs(table(spark, [(2, 1, 0.0, 1, 1)], SPECS), 0, output, plain_files=True, replace=True)
     assert visible(output) == ["graph_2.csv"] and written_rows(f"{output}/graph_2.csv") == [(0, 0, 1)]
+
+
+def test_replacing_many_entries_looks_up_the_file_system_only_a_few_times(spark, tmp_path, monkeypatch):
+    for number in range(60):
+        write(tmp_path / "out" / f"old {number}.csv", CSV_HEADER)
+        write(tmp_path / "draft" / f"new %{number}.csv", CSV_HEADER)
+    filesystem.record_as_written(spark, f"{tmp_path}/out")
+    expected, resolved, resolve = visible(tmp_path / "draft"), [], filesystem._resolve
+    monkeypatch.setattr(filesystem, "_resolve", lambda spark, path: resolved.append(path) or resolve(spark, path))
+    filesystem.replace_own(spark, f"{tmp_path}/draft", f"{tmp_path}/out")
+    assert visible(tmp_path / "out") == expected and len(resolved) < 20

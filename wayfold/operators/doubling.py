@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.algebra import union_paths
 from wayfold.operators.arcs import first_steps, labels_as_paths, prepare_arcs
+from wayfold.operators.matrices import by_doubling, distances_by_region
 from wayfold.operators.negative_cycles import refuse_negative_cycles
 from wayfold.plans import rules
 from wayfold.plans.joins import split_join
@@ -37,6 +38,10 @@ def apsp_doubling(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     arcs = prepare_arcs(edges, by, allow_negative=True)
     if arcs.stats["lightest"] < 0:
         refuse_negative_cycles(arcs, by)
+    return labels_as_paths(distances_by_region(arcs, by, by_doubling, lambda rest: _by_joins(rest, by)))
+
+
+def _by_joins(arcs: Saved, by: Sequence[str]) -> DataFrame:
     keys = [*by, "source"]
     stats = {"full": F.count_if("fresh"), "too_long": F.count_if(F.isnull("length")), **count_searches(keys)}
     growing, finished = first_steps(arcs.df), []
@@ -44,7 +49,7 @@ def apsp_doubling(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     known = arcs.derive(growing)
     while True:
         doubled = _double(growing, known, by, saved.stats.get("full", saved.rows))
-        saved = save(doubled, sized_for(edges.sparkSession, _GROWTH * saved.rows), **stats)
+        saved = save(doubled, sized_for(arcs.df.sparkSession, _GROWTH * saved.rows), **stats)
         hops, too_long = 2 * hops, too_long + saved.stats["too_long"]
         _log.info("up to %d edges: %d paths, %d full", hops, saved.rows, saved.stats["full"])
         if disposable:
@@ -58,7 +63,7 @@ def apsp_doubling(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             finished.append(saved.derive(done))
     if too_long:
         refuse_overflow(known.df)
-    return labels_as_paths(known.df)
+    return known.df
 
 
 def _together(*parts: Saved) -> Saved:

@@ -11,6 +11,7 @@ from wayfold.operators import shortest
 from wayfold.operators.algebra import union_paths
 from wayfold.operators.compare import path_summary
 from wayfold.operators.edges import min_edges, without_vertices
+from wayfold.plans.settings import job_settings
 from wayfold.queries import sql
 from wayfold.queries.tables import Tables
 from wayfold.schema import INTEGER_EDGES
@@ -199,7 +200,9 @@ def rerun_to_same_output(spark: SparkSession, data_dir: str) -> DataFrame:
         solve.solve_csv(spark, "doubling", tables.as_csv(name), paths, replace=True)
         summaries.append(summary("solve", run_no, spark.read.csv(paths, INTEGER_EDGES, header=True)))
         folders.prepare_edge_lists(spark, lists, prepared, replace=True)
-        summaries.append(summary("prepare", run_no, spark.read.csv(prepared, INTEGER_EDGES, header=True)))
+        with job_settings(spark, graph_folder.listing_settings(spark)):
+            edges = spark.read.csv(prepared, INTEGER_EDGES, header=True)
+        summaries.append(summary("prepare", run_no, edges))
     return union_paths(*summaries)
 
 
