@@ -46,6 +46,22 @@ def test_doubling_finishes_small_regions_within_tasks(spark, within_tasks):
     assert_rows(wayfold.apsp_doubling(edge_table(spark, edges)), brute_force.all_pairs(edges))
 
 
+def test_only_the_large_components_of_a_folder_are_solved_by_joins(spark, monkeypatch):
+    tree = [(vertex, vertex // 3, 1) for vertex in range(1, 14)] + [(0, SINK, 1)]
+    graphs = {"small": [(1, 2, 5), (2, SINK, 1)], "large": districts() + tree}
+    joined, by_blocks = [], floyd_warshall._by_blocks
+
+    def record(arcs, *more):
+        joined.append(arcs.rows)
+        return by_blocks(arcs, *more)
+
+    monkeypatch.setattr(floyd_warshall, "_by_blocks", record)
+    edges = table(spark, [(name, *edge) for name in graphs for edge in graphs[name]], f"region string, {INTEGER_EDGES}")
+    expected = [(name, *path) for name in graphs for path in brute_force.all_pairs(graphs[name])]
+    assert_rows(wayfold.shortest_paths(edges, "floyd_warshall", by=["region"]), expected)
+    assert joined == [len(tree) + len(BEHIND_SINK)]
+
+
 def test_a_suite_of_small_graphs_is_solved_within_tasks(spark, tmp_path, within_tasks):
     schema = "spec_id bigint, nodes bigint, drop_prob double, max_w bigint, n_graphs bigint"
     specs = table(spark, [(1, 5, 0.6, 9, 2), (2, 4, 0.5, 9, 1), (3, 1, 0.0, 1, 1), (4, 3, 1.0, 1, 1)], schema)

@@ -28,11 +28,11 @@ def search_everywhere(
         return search.run(seeds(search.arcs.df), max_steps).labels
 
     def run(arcs: Saved, part: str | None = None) -> DataFrame:
-        onward = arcs.derive(arcs.df.where(~F.col("own") | ~regions.is_shared("tail")).drop("own"))
+        onward = arcs.derive(arcs.df.where(~F.col("_own") | ~regions.is_shared("tail")).drop("_own"))
         apart = [part] if part else []
         local = replace(search, arcs=onward, keys=[*apart, *search.keys], match=[*apart, *search.match], part=part)
-        return local.run(seeds(arcs.df.where("own").drop("own")), max_steps).labels.drop("region")
+        return local.run(seeds(arcs.df.where("_own").drop("_own")), max_steps).labels.drop("_region")
 
-    parts = [run(regions.small, "region")] + ([run(regions.rest)] if regions.rest else [])
+    parts = [run(regions.small, "_region")] + ([run(regions.rest)] if regions.rest else [])
     final = replace(search, rule=final_rule or search.rule)
     return regions.reunite(parts, lambda labels: final.merge(labels.withColumn("fresh", F.lit(True))))

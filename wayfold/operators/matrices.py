@@ -54,7 +54,7 @@ def distances_by_region(
         return labels.groupBy(columns[:-1]).agg(F.min("length").alias("length"))
 
     tasks = max(arcs.df.sparkSession.sparkContext.defaultParallelism, arcs.rows // _ARCS_PER_TASK)
-    dealt = regions.small.df.drop("own").repartition(tasks, "region")
+    dealt = regions.small.df.drop("_own").repartition(tasks, "_region")
     parts = [save(dealt.mapInArrow(per_task, first_steps(arcs.df).select(columns).schema)).df]
     if regions.rest:
         parts.append(across_tasks(regions.rest.select(*arcs.columns)).select(columns))
@@ -104,7 +104,7 @@ def _followed_by(lengths: np.ndarray, chosen: np.ndarray, onward: np.ndarray, co
 def _distances(arcs: pa.Table, by: Sequence[str], close: Closure) -> Iterator[list[pa.Array]]:
     """The columns of the labels of one task's regions, a stack at a time."""
     region = np.zeros(len(arcs), np.int64)
-    for name in ("region", *by):
+    for name in ("_region", *by):
         codes = arcs[name].combine_chunks().dictionary_encode().indices.to_numpy()
         _, first_arcs, region = np.unique(region * len(arcs) + codes, return_index=True, return_inverse=True)
     ends = pa.concat_arrays([*arcs["tail"].chunks, *arcs["head"].chunks]).dictionary_encode()

@@ -30,9 +30,9 @@ _MAX_SHARED = 128
 
 @dataclass(frozen=True)
 class Regions:
-    """The arcs of the ``small`` regions with their ``region``, and those of the ``rest``.
+    """The arcs of the ``small`` regions with their ``_region``, and those of the ``rest``.
 
-    An arc is ``own`` in exactly one region and a copy in any others. ``origins`` and ``shared`` are vertex hashes.
+    An arc is ``_own`` in exactly one region and a copy in any others. ``origins`` and ``shared`` are vertex hashes.
     """
 
     by: Sequence[str]
@@ -62,21 +62,21 @@ def find_regions(arcs: Saved, by: Sequence[str] = ()) -> Regions | None:
     if large.rows:
         parts.append(_by_component(large, by, origins, shared))
     placed = arcs.derive(union_paths(*parts))
-    rest = placed.df.where(F.isnull("region")).drop("region")
-    return Regions(by, placed.where(F.isnotnull("region")), None if rest.isEmpty() else save(rest), origins, shared)
+    rest = placed.df.where(F.isnull("_region")).drop("_region")
+    return Regions(by, placed.where(F.isnotnull("_region")), None if rest.isEmpty() else save(rest), origins, shared)
 
 
 def _whole_graphs(arcs: Saved, by: Sequence[str]) -> tuple[list[DataFrame], Saved]:
     """Make a region of every small graph, and give the arcs of the large ones. A graph without a name is rest."""
     graph = F.when(F.least(F.lit(True), *map(F.isnotnull, by)), F.xxhash64(*by))
     ends = F.approx_count_distinct("tail", 0.15) + F.approx_count_distinct("head", 0.15)
-    sizes = arcs.df.groupBy(graph.alias("region")).agg(ends.alias("ends"))
-    large = save(sizes.where(F.col("ends") > MAX_REGION_VERTICES).select("region").dropna())
-    placed = arcs.df.withColumns({"region": graph, "own": F.lit(True)})
+    sizes = arcs.df.groupBy(graph.alias("_region")).agg(ends.alias("ends"))
+    large = save(sizes.where(F.col("ends") > MAX_REGION_VERTICES).select("_region").dropna())
+    placed = arcs.df.withColumns({"_region": graph, "_own": F.lit(True)})
     if not large.rows:
         return [placed], large
-    theirs = placed.join(large.lookup(), "region", "semi").select(arcs.columns)
-    return [placed.join(large.lookup(), "region", "anti").select(placed.columns)], save(theirs)
+    theirs = placed.join(large.lookup(), "_region", "semi").select(arcs.columns)
+    return [placed.join(large.lookup(), "_region", "anti").select(placed.columns)], save(theirs)
 
 
 def _links(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -102,7 +102,7 @@ def _hubs(arcs: DataFrame, by: Sequence[str]) -> tuple[list[int], list[int]]:
 
 
 def _by_component(arcs: Saved, by: Sequence[str], origins: list[int], shared: list[int]) -> DataFrame:
-    """The arcs with their component as ``region``, null if it is too large, and the copies that regions need."""
+    """The arcs with their component as ``_region``, null if it is too large, and the copies that regions need."""
     links = _links(arcs.df, by)
     links = links.where(~F.col("tail").isin(origins) & ~F.col("head").isin(shared) & (F.col("tail") != F.col("head")))
     groups = save(linked_groups(links))
@@ -112,13 +112,13 @@ def _by_component(arcs: Saved, by: Sequence[str], origins: list[int], shared: li
     )
     tail, head = F.xxhash64(*by, "tail"), F.xxhash64(*by, "head")
     anchor = F.when(tail.isin(origins), head).otherwise(tail)
-    region = F.when(F.isnull("_too_large"), F.coalesce("_component", anchor)).alias("region")
+    region = F.when(F.isnull("_too_large"), F.coalesce("_component", anchor)).alias("_region")
     joined = arcs.df.join(members, anchor == F.col("_anchor"), "left").select(*arcs.columns, region)
     placed = save(joined, sized_for(arcs.df.sparkSession, arcs.rows)).df
     groups.discard()
-    own = placed.withColumn("own", F.lit(True))
+    own = placed.withColumn("_own", F.lit(True))
     if not shared:
         return own
-    entering = placed.where(head.isin(shared)).select(*by, "region").distinct()
+    entering = placed.where(head.isin(shared)).select(*by, "_region").distinct()
     copies = entering.join(F.broadcast(arcs.df.where(tail.isin(shared))), list(by) or None)
-    return own.unionByName(save(copies).df.withColumn("own", F.lit(False)))
+    return own.unionByName(save(copies).df.withColumn("_own", F.lit(False)))
