@@ -105,3 +105,11 @@ def test_replacing_many_entries_looks_up_the_file_system_only_a_few_times(spark,
     monkeypatch.setattr(filesystem, "_resolve", lambda spark, path: resolved.append(path) or resolve(spark, path))
     filesystem.replace_own(spark, f"{tmp_path}/draft", f"{tmp_path}/out")
     assert visible(tmp_path / "out") == expected and len(resolved) < 20
+
+
+def test_a_single_file_is_sorted_by_several_tasks_and_has_one_header(spark, tmp_path, monkeypatch):
+    rows, found, find = [(vertex * 37 % 101, vertex, 1) for vertex in range(300)], [], filesystem.find
+    monkeypatch.setattr(filesystem, "find", lambda *arguments: found.append(find(*arguments)) or found[-1])
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_paths_csv(edge_table(spark, rows), f"{tmp_path}/out.csv", single_file=True)
+    assert written_rows(tmp_path / "out.csv") == sorted(rows) and max(map(len, found)) > 1
