@@ -331,3 +331,11 @@ def test_the_command_line_solves_a_generated_suite(spark, tmp_path, capsys):
     assert sorted(written_rows(tmp_path / "out.csv")) == sorted(written_rows(tmp_path / "expected" / "graph_1.csv"))
     assert cli.main(command) == 2
     assert "already exists" in capsys.readouterr().err
+
+
+def test_small_files_that_are_named_alike_are_written_by_all_tasks(spark, tmp_path):
+    sizes = {f"dense_{number}.csv": 30 for number in range(30)} | {f"sparse_{number}.csv": 1 for number in range(90)}
+    lines = [(name, line_no, CSV_HEADER) for name, size in sizes.items() for line_no in range(size)]
+    graph_folder.write_lines(table(spark, lines, "file_name string, line_no bigint, line_text string"), str(tmp_path))
+    tasks = [part.name.split("-")[1] for part in tmp_path.glob("*/part-*")]
+    assert len(tasks) == len(sizes) and max(map(tasks.count, tasks)) < len(sizes) / 2

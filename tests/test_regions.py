@@ -84,6 +84,13 @@ def test_regions_take_names_fractions_and_a_hop_limit(spark, within_tasks):
     assert_rows(wayfold.apsp_linear(edges, by=["name"], max_hops=2), expected)
 
 
+def test_lengths_near_the_limit_of_64_bits_stay_exact(spark, tmp_path, within_tasks):
+    edges = [(vertex, (vertex + 1) % 5, 10**18 - 1) for vertex in range(5)]
+    write(tmp_path / "in" / "ring.csv", CSV_HEADER, *(",".join(map(str, edge)) for edge in edges))
+    paths = folders.solve_graph_folder(spark, "linear", f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_rows(paths.drop("file_name"), brute_force.all_pairs(edges))
+
+
 def test_bottlenecks_are_found_within_tasks(spark, within_tasks):
     legs = {}
     for limit in range(5, -1, -1):
