@@ -91,6 +91,11 @@ def test_lengths_near_the_limit_of_64_bits_stay_exact(spark, tmp_path, within_ta
     assert_rows(paths.drop("file_name"), brute_force.all_pairs(edges))
 
 
+def test_detours_are_found_within_tasks(spark, within_tasks):
+    detours = alternatives.edge_failure_detours(edge_table(spark, districts()))
+    assert_rows(detours, brute_force.edge_failure_detours(districts()))
+
+
 def test_bottlenecks_are_found_within_tasks(spark, within_tasks):
     legs = {}
     for limit in range(5, -1, -1):

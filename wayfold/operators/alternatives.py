@@ -12,6 +12,7 @@ from wayfold.operators.arcs import (
     reversed_arcs,
     standing_starts,
 )
+from wayfold.operators.everywhere import search_everywhere
 from wayfold.plans import rules
 from wayfold.plans.search import Search
 from wayfold.schema import PAIR
@@ -34,9 +35,9 @@ def edge_failure_detours(edges: DataFrame) -> DataFrame:
     """
     arcs = prepare_arcs(edges).where(F.col("tail") != F.col("head"))
     forks = arcs.df.groupBy(F.col("tail").alias("vertex")).count().where(F.col("count") > 1)
-    seeds = first_steps(arcs.df, forks).withColumn("first", F.col("vertex"))
     rule = rules.shortest_few(2, distinct_by="first")
-    labels = Search(arcs, rule, keys=["source"], admit=F.col("head") != F.col("source")).run(seeds).labels
+    search = Search(arcs, rule, keys=["source"], admit=F.col("head") != F.col("source"))
+    labels = search_everywhere(search, lambda own: first_steps(own, forks).withColumn("first", F.col("vertex")))
     around = labels_as_paths(labels.where(F.col("first") != F.col("vertex")))
     detours = around.groupBy(PAIR).agg(F.min("length").alias("detour_length"))
     return arcs_as_edges(arcs.df).join(detours, PAIR, "left")
