@@ -4,22 +4,23 @@ Among the walks of least length, those with the fewest edges are preferred. That
 circling through edges of length zero. Remaining ties go to the smaller vertex id.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.arcs import first_steps, labels_as_paths, prepare_arcs
 from wayfold.operators.edges import min_edges, with_hops, without_loops
 from wayfold.operators.everywhere import search_everywhere
+from wayfold.operators.sweeps import Lanes, suits_clusters
 from wayfold.plans import rules
+from wayfold.plans.scratch import Saved
 from wayfold.plans.search import Search
 from wayfold.schema import PAIR
 
 
-def _search_carrying(
-    edges: DataFrame, sources: DataFrame | None, name: str, initial: Column, moved: Column
-) -> DataFrame:
+def _search_carrying(arcs: Saved, sources: DataFrame | None, name: str, initial: Column, moved: Column) -> DataFrame:
     """Shortest paths whose labels carry one more column, which also breaks the last ties."""
-    arcs = prepare_arcs(edges)
     search = Search(arcs, rules.shortest_then({"hops": F.col("hops") + 1, name: moved}), keys=["source"])
 
     def seeds(first: DataFrame) -> DataFrame:
@@ -30,16 +31,41 @@ def _search_carrying(
 
 def routing_table(edges: DataFrame) -> DataFrame:
     """For every vertex and every other that it reaches, the ``next_vertex`` to forward to."""
-    paths = _search_carrying(edges, None, "next_vertex", F.col("vertex"), F.col("next_vertex"))
+    paths = _search_carrying(prepare_arcs(edges), None, "next_vertex", F.col("vertex"), F.col("next_vertex"))
     return without_loops(paths).select(*PAIR, "next_vertex", "length", "hops")
 
 
 def shortest_path_trees(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """For each ``root`` and every other ``vertex`` it reaches, the ``parent`` on the way there."""
-    paths = without_loops(_search_carrying(edges, roots, "parent", F.col("source"), F.col("tail")))
+    arcs = prepare_arcs(edges)
+    scale = arcs.rows + 1
+    scaled = arcs.derive(arcs.df.withColumn("weight", F.col("weight") * scale + 1))
+    scaled = replace(scaled, stats={"heaviest": arcs.stats["heaviest"] * scale + 1})
+    if suits_clusters(scaled):
+        return _trees_by_lanes(scaled, roots, scale)
+    paths = without_loops(_search_carrying(arcs, roots, "parent", F.col("source"), F.col("tail")))
     return paths.select(F.col("edge_1").alias("root"), F.col("edge_2").alias("vertex"), "parent", "length", "hops")
 
 
+def _trees_by_lanes(scaled: Saved, roots: DataFrame, scale: int) -> DataFrame:
+    """The trees of a large network, where a path's ``scaled`` length is its length times ``scale`` plus its hops.
+
+    One number per root thus orders the paths, and the parents need not travel: one join finds them at the end.
+    """
+    vertex_type = scaled.df.schema["tail"].dataType
+    lanes = Lanes(scaled, roots.select(F.col("vertex").cast(vertex_type)))
+    lengths, seats = lanes.search().drop("fresh"), range(lanes.width)
+    at_tail = lengths.toDF("lane", "tail", *lanes.columns("before"))
+    arriving = at_tail.join(scaled.lookup().withColumnRenamed("head", "vertex"), "tail")
+    parents = [F.expr(f"min(if(before_{i} + weight = length_{i}, tail, NULL)) AS parent_{i}") for i in seats]
+    found = arriving.join(lengths, ["lane", "vertex"]).groupBy(lengths.columns).agg(*parents)
+    seated = ", ".join(f"struct({i} AS seat, parent_{i} AS parent, length_{i} AS length)" for i in seats)
+    branches = found.selectExpr("lane", "vertex", f"inline(array({seated}))").dropna(subset="parent")
+    return branches.join(lanes.seats.lookup(), ["lane", "seat"]).selectExpr(
+        "landmark AS root", "vertex", "parent", f"length DIV {scale} AS length", f"length % {scale} AS hops"
+    )
+
+
 def with_routes(edges: DataFrame, journeys: DataFrame) -> DataFrame:
     """Add ``route``, the list of vertices from ``edge_1`` to ``edge_2``, and its ``length``.
 
@@ -47,7 +73,7 @@ def with_routes(edges: DataFrame, journeys: DataFrame) -> DataFrame:
     """
     origins = journeys.select(F.col("edge_1").alias("vertex"))
     onward = F.array_append("route", F.col("head"))
-    paths = _search_carrying(edges, origins, "route", F.array("source", "vertex"), onward)
+    paths = _search_carrying(prepare_arcs(edges), origins, "route", F.array("source", "vertex"), onward)
     return journeys.join(paths.select(*PAIR, "route", "length"), PAIR, "left")
 
 

@@ -3,6 +3,7 @@
 In a connected network every landmark reaches nearly every vertex. Instead of one row per landmark and
 vertex, the landmarks are dealt into *lanes*, and a vertex has one row per lane with a length column for
 each landmark in it. The keys, the join and the hash probe are then paid once for the whole lane.
+A large network of whole lengths is searched cluster by cluster; see :mod:`wayfold.operators.clusters`.
 """
 
 import math
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from wayfold.errors import LengthOverflowError
 from wayfold.functions.lengths import OVERFLOW_MESSAGE
 from wayfold.operators.arcs import first_steps, in_both_directions, standing_starts, two_way_arcs
+from wayfold.operators.clusters import Clusters
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Search
+from wayfold.plans.settings import regions_from_arcs
 from wayfold.schema import LONG_MAX
 
 MAX_LANE_WIDTH = 16
@@ -23,6 +26,13 @@ _NUMBERED_PER_TASK = 100_000
 _SATURATING_SUM = f"nvl2({{0}}, coalesce(try_add({{0}}, weight), {LONG_MAX}), NULL)"
 
 
+def suits_clusters(arcs: Saved) -> bool:
+    """Whether the prepared ``arcs`` are too many to broadcast, with whole lengths whose sums cannot overflow."""
+    heaviest = arcs.stats["heaviest"]
+    is_exact = isinstance(heaviest, int) and heaviest * (arcs.rows + 1) < LONG_MAX
+    return is_exact and not arcs.fits_broadcast and arcs.rows >= max(1, regions_from_arcs(arcs.df.sparkSession))
+
+
 class Lanes:
     """Searches from ``landmarks`` along prepared ``arcs``, and also against them if ``both_ways``.
 
@@ -35,6 +45,7 @@ class Lanes:
         self.direction = ["backward"] if both_ways else []
         heaviest = arcs.stats["heaviest"]
         self._may_overflow = isinstance(heaviest, int) and heaviest * (arcs.rows + 1) >= LONG_MAX
+        self._to_cluster = arcs if suits_clusters(self.arcs) else None
         distinct = save(landmarks.select(F.col("vertex").alias("landmark")).dropna().distinct())
         count = max(distinct.rows, 1)
         lanes = math.ceil(count / MAX_LANE_WIDTH)
@@ -67,6 +78,9 @@ class Lanes:
         else:
             first = first_steps(self.arcs.df).join(self.seats.lookup(), F.col("source") == F.col("landmark"))
         seeds = first.select("lane", *self.direction, "vertex", *self.in_own_seat("length", "length"))
+        if self._to_cluster and (clusters := Clusters(self._to_cluster)).fit_tasks():
+            arcs = two_way_arcs(clusters.arcs) if self.direction else clusters.arcs
+            return clusters.search(arcs, seeds, self.direction, math.ceil(self.seats.rows / self.width))
         total = _SATURATING_SUM if self._may_overflow else "{0} + weight"
         longer = {name: F.expr(total.format(name)) for name in self.columns("length")}
         search = Search(self.arcs, rules.least(longer), keys=["lane", *self.direction], match=self.direction)
