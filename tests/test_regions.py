@@ -96,6 +96,17 @@ def test_detours_are_found_within_tasks(spark, within_tasks):
     assert_rows(detours, brute_force.edge_failure_detours(districts()))
 
 
+def test_paths_through_several_regions_are_each_counted_once(spark, within_tasks):
+    edges = districts(lengths=range(1, 3))
+    graph, expected = brute_force.adjacency(edges), []
+    for source in graph:
+        lengths, counts = brute_force.dijkstra(graph, source), Counter([source])
+        for u, length in lengths.items():
+            counts.update({v: counts[u] for v, weight in graph[u].items() if length + weight == lengths[v]})
+        expected += [(source, v, length, counts[v]) for v, length in lengths.items() if v != source]
+    assert_rows(betweenness.shortest_path_counts(edge_table(spark, edges)), expected)
+
+
 def test_bottlenecks_are_found_within_tasks(spark, within_tasks):
     legs = {}
     for limit in range(5, -1, -1):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wayfold.errors import InvalidEdgesError
 from wayfold.operators.arcs import arc_ends, best_connected, first_steps, labels_as_paths, prepare_arcs, reversed_arcs
+from wayfold.operators.everywhere import search_everywhere
 from wayfold.operators.facilities import nearest_sources
 from wayfold.operators.sweeps import Lanes
 from wayfold.plans import rules
@@ -70,10 +71,12 @@ def _positive_arcs(edges: DataFrame) -> Saved:
 
 def _count_paths(arcs: Saved, count_type: str) -> DataFrame:
     one = F.lit(1).cast(count_type)
-    seeds = first_steps(arcs.df).where(F.col("source") != F.col("vertex"))
+
+    def seeds(first: DataFrame) -> DataFrame:
+        return first_steps(first).where(F.col("source") != F.col("vertex")).withColumns({"paths": one, "unsent": one})
+
     search = Search(arcs, rules.shortest_counted(), keys=["source"], admit=F.col("head") != F.col("source"))
-    labels = search.run(seeds.withColumns({"paths": one, "unsent": one})).labels
-    return labels.select("source", "vertex", "length", "paths")
+    return search_everywhere(search, seeds).select("source", "vertex", "length", "paths")
 
 
 def _flows_by_lane(arcs: Saved, lanes: Lanes) -> DataFrame:
