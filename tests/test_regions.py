@@ -127,3 +127,16 @@ def test_routes_break_ties_across_regions_and_the_rest(spark, monkeypatch):
     expected = [(u, v, way[1], length, len(way) - 1) for u in best for v, (length, way) in best[u].items() if u != v]
     assert_rows(routes.routing_table(edge_table(spark, edges)), expected)
     assert max(shuffled, default=0) <= 15 + len(BEHIND_SINK)
+
+
+def test_a_negative_cycle_in_one_region_leaves_shared_pairs_unbounded(spark, monkeypatch):
+    edges, shapes, run = [*districts(), (ORIGIN, 1, 9), (1, 1, -1), (1, -4, 9), (2, SINK, -1)], [], search._Steps.run
+
+    def record(steps, *more):
+        shapes.append(type(steps))
+        return run(steps, *more)
+
+    monkeypatch.setattr(search._Steps, "run", record)
+    with overridden(spark, {BROADCAST_BYTES: "100000"}):
+        assert_rows(signed.apsp_signed(edge_table(spark, edges)), brute_force.signed_all_pairs(edges))
+    assert shapes[-1] is search._PartitionedSteps

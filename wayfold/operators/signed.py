@@ -8,6 +8,7 @@ from wayfold.functions.lengths import add_or_fail
 from wayfold.operators.arcs import arcs_as_edges, first_steps, labels_as_paths, prepare_arcs, with_end_values
 from wayfold.operators.components import strong_components_of
 from wayfold.operators.edges import without_vertices
+from wayfold.operators.everywhere import search_everywhere
 from wayfold.operators.negative_cycles import negative_cycle_anchors
 from wayfold.plans import rules
 from wayfold.plans.scratch import save
@@ -29,9 +30,9 @@ def apsp_signed(edges: DataFrame) -> DataFrame:
 
     unbounded = F.col("length") == bottom
     moved = F.when(unbounded | (F.col("weight") == bottom), bottom).otherwise(rules.longer())
-    outcome = Search(arcs, rules.least({"length": moved}), keys=["source"]).run(first_steps(arcs.df))
+    labels = search_everywhere(Search(arcs, rules.least({"length": moved}), keys=["source"]))
     length = F.when(~unbounded, F.col("length")).alias("length")
-    return labels_as_paths(outcome.labels).select(*PAIR, length, unbounded.alias("is_unbounded"))
+    return labels_as_paths(labels).select(*PAIR, length, unbounded.alias("is_unbounded"))
 
 
 def negative_cycle_vertices(edges: DataFrame) -> DataFrame:
