@@ -1,125 +1,208 @@
-"""Landmark searches across a large connected network that shuffle only where a path changes cluster.
+"""Searches across a large connected network that shuffle only where a path changes cluster.
 
-Vertices that short arcs connect are grouped into *clusters*. In one round a task follows every improvement to its end
-within its own clusters, and offers what crosses their borders to the neighbouring ones. The rounds are as many as the
-borders on a shortest path rather than its edges, and each involves only the clusters that were offered something.
-Any grouping gives the same lengths.
+The arcs are dealt into *clusters* of nearby vertices. A vertex with arcs in several clusters is a *gate*. A hub is
+not near anything: each of its arcs goes to the cluster of the other end. A search first settles the gates alone, in
+rounds that cross one cluster each. The lengths of all other vertices then follow within tasks, from the *entries* of
+their cluster: the lengths at its gates, and the seeds that lie in it. Any grouping gives the same lengths.
 """
 
+import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from wayfold.operators.arcs import with_end_values
-from wayfold.operators.components import linked_groups
+from wayfold.operators.arcs import degrees, with_end_values
+from wayfold.operators.components import contract_links
+from wayfold.operators.subgraphs import ABSENT, Cluster, one_row
+from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
-from wayfold.plans.settings import rows_per_task, sized_for
+from wayfold.plans.settings import regions_from_arcs, sized_for
 
 # Tasks carry the code of this module with them, so executors need only NumPy and Arrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Clusters grow along this share of the arcs, the shortest, for a few levels. One that gets too large is dissolved.
-_SHORT_ARCS = 0.9
-_LEVELS = 5
-_MAX_CLUSTER_VERTICES = 50_000
-_ARCS_PER_TASK = 500_000
+Work = Callable[[Cluster, pa.Table], Iterable[dict]]
+
+# Joins contract the network by at least this many levels, and until its outline has at most this many links.
+_LEVELS = 3
+_MAX_OUTLINE_LINKS = 1_000_000
+_PAIRINGS = 64
+_ARCS_PER_CLUSTER = 64_000
+_ARCS_PER_TASK = 250_000
+# Groups below this share of a full cluster are pooled with others.
+_POOLED_BELOW = 1 / 8
+# A hub has more than this many times the mean degree.
+_HUB_ABOVE = 16
+
+
+def is_large(arcs: Saved) -> bool:
+    """Whether there are enough arcs to repay finding their clusters."""
+    return arcs.rows >= max(1, regions_from_arcs(arcs.df.sparkSession))
 
 
 class Clusters:
-    """The ``arcs`` of a network with their ``tail_cluster`` and ``head_cluster``."""
+    """A network of whole lengths, stored as one row per cluster.
+
+    ``gates`` has a row ``(cluster, vertex)`` for each cluster of each gate, and ``degrees`` one for every vertex.
+    """
 
     def __init__(self, arcs: Saved):
         spark = arcs.df.sparkSession
-        short = arcs.df.agg(F.percentile_approx("weight", _SHORT_ARCS, 1000)).first()[0]
-        groups = save(linked_groups(arcs.df.where(F.col("weight") <= short), _LEVELS)).df
-        too_large = save(groups.groupBy("group").count().where(F.col("count") > _MAX_CLUSTER_VERTICES))
-        kept = groups.join(too_large.lookup(), "group", "anti")
-        self._members = kept.select("vertex", F.hash("group").alias("cluster"))
-        alone = {f"{end}_cluster": F.coalesce(f"{end}_cluster", F.hash(end)) for end in ("tail", "head")}
-        placed = with_end_values(arcs.df, self._members, "left").withColumns(alone)
-        self.arcs = save(placed, sized_for(spark, arcs.rows))
-
-    def fit_tasks(self) -> bool:
-        """Whether no cluster, such as that of a hub, has more arcs than a task should hold."""
-        ends = self.arcs.df.select(F.explode(F.array("tail_cluster", "head_cluster")).alias("cluster"))
-        most = ends.groupBy("cluster").count().agg(F.max("count")).first()[0]
-        return most <= rows_per_task(ends.sparkSession)
-
-    def search(self, arcs: Saved, seeds: DataFrame, match: Sequence[str], n_lanes: int) -> DataFrame:
-        """The least lengths per ``lane`` and ``vertex``, in each further column of ``seeds``. No sum may overflow.
-
-        ``arcs`` are those of the clusters, or several arrangements of them that ``match`` tells apart.
+        cores = spark.sparkContext.defaultParallelism
+        self.vertex_type = dict(arcs.df.dtypes)["tail"]
+        self.tasks = max(cores, arcs.rows // _ARCS_PER_TASK)
+        self.degrees = save(degrees(arcs.df), sized_for(spark, arcs.rows))
+        self.arc_lists = f"vertices array<{self.vertex_type}>, tails array<int>, heads array<int>, weights array<long>"
+        placed = _with_cluster(arcs, self.degrees, min(_ARCS_PER_CLUSTER, math.ceil(arcs.rows / cores)))
+        schema = StructType.fromDDL(f"cluster long, {self.arc_lists}")
+        arrow_schema = to_arrow_schema(schema)
+        grouped = placed.repartition(self.tasks, "cluster").groupBy("cluster")
+        self._whole = save(grouped.applyInArrow(lambda own: pa.table(_packed(own), arrow_schema), schema)).df
+
+        self._members = self._whole.select("cluster", F.explode("vertices").alias("vertex"))
+        homes = self._members.groupBy("vertex").agg(F.min("cluster").alias("home"), F.count("*").alias("copies"))
+        shared = save(homes.where("copies > 1").join(self.degrees.df, "vertex"))
+        listed = F.sort_array(F.collect_list(F.struct("vertex", "home", "degree"))).alias("gates")
+        lists = self._members.join(shared.lookup(), "vertex").groupBy("cluster").agg(listed)
+        self._gate_lists = save(lists, longest=F.max(F.size("gates")))
+        self.most_gates = self._gate_lists.stats["longest"] or 0
+        self.gates = save(self._gate_lists.df.select("cluster", F.explode("gates.vertex").alias("vertex"))).df
+
+    def apply(self, work: Work, given: DataFrame, schema: str, **columns: Column) -> DataFrame:
+        """The tables that ``work`` yields for every cluster and its rows of ``given``.
+
+        ``columns`` are added to the cluster's stored row first. What ``work`` leaves out of ``schema`` is null.
         """
-        seats = [name for name in seeds.columns if name not in ("lane", "vertex", *match)]
-        tasks = max(seeds.sparkSession.sparkContext.defaultParallelism, n_lanes * arcs.rows // _ARCS_PER_TASK)
-
-        def dealt(rows: DataFrame, busy: DataFrame):
-            shares = rows.join(busy, "cluster", "semi").withColumn("share", F.pmod("cluster", F.lit(4 * tasks)))
-            return shares.repartition(tasks, "share", *match).groupBy("share", *match)
-
-        def settle(labels: pa.Table, own_arcs: pa.Table) -> pa.Table:
-            return _settled(labels.drop_columns("share"), own_arcs, seats, match)
-
-        start = {"cluster": F.coalesce("cluster", F.hash("vertex")), "fresh": F.lit(True)}
-        labels = save(seeds.join(self._members, "vertex", "left").withColumns(start), offers=F.count_if("fresh"))
-        leaving = arcs.df.withColumnRenamed("tail_cluster", "cluster")
-        while labels.stats["offers"]:
-            busy = save(labels.df.where("fresh").select("cluster").distinct())
-            together = dealt(labels.df, busy.lookup()).cogroup(dealt(leaving, busy.lookup()))
-            idle = labels.df.join(busy.lookup(), "cluster", "anti")
-            after = idle.unionByName(together.applyInArrow(settle, labels.df.schema))
-            before, labels = labels, save(after, offers=F.count_if("fresh"))
+        return self._apply(self._whole.withColumns(columns), work, given, schema)
+
+    def entries(self, seeds: DataFrame) -> DataFrame:
+        """Settle the gates. ``seeds`` has ``lane, backward, vertex, length_0, ...``, and no sum may overflow."""
+        seats, cell = seeds.columns[3:], [F.col(name) for name in seeds.columns[:3]]
+        merge = rules.least({seat: F.col(seat) for seat in seats}).merge
+        placed = save(self._members.join(save(seeds).lookup(), "vertex")).df
+        offers = self._lengths(self._whole, placed, at_gates=True).withColumn("fresh", F.lit(True))
+        labels = save(merge(offers, cell), fresh=F.count_if("fresh"))
+        while labels.stats["fresh"]:
+            offers = self._lengths(self._crossings, labels.df.where("fresh").join(self.gates, "vertex"), at_gates=True)
+            both = labels.df.withColumn("fresh", F.lit(False)).unionByName(offers.withColumn("fresh", F.lit(True)))
+            before, labels = labels, save(merge(both, cell), fresh=F.count_if("fresh"))
             before.discard()
-            busy.discard()
-        return labels.df.select(*seeds.columns, "fresh")
-
-
-def _settled(labels: pa.Table, arcs: pa.Table, seats: Sequence[str], match: Sequence[str]) -> pa.Table:
-    """The labels of some clusters once the ``fresh`` offers have spread, and fresh offers for their neighbours.
-
-    An arc may lead into a cluster that is not here, whose vertices have no arcs to pass anything on.
-    """
-    if not len(labels):
-        return labels
-    named = pa.concat_arrays([*labels["vertex"].chunks, *arcs["tail"].chunks, *arcs["head"].chunks]).dictionary_encode()
-    labelled, tails, heads = np.split(named.indices.to_numpy(), [len(labels), len(labels) + len(arcs)])
-    cluster = np.empty(len(named.dictionary), np.int32)
-    for ends, known in ((heads, arcs["head_cluster"]), (tails, arcs["cluster"]), (labelled, labels["cluster"])):
-        cluster[ends] = known.to_numpy()
-    elsewhere = ~np.isin(cluster, labels["cluster"].unique().to_numpy())
-    order = np.argsort(tails)
-    heads, weights = heads[order], arcs["weight"].to_numpy()[order]
-    bounds = np.append(0, np.cumsum(np.bincount(tails, minlength=len(cluster))))
-
-    absent, fresh, lanes = np.iinfo(np.int64).max, labels["fresh"].to_numpy(), labels["lane"].to_numpy()
-    given, settled = [labels[seat].fill_null(absent).to_numpy() for seat in seats], []
-    for lane, first_row in zip(*np.unique(lanes, return_index=True)):
-        old, offered = np.flatnonzero((lanes == lane) & ~fresh), np.flatnonzero((lanes == lane) & fresh)
-        lengths = np.full((len(seats), len(cluster)), absent)
-        for best, values in zip(lengths, given):
-            best[labelled[old]] = values[old]
-            _spread(best, labelled[offered], values[offered], bounds, heads, weights)
-        reached = np.flatnonzero((lengths < absent).any(axis=0))
-        columns = {"vertex": named.dictionary.take(reached), "cluster": cluster[reached], "fresh": elsewhere[reached]}
-        columns |= {name: pa.repeat(labels[name][first_row], len(reached)) for name in ("lane", *match)}
-        columns |= {seat: pa.array(best, mask=best == absent) for seat, best in zip(seats, lengths[:, reached])}
-        settled.append(pa.table(columns))
-    return pa.concat_tables(settled)
-
-
-def _spread(
-    best: np.ndarray, at: np.ndarray, offers: np.ndarray, bounds: np.ndarray, heads: np.ndarray, weights: np.ndarray
-) -> None:
-    """Lower ``best`` by the ``offers`` and all that follows from them. A vertex's arcs lie between its ``bounds``."""
-    while (better := offers < best[at]).any():
-        np.minimum.at(best, at[better], offers[better])
-        at = np.sort(at[better])
-        improved = at[np.diff(at, prepend=-1) > 0]
-        counts = bounds[improved + 1] - bounds[improved]
-        leaving = np.repeat(bounds[improved + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())
-        at, offers = heads[leaving], np.repeat(best[improved], counts) + weights[leaving]
+        return save(placed.unionByName(labels.df.drop("fresh").join(self.gates, "vertex"))).df
+
+    def lengths(self, entries: DataFrame, vertices: list | None = None) -> DataFrame:
+        """The least lengths of all vertices, or of a few, in the columns of the seeds."""
+        if vertices is None:
+            return self._lengths(self._whole, entries, at_gates=False)
+        wanted = F.col("vertex").isin(vertices)
+        return self.lengths(save(entries.join(self._members.where(wanted), "cluster", "semi")).df).where(wanted)
+
+    @cached_property
+    def _crossings(self) -> DataFrame:
+        return save(self.apply(_gate_to_gate, self.gates, f"cluster long, {self.arc_lists}")).df
+
+    def _lengths(self, stored: DataFrame, entries: DataFrame, at_gates: bool) -> DataFrame:
+        seats = [name for name in entries.columns if name.startswith("length_")]
+        schema = f"lane long, backward boolean, vertex {self.vertex_type}, " + ", ".join(f"{s} long" for s in seats)
+        entered = stored.join(F.broadcast(entries.select("cluster").distinct()), "cluster", "semi")
+        return self._apply(entered, partial(_reached, seats=seats, at_gates=at_gates), entries, schema)
+
+    def _apply(self, stored: DataFrame, work: Work, given: DataFrame, schema: str) -> DataFrame:
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+        def per_cluster(row: pa.Table, rows: pa.Table) -> pa.Table:
+            parts = [pa.table(part, pa.schema(map(arrow_schema.field, part))) for part in work(Cluster(row), rows)]
+            return pa.concat_tables([arrow_schema.empty_table(), *parts], promote_options="default").combine_chunks()
+
+        stored = stored.join(self._gate_lists.df, "cluster", "left")
+        own, other = (rows.repartition(self.tasks, "cluster").groupBy("cluster") for rows in (stored, given))
+        return own.cogroup(other).applyInArrow(per_cluster, schema)
+
+
+def _with_cluster(arcs: Saved, vertices: Saved, size: int) -> DataFrame:
+    """The arcs with a ``cluster`` that has up to about ``size`` of them."""
+    capacity = math.ceil(size * vertices.rows / arcs.rows)
+    is_hub = F.col("degree") > _HUB_ABOVE * 2 * arcs.rows / vertices.rows
+    hubs = save(vertices.df.where(is_hub).selectExpr("vertex", "true AS hub"))
+    marked = with_end_values(arcs.df, hubs.lookup(), "left")
+    links = marked.where("tail_hub IS NULL AND head_hub IS NULL AND tail != head")
+    links = links.selectExpr("least(tail, head) AS tail", "greatest(tail, head) AS head").distinct()
+    groups, outline = contract_links(save(links).df, _LEVELS, _MAX_OUTLINE_LINKS)
+    groups = save(groups).df
+    sizes = save(groups.groupBy(F.col("group").alias("vertex")).count()).df
+    pairing = with_end_values(outline.df, sizes).groupBy(F.lit(True).alias("outline"))
+    merged = pairing.applyInArrow(lambda rows: _paired_up(rows, capacity), outline.df.toDF("vertex", "leader").schema)
+    led = sizes.join(merged, "vertex", "left").select("*", F.xxhash64(F.coalesce("leader", "vertex")).alias("area"))
+    led = save(led.selectExpr("vertex AS `group`", "area", "`count`")).df
+    is_full = F.col("members").between(_POOLED_BELOW * capacity, capacity)
+    areas = led.groupBy("area").agg(F.sum("count").alias("members"))
+    areas = save(areas, full=F.sum(F.when(is_full, F.col("members"))))
+
+    pools = max(1, math.ceil((vertices.rows - (areas.stats["full"] or 0)) / capacity))
+    cluster = F.when(is_full, F.col("area")).otherwise(F.pmod("area", F.lit(pools))).alias("cluster")
+    kept = led.join(areas.df.where(F.col("members") <= capacity), "area").select("group", cluster)
+    members = groups.join(kept, "group").selectExpr("vertex AS anchor", "cluster")
+    hub_pools = max(1, min(arcs.rows, hubs.rows**2) // size)
+    between_hubs = F.when(F.col("tail_hub") & F.col("head_hub"), F.pmod(F.xxhash64("tail", "head"), F.lit(hub_pools)))
+    cluster = F.coalesce("cluster", between_hubs, F.pmod(F.xxhash64("anchor"), F.lit(pools))).alias("cluster")
+    anchored = marked.withColumn("anchor", F.expr("if(tail_hub, head, tail)"))
+    return anchored.join(members, "anchor", "left").select("tail", "head", "weight", cluster)
+
+
+def _paired_up(outline: pa.Table, capacity: int) -> pa.Table:
+    """Each group's ``leader``, after repeatedly merging the neighbours that share most links for their size."""
+    named = pa.concat_arrays([*outline["tail"].chunks, *outline["head"].chunks]).dictionary_encode()
+    ends, count = named.indices.to_numpy().astype(np.int64).reshape(2, -1), len(named.dictionary)
+    sizes, leaders, strengths = np.zeros(count), np.arange(count), np.ones(len(outline))
+    sizes[ends] = outline["tail_count"].to_numpy(), outline["head_count"].to_numpy()
+    lots = np.random.default_rng(0)
+    for _ in range(_PAIRINGS):
+        fits = (ends[0] != ends[1]) & (sizes[ends].sum(axis=0) <= capacity)
+        pairs, pair = np.unique((ends.min(axis=0) * count + ends.max(axis=0))[fits], return_inverse=True)
+        ends, strengths = np.array(np.divmod(pairs, count)), np.bincount(pair, strengths[fits])
+        order = np.argsort(sizes[ends].prod(axis=0) / strengths * lots.uniform(1, 1.1, len(pairs)))
+        ranked, places, favourite = ends[:, order], np.arange(len(pairs)), np.full(count, len(pairs))
+        np.minimum.at(favourite, ranked.ravel(), np.tile(places, 2))
+        (staying, joining), renamed = ranked[:, (favourite[ranked] == places).all(axis=0)], np.arange(count)
+        sizes[staying] += sizes[joining]
+        renamed[joining] = staying
+        ends, leaders = renamed[ends], renamed[leaders]
+    return pa.table({"vertex": named.dictionary, "leader": named.dictionary.take(leaders)})
+
+
+def _packed(arcs: pa.Table) -> dict:
+    named = pa.concat_arrays([*arcs["tail"].chunks, *arcs["head"].chunks]).dictionary_encode()
+    tails, heads = named.indices.to_numpy().reshape(2, -1)
+    lists = one_row(vertices=named.dictionary, tails=tails, heads=heads, weights=arcs["weight"].to_numpy())
+    return {"cluster": arcs["cluster"][:1], **lists}
+
+
+def _gate_to_gate(cluster: Cluster, _: pa.Table) -> Iterator[dict]:
+    """The cluster with one arc for each pair of gates in place of its own, if those are fewer."""
+    arcs, gates = cluster.arcs, cluster.gates
+    if len(gates) ** 2 > len(arcs.tails):
+        lists = one_row(vertices=cluster.vertices, tails=arcs.tails, heads=arcs.heads, weights=arcs.weights)
+        yield {"cluster": [cluster.name], **lists}
+    elif len(gates):
+        lengths = np.array([arcs.lengths_from([gate])[gates] for gate in gates])
+        tails, heads = np.nonzero(lengths < ABSENT)
+        lists = one_row(vertices=cluster.vertices.take(gates), tails=tails, heads=heads, weights=lengths[tails, heads])
+        yield {"cluster": [cluster.name], **lists}
+
+
+def _reached(cluster: Cluster, entries: pa.Table, seats: list[str], at_gates: bool) -> Iterator[dict]:
+    """The lengths that follow from ``entries``, at the cluster's gates or else at its own vertices."""
+    lanes, wanted = np.unique(entries["lane"].to_numpy()), cluster.gates if at_gates else np.flatnonzero(cluster.own)
+    for backward in entries["backward"].unique().to_pylist():
+        lengths = cluster.lengths(entries, lanes, backward)[:, wanted].reshape(len(lanes), len(seats), len(wanted))
+        lane, vertex = np.nonzero((lengths < ABSENT).any(axis=1))
+        columns = {seat: pa.array(best, mask=best == ABSENT) for seat, best in zip(seats, lengths[lane, :, vertex].T)}
+        vertices = cluster.vertices.take(wanted[vertex])
+        yield {"lane": lanes[lane], "backward": np.full(len(lane), backward), "vertex": vertices, **columns}

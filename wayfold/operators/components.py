@@ -27,17 +27,21 @@ def weak_components(edges: DataFrame) -> DataFrame:
     return _name_and_size(groups.df)
 
 
-def linked_groups(links: DataFrame, max_levels: int | None = None) -> DataFrame:
-    """Each ``tail`` and ``head`` as a ``vertex``, with one member of its weak component as its ``group``.
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Each ``tail`` and ``head`` as a ``vertex``, with one member of its weak component as its ``group``."""
+    return contract_links(links)[0]
+
+
+def contract_links(links: DataFrame, min_levels: int = 1, max_links: int = 0) -> tuple[DataFrame, Saved]:
+    """Rows ``(vertex, group)``, and the at most ``max_links`` links that are left between the groups.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex joins the member of its
     neighbourhood that hashes lowest, and the groups become the vertices of a smaller graph. The graph
     shrinks by a constant factor each time, however deep it is, and a hub needs only a partial minimum.
-    With ``max_levels`` it stops early, and the groups are connected parts of the components.
     """
     levels: list[DataFrame] = []
     contracted = None
-    while not contracted or (contracted.rows and len(levels) != max_levels):
+    while not contracted or contracted.rows > (max_links if len(levels) >= min_levels else 0):
         levels.append(save(_lowest_neighbours(links, seed=len(levels) // _LEVELS_PER_DRAW)).df)
         grouped = with_end_values(links, levels[-1]).where(F.col("tail_group") != F.col("head_group"))
         ends = F.least("tail_group", "head_group").alias("tail"), F.greatest("tail_group", "head_group").alias("head")
@@ -50,7 +54,7 @@ def linked_groups(links: DataFrame, max_levels: int | None = None) -> DataFrame:
     for level in reversed(levels):
         above = groups.select(F.col("vertex").alias("group"), F.col("group").alias("top"))
         groups = level.join(above, "group", "left").select("vertex", F.coalesce("top", "group").alias("group"))
-    return groups
+    return groups, contracted
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:

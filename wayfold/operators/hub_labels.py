@@ -11,6 +11,9 @@ Pruned landmark labelling finds these lists one hub after another. Here many hub
    only while it beats the way through the hubs of earlier batches, which keeps the searches local;
 3. a join removes each batch's surplus labels, those that a better-ranked hub of the same batch covers.
 
+A large network that its top hubs cover needs no batches. Each cluster gets the fringes of its neighbours that a walk
+can reach while it beats the top hubs, and takes steps 2 and 3 within a task.
+
 While the index is built, a label's hub is its ``source``, and ``out`` labels come from ``backward`` searches.
 """
 
@@ -18,13 +21,17 @@ import math
 from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wayfold.functions.lengths import least_sum
+from wayfold.operators import cluster_labels
 from wayfold.operators.algebra import union_paths
-from wayfold.operators.arcs import best_connected, degrees, in_both_directions, prepare_arcs, standing_starts
-from wayfold.operators.sweeps import Lanes
+from wayfold.operators.arcs import degrees, in_both_directions, prepare_arcs, standing_starts
+from wayfold.operators.clusters import Clusters
+from wayfold.operators.subgraphs import ABSENT
+from wayfold.operators.sweeps import Lanes, suits_clusters
 from wayfold.plans import rules
 from wayfold.plans.joins import split_join
 from wayfold.plans.scratch import Saved, save
@@ -34,6 +41,8 @@ from wayfold.schema import PAIR
 _LABEL_COLUMNS = ["backward", "source", "vertex", "length"]
 _BATCH_GROWTH = 8
 _SAMPLED_PER_CUT = 256
+_GATE_STEPS_PER_CHECK = 3
+_MAX_FRINGE_VERTICES = 500_000
 
 
 def hub_labels(edges: DataFrame, n_top_hubs: int = 16, local_reach: int = 1000) -> DataFrame:
@@ -43,15 +52,16 @@ def hub_labels(edges: DataFrame, n_top_hubs: int = 16, local_reach: int = 1000)
     so a network that its top hubs cover takes a single batch.
     """
     arcs = prepare_arcs(edges)
-    lanes = Lanes(arcs, best_connected(arcs.df, n_top_hubs), both_ways=True)
+    clusters = Clusters(arcs) if suits_clusters(arcs) else None
+    everyone = (clusters.degrees if clusters else save(degrees(arcs.df))).df
+    best = save(everyone.orderBy(F.desc("degree"), "vertex").limit(n_top_hubs)).df
+    lanes = Lanes(arcs, best, both_ways=True, clusters=clusters)
     top = lanes.seats.df.withColumnRenamed("landmark", "vertex")
     if arcs.rows:
-        top_hubs = top.join(degrees(arcs.df), "vertex").orderBy(F.desc("degree"), "vertex").take(n_top_hubs)
-        profiles = save(_profiles(degrees(arcs.df), lanes.search(), top_hubs))
-        ranked = [hub.vertex for hub in top_hubs]
-        first = save(_top_labels(profiles.df, ranked), reach=F.count_if(F.col("source").isin(ranked[-1:])))
-        others = _other_labels(lanes.arcs, profiles, len(ranked), first.stats["reach"], local_reach)
-        labels = first.df.unionByName(others)
+        top_hubs = top.join(best, "vertex").orderBy(F.desc("degree"), "vertex").take(n_top_hubs)
+        labels = _labels_by_cluster(lanes, top_hubs, local_reach) if clusters and top_hubs else None
+        if labels is None:
+            labels = _labels_by_joins(lanes, everyone, top_hubs, local_reach)
     else:
         labels = in_both_directions(standing_starts(arcs, top))
     direction = F.when(F.col("backward"), "out").otherwise("in")
@@ -67,6 +77,68 @@ def with_indexed_distances(index: DataFrame, requests: DataFrame) -> DataFrame:
     return requests.join(save(distances).df, PAIR, "left")
 
 
+def _labels_by_joins(lanes: Lanes, everyone: DataFrame, top_hubs: list[Row], local_reach: int) -> DataFrame:
+    profiles = save(_profiles(everyone, lanes.search(), top_hubs))
+    ranked = [hub.vertex for hub in top_hubs]
+    first = save(_top_labels(profiles.df, ranked), reach=F.count_if(F.col("source").isin(ranked[-1:])))
+    return first.df.unionByName(_other_labels(lanes.arcs, profiles, len(ranked), first.stats["reach"], local_reach))
+
+
+def _labels_by_cluster(lanes: Lanes, top_hubs: list[Row], local_reach: int) -> DataFrame | None:
+    """All labels, or nothing if the walks that beat the top hubs reach too far for tasks to follow them."""
+    clusters, entries, ranked = lanes.clusters, lanes.entries(), [hub.vertex for hub in top_hubs]
+    top = cluster_labels.TopHubs(lanes.numbers, [hub.lane * lanes.width + hub.seat for hub in top_hubs])
+    vertex = clusters.vertex_type
+    schema = f"""origin long, backward boolean, gate {vertex}, near array<{vertex}>, gaps array<long>,
+        degrees array<long>, profiles array<long>, {clusters.arc_lists}"""
+    work = partial(cluster_labels.fringes, top=top, local_reach=local_reach)
+    fringes = save(clusters.apply(work, entries, schema), too_wide=F.count_if(F.isnull("gate")))
+    if fringes.stats["too_wide"]:
+        return None
+    at_gates = save(_profiles(clusters.gates.select("vertex").distinct(), entries, top_hubs))
+    around = _fringes_around(clusters, fringes.df, at_gates, len(top_hubs), local_reach)
+    if around is None:
+        return None
+
+    among_top = np.full((len(ranked), 2, len(lanes.numbers), lanes.width), ABSENT, np.uint64)
+    for lane, backward, hub, *lengths in clusters.lengths(entries, ranked).collect():
+        among_top[ranked.index(hub), int(backward), lane] = [ABSENT if one is None else one for one in lengths]
+    among_top = among_top.reshape(len(ranked), 2, -1)[:, :, top.searches]
+    work = partial(cluster_labels.label_lists, top=top, hubs=ranked, among_top=among_top, local_reach=local_reach)
+    schema = f"backward boolean, vertex {vertex}, sources array<{vertex}>, lengths array<long>"
+    lists = clusters.apply(work, entries.unionByName(around, allowMissingColumns=True), schema)
+    lists = save(lists, too_wide=F.count_if(F.isnull("vertex")))
+    if lists.stats["too_wide"]:
+        return None
+    labels = lists.df.select("*", F.posexplode("sources").alias("place", "source"))
+    return labels.withColumn("length", F.expr("lengths[place]")).select(_LABEL_COLUMNS)
+
+
+def _fringes_around(
+    clusters: Clusters, fringes: DataFrame, at_gates: Saved, n_top_hubs: int, local_reach: int
+) -> DataFrame | None:
+    """For each ``cluster``, the foreign fringes of all gates to which a walk from its own beats the top hubs."""
+    steps = fringes.selectExpr("backward", "gate AS tail", "inline(arrays_zip(near, gaps)) AS (head, weight)")
+    search = Search(
+        save(steps.join(at_gates.df.selectExpr("backward", "vertex AS head", "from_top"), ["backward", "head"])),
+        rules.shortest(),
+        keys=["source", "backward"],
+        match=["backward"],
+        context=at_gates.select(F.col("vertex").alias("source"), "backward", "to_top"),
+        admit=_beats_top_hubs(rules.longer(), n_top_hubs),
+    )
+    near = standing_starts(search.arcs, at_gates.df.select("backward", "vertex")).withColumn("fresh", F.lit(True))
+    while not (outcome := search.run(near, _GATE_STEPS_PER_CHECK)).converged:
+        near = outcome.labels
+        if near.count() > local_reach * at_gates.rows:
+            return None
+    wanted = outcome.labels.join(clusters.gates.withColumnRenamed("vertex", "source"), "source")
+    wanted = save(wanted.selectExpr("cluster", "backward", "vertex AS gate").distinct()).df
+    around = wanted.join(fringes.drop("near", "gaps"), ["backward", "gate"]).where("origin != cluster")
+    loads = around.groupBy("cluster").agg(F.sum(F.size("vertices")).alias("load"))
+    return around if loads.where(F.col("load") > _MAX_FRINGE_VERTICES).isEmpty() else None
+
+
 def _profiles(everyone: DataFrame, swept: DataFrame, top_hubs: list[Row]) -> DataFrame:
     """Each vertex's distances to and from the top hubs by rank, as seen in the graph and in its reverse."""
 

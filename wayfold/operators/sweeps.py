@@ -14,42 +14,43 @@ from pyspark.sql import functions as F
 from wayfold.errors import LengthOverflowError
 from wayfold.functions.lengths import OVERFLOW_MESSAGE
 from wayfold.operators.arcs import first_steps, in_both_directions, standing_starts, two_way_arcs
-from wayfold.operators.clusters import Clusters
+from wayfold.operators.clusters import Clusters, is_large
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Search
-from wayfold.plans.settings import regions_from_arcs
 from wayfold.schema import LONG_MAX
 
 MAX_LANE_WIDTH = 16
 _NUMBERED_PER_TASK = 100_000
+# Clusters add a path to a gate, one within the cluster and one more crossing of it.
+_PATHS_PER_SUM = 3
 _SATURATING_SUM = f"nvl2({{0}}, coalesce(try_add({{0}}, weight), {LONG_MAX}), NULL)"
 
 
 def suits_clusters(arcs: Saved) -> bool:
-    """Whether the prepared ``arcs`` are too many to broadcast, with whole lengths whose sums cannot overflow."""
+    """Whether the prepared ``arcs`` are many, with whole lengths whose sums cannot overflow."""
     heaviest = arcs.stats["heaviest"]
-    is_exact = isinstance(heaviest, int) and heaviest * (arcs.rows + 1) < LONG_MAX
-    return is_exact and not arcs.fits_broadcast and arcs.rows >= max(1, regions_from_arcs(arcs.df.sparkSession))
+    return isinstance(heaviest, int) and _PATHS_PER_SUM * heaviest * (arcs.rows + 1) < LONG_MAX and is_large(arcs)
 
 
 class Lanes:
     """Searches from ``landmarks`` along prepared ``arcs``, and also against them if ``both_ways``.
 
     ``seats`` has the rows ``(landmark, lane, seat)``. Lanes are made as wide as possible, except that
-    with broadcast arcs a lane is a task, and there should be one for each core.
+    with broadcast arcs a lane is a task, and there should be one for each core. ``clusters`` are those of the
+    arcs if they suit any, and may be handed on from earlier lanes.
     """
 
-    def __init__(self, arcs: Saved, landmarks: DataFrame, both_ways: bool = False):
+    def __init__(self, arcs: Saved, landmarks: DataFrame, both_ways: bool = False, clusters: Clusters | None = None):
         self.arcs = two_way_arcs(arcs) if both_ways else arcs
         self.direction = ["backward"] if both_ways else []
         heaviest = arcs.stats["heaviest"]
         self._may_overflow = isinstance(heaviest, int) and heaviest * (arcs.rows + 1) >= LONG_MAX
-        self._to_cluster = arcs if suits_clusters(self.arcs) else None
+        self.clusters = clusters or (Clusters(arcs) if suits_clusters(arcs) else None)
         distinct = save(landmarks.select(F.col("vertex").alias("landmark")).dropna().distinct())
         count = max(distinct.rows, 1)
         lanes = math.ceil(count / MAX_LANE_WIDTH)
-        if self.arcs.fits_broadcast:
+        if self.arcs.fits_broadcast and not self.clusters:
             lanes = max(lanes, landmarks.sparkSession.sparkContext.defaultParallelism // (2 if both_ways else 1))
         self.width = math.ceil(count / lanes)
 
@@ -58,6 +59,7 @@ class Lanes:
         number = F.row_number().over(Window.partitionBy(group).orderBy("landmark")) - 1
         places = {"lane": F.floor(number / self.width) * groups + group, "seat": number % self.width}
         self.seats = distinct.derive(distinct.df.withColumns(places))
+        self.numbers = range(groups * math.ceil(count / self.width))
 
     def columns(self, prefix: str) -> list[str]:
         return [f"{prefix}_{seat}" for seat in range(self.width)]
@@ -66,21 +68,27 @@ class Lanes:
         """For rows that have a ``seat``: ``value`` in that seat's column and null in the others."""
         return [F.expr(f"if(seat = {seat}, {value}, NULL) AS {name}") for seat, name in enumerate(self.columns(prefix))]
 
+    def searches(self) -> Saved:
+        """Each ``landmark`` with the number of its ``search``, counted seat by seat through all lanes."""
+        return self.seats.select("landmark", (F.col("lane") * self.width + F.col("seat")).alias("search"))
+
+    def entries(self, zero_to_self: bool = True) -> DataFrame:
+        """The lengths with which the searches enter each of the ``clusters``."""
+        backward = "backward" if self.direction else "false AS backward"
+        seeds = self._seeds(zero_to_self).selectExpr("lane", backward, "vertex", *self.columns("length"))
+        return self.clusters.entries(seeds)
+
     def search(self, zero_to_self: bool = True) -> DataFrame:
         """Rows ``(lane, [backward,] vertex, length_0, length_1, ...)``.
 
         Null means unreached, so a sum that overflows is held at the largest 64-bit value, which is an
         error if nothing beats it. Without ``zero_to_self`` a landmark's own length is its shortest cycle.
         """
-        if zero_to_self:
-            first = standing_starts(self.arcs, self.seats.df.withColumnRenamed("landmark", "vertex"))
-            first = in_both_directions(first) if self.direction else first
-        else:
-            first = first_steps(self.arcs.df).join(self.seats.lookup(), F.col("source") == F.col("landmark"))
-        seeds = first.select("lane", *self.direction, "vertex", *self.in_own_seat("length", "length"))
-        if self._to_cluster and (clusters := Clusters(self._to_cluster)).fit_tasks():
-            arcs = two_way_arcs(clusters.arcs) if self.direction else clusters.arcs
-            return clusters.search(arcs, seeds, self.direction, math.ceil(self.seats.rows / self.width))
+        seeds = self._seeds(zero_to_self)
+        if self.clusters:
+            found = self.clusters.lengths(self.entries(zero_to_self)).select(seeds.columns)
+            on_no_arc = seeds.join(self.clusters.degrees.df, "vertex", "anti")
+            return save(found.unionByName(on_no_arc)).df.withColumn("fresh", F.lit(False))
         total = _SATURATING_SUM if self._may_overflow else "{0} + weight"
         longer = {name: F.expr(total.format(name)) for name in self.columns("length")}
         search = Search(self.arcs, rules.least(longer), keys=["lane", *self.direction], match=self.direction)
@@ -96,6 +104,14 @@ class Lanes:
         seated = labels.select("*", F.posexplode(F.array(*lengths)).alias("seat", "length")).dropna(subset="length")
         return seated.join(self.seats.lookup(), ["lane", "seat"]).drop("lane", "seat", "fresh", *lengths)
 
+    def _seeds(self, zero_to_self: bool) -> DataFrame:
+        if zero_to_self:
+            first = standing_starts(self.arcs, self.seats.df.withColumnRenamed("landmark", "vertex"))
+            first = in_both_directions(first) if self.direction else first
+        else:
+            first = first_steps(self.arcs.df).join(self.seats.lookup(), F.col("source") == F.col("landmark"))
+        return first.select("lane", *self.direction, "vertex", *self.in_own_seat("length", "length"))
+
 
 def sweep(arcs: Saved, landmarks: DataFrame, zero_to_self: bool = True) -> DataFrame:
     """Rows ``(landmark, vertex, from_length, to_length)``. Both directions run in the same jobs."""
