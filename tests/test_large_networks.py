@@ -47,3 +47,12 @@ def test_hub_labels_stay_whole_if_searches_outgrow_their_clusters(spark):
     with overridden(spark, AS_IF_LARGE):
         index = hub_labels.hub_labels(edge_table(spark, edges), n_top_hubs=2, local_reach=0)
         assert_rows(index, brute_force.hub_labels(edges))
+
+
+def test_betweenness_from_all_sources_is_exact_across_clusters(spark, monkeypatch):
+    edges = towns(lengths=range(1, 3))
+    scores = brute_force.betweenness(edges)
+    forbid(monkeypatch, betweenness, "_accumulate")
+    with overridden(spark, AS_IF_LARGE):
+        estimates = betweenness.approx_betweenness(edge_table(spark, edges), n_sources=len(scores))
+        assert_rows(estimates, [(v, score / len(scores) / (len(scores) - 1)) for v, score in scores.items()])

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from wayfold.errors import InvalidEdgesError
 from wayfold.operators.arcs import arc_ends, best_connected, first_steps, labels_as_paths, prepare_arcs, reversed_arcs
+from wayfold.operators.cluster_flows import nearest_landmarks, total_dependencies
 from wayfold.operators.everywhere import search_everywhere
 from wayfold.operators.facilities import nearest_sources
-from wayfold.operators.sweeps import Lanes
+from wayfold.operators.sweeps import Lanes, suits_clusters
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Search
@@ -48,16 +49,21 @@ def approx_betweenness(edges: DataFrame, n_sources: int = 64, seed: int = 0) ->
     Sources that enter the network by the same hub load it alike, so the sample is stratified by nearest hub.
     """
     arcs = _positive_arcs(edges)
-    nearest_hubs = nearest_sources(reversed_arcs(arcs), best_connected(arcs.df, _STRATA))
+    hubs = best_connected(arcs.df, _STRATA)
+    to_hubs = Lanes(arcs, hubs, both_ways=True) if suits_clusters(arcs) else None
+    nearest_hubs = nearest_landmarks(to_hubs) if to_hubs else nearest_sources(reversed_arcs(arcs), hubs)
     population = save(nearest_hubs.select("vertex", F.xxhash64("source").alias("stratum")))
     sample = save(_stratified_sample(population, n_sources, seed))
-    lanes = Lanes(arcs, sample.df)
+    lanes = Lanes(arcs, sample.df, clusters=to_hubs.clusters if to_hubs else None)
+    n_pairs = float(max(population.rows * (population.rows - 1), 1))
+    if lanes.clusters:
+        totals = total_dependencies(lanes, sample.df.toDF("landmark", "weight"))
+        return totals.select("vertex", (F.col("dependency") / n_pairs).alias("betweenness"))
 
     seated = lanes.seats.df.join(sample.df, F.col("landmark") == F.col("vertex"))
     weights = seated.select("lane", *lanes.in_own_seat("stands_for", "weight"))
     weights = save(weights.groupBy("lane").agg(*(F.max(name).alias(name) for name in lanes.columns("weight"))))
     weighted = " + ".join(f"coalesce(weight_{seat} * paths_{seat} * share_{seat}, 0)" for seat in range(lanes.width))
-    n_pairs = float(max(population.rows * (population.rows - 1), 1))
     flows = _flows_by_lane(arcs, lanes).join(weights.lookup(), "lane")
     return _total_per_vertex(arcs, flows.withColumn("dependency", F.expr(weighted) / n_pairs))
 
