@@ -49,6 +49,17 @@ def test_hub_labels_stay_whole_if_searches_outgrow_their_clusters(spark):
         assert_rows(index, brute_force.hub_labels(edges))
 
 
+def test_a_lookup_shuffles_only_the_lists_that_it_asks_for(spark):
+    # Made-up damage: a job fails if it moves a label of a vertex that no request names.
+    length = "if(id < 2, id + 3, raise_error('moved a list that nobody asked for')) AS length"
+    index = spark.range(9).selectExpr("id", "explode(array('in', 'out')) AS direction")
+    index = index.selectExpr("id AS vertex", "direction", "id DIV 9 AS hub", length)
+    requests = edge_table(spark, [(0, 1, None), (0, 1, None), (1, 77, None), (None, 1, None)]).drop("length")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        answers = hub_labels.with_indexed_distances(index, requests)
+        assert_rows(answers, [(0, 1, 7), (0, 1, 7), (1, 77, None), (None, 1, None)])
+
+
 def test_betweenness_from_all_sources_is_exact_across_clusters(spark, monkeypatch):
     edges = towns(lengths=range(1, 3))
     scores = brute_force.betweenness(edges)

@@ -72,7 +72,12 @@ def with_indexed_distances(index: DataFrame, requests: DataFrame) -> DataFrame:
     """Add each request's exact ``length`` from a hub-label index: 0 for equal ends, null if unreachable."""
     outward = index.where(F.col("direction") == "out").selectExpr("vertex AS edge_1", "hub", "length AS to_hub")
     inward = index.where(F.col("direction") == "in").selectExpr("vertex AS edge_2", "hub", "length AS from_hub")
-    meetings = requests.select(PAIR).distinct().join(outward, "edge_1").join(inward, ["edge_2", "hub"])
+    pairs = save(requests.select(PAIR).distinct())
+    if pairs.fits_broadcast:
+        # The index is then scanned, and only the lists that some request asks for are shuffled.
+        outward = outward.join(F.broadcast(pairs.df.select("edge_1").distinct()), "edge_1", "semi")
+        inward = inward.join(F.broadcast(pairs.df.select("edge_2").distinct()), "edge_2", "semi")
+    meetings = pairs.df.join(outward, "edge_1").join(inward, ["edge_2", "hub"])
     distances = meetings.groupBy(PAIR).agg(least_sum("to_hub", "from_hub").alias("length"))
     return requests.join(save(distances).df, PAIR, "left")
 
