@@ -67,3 +67,15 @@ def test_betweenness_from_all_sources_is_exact_across_clusters(spark, monkeypatc
     with overridden(spark, AS_IF_LARGE):
         estimates = betweenness.approx_betweenness(edge_table(spark, edges), n_sources=len(scores))
         assert_rows(estimates, [(v, score / len(scores) / (len(scores) - 1)) for v, score in scores.items()])
+
+
+def assert_same_within_clusters(spark, monkeypatch, estimate):
+    edges = edge_table(spark, towns())
+    expected = rows_of(estimate(edges))
+    forbid(monkeypatch, neighbourhood, "_spread_sketches")
+    with overridden(spark, AS_IF_LARGE):
+        assert_rows(estimate(edges), expected)
+
+
+def test_the_hop_plot_is_the_same_within_clusters(spark, monkeypatch):
+    assert_same_within_clusters(spark, monkeypatch, lambda edges: neighbourhood.approx_hop_plot(edges, 16))

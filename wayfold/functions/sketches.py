@@ -35,18 +35,29 @@ class BitmapSketch:
     def of_one(self, hashed: Column) -> list[Column]:
         """The sketch of a single value, given its 64-bit hash."""
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, BUCKETS).cast("int"))
-        leading_zeros = 64 - F.length(F.bin(hashed))
-        own_level = F.least(leading_zeros, F.lit(self.levels - 1))
+        own_level = self._level(hashed)
         return [
             F.when(own_level == level, bit).otherwise(0).alias(name)
             for level, name in enumerate(self.columns)
         ]
 
+    def position(self, hashed: Column) -> Column:
+        """The bit that a value sets, counted through all levels."""
+        return self._level(hashed) * BUCKETS + F.pmod(hashed, BUCKETS)
+
     def estimate(self) -> Column:
         """The number of distinct values that is expected to set as many bits as the sketch has set."""
+        table = F.split(F.lit(",".join(map(str, self.estimates()))), ",").cast("array<double>")
+        return F.get(table, sum((F.bit_count(name) for name in self.columns), F.lit(0)))
+
+    def estimates(self) -> list[float]:
+        """The estimate for each number of set bits."""
         chances = 0.5 ** np.minimum(np.arange(1, self.levels + 1), self.levels - 1) / BUCKETS
         counts = np.append(0, np.geomspace(1, BUCKETS * 2.0 ** (self.levels + 2), 4096))
         expected_bits = BUCKETS * -np.expm1(np.outer(counts, np.log1p(-chances))).sum(axis=1)
         inverse = np.interp(np.arange(BUCKETS * self.levels + 1), expected_bits, counts)
-        table = F.split(F.lit(",".join(f"{count:.4f}" for count in inverse)), ",").cast("array<double>")
-        return F.get(table, sum((F.bit_count(name) for name in self.columns), F.lit(0)))
+        return [float(f"{count:.4f}") for count in inverse]
+
+    def _level(self, hashed: Column) -> Column:
+        leading_zeros = 64 - F.length(F.bin(hashed))
+        return F.least(leading_zeros, F.lit(self.levels - 1))

@@ -4,6 +4,8 @@ Every vertex holds a sketch of the vertices within k hops, and one step merges t
 neighbours into it. Work per step is linear in the number of arcs. The counted vertices are dealt into
 *lanes* by hash. Each lane is a search of its own with narrow rows, and their estimates add up, so
 accuracy is bought with parallel work rather than with wider rows.
+
+A large network takes its steps within clusters; see :mod:`wayfold.operators.cluster_sketches`.
 """
 
 import math
@@ -11,8 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.functions.sketches import RELATIVE_ERROR, BitmapSketch
+from wayfold.functions.sketches import BUCKETS, RELATIVE_ERROR, BitmapSketch
 from wayfold.operators.arcs import arc_ends, prepare_arcs, reversed_arcs
+from wayfold.operators.cluster_sketches import MAX_GATES, ClusterSketches
+from wayfold.operators.clusters import Clusters, is_large
 from wayfold.plans.rules import if_existing
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Outcome, Rule, Search
@@ -31,30 +35,62 @@ def approx_reach_counts(edges: DataFrame, max_hops: int, relative_error: float =
 
 def approx_harmonic_centrality(edges: DataFrame, relative_error: float = 0.031, seed: int = 0) -> DataFrame:
     """Per vertex, about the sum of ``1 / hops`` over all other vertices that reach it."""
-    outcome, _ = _spread_sketches(prepare_arcs(edges, allow_negative=True), relative_error, seed)
+    arcs = prepare_arcs(edges, allow_negative=True)
+    outcome, _ = _spread_sketches(arcs, relative_error, seed)
     return outcome.labels.groupBy("vertex").agg(F.sum("harmonic").alias("harmonic"))
 
 
 def approx_hop_plot(edges: DataFrame, max_hops: int, relative_error: float = 0.025, seed: int = 0) -> DataFrame:
     """For 1 to ``max_hops``, about how many ordered pairs lie within that many edges, ``(v, v)`` included."""
     arcs = prepare_arcs(edges, allow_negative=True)
-    outcome, n_vertices = _spread_sketches(arcs, relative_error, seed, max_hops, gain=F.sum("gain"))
-    gains = [step["gain"] or 0.0 for step in outcome.trace]
+    if clusters := _narrow_clusters(arcs):
+        gains, n_vertices = _sketches_within(clusters, relative_error, seed, max_hops).per_step(), clusters.degrees.rows
+    else:
+        outcome, n_vertices = _spread_sketches(arcs, relative_error, seed, max_hops, gain=F.sum("gain"))
+        gains = [step["gain"] or 0.0 for step in outcome.trace]
     rows = [(hops, n_vertices + math.fsum(gains[:hops])) for hops in range(1, max_hops + 1)]
     return small_table(edges.sparkSession, rows, "hops long, n_pairs double")
 
 
+def _layout(n_vertices: int, relative_error: float) -> tuple[int, BitmapSketch]:
+    lanes = math.ceil((RELATIVE_ERROR / relative_error) ** 2)
+    return lanes, BitmapSketch.for_at_most(n_vertices // lanes)
+
+
+def _draw(purpose: str, seed: int, vertex: Column | str) -> Column:
+    return F.xxhash64(F.lit(purpose), F.lit(seed), vertex)
+
+
+def _narrow_clusters(arcs: Saved) -> Clusters | None:
+    """The clusters of a large network, with a length of 1 for every arc, unless one has too many gates for a task."""
+    if not is_large(arcs):
+        return None
+    clusters = Clusters(arcs.select("tail", "head", F.lit(1).cast("long").alias("weight")))
+    return clusters if clusters.most_gates <= MAX_GATES else None
+
+
+def _sketches_within(
+    clusters: Clusters, relative_error: float, seed: int, max_hops: int | None = None
+) -> ClusterSketches:
+    lanes, sketch = _layout(clusters.degrees.rows, relative_error)
+
+    def mark(vertex: Column) -> Column:
+        lane = F.pmod(_draw("lane", seed, vertex), lanes)
+        return lane * sketch.levels * BUCKETS + sketch.position(_draw("bit", seed, vertex))
+
+    return ClusterSketches(clusters, sketch, lanes, F.transform("vertices", mark), max_hops)
+
+
 def _spread_sketches(
     arcs: Saved, relative_error: float, seed: int, max_hops: int | None = None, **trace: Column
 ) -> tuple[Outcome, int]:
     """Let every vertex's mark flow along the arcs. Returns the outcome and the number of vertices."""
     everyone = save(arc_ends(arcs.df))
-    lanes = math.ceil((RELATIVE_ERROR / relative_error) ** 2)
-    sketch = BitmapSketch.for_at_most(everyone.rows // lanes)
+    lanes, sketch = _layout(everyone.rows, relative_error)
     seeds = everyone.df.select(
-        F.pmod(F.xxhash64(F.lit("lane"), F.lit(seed), "vertex"), lanes).alias("lane"),
+        F.pmod(_draw("lane", seed, "vertex"), lanes).alias("lane"),
         "vertex",
-        *sketch.of_one(F.xxhash64(F.lit("bit"), F.lit(seed), "vertex")),
+        *sketch.of_one(_draw("bit", seed, "vertex")),
         F.lit(0).alias("hops"),
         F.lit(1.0).alias("reached"),
         F.lit(0.0).alias("harmonic"),
