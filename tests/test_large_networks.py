@@ -79,3 +79,7 @@ def assert_same_within_clusters(spark, monkeypatch, estimate):
 
 def test_the_hop_plot_is_the_same_within_clusters(spark, monkeypatch):
     assert_same_within_clusters(spark, monkeypatch, lambda edges: neighbourhood.approx_hop_plot(edges, 16))
+
+
+def test_harmonic_centrality_is_the_same_within_clusters(spark, monkeypatch):
+    assert_same_within_clusters(spark, monkeypatch, neighbourhood.approx_harmonic_centrality)

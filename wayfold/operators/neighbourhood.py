@@ -36,6 +36,8 @@ def approx_reach_counts(edges: DataFrame, max_hops: int, relative_error: float =
 def approx_harmonic_centrality(edges: DataFrame, relative_error: float = 0.031, seed: int = 0) -> DataFrame:
     """Per vertex, about the sum of ``1 / hops`` over all other vertices that reach it."""
     arcs = prepare_arcs(edges, allow_negative=True)
+    if clusters := _narrow_clusters(arcs):
+        return _sketches_within(clusters, relative_error, seed).per_vertex().select("vertex", "harmonic")
     outcome, _ = _spread_sketches(arcs, relative_error, seed)
     return outcome.labels.groupBy("vertex").agg(F.sum("harmonic").alias("harmonic"))
 
