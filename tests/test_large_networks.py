@@ -83,3 +83,7 @@ def test_the_hop_plot_is_the_same_within_clusters(spark, monkeypatch):
 
 def test_harmonic_centrality_is_the_same_within_clusters(spark, monkeypatch):
     assert_same_within_clusters(spark, monkeypatch, neighbourhood.approx_harmonic_centrality)
+
+
+def test_reach_counts_are_the_same_within_clusters(spark, monkeypatch):
+    assert_same_within_clusters(spark, monkeypatch, lambda edges: neighbourhood.approx_reach_counts(edges, 4))

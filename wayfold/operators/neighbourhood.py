@@ -29,6 +29,9 @@ def approx_reach_counts(edges: DataFrame, max_hops: int, relative_error: float =
     ``relative_error`` is the standard error aimed at, here and in the functions below.
     """
     arcs = reversed_arcs(prepare_arcs(edges, allow_negative=True))
+    if clusters := _narrow_clusters(arcs):
+        estimates = _sketches_within(clusters, relative_error, seed, max_hops).per_vertex()
+        return estimates.select("vertex", F.rint("reached").cast("long").alias("n_reached"))
     outcome, _ = _spread_sketches(arcs, relative_error, seed, max_hops)
     return outcome.labels.groupBy("vertex").agg(F.rint(F.sum("reached")).cast("long").alias("n_reached"))
 
