@@ -87,3 +87,14 @@ def test_harmonic_centrality_is_the_same_within_clusters(spark, monkeypatch):
 
 def test_reach_counts_are_the_same_within_clusters(spark, monkeypatch):
     assert_same_within_clusters(spark, monkeypatch, lambda edges: neighbourhood.approx_reach_counts(edges, 4))
+
+
+def test_an_embedding_needs_no_row_per_landmark_and_vertex(spark, monkeypatch):
+    forbid(monkeypatch, Lanes, "unpack")
+    expected = learn_embedding(edge_table(spark, towns()), target=1.0)
+    with overridden(spark, AS_IF_LARGE):
+        found = learn_embedding(edge_table(spark, towns()), target=1.0)
+    assert_rows(found.errors, rows_of(expected.errors))
+    got, wanted = (sorted(rows_of(embedding.vectors)) for embedding in (found, expected))
+    assert [row[0] for row in got] == sorted(brute_force.adjacency(towns()))
+    assert np.allclose([row[1:] for row in got], [row[1:] for row in wanted])

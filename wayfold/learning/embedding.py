@@ -1,23 +1,29 @@
 """Short vectors per vertex whose dot products approximate distances (IDES; Mao and Saul, 2004).
 
 The distances among a sample of landmarks are factorised. Every vertex's vectors are then linear in its
-own distances to and from the landmarks, which makes them one aggregate over the landmark table. Only
-the landmark-by-landmark matrix, whose size is fixed, leaves the executors.
+own distances to and from the landmarks, which are kept as two lists in its row, so fitting shuffles none of
+them. Only the landmark-by-landmark matrix, whose size is fixed, leaves the executors.
 """
 
 import logging
+import sys
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.errors import TargetMissedWarning
 from wayfold.operators.arcs import arc_ends, prepare_arcs
-from wayfold.operators.sweeps import sweep
+from wayfold.operators.sweeps import Lanes
 from wayfold.plans.scratch import save
-from wayfold.sources.literals import small_table
+
+# Tasks carry the code of this module with them, so executors need only NumPy and Arrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _log = logging.getLogger(__name__)
 
@@ -57,78 +63,119 @@ def learn_embedding(
     n_held_out = min(_HELD_OUT, (len(sample) + 2) // 3)
     held_out, pool = sample[:n_held_out], sample[n_held_out:]
 
-    def swept_from(landmarks: list) -> DataFrame:
-        return save(sweep(arcs, everyone.where(F.col("vertex").isin(landmarks)))).df
-
-    count = _FIRST_LANDMARKS
-    swept = swept_from(held_out + pool[:count])
-    is_held_out = F.col("landmark").isin(held_out)
+    count, clusters = _FIRST_LANDMARKS, None
     ratio = F.max(F.try_divide("model_error", "median_error"))
     reached = F.bool_and(F.col("model_error") <= target * F.col("median_error"))
     while True:
-        vectors = save(_fit(swept.where(~is_held_out), pool[:count], everyone, dimensions, min_reach)).df
-        unseen = swept.where(is_held_out & ~F.col("vertex").isin(pool[:count])).where("vertex != landmark")
-        errors = save(_errors(vectors, unseen), ratio=ratio, reached=reached)
+        listed = held_out + pool[:count]
+        lanes = Lanes(arcs, everyone.where(F.col("vertex").isin(listed)), both_ways=True, clusters=clusters)
+        swept = save(lanes.lists(listed))
+        model = _fit(swept.df, listed, pool[:count], dimensions, min_reach)
+        unseen = swept.df.where(~F.col("vertex").isin(pool[:count]))
+        errors = save(_errors(model, unseen, held_out), ratio=ratio, reached=reached)
         _log.info("%d landmarks: held-out error ratio %s", count, errors.stats["ratio"])
         if errors.stats["reached"]:
-            return Embedding(vectors, errors.df)
+            return Embedding(model.vectors(swept.df), errors.df)
         if count >= len(pool):
             message = f"with {len(pool)} landmarks the held-out error ratio is {errors.stats['ratio']}, not {target}"
             warnings.warn(message, TargetMissedWarning, stacklevel=2)
             # Landmarks are scarce, so the held-out vertices join them now that they have served their purpose.
-            return Embedding(save(_fit(swept, sample, everyone, dimensions, min_reach)).df, errors.df)
-        swept = swept.union(swept_from(pool[count : 2 * count]))
-        count *= 2
+            return Embedding(_fit(swept.df, listed, sample, dimensions, min_reach).vectors(swept.df), errors.df)
+        # Searching from the earlier landmarks again costs less than joining their lists to the new ones.
+        swept.discard()
+        count, clusters = 2 * count, lanes.clusters
+
+
+@dataclass(frozen=True)
+class _Projection:
+    """The sum over the landmarks at some ``places`` of a list, of their distance times their row of ``weights``.
+
+    A distance that does not exist is replaced by its landmark's mean, which makes it neutral.
+    """
+
+    places: list[int]
+    means: list[float]
+    weights: np.ndarray
+
+    def of(self, lengths: np.ndarray) -> np.ndarray:
+        used = lengths[:, self.places]
+        # A matrix product would start threads of its own in every task.
+        return np.einsum("ij,jk->ik", np.where(np.isnan(used), self.means, used), self.weights)
 
 
-def _fit(swept: DataFrame, landmarks: list, everyone: DataFrame, dimensions: int, min_reach: float) -> DataFrame:
-    """A distance that does not exist is replaced by its landmark's mean, which makes it neutral."""
-    origins, destinations = (_mean_distances(swept, column, min_reach) for column in ("from_length", "to_length"))
-    among = swept.where(F.col("vertex").isin(landmarks) & F.isnotnull("from_length")).collect()
-    known = {(row.landmark, row.vertex): row.from_length for row in among}
+@dataclass(frozen=True)
+class _Model:
+    """The two projections, and the vectors that they give the listed vertices themselves."""
+
+    outward: _Projection
+    inward: _Projection
+    listed_out: np.ndarray
+    listed_in: np.ndarray
+
+    def vectors(self, swept: DataFrame) -> DataFrame:
+        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                both = self.outward.of(_matrix(batch["to_lengths"])), self.inward.of(_matrix(batch["from_lengths"]))
+                offsets = both[0].shape[1] * np.arange(len(batch) + 1, dtype=np.int32)
+                lists = [pa.ListArray.from_arrays(offsets, vectors.ravel()) for vectors in both]
+                yield pa.record_batch([batch["vertex"], *lists], names=["vertex", "out_vector", "in_vector"])
+
+        schema = f"vertex {dict(swept.dtypes)['vertex']}, out_vector array<double>, in_vector array<double>"
+        return swept.mapInArrow(project, schema)
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    """Lists of one size as the rows of a matrix, with NaN for null."""
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False).reshape(len(lists), -1)
+
+
+def _fit(swept: DataFrame, listed: list, landmarks: list, dimensions: int, min_reach: float) -> _Model:
+    """Factorise the distances among ``landmarks``, which are some of the vertices ``listed`` in each row."""
+    places = [listed.index(landmark) for landmark in sorted(landmarks)]
+    names = "from_lengths", "to_lengths"
+    origins, destinations = (_mean_distances(swept, name, places, min_reach) for name in names)
+    rows = {row.vertex: row for row in swept.where(F.col("vertex").isin(listed)).collect()}
+    shape = len(listed), len(listed)
+    from_listed, to_listed = (np.array([rows[one][name] for one in listed], float).reshape(shape) for name in names)
+    known = to_listed[list(origins)][:, list(destinations)]
     matrix = np.zeros((max(len(origins), dimensions), max(len(destinations), dimensions)))
-    for row, origin in enumerate(origins):
-        matrix[row, : len(destinations)] = [known.get((origin, end), mean) for end, mean in destinations.items()]
+    matrix[: len(origins), : len(destinations)] = np.where(np.isnan(known), list(destinations.values()), known)
 
     left, strengths, right = np.linalg.svd(matrix, full_matrices=False)
     damped = np.sqrt(strengths / (strengths**2 + (_RIDGE * (strengths[0] or 1.0)) ** 2))
-    outward = _project(swept, "to_length", destinations, (right.T * damped)[:, :dimensions], everyone)
-    inward = _project(swept, "from_length", origins, (left * damped)[:, :dimensions], everyone)
-    return outward.toDF("vertex", "out_vector").join(inward.toDF("vertex", "in_vector"), "vertex")
-
-
-def _mean_distances(swept: DataFrame, column: str, min_reach: float) -> dict:
-    """Each landmark's mean distance, leaving out landmarks that are cut off from most of the network."""
-    rows = swept.groupBy("landmark").agg(F.avg(column).alias("mean"), F.count(column).alias("reach")).collect()
-    widest = max((row.reach for row in rows), default=0)
-    return {row.landmark: row.mean for row in sorted(rows) if row.reach >= min_reach * widest}
-
-
-def _project(swept: DataFrame, column: str, means: dict, weights: np.ndarray, everyone: DataFrame) -> DataFrame:
-    """Rows ``(vertex, vector)``: the sum over the landmarks of their distance times their row of ``weights``."""
-    weights = weights[: len(means)]
-    rows = [(landmark, mean, row) for (landmark, mean), row in zip(means.items(), weights.tolist())]
-    schema = f"landmark {dict(swept.dtypes)['landmark']}, mean double, weights array<double>"
-    weighted = swept.join(F.broadcast(small_table(swept.sparkSession, rows, schema)), "landmark")
-    axes = range(weights.shape[1])
-    sums = [F.expr(f"sum(({column} - mean) * weights[{i}]) AS axis_{i}") for i in axes]
-    offsets = weighted.groupBy("vertex").agg(*sums)
-    center = (np.fromiter(means.values(), float) @ weights).tolist()
-    vector = F.array(*(F.coalesce(f"axis_{i}", F.lit(0.0)) + center[i] for i in axes))
-    return everyone.join(offsets, "vertex", "left").select("vertex", vector.alias("vector"))
-
-
-def _errors(vectors: DataFrame, swept: DataFrame) -> DataFrame:
-    pairs = swept.select("landmark", "vertex", "from_length").union(swept.select("vertex", "landmark", "to_length"))
-    pairs = pairs.toDF("edge_1", "edge_2", "length").dropna()
+    outward, inward = (
+        _Projection(list(means), list(means.values()), (axes * damped)[: len(means), :dimensions].copy())
+        for means, axes in ((destinations, right.T), (origins, left))
+    )
+    return _Model(outward, inward, outward.of(to_listed), inward.of(from_listed))
+
+
+def _mean_distances(swept: DataFrame, column: str, places: list[int], min_reach: float) -> dict[int, float]:
+    """The mean distance at each of the ``places``, leaving out landmarks that are cut off from most of the network."""
+    lengths = swept.select(F.posexplode(column).alias("place", "length"))
+    totals = lengths.groupBy("place").agg(F.avg("length").alias("mean"), F.count("length").alias("reach"))
+    rows = {row.place: row for row in totals.collect()}
+    widest = max((rows[place].reach for place in places), default=0)
+    return {place: rows[place].mean for place in places if rows[place].reach >= min_reach * widest}
+
+
+def _errors(model: _Model, unseen: DataFrame, held_out: list) -> DataFrame:
+    """The errors on the pairs of each ``unseen`` vertex with the ``held_out`` ones, which are listed first."""
+    count = len(held_out)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            from_listed, to_listed = _matrix(batch["from_lengths"]), _matrix(batch["to_lengths"])
+            arriving = np.einsum("ij,kj->ik", model.inward.of(from_listed), model.listed_out[:count])
+            leaving = np.einsum("ij,kj->ik", model.outward.of(to_listed), model.listed_in[:count])
+            lengths, estimates = np.array([from_listed[:, :count], to_listed[:, :count]]), np.array([arriving, leaving])
+            is_pair = ~np.isnan(lengths) & (batch["vertex"].to_numpy(zero_copy_only=False)[:, None] != held_out)
+            yield pa.record_batch({"length": lengths[is_pair], "estimate": estimates[is_pair]})
+
+    pairs = unseen.mapInArrow(compare, "length double, estimate double")
     median = pairs.agg(F.percentile_approx("length", 0.5)).first()[0]
-    estimate = F.aggregate(F.zip_with("out_vector", "in_vector", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    return (
-        pairs.join(vectors.selectExpr("vertex AS edge_1", "out_vector"), "edge_1")
-        .join(vectors.selectExpr("vertex AS edge_2", "in_vector"), "edge_2")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.avg(F.abs(estimate - F.col("length"))).alias("model_error"),
-            F.avg(F.abs(F.col("length") - F.lit(median))).alias("median_error"),
-        )
+    return pairs.agg(
+        F.count("*").alias("n_pairs"),
+        F.avg(F.abs(F.col("estimate") - F.col("length"))).alias("model_error"),
+        F.avg(F.abs(F.col("length") - F.lit(median))).alias("median_error"),
     )

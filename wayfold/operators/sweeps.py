@@ -7,14 +7,18 @@ A large network of whole lengths is searched cluster by cluster; see :mod:`wayfo
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.errors import LengthOverflowError
 from wayfold.functions.lengths import OVERFLOW_MESSAGE
-from wayfold.operators.arcs import first_steps, in_both_directions, standing_starts, two_way_arcs
+from wayfold.operators.arcs import arc_ends, first_steps, in_both_directions, standing_starts, two_way_arcs
 from wayfold.operators.clusters import Clusters, is_large
+from wayfold.operators.subgraphs import ABSENT, Cluster
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Search
@@ -104,6 +108,32 @@ class Lanes:
         seated = labels.select("*", F.posexplode(F.array(*lengths)).alias("seat", "length")).dropna(subset="length")
         return seated.join(self.seats.lookup(), ["lane", "seat"]).drop("lane", "seat", "fresh", *lengths)
 
+    def lists(self, landmarks: list) -> DataFrame:
+        """For lanes that go both ways: every vertex's ``from_lengths`` and ``to_lengths``, in the given order."""
+        numbers, search_of = self.numbers, dict(self.searches().df.collect())
+        searches, names = [search_of[landmark] for landmark in landmarks], {"from_lengths": False, "to_lengths": True}
+
+        def listed(cluster: Cluster, entries: pa.Table) -> Iterator[dict]:
+            columns = {"vertex": cluster.vertices.filter(cluster.own)}
+            offsets = len(searches) * np.arange(cluster.own.sum() + 1, dtype=np.int32)
+            for name, backward in names.items():
+                lengths = cluster.lengths(entries, numbers, backward)[searches].T[cluster.own].ravel()
+                columns[name] = pa.ListArray.from_arrays(offsets, pa.array(lengths, mask=lengths == ABSENT))
+            yield columns
+
+        def gathered(backward: bool) -> Column:
+            wanted = f"cast(array({', '.join(map(str, searches))}) AS array<int>)"
+            lane = f"try_element_at(lanes, 2 * (number DIV {self.width}) + {int(backward)})"
+            return F.expr(f"transform({wanted}, number -> {lane}[number % {self.width}])")
+
+        if self.clusters:
+            schema = f"vertex {self.clusters.vertex_type}, from_lengths array<long>, to_lengths array<long>"
+            return self.clusters.apply(listed, self.entries(), schema)
+        lane = F.struct(F.expr("2 * lane + int(backward)"), F.array(*self.columns("length")))
+        lanes = self.search().groupBy("vertex").agg(F.map_from_entries(F.collect_list(lane)).alias("lanes"))
+        everyone = arc_ends(self.arcs.df).join(lanes, "vertex", "left")
+        return everyone.select("vertex", *(gathered(backward).alias(name) for name, backward in names.items()))
+
     def _seeds(self, zero_to_self: bool) -> DataFrame:
         if zero_to_self:
             first = standing_starts(self.arcs, self.seats.df.withColumnRenamed("landmark", "vertex"))
