@@ -8,7 +8,10 @@ import wayfold
 from tests import brute_force
 from tests.helpers import assert_rows, edge_table, random_edges, rows_of, table
 from tests.test_files import write
+from tests.test_updates import UPDATES, at
 from wayfold.jobs import folders
+from wayfold.jobs.resume import ResumableSolver
+from wayfold.jobs.stores import DistanceStore
 from wayfold.operators import alternatives, betweenness, doubling, floyd_warshall, regions, routes, shortest, signed
 from wayfold.plans import search
 from wayfold.plans.settings import BROADCAST_BYTES, REGIONS_FROM_ARCS, overridden
@@ -140,3 +143,19 @@ def test_a_negative_cycle_in_one_region_leaves_shared_pairs_unbounded(spark, mon
     with overridden(spark, {BROADCAST_BYTES: "100000"}):
         assert_rows(signed.apsp_signed(edge_table(spark, edges)), brute_force.signed_all_pairs(edges))
     assert shapes[-1] is search._PartitionedSteps
+
+
+def test_betweenness_is_found_within_tasks(spark, within_tasks):
+    edges = districts(lengths=range(1, 3))
+    assert_rows(betweenness.betweenness_centrality(edge_table(spark, edges)), brute_force.betweenness(edges).items())
+
+
+def with_a_large_component(edges):
+    return [*edges, *((vertex, vertex // 4, 1) for vertex in range(1, 14)), (ORIGIN, 1, 1), (0, SINK, 1)]
+
+
+def test_betweenness_adds_up_over_regions_and_the_rest(spark):
+    edges = with_a_large_component(districts(lengths=range(1, 3)))
+    with overridden(spark, {BROADCAST_BYTES: "100000"}):
+        scores = betweenness.betweenness_centrality(edge_table(spark, edges))
+    assert_rows(scores, brute_force.betweenness(edges).items())

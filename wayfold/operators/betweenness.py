@@ -13,6 +13,9 @@ from wayfold.operators.arcs import arc_ends, best_connected, first_steps, labels
 from wayfold.operators.cluster_flows import nearest_landmarks, total_dependencies
 from wayfold.operators.everywhere import search_everywhere
 from wayfold.operators.facilities import nearest_sources
+from wayfold.operators.matrices import fits_matrices
+from wayfold.operators.region_flows import region_dependencies
+from wayfold.operators.regions import find_regions
 from wayfold.operators.sweeps import Lanes, suits_clusters
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
@@ -20,6 +23,7 @@ from wayfold.plans.search import Search
 from wayfold.schema import EDGE_COLUMNS
 
 _STRATA = 16
+_COUNTED = ["source", "vertex", "length", "paths"]
 
 
 def shortest_path_counts(edges: DataFrame) -> DataFrame:
@@ -31,15 +35,16 @@ def shortest_path_counts(edges: DataFrame) -> DataFrame:
 def betweenness_centrality(edges: DataFrame) -> DataFrame:
     """Per vertex, the sum over all pairs of the fraction of their shortest paths that pass through it."""
     arcs = _positive_arcs(edges)
-    counted = _count_paths(arcs, "double")
-    arriving = counted.join(arcs.lookup(), F.col("vertex") == F.col("tail")).select(
-        "source", F.col("head").alias("vertex"), rules.longer().alias("length"), F.col("tail").alias("predecessor")
-    )
-    tight = arriving.join(counted, ["source", "vertex", "length"])
-    backward = save(tight.selectExpr("source", "vertex AS tail", "predecessor AS head", "paths", "1 AS mask"))
-    sent = backward.df.selectExpr("source", "head AS vertex", "1 / paths AS share")
-    received = _accumulate(backward, sent, "source", ["share"]).join(counted, ["source", "vertex"])
-    return _total_per_vertex(arcs, received.withColumn("dependency", F.col("share") * F.col("paths")))
+    regions = find_regions(arcs) if isinstance(arcs.stats["heaviest"], int) and fits_matrices(arcs) else None
+    if not regions:
+        return _total_per_vertex(arcs, _dependencies(arcs, _count_paths(arcs, "double")))
+    dependencies = region_dependencies(regions, from_hubs=not regions.rest)
+    if regions.rest:
+        # The paths of a hub lead into small and large components alike, so it searches with the latter.
+        in_large = regions.rest.df.where(~regions.is_hub("tail")).select(arcs.columns)
+        seeds = _first_paths(in_large.union(arcs.df.where(regions.is_hub("tail"))), "double")
+        dependencies = dependencies.union(_dependencies(arcs, _counting(arcs).run(seeds).labels.select(_COUNTED)))
+    return _total_per_vertex(arcs, dependencies)
 
 
 def approx_betweenness(edges: DataFrame, n_sources: int = 64, seed: int = 0) -> DataFrame:
@@ -75,14 +80,28 @@ def _positive_arcs(edges: DataFrame) -> Saved:
     return arcs
 
 
-def _count_paths(arcs: Saved, count_type: str) -> DataFrame:
+def _counting(arcs: Saved) -> Search:
+    return Search(arcs, rules.shortest_counted(), keys=["source"], admit=F.col("head") != F.col("source"))
+
+
+def _first_paths(arcs: DataFrame, count_type: str) -> DataFrame:
     one = F.lit(1).cast(count_type)
+    return first_steps(arcs).where(F.col("source") != F.col("vertex")).withColumns({"paths": one, "unsent": one})
 
-    def seeds(first: DataFrame) -> DataFrame:
-        return first_steps(first).where(F.col("source") != F.col("vertex")).withColumns({"paths": one, "unsent": one})
 
-    search = Search(arcs, rules.shortest_counted(), keys=["source"], admit=F.col("head") != F.col("source"))
-    return search_everywhere(search, seeds).select("source", "vertex", "length", "paths")
+def _count_paths(arcs: Saved, count_type: str) -> DataFrame:
+    return search_everywhere(_counting(arcs), lambda first: _first_paths(first, count_type)).select(_COUNTED)
+
+
+def _dependencies(arcs: Saved, counted: DataFrame) -> DataFrame:
+    arriving = counted.join(arcs.lookup(), F.col("vertex") == F.col("tail")).select(
+        "source", F.col("head").alias("vertex"), rules.longer().alias("length"), F.col("tail").alias("predecessor")
+    )
+    tight = arriving.join(counted, ["source", "vertex", "length"])
+    backward = save(tight.selectExpr("source", "vertex AS tail", "predecessor AS head", "paths", "1 AS mask"))
+    sent = backward.df.selectExpr("source", "head AS vertex", "1 / paths AS share")
+    received = _accumulate(backward, sent, "source", ["share"]).join(counted, ["source", "vertex"])
+    return received.selectExpr("vertex", "share * paths AS dependency")
 
 
 def _flows_by_lane(arcs: Saved, lanes: Lanes) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.arcs import reversed_arcs
-from wayfold.operators.subgraphs import ABSENT, Cluster, runs_of
+from wayfold.operators.subgraphs import ABSENT, Cluster, in_layers, runs_of
 from wayfold.operators.sweeps import Lanes
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
@@ -119,21 +119,10 @@ def _flows(cluster: Cluster, given: pa.Table, lanes: range) -> Iterator[tuple[in
         paths[lengths == 0] = 1
         tails, heads = arcs.tails[tight], arcs.heads[tight]
         leaves = cluster.is_gate[heads]
-        layers = list(_layers(tails[~leaves], heads[~leaves], cluster.size))
+        layers = list(in_layers(tails[~leaves], heads[~leaves], cluster.size))
         for before, after in layers:
             np.add.at(paths, after, paths[before])
         np.add.at(shares, tails[leaves], beyond[heads[leaves]])
         for before, after in reversed(layers):
             np.add.at(shares, before, 1 / paths[after] + shares[after])
         yield search, np.where(lengths == 0, 0, paths), shares
-
-
-def _layers(tails: np.ndarray, heads: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The arcs of an acyclic graph, each in a later layer than all that lead to it."""
-    waiting = np.bincount(heads, minlength=size)
-    while len(tails):
-        is_ready = waiting[tails] == 0
-        ready, later = np.flatnonzero(is_ready), np.flatnonzero(~is_ready)
-        yield tails[ready], heads[ready]
-        np.subtract.at(waiting, heads[ready], 1)
-        tails, heads = tails[later], heads[later]

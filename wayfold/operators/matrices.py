@@ -5,13 +5,15 @@ without a walk is ``absent``, a value above every length.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wayfold.operators.arcs import first_steps
 from wayfold.operators.regions import find_regions
@@ -29,6 +31,59 @@ _ABSENT_WHOLE = 2**62
 _MAX_EDGES = 2**16
 
 
+@dataclass(frozen=True)
+class Stack:
+    """Regions of about one size, a layer each. The rows of the task that are ``mine`` fall into its ``cells``."""
+
+    rows: pa.Table
+    mine: np.ndarray
+    cells: tuple[np.ndarray, np.ndarray, np.ndarray]
+    shape: tuple[int, int, int]
+    first_rows: np.ndarray
+    members: pa.Array
+    offsets: np.ndarray
+
+    @property
+    def absent(self) -> float:
+        return np.inf if pa.types.is_floating(self.rows["weight"].type) else _ABSENT_WHOLE
+
+    def column(self, name: str) -> np.ndarray:
+        return self.rows[name].take(self.mine).to_numpy()
+
+    def matrix(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The weights of the ``chosen`` rows."""
+        weights = self.column("weight")[chosen]
+        lengths = np.full(self.shape, self.absent, weights.dtype)
+        lengths[tuple(axis[chosen] for axis in self.cells)] = weights
+        return lengths
+
+    def vertices(self, layer: np.ndarray, place: np.ndarray) -> pa.Array:
+        return self.members.take(self.offsets[layer] + place)
+
+    def of_region(self, name: str, layer: np.ndarray) -> pa.Array:
+        """The value of a column that is the same throughout a region."""
+        return self.rows[name].take(self.first_rows).combine_chunks().take(layer)
+
+
+def per_stack(
+    rows: DataFrame,
+    n_arcs: int,
+    work: Callable[[Stack], Iterable[list[pa.Array]]],
+    schema: StructType | str,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Deal ``rows`` with ``_region, tail, head, weight`` to tasks, and gather the columns that ``work`` yields."""
+    names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := [batch for batch in batches if batch.num_rows]:
+            for stack in _stacked(pa.Table.from_batches(held).combine_chunks(), by):
+                yield from (pa.record_batch(found, names=names) for found in work(stack))
+
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_arcs // _ARCS_PER_TASK)
+    return rows.drop("_own").repartition(tasks, "_region").mapInArrow(per_task, schema)
+
+
 def fits_matrices(arcs: Saved) -> bool:
     """Whether no length of the prepared ``arcs`` is negative, or so large that a sum could pass for absent."""
     heaviest = arcs.stats["heaviest"]
@@ -45,17 +100,17 @@ def distances_by_region(
     if not regions:
         return across_tasks(arcs).select(columns)
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := [batch for batch in batches if batch.num_rows]:
-            for found in _distances(pa.Table.from_batches(held), by, close):
-                yield pa.record_batch(found, names=columns)
+    def distances(stack: Stack) -> Iterator[list[pa.Array]]:
+        lengths = close(stack.matrix(), stack.absent)
+        layer, source, target = found = np.nonzero(lengths < stack.absent)
+        graphs = [stack.of_region(name, layer) for name in by]
+        yield [*graphs, stack.vertices(layer, source), stack.vertices(layer, target), pa.array(lengths[found])]
 
     def least(labels: DataFrame) -> DataFrame:
         return labels.groupBy(columns[:-1]).agg(F.min("length").alias("length"))
 
-    tasks = max(arcs.df.sparkSession.sparkContext.defaultParallelism, arcs.rows // _ARCS_PER_TASK)
-    dealt = regions.small.df.drop("_own").repartition(tasks, "_region")
-    parts = [save(dealt.mapInArrow(per_task, first_steps(arcs.df).select(columns).schema)).df]
+    schema = first_steps(arcs.df).select(columns).schema
+    parts = [save(per_stack(regions.small.df, arcs.rows, distances, schema, by)).df]
     if regions.rest:
         parts.append(across_tasks(regions.rest.select(*arcs.columns)).select(columns))
     return regions.reunite(parts, least)
@@ -84,11 +139,18 @@ def edge_by_edge(
     weights: np.ndarray, absent: float, max_steps: int | None = None, combine: np.ufunc = np.add
 ) -> np.ndarray:
     """Add one edge per step to the paths that the step before improved."""
-    lengths, fresh, steps = weights, weights < absent, 0
+    return take_steps(weights, weights < absent, weights, max_steps, combine)[0]
+
+
+def take_steps(
+    lengths: np.ndarray, fresh: np.ndarray, weights: np.ndarray, max_steps: int | None, combine: np.ufunc = np.add
+) -> tuple[np.ndarray, np.ndarray]:
+    """Go on from the ``fresh`` paths. Returns the lengths, and which of them the last step improved."""
+    steps = 0
     while steps != max_steps and fresh.any():
         before, lengths = lengths, _followed_by(lengths, fresh, weights, combine)
         fresh, steps = lengths < before, steps + 1
-    return lengths
+    return lengths, fresh
 
 
 def _followed_by(lengths: np.ndarray, chosen: np.ndarray, onward: np.ndarray, combine: np.ufunc) -> np.ndarray:
@@ -101,8 +163,8 @@ def _followed_by(lengths: np.ndarray, chosen: np.ndarray, onward: np.ndarray, co
     return best
 
 
-def _distances(arcs: pa.Table, by: Sequence[str], close: Closure) -> Iterator[list[pa.Array]]:
-    """The columns of the labels of one task's regions, a stack at a time."""
+def _stacked(arcs: pa.Table, by: Sequence[str]) -> Iterator[Stack]:
+    """One task's regions, a stack at a time."""
     region = np.zeros(len(arcs), np.int64)
     for name in ("_region", *by):
         codes = arcs[name].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -111,18 +173,11 @@ def _distances(arcs: pa.Table, by: Sequence[str], close: Closure) -> Iterator[li
     members, numbers = np.unique(np.tile(region, 2) * len(ends) + ends.indices.to_numpy(), return_inverse=True)
     vertices, sizes = ends.dictionary.take(members % len(ends)), np.bincount(members // len(ends))
     offsets = np.cumsum(sizes) - sizes
-    (tails, heads), weights = numbers.reshape(2, -1) - offsets[region], arcs["weight"].to_numpy()
-    absent = np.inf if weights.dtype.kind == "f" else _ABSENT_WHOLE
+    tails, heads = numbers.reshape(2, -1) - offsets[region]
     for stacked, width in _stacks(sizes):
-        mine = np.isin(region, stacked)
-        lengths = np.full((len(stacked), width, width), absent, weights.dtype)
-        lengths[stacked.searchsorted(region[mine]), tails[mine], heads[mine]] = weights[mine]
-        lengths = close(lengths, absent)
-        layer, source, target = found = np.nonzero(lengths < absent)
-        owner = stacked[layer]
-        graphs = [arcs[name].take(first_arcs[stacked]).combine_chunks().take(layer) for name in by]
-        pair = [vertices.take(offsets[owner] + end) for end in (source, target)]
-        yield [*graphs, *pair, pa.array(lengths[found])]
+        mine = np.flatnonzero(np.isin(region, stacked))
+        cells = stacked.searchsorted(region[mine]), tails[mine], heads[mine]
+        yield Stack(arcs, mine, cells, (len(stacked), width, width), first_arcs[stacked], vertices, offsets[stacked])
 
 
 def _stacks(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:

@@ -29,17 +29,16 @@ _MAX_SHARED = 128
 
 
 @dataclass(frozen=True)
-class Regions:
-    """The arcs of the ``small`` regions with their ``_region``, and those of the ``rest``.
-
-    An arc is ``_own`` in exactly one region and a copy in any others. ``origins`` and ``shared`` are vertex hashes.
-    """
+class Hubs:
+    """The hashes of the ``origins`` and of the ``shared`` vertices, and whether there may be ``other_hubs``."""
 
     by: Sequence[str]
-    small: Saved
-    rest: Saved | None
     origins: list[int]
     shared: list[int]
+    other_hubs: bool
+
+    def is_hub(self, vertex: str) -> Column:
+        return F.xxhash64(*self.by, vertex).isin(self.origins + self.shared)
 
     def is_shared(self, vertex: str) -> Column:
         return F.xxhash64(*self.by, vertex).isin(self.shared)
@@ -49,21 +48,33 @@ class Regions:
         labels = union_paths(*parts)
         if not self.shared:
             return labels
-        repeated = self.is_shared("vertex") & F.xxhash64(*self.by, "source").isin(self.origins + self.shared)
+        repeated = self.is_shared("vertex") & self.is_hub("source")
         return labels.where(~repeated).unionByName(save(merge(labels.where(repeated))).df)
 
 
+@dataclass(frozen=True)
+class Regions(Hubs):
+    """The arcs of the ``small`` regions with their ``_region``, and those of the ``rest``.
+
+    An arc is ``_own`` in exactly one region and a copy in any others.
+    """
+
+    small: Saved
+    rest: Saved | None
+
+
 def find_regions(arcs: Saved, by: Sequence[str] = ()) -> Regions | None:
     """The regions of the graphs told apart by ``by``, or nothing if the arcs are too few to repay the search."""
     if arcs.rows < regions_from_arcs(arcs.df.sparkSession):
         return None
     parts, large = _whole_graphs(arcs, by) if by else ([], arcs)
-    origins, shared = _hubs(large.df, by) if large.rows else ([], [])
+    hubs = find_hubs(large.df, by) if large.rows else Hubs(by, [], [], other_hubs=False)
     if large.rows:
-        parts.append(_by_component(large, by, origins, shared))
+        parts.append(_by_component(large, hubs))
     placed = arcs.derive(union_paths(*parts))
     rest = placed.df.where(F.isnull("_region")).drop("_region")
-    return Regions(by, placed.where(F.isnotnull("_region")), None if rest.isEmpty() else save(rest), origins, shared)
+    small = placed.where(F.isnotnull("_region"))
+    return Regions(**vars(hubs), small=small, rest=None if rest.isEmpty() else save(rest))
 
 
 def _whole_graphs(arcs: Saved, by: Sequence[str]) -> tuple[list[DataFrame], Saved]:
@@ -83,8 +94,8 @@ def _links(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
     return arcs.select(*(F.xxhash64(*by, end).alias(end) for end in ("tail", "head")))
 
 
-def _hubs(arcs: DataFrame, by: Sequence[str]) -> tuple[list[int], list[int]]:
-    """The hashes of the origins and of the shared vertices."""
+def find_hubs(arcs: DataFrame, by: Sequence[str] = ()) -> Hubs:
+    """The vertices that belong to no single region. The same arcs always give the same ones."""
     links = _links(arcs, by)
     ends = links.select(F.posexplode(F.array("tail", "head")).alias("entered", "vertex"))
     degrees = ends.groupBy("vertex").agg(F.count("*").alias("degree"), F.max("entered").alias("entered"))
@@ -96,16 +107,31 @@ def _hubs(arcs: DataFrame, by: Sequence[str]) -> tuple[list[int], list[int]]:
         onward = links.where(F.col("tail").isin(frontier)).orderBy("head").take(_MAX_SHARED + 1)
         n_arcs += len(onward)
         if n_arcs > _MAX_SHARED:
-            return origins, []
+            return Hubs(by, origins, [], other_hubs=True)
         frontier = {arc["head"] for arc in onward} - shared
-    return origins, sorted(shared)
+    return Hubs(by, origins, sorted(shared), other_hubs=len(hubs) == _MAX_SHARED)
+
+
+def _groups_of_neighbours(links: DataFrame) -> DataFrame:
+    """:func:`linked_groups` of hashed vertices that all have few links, without joining those to anything.
+
+    A vertex and its successors form a piece, named after the least of them. Only pieces that overlap remain to link.
+    """
+    members = links.groupBy("tail").agg(F.array_append(F.collect_list("head"), F.col("tail")).alias("members"))
+    named = members.withColumn("piece", F.array_min("members")).select("piece", F.explode("members").alias("vertex"))
+    pieces = save(named.groupBy("vertex").agg(F.collect_set("piece").alias("pieces"))).df
+    overlaps = pieces.select(F.array_min("pieces").alias("tail"), F.explode("pieces").alias("head"))
+    above = linked_groups(save(overlaps.where("tail != head").distinct()).df).toDF("piece", "top")
+    least = pieces.select("vertex", F.array_min("pieces").alias("piece"))
+    return least.join(above, "piece", "left").select("vertex", F.coalesce("top", "piece").alias("group"))
 
 
-def _by_component(arcs: Saved, by: Sequence[str], origins: list[int], shared: list[int]) -> DataFrame:
+def _by_component(arcs: Saved, hubs: Hubs) -> DataFrame:
     """The arcs with their component as ``_region``, null if it is too large, and the copies that regions need."""
+    by, origins, shared = hubs.by, hubs.origins, hubs.shared
     links = _links(arcs.df, by)
     links = links.where(~F.col("tail").isin(origins) & ~F.col("head").isin(shared) & (F.col("tail") != F.col("head")))
-    groups = save(linked_groups(links))
+    groups = save(linked_groups(links) if hubs.other_hubs else _groups_of_neighbours(links))
     too_large = save(groups.df.groupBy("group").count().where(F.col("count") > MAX_REGION_VERTICES))
     members = groups.df.join(too_large.lookup(), "group", "left").selectExpr(
         "vertex AS _anchor", "`group` AS _component", "`count` AS _too_large"

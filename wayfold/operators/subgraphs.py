@@ -1,7 +1,7 @@
 """One cluster of a network as a task sees it: arrays of arcs between vertices that are numbered from 0."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,17 @@ def runs_of(bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (ends - np.cumsum(counts))[asker] + np.arange(len(asker)), asker
 
 
+def in_layers(tails: np.ndarray, heads: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The arcs of an acyclic graph, each in a later layer than all that lead to it."""
+    waiting = np.bincount(heads, minlength=size)
+    while len(tails):
+        is_ready = waiting[tails] == 0
+        ready, later = np.flatnonzero(is_ready), np.flatnonzero(~is_ready)
+        yield tails[ready], heads[ready]
+        np.subtract.at(waiting, heads[ready], 1)
+        tails, heads = tails[later], heads[later]
+
+
 def one_row(**lists: np.ndarray | pa.Array) -> dict[str, pa.Array]:
     """The columns of a single row that holds each array as a list."""
     return {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
