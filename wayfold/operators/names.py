@@ -16,10 +16,13 @@ def with_numbered_vertices(edges: DataFrame, operator: Callable[[DataFrame], Dat
 
     Names can be thousands of bytes long. This way they are shuffled at the start and at the end, not at
     every step in between. Vertices that are numbers already stay as they are.
+
+    The dictionary takes part in four joins, each of which would collect it anew for a broadcast.
+    So none is asked for, and Spark makes one only if the dictionary is within its own, much lower, threshold.
     """
     if not isinstance(edges.schema["edge_1"].dataType, StringType):
         return operator(edges)
-    ids = save(vertices(edges).withColumn("id", F.monotonically_increasing_id())).lookup()
+    ids = save(vertices(edges).withColumn("id", F.monotonically_increasing_id())).df
     return _translate(operator(_translate(edges, ids, "vertex", "id")), ids, "id", "vertex")
 
 
