@@ -159,3 +159,21 @@ def test_betweenness_adds_up_over_regions_and_the_rest(spark):
     with overridden(spark, {BROADCAST_BYTES: "100000"}):
         scores = betweenness.betweenness_centrality(edge_table(spark, edges))
     assert_rows(scores, brute_force.betweenness(edges).items())
+
+
+def test_a_stopped_run_goes_on_within_its_saved_regions(spark, tmp_path, monkeypatch):
+    edges, searched, run = with_a_large_component(districts()), [], search.Search.run
+
+    def record(own, *more):
+        searched.append(own.arcs.rows)
+        return run(own, *more)
+
+    monkeypatch.setattr(search.Search, "run", record)
+    progress, output = f"{tmp_path}/progress", f"{tmp_path}/out.csv"
+    assert not ResumableSolver(edge_table(spark, edges), progress).run(output, stop_after_hops=2)
+    restarted = ResumableSolver(edge_table(spark, edges), progress, hops_per_save=3)
+    two_edges = [(u, end, first + second) for u, v, first in edges for middle, end, second in edges if v == middle]
+    assert_rows(restarted.saved_paths(), brute_force.cheapest(edges + two_edges))
+    assert restarted.run(output)
+    assert_rows(spark.read.csv(output, INTEGER_EDGES, header=True), brute_force.all_pairs(edges))
+    assert max(searched) <= 15 + len(BEHIND_SINK)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.lengths import exact_total
 from wayfold.jobs.solve import csv_destination
 from wayfold.operators.arcs import first_steps, labels_as_paths, prepare_arcs
+from wayfold.operators.stages import StagedSearch
 from wayfold.plans import rules
 from wayfold.plans.scratch import temporary_tables
 from wayfold.plans.search import Search
@@ -26,17 +27,20 @@ class ResumableSolver:
     States are filed under a fingerprint of the edges. A new solver for the same edges continues from
     the last complete state, and never sees a half-written one or that of another graph. The output
     appears only when it is complete, so a crash while writing it does not block the restart either.
+    A large graph is searched region by region; see :mod:`wayfold.operators.stages`.
     """
 
     def __init__(self, edges: DataFrame, progress_folder: str, hops_per_save: int = 8):
         self.spark = edges.sparkSession
         self.hops_per_save = hops_per_save
         self._search = Search(prepare_arcs(edges), rules.shortest(), keys=["source"])
+        self._stages = StagedSearch(self._search.arcs)
         self._progress = VersionedFolder(self.spark, f"{progress_folder}/{_fingerprint(self._search.arcs.df)}")
 
     def saved_paths(self) -> DataFrame:
         """The least lengths as of the last saved state, or the edges themselves if there is none."""
-        return labels_as_paths(self._saved_state()[1])
+        state = self._saved_state()[1]
+        return labels_as_paths(self._stages.labels(state) if _has_regions(state) else state)
 
     def run(self, output_path: str, stop_after_hops: int | None = None) -> bool:
         """Go on until the distances are written to ``output_path``, and tell whether they were.
@@ -51,21 +55,31 @@ class ResumableSolver:
         while stop_after_hops is None or hops < stop_after_hops:
             steps = self.hops_per_save if stop_after_hops is None else min(self.hops_per_save, stop_after_hops - hops)
             with temporary_tables(self.spark):
-                outcome = self._search.run(labels, steps)
-                if outcome.converged and stop_after_hops is None:
-                    write_paths_csv(labels_as_paths(outcome.labels), output_path)
-                    self._clear()
-                    return True
-                self._save(outcome.labels, hops + steps)
+                if hops == 1 and (first := self._stages.first_state()) is not None:
+                    labels = first
+                if _has_regions(labels):
+                    labels = self._stages.advance(labels, steps)
+                else:
+                    outcome = self._search.run(labels, steps)
+                    if outcome.converged and stop_after_hops is None:
+                        return self._finish(labels_as_paths(outcome.labels), output_path)
+                    labels = outcome.labels
+                self._save(labels, hops + steps)
             hops, labels = self._saved_state()
+            if stop_after_hops is None and _has_regions(labels) and labels.where("fresh").isEmpty():
+                return self._finish(self.saved_paths(), output_path)
         return False
 
+    def _finish(self, paths: DataFrame, output_path: str) -> bool:
+        write_paths_csv(paths, output_path)
+        self._clear()
+        return True
+
     def _saved_state(self) -> tuple[int, DataFrame]:
-        start = first_steps(self._search.arcs.df)
         latest = self._progress.latest()
         if latest is None or latest.label == _FINISHED:
-            return 1, start
-        return int(latest.label.removeprefix("hops")), self.spark.read.schema(start.schema).parquet(latest.path)
+            return 1, first_steps(self._search.arcs.df)
+        return int(latest.label.removeprefix("hops")), self.spark.read.parquet(latest.path)
 
     def _save(self, labels: DataFrame, hops: int) -> None:
         earlier = self._progress.versions()
@@ -82,6 +96,10 @@ class ResumableSolver:
             _log.warning("%s holds progress of an earlier application, which is no longer needed", self._progress.path)
 
 
+def _has_regions(state: DataFrame) -> bool:
+    return "_region" in state.columns
+
+
 def _fingerprint(arcs: DataFrame) -> str:
     """A name for a set of arcs that does not depend on their order."""
     sums = arcs.agg(*(exact_total(F.xxhash64(F.lit(salt), *arcs.columns)) for salt in range(2))).first()
