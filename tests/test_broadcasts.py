@@ -13,6 +13,11 @@ from wayfold.plans.settings import overridden
 from wayfold.schema import NAMED_EDGES
 
 
+def test_no_cycle_is_searched_for_without_a_negative_edge(spark, monkeypatch):
+    monkeypatch.setattr(Search, "run", lambda *_: pytest.fail("the arcs were broadcast for a search"))
+    assert not negative_cycle_anchors(prepare_arcs(edge_table(spark, [(1, 2, 0), (2, 1, 0)]))).rows
+
+
 def test_no_broadcast_of_the_names_is_forced(spark):
     rows = [("a", "b", 0.5), ("b", "A", 1.0)]
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -33,6 +33,8 @@ def negative_cycle_anchors(arcs: Saved) -> Saved:
 
 def _anchor_batches(arcs: Saved, by: Sequence[str]) -> Iterator[DataFrame]:
     """Yield the anchors as they turn up. Each is cut out of the graph, so that the search can end."""
+    if arcs.stats.get("lightest", -1) >= 0:
+        return
     labels = first_steps(arcs.df.where(F.col("weight") < 0))
     while True:
         search = Search(arcs, rules.shortest(), keys=[*by, "source"], match=by, admit=rules.longer() < 0)
