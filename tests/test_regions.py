@@ -161,6 +161,25 @@ def test_betweenness_adds_up_over_regions_and_the_rest(spark):
     assert_rows(scores, brute_force.betweenness(edges).items())
 
 
+def built_store(spark, folder):
+    store = DistanceStore(spark, str(folder))
+    store.distances.replace(edge_table(spark, brute_force.all_pairs(districts())))
+    store.edges.load(edge_table(spark, districts()))
+    return store
+
+
+def test_a_large_refresh_is_solved_within_tasks(spark, tmp_path, within_tasks):
+    store, lengths = built_store(spark, tmp_path), {(u, v): w for u, v, w in brute_force.cheapest(districts())}
+    changes = {edge[:2]: [None, 0, 9][n % 3] for n, edge in enumerate(districts()[7::8])}
+    changes |= {(u, v): 9 * (length - 1) for u, v, length in districts() if u == ORIGIN}
+    changes |= {(districts()[6][1], districts()[14][0]): 1, (7, -6): 2}
+    log = [(n, at(0), "remove" if w is None else "put", *pair, w) for n, (pair, w) in enumerate(changes.items())]
+    after = brute_force.all_pairs([(*pair, w) for pair, w in (lengths | changes).items() if w is not None])
+    changed = {path[:2] for path in set(after) ^ set(brute_force.all_pairs(districts()))}
+    assert store.refresh(table(spark, log, UPDATES)) == len(changed)
+    assert_rows(store.distances.read(), after)
+
+
 def test_a_stopped_run_goes_on_within_its_saved_regions(spark, tmp_path, monkeypatch):
     edges, searched, run = with_a_large_component(districts()), [], search.Search.run
 

@@ -7,7 +7,7 @@ therefore changes nothing, which is what makes it safe to rerun a failed job or
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.operators.incremental import affected_sources, refreshed_paths, shortened_paths
+from wayfold.operators.incremental import affected_sources, refreshed_paths, resolved_paths, shortened_paths
 from wayfold.operators.shortest import shortest_paths
 from wayfold.operators.updates import (
     STATE_SCHEMA,
@@ -19,11 +19,15 @@ from wayfold.operators.updates import (
     with_states,
 )
 from wayfold.plans.joins import look_up
-from wayfold.plans.scratch import save, temporary_tables
+from wayfold.plans.scratch import Saved, save, temporary_tables
+from wayfold.plans.settings import regions_from_arcs
 from wayfold.schema import INTEGER_EDGES, PAIR
 from wayfold.sources.keyed_table import KeyedTable
 from wayfold.sources.versions import VersionedFolder
 
+# A changed edge is taken to involve about this many others.
+_ARCS_PER_CHANGE = 8
+
 
 def length_table(spark: SparkSession, path: str) -> KeyedTable:
     """A stored table with one whole-number length per pair."""
@@ -95,13 +99,23 @@ class DistanceStore:
         self.edges.quarantine(updates, batch_id)
         with temporary_tables(self.spark):
             states = self.edges.states.read()
-            changes = save(newer_states(states, updates)).df
-            at_stake = self._distances_at_stake(states, changes)
-            differences = refreshed_paths(at_stake, live_edges(with_states(states, changes)), changes)
+            changes = save(newer_states(states, updates))
+            if self._are_many(changes):
+                differences = self._resolved(changes)
+            else:
+                at_stake = self._distances_at_stake(states, changes.df)
+                differences = refreshed_paths(at_stake, live_edges(with_states(states, changes.df)), changes.df)
             count = self.distances.merge(differences.withColumnRenamed("actual_length", "length"), F.isnull("length"))
-            self.edges.states.merge(changes)
+            self.edges.states.merge(changes.df)
         return count
 
+    def _are_many(self, changes: Saved) -> bool:
+        """Whether solving all that ``changes`` involve, region by region, beats searching from single sources."""
+        return _ARCS_PER_CHANGE * changes.rows >= regions_from_arcs(self.spark)
+
+    def _resolved(self, changes: Saved) -> DataFrame:
+        return resolved_paths(self.distances.read_matching, self.edges.states.read_matching, changes.df)
+
     def _distances_at_stake(self, states: DataFrame, changes: DataFrame) -> DataFrame:
         """The stored rows that ``changes`` can affect, read once. A table of one bucket is not worth narrowing."""
         if self.distances.n_buckets() == 1:

@@ -1,5 +1,7 @@
 """How distances change when edges do. Only the sources that can be affected are searched again."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,16 @@ from wayfold.operators.arcs import (
 from wayfold.operators.compare import diff_paths, improved_paths
 from wayfold.operators.components import reachable_from
 from wayfold.operators.edges import without_vertices
-from wayfold.operators.updates import winning_offers
+from wayfold.operators.shortest import apsp_linear
+from wayfold.operators.updates import live_edges, winning_offers, with_states
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, measure, save
 from wayfold.plans.search import Search
 from wayfold.schema import EDGE_COLUMNS, PAIR
 
+# The rows of a stored table whose named column holds one of the given vertices.
+Rows = Callable[[str, Saved], DataFrame]
+
 
 def shortened_paths(distances: DataFrame, edges: DataFrame, added: DataFrame) -> DataFrame:
     """The pairs that become reachable or shorter when ``added`` joins ``edges``, with their ``old_length``.
@@ -55,6 +61,28 @@ def refreshed_paths(distances: DataFrame, edges: DataFrame, changes: DataFrame)
     return diff_paths(after, before)
 
 
+def resolved_paths(distances: Rows, edges: Rows, changes: DataFrame) -> DataFrame:
+    """:func:`refreshed_paths` for many ``changes`` at once, given the ``edges`` from before them.
+
+    A distance can change only from a vertex that reaches a changed edge to a *target*, which one leads to. No walk
+    leaves the targets again, and up to its first target it keeps its stored length. So those first parts become
+    edges, and with the edges among the targets they form a smaller graph that is solved whole.
+    """
+    changes = changes.where(~F.col("length").eqNullSafe(F.col("old_length"))).select(EDGE_COLUMNS)
+    tails, heads = (save(changes.select(end).distinct()) for end in PAIR)
+    sources = tails.df.union(distances("edge_2", tails).select("edge_1")).withColumn("is_target", F.lit(False))
+    targets = heads.df.union(distances("edge_1", heads).select("edge_2")).withColumn("is_target", F.lit(True))
+    involved = save(sources.union(targets).groupBy("edge_1").agg(F.max("is_target").alias("is_target")))
+    targets = involved.where(F.col("is_target")).select(F.col("edge_1").alias("edge_2"), "is_target")
+
+    known = save(distances("edge_1", involved).join(targets.df, "edge_2", "left")).df
+    entering = live_edges(with_states(edges("edge_2", targets).select(EDGE_COLUMNS), changes))
+    entering = save(entering.join(involved.df, "edge_1", "left")).df
+    first_parts = extend_paths(known.where("is_target IS NULL"), entering.where("is_target IS NOT TRUE"))
+    smaller = entering.where("is_target IS NOT NULL").select(EDGE_COLUMNS).union(first_parts.select(EDGE_COLUMNS))
+    return diff_paths(apsp_linear(smaller), known.where("is_target"))
+
+
 def affected_sources(edges: DataFrame, changes: DataFrame) -> Saved:
     """The vertices whose distances can depend on the changed pairs: those that reach one over the stored ``edges``.
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayfold.plans.filters import likely_matches
+from wayfold.plans.scratch import Saved
 from wayfold.plans.settings import rows_per_task, sized_for
 from wayfold.sources import filesystem
 from wayfold.sources.parquet import write_table
@@ -70,6 +72,13 @@ class KeyedTable:
             buckets = [bucket for (bucket,) in wanted.select(self._bucket(count)).distinct().collect()]
         return self._overlay(self._read_snapshot(snapshot, buckets), change_sets).join(wanted, self.keys[0], "semi")
 
+    def read_matching(self, key: str, values: Saved) -> DataFrame:
+        """The current rows whose ``key`` is in the one column of ``values``. The others are scanned, not shuffled."""
+        snapshot, change_sets = self._current_versions()
+        wanted = values.select(F.col(values.columns[0]).cast(self.schema[key].dataType).alias(key))
+        likely = likely_matches(self._read_snapshot(snapshot), wanted, [key])
+        return self._overlay(likely, change_sets).join(wanted.df, key, "semi").select(self.schema.names)
+
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, unique by key, as the whole table. A bucketed table counts them first."""
         previous, _ = self._current_versions()
