@@ -180,6 +180,14 @@ def test_a_large_refresh_is_solved_within_tasks(spark, tmp_path, within_tasks):
     assert_rows(store.distances.read(), after)
 
 
+def test_many_added_edges_are_solved_within_tasks(spark, tmp_path, within_tasks):
+    store, added = built_store(spark, tmp_path), [(7, -6, 2), *((v, u, 0) for u, v, _ in districts()[6::8])]
+    added += [(u, v, 0) for u, v, _ in districts() if u == ORIGIN]
+    after = brute_force.all_pairs(districts() + added)
+    assert store.add_edges(edge_table(spark, added)) == len(set(after) - set(brute_force.all_pairs(districts())))
+    assert_rows(store.distances.read(), after)
+
+
 def test_a_stopped_run_goes_on_within_its_saved_regions(spark, tmp_path, monkeypatch):
     edges, searched, run = with_a_large_component(districts()), [], search.Search.run
 

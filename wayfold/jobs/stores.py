@@ -7,6 +7,7 @@ therefore changes nothing, which is what makes it safe to rerun a failed job or
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.operators.arcs import prepare_arcs
 from wayfold.operators.incremental import affected_sources, refreshed_paths, resolved_paths, shortened_paths
 from wayfold.operators.shortest import shortest_paths
 from wayfold.operators.updates import (
@@ -88,10 +89,16 @@ class DistanceStore:
         """Add edges beside the existing ones. Returns the number of pairs that are new or shorter."""
         with temporary_tables(self.spark):
             states = self.edges.states.read()
-            cheaper = save(winning_offers(states, added)).df
-            at_stake = self._distances_at_stake(states, cheaper)
-            count = self.distances.merge(shortened_paths(at_stake, live_edges(states), cheaper))
-            self.edges.states.merge(look_up(cheaper, states.drop("length"), PAIR))
+            cheaper = save(winning_offers(states, added))
+            if self._are_many(cheaper):
+                # Preparing the offers refuses the unusable ones.
+                prepare_arcs(cheaper.df).discard()
+                shortened = self._resolved(cheaper).withColumnRenamed("actual_length", "length")
+            else:
+                at_stake = self._distances_at_stake(states, cheaper.df)
+                shortened = shortened_paths(at_stake, live_edges(states), cheaper.df)
+            count = self.distances.merge(shortened)
+            self.edges.states.merge(look_up(cheaper.df, states.drop("length"), PAIR))
         return count
 
     def refresh(self, updates: DataFrame, batch_id: int | None = None) -> int:
