@@ -13,6 +13,14 @@ from wayfold.plans.settings import overridden
 from wayfold.schema import NAMED_EDGES
 
 
+def test_a_lookup_broadcasts_far_fewer_rows_than_its_batch_has(spark, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    found = look_up(spark.range(-5, 4000, 5), spark.range(9000).selectExpr("id", "2 * id AS twice"), ["id"])
+    assert_rows(found, [(-5, None), *((key, 2 * key) for key in range(0, 4000, 5))])
+    assert 0 < sum(sizes) <= 101
+
+
 def test_no_cycle_is_searched_for_without_a_negative_edge(spark, monkeypatch):
     monkeypatch.setattr(Search, "run", lambda *_: pytest.fail("the arcs were broadcast for a search"))
     assert not negative_cycle_anchors(prepare_arcs(edge_table(spark, [(1, 2, 0), (2, 1, 0)]))).rows
