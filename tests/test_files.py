@@ -339,3 +339,11 @@ def test_small_files_that_are_named_alike_are_written_by_all_tasks(spark, tmp_pa
     graph_folder.write_lines(table(spark, lines, "file_name string, line_no bigint, line_text string"), str(tmp_path))
     tasks = [part.name.split("-")[1] for part in tmp_path.glob("*/part-*")]
     assert len(tasks) == len(sizes) and max(map(tasks.count, tasks)) < len(sizes) / 2
+
+
+def test_unpacking_makes_one_file_for_each_plainly_named_graph(spark, tmp_path):
+    lines = [("a.csv", 2, "é,\r"), ("a.csv", 1, " x"), ("a.csv", 3, None), ("_b", 1, ""), ("c/d e.csv", 1, "y")]
+    graph_folder.write_lines(table(spark, lines, "file_name string, line_no bigint, line_text string"), str(tmp_path))
+    assert [part.read_bytes() for part in (tmp_path / "file_name=a.csv").iterdir()] == [" x\né,\r\n\n".encode()]
+    found = graph_folder.read_lines(spark, str(tmp_path)).dropna().select("file_name", "line_text")
+    assert_rows(found, [(name, text or "") for name, _, text in lines])
