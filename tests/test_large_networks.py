@@ -6,10 +6,20 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_rows, edge_table, rows_of
+from tests.helpers import assert_rows, edge_table, rows_of, table
 from wayfold.learning.embedding import learn_embedding
-from wayfold.operators import betweenness, clusters, hub_labels, neighbourhood
+from wayfold.operators import (
+    betweenness,
+    cluster_hierarchy,
+    cluster_routes,
+    clusters,
+    hierarchy,
+    hierarchy_routes,
+    hub_labels,
+    neighbourhood,
+)
 from wayfold.operators.sweeps import Lanes
+from wayfold.plans.scratch import save
 from wayfold.plans.settings import REGIONS_FROM_ARCS, overridden
 
 AS_IF_LARGE = {REGIONS_FROM_ARCS: "1"}
@@ -98,3 +108,57 @@ def test_an_embedding_needs_no_row_per_landmark_and_vertex(spark, monkeypatch):
     got, wanted = (sorted(rows_of(embedding.vectors)) for embedding in (found, expected))
     assert [row[0] for row in got] == sorted(brute_force.adjacency(towns()))
     assert np.allclose([row[1:] for row in got], [row[1:] for row in wanted])
+
+
+def stored_hierarchy(spark, network):
+    with overridden(spark, AS_IF_LARGE):
+        return save(hierarchy.contraction_hierarchy(edge_table(spark, network), with_homes=True)).df
+
+
+def assert_all_routes(levels, network):
+    graph, lengths = brute_force.adjacency(network), {(u, v): w for u, v, w in brute_force.cheapest(network)}
+    vertices = sorted({vertex for edge in network for vertex in edge[:2]})
+    distances = {u: brute_force.dijkstra(graph, u) for u in vertices}
+    expected = [(u, v, distances[u].get(v)) for u in vertices for v in vertices]
+    expected += [expected[1], (None, 1, None), (None, None, None), (777, 777, 0), (777, 1, None)]
+    requests = table(levels.sparkSession, [row[:2] for row in expected], "edge_1 bigint, edge_2 bigint")
+    answers = hierarchy_routes.with_hierarchy_routes(levels, requests)
+    assert_rows(answers.drop("route"), expected)
+    assert all(brute_force.is_route(route, u, v, length, lengths) for u, v, route, length in rows_of(answers))
+
+
+def test_a_hierarchy_is_built_and_searched_within_clusters(spark, monkeypatch):
+    forbid(monkeypatch, hierarchy, "_contract")
+    forbid(monkeypatch, hierarchy_routes, "search_hierarchy")
+    monkeypatch.setattr(cluster_hierarchy, "_PAIRS_AT_ONCE", 16)
+    monkeypatch.setattr(cluster_routes, "_ROWS_PER_TASK", 5000)
+    monkeypatch.setattr(cluster_routes, "_SEARCHES_AT_ONCE", 700)
+    levels = stored_hierarchy(spark, towns())
+    assert_rows(levels.select("tier").distinct(), [(0,), (1,)])
+    assert_all_routes(levels, towns())
+
+
+def test_what_clusters_leave_of_a_hierarchy_is_contracted_and_searched_by_joins(spark, monkeypatch):
+    ring = [(u, (u + step) % 8, (u + step) % 3) for u in range(8) for step in (1, 7)]
+    network = [*ring, (0, 8, 0), (8, 4, 1), (9, 2, 1), (6, 10, 2)]
+    cluster = "bigint(if(greatest(tail, head) < 8, tail % 2, 2)) AS cluster"
+    monkeypatch.setattr(clusters, "_with_cluster", lambda arcs, *_: arcs.df.selectExpr("*", cluster))
+    monkeypatch.setattr(hierarchy, "_default_core_size", lambda _: 7)
+    levels = stored_hierarchy(spark, network)
+    kinds = levels.selectExpr("tier IS NULL", "level_1 = level_2").distinct()
+    assert_rows(kinds, [(False, False), (True, False), (True, True)])
+    assert_all_routes(levels, network)
+
+
+def test_only_a_distance_beyond_64_bits_fails_a_search_through_clusters(spark):
+    arcs = [(1, 3, 2**62, 0, 2), (3, 2, 2**62 - 1, 2, 0), (3, 4, 2**62, 2, 0)]
+    rows = table(spark, arcs, "edge_1 long, edge_2 long, length long, level_1 long, level_2 long")
+    levels = rows.selectExpr("*", "bigint(NULL) AS via_vertex", "0 AS tier", "0L AS cluster")
+
+    def distances(*pairs):
+        requests = table(spark, pairs, "edge_1 long, edge_2 long")
+        return rows_of(hierarchy_routes.with_hierarchy_distances(levels, requests))
+
+    assert distances((1, 2)) == [(1, 2, 2**63 - 1)]
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        distances((1, 4))

@@ -4,6 +4,8 @@ Each level removes an independent set of unimportant vertices and bridges them w
 where another way is known to be no longer. Distances among the remaining vertices are unchanged. What
 is left at the end is the *core*, which forms the top level. Every pair then has a shortest path that
 first only climbs, then crosses the core, then only descends, so a request searches little else.
+
+A large network is contracted within clusters first. Only what those leave is shuffled at every level.
 """
 
 import logging
@@ -17,17 +19,23 @@ from wayfold.errors import TargetMissedWarning
 from wayfold.functions.lengths import add_or_fail
 from wayfold.operators.algebra import union_paths
 from wayfold.operators.arcs import arcs_as_edges, prepare_arcs, with_end_values
+from wayfold.operators.cluster_hierarchy import PAIRS_GROWTH, contract_by_clusters
+from wayfold.operators.clusters import is_large
 from wayfold.plans.scratch import save
 from wayfold.plans.settings import rows_per_task
 from wayfold.schema import EDGE_COLUMNS
 
 _log = logging.getLogger(__name__)
 
-_PAIRS_GROWTH = 4
+_NO_HOME = ["int(NULL) AS tier", "bigint(NULL) AS cluster"]
 
 
 def contraction_hierarchy(
-    edges: DataFrame, core_size: int | None = None, max_pairs: int = 100, min_progress: float = 0.02
+    edges: DataFrame,
+    core_size: int | None = None,
+    max_pairs: int = 100,
+    min_progress: float = 0.02,
+    with_homes: bool = False,
 ) -> DataFrame:
     """The edges and shortcuts of the hierarchy, with the levels of their ends.
 
@@ -40,27 +48,70 @@ def contraction_hierarchy(
     If that does not help either, what is left is close to a clique, which contraction would not make easier to
     search. The hierarchy is then still exact, and a :class:`TargetMissedWarning` tells of the larger core.
 
+    Unless ``core_size`` is given, a large network of whole lengths is contracted within clusters for as long as that
+    pays, which may leave a smaller core or none.
+
     :param max_pairs: at first, a vertex is removed or used to witness only if it has at most this many in-out
         pairs. Each stall raises the limit, up to the rows that one task should handle.
     :param min_progress: a level that would remove a smaller share of the vertices counts as a stall.
+    :param with_homes: add the ``tier`` and ``cluster`` that removed each row's lower end, null if no cluster did.
+        Store them with a large hierarchy, so that requests can be answered cluster by cluster too.
     """
-    arcs = prepare_arcs(edges).df.where(F.col("tail") != F.col("head"))
-    arcs = arcs.withColumn("via_vertex", F.lit(None).cast(arcs.schema["tail"].dataType))
+    network = prepare_arcs(edges)
+    arcs = network.df.where(F.col("tail") != F.col("head"))
+    arcs, tiers, level = arcs.withColumn("via_vertex", F.lit(None).cast(arcs.schema["tail"].dataType)), [], 0
+    if core_size is None and is_large(network) and dict(arcs.dtypes)["weight"] == "bigint":
+        tiers, arcs, level, n_vertices = contract_by_clusters(network, max_pairs, min_progress)
+        core_size = _default_core_size(n_vertices)
+    arcs, levels, top = _contract_by_joins(arcs, level, core_size, max_pairs, min_progress)
+    levelled = with_end_values(arcs, levels, "left").selectExpr("*", *_NO_HOME)
+    if tiers:
+        levelled = levelled.unionByName(_with_upper_levels(tiers, levels))
+    # A vertex whose neighbours were all removed has no level of its own, and counts as part of the core.
+    return arcs_as_edges(levelled).select(
+        *EDGE_COLUMNS,
+        "via_vertex",
+        F.coalesce("tail_level", F.lit(top)).alias("level_1"),
+        F.coalesce("head_level", F.lit(top)).alias("level_2"),
+        *(["tier", "cluster"] if with_homes else []),
+    )
+
+
+def _default_core_size(n_vertices: int) -> int:
+    return 4 * math.isqrt(n_vertices)
+
+
+def _with_upper_levels(tiers: list[DataFrame], levels: DataFrame) -> DataFrame:
+    """The arcs that clusters kept, with the levels of the ends that a later tier removed or that are in ``levels``."""
+    falls = "tail_level IS NULL OR tail_level > head_level"
+    lower_end = f"if({falls}, head, tail) AS vertex", "least(tail_level, head_level) AS level"
+    levels = save(union_paths(levels, *(arcs.selectExpr(*lower_end) for arcs in tiers[1:])).distinct())
+    arcs, is_known = union_paths(*tiers), F.isnotnull("tail_level") & F.isnotnull("head_level")
+    leaving = arcs.where(~is_known).withColumn("vertex", F.expr("if(tail_level IS NULL, tail, head)"))
+    leaving = leaving.join(levels.lookup(), "vertex", "left")
+    leaving = leaving.withColumns({name: F.coalesce(name, "level") for name in ("tail_level", "head_level")})
+    return arcs.where(is_known).union(leaving.select(arcs.columns))
+
+
+def _contract_by_joins(
+    arcs: DataFrame, first_level: int, core_size: int | None, max_pairs: int, min_progress: float
+) -> tuple[DataFrame, DataFrame, int]:
+    """All arcs and shortcuts, the rows ``(vertex, level)``, and the level of the core."""
     kept, removed = [], []
     while True:
-        level = len(removed)
+        level = first_level + len(removed)
         counts = {"chosen": F.count_if("chosen"), "heavy": F.count_if(~F.col("light"))}
         roles = save(_choose_vertices(arcs, max_pairs, seed=level), **counts)
         _log.info("level %d: %d of %d vertices chosen", level, roles.stats["chosen"], roles.rows)
-        core_size = 4 * math.isqrt(roles.rows) if core_size is None else core_size
+        core_size = _default_core_size(roles.rows) if core_size is None else core_size
         if roles.rows <= core_size:
             break
         if roles.stats["chosen"] <= min_progress * roles.rows:
-            if roles.stats["heavy"] and max_pairs < rows_per_task(edges.sparkSession):
-                max_pairs = min(_PAIRS_GROWTH * max(1, max_pairs), rows_per_task(edges.sparkSession))
+            if roles.stats["heavy"] and max_pairs < rows_per_task(arcs.sparkSession):
+                max_pairs = min(PAIRS_GROWTH * max(1, max_pairs), rows_per_task(arcs.sparkSession))
                 continue
             message = f"contraction stalled at a core of {roles.rows} vertices, not {core_size}"
-            warnings.warn(message, TargetMissedWarning, stacklevel=2)
+            warnings.warn(message, TargetMissedWarning, stacklevel=3)
             break
         marked = save(with_end_values(arcs, roles.df)).df
         kept.append(marked.where("tail_chosen OR head_chosen").select(arcs.columns))
@@ -68,14 +119,7 @@ def contraction_hierarchy(
         arcs = save(_contract(marked)).df
 
     core = roles.df.selectExpr("vertex", f"{level}L AS level")
-    levelled = with_end_values(union_paths(arcs, *kept), save(union_paths(core, *removed)).df, "left")
-    # A vertex whose neighbours were all removed has no level of its own, and counts as part of the core.
-    return arcs_as_edges(levelled).select(
-        *EDGE_COLUMNS,
-        "via_vertex",
-        F.coalesce("tail_level", F.lit(level)).alias("level_1"),
-        F.coalesce("head_level", F.lit(level)).alias("level_2"),
-    )
+    return union_paths(arcs, *kept), save(union_paths(core, *removed)).df, level
 
 
 def _choose_vertices(arcs: DataFrame, max_pairs: int, seed: int) -> DataFrame:

@@ -4,6 +4,9 @@ Origins climb and destinations climb against the edges, each only as far as the
 every vertex at which some origin enters it, however many requests share that entry, and only as far as could still
 improve one of them. Labels hold a length and a parent. Requests are decided on lengths alone, and only each winner's
 route is spelled out.
+
+If the hierarchy was stored with its homes, requests climb through those first, and only what lies above them is
+searched in this way.
 """
 
 from typing import NamedTuple
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.lengths import OVERFLOW_MESSAGE, or_fail
 from wayfold.operators.algebra import union_paths
 from wayfold.operators.arcs import edges_as_arcs, standing_starts
+from wayfold.operators.cluster_routes import HOME, Homes
 from wayfold.plans import rules
 from wayfold.plans.scratch import Saved, save
 from wayfold.plans.search import Rule, Search
@@ -37,16 +41,20 @@ class Meetings(NamedTuple):
 
 def with_hierarchy_distances(hierarchy: DataFrame, requests: DataFrame) -> DataFrame:
     """Add each request's exact ``length``: 0 for equal ends, null if an end is null or there is no walk."""
-    return requests.join(search_hierarchy(hierarchy, requests).best.select(*PAIR, "length"), PAIR, "left")
+    homes = _homes(hierarchy)
+    best = _search_by_homes(hierarchy, homes, requests)[0] if homes else search_hierarchy(hierarchy, requests).best
+    return requests.join(best.select(*PAIR, "length"), PAIR, "left")
 
 
 def with_hierarchy_routes(hierarchy: DataFrame, requests: DataFrame) -> DataFrame:
     """Also add ``route``: the vertices of a shortest walk over the network's own edges, none of them twice."""
-    found = search_hierarchy(hierarchy, requests)
-    heads = F.sort_array(F.collect_list(F.struct("place", "head")))["head"]
-    spelled = _original_edges(found, hierarchy).groupBy(PAIR).agg(heads.alias("heads"))
-    route = F.aggregate(F.coalesce("heads", F.array()), F.array("edge_1"), _visit).alias("route")
-    return requests.join(save(found.best.join(spelled, PAIR, "left").select(*PAIR, route, "length")).df, PAIR, "left")
+    if homes := _homes(hierarchy):
+        best, above = _search_by_homes(hierarchy, homes, requests)
+        edges = homes.original_edges(_legs(best, above, hierarchy))
+    else:
+        found = search_hierarchy(hierarchy, requests)
+        best, edges = found.best, _original_edges(found, hierarchy)
+    return requests.join(_routes(best, edges), PAIR, "left")
 
 
 def search_hierarchy(hierarchy: DataFrame, requests: DataFrame) -> Meetings:
@@ -82,6 +90,58 @@ def search_hierarchy(hierarchy: DataFrame, requests: DataFrame) -> Meetings:
     return Meetings(best.df.withColumn("length", or_fail("length", OVERFLOW_MESSAGE)), climbs, crossings)
 
 
+def _homes(hierarchy: DataFrame) -> Homes | None:
+    if not set(HOME) <= set(hierarchy.columns):
+        return None
+    clustered = hierarchy.where("tier IS NOT NULL")
+    return Homes(clustered, n_arcs) if (n_arcs := clustered.count()) else None
+
+
+def _search_by_homes(hierarchy: DataFrame, homes: Homes, requests: DataFrame) -> tuple[DataFrame, Meetings | None]:
+    """Each distinct pair's ``length`` and its trails ``up`` and ``down``, and the search above the homes, if any.
+
+    The trails end at the same vertex, or else at an ``entry`` and an ``exit`` that this search connects.
+    """
+    pairs = save(requests.select(PAIR).dropna().distinct()).df
+    meetings, risen = homes.climb(pairs)
+    entries = risen.where("NOT backward").selectExpr(*PAIR, "vertex AS entry", "length AS ascent", "trail AS up")
+    exits = risen.where("backward").selectExpr(*PAIR, "vertex AS exit", "length AS descent", "trail AS down")
+    top, above = hierarchy.where("tier IS NULL"), None
+    if top.isEmpty():
+        offers = entries.withColumns({"exit": F.col("entry"), "across": F.lit(0)}).join(exits, [*PAIR, "exit"])
+    else:
+        offers = entries.join(exits, PAIR)
+        above = search_hierarchy(top, offers.selectExpr("entry AS edge_1", "exit AS edge_2"))
+        across = save(above.best.selectExpr("edge_1 AS entry", "edge_2 AS exit", "length AS across"))
+        offers = offers.join(across.lookup(), ["entry", "exit"])
+    offers = offers.withColumn("length", F.try_add(F.try_add("ascent", "across"), "descent"))
+    meeting = F.min(F.when(F.isnotnull("length"), F.struct("length", "entry", "exit", "up", "down"))).alias("meeting")
+    best = meetings.unionByName(offers, allowMissingColumns=True).groupBy(PAIR).agg(meeting).select(*PAIR, "meeting.*")
+    return save(best).df.withColumn("length", or_fail("length", OVERFLOW_MESSAGE)), above
+
+
+def _legs(best: DataFrame, above: Meetings | None, hierarchy: DataFrame) -> DataFrame:
+    """The best walks, cut wherever they change cluster and at every vertex above the homes."""
+    kind, middle = hierarchy.schema["edge_1"].dataType, F.array()
+    if above:
+        used = above.best.join(best.selectExpr("entry AS edge_1", "exit AS edge_2").distinct(), PAIR, "semi")
+        used = above._replace(best=save(used).df)
+        crossed = _routes(used.best, _original_edges(used, hierarchy.where("tier IS NULL")))
+        best = best.join(crossed.selectExpr("edge_1 AS entry", "edge_2 AS exit", "route"), ["entry", "exit"], "left")
+        middle = F.coalesce("route", middle)
+    origin, destination = (F.array(F.col(name).cast(kind)) for name in PAIR)
+    walks = best.select(*PAIR, F.concat(origin, "up", middle, F.reverse("down"), destination).alias("stops"))
+    legs = "transform(sequence(1, size(stops) - 1), n -> (array(n) AS place, stops[n - 1] AS tail, stops[n] AS head))"
+    return walks.selectExpr(*PAIR, f"inline({legs})").where("tail != head")
+
+
+def _routes(best: DataFrame, edges: DataFrame) -> DataFrame:
+    heads = F.sort_array(F.collect_list(F.struct("place", "head")))["head"]
+    spelled = edges.groupBy(PAIR).agg(heads.alias("heads"))
+    route = F.aggregate(F.coalesce("heads", F.array()), F.array("edge_1"), _visit).alias("route")
+    return save(best.join(spelled, PAIR, "left").select(*PAIR, route, "length")).df
+
+
 def _shortest(*offers: DataFrame) -> Saved:
     """The best offer for each pair. Its length is null if all of them overflow."""
     meeting = F.when(F.isnotnull("length"), F.struct("length", "entry", "exit")).alias("meeting")
