@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import assert_rows, duck, rows_of, table
 from tests.llm.corpus import documents, odd_documents, prose
-from wayfold.llm import queries
+from wayfold.llm import queries, suffix_dedup
 from wayfold.llm.block_arrays import BLOCKS, HALO, Layout
 from wayfold.llm.difference_cover import sort_suffixes
 from wayfold.llm.documents import store
@@ -78,6 +78,19 @@ def test_a_crowded_anchor_and_its_equal_windows_span_many_tasks(spark):
     assert_rows(remove_repeats(documents(spark, rows), 16, task_suffixes=60), brute_force(rows, 16))
 
 
+def test_segments_are_not_stored_as_rows_of_their_own(spark, monkeypatch):
+    rows = [(doc_id, f"{prose(doc_id, 500)} {prose(doc_id % 3 - 9, 3000)}") for doc_id in range(30)]
+    rows, stored = rows + rows[4:8], []
+
+    def recorded(*args, **stats):
+        stored.append(store(*args, **stats))
+        return stored[-1]
+
+    monkeypatch.setattr(suffix_dedup, "store", recorded)
+    assert_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 100))
+    assert sum(saved.rows for saved in stored) < 10 * len(rows)
+
+
 def test_of_two_texts_with_one_id_exactly_one_keeps_a_shared_passage(spark):
     passage = prose("passage", 60)
     kept = rows_of(remove_repeats(documents(spark, [(1, passage + "!"), (1, passage + "?")])).select("kept"))

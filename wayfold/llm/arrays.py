@@ -23,10 +23,10 @@ def eight_bytes(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
 
 
-def substring_hashes(data: bytes, size: int) -> np.ndarray:
-    """The hash of every ``size`` consecutive bytes."""
-    numbers, count = mix(eight_bytes(data) & LOW_BYTES[min(size, 8)]), len(data) - size + 1
-    return mix(*(numbers[shift : shift + count] for shift in [*range(0, size - 8, 8), max(0, size - 8)]))
+def substring_hashes(data: bytes, size: int, starts: np.ndarray) -> np.ndarray:
+    """The hash of the ``size`` bytes from each of ``starts``."""
+    numbers = mix(eight_bytes(data) & LOW_BYTES[min(size, 8)])
+    return mix(*(numbers[shift:].take(starts) for shift in [*range(0, size - 8, 8), max(0, size - 8)]))
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -52,6 +52,36 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def order_by(columns: list[np.ndarray]) -> np.ndarray:
+    """The stable order of rows of whole numbers from 0, by the first column first.
+
+    NumPy sorts numbers several times faster than it finds their order. So each pass sorts numbers that hold as many
+    of the last columns as fit, above the row's place so far.
+    """
+    places, columns = np.arange(len(columns[0])), [(column, int(column.max(initial=0))) for column in columns]
+    order, place_bits = places, len(places).bit_length()
+    while columns:
+        keys, used = np.zeros(len(places), np.int64), 0
+        while columns and used + columns[-1][1].bit_length() + place_bits < 64:
+            column, largest = columns.pop()
+            keys |= np.left_shift(column, used + place_bits, dtype=np.int64)
+            used += max(1, largest.bit_length())
+        if used:
+            keys = (keys if order is places else keys.take(order)) | places
+            keys.sort()
+            moved = keys & (2**place_bits - 1)
+        else:
+            moved = np.argsort(columns.pop()[0][order], kind="stable")
+        order = moved if order is places else order.take(moved)
+    return order
+
+
+def quotient_and_rest(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """``np.divmod``, by way of the much faster ``//``."""
+    quotient = values // divisor
+    return quotient, values - quotient * divisor
+
+
 def offsets_of(sizes) -> np.ndarray:
     """Where parts of these sizes begin when they are laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -33,13 +33,15 @@ def text_udf(compute: Callable[[list[bytes]], Iterable], result_type: str, text:
     return F.arrow_udf(per_text, result_type)(utf8(text))
 
 
-def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[list]], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[list]], schema: str, slice_bytes: int | None = None
+) -> DataFrame:
     """Map slices of ``rows``, sized by their binary column ``text``. ``compute`` yields lists of columns."""
     as_batch = batch_maker(schema)
 
     def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in _slice_bounds(batch["text"]):
+            for start, stop in _slice_bounds(batch["text"], slice_bytes):
                 yield from map(as_batch, compute(batch[start:stop]))
 
     return rows.mapInArrow(per_slice, schema)
@@ -56,7 +58,7 @@ def batch_maker(schema: str) -> Callable[[list], pa.RecordBatch]:
     return as_batch
 
 
-def _slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def _slice_bounds(texts: pa.Array, slice_bytes: int | None = None) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    slice_of = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
+    slice_of = (np.cumsum(sizes) - sizes) // (slice_bytes or _SLICE_BYTES)
     return pairwise([*np.flatnonzero(np.diff(slice_of, prepend=-1)).tolist(), len(texts)])

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wayfold.llm.arrays import opens_run
+from wayfold.llm.arrays import opens_run, quotient_and_rest
 from wayfold.llm.batches import batch_maker
 from wayfold.plans.settings import tasks_for
 
@@ -42,7 +42,7 @@ class Layout(NamedTuple):
 
     def entries(self, positions: np.ndarray, values: np.ndarray, marked: np.ndarray | bool = False) -> list:
         """Parcels that put ``values`` at ``positions``, each addressed to its block. A mark is a slot's lowest bit."""
-        block, slot = np.divmod(2 * positions + marked, 2 * self.block_size)
+        block, slot = quotient_and_rest(2 * positions + marked, 2 * self.block_size)
         copied = np.flatnonzero((slot < 2 * HALO) & (block > 0))
         columns = np.append(slot, slot[copied] + 2 * self.block_size), np.append(values, values[copied])
         return parcels(np.append(block, block[copied] - 1), as_records(self.entry_type, columns))

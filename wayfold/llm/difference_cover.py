@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wayfold.llm.arrays import mix, opens_run
+from wayfold.llm.arrays import mix, opens_run, order_by, quotient_and_rest
 from wayfold.llm.block_arrays import (
     BLOCKS,
     HALO,
@@ -86,9 +86,9 @@ def _with_sample_ranks(symbols: Saved, layout: Layout, depth: int) -> tuple[Layo
 
     name_layout, names = _name_triples(symbols.df, layout, n_first, rank_layout.largest)
     entries = sort_suffixes(names, name_layout, -(-depth // 3), rank, _NUMBERED)
-    ranks = _store_instead(_assemble(entries.df, rank_layout, _prefix_sums(entries)), entries)
-    beside = by_key(ranks.df.selectExpr("block", "values AS ranks"), layout, "block").hint("shuffle_hash")
-    return rank_layout, _store_instead(by_key(symbols.df, layout, "block").join(beside, "block"), symbols, ranks)
+    ranks = _assemble(entries.df, rank_layout, _prefix_sums(entries))
+    beside = by_key(ranks.selectExpr("block", "values AS ranks"), layout, "block").hint("shuffle_hash")
+    return rank_layout, _store_instead(by_key(symbols.df, layout, "block").join(beside, "block"), symbols, entries)
 
 
 def _name_triples(symbols: DataFrame, layout: Layout, n_first: int, n_sampled: int) -> tuple[Layout, Saved]:
@@ -107,7 +107,7 @@ def _name_triples(symbols: DataFrame, layout: Layout, n_first: int, n_sampled: i
         return [(marks[8:] | marks[7:-1] | marks[6:-2])[at]]
 
     def named(positions: np.ndarray, names: np.ndarray, marked: np.ndarray) -> list:
-        third, residue = np.divmod(positions.astype(np.int64), 3)
+        third, residue = quotient_and_rest(positions.astype(np.int64), 3)
         return name_layout.entries(third + n_first * (residue - 1), names, marked)
 
     def pack(row: dict) -> list:
@@ -165,7 +165,7 @@ def _sort_by_symbols(
 
     def sort(number: int, received: pa.Table) -> Iterable[list]:
         records = unpacked(received["records"], record_type)
-        return consume(number, records.take(np.argsort(_sort_key(records[key] for key in keys))))
+        return consume(number, records.take(order_by([records[key] for key in keys])))
 
     return map_targets(map_blocks(symbols, deal), layout, sort, schema)
 
@@ -233,8 +233,8 @@ def _merge(
 def _merged(records: np.ndarray) -> np.ndarray:
     is_sampled = records["position"] % 3 > 0
     sample, remaining = records.compress(is_sampled), records.compress(~is_sampled)
-    sample = sample.take(np.argsort(sample["near_rank"]))
-    remaining = remaining.take(np.argsort(_sort_key(_deciding(remaining, 1, sampled=False))))
+    sample = sample.take(order_by([sample["near_rank"]]))
+    remaining = remaining.take(order_by(_deciding(remaining, 1, sampled=False)))
     n_before = np.zeros(len(remaining), np.int64)
     for residue in (1, 2):
         rivals = sample.compress(sample["position"] % 3 == residue)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.arrays import opens_run, substring_hashes
+from wayfold.llm.arrays import opens_run, quotient_and_rest, substring_hashes
 from wayfold.llm.batches import map_slices
 from wayfold.llm.block_arrays import BLOCKS, HALO, PARCELS, Layout, map_targets, parcels, unpacked
 from wayfold.llm.difference_cover import Cargo, sort_suffixes
@@ -96,12 +96,12 @@ def _least_of_equal_neighbours(blocks: Saved, layout: Layout, window: int) -> Da
 
     def prefixes(row: dict, at: np.ndarray) -> list[np.ndarray]:
         data = (np.frombuffer(row["values"], layout.value_type) - 1).astype(np.uint8).tobytes()
-        return [substring_hashes(data, window)[at]]
+        return [substring_hashes(data, window, at)]
 
     def compare(_: int, suffixes: np.ndarray) -> Iterator[list]:
         heads = np.flatnonzero(opens_run(suffixes["prefix"]))
         least = np.minimum.reduceat(suffixes["position"], heads).astype(np.int64)
-        block, offset = np.divmod(least[1:-1], layout.block_size)
+        block, offset = quotient_and_rest(least[1:-1], layout.block_size)
         targets, packed = parcels(block, offset.astype(np.uint32))
         yield [targets, packed, [None] * len(targets), [None] * len(targets)]
         # The first and the last run may continue in other ranges.

@@ -11,11 +11,12 @@ form one *segment* of text. Anchors only spare the suffix array what it would me
 3. The remaining segments are *contested*. They are laid end to end in corpus order, their suffixes are sorted across
    tasks by the difference-cover algorithm, and adjacent prefixes are compared.
 4. Every window with a repeated anchor that is not a first occurrence is cut from its document.
+
+There is a segment for every few dozen bytes of text, so segments are shuffled in parcels and not as rows of their own.
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.arrays import offsets_of, opens_run, ranks_within, sliding_min, substring_hashes
+from wayfold.llm.arrays import opens_run
 from wayfold.llm.batches import map_slices, utf8
+from wayfold.llm.block_arrays import PARCELS, Layout, as_records, map_blocks, map_targets, parcels, unpacked
 from wayfold.llm.documents import KEY, KEY_SCHEMA, beside_texts, key_columns, store
 from wayfold.llm.first_windows import first_windows
+from wayfold.llm.segments import (
+    IN_TEXT,
+    SEGMENT,
+    anchor_repeats,
+    buckets_of,
+    copy_out,
+    deal_with_texts,
+    earliest_of_equal,
+    find_segments,
+    in_corpus_order,
+    opens_group,
+    received_with_texts,
+    with_keys,
+)
 from wayfold.plans.scratch import Saved
 
-_SEGMENTS = f"{KEY_SCHEMA}, anchor long, start int, recurs boolean, text binary"
-_MAX_SEGMENT_WINDOWS = 256
-_HASHED_AT_ONCE = 2**15
+_TEXT_PARCELS = f"{PARCELS}, texts binary"
+_RANGE = np.dtype([(name, SEGMENT[name]) for name in (*KEY, "start", "windows")])
+_SEGMENTS_PER_SLICE = 2**17
 # One suffix array spans at most about so many tasks, which bounds its splitters. Further anchors get further arrays.
 _MAX_RANGES = 2**18
 
@@ -54,120 +70,120 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, task_suffixes: int = 2
         raise ValueError("min_bytes must be positive and task_suffixes at least 3")
     texts = docs.select(F.col("doc_id").cast("long"), *key_columns(), utf8("text").alias("text"))
     anchor_bytes = min(32, (min_bytes + 1) // 2)
-
-    dealt = _segments_with_repeated_anchors(texts.drop("doc_id"), min_bytes, anchor_bytes)
-    # Overlapping segments are small when stored in order, and storing them frees the shuffle that they came from.
-    copied = store(map_slices(texts.join(beside_texts(dealt), KEY), _copy_out_segments, _SEGMENTS))
-    bounds = F.flatten(F.transform("segments", lambda segment: F.array(segment.start, segment.stop))).alias("dealt")
-    ranges = store(dealt.df.select(*KEY, bounds)).df
-    dealt.discard()
-
-    firsts = _first_occurrences(copied, min_bytes, task_suffixes)
-    ranges = ranges.join(firsts, KEY, "left").withColumn("firsts", F.coalesce("firsts", F.array()))
+    mean_windows, bucket_bytes = (min_bytes - anchor_bytes + 2) // 2, task_suffixes * SEGMENT.itemsize
+    slice_bytes = _SEGMENTS_PER_SLICE * mean_windows
+
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = Layout(n_bytes // mean_windows * SEGMENT.itemsize, 255, bucket_bytes)
+    dealt = _segments_with_repeated_anchors(texts.drop("doc_id"), min_bytes, anchor_bytes, buckets, slice_bytes)
+    n_dealt = (dealt.stats["listed"] or 0) // IN_TEXT.itemsize
+    buckets = Layout(n_dealt * (SEGMENT.itemsize + mean_windows + min_bytes), 255, bucket_bytes)
+
+    copy = partial(_copy_out_segments, window=min_bytes, n_buckets=_count(buckets))
+    copied = map_slices(texts.drop("doc_id").join(beside_texts(dealt), KEY), copy, _TEXT_PARCELS, slice_bytes)
+    removed = _removed_ranges(dealt, copied, min_bytes, buckets, task_suffixes)
+    marked = texts.join(removed.hint("shuffle_hash"), KEY, "left").drop(*KEY)
     return map_slices(
-        texts.join(ranges.hint("shuffle_hash"), KEY, "left").drop(*KEY),
-        lambda batch: [_cut_documents(batch, min_bytes)],
+        marked.withColumn("removed", F.coalesce("removed", F.array())),
+        lambda batch: [_cut_documents(batch)],
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
     )
 
 
-class _Segments(NamedTuple):
-    """Runs of windows with one anchor. ``start`` and ``stop`` bound the windows' starts in text number ``owner``."""
-
-    owner: np.ndarray
-    anchor: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
-    anchor_recurs: np.ndarray
-
-
-def _find_segments(texts: list[bytes], window: int, anchor_bytes: int) -> Iterator[_Segments]:
-    """Divide all windows of ``texts`` into segments, a block at a time however long a text is."""
-    data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-    limits = np.maximum(offsets[:-1], offsets[1:] - window + 1)
-    edges = np.concatenate([offsets, limits])
-    for low in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
-        hashes = substring_hashes(data[low : low + _HASHED_AT_ONCE + window - 1], anchor_bytes)
-        anchors = sliding_min(hashes, window - anchor_bytes + 1)
-        opens = opens_run(anchors)
-        opens[edges[(edges >= low) & (edges < low + len(anchors))] - low] = True
-        starts = np.flatnonzero(opens)
-        pieces = -(-np.diff(starts, append=len(anchors)) // _MAX_SEGMENT_WINDOWS)
-        starts = np.repeat(starts, pieces) + ranks_within(pieces) * _MAX_SEGMENT_WINDOWS
-        stops = np.append(starts[1:], len(anchors))
-        # Two windows of one segment can be equal only if its anchor enters a second time.
-        recurs = np.logical_or.reduceat((hashes[window - anchor_bytes :] == anchors) & ~opens, starts)
+def _count(buckets: Layout) -> int:
+    return buckets.length // buckets.block_size + 1
 
-        owner = np.searchsorted(offsets, low + starts, "right") - 1
-        shift = low - offsets[owner]
-        found = owner, anchors[starts].view(np.int64), starts + shift, stops + shift, recurs
-        inside_text = low + starts < limits[owner]
-        yield _Segments(*(column[inside_text] for column in found))
 
-
-def _segments_with_repeated_anchors(texts: DataFrame, window: int, anchor_bytes: int) -> Saved:
-    """For each document that has any, the list of ``segments`` whose anchor occurs more than once."""
+def _segments_with_repeated_anchors(
+    texts: DataFrame, window: int, anchor_bytes: int, buckets: Layout, slice_bytes: int
+) -> Saved:
+    """For each document that has any, the records of its ``segments`` whose anchor occurs more than once."""
 
     def locate(batch: pa.RecordBatch) -> Iterator[list]:
-        for found in _find_segments(batch["text"].to_pylist(), window, anchor_bytes):
-            yield [*(batch[name].take(found.owner) for name in KEY), *found[1:]]
-
-    located = store(map_slices(texts, locate, f"{KEY_SCHEMA}, anchor long, start int, stop int, recurs boolean"))
-    chosen = located.df.join(_repeated_anchors(located).df.hint("shuffle_hash"), "anchor", "semi")
-    segment = F.struct("anchor", "start", "stop", "recurs", (F.col("stop") + window - 1).alias("end"))
-    listed = store(chosen.groupBy(KEY).agg(F.collect_set(segment).alias("segments")), located.rows)
-    located.discard()
-    return listed
-
-
-def _copy_out_segments(batch: pa.RecordBatch) -> Iterator[list]:
-    segments = batch["segments"].flatten()
-    owner = np.repeat(np.arange(len(batch)), batch["segments"].value_lengths())
-    pieces = _slices(batch["text"], owner, segments.field("start").to_numpy(), segments.field("end").to_numpy())
-    yield [*(batch[name].take(owner) for name in KEY), *map(segments.field, ("anchor", "start", "recurs")), pieces]
-
-
-def _slices(column: pa.Array, owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes]:
-    texts = column.to_pylist()
-    return [texts[row][low:high] for row, low, high in zip(owner.tolist(), start.tolist(), end.tolist())]
-
-
-def _first_occurrences(segments: Saved, window: int, task_suffixes: int) -> DataFrame:
-    """By document, the ranges of starts at which windows occur for the first time, as alternating bounds ``firsts``."""
-
-    def cut_finer(batch: pa.RecordBatch) -> Iterator[list]:
-        blocks = _find_segments(batch["text"].to_pylist(), window, anchor_bytes=window - window // 3)
-        owner, anchor, start, stop, recurs = map(np.concatenate, zip(*blocks))
-        pieces = _slices(batch["text"], owner, start, stop + window - 1)
-        *keys, shift = (batch[name].to_numpy()[owner] for name in (*KEY, "start"))
-        yield [*keys, anchor, shift + start, recurs, pieces]
+        batch = batch.take(np.unique(np.stack([batch[name] for name in KEY]), axis=1, return_index=True)[1])
+        segments = with_keys(batch, *find_segments(batch["text"].to_pylist(), window, anchor_bytes))
+        target = buckets_of(segments, _count(buckets), lambda some: segments["doc_hash"][some])
+        yield parcels(target, segments)
+
+    def choose(_: int, received: pa.Table) -> Iterator[list]:
+        segments = unpacked(received["records"], SEGMENT)
+        segments = segments.compress(anchor_repeats(segments))
+        yield parcels(segments["doc_hash"] % _count(buckets), segments)
+
+    def by_document(_: int, received: pa.Table) -> Iterator[list]:
+        segments = unpacked(received["records"], SEGMENT)
+        segments = segments.take(in_corpus_order(segments))
+        segments = segments.compress(opens_group(segments, [*KEY, "start", "windows"]))
+        opens = opens_group(segments, KEY)
+        _, lists = parcels(np.cumsum(opens), as_records(IN_TEXT, (segments[name] for name in IN_TEXT.names)))
+        yield [*(segments[name][opens] for name in KEY), lists]
+
+    chosen = map_targets(map_slices(texts, locate, PARCELS, slice_bytes), buckets, choose, PARCELS)
+    listed = map_targets(chosen, buckets, by_document, f"{KEY_SCHEMA}, segments binary")
+    return store(listed, listed=F.sum(F.length("segments")))
+
+
+def _listed(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The segments of some documents, beside the number of each one's document."""
+    counts = pc.binary_length(lists).to_numpy() // IN_TEXT.itemsize
+    return np.repeat(np.arange(len(lists)), counts), unpacked(lists, IN_TEXT)
+
+
+def _copy_out_segments(batch: pa.RecordBatch, window: int, n_buckets: int) -> Iterator[list]:
+    owner, segments = _listed(batch["segments"])
+    pieces = copy_out(batch["text"].to_pylist(), owner, segments, window)
+    yield deal_with_texts(with_keys(batch, owner, segments), pieces, window, n_buckets)
+
+
+def _removed_ranges(dealt: Saved, copied: DataFrame, window: int, buckets: Layout, task_suffixes: int) -> DataFrame:
+    """For each document that has any, the maximal ranges ``removed``: those under windows that occur earlier too."""
+
+    def cut_finer(contested: np.ndarray, texts: pa.Array) -> list:
+        texts = texts.to_pylist()
+        owner, found = find_segments(texts, window, anchor_bytes=window - window // 3)
+        finer = with_keys(contested, owner, found)
+        finer["start"] += contested["start"][owner]
+        return deal_with_texts(finer, copy_out(texts, owner, found, window), window, _count(buckets))
+
+    def as_rows(parcel: dict) -> list:
+        segments, texts = received_with_texts([parcel["records"]], [parcel["texts"]], window)
+        return [*(segments[name] for name in (*KEY, "anchor", "start")), texts]
+
+    coarse = _contest(copied, window, buckets, cut_finer)
+    fine = _contest(coarse.df.dropna(), window, buckets, partial(deal_with_texts, window=window, n_buckets=1))
+    contested = store(map_blocks(fine.df.dropna(), as_rows, f"{KEY_SCHEMA}, anchor long, start int, text binary"))
+    settled = store(coarse.df.union(fine.df).where("texts IS NULL").drop("texts"))
+    coarse.discard()
+    fine.discard()
+    found = [first_windows(part, window, task_suffixes) for part in _by_anchor(contested, _MAX_RANGES * task_suffixes)]
+
+    parts = [rows.withColumn("target", F.pmod("doc_hash", F.lit(_count(buckets)))) for rows in (dealt.df, *found)]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, settled.df)
+    schema = f"{KEY_SCHEMA}, removed array<struct<start: long, end: long>>"
+    removed = store(map_targets(together, buckets, lambda _, received: [_not_first(received, window)], schema))
+    dealt.discard()
+    settled.discard()
+    return removed.df
 
-    settled, finer = _contest(segments, window, lambda contested: map_slices(contested, cut_finer, _SEGMENTS))
-    settled_later, contested = _contest(finer, window, lambda contested: contested)
-    found = (first_windows(part, window, task_suffixes) for part in _by_anchor(contested, _MAX_RANGES * task_suffixes))
-    firsts = reduce(DataFrame.union, found, settled.union(settled_later))
-    bounds = F.flatten(F.collect_list(F.array("start", "stop"))).alias("firsts")
-    return store(firsts.groupBy(KEY).agg(bounds), segments.rows + finer.rows).df
 
+def _contest(sent: DataFrame, window: int, buckets: Layout, pass_on: Callable[[np.ndarray, pa.Array], list]) -> Saved:
+    """Keep the earliest of equal segments. Give the ranges of those alone with their anchor, and pass on the others.
 
-def _contest(segments: Saved, window: int, pass_on: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Saved]:
-    """Keep the earliest of equal segments. Give the ranges of those alone with their anchor, and pass on the others."""
-    earliest = segments.df.groupBy("anchor", "text").agg(F.min(F.struct(*KEY, "start", "recurs")).alias("first"))
-    distinct = store(earliest.select("anchor", "text", "first.*"), segments.rows)
-    segments.discard()
-    anchors = beside_texts(_repeated_anchors(distinct))
-    stop = (F.col("start") + F.length("text") - window + 1).alias("stop")
-    located = distinct.df.select("anchor", *KEY, "start", stop)
-    settled = store(located.join(anchors, "anchor", "anti").drop("anchor"), distinct.rows)
-    passed_on = store(pass_on(distinct.df.join(anchors, "anchor", "semi")), distinct.rows)
-    distinct.discard()
-    return settled.df, passed_on
+    The ranges are in parcels without ``texts``, addressed by their documents.
+    """
 
+    def judge(_: int, received: pa.Table) -> Iterator[list]:
+        segments, texts = received_with_texts(received["records"].to_pylist(), received["texts"].to_pylist(), window)
+        distinct = earliest_of_equal(segments, texts)
+        is_contested = anchor_repeats(segments, distinct)
+        settled, contested = segments.take(distinct[~is_contested]), distinct[is_contested]
+        ranges = as_records(_RANGE, (settled[name] for name in _RANGE.names))
+        targets, packed = parcels(ranges["doc_hash"] % _count(buckets), ranges)
+        yield [targets, packed, [None] * len(targets)]
+        if len(contested):
+            yield pass_on(segments.take(contested), texts.take(contested))
 
-def _repeated_anchors(segments: Saved) -> Saved:
-    occurrences = F.sum(1 + F.col("recurs").cast("int")).alias("occurrences")
-    repeated = segments.df.groupBy("anchor").agg(occurrences).where("occurrences > 1")
-    return store(repeated.select("anchor"), segments.rows)
+    return store(map_targets(sent, buckets, judge, _TEXT_PARCELS))
 
 
 def _by_anchor(segments: Saved, max_bytes: int) -> Iterator[Saved]:
@@ -178,26 +194,51 @@ def _by_anchor(segments: Saved, max_bytes: int) -> Iterator[Saved]:
         yield segments if n_parts == 1 else store(segments.df.where(own))
 
 
-def _cut_documents(batch: pa.RecordBatch, window: int) -> list:
-    removed, kept = [], []
-    for text, dealt, firsts in zip(batch["text"].to_pylist(), batch["dealt"], batch["firsts"]):
-        starts, ends = [], []
-        if dealt.is_valid:
-            starts, ends = _covered_ranges(dealt.values.to_numpy(), firsts.values.to_numpy(), window)
-        removed.append(list(zip(starts, ends)))
-        kept.append(b"".join(text[low:high] for low, high in zip([0, *ends], [*starts, len(text)])))
-    return [batch["doc_id"], pc.binary_length(batch["text"]), removed, kept]
+def _not_first(received: pa.Table, window: int) -> list:
+    """The removed ranges of one bucket's documents. A position has its document's number above its lowest 32 bits."""
+    documents = received.select([*KEY, "segments"]).drop_null()
+    firsts = unpacked(received["records"].drop_null(), _RANGE)
+    if "stop" in received.column_names:
+        *keys, start, stop = (column.to_numpy() for column in received.select([*KEY, "start", "stop"]).drop_null())
+        firsts = np.concatenate([firsts, as_records(_RANGE, [*keys, start, stop - start])])
+    ranks, hashes = (_numbered(np.append(documents[name].to_numpy(), firsts[name])) for name in KEY)
+    owner = _numbered(ranks << 32 | hashes)[len(documents) :]
+
+    starts, ends = _covered_ranges(_bounds(*_listed(documents["segments"])), _bounds(owner, firsts), window)
+    heads = np.flatnonzero(opens_run(starts >> 32))
+    ranges = pa.StructArray.from_arrays([starts % 2**32, ends % 2**32], ["start", "end"])
+    keys = (documents[name].to_numpy()[starts[heads] >> 32] for name in KEY)
+    return [*keys, pa.ListArray.from_arrays(np.append(heads, len(starts)), ranges)]
 
 
-def _covered_ranges(dealt: np.ndarray, firsts: np.ndarray, window: int) -> tuple[list[int], list[int]]:
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Each value's number among the distinct ones, in the order in which they first appear."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _bounds(owner: np.ndarray, segments: np.ndarray) -> np.ndarray:
+    """The positions at which the segments' windows start and stop, as two rows that each ascend."""
+    starts = (owner << 32) + segments["start"]
+    return np.sort([starts, starts + segments["windows"]])
+
+
+def _covered_ranges(dealt: np.ndarray, firsts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal byte ranges under windows that were dealt but are no first occurrence."""
-    points = np.union1d(dealt, firsts)
+    points = np.sort(np.append(dealt, firsts), kind="stable")
+    points = points[opens_run(points)]
     repeated = np.flatnonzero(_inside(dealt, points) & ~_inside(firsts, points))
     starts, ends = points[repeated], points[repeated + 1] + window - 1
     apart = starts[1:] > ends[:-1]
-    return starts[:1].tolist() + starts[1:][apart].tolist(), ends[:-1][apart].tolist() + ends[-1:].tolist()
+    return np.append(starts[:1], starts[1:][apart]), np.append(ends[:-1][apart], ends[-1:])
 
 
 def _inside(bounds: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Whether each point lies in one of the ranges whose starts and stops alternate in ``bounds``."""
-    return np.sort(bounds[::2]).searchsorted(points, "right") > np.sort(bounds[1::2]).searchsorted(points, "right")
+    return bounds[0].searchsorted(points, "right") > bounds[1].searchsorted(points, "right")
+
+
+def _cut_documents(batch: pa.RecordBatch) -> list:
+    kept = []
+    for text, removed in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
+        bounds = [0, *(bound for cut in removed for bound in cut.values()), len(text)]
+        kept.append(b"".join(text[low:high] for low, high in zip(bounds[::2], bounds[1::2])))
+    return [batch["doc_id"], pc.binary_length(batch["text"]), batch["removed"], kept]
